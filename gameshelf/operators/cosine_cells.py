@@ -1,0 +1,60 @@
+"""The work inside a task of the description search: compare the few vectors of one cell."""
+
+from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import attrgetter
+
+import numpy as np
+import pandas as pd
+
+# These bound a task's memory, not its results.
+_TERMS_AT_ONCE = 2048
+_PAIRS_AT_ONCE = 10_000
+
+# Sums taken in different orders agree to this many decimals, which keeps ties ties.
+_DECIMALS = 12
+
+
+def best_pairs(
+    batches: Iterator[pd.DataFrame], count: int, threshold: float
+) -> Iterator[pd.DataFrame]:
+    """For rows sorted by cell and profile, each profile's best partners within its cell."""
+    rows = (row for batch in batches for row in batch.itertuples(index=False))
+    pairs = (
+        pair
+        for _, members in groupby(rows, attrgetter("cell"))
+        for pair in _best_in_cell(list(members), count, threshold)
+    )
+    while some := list(islice(pairs, _PAIRS_AT_ONCE)):
+        yield pd.DataFrame(some, columns=["profile", "other", "similarity"])
+
+
+def _best_in_cell(members: list, count: int, threshold: float) -> Iterator[tuple]:
+    if len(members) < 2:
+        return
+    cosines = _cosines(members).round(_DECIMALS)
+    np.fill_diagonal(cosines, 0.0)
+    close = cosines >= threshold
+    for row in np.flatnonzero(close.any(axis=1)):
+        partners = np.flatnonzero(close[row])
+        for partner in partners[np.argsort(-cosines[row, partners], kind="stable")[:count]]:
+            yield members[row].profile, members[partner].profile, cosines[row, partner]
+
+
+def _cosines(members: list) -> np.ndarray:
+    """The products of sparse unit vectors, over the terms that at least two of them have."""
+    rows = np.repeat(np.arange(len(members)), [len(member.terms) for member in members])
+    weights = np.concatenate([member.weights for member in members])
+    terms = np.concatenate([member.terms for member in members])
+    _, term_number, holders = np.unique(terms, return_inverse=True, return_counts=True)
+    shared = holders > 1
+    columns = np.where(shared, np.cumsum(shared) - 1, -1)[term_number]
+
+    cosines = np.zeros((len(members), len(members)))
+    width = int(shared.sum())
+    for start in range(0, width, _TERMS_AT_ONCE):
+        dense = np.zeros((len(members), min(_TERMS_AT_ONCE, width - start)))
+        inside = (columns >= start) & (columns < start + _TERMS_AT_ONCE)
+        dense[rows[inside], columns[inside] - start] = weights[inside]
+        cosines += dense @ dense.T
+    return cosines
