@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gameshelf.functions.evaluation import column_or_name
+
 # What a harvest stores when a game has no description, and when its lookup failed.
 NO_DESCRIPTION = "No description available"
 FAILED_DESCRIPTION = "Failed to retrieve description"
@@ -15,11 +17,13 @@ RATING_RANGE = (0, 5)
 METACRITIC_RANGE = (0, 100)
 
 
+@column_or_name
 def year_text(released: Column) -> Column:
     """The text before the first "-", unchecked; null for null or empty."""
     return F.when(released != "", F.substring_index(released, "-", 1))
 
 
+@column_or_name
 def year_number(year: Column) -> Column:
     """The year if its text is exactly four digits, else null."""
     return F.when(year.rlike(r"^[0-9]{4}\z"), year.try_cast("int"))
@@ -31,7 +35,7 @@ def is_calendar_date(text: Column) -> Column:
     return well_formed & text.try_cast("date").isNotNull()
 
 
-def join_names(names: Column) -> Column:
+def join_names(names: Column | str) -> Column:
     """An array of names as one text. Nulls are skipped, and no names give empty text."""
     return F.concat_ws(NAME_SEPARATOR, names)
 
@@ -47,6 +51,7 @@ def words(text: Column | str) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0), F.lower)
 
 
+@column_or_name
 def lacks_description(description: Column) -> Column:
     """Whether a description is null, empty or a placeholder."""
     return description.isNull() | description.isin("", NO_DESCRIPTION, FAILED_DESCRIPTION)
@@ -71,6 +76,7 @@ def usable_playtime() -> Column:
     return F.when(hours > 0, hours)
 
 
-def differing_fields(one: Column, other: Column, fields: Iterable[str]) -> Column:
-    """The names of the fields in which two structs differ, joined with commas."""
-    return F.concat_ws(",", *(F.when(~F.equal_null(one[f], other[f]), f) for f in fields))
+def differing_fields(one: str, other: str, fields: Iterable[str]) -> Column:
+    """The names of the fields in which two struct columns differ, joined with commas."""
+    names = (F.expr(f"if({one}.{field} <=> {other}.{field}, NULL, '{field}')") for field in fields)
+    return F.concat_ws(",", *names)

@@ -1,6 +1,7 @@
-"""Ways to keep Spark from evaluating a costly expression more than once per row."""
+"""Ways to keep a costly expression from being built or evaluated more often than needed."""
 
 from collections.abc import Callable
+from functools import cache, wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` evaluated once however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
+    return F.get(F.transform(F.array(value), body), 0)
 
 
 def once(value: Column) -> Column:
@@ -18,3 +19,21 @@ def once(value: Column) -> Column:
     not look through a generator.
     """
     return F.explode(F.array(value))
+
+
+def column_or_name(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Let a function of a column take the column's name too, and then build its result once.
+
+    Every step of building an expression is several calls into the JVM, which adds up to a
+    noticeable part of a micro-batch. Further arguments must be hashable.
+    """
+
+    @cache
+    def for_name(name: str, *args, **kwargs) -> Column:
+        return build(F.col(name), *args, **kwargs)
+
+    @wraps(build)
+    def dispatch(column: Column | str, *args, **kwargs) -> Column:
+        return (for_name if isinstance(column, str) else build)(column, *args, **kwargs)
+
+    return dispatch

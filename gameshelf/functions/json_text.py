@@ -5,7 +5,7 @@ import json
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gameshelf.functions.evaluation import let
+from gameshelf.functions.evaluation import column_or_name, let
 
 UNLIMITED_TEXT = {"maxStringLen": str(2**31 - 1)}
 
@@ -16,6 +16,7 @@ _STRICT = UNLIMITED_TEXT | {
 }
 
 
+@column_or_name
 def parse_strictly(text: Column, kind: str) -> Column:
     """``text`` as a value of the Spark type ``kind``; null unless it is exactly one such value.
 
@@ -34,11 +35,13 @@ def parse_strictly(text: Column, kind: str) -> Column:
     return let(frame, only_item)
 
 
+@column_or_name
 def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one valid JSON value of any type."""
     return parse_strictly(text, "STRING").isNotNull() | text.rlike(r"^[ \t\r\n]*null[ \t\r\n]*\z")
 
 
+@column_or_name
 def member_types(text: Column) -> Column:
     """The JSON type of each top-level value of an object, in order; null for any other text."""
     # Read as text, "7" and 7 look alike. A space after every quote tells them apart.
@@ -79,6 +82,7 @@ def add_members(target: Column, **members: Column) -> Column:
     return let(target, extend)
 
 
+@column_or_name
 def drop_member(target: Column, key: str) -> Column:
     """The compact JSON object ``target`` without the top-level member ``key``."""
     members = F.map_entries(F.from_json(target, "MAP<STRING, STRING>", UNLIMITED_TEXT))

@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gameshelf.functions.evaluation import let
+from gameshelf.functions.evaluation import column_or_name, let
 
 # The inside of a tag. A quoted attribute value may hold ">". Possessive repeats keep the
 # matcher from backtracking, and from running out of stack on long texts.
@@ -37,6 +37,7 @@ _NAMED_CHARACTERS = dict(
 )
 # HTML reads the numbers 128 to 159 as Windows-1252.
 _WINDOWS_CHARACTERS = {str(code): html.unescape(f"&#{code};") for code in range(128, 160)}
+_BYTE_ORDER_MARK = "0000FEFF"
 
 REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
@@ -46,6 +47,7 @@ _ODD_SPACE = (
 )
 
 
+@column_or_name
 def clean_text(markup: Column) -> Column:
     """An HTML description as one line of plain text. Null stays null."""
     return collapse_whitespace(drop_replacement_characters(html_to_text(markup)))
@@ -112,12 +114,11 @@ def _numbered_character(entity: Column) -> Column:
     number = F.when(entity.rlike("[xX]"), hexadecimal).otherwise(digits).try_cast("int")
 
     def character(code: Column) -> Column:
+        encoded = F.unhex(F.concat(F.lit(_BYTE_ORDER_MARK), F.lpad(F.hex(code), 8, "0")))
         return (
             F.when(code.between(128, 159), _look_up(_WINDOWS_CHARACTERS, code.cast("string")))
-            .when(
-                code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF),
-                F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code), 8, "0"))), "UTF-32"),
-            )
+            .when(code.between(0xD800, 0xDFFF), REPLACEMENT_CHARACTER)
+            .when(code.between(1, 0x10FFFF), F.decode(encoded, "UTF-32"))
             .otherwise(REPLACEMENT_CHARACTER)
         )
 

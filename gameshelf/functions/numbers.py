@@ -6,11 +6,14 @@ Each function takes a VARIANT. All but ``json_integer`` also take text.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gameshelf.functions.evaluation import column_or_name
+
 # The JSON grammar of a number, with groups for its whole part, fraction and exponent.
 _NUMBER = r"^-?(0|[1-9][0-9]*)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z"
 _PLAIN_INTEGER = r"^-?(?:0|[1-9][0-9]*)\z"
 
 
+@column_or_name
 def json_integer(value: Column) -> Column:
     """The value if it is written as a JSON integer within 64 bits, else null."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
@@ -30,6 +33,7 @@ def to_integer(value: Column) -> Column:
     )
 
 
+@column_or_name
 def misfit_reason(value: Column, integer: bool) -> Column:
     """Why a value doesn't fit a number column; null if it fits or is null itself."""
     text = value.cast("string")

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gameshelf.functions.catalog import NO_DESCRIPTION
+from gameshelf.functions.evaluation import column_or_name
 from gameshelf.functions.json_text import add_members, parse_strictly, to_object
 from gameshelf.functions.numbers import to_double, to_integer
 from gameshelf.schemas import RECORD, struct_of
@@ -27,11 +28,12 @@ def raw_type(fields: Iterable[str] = RECORD) -> str:
     return struct_of({f: "VARIANT" if f in _VARIANT_FIELDS else "STRING" for f in fields})
 
 
-def parse_record(text: Column, fields: Iterable[str] = RECORD) -> Column:
+def parse_record(text: Column | str, fields: Iterable[str] = RECORD) -> Column:
     """The raw record in ``text``; null unless that is a valid JSON object."""
     return parse_strictly(text, raw_type(fields))
 
 
+@column_or_name
 def typed_field(raw: Column, field: str) -> Column:
     """One field of a raw record in its declared type; null if it is absent or doesn't fit."""
     value = raw[field]
@@ -44,17 +46,19 @@ def typed_field(raw: Column, field: str) -> Column:
     return value.cast("string")
 
 
-def typed_fields(raw: Column, fields: Iterable[str] = RECORD) -> list[Column]:
+def typed_fields(raw: Column | str, fields: Iterable[str] = RECORD) -> list[Column]:
     """``typed_field`` for several fields, each under its name."""
     return [typed_field(raw, field).alias(field) for field in fields]
 
 
+@column_or_name
 def description_or_default(raw: Column) -> Column:
     """The description as it came, null included; a placeholder only if the key is absent."""
     description = raw["description"]
     return F.when(description.isNull(), NO_DESCRIPTION).otherwise(description.cast("string"))
 
 
+@column_or_name
 def narrow_record(raw: Column) -> Column:
     """A detail record as JSON with exactly the eleven keys. Arrays keep all their inner keys."""
     scalars = [field for field in RECORD if field not in (*ARRAY_FIELDS, "description")]

@@ -15,7 +15,7 @@ from gameshelf.functions.numbers import json_integer
 from gameshelf.functions.records import typed_fields
 from gameshelf.functions.times import utc_date
 from gameshelf.operators.graphs import follow_links
-from gameshelf.operators.listing import status_is_ok
+from gameshelf.operators.listing import STATUS_IS_OK
 from gameshelf.operators.lookups import read_details, successes
 from gameshelf.operators.ordering import Ordered
 from gameshelf.operators.picking import keep_last
@@ -85,7 +85,7 @@ def compact(responses: DataFrame) -> DataFrame:
 
 def score_history(responses: DataFrame) -> DataFrame:
     """Each game's versions of its two scores, with the period in which each held."""
-    scores = F.struct(*typed_fields(F.col("detail"), SCORES)).alias("scores")
+    scores = F.struct(*typed_fields("detail", SCORES)).alias("scores")
     observed = checkpoint(
         successes(responses, SCORES).select("request_id", *RESPONSE_ORDER, scores).distinct()
     )
@@ -108,7 +108,7 @@ def moved_ids(responses: DataFrame) -> DataFrame:
     """The games whose lookup answers with another id, and the id at which that ends."""
     answered = (
         successes(responses, ["id"])
-        .withColumn("next", json_integer(F.col("detail.id")))
+        .withColumn("next", json_integer("detail.id"))
         .where(F.isnotnull("next"))
     )
     moves = keep_last(answered, ["request_id"], RESPONSE_ORDER).where("next != request_id")
@@ -121,8 +121,8 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     """How often, and from when to when, each top-level key came with each JSON type."""
     # Most responses share one of a few shapes, so keys are unnested per shape only.
     shapes = checkpoint(
-        responses.where(status_is_ok())
-        .withColumn("types", once(member_types(F.col("body"))))
+        responses.where(STATUS_IS_OK)
+        .withColumn("types", once(member_types("body")))
         .where(F.isnotnull("types"))
         .groupBy(F.json_object_keys("body").alias("fields"), "types")
         .agg(
@@ -179,8 +179,12 @@ def most_fetched(responses: DataFrame, share: float = 0.001) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(request_id, {tracked})").alias("sketch"),
             F.count("*").alias("total"),
         )
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(total) AS total")
-        .where("total > 0")
+        # A constant key, because a merge of no sketches is an error and a group is never empty.
+        .groupBy(F.lit(True))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
+            F.sum("total").alias("total"),
+        )
         .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {reportable}))")
         .where(F.col("count") >= F.col("total") * (0.75 * share))
         .selectExpr("item AS request_id", "count AS estimated_rows")

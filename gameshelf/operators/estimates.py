@@ -69,7 +69,7 @@ def estimate_genre(games: DataFrame) -> DataFrame:
     A game teaches each of its ``known_genres``.
     """
     described = (
-        games.where(~lacks_description(F.col("description")))
+        games.where(~lacks_description("description"))
         .withColumn("known_genres", split_names("genres"))
         .select(
             "id",
@@ -126,7 +126,7 @@ def _clamp(value: Column, lowest: float, highest: float) -> Column:
 def _with_score_features(games: DataFrame) -> DataFrame:
     """Add ``features``. A missing measure is 0, and a flag beside it lets the model tell."""
     rating, log_hours = usable_rating(), F.ln(usable_playtime())
-    year = _clamp(year_number(F.col("yearreleased")), *PLAUSIBLE_YEARS)
+    year = _clamp(year_number("yearreleased"), *PLAUSIBLE_YEARS)
     measures = {
         "rating": rating,
         "hours": log_hours,

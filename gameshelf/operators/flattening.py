@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gameshelf.functions.catalog import join_names, year_text
+from gameshelf.functions.evaluation import column_or_name
 from gameshelf.functions.markup import clean_text
 from gameshelf.schemas import GAMES
 
@@ -31,14 +32,15 @@ def flatten(records: DataFrame, *keep: str) -> DataFrame:
     """The columns ``keep``, then the record as a row of the catalog. No row is dropped."""
     derived = {
         "datereleased": F.col("released"),
-        "yearreleased": year_text(F.col("released")),
-        "platforms": join_names(F.col("parent_platforms.platform.name")),
-        "genres": join_names(F.col("genres.name")),
-        "description": clean_text(F.col("description")),
+        "yearreleased": year_text("released"),
+        "platforms": join_names("parent_platforms.platform.name"),
+        "genres": join_names("genres.name"),
+        "description": clean_text("description"),
     }
     return records.select(*keep, *(derived[c].alias(c) if c in derived else c for c in GAMES))
 
 
+@column_or_name
 def report_text(number: Column) -> Column:
     """A flat record as text: its number in a box, then one labelled line per column."""
     digits = number.cast("string")

@@ -7,47 +7,43 @@ at once, and a page counts as *reached* if every page before it in the run is go
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gameshelf.functions.evaluation import let, once
+from gameshelf.functions.evaluation import column_or_name, let, once
 from gameshelf.functions.json_text import UNLIMITED_TEXT, parse_strictly
 from gameshelf.functions.numbers import json_integer
 from gameshelf.operators.picking import keep_last
 from gameshelf.schemas import RESPONSE_ORDER
 
 LAST_PAGE = 200
-STATUS_OK = 200
+
+# Never null, so that its negation selects unanswered requests too.
+STATUS_IS_OK = "(status <=> 200)"
 
 # The outcomes after which a run has to be started again.
 FAILED_OUTCOMES = ("missing", "failed", "unreadable")
 
 
-def status_is_ok() -> Column:
-    """Whether ``status`` is exactly 200. Never null, so its negation selects all failures."""
-    return F.col("status").eqNullSafe(STATUS_OK)
-
-
 def judge_pages(responses: DataFrame) -> DataFrame:
     """Add each page's ``verdict`` and the ``game_ids`` of its results, in order.
 
     The verdict is 'failed' (status), 'unreadable' (no JSON object), 'exhausted' (no results) or
     'good'. An id is null unless it is a JSON integer.
     """
-    read = responses.withColumn("_page", once(F.when(status_is_ok(), _read_page(F.col("body")))))
-    verdict = (
-        F.when(~status_is_ok(), "failed")
-        .when(F.isnull("_page"), "unreadable")
-        .when(F.array_size("_page.ids") > 0, "good")
-        .otherwise("exhausted")
-    )
-    return read.withColumns(
-        {"verdict": verdict, "game_ids": F.col("_page.ids"), "regular": F.col("_page.regular")}
-    ).drop("_page")
+    read = responses.withColumn("_page", once(F.when(F.expr(STATUS_IS_OK), _read_page("body"))))
+    verdict = f"""CASE
+        WHEN NOT {STATUS_IS_OK} THEN 'failed'
+        WHEN _page IS NULL THEN 'unreadable'
+        WHEN array_size(_page.game_ids) > 0 THEN 'good'
+        ELSE 'exhausted'
+    END AS verdict"""
+    return read.selectExpr("* EXCEPT (_page)", verdict, "_page.*")
 
 
+@column_or_name
 def _read_page(body: Column) -> Column:
     """The ids on a page. A *regular* page lists only objects, whose other keys can be skipped."""
 
     def summary(results: Column, ids: Column, regular: bool) -> Column:
-        integers = F.transform(ids, json_integer).alias("ids")
+        integers = F.transform(ids, json_integer).alias("game_ids")
         return F.when(results.isNotNull(), F.struct(integers, F.lit(regular).alias("regular")))
 
     def ids_of_anything(page: Column) -> Column:
@@ -89,18 +85,15 @@ def take_until_stop(runs: DataFrame, judged: DataFrame, last_page: int = LAST_PA
 
 def resume_points(runs: DataFrame, walked: DataFrame, last_page: int = LAST_PAGE) -> DataFrame:
     """For every run, how far it got, why it stopped, and where a restart has to begin."""
-    good = F.col("verdict") == "good"
     progress = walked.groupBy("run_id").agg(
-        F.count_if(good).alias("good_pages"),
-        F.sum(F.array_size("game_ids")).alias("entries"),
-        F.max(F.when(~good, F.col("verdict"))).alias("stop_verdict"),
-        F.max(F.when(~good, F.col("status"))).alias("stop_status"),
+        F.expr("count_if(verdict = 'good') AS good_pages"),
+        F.expr("sum(array_size(game_ids)) AS entries"),
+        F.expr("max(verdict) FILTER (WHERE verdict != 'good') AS stop_verdict"),
+        F.expr("max(status) FILTER (WHERE verdict != 'good') AS stop_status"),
     )
-    next_page = F.col("first_page") + F.col("good_pages")
+    next_page = F.expr("first_page + good_pages")
     stop_page = F.when(next_page <= last_page, next_page.cast("int"))
-    outcome = F.when(stop_page.isNull(), "complete").otherwise(
-        F.coalesce("stop_verdict", F.lit("missing"))
-    )
+    outcome = F.nvl2(stop_page, F.coalesce("stop_verdict", F.lit("missing")), F.lit("complete"))
     return (
         runs.join(progress, "run_id", "left")
         .fillna(0, ["good_pages", "entries"])

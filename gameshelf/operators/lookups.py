@@ -14,7 +14,7 @@ from gameshelf.functions.records import (
     parse_record,
     typed_fields,
 )
-from gameshelf.operators.listing import FAILED_OUTCOMES, status_is_ok
+from gameshelf.operators.listing import FAILED_OUTCOMES, STATUS_IS_OK
 from gameshelf.operators.picking import keep_last
 from gameshelf.schemas import ENTRY_POSITION, RECORD, RESPONSE_ORDER
 
@@ -30,14 +30,14 @@ def read_details(responses: DataFrame, fields: Iterable[str] = RECORD) -> DataFr
     A response succeeds if its status is 200 and its body a valid JSON object. Reading comes
     before any shuffle, so that only the fields that a job needs ever travel.
     """
-    detail = once(F.when(status_is_ok(), parse_record(F.col("body"), fields)))
-    failure = F.when(~status_is_ok(), "failed").when(F.isnull("detail"), "unreadable")
+    detail = once(F.when(F.expr(STATUS_IS_OK), parse_record("body", fields)))
+    failure = F.expr(f"if(detail IS NULL, if({STATUS_IS_OK}, 'unreadable', 'failed'), NULL)")
     return responses.withColumn("detail", detail).withColumn("failure", failure)
 
 
 def successes(responses: DataFrame, fields: Iterable[str] = RECORD) -> DataFrame:
     """The responses that succeeded, each with its raw record in ``detail``."""
-    read = read_details(responses.where(status_is_ok()), fields)
+    read = read_details(responses.where(STATUS_IS_OK), fields)
     return read.where(F.isnull("failure")).drop("failure")
 
 
@@ -67,11 +67,11 @@ def look_up(entries: DataFrame, answers: DataFrame, *columns: str) -> DataFrame:
 def describe_entries(entries: DataFrame, responses: DataFrame) -> DataFrame:
     """The wide harvest: every entry's whole ``record``, with a description from its lookup."""
     answers = read_details(responses, ["description"]).withColumn(
-        "description", description_or_default(F.col("detail"))
+        "description", description_or_default("detail")
     )
     description = F.when(F.isnull("failure"), F.col("description")).otherwise(FAILED_DESCRIPTION)
-    listed = F.col("record")
-    undescribed = F.when(listed.startswith("{"), drop_member(listed, "description")).otherwise("{}")
+    is_object = F.col("record").startswith("{")
+    undescribed = F.when(is_object, drop_member("record", "description")).otherwise("{}")
     return look_up(entries, answers, "description").withColumns(
         {
             "description": description,
@@ -82,7 +82,7 @@ def describe_entries(entries: DataFrame, responses: DataFrame) -> DataFrame:
 
 def detail_entries(entries: DataFrame, responses: DataFrame) -> DataFrame:
     """The narrow harvest: every entry with its detail ``record``, null if the lookup failed."""
-    record = F.when(F.isnull("failure"), narrow_record(F.col("detail")))
+    record = F.when(F.isnull("failure"), narrow_record("detail"))
     return look_up(entries, read_details(responses), "detail").withColumn("record", record)
 
 
@@ -141,18 +141,18 @@ def find_mismatches(entries: DataFrame, responses: DataFrame) -> DataFrame:
     """The entries whose listing ``record`` and detail record differ in a shared field."""
     pairs = (
         look_up(
-            entries.withColumn("listed", parse_record(F.col("record"), SHARED_FIELDS)),
+            entries.withColumn("listed", parse_record("record", SHARED_FIELDS)),
             read_details(responses, SHARED_FIELDS),
             "detail",
         )
         .where(F.isnull("failure"))
         .select(
             *ENTRY_POSITION,
-            F.struct(*typed_fields(F.col("listed"), SHARED_FIELDS)).alias("listed"),
-            F.struct(*typed_fields(F.col("detail"), SHARED_FIELDS)).alias("detail"),
+            F.struct(*typed_fields("listed", SHARED_FIELDS)).alias("listed"),
+            F.struct(*typed_fields("detail", SHARED_FIELDS)).alias("detail"),
         )
     )
-    differences = differing_fields(F.col("listed"), F.col("detail"), SHARED_FIELDS)
+    differences = differing_fields("listed", "detail", SHARED_FIELDS)
     return pairs.select(
         *ENTRY_POSITION,
         F.col("listed.id").alias("listed_id"),

@@ -59,7 +59,7 @@ def violations(games: DataFrame) -> DataFrame:
         "rating_range": ~F.col("rating").between(*RATING_RANGE),
         "metacritic_range": ~F.col("metacritic").between(*METACRITIC_RANGE),
         "negative_playtime": F.col("playtime") < 0,
-        "no_description": lacks_description(F.col("description")),
+        "no_description": lacks_description("description"),
     }
     broken = F.array(*(F.when(applies, name) for name, applies in rules.items()))
     in_row = games.select("id", F.explode(broken).alias("violation")).dropna(subset="violation")

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gameshelf.functions.evaluation import once
+from gameshelf.functions.evaluation import column_or_name, once
 from gameshelf.functions.json_text import is_json, parse_strictly
 from gameshelf.functions.numbers import misfit_reason, to_integer
 from gameshelf.functions.records import INTEGER_FIELDS, NUMBER_FIELDS, raw_type, typed_fields
@@ -19,20 +19,15 @@ def inspect_files(files: DataFrame, fields: Iterable[str] = RECORD) -> DataFrame
     'bad_id' (an id is no whole number within 64 bits) or 'ok'. ``fields`` must include the id.
     Only rejected files keep their ``content``.
     """
-    content, items = F.col("content"), F.col("items")
-
-    def has_bad_id(item: Column) -> Column:
-        return item["id"].cast("string").isNotNull() & to_integer(item["id"]).isNull()
-
     verdict = (
-        F.when(content.isNull(), "missing")
-        .when(items.isNull() & ~is_json(content), "malformed")
-        .when(items.isNull() | F.exists(items, F.isnull), "not_records")
-        .when(F.exists(items, has_bad_id), "bad_id")
+        F.when(F.isnull("content"), "missing")
+        .when(F.isnull("items") & ~is_json("content"), "malformed")
+        .when(F.isnull("items") | F.exists("items", F.isnull), "not_records")
+        .when(_has_bad_id("items"), "bad_id")
         .otherwise("ok")
     )
     return (
-        files.withColumn("items", once(parse_strictly(content, f"ARRAY<{raw_type(fields)}>")))
+        files.withColumn("items", once(parse_strictly("content", f"ARRAY<{raw_type(fields)}>")))
         .withColumn("verdict", once(verdict))
         .withColumns(
             {
@@ -43,6 +38,12 @@ def inspect_files(files: DataFrame, fields: Iterable[str] = RECORD) -> DataFrame
     )
 
 
+@column_or_name
+def _has_bad_id(items: Column) -> Column:
+    texts = items["id"].cast("ARRAY<STRING>")
+    return F.exists(texts, lambda text: text.isNotNull() & to_integer(text).isNull())
+
+
 def rejected_files(inspected: DataFrame) -> DataFrame:
     """The files that can't be loaded, with their verdict and content."""
     rejected = inspected.where("verdict != 'ok'")
@@ -52,7 +53,7 @@ def rejected_files(inspected: DataFrame) -> DataFrame:
 def accepted_records(inspected: DataFrame) -> DataFrame:
     """The typed records of the sound files, each with its 0-based ``pos`` in the file."""
     items = _unnest(inspected.where("verdict = 'ok'"))
-    return items.select("file_id", "saved_at", "pos", *typed_fields(F.col("item")))
+    return items.select("file_id", "saved_at", "pos", *typed_fields("item"))
 
 
 def find_misfits(inspected: DataFrame) -> DataFrame:
@@ -61,10 +62,9 @@ def find_misfits(inspected: DataFrame) -> DataFrame:
         F.struct(F.lit(field).alias("field"), F.expr(f"string(item.{field})").alias("raw_value"))
         for field in NUMBER_FIELDS
     ]
-    raw_value = F.col("raw_value")
     reason = F.when(
-        F.col("field").isin(*INTEGER_FIELDS), misfit_reason(raw_value, integer=True)
-    ).otherwise(misfit_reason(raw_value, integer=False))
+        F.col("field").isin(*INTEGER_FIELDS), misfit_reason("raw_value", integer=True)
+    ).otherwise(misfit_reason("raw_value", integer=False))
     return (
         _unnest(inspected.where("verdict IN ('ok', 'bad_id')"))
         .select("file_id", "pos", F.inline(F.array(*values)))

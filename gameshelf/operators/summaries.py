@@ -148,7 +148,7 @@ def playtime_quantiles(games: DataFrame) -> DataFrame:
 
 
 def _release_year() -> Column:
-    return year_number(F.col("yearreleased")).alias("release_year")
+    return year_number("yearreleased").alias("release_year")
 
 
 def _each_genre() -> Column:

@@ -42,7 +42,7 @@ def nearest_by_description(
     """Up to ``count`` neighbours per game, each with its true cosine of ``threshold`` or more."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    described = games.where(~lacks_description(F.col("description"))).select(
+    described = games.where(~lacks_description("description")).select(
         "id", "description", F.unhex(F.md5("description")).alias("digest")
     )
     # Games with one text are one profile, named by the smallest of their ids.

@@ -37,7 +37,7 @@ def stale_games(records: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored games that differ from their newest record, and in which columns."""
     compared = F.struct(*COMPARED_COLUMNS)
     newest = newest_rows(records).select("id", *SNAPSHOT_POSITION, compared.alias("new"))
-    changed = differing_fields(F.col("old"), F.col("new"), COMPARED_COLUMNS)
+    changed = differing_fields("old", "new", COMPARED_COLUMNS)
     return (
         newest.join(stored.select("id", compared.alias("old")), "id")
         .select(
@@ -63,7 +63,7 @@ def with_merge_action(merged: DataFrame, before: DataFrame, changes: DataFrame)
 
 def find_descriptions(stored: DataFrame, responses: DataFrame) -> DataFrame:
     """For each game that lacks a description, the latest real one that any lookup brought."""
-    lacking = stored.where(lacks_description(F.col("description"))).selectExpr(
+    lacking = stored.where(lacks_description("description")).selectExpr(
         "id", "description AS old_description"
     )
     asked = responses.withColumnRenamed("request_id", "id").join(lacking, "id", "left_semi")
@@ -72,7 +72,7 @@ def find_descriptions(stored: DataFrame, responses: DataFrame) -> DataFrame:
         successes(asked, ["description"])
         .where(F.schema_of_variant(offered) == "STRING")
         .select("id", *RESPONSE_ORDER, once(clean_text(offered.cast("string"))).alias("found"))
-        .where(~lacks_description(F.col("found")))
+        .where(~lacks_description("found"))
     )
     return lacking.join(keep_last(candidates, ["id"], RESPONSE_ORDER), "id", "left").select(
         "id",

@@ -74,14 +74,15 @@ def _run(
         export_games(catalog.read(), export_dir, platform)
     exported = read_csv(spark, export_dir, EXPORT)
 
-    run_counts = spark.read.schema("records BIGINT").parquet(f"{harvest_dir}/run_counts")
-    summary = run_counts.agg(F.zeroifnull(F.sum("records")).alias("harvested")).withColumns(
+    run_report = spark.read.schema("records BIGINT").parquet(f"{harvest_dir}/run_report")
+    summary = run_report.agg(F.zeroifnull(F.sum("records")).alias("harvested")).withColumns(
         {
             "stored": catalog.read().agg(F.count("*")).scalar(),
             "exported": exported.agg(F.count("*")).scalar(),
         }
     )
-    log.info("harvested %s records, stored %s games, exported %s", *save_table(summary, f"{out_dir}/summary").first())
+    figures = save_table(summary, f"{out_dir}/summary").first()
+    log.info("harvested %s records, stored %s games, exported %s", *figures)
     return exported
 
 

@@ -29,16 +29,16 @@ def harvest_wide(
 ) -> DataFrame:
     """Save every listed record whole, with its description or a placeholder that says why not.
 
-    Writes ``snapshot``, ``run_counts`` and the failed pages as ``failures``. Returns the
-    records as read from the snapshot.
+    Writes the ``snapshot``, each run's outcome and count as ``run_report``, and the failed pages
+    as ``failures``. Returns the records as read from the snapshot.
     """
     out_dir = output_folder(spark, out_dir)
     save_wide_harvest(spark, data_dir, out_dir, last_page)
     saved = read_snapshot(spark, f"{out_dir}/snapshot", ENTRY_POSITION)
-    return saved.withColumn("raw", parse_record(F.col("record"), ["id", "description"])).select(
+    return saved.withColumn("raw", parse_record("record", ["id", "description"])).select(
         *ENTRY_POSITION,
-        json_integer(F.col("raw.id")).alias("game_id"),
-        *typed_fields(F.col("raw"), ["description"]),
+        json_integer("raw.id").alias("game_id"),
+        *typed_fields("raw", ["description"]),
         "record",
     )
 
@@ -48,8 +48,8 @@ def harvest_narrow(
 ) -> DataFrame:
     """Save the eleven detail fields of every listed game whose lookup succeeded.
 
-    Writes ``snapshot``, ``run_counts`` and the failed pages and lookups as ``failures``.
-    Returns the records as read from the snapshot.
+    Writes the ``snapshot``, each run's outcome and count as ``run_report``, and the failed pages
+    and lookups as ``failures``. Returns the records as read from the snapshot.
     """
     out_dir = output_folder(spark, out_dir)
     save_narrow_harvest(spark, data_dir, out_dir, last_page)
@@ -96,8 +96,8 @@ def save_wide_harvest(
     records = lookups.describe_entries(
         listing.unnest_records(walked), read_table(spark, data_dir, "detail_responses")
     )
-    counts = points.selectExpr("run_id", "entries AS records")
-    _save(records, counts, lookups.failed_pages(points), out_dir)
+    report = _save(records, points.withColumn("records", F.col("entries")), out_dir)
+    save_table(lookups.failed_pages(report), f"{out_dir}/failures")
 
 
 def save_narrow_harvest(
@@ -113,22 +113,25 @@ def save_narrow_harvest(
     )
     records = entries.where(F.isnull("failure"))
     per_run = records.groupBy("run_id").agg(F.count("*").alias("records"))
-    counts = runs.select("run_id").join(per_run, "run_id", "left").fillna(0)
-    failures = lookups.failed_pages(listing.resume_points(runs, walked, last_page))
-    _save(records, counts, failures.unionByName(lookups.failed_lookups(entries)), out_dir)
+    points = listing.resume_points(runs, walked, last_page)
+    report = _save(records, points.join(per_run, "run_id", "left").fillna(0, "records"), out_dir)
+    failures = lookups.failed_pages(report).unionByName(lookups.failed_lookups(entries))
+    save_table(failures, f"{out_dir}/failures")
 
 
 def read_harvest(spark: SparkSession, out_dir: str) -> DataFrame:
     """The position and the eleven typed fields of each record that either harvest saved."""
     saved = read_snapshot(spark, f"{out_dir}/snapshot", ENTRY_POSITION, raw_type())
-    return saved.select(*ENTRY_POSITION, *typed_fields(F.col("record")))
+    return saved.select(*ENTRY_POSITION, *typed_fields("record"))
 
 
-def _save(records: DataFrame, counts: DataFrame, failures: DataFrame, out_dir: str) -> None:
-    harvested, failed = Observation(), Observation()
+def _save(records: DataFrame, report: DataFrame, out_dir: str) -> DataFrame:
+    """Write the snapshot and the report of its runs, and return the report as written."""
     write_snapshot(records, f"{out_dir}/snapshot", ENTRY_POSITION)
-    save_table(counts.observe(harvested, F.sum("records").alias("n")), f"{out_dir}/run_counts")
-    save_table(failures.observe(failed, F.count("*").alias("n")), f"{out_dir}/failures")
-    log.info(
-        "saved %s records and %s failures in %s", harvested.get["n"] or 0, failed.get["n"], out_dir
+    totals = Observation()
+    observed = report.observe(
+        totals, F.sum("records").alias("records"), F.count("resume_page").alias("broken_off_runs")
     )
+    report = save_table(observed, f"{out_dir}/run_report")
+    log.info("harvested into %s: %s", out_dir, totals.get)
+    return report

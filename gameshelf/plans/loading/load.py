@@ -50,10 +50,10 @@ def load_files(files: DataFrame, out_dir: str, seed: DataFrame | None = None) ->
 
 
 def _report(rows: DataFrame, path: str) -> None:
-    number = F.col("pos") + 1
     reports = (
         rows.repartition("file_id")
         .sortWithinPartitions("file_id", "pos")
-        .select("file_id", number.alias("ingest_seq"), report_text(number).alias("report"))
+        .withColumn("ingest_seq", F.col("pos") + 1)
+        .withColumn("report", report_text("ingest_seq"))
     )
     write_report(reports, path, F.format_string("File %s", "file_id"))

@@ -14,7 +14,7 @@ from gameshelf.sources.tables import read_table
 
 def clean_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce every HTML description to one line of plain text."""
-    description = clean_text(F.col("description")).alias("description")
+    description = clean_text("description").alias("description")
     records = read_table(spark, data_dir, "snapshot_records")
     return records.select(*SNAPSHOT_POSITION, "id", description)
 
@@ -29,7 +29,7 @@ def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a readable ``report`` of every record, repeats included, for checking by eye."""
     reports = flatten_records(spark, data_dir).select(
-        "snapshot_id", "ingest_seq", report_text(F.col("ingest_seq")).alias("report")
+        "snapshot_id", "ingest_seq", report_text("ingest_seq").alias("report")
     )
     heading = F.format_string("Snapshot %s", "snapshot_id")
     write_report(reports, f"{output_folder(spark, out_dir)}/report", heading)

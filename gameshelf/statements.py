@@ -1,8 +1,8 @@
 """What the jobs compute, stated a second time in DuckDB's SQL.
 
 Each ``.sql`` file lies beside the code that it describes and reads the input tables as views. A
-line ``-- uses: a, b`` names other files that it reads as tables. The tests hold the jobs to
-these statements; no job runs them.
+line ``-- uses: a, b as c`` names other files or tables that it reads, the second under the name
+``c``. The tests hold the jobs to these statements; no job runs them.
 """
 
 import re
@@ -14,25 +14,29 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 def names() -> set[str]:
     """The names of all statements."""
-    return set(_files())
+    return set(_texts())
 
 
 def statement(name: str) -> str:
     """One self-contained query for ``name``."""
-    parts = ",\n".join(f"{part} AS (\n{_text(part)})" for part in _needed(name))
+    parts = ",\n".join(f"{part} AS (\n{text})" for part, text in _parts(name).items())
     return f"WITH {parts}\nSELECT * FROM {name}"
 
 
-def _needed(name: str) -> list[str]:
-    """``name`` after everything that it uses, each once."""
-    used = [other for line in _USES.findall(_text(name)) for other in line.split(", ")]
-    return list(dict.fromkeys([part for other in used for part in _needed(other)] + [name]))
-
-
-def _text(name: str) -> str:
-    return _files()[name].read_text(encoding="utf-8")
+def _parts(name: str) -> dict[str, str]:
+    """The text of ``name``, after the texts of everything that it uses."""
+    text = _texts()[name]
+    parts: dict[str, str] = {}
+    for use in (use for line in _USES.findall(text) for use in line.split(", ")):
+        used, _, alias = use.partition(" as ")
+        if used in _texts():
+            parts |= _parts(used)
+        if alias:
+            parts[alias] = f"SELECT * FROM {used}"
+    return parts | {name: text}
 
 
 @cache
-def _files() -> dict[str, Path]:
-    return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+def _texts() -> dict[str, str]:
+    files = Path(__file__).parent.rglob("*.sql")
+    return {path.stem: path.read_text(encoding="utf-8") for path in files}

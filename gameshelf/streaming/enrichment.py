@@ -87,7 +87,7 @@ def _entries(pages: DataFrame) -> DataFrame:
 
 def _answers(details: DataFrame) -> DataFrame:
     return successes(details, ["description"]).withColumns(
-        {"game_id": F.col("request_id"), "description": description_or_default(F.col("detail"))}
+        {"game_id": F.col("request_id"), "description": description_or_default("detail")}
     )
 
 
@@ -125,7 +125,7 @@ def stream_latest_details(
     """
     out_dir = output_folder(spark, out_dir)
     latest = StoredTable(spark, f"{out_dir}/latest", LATEST, ["request_id"])
-    version = F.struct(*RESPONSE_ORDER, *typed_fields(F.col("detail"), LATEST_FIELDS))
+    version = F.struct(*RESPONSE_ORDER, *typed_fields("detail", LATEST_FIELDS))
     newest = (
         successes(stream_table(spark, data_dir, "detail_responses", files_per_batch), LATEST_FIELDS)
         .select("request_id", version.alias("version"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gameshelf.operators import monitoring
-from gameshelf.operators.listing import status_is_ok
+from gameshelf.operators.listing import STATUS_IS_OK
 from gameshelf.scratch import output_folder
 from gameshelf.sources.store import StoredTable
 from gameshelf.sources.tables import stream_table
@@ -82,5 +82,5 @@ def stream_failure_bursts(
         bursts.upsert(monitoring.failure_bursts(of_hit_runs), label)
 
     responses = stream_table(spark, data_dir, "detail_responses", files_per_batch)
-    run_stream(responses.where(~status_is_ok()).select(*FAILURES), process, out_dir, every)
+    run_stream(responses.where(f"NOT {STATUS_IS_OK}").select(*FAILURES), process, out_dir, every)
     return bursts.read()
