@@ -19,11 +19,11 @@ _MARKUP = "(?is)<(?:{})".format(
             r"!--(?:-?>|.*?(?:-->|\z))",
             rf"(script|style)(?=[\s/>]){_TAG_BODY}(?<!/)>.*?(?:</\1(?=[\s/>])[^>]*+>?|\z)",
             rf"[a-z/!?]{_TAG_BODY}>",
+            # An unclosed tag is put back. Matching it saves a rescan from each later "<".
+            rf"[a-z/!?](?<=(?<start>..))(?<rest>{_TAG_BODY})",
         ]
     )
 )
-# A tag that is never closed stays as text. Matching it once avoids a rescan from each later "<".
-_UNCLOSED_TAG = rf"(<[a-z/!?]{_TAG_BODY}\z)"
 
 # What may follow "&". A few old names need no semicolon; the longest of them wins.
 _NUMERIC_ENTITY = r"^#(?:[0-9]+|[xX][0-9a-fA-F]+);?"
@@ -60,7 +60,7 @@ def html_to_text(markup: Column) -> Column:
 
 def strip_markup(markup: Column) -> Column:
     """Remove tags, comments, doctypes, scripts and styles, leaving no separator."""
-    return F.regexp_replace(markup, f"{_MARKUP}|{_UNCLOSED_TAG}", "$2")
+    return F.regexp_replace(markup, _MARKUP, "${start}${rest}")
 
 
 def decode_entities(text: Column) -> Column:
@@ -85,9 +85,9 @@ def drop_replacement_characters(text: Column) -> Column:
 
 def collapse_whitespace(text: Column) -> Column:
     """Turn each run of white space into one space, and trim both ends."""
-    # A lone space is by far the commonest run and needs no replacing.
-    run = f"[ {_ODD_SPACE}](?:[ {_ODD_SPACE}]++|(?<! ))"
-    return F.trim(F.regexp_replace(text, run, " "))
+    # Testing every character against the long class is slow, so printable ASCII is passed over.
+    spaced = F.regexp_replace(text, f"[^ -~](?<=[{_ODD_SPACE}])", " ")
+    return F.trim(F.regexp_replace(spaced, "  +", " "))
 
 
 def _replace_start(piece: Column, pattern: str, decode: Callable[[Column], Column]) -> Column:

@@ -60,14 +60,14 @@ def description_or_default(raw: Column) -> Column:
 
 @column_or_name
 def narrow_record(raw: Column) -> Column:
-    """A detail record as JSON with exactly the eleven keys. Arrays keep all their inner keys."""
-    scalars = [field for field in RECORD if field not in (*ARRAY_FIELDS, "description")]
+    """A detail record as JSON with exactly the eleven keys, whose values are left as they came."""
+    scalars = (raw[f].alias(f) for f in RECORD if f not in (*ARRAY_FIELDS, "description"))
     description = description_or_default(raw).alias("description")
 
     def array_text(text: Column) -> Column:
         return F.when(parse_strictly(text, "ARRAY<STRUCT<>>").isNotNull(), text).otherwise("null")
 
     return add_members(
-        to_object(*typed_fields(raw, scalars), description),
+        to_object(*scalars, description),
         **{field: array_text(raw[field]) for field in ARRAY_FIELDS},
     )

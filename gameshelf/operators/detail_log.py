@@ -16,7 +16,7 @@ from gameshelf.functions.records import typed_fields
 from gameshelf.functions.times import utc_date
 from gameshelf.operators.graphs import follow_links
 from gameshelf.operators.listing import STATUS_IS_OK
-from gameshelf.operators.lookups import read_details, successes
+from gameshelf.operators.lookups import latest_responses, read_details, successes
 from gameshelf.operators.ordering import Ordered
 from gameshelf.operators.picking import keep_last
 from gameshelf.schemas import RESPONSE_ORDER
@@ -68,7 +68,7 @@ def compact(responses: DataFrame) -> DataFrame:
         F.count_distinct("response_id").alias("attempts"), F.count("*").alias("landed_rows")
     )
     return (
-        keep_last(responses, lookup, RESPONSE_ORDER)
+        latest_responses(responses)
         .join(counts, lookup)
         .select(
             *lookup,

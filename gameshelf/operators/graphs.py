@@ -69,7 +69,7 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
     below = _smallest_neighbours(edges).withColumnRenamed("high", "low")
-    joined = join_back(edges, below, "low", "left")
+    joined = join_back(edges, below, "low", how="left")
     return joined.select("high", F.coalesce("smallest", "low").alias("low"))
 
 

@@ -10,16 +10,21 @@ from gameshelf.functions.times import micros, slot_start
 from gameshelf.operators.picking import keep_first
 
 
-def join_back(
-    rows: DataFrame, per_key: DataFrame, key: str | list[str], how: str = "inner"
-) -> DataFrame:
-    """Join ``rows`` with an aggregate that has one row per key.
+def join_back(rows: DataFrame, per_key: DataFrame, *key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` with an aggregate of a few rows per key. Null keys match each other.
 
-    Spark would run the aggregate and the join in one stage, where adaptive execution can
-    neither measure the aggregate nor split a hot key. With a shuffle in between, it broadcasts
-    the aggregate if that proves small, and otherwise splits the hot keys of ``rows``.
+    Adaptive execution broadcasts the aggregate if it proves small, and otherwise splits the hot
+    keys of ``rows``. In a plain join it could do neither: it must see a shuffle between the
+    aggregate and the join, and no later step may rely on the join's partitioning.
     """
-    return rows.join(per_key.hint("rebalance"), key, how)
+    packed = F.struct(*key).alias("_key")
+    measured = per_key.select("*", packed).drop(*key).hint("rebalance")
+    return rows.select("*", packed).join(measured, "_key", how).drop("_key")
+
+
+def with_key_in(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
+    """The ``rows`` whose key occurs in ``others``, where either side may have hot keys."""
+    return join_back(rows, others.select(*key).distinct(), *key, how="left_semi")
 
 
 def join_next(

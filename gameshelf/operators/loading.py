@@ -61,8 +61,13 @@ def only_new(records: DataFrame, stored: DataFrame) -> DataFrame:
 
 def records_to_insert(records: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
     """The records that a load in this order adds to ``stored``, each under its final id."""
-    # Repeats go first: that empties a hot id before it reaches the join.
-    return only_new(keep_first(fill_keys(records, stored, order), ["id"], order), stored)
+    # Repeats and stored ids neither get in nor move a key, so one shuffle sheds them first. In
+    # it, a record without an id goes by its position, which keeps null from being a hot key.
+    identity = F.coalesce(F.col("id").cast("string"), F.struct(*order).cast("string"))
+    firsts = keep_first(records.withColumn("_identity", identity), ["_identity"], order)
+    known = stored.selectExpr("string(id) AS _identity")
+    candidates = checkpoint(firsts.join(known, "_identity", "left_anti").drop("_identity"))
+    return keep_first(fill_keys(candidates, stored, order), ["id"], order)
 
 
 def preview_new_games(records: DataFrame, stored: DataFrame) -> DataFrame:

@@ -27,8 +27,7 @@ SHARED_FIELDS = ("id", "slug", "name", "released", "rating", "metacritic", "play
 def read_details(responses: DataFrame, fields: Iterable[str] = RECORD) -> DataFrame:
     """Add ``detail``, the raw record with these fields, or else the reason of the ``failure``.
 
-    A response succeeds if its status is 200 and its body a valid JSON object. Reading comes
-    before any shuffle, so that only the fields that a job needs ever travel.
+    A response succeeds if its status is 200 and its body a valid JSON object.
     """
     detail = once(F.when(F.expr(STATUS_IS_OK), parse_record("body", fields)))
     failure = F.expr(f"if(detail IS NULL, if({STATUS_IS_OK}, 'unreadable', 'failed'), NULL)")
@@ -41,13 +40,23 @@ def successes(responses: DataFrame, fields: Iterable[str] = RECORD) -> DataFrame
     return read.where(F.isnull("failure")).drop("failure")
 
 
+def latest_responses(responses: DataFrame) -> DataFrame:
+    """The response that counts for each run and game."""
+    return keep_last(responses, ["run_id", "request_id"], RESPONSE_ORDER)
+
+
+def latest_answers(responses: DataFrame, fields: Iterable[str]) -> DataFrame:
+    """The latest responses, read. Reading comes first, so that only ``fields`` are shuffled."""
+    return latest_responses(read_details(responses, fields))
+
+
 def look_up(entries: DataFrame, answers: DataFrame, *columns: str) -> DataFrame:
-    """Give each entry ``status``, ``failure`` and ``columns`` of its run's latest answer.
+    """Give each entry ``status``, ``failure`` and ``columns`` of its run's answer for its game.
 
-    ``answers`` comes from ``read_details``. Entries are neither lost nor multiplied: one
-    without an id fails as 'no_id', one without an answer as 'missing'.
+    Entries are neither lost nor multiplied: one without an id fails as 'no_id', and one without
+    an answer as 'missing'.
     """
-    latest = keep_last(answers, ["run_id", "request_id"], RESPONSE_ORDER).select(
+    latest = answers.select(
         "run_id",
         F.col("request_id").alias("game_id"),
         F.lit(True).alias("_answered"),
@@ -66,7 +75,7 @@ def look_up(entries: DataFrame, answers: DataFrame, *columns: str) -> DataFrame:
 
 def describe_entries(entries: DataFrame, responses: DataFrame) -> DataFrame:
     """The wide harvest: every entry's whole ``record``, with a description from its lookup."""
-    answers = read_details(responses, ["description"]).withColumn(
+    answers = latest_answers(responses, ["description"]).withColumn(
         "description", description_or_default("detail")
     )
     description = F.when(F.isnull("failure"), F.col("description")).otherwise(FAILED_DESCRIPTION)
@@ -83,7 +92,9 @@ def describe_entries(entries: DataFrame, responses: DataFrame) -> DataFrame:
 def detail_entries(entries: DataFrame, responses: DataFrame) -> DataFrame:
     """The narrow harvest: every entry with its detail ``record``, null if the lookup failed."""
     record = F.when(F.isnull("failure"), narrow_record("detail"))
-    return look_up(entries, read_details(responses), "detail").withColumn("record", record)
+    # Nearly all of a body is needed here, so it is cheaper to read only the latest ones.
+    answers = read_details(latest_responses(responses))
+    return look_up(entries, answers, "detail").withColumn("record", record)
 
 
 def failed_pages(points: DataFrame) -> DataFrame:
@@ -122,7 +133,7 @@ def count_harvests(runs: DataFrame, entries: DataFrame, responses: DataFrame) ->
         .when(description.cast("string") == "", "empty")
         .otherwise("given")
     )
-    answers = read_details(responses, ["description"]).withColumn("state", state)
+    answers = latest_responses(read_details(responses, ["description"]).withColumn("state", state))
     counts = (
         look_up(entries, answers, "state")
         .groupBy("run_id")
@@ -131,7 +142,7 @@ def count_harvests(runs: DataFrame, entries: DataFrame, responses: DataFrame) ->
             F.count_distinct("game_id").alias("distinct_games"),
             F.count("state").alias("narrow_records"),
             F.count("failure").alias("failed_lookups"),
-            *(F.count_if(F.col("state") == s).alias(f"description_{s}") for s in DESCRIPTION_STATES),
+            *(F.expr(f"count_if(state = '{s}') AS description_{s}") for s in DESCRIPTION_STATES),
         )
     )
     return runs.select("run_id").join(counts, "run_id", "left").fillna(0)
@@ -142,7 +153,7 @@ def find_mismatches(entries: DataFrame, responses: DataFrame) -> DataFrame:
     pairs = (
         look_up(
             entries.withColumn("listed", parse_record("record", SHARED_FIELDS)),
-            read_details(responses, SHARED_FIELDS),
+            latest_answers(responses, SHARED_FIELDS),
             "detail",
         )
         .where(F.isnull("failure"))

@@ -35,7 +35,7 @@ def assign_segments(points: DataFrame, count: int = 8) -> DataFrame:
     """Add each point's ``segment``, by k-means over the distinct points and their weights."""
     features = array_to_vector(F.array(*AXES))
     distinct = checkpoint(points.groupBy(*AXES).count())
-    if distinct.isEmpty():
+    if len(distinct.take(2)) < 2:
         return points.withColumn("segment", F.lit(0))
     clustering = KMeans(
         k=count,

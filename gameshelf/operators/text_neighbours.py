@@ -43,7 +43,7 @@ def nearest_by_description(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     described = games.where(~lacks_description("description")).select(
-        "id", "description", F.unhex(F.md5("description")).alias("digest")
+        "id", "description", F.unhex(F.sha2("description", 256)).alias("digest")
     )
     # Games with one text are one profile, named by the smallest of their ids.
     texts = checkpoint(

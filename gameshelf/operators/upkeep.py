@@ -7,6 +7,7 @@ from gameshelf.functions.catalog import differing_fields, lacks_description
 from gameshelf.functions.evaluation import once
 from gameshelf.functions.markup import clean_text
 from gameshelf.operators.flattening import flatten
+from gameshelf.operators.joins import with_key_in
 from gameshelf.operators.lookups import successes
 from gameshelf.operators.ordering import with_row_number
 from gameshelf.operators.picking import keep_first, keep_last
@@ -66,7 +67,7 @@ def find_descriptions(stored: DataFrame, responses: DataFrame) -> DataFrame:
     lacking = stored.where(lacks_description("description")).selectExpr(
         "id", "description AS old_description"
     )
-    asked = responses.withColumnRenamed("request_id", "id").join(lacking, "id", "left_semi")
+    asked = with_key_in(responses.withColumnRenamed("request_id", "id"), lacking, "id")
     offered = F.col("detail.description")
     candidates = (
         successes(asked, ["description"])

@@ -17,7 +17,7 @@ from gameshelf.operators.loading import records_to_insert
 from gameshelf.plans.exporting.export import DEFAULT_PLATFORM, EXPORT, export_games
 from gameshelf.plans.harvesting import harvest
 from gameshelf.schemas import ENTRY_ORDER, RUN_ORDER
-from gameshelf.scratch import output_folder, stage
+from gameshelf.scratch import output_folder
 from gameshelf.sources import folders
 from gameshelf.sources.catalog import open_catalog
 from gameshelf.sources.csv_files import read_csv
@@ -67,7 +67,7 @@ def _run(
     label = _snapshot_label(records)
     if not catalog.has(label):
         runs = read_table(spark, data_dir, "harvest_runs").select(*RUN_ORDER)
-        dated = stage(records.join(runs, "run_id"))
+        dated = records.join(runs, "run_id")
         catalog.append(flatten(records_to_insert(dated, catalog.read(), ENTRY_ORDER)), label)
 
     if not folders.is_finished(spark, export_dir):

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from gameshelf.functions.urls import detail_url, page_url
 from gameshelf.operators import listing
 from gameshelf.operators.listing import LAST_PAGE
-from gameshelf.operators.lookups import read_details
-from gameshelf.operators.picking import keep_last
-from gameshelf.schemas import DETAIL_RESPONSES, PAGE_RESPONSES, RESPONSE_ORDER
+from gameshelf.operators.lookups import latest_responses, read_details
+from gameshelf.schemas import DETAIL_RESPONSES, PAGE_RESPONSES
 from gameshelf.scratch import checkpoint, output_folder, stage
 from gameshelf.sources.http_client import HttpClient
 from gameshelf.sources.landing import ResponseLog
@@ -139,7 +138,7 @@ def land_details(walked: DataFrame, service: Service, out_dir: str) -> DataFrame
     lookups = checkpoint(_lookups(walked))
     requests = lookups.join(details.read().where("failure IS NULL"), DETAIL_KEY, "left_anti")
     details.land(read_details(service.answer(requests.drop("occurrences")), []))
-    latest = keep_last(details.read(), DETAIL_KEY, RESPONSE_ORDER)
+    latest = latest_responses(details.read())
     return lookups.join(latest.drop("url"), DETAIL_KEY)
 
 

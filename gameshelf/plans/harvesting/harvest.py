@@ -62,7 +62,7 @@ def failure_log(
     """List every page that broke off a run and every entry without details, as ``failures``."""
     walked = checkpoint(read_walk(spark, data_dir, last_page).select(*_WALK_COLUMNS))
     points = listing.resume_points(read_table(spark, data_dir, "harvest_runs"), walked, last_page)
-    answers = lookups.read_details(read_table(spark, data_dir, "detail_responses"), [])
+    answers = lookups.latest_answers(read_table(spark, data_dir, "detail_responses"), [])
     looked_up = lookups.look_up(listing.unnest_ids(walked), answers)
     failures = lookups.failed_pages(points).unionByName(lookups.failed_lookups(looked_up))
     return save_table(failures, f"{output_folder(spark, out_dir)}/failures")

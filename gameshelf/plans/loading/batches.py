@@ -70,7 +70,7 @@ class BatchLoader:
     def _pending(self, records: DataFrame) -> DataFrame:
         place = F.struct("saved_at", "pos")
         done = self._progress.read().select("snapshot_id", place.alias("done"))
-        joined = join_back(records, done, "snapshot_id", "left")
+        joined = join_back(records, done, "snapshot_id", how="left")
         return joined.where(F.isnull("done") | (place > F.col("done"))).drop("done")
 
 

@@ -12,7 +12,7 @@ from gameshelf.operators.flattening import flatten, report_text
 from gameshelf.operators.loading import records_to_insert
 from gameshelf.plans.loading.snapshots import quarantine
 from gameshelf.schemas import FILE_RECORD_ORDER, GAMES
-from gameshelf.scratch import checkpoint, output_folder, stage
+from gameshelf.scratch import checkpoint, output_folder
 from gameshelf.sources.catalog import open_catalog
 from gameshelf.sources.reports import write_report
 from gameshelf.sources.snapshots import read_array_files
@@ -42,17 +42,17 @@ def load_files(files: DataFrame, out_dir: str, seed: DataFrame | None = None) ->
     """Load ``files`` into the catalog in ``out_dir``, which starts as ``seed`` if it is new."""
     inspected = checkpoint(snapshot_files.inspect_files(files))
     quarantine(inspected, out_dir)
-    rows = stage(flatten(snapshot_files.accepted_records(inspected), *FILE_RECORD_ORDER))
-    _report(rows, f"{out_dir}/report")
+    records = snapshot_files.accepted_records(inspected)
+    _report(records, f"{out_dir}/report")
     catalog = open_catalog(files.sparkSession, f"{out_dir}/catalog", seed)
-    catalog.append(records_to_insert(rows, catalog.read(), FILE_RECORD_ORDER))
+    catalog.append(flatten(records_to_insert(records, catalog.read(), FILE_RECORD_ORDER)))
     return catalog.read().select(*GAMES)
 
 
-def _report(rows: DataFrame, path: str) -> None:
+def _report(records: DataFrame, path: str) -> None:
+    """A file's records come out of one row, together and in order, so nothing is shuffled."""
     reports = (
-        rows.repartition("file_id")
-        .sortWithinPartitions("file_id", "pos")
+        flatten(records, "file_id", "pos")
         .withColumn("ingest_seq", F.col("pos") + 1)
         .withColumn("report", report_text("ingest_seq"))
     )

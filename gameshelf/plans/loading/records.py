@@ -7,7 +7,7 @@ from gameshelf.functions.markup import clean_text
 from gameshelf.operators.flattening import flatten, report_text
 from gameshelf.operators.ordering import with_row_number
 from gameshelf.schemas import SNAPSHOT_POSITION
-from gameshelf.scratch import output_folder
+from gameshelf.scratch import checkpoint, output_folder
 from gameshelf.sources.reports import write_report
 from gameshelf.sources.tables import read_table
 
@@ -28,9 +28,8 @@ def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a readable ``report`` of every record, repeats included, for checking by eye."""
-    reports = flatten_records(spark, data_dir).select(
-        "snapshot_id", "ingest_seq", report_text("ingest_seq").alias("report")
-    )
+    text = report_text("ingest_seq").alias("report")
+    reports = checkpoint(flatten_records(spark, data_dir).select("snapshot_id", "ingest_seq", text))
     heading = F.format_string("Snapshot %s", "snapshot_id")
     write_report(reports, f"{output_folder(spark, out_dir)}/report", heading)
     return reports

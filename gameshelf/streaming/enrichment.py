@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gameshelf.functions.catalog import FAILED_DESCRIPTION
 from gameshelf.functions.records import description_or_default, typed_fields
 from gameshelf.operators import listing
-from gameshelf.operators.joins import join_next
+from gameshelf.operators.joins import join_next, with_key_in
 from gameshelf.operators.lookups import successes
 from gameshelf.schemas import RECORD, RESPONSE_ORDER
 from gameshelf.scratch import checkpoint, output_folder
@@ -66,7 +66,7 @@ def stream_enrich_listings(
         open_entries = _entries(batch.where("stage = 'page'"))
         if entries.exists():
             timely = in_span_of("listed_at", new_answers, "fetched_at", before=LOOKUP_DELAY)
-            touched = entries.read().where(timely).join(new_answers, _LOOKUP_KEY, "left_semi")
+            touched = with_key_in(entries.read().where(timely), new_answers, *_LOOKUP_KEY)
             open_entries = open_entries.unionByName(touched.select(*open_entries.columns))
         entries.upsert(_match(checkpoint(open_entries), answers.read()), label)
 
@@ -133,5 +133,6 @@ def stream_latest_details(
         .agg(F.max("version").alias("newest"))
         .select("request_id", "newest.*")
     )
-    run_stream(newest, latest.upsert, out_dir, every, mode="update")
+    # No label: a repeated batch must be computed again, or the stream's state would miss it.
+    run_stream(newest, lambda batch, _: latest.upsert(batch), out_dir, every, mode="update")
     return latest.read()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gameshelf.operators import monitoring
+from gameshelf.operators.joins import with_key_in
 from gameshelf.operators.listing import STATUS_IS_OK
 from gameshelf.scratch import output_folder
 from gameshelf.sources.store import StoredTable
@@ -77,8 +78,8 @@ def stream_failure_bursts(
     bursts = StoredTable(spark, f"{out_dir}/bursts", BURSTS, ["run_id"])
 
     def process(batch: DataFrame, label: str) -> None:
-        hit_runs = failures.append(batch, label).select("run_id").distinct()
-        of_hit_runs = failures.read().join(hit_runs, "run_id", "left_semi")
+        new_failures = failures.append(batch, label)
+        of_hit_runs = with_key_in(failures.read(), new_failures, "run_id")
         bursts.upsert(monitoring.failure_bursts(of_hit_runs), label)
 
     responses = stream_table(spark, data_dir, "detail_responses", files_per_batch)

@@ -1,7 +1,9 @@
 """Build small input tables, and compare results."""
 
+import io
 import json
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -172,3 +174,11 @@ def text_in(folder):
 def table_in(folder, *columns):
     rows = pq.read_table(folder, columns=list(columns)).to_pylist()
     return in_order(tuple(row.values()) for row in rows)
+
+
+def final_plan(frame):
+    """The physical plan with which ``frame`` has run."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
