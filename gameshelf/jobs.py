@@ -29,6 +29,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         listings.page_coverage_gaps,
         listings.listing_rank_moves,
         details.detail_retry_queue,
+        details.retry_outcomes,
+        details.lookup_savings,
         details.game_score_history,
         details.resolve_moved_ids,
         details.compact_detail_responses,
@@ -62,6 +64,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         end_to_end.narrow_harvest_to_export,
         quality.catalog_profile,
         quality.catalog_violations,
+        quality.spreadsheet_hazards,
         quality.same_game_groups,
         summaries.genre_year_summary,
         summaries.platform_share_by_year,

@@ -15,6 +15,7 @@ from gameshelf.functions.numbers import json_integer
 from gameshelf.functions.records import typed_fields
 from gameshelf.functions.times import utc_date
 from gameshelf.operators.graphs import follow_links
+from gameshelf.operators.joins import join_back
 from gameshelf.operators.listing import STATUS_IS_OK
 from gameshelf.operators.lookups import latest_responses, read_details, successes
 from gameshelf.operators.ordering import Ordered
@@ -24,6 +25,9 @@ from gameshelf.scratch import checkpoint
 
 SCORES = ("rating", "metacritic")
 
+# Retries are grouped by the last of these waits, in seconds, that they reached.
+RETRY_WAITS = (0, 1, 4, 16, 64)
+
 # 2^14 registers give a standard error of about 0.8%.
 DISTINCT_SKETCH_BITS = 14
 # Frequency sketches are merged in this many groups before the last merge.
@@ -61,6 +65,45 @@ def retry_queue(responses: DataFrame) -> DataFrame:
     )
 
 
+def retry_success(responses: DataFrame) -> DataFrame:
+    """How often the attempt after a failed one got status 200, by that failure and the wait."""
+    attempts = checkpoint(responses.drop("body").distinct())
+    wait = "unix_micros(fetched_at) - unix_micros(before.fetched_at)"
+    reached = f"array_max(filter(array{RETRY_WAITS}, seconds -> seconds * 1000000L <= {wait}))"
+    return (
+        Ordered.by(attempts, RESPONSE_ORDER, within=["run_id", "request_id"])
+        .previous("before", "status", "fetched_at")
+        .rows.where("before IS NOT NULL AND NOT before.status <=> 200")
+        .groupBy(F.col("before.status").alias("failed_status"), F.expr(f"{reached} AS min_wait"))
+        .agg(F.count("*").alias("retries"), F.expr(f"count_if({STATUS_IS_OK}) AS succeeded"))
+        .withColumn("success_rate", F.expr("succeeded / retries"))
+    )
+
+
+def avoidable_lookups(responses: DataFrame, games: DataFrame) -> DataFrame:
+    """Per run, the lookups made after the game had arrived, for a stored game, or with need."""
+    lookup = ["run_id", "request_id"]
+    attempts = checkpoint(
+        read_details(responses, [])
+        .select(*lookup, F.struct(*RESPONSE_ORDER).alias("moment"), "failure")
+        .distinct()
+    )
+    arrivals = attempts.where("failure IS NULL").groupBy(*lookup).agg(F.expr("min(moment) arrival"))
+    return (
+        join_back(attempts, arrivals, *lookup, how="left")
+        .groupBy(*lookup)
+        .agg(F.count("*").alias("lookups"), F.expr("count_if(moment > arrival) AS repeated"))
+        .join(games.selectExpr("id AS request_id", "true AS stored"), "request_id", "left")
+        .groupBy("run_id")
+        .agg(
+            F.sum("lookups").alias("lookups"),
+            F.sum("repeated").alias("after_arrival"),
+            F.expr("sum(if(stored, lookups - repeated, 0)) AS already_stored"),
+        )
+        .selectExpr("*", "lookups - after_arrival - already_stored AS needed")
+    )
+
+
 def compact(responses: DataFrame) -> DataFrame:
     """The one response per run and game that a harvest uses, and how many it stands for."""
     lookup = ["run_id", "request_id"]
@@ -155,6 +198,7 @@ def distinct_games_by_day(responses: DataFrame) -> DataFrame:
         F.count("*").alias("landed_rows"),
         F.hll_sketch_agg("request_id", DISTINCT_SKETCH_BITS).alias("sketch"),
     )
+    # This window sees one row per day.
     days_so_far = Window.orderBy("fetched_on")
     return days.select(
         "fetched_on",

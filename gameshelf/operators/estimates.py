@@ -46,7 +46,8 @@ def estimate_metacritic(games: DataFrame) -> DataFrame:
     regression = LinearRegression(labelCol="metacritic", regParam=RIDGE_PENALTY, solver="normal")
     # Rounding hides the order in which tasks happened to add up their shares of the fit.
     predicted = F.round(_clamp(F.col("prediction"), *METACRITIC_RANGE), 3).alias("predicted")
-    return regression.fit(train).transform(described).select("id", "subset", "metacritic", predicted)
+    model = regression.fit(train)
+    return model.transform(described).select("id", "subset", "metacritic", predicted)
 
 
 def score_errors(estimates: DataFrame) -> DataFrame:
@@ -84,7 +85,8 @@ def estimate_genre(games: DataFrame) -> DataFrame:
         return described.selectExpr(*result, "string(NULL) AS predicted_genre")
 
     width = min(MAX_WORD_FEATURES, MAX_MODEL_WEIGHTS // len(genres))
-    hashed = HashingTF(inputCol="words", outputCol="features", numFeatures=width).transform(described)
+    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=width)
+    hashed = hasher.transform(described)
     names = F.lit(genres)
     lessons = (
         hashed.where("subset = 'train'")

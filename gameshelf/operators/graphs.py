@@ -29,8 +29,9 @@ def follow_links(links: DataFrame) -> DataFrame:
         before, under_way = under_way, paths.where("NOT ended").count()
         if under_way == before:
             break
-    ended = F.col("ended")
-    return paths.select("node", "next", *(F.when(ended, F.col(c)).alias(c) for c in ("end", "hops")))
+    return paths.selectExpr(
+        "node", "next", "if(ended, end, NULL) AS end", "if(ended, hops, NULL) AS hops"
+    )
 
 
 def _jump(paths: DataFrame) -> DataFrame:

@@ -6,14 +6,14 @@ as stored too, and shuts out any later record that really has it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gameshelf.functions.times import utc_date
 from gameshelf.operators.ordering import Ordered
 from gameshelf.operators.picking import keep_first
 from gameshelf.schemas import RECORD_ORDER
-from gameshelf.scratch import checkpoint
+from gameshelf.scratch import checkpoint, stage
 
 
 def assign_keys(records: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -48,10 +48,13 @@ def _id_before_load(records: DataFrame, stored: DataFrame, order: Sequence[str])
 
 
 def fill_keys(records: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
-    """``records`` with every null id replaced by the key that the load gives it."""
-    keys = assign_keys(records, stored, order).withColumnRenamed("assigned_id", "id")
-    filled = records.where(F.isnull("id")).drop("id").join(keys, list(order))
-    return records.where(F.isnotnull("id")).unionByName(filled)
+    """``records`` with a key for every null id, less the records that these keys shut out."""
+    keyless = records.where(F.isnull("id")).drop("id")
+    if keyless.isEmpty():
+        return records
+    keys = stage(assign_keys(records, stored, order).withColumnRenamed("assigned_id", "id"))
+    admitted = only_new(records.where(F.isnotnull("id")), keys)
+    return admitted.unionByName(keyless.join(keys, list(order)))
 
 
 def only_new(records: DataFrame, stored: DataFrame) -> DataFrame:
@@ -66,8 +69,8 @@ def records_to_insert(records: DataFrame, stored: DataFrame, order: Sequence[str
     identity = F.coalesce(F.col("id").cast("string"), F.struct(*order).cast("string"))
     firsts = keep_first(records.withColumn("_identity", identity), ["_identity"], order)
     known = stored.selectExpr("string(id) AS _identity")
-    candidates = checkpoint(firsts.join(known, "_identity", "left_anti").drop("_identity"))
-    return keep_first(fill_keys(candidates, stored, order), ["id"], order)
+    candidates = stage(firsts.join(known, "_identity", "left_anti").drop("_identity"))
+    return fill_keys(candidates, stored, order)
 
 
 def preview_new_games(records: DataFrame, stored: DataFrame) -> DataFrame:
@@ -116,7 +119,7 @@ def audit(records: DataFrame, stored: DataFrame) -> DataFrame:
     )
     ids = checkpoint(debuts.join(taken, "id", "left"))
 
-    def rows_if(condition: str, name: str):
+    def rows_if(condition: str, name: str) -> Column:
         return F.expr(f"sum(if({condition}, copies, 0))").alias(name)
 
     return (
@@ -147,6 +150,7 @@ def growth_by_day(records: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(utc_date(F.min("saved_at")).alias("saved_on"))
     )
     gains = only_new(debuts, stored).groupBy("saved_on").agg(F.count("*").alias("new_games"))
+    # This window sees one row per day.
     gained_so_far = F.sum("new_games").over(Window.orderBy("saved_on"))
     return (
         days.join(gains, "saved_on", "left")

@@ -69,7 +69,9 @@ def look_up(entries: DataFrame, answers: DataFrame, *columns: str) -> DataFrame:
         .when(F.isnull("_answered"), "missing")
         .otherwise(F.col("failure"))
     )
-    joined = entries.join(latest, ["run_id", "game_id"], "left")
+    # Both sides grow with the data, and the planner takes parsed JSON for far smaller than it
+    # is. The answers are already sorted by this key, so merging costs next to nothing.
+    joined = entries.join(latest.hint("merge"), ["run_id", "game_id"], "left")
     return joined.withColumn("failure", failure).drop("_answered")
 
 

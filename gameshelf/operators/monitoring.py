@@ -60,8 +60,8 @@ def failure_bursts(
     bursts = (
         slotted.groupBy("run_id", "slot")
         .agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
-        .withColumn("pause", pause)
-        .select("run_id", "slot", F.count_if(F.col("pause") > micros(gap)).over(in_order).alias("burst"))
+        .withColumn("starts_anew", pause > micros(gap))
+        .select("run_id", "slot", F.count_if("starts_anew").over(in_order).alias("burst"))
     )
     return (
         slotted.distinct()

@@ -65,7 +65,7 @@ class Ordered:
     def running_sum(self, name: str, value: Column) -> "Ordered":
         """Add up a value that is never null over the group's rows so far."""
         local = F.sum(value).over(self._so_far())
-        return self._add(name, local, F.sum(value), F.sum, lambda own, carried: own + F.zeroifnull(carried))
+        return self._add(name, local, F.sum(value), F.sum, _plus)
 
     def running_max(self, name: str, value: Column) -> "Ordered":
         """The greatest value among the group's rows so far, ignoring nulls."""
@@ -139,6 +139,10 @@ def with_row_number(
     return Ordered.by(rows, order, within).row_number(name).rows
 
 
+def _plus(own: Column, carried: Column) -> Column:
+    return own + F.zeroifnull(carried)
+
+
 def _slices_for(rows: DataFrame, total: int) -> int:
     configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = max(configured, math.ceil(total / MAX_SLICE_ROWS))

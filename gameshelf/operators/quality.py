@@ -12,6 +12,10 @@ from gameshelf.functions.catalog import (
 from gameshelf.operators.graphs import connected_components
 from gameshelf.operators.joins import join_back
 
+# What one cell of a spreadsheet can hold.
+CELL_CHARACTERS = 32_767
+CELL_INTEGER = 10**15 - 1
+
 _DIGEST_LENGTH = 64
 
 
@@ -70,6 +74,24 @@ def violations(games: DataFrame) -> DataFrame:
     return in_row.unionByName(between_rows)
 
 
+def sheet_hazards(table: DataFrame) -> DataFrame:
+    """One row for each ``id``, column and way in which a spreadsheet would damage the value."""
+    hazards = {
+        "string": {
+            "cut_off": f"length({{}}) > {CELL_CHARACTERS}",
+            "formula": "{} RLIKE '^[-=+@]'",
+            "control_character": r"{} RLIKE r'[\x00-\x1f](?<![\t\n\r])'",
+        },
+        "bigint": {"rounded": f"{{}} NOT BETWEEN -{CELL_INTEGER} AND {CELL_INTEGER}"},
+    }
+    found = (
+        F.expr(f"if({test.format(name)}, struct('{name}' column_name, '{hazard}' hazard), NULL)")
+        for name, kind in table.dtypes
+        for hazard, test in hazards.get(kind, {}).items()
+    )
+    return table.select("id", F.inline(F.array(*found))).dropna(subset="hazard")
+
+
 def group_by_slug(pairs: DataFrame) -> DataFrame:
     """Group the ids that are connected through shared slugs, given pairs of id and slug."""
     identified = pairs.where(F.isnotnull("id"))

@@ -18,4 +18,5 @@ WITH latest AS (
 SELECT *
 FROM judged AS this
 WHERE page - first_page = (
-    SELECT count(*) FROM judged WHERE run_id = this.run_id AND page < this.page AND verdict = 'good')
+    SELECT count(*) FROM judged
+    WHERE run_id = this.run_id AND page < this.page AND verdict = 'good')

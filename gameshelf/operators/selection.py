@@ -14,9 +14,9 @@ from gameshelf.schemas import GAMES
 from gameshelf.scratch import checkpoint
 
 
-def on_platform(games: DataFrame, platform: str) -> DataFrame:
-    """The games whose list of platforms contains this text, in any ASCII case."""
-    return games.where(contains_term(F.col("platforms"), platform))
+def on_platform(games: DataFrame, platform: str | None) -> DataFrame:
+    """The games whose list of platforms contains this text, in any ASCII case; all for None."""
+    return games if platform is None else games.where(contains_term(F.col("platforms"), platform))
 
 
 def number_games(games: DataFrame) -> DataFrame:

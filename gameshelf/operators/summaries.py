@@ -59,7 +59,9 @@ def platform_shares(games: DataFrame) -> DataFrame:
     dated = games.select("platforms", _release_year()).where(F.isnotnull("release_year"))
     # Four-digit years make this at most 10,000 rows.
     years = F.broadcast(dated.groupBy("release_year").agg(F.count("*").alias("year_games")))
-    years_before = years.selectExpr("release_year + 1 AS release_year", "year_games AS games_before")
+    years_before = years.selectExpr(
+        "release_year + 1 AS release_year", "year_games AS games_before"
+    )
     year_before = Window.partitionBy("platform").orderBy("release_year").rangeBetween(-1, -1)
     return (
         dated.groupBy("release_year", "platforms")

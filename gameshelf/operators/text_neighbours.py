@@ -13,7 +13,7 @@ which keeps the work near linear at the price of missing some pairs that share n
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gameshelf.functions.catalog import lacks_description, words
@@ -46,13 +46,12 @@ def nearest_by_description(
         "id", "description", F.unhex(F.sha2("description", 256)).alias("digest")
     )
     # Games with one text are one profile, named by the smallest of their ids.
-    texts = checkpoint(
-        described.groupBy("digest").agg(
-            F.min("id").alias("profile"),
-            F.count("*").alias("copies"),
-            F.first("description").alias("description"),
-        )
+    distinct = described.groupBy("digest").agg(
+        F.min("id").alias("profile"),
+        F.count("*").alias("copies"),
+        F.first("description").alias("description"),
     )
+    texts = checkpoint(_count_terms(distinct))
     members = checkpoint(
         described.select("id", "digest").join(texts, "digest").select("id", "profile")
     )
@@ -79,16 +78,28 @@ def nearest_by_description(
     return hand_out(members, candidates, [F.desc("similarity"), "similar_id"], count).drop("place")
 
 
+def _count_terms(texts: DataFrame) -> DataFrame:
+    """Replace each description with its ``bag`` of hashed words and counts, within the row."""
+    last_of_its_kind = "(term, i) -> if(term = get(terms, i + 1), NULL, i)"
+    entry = "(last, n) -> struct(terms[last] AS term, last - nvl(get(ends, n - 1), -1) AS count)"
+    return (
+        texts.withColumn("terms", F.sort_array(F.transform(words("description"), _term)))
+        .withColumn("ends", F.expr(f"array_compact(transform(terms, {last_of_its_kind}))"))
+        .withColumn("bag", F.expr(f"transform(ends, {entry})"))
+        .drop("description", "terms", "ends")
+    )
+
+
+def _term(word: Column) -> Column:
+    return F.xxhash64(word)
+
+
 def _unit_vectors(texts: DataFrame, threshold: float) -> DataFrame:
     """Each text's ``terms`` that another text has too, their ``weights``, and its ``prefix``."""
     (total,) = texts.agg(F.sum("copies")).first()
-    counts = checkpoint(
-        texts.select("profile", "copies", F.explode(words("description")).alias("word"))
-        .groupBy("profile", "copies", F.xxhash64("word").alias("term"))
-        .count()
-    )
-    frequencies = counts.groupBy("term").agg(F.sum("copies").alias("games"))
-    weighted = join_back(counts, frequencies.where(F.col("games") < total), "term").withColumn(
+    counts = texts.select("profile", "copies", F.inline("bag"))
+    frequencies = stage(counts.groupBy("term").agg(F.sum("copies").alias("games")))
+    weighted = counts.join(frequencies.where(F.col("games") < total), "term").withColumn(
         "weight", F.col("count") * F.ln(F.lit(total) / F.col("games"))
     )
     this_and_commoner = Window.partitionBy("profile").orderBy(F.desc("games"), "term")

@@ -75,7 +75,8 @@ def find_descriptions(stored: DataFrame, responses: DataFrame) -> DataFrame:
         .select("id", *RESPONSE_ORDER, once(clean_text(offered.cast("string"))).alias("found"))
         .where(~lacks_description("found"))
     )
-    return lacking.join(keep_last(candidates, ["id"], RESPONSE_ORDER), "id", "left").select(
+    latest = keep_last(candidates, ["id"], RESPONSE_ORDER)
+    return lacking.join(latest.hint("merge"), "id", "left").select(
         "id",
         "old_description",
         F.coalesce("found", "old_description").alias("description"),

@@ -3,21 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gameshelf.operators import quality
+from gameshelf.sources.catalog import read_games
 from gameshelf.sources.tables import read_table
 
 
 def catalog_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each column of the catalog: nulls, distinct and empty values, greatest length."""
-    return quality.profile(read_table(spark, data_dir, "games"))
+    return quality.profile(read_games(spark, data_dir))
 
 
 def catalog_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List missing names and descriptions, impossible dates and scores, and shared slugs."""
-    return quality.violations(read_table(spark, data_dir, "games"))
+    return quality.violations(read_games(spark, data_dir))
+
+
+def spreadsheet_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the exported values that a spreadsheet would cut, round, refuse or run as formulas."""
+    return quality.sheet_hazards(read_games(spark, data_dir))
 
 
 def same_game_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the stored and waiting ids that are one game, because a slug passed between them."""
-    stored = read_table(spark, data_dir, "games").select("id", "slug")
+    stored = read_games(spark, data_dir).select("id", "slug")
     waiting = read_table(spark, data_dir, "snapshot_records").select("id", "slug")
     return quality.group_by_slug(stored.unionByName(waiting))

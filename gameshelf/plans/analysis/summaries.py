@@ -5,36 +5,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gameshelf.operators import selection, summaries
-from gameshelf.sources.tables import read_table
+from gameshelf.sources.catalog import read_games
 
 
 def genre_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize size, scores and playtime by genre and year. Subtotals count each game once."""
-    return summaries.by_genre_and_year(read_table(spark, data_dir, "games"))
+    return summaries.by_genre_and_year(read_games(spark, data_dir))
 
 
 def platform_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each platform's share of a year's releases, beside its share of the year before."""
-    return summaries.platform_shares(read_table(spark, data_dir, "games"))
+    return summaries.platform_shares(read_games(spark, data_dir))
 
 
 def genre_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure which genres occur together more often than chance would have it."""
-    return summaries.genre_affinity(read_table(spark, data_dir, "games"))
+    return summaries.genre_affinity(read_games(spark, data_dir))
 
 
 def critic_player_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per genre whether the players' score can stand in for the critics'."""
-    return summaries.score_agreement(read_table(spark, data_dir, "games"))
+    return summaries.score_agreement(read_games(spark, data_dir))
 
 
 def approx_playtime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each genre's median and upper playtimes, to tell short games from long ones."""
-    return summaries.playtime_quantiles(read_table(spark, data_dir, "games"))
+    return summaries.playtime_quantiles(read_games(spark, data_dir))
 
 
 def catalog_search(
     spark: SparkSession, data_dir: str, terms: Sequence[str] = ("dragon", "guild")
 ) -> DataFrame:
     """Find and rank the games whose name or description mentions all of ``terms``."""
-    return selection.search(read_table(spark, data_dir, "games"), terms)
+    return selection.search(read_games(spark, data_dir), terms)

@@ -2,11 +2,11 @@
 
 ``out_dir`` stands for one pass through the three stages. Called again with the same folder, a
 job goes on after the last stage that it finished. To take in new responses, pass a new
-``out_dir`` and the same ``catalog_dir``.
+``out_dir``, and as ``catalog_dir`` the folder that holds the ``catalog``. ``summary`` counts the
+records harvested, the games stored and the games exported.
 """
 
 import hashlib
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 
 from gameshelf.operators.flattening import flatten
 from gameshelf.operators.loading import records_to_insert
+from gameshelf.operators.selection import on_platform
 from gameshelf.plans.exporting.export import DEFAULT_PLATFORM, EXPORT, export_games
 from gameshelf.plans.harvesting import harvest
 from gameshelf.schemas import ENTRY_ORDER, RUN_ORDER
 from gameshelf.scratch import output_folder
 from gameshelf.sources import folders
-from gameshelf.sources.catalog import open_catalog
+from gameshelf.sources.catalog import open_catalog, read_games
 from gameshelf.sources.csv_files import read_csv
-from gameshelf.sources.tables import read_table, save_table
-
-log = logging.getLogger(__name__)
+from gameshelf.sources.reports import save_figures
+from gameshelf.sources.tables import read_table
 
 
 def wide_harvest_to_export(
@@ -41,7 +41,7 @@ def narrow_harvest_to_export(
     platform: str = DEFAULT_PLATFORM,
 ) -> DataFrame:
     """Add the narrow harvest's new games to the catalog, and export those of one platform."""
-    games = read_table(spark, data_dir, "games")
+    games = read_games(spark, data_dir)
     return _run(spark, data_dir, out_dir, catalog_dir, harvest.save_narrow_harvest, games, platform)
 
 
@@ -63,7 +63,7 @@ def _run(
     records = harvest.read_harvest(spark, harvest_dir)
 
     # The catalog itself remembers the load, so no stop can fall between loading and noting it.
-    catalog = open_catalog(spark, catalog_dir or f"{out_dir}/catalog", seed)
+    catalog = open_catalog(spark, catalog_dir or out_dir, seed)
     label = _snapshot_label(records)
     if not catalog.has(label):
         runs = read_table(spark, data_dir, "harvest_runs").select(*RUN_ORDER)
@@ -72,18 +72,19 @@ def _run(
 
     if not folders.is_finished(spark, export_dir):
         export_games(catalog.read(), export_dir, platform)
-    exported = read_csv(spark, export_dir, EXPORT)
-
-    run_report = spark.read.schema("records BIGINT").parquet(f"{harvest_dir}/run_report")
-    summary = run_report.agg(F.zeroifnull(F.sum("records")).alias("harvested")).withColumns(
-        {
-            "stored": catalog.read().agg(F.count("*")).scalar(),
-            "exported": exported.agg(F.count("*")).scalar(),
-        }
+
+    _summarize(f"{harvest_dir}/run_report", catalog.read(), platform, f"{out_dir}/summary")
+    return read_csv(spark, export_dir, EXPORT)
+
+
+def _summarize(run_report: str, stored: DataFrame, platform: str | None, path: str) -> None:
+    runs = stored.sparkSession.read.schema("records BIGINT").parquet(run_report)
+    tallies = (
+        runs.selectExpr("records AS harvested", "0 AS stored", "0 AS exported")
+        .union(stored.selectExpr("0", "1", "0"))
+        .union(on_platform(stored, platform).selectExpr("0", "0", "1"))
     )
-    figures = save_table(summary, f"{out_dir}/summary").first()
-    log.info("harvested %s records, stored %s games, exported %s", *figures)
-    return exported
+    save_figures(tallies.agg(*(F.zeroifnull(F.sum(c)).alias(c) for c in tallies.columns)), path)
 
 
 def _snapshot_label(records: DataFrame) -> str:

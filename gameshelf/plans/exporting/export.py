@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from gameshelf.operators import selection
 from gameshelf.schemas import GAMES
 from gameshelf.scratch import output_folder
+from gameshelf.sources.catalog import read_games
 from gameshelf.sources.csv_files import SHEET_RECORDS, folder_name, read_csv, write_csv
-from gameshelf.sources.tables import read_table
 
 EXPORT = {"row_no": "BIGINT"} | GAMES
 
@@ -21,7 +21,7 @@ def export_catalog(
     records_per_file: int = SHEET_RECORDS,
 ) -> DataFrame:
     """Export all games, numbered by id across the files."""
-    games = read_table(spark, data_dir, "games")
+    games = read_games(spark, data_dir)
     return export_games(games, f"{output_folder(spark, out_dir)}/export", None, records_per_file)
 
 
@@ -34,7 +34,7 @@ def export_platform_catalog(
 ) -> DataFrame:
     """Export the games whose list of platforms contains ``platform``, numbered by id."""
     path = f"{output_folder(spark, out_dir)}/export"
-    return export_games(read_table(spark, data_dir, "games"), path, platform, records_per_file)
+    return export_games(read_games(spark, data_dir), path, platform, records_per_file)
 
 
 def export_per_platform(
@@ -44,7 +44,7 @@ def export_per_platform(
     records_per_file: int = SHEET_RECORDS,
 ) -> DataFrame:
     """Export every platform's games to a folder of its own, each numbered from 1."""
-    numbered = selection.number_per_platform(read_table(spark, data_dir, "games"))
+    numbered = selection.number_per_platform(read_games(spark, data_dir))
     filed = numbered.withColumn("platform", folder_name(F.col("platform")))
     write_csv(
         filed.sortWithinPartitions("platform", "row_no"),
@@ -58,7 +58,7 @@ def export_per_platform(
 def export_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hand the catalog over as unnumbered CSV, and return what a downstream job reads from it."""
     path = f"{output_folder(spark, out_dir)}/export"
-    write_csv(read_table(spark, data_dir, "games"), path)
+    write_csv(read_games(spark, data_dir), path)
     return read_csv(spark, path, GAMES)
 
 
@@ -66,6 +66,6 @@ def export_games(
     games: DataFrame, path: str, platform: str | None = None, records_per_file: int = SHEET_RECORDS
 ) -> DataFrame:
     """Export ``games``, or those of one platform, and return the rows as read from the files."""
-    chosen = games if platform is None else selection.on_platform(games, platform)
+    chosen = selection.on_platform(games, platform)
     write_csv(selection.number_games(chosen), path, records_per_file)
     return read_csv(games.sparkSession, path, EXPORT)

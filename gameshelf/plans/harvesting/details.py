@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gameshelf.operators import detail_log
 from gameshelf.scratch import output_folder
+from gameshelf.sources.catalog import read_games
 from gameshelf.sources.tables import read_table, save_table
 
 
@@ -13,6 +14,17 @@ def detail_retry_queue(spark: SparkSession, data_dir: str, out_dir: str | None =
     return save_table(queue, f"{output_folder(spark, out_dir)}/retry_queue")
 
 
+def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which failures are worth retrying and how long to wait, to tune the fetching client."""
+    return detail_log.retry_success(read_table(spark, data_dir, "detail_responses"))
+
+
+def lookup_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the requests that each run could save by not asking twice or for stored games."""
+    responses = read_table(spark, data_dir, "detail_responses")
+    return detail_log.avoidable_lookups(responses, read_games(spark, data_dir))
+
+
 def compact_detail_responses(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from gameshelf.operators import listing, sections
 from gameshelf.operators.listing import LAST_PAGE
 from gameshelf.schemas import ENTRY_POSITION
 from gameshelf.scratch import output_folder
+from gameshelf.sources.catalog import read_games
 from gameshelf.sources.tables import read_table, save_table
 
 
@@ -59,5 +60,5 @@ def incremental_fetch_plan(
 ) -> DataFrame:
     """List as ``fetch_plan`` the listed games that the catalog lacks, to ask for only those."""
     entries = listing.unnest_ids(read_walk(spark, data_dir, last_page))
-    plan = sections.unknown_games(entries, read_table(spark, data_dir, "games"))
+    plan = sections.unknown_games(entries, read_games(spark, data_dir))
     return save_table(plan, f"{output_folder(spark, out_dir)}/fetch_plan")

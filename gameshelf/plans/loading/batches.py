@@ -12,7 +12,7 @@ from gameshelf.operators.loading import records_to_insert
 from gameshelf.operators.picking import keep_last
 from gameshelf.schemas import GAMES, RECORD_ORDER, SNAPSHOT_POSITION, SNAPSHOT_RECORDS
 from gameshelf.scratch import output_folder
-from gameshelf.sources.catalog import SOURCE_COLUMNS, open_catalog
+from gameshelf.sources.catalog import SOURCE_COLUMNS, open_catalog, read_games
 from gameshelf.sources.store import StoredTable
 from gameshelf.sources.tables import read_table
 
@@ -29,7 +29,7 @@ class BatchLoader:
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, seed: DataFrame | None = None):
-        self._catalog = open_catalog(spark, f"{out_dir}/catalog", seed)
+        self._catalog = open_catalog(spark, out_dir, seed)
         self._progress = StoredTable(spark, f"{out_dir}/progress", PROGRESS, ["snapshot_id"])
 
     def run(self, records: DataFrame, batches: int) -> None:
@@ -78,7 +78,7 @@ def load_records(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Load the snapshot records that earlier runs with this ``out_dir`` haven't, in batches."""
-    loader = BatchLoader(spark, output_folder(spark, out_dir), read_table(spark, data_dir, "games"))
+    loader = BatchLoader(spark, output_folder(spark, out_dir), read_games(spark, data_dir))
     loader.run(read_table(spark, data_dir, "snapshot_records"), batches)
     return loader.read()
 
@@ -92,7 +92,7 @@ def load_with_restart(
     more after it has finished.
     """
     out_dir = output_folder(spark, out_dir)
-    stopped = BatchLoader(spark, out_dir, read_table(spark, data_dir, "games"))
+    stopped = BatchLoader(spark, out_dir, read_games(spark, data_dir))
     records = read_table(spark, data_dir, "snapshot_records")
     first_batch = next(stopped.pending_batches(records, batches), None)
     if first_batch is not None:

@@ -13,7 +13,7 @@ from gameshelf.operators.loading import records_to_insert
 from gameshelf.plans.loading.snapshots import quarantine
 from gameshelf.schemas import FILE_RECORD_ORDER, GAMES
 from gameshelf.scratch import checkpoint, output_folder
-from gameshelf.sources.catalog import open_catalog
+from gameshelf.sources.catalog import open_catalog, read_games
 from gameshelf.sources.reports import write_report
 from gameshelf.sources.snapshots import read_array_files
 from gameshelf.sources.tables import read_table
@@ -25,7 +25,7 @@ def load_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     Also writes a ``report`` of every record and a ``quarantine`` of the rejected files.
     """
     files = read_table(spark, data_dir, "snapshot_files")
-    return load_files(files, output_folder(spark, out_dir), read_table(spark, data_dir, "games"))
+    return load_files(files, output_folder(spark, out_dir), read_games(spark, data_dir))
 
 
 def load_snapshot_folder(
@@ -44,7 +44,7 @@ def load_files(files: DataFrame, out_dir: str, seed: DataFrame | None = None) ->
     quarantine(inspected, out_dir)
     records = snapshot_files.accepted_records(inspected)
     _report(records, f"{out_dir}/report")
-    catalog = open_catalog(files.sparkSession, f"{out_dir}/catalog", seed)
+    catalog = open_catalog(files.sparkSession, out_dir, seed)
     catalog.append(flatten(records_to_insert(records, catalog.read(), FILE_RECORD_ORDER)))
     return catalog.read().select(*GAMES)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gameshelf.operators import loading, upkeep
+from gameshelf.sources.catalog import read_games
 from gameshelf.sources.tables import read_table
 
 
@@ -32,4 +33,4 @@ def catalog_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _records_and_games(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "snapshot_records"), read_table(spark, data_dir, "games")
+    return read_table(spark, data_dir, "snapshot_records"), read_games(spark, data_dir)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from gameshelf.operators import upkeep
 from gameshelf.schemas import GAMES
-from gameshelf.scratch import checkpoint, output_folder
-from gameshelf.sources.catalog import open_catalog
+from gameshelf.scratch import checkpoint, output_folder, stage
+from gameshelf.sources.catalog import open_catalog, read_games
 from gameshelf.sources.tables import read_table, save_table
 
 
@@ -19,7 +19,7 @@ def refresh_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out_dir = output_folder(spark, out_dir)
     records = read_table(spark, data_dir, "snapshot_records")
     save_table(records.where(F.isnull("id")), f"{out_dir}/without_id")
-    catalog = open_catalog(spark, f"{out_dir}/catalog", read_table(spark, data_dir, "games"))
+    catalog = open_catalog(spark, out_dir, read_games(spark, data_dir))
     before = catalog.read()
     changes = catalog.upsert(upkeep.newest_rows(records))
     return upkeep.with_merge_action(catalog.read().select(*GAMES), before, changes)
@@ -33,9 +33,9 @@ def backfill_descriptions(
     Returns every game that lacked one, with the response that repaired it, if any.
     """
     out_dir = output_folder(spark, out_dir)
-    catalog = open_catalog(spark, f"{out_dir}/catalog", read_table(spark, data_dir, "games"))
+    catalog = open_catalog(spark, out_dir, read_games(spark, data_dir))
     responses = read_table(spark, data_dir, "detail_responses")
-    found = checkpoint(upkeep.find_descriptions(catalog.read(), responses))
+    found = stage(upkeep.find_descriptions(catalog.read(), responses))
     catalog.upsert(upkeep.repaired_rows(catalog.read(), found))
     return found
 

@@ -4,21 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gameshelf.operators.neighbours import best_per_shelf, nearest_by_genre
 from gameshelf.operators.text_neighbours import nearest_by_description
-from gameshelf.sources.tables import read_table
+from gameshelf.sources.catalog import read_games
 
 
 def top_games_per_platform_genre(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """List the best-rated games of every platform and genre, as default shelves."""
-    return best_per_shelf(read_table(spark, data_dir, "games"), count)
+    return best_per_shelf(read_games(spark, data_dir), count)
 
 
 def similar_games_by_genre(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Give every game the rated games whose genres are most like its own, best rated first."""
-    return nearest_by_genre(read_table(spark, data_dir, "games"), count)
+    return nearest_by_genre(read_games(spark, data_dir), count)
 
 
 def similar_games_by_description(
     spark: SparkSession, data_dir: str, count: int = 5, threshold: float = 0.5
 ) -> DataFrame:
     """Give every game the games whose descriptions are most like its own."""
-    return nearest_by_description(read_table(spark, data_dir, "games"), count, threshold)
+    return nearest_by_description(read_games(spark, data_dir), count, threshold)

@@ -1,22 +1,20 @@
 """Learn what the catalog doesn't say about a game from what it says about the others."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gameshelf.operators import estimates, segments
 from gameshelf.scratch import output_folder
-from gameshelf.sources.tables import read_table, save_table
-
-log = logging.getLogger(__name__)
+from gameshelf.sources.catalog import read_games
+from gameshelf.sources.reports import save_figures
+from gameshelf.sources.tables import save_table
 
 
 def predict_metacritic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate a critics' score for every game; ``evaluation`` tells how far to trust it."""
     out_dir = output_folder(spark, out_dir)
-    estimated = estimates.estimate_metacritic(read_table(spark, data_dir, "games"))
+    estimated = estimates.estimate_metacritic(read_games(spark, data_dir))
     predictions = save_table(estimated, f"{out_dir}/predictions")
-    _report(estimates.score_errors(predictions), out_dir)
+    save_figures(estimates.score_errors(predictions), f"{out_dir}/evaluation")
     return predictions
 
 
@@ -25,9 +23,9 @@ def predict_missing_genres(
 ) -> DataFrame:
     """Suggest a genre for every described game; ``evaluation`` tells how far to trust it."""
     out_dir = output_folder(spark, out_dir)
-    estimated = estimates.estimate_genre(read_table(spark, data_dir, "games"))
+    estimated = estimates.estimate_genre(read_games(spark, data_dir))
     predictions = save_table(estimated, f"{out_dir}/predictions")
-    _report(estimates.genre_hit_rates(predictions), out_dir)
+    save_figures(estimates.genre_hit_rates(predictions), f"{out_dir}/evaluation")
     return predictions.drop("known_genres")
 
 
@@ -35,12 +33,7 @@ def game_segments(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 8
 ) -> DataFrame:
     """Cluster all games by scores and playtime, and write each segment's size and ``centres``."""
-    points = segments.standard_points(read_table(spark, data_dir, "games"))
+    points = segments.standard_points(read_games(spark, data_dir))
     segmented = segments.assign_segments(points, count)
     path = f"{output_folder(spark, out_dir)}/centres"
     return segments.with_distance(segmented, save_table(segments.segment_centres(segmented), path))
-
-
-def _report(evaluation: DataFrame, out_dir: str) -> None:
-    figures = save_table(evaluation, f"{out_dir}/evaluation").first()
-    log.info("on the held-out games: %s", figures.asDict())

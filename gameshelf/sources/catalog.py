@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gameshelf.schemas import GAMES, RECORD_ORDER, SNAPSHOT_RECORDS
 from gameshelf.sources.store import StoredTable
+from gameshelf.sources.tables import read_table
 
 # These are null in rows that didn't come from ``snapshot_records``.
 SOURCE_COLUMNS = {name: f"source_{name}" for name in RECORD_ORDER}
@@ -11,6 +12,18 @@ SOURCE_COLUMNS = {name: f"source_{name}" for name in RECORD_ORDER}
 CATALOG = GAMES | {source: SNAPSHOT_RECORDS[name] for name, source in SOURCE_COLUMNS.items()}
 
 
-def open_catalog(spark: SparkSession, path: str, seed: DataFrame | None = None) -> StoredTable:
-    """The catalog at ``path``. If there is none, it is created with the rows of ``seed``."""
-    return StoredTable(spark, path, CATALOG, key=["id"]).create(seed)
+def open_catalog(spark: SparkSession, folder: str, seed: DataFrame | None = None) -> StoredTable:
+    """The ``catalog`` in ``folder``. If there is none, it is created with the rows of ``seed``."""
+    return _catalog_in(spark, folder).create(seed)
+
+
+def read_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The games of a folder: the ``catalog`` that jobs keep there, or else its table ``games``."""
+    catalog = _catalog_in(spark, data_dir)
+    if catalog.exists():
+        return catalog.read().select(*GAMES)
+    return read_table(spark, data_dir, "games")
+
+
+def _catalog_in(spark: SparkSession, folder: str) -> StoredTable:
+    return StoredTable(spark, f"{folder}/catalog", CATALOG, key=["id"])

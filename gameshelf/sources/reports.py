@@ -1,9 +1,14 @@
-"""The loader's readable report, as text files."""
+"""Reports for people: the loader's readable records, and a job's closing figures."""
+
+import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gameshelf.sources.folders import replacing_writer
+from gameshelf.sources.tables import save_table
+
+log = logging.getLogger(__name__)
 
 
 def write_report(reports: DataFrame, path: str, heading: Column) -> None:
@@ -15,3 +20,8 @@ def write_report(reports: DataFrame, path: str, heading: Column) -> None:
     title = F.when(F.col("ingest_seq") == 1, heading)
     text = F.concat_ws("\n", title, "report", F.lit("\n"))
     replacing_writer(reports.select(text)).text(path, lineSep="\n")
+
+
+def save_figures(figures: DataFrame, path: str) -> None:
+    """Write one row of figures as a table, and log it."""
+    log.info("%s: %s", path, save_table(figures, path).first().asDict())

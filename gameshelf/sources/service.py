@@ -42,7 +42,8 @@ class RecordedService:
     def answer(self, requests: DataFrame) -> DataFrame:
         """Replay the recording, as a join."""
         latest = keep_last(self.responses, self.key, RESPONSE_ORDER)
-        answered = requests.join(latest.select(*self.key, "status", "body"), list(self.key), "left")
+        answers = latest.select(*self.key, "status", "body")
+        answered = requests.join(answers.hint("merge"), list(self.key), "left")
         return answered.withColumn("fetched_at", F.current_timestamp())
 
 

@@ -28,7 +28,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """An input table as a stream of the files that it has and gains."""
+    """An input table as a stream of the files that it has and gains, however old they are."""
     # A stream refuses the path of a single file, but takes a pattern that matches one.
     pattern = table_path(data_dir, f"{{{name}}}")
     return (

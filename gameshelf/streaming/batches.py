@@ -59,5 +59,5 @@ def in_span_of(
     first, last = rows.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
     if first is None:
         return F.lit(False)
-    ends = (F.timestamp_micros(F.lit(end)) for end in (first - micros(before), last + micros(after)))
-    return F.col(column).between(*ends)
+    ends = (first - micros(before), last + micros(after))
+    return F.col(column).between(*(F.timestamp_micros(F.lit(end)) for end in ends))

@@ -9,9 +9,9 @@ from gameshelf.operators.flattening import flatten
 from gameshelf.operators.picking import keep_first
 from gameshelf.schemas import GAMES, RECORD, RECORD_ORDER, SNAPSHOT_FILES, SNAPSHOT_RECORDS
 from gameshelf.scratch import checkpoint, output_folder
-from gameshelf.sources.catalog import SOURCE_COLUMNS, open_catalog
+from gameshelf.sources.catalog import SOURCE_COLUMNS, open_catalog, read_games
 from gameshelf.sources.store import StoredTable
-from gameshelf.sources.tables import read_table, stream_table
+from gameshelf.sources.tables import stream_table
 from gameshelf.streaming.batches import FILES_PER_BATCH, run_stream
 
 FILE_RECORDS = {"file_id": "BIGINT", "saved_at": "TIMESTAMP", "pos": "INT"} | RECORD
@@ -41,7 +41,7 @@ def stream_load_catalog(
     Records without an id go to ``without_id``.
     """
     out_dir = output_folder(spark, out_dir)
-    catalog = open_catalog(spark, f"{out_dir}/catalog", read_table(spark, data_dir, "games"))
+    catalog = open_catalog(spark, out_dir, read_games(spark, data_dir))
     without_id = StoredTable(spark, f"{out_dir}/without_id", SNAPSHOT_RECORDS)
 
     def process(batch: DataFrame, label: str) -> None:

@@ -27,7 +27,7 @@ ODD_NAMES = [
     "nul\0byte",
     "\N{ZERO WIDTH NO-BREAK SPACE}mark",
     "\N{GAME DIE} Édition\N{LINE SEPARATOR}",
-    "100%_done",
+    "=100%_done",
 ]
 
 FULL_RECORD = {

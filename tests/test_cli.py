@@ -17,6 +17,14 @@ def test_options_reach_the_job(awkward_dir, out_dir, capsys):
     assert "PC, Web" in capsys.readouterr().out
 
 
+def test_a_loaded_catalog_can_be_exported(tmp_path, out_dir):
+    (tmp_path / "games.json").write_text('[{"id": 9, "slug": "nine"}, {"id": 4, "slug": "four"}]')
+    store = str(tmp_path / "store")
+    cli.main(["load_snapshot_folder", str(tmp_path), "--out-dir", store])
+    cli.main(["export_catalog", store, "--out-dir", out_dir])
+    assert [line[:8] for line in text_in(out_dir).splitlines()[1:]] == ["1,4,four", "2,9,nine"]
+
+
 def test_the_result_can_be_saved(awkward_dir, out_dir):
     cli.main(["catalog_search", awkward_dir, "--terms", "guilds", "ragon", "--result-dir", out_dir])
     assert table_in(out_dir, "id", "hits") == [(8, 3)]

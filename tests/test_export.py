@@ -102,5 +102,5 @@ def test_end_to_end_goes_on_after_the_last_finished_stage(spark, awkward_dir, ou
         run_without("harvest.save_narrow_harvest", "export_games")
     exported = run_without("harvest.save_narrow_harvest", "records_to_insert")
     assert_as_stated(exported, "narrow_harvest_to_export", awkward_dir)
-    stored = open_catalog(spark, f"{out_dir}/catalog").read()
+    stored = open_catalog(spark, out_dir).read()
     assert (awkward.LARGE_ID, "") in rows_of(stored, "id", "platforms")

@@ -42,7 +42,8 @@ def test_split_names_are_distinct_and_untrimmed(spark):
 
 def test_ratings_print_as_their_shortest_decimal(spark):
     ratings = [hundredths / 100 for hundredths in range(-100, 4600)] + [0.001, 0.1 + 0.2, 1e6]
-    assert evaluate(spark, lambda r: r.cast("string"), ratings, "DOUBLE") == list(map(repr, ratings))
+    printed = evaluate(spark, lambda rating: rating.cast("string"), ratings, "DOUBLE")
+    assert printed == list(map(repr, ratings))
 
 
 def test_report_of_a_record(spark, tmp_path):

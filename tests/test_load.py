@@ -80,7 +80,8 @@ def test_a_load_reports_quarantines_and_keeps_what_is_stored(spark, tmp_path, ou
     load_catalog(spark, first, out_dir)
     report = text_in(f"{out_dir}/report")
     assert report.startswith("File 1\n")
-    assert re.findall(r"│ (\d) │\n.*\nGame ID: (\d+)", report) == [("1", "5"), ("2", "9"), ("3", "9")]
+    numbered_ids = re.findall(r"│ (\d) │\n.*\nGame ID: (\d+)", report)
+    assert numbered_ids == [("1", "5"), ("2", "9"), ("3", "9")]
     assert table_in(f"{out_dir}/quarantine", "file_id", "verdict") == [(2, "bad_id")]
 
     later = [snapshot_file(3, [{"id": 9, "name": "ignored"}, {"name": "keyless"}])]
@@ -153,7 +154,7 @@ def test_backfill_changes_only_lacking_descriptions(spark, tmp_path, out_dir):
         ],
     )
     backfill_descriptions(spark, data_dir, out_dir)
-    stored = open_catalog(spark, f"{out_dir}/catalog").read()
+    stored = open_catalog(spark, out_dir).read()
     assert rows_of(stored, "id", "name", "description") == [
         (1, "a", "found"),
         (2, "b", "own"),

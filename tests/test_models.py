@@ -89,7 +89,8 @@ def _points(games):
 def test_segments_are_tight_clusters(spark, request, out_dir, tables):
     data_dir = request.getfixturevalue(tables)
     points = _points(sorted(read_rows(data_dir, "games"), key=lambda row: row["id"]))
-    _, segments, distances = map(np.array, zip(*rows_of(models.game_segments(spark, data_dir, out_dir))))
+    rows = rows_of(models.game_segments(spark, data_dir, out_dir))
+    _, segments, distances = map(np.array, zip(*rows))
     centres = {segment: points[segments == segment].mean(axis=0) for segment in set(segments)}
     nearest = np.min([np.linalg.norm(points - centre, axis=1) for centre in centres.values()], 0)
 

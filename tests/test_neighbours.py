@@ -16,12 +16,14 @@ from tests.helpers import assert_as_stated, assert_same_rows, game, read_rows, r
 PLACEHOLDERS = (None, "", "No description available", "Failed to retrieve description")
 
 
+def _words(text):
+    return ["".join(run).lower() for is_letter, run in groupby(text, str.isalpha) if is_letter]
+
+
 def _all_cosines(data_dir):
     """The cosine of every pair of games that reaches 0.5."""
     bags = {
-        row["id"]: Counter(
-            "".join(run).lower() for letter, run in groupby(row["description"], str.isalpha) if letter
-        )
+        row["id"]: Counter(_words(row["description"]))
         for row in read_rows(data_dir, "games")
         if row["description"] not in PLACEHOLDERS
     }
@@ -30,7 +32,8 @@ def _all_cosines(data_dir):
     vectors = np.array([[bag[word] for word in holders] for bag in bags.values()]) * rarity
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
     cosines, ids = (vectors @ vectors.T).round(12), list(bags)
-    return {(ids[a], ids[b]): float(cosines[a, b]) for a, b in np.argwhere(cosines >= 0.5) if a != b}
+    close = np.argwhere(cosines >= 0.5)
+    return {(ids[a], ids[b]): float(cosines[a, b]) for a, b in close if a != b}
 
 
 def _best_five(cosines):

@@ -9,7 +9,8 @@ from tests.helpers import final_plan
 
 
 def _columns_read(plan):
-    return {name for scan in re.findall(r"FileScan parquet \[(.*?)\]", plan) for name in re.findall(r"(\w+)#", scan)}
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
+    return set(re.findall(r"(\w+)#", ",".join(scans)))
 
 
 @pytest.mark.parametrize(
