@@ -67,7 +67,8 @@ def score_errors(estimates: DataFrame) -> DataFrame:
 def estimate_genre(games: DataFrame) -> DataFrame:
     """A genre for every described game, by naive Bayes on the words of name and description.
 
-    A game teaches each of its ``known_genres``.
+    A game teaches each of its ``known_genres``. The complement variant keeps the few dominant
+    genres from drowning out the others.
     """
     described = (
         games.where(~lacks_description("description"))
@@ -94,7 +95,8 @@ def estimate_genre(games: DataFrame) -> DataFrame:
         .withColumn("label", F.array_position(names, F.col("genre")) - 1)
     )
     predicted = F.get(names, F.col("prediction").cast("int")).alias("predicted_genre")
-    return NaiveBayes().fit(lessons).transform(hashed).select(*result, predicted)
+    classifier = NaiveBayes(modelType="complement", rawPredictionCol="", probabilityCol="")
+    return classifier.fit(lessons).transform(hashed).select(*result, predicted)
 
 
 def genre_hit_rates(estimates: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gameshelf.functions.times import micros, slot_start
-from gameshelf.operators.picking import keep_first
+from gameshelf.functions.times import micros
+from gameshelf.operators.ordering import Ordered
 
 
 def join_back(rows: DataFrame, per_key: DataFrame, *key: str, how: str = "inner") -> DataFrame:
@@ -32,44 +32,32 @@ def join_next(
     events: DataFrame,
     *,
     key: Sequence[str],
-    row_id: Sequence[str],
     row_time: str,
-    event_order: Sequence[str],
+    row_id: Sequence[str],
+    event_time: str,
+    event_id: str,
     within: timedelta,
-    name: str,
 ) -> DataFrame:
     """Give each row the first event of its key that comes with it or at most ``within`` later.
 
-    ``event_order`` starts with the event's time. The event is added as the struct ``name``,
-    null if there is none. Rows that are equal in ``row_id`` come out once.
+    The event's columns are null if there is none. The integer ``event_id`` breaks ties, and
+    events that are equal in it are copies.
 
-    No pairs are formed: rows and events are merged on one timeline, which is cut into slots so
-    that a hot key is spread out. A row looks at its own slot and the next.
+    No pairs are formed. Rows and event ids are put on one timeline, which is scanned backwards
+    in slices; the rest of an event is fetched afterwards.
     """
-    event_time, *tie_break = event_order
-    payload = [column for column in events.columns if column not in key]
-    offers = events.select(
-        *key,
-        slot_start(event_time, within).alias("_slot"),
-        F.unix_micros(event_time).alias("_time"),
-        F.struct(*payload).alias("_event"),
-    )
-    own_slot = slot_start(row_time, within)
-    askers = rows.select(
-        "*",
-        F.explode(F.array(own_slot, own_slot + micros(within))).alias("_slot"),
-        F.unix_micros(row_time).alias("_time"),
-    )
-    backwards = (
-        Window.partitionBy(*key, "_slot")
-        .orderBy(F.desc("_time"), F.isnull("_event"), *(F.desc(f"_event.{c}") for c in tie_break))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Flipping the bits of an integer reverses its order and, unlike negating it, can't overflow.
+    offers = events.selectExpr(*key, f"~unix_micros({event_time}) AS _time", f"~{event_id} AS _id")
+    timeline = (
+        rows.withColumn("_time", F.expr(f"~unix_micros({row_time})"))
+        .unionByName(offers, allowMissingColumns=True)
+        .withColumn("_is_row", F.isnull("_id"))
     )
-    in_time = F.unix_micros(f"{name}.{event_time}") - F.col("_time") <= micros(within)
-    found = (
-        askers.unionByName(offers, allowMissingColumns=True)
-        .withColumn(name, F.last("_event", ignorenulls=True).over(backwards))
-        .where(F.isnull("_event"))
-        .withColumn(name, F.when(in_time, F.col(name)))
+    in_reach = f"_time - _next._time <= {micros(within)}"
+    matched = (
+        Ordered.by(timeline, ["_time", "_is_row", "_id", *row_id], within=key)
+        .running_max("_next", F.expr("if(_is_row, NULL, struct(_time, _id))"))
+        .rows.where("_is_row")
+        .select(*rows.columns, F.expr(f"if({in_reach}, ~_next._id, NULL) AS {event_id}"))
     )
-    return keep_first(found, row_id, [F.isnull(name), "_slot"]).select(*rows.columns, name)
+    return matched.join(events.dropDuplicates([*key, event_id]), [*key, event_id], "left")

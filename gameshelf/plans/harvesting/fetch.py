@@ -1,7 +1,8 @@
 """Request listing pages and details in parallel, and land every raw response.
 
 The responses land in ``out_dir`` as ``page_responses`` and ``detail_responses``. Starting a job
-again with the same folder requests only what is still missing.
+again with the same folder requests only what is still missing. Stored addresses never hold the
+access key: the live service's client adds it as it sends each request.
 """
 
 import logging
@@ -126,7 +127,8 @@ def land_pages(
             .select(*PAGE_KEY, page_url("base_url", "page", "page_size").alias("url"))
             .join(pages.read().where("verdict = 'good'"), PAGE_KEY, "left_anti")
         )
-        pages.land(listing.judge_pages(service.answer(requests)))
+        for answered in service.answer(requests):
+            pages.land(listing.judge_pages(answered))
         pending, width = stage(unfinished(pending).where("first_page > wave_end")), 2 * width
         if pending.isEmpty():
             return walk(runs)
@@ -137,7 +139,8 @@ def land_details(walked: DataFrame, service: Service, out_dir: str) -> DataFrame
     details = _detail_log(walked.sparkSession, out_dir)
     lookups = checkpoint(_lookups(walked))
     requests = lookups.join(details.read().where("failure IS NULL"), DETAIL_KEY, "left_anti")
-    details.land(read_details(service.answer(requests.drop("occurrences")), []))
+    for answered in service.answer(requests.drop("occurrences")):
+        details.land(read_details(answered, []))
     latest = latest_responses(details.read())
     return lookups.join(latest.drop("url"), DETAIL_KEY)
 

@@ -1,5 +1,6 @@
 """Where answers to requests come from: the live catalog service, or a recording of it."""
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import Protocol
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from gameshelf.operators.listing import LAST_PAGE
 from gameshelf.operators.picking import keep_last
 from gameshelf.schemas import RESPONSE_ORDER
+from gameshelf.scratch import stage
 from gameshelf.sources import http_client
 
 # Tasks carry the client's code with them, so executors needn't have this package installed.
@@ -24,10 +26,11 @@ class Service(Protocol):
     pages_ahead: int
     """How many pages of a run to request at first, before it is known where the run stops."""
 
-    def answer(self, requests: DataFrame) -> DataFrame:
+    def answer(self, requests: DataFrame) -> Iterator[DataFrame]:
         """``requests``, which have a ``url``, with ``status``, ``body`` and ``fetched_at``.
 
-        Status and body are null where no answer came.
+        Status and body are null where no answer came. The rows come in portions, each of which
+        is to be landed before it is used, because evaluating it twice may ask twice.
         """
 
 
@@ -39,25 +42,35 @@ class RecordedService:
     key: Sequence[str]
     pages_ahead: int = LAST_PAGE
 
-    def answer(self, requests: DataFrame) -> DataFrame:
+    def answer(self, requests: DataFrame) -> Iterator[DataFrame]:
         """Replay the recording, as a join."""
         latest = keep_last(self.responses, self.key, RESPONSE_ORDER)
         answers = latest.select(*self.key, "status", "body")
         answered = requests.join(answers.hint("merge"), list(self.key), "left")
-        return answered.withColumn("fetched_at", F.current_timestamp())
+        yield answered.withColumn("fetched_at", F.current_timestamp())
 
 
 @dataclass(frozen=True)
 class LiveService:
-    """Sends requests from ``connections`` tasks, which share ``requests_per_second``."""
+    """Sends requests from ``connections`` tasks, which share ``requests_per_second``.
+
+    A portion takes about ``portion_seconds``, which is all the work that a stop can lose.
+    """
 
     client: http_client.HttpClient
     requests_per_second: float = 5.0
     connections: int = 8
     pages_ahead: int = 1
+    portion_seconds: float = 600.0
+
+    def answer(self, requests: DataFrame) -> Iterator[DataFrame]:
+        """Ask the service."""
+        requests = stage(requests)
+        portions = math.ceil(requests.count() / (self.requests_per_second * self.portion_seconds))
+        for portion in range(portions):
+            yield self._ask(requests.where(F.pmod(F.xxhash64("url"), portions) == portion))
 
-    def answer(self, requests: DataFrame) -> DataFrame:
-        """Ask the service. Every evaluation asks again, so land the result before using it."""
+    def _ask(self, requests: DataFrame) -> DataFrame:
         client = replace(self.client, interval=self.connections / self.requests_per_second)
 
         def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

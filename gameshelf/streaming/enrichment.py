@@ -11,7 +11,7 @@ from gameshelf.operators import listing
 from gameshelf.operators.joins import join_next, with_key_in
 from gameshelf.operators.lookups import successes
 from gameshelf.schemas import RECORD, RESPONSE_ORDER
-from gameshelf.scratch import checkpoint, output_folder
+from gameshelf.scratch import output_folder, stage
 from gameshelf.sources.store import StoredTable
 from gameshelf.sources.tables import stream_table
 from gameshelf.streaming.batches import FILES_PER_BATCH, in_span_of, run_stream, stream_responses
@@ -68,7 +68,7 @@ def stream_enrich_listings(
             timely = in_span_of("listed_at", new_answers, "fetched_at", before=LOOKUP_DELAY)
             touched = with_key_in(entries.read().where(timely), new_answers, *_LOOKUP_KEY)
             open_entries = open_entries.unionByName(touched.select(*open_entries.columns))
-        entries.upsert(_match(checkpoint(open_entries), answers.read()), label)
+        entries.upsert(_match(stage(open_entries.distinct()), answers.read()), label)
 
     run_stream(stream_responses(spark, data_dir, files_per_batch), process, out_dir, every)
     return entries.read().drop("listed_at")
@@ -97,19 +97,14 @@ def _match(entries: DataFrame, answers: DataFrame) -> DataFrame:
         entries,
         timely,
         key=_LOOKUP_KEY,
-        row_id=_ENTRY_KEY,
         row_time="listed_at",
-        event_order=RESPONSE_ORDER,
+        row_id=_ENTRY_KEY,
+        event_time="fetched_at",
+        event_id="response_id",
         within=LOOKUP_DELAY,
-        name="answer",
-    )
-    description = F.when(F.isnull("answer"), FAILED_DESCRIPTION)
-    return matched.withColumns(
-        {
-            "detail_response_id": F.col("answer.response_id"),
-            "description": description.otherwise(F.col("answer.description")),
-        }
-    )
+    ).withColumnRenamed("response_id", "detail_response_id")
+    description = F.nvl2("detail_response_id", "description", F.lit(FAILED_DESCRIPTION))
+    return matched.withColumn("description", description)
 
 
 def stream_latest_details(

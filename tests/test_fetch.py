@@ -9,6 +9,7 @@ import pytest
 from gameshelf.plans.harvesting import fetch
 from gameshelf.plans.harvesting.harvest import harvest_wide
 from gameshelf.sources.http_client import HttpClient, Reply
+from gameshelf.sources.service import LiveService
 from tests.helpers import SECTION, add_file, detail, listing, page, rows_of, run, write_tables
 
 # Made up for these tests; it opens nothing.
@@ -143,6 +144,15 @@ def test_live_harvest_lands_what_the_other_jobs_read(spark, tmp_path):
     }
 
 
+def test_portions_cover_every_request_once(spark):
+    client = HttpClient(ACCESS_KEY, transport=lambda url, timeout: Reply(200, "{}"))
+    service = LiveService(client, requests_per_second=1000, connections=2, portion_seconds=0.01)
+    requests = spark.range(25).selectExpr(f"'{SECTION}' || id AS url")
+    portions = [rows_of(answered, "url") for answered in service.answer(requests)]
+    assert len(portions) == 3
+    assert sorted(url for portion in portions for url in portion) == rows_of(requests)
+
+
 def test_without_a_key_nothing_is_sent(spark, tmp_path, out_dir, monkeypatch):
     monkeypatch.delenv(fetch.ACCESS_KEY_VARIABLE, raising=False)
     data_dir = write_tables(tmp_path, harvest_runs=[run(1, first_page=4)])

@@ -18,17 +18,17 @@ def test_each_row_gets_the_first_event_within_reach(spark):
         return min(near, default=(None, None))[1]
 
     joined = join_next(
-        spark.createDataFrame(rows + rows[:20], "row INT, key INT, asked TIMESTAMP"),
+        spark.createDataFrame(rows, "row INT, key INT, asked TIMESTAMP"),
         spark.createDataFrame(events * 2, "key INT, time TIMESTAMP, serial INT"),
         key=["key"],
-        row_id=["row"],
         row_time="asked",
-        event_order=["time", "serial"],
+        row_id=["row"],
+        event_time="time",
+        event_id="serial",
         within=reach,
-        name="event",
     )
     expected = [(row, first_event(key, asked)) for row, key, asked in rows]
-    assert rows_of(joined, "row", "event.serial") == in_order(expected)
+    assert rows_of(joined, "row", "serial") == in_order(expected)
 
 
 def test_joining_back_splits_a_hot_key_when_nothing_can_be_broadcast(spark):
