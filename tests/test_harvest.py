@@ -5,6 +5,7 @@ from operator import itemgetter
 
 import pytest
 
+from gameshelf.plans.exporting.end_to_end import wide_harvest_to_export
 from gameshelf.plans.harvesting.details import compact_detail_responses
 from gameshelf.plans.harvesting.harvest import failure_log, harvest_narrow, harvest_wide
 from gameshelf.plans.harvesting.listings import harvest_resume_points, listing_entries
@@ -98,6 +99,27 @@ def test_wide_harvest(spark, data_dir):
     assert _with_canonical_record(harvest_wide(spark, data_dir)) == in_order(expected)
 
 
+def test_strange_but_valid_json_costs_no_record(spark, tmp_path):
+    # Made up for this test: half a surrogate pair, repeated keys and values of the wrong type.
+    members = [
+        r'"name": "cut \ud83d", "genres": [{"name": "\udc00"}], "description": "\ud83d"',
+        '"genres": [{"name": "a", "name": "b"}], "description": "x", "description": "y"',
+        '"genres": "[", "parent_platforms": [{"platform": 5}, 7], "slug": {"a": [1]}',
+        '"rating": 1e999, "metacritic": {"score": 9}, "playtime": [], "description": [null]',
+    ]
+    bodies = [f'{{"id": {number}, {text}}}' for number, text in enumerate(members)]
+    data_dir = write_tables(
+        tmp_path,
+        harvest_runs=[run(1)],
+        page_responses=[page(1, 1, f'{{"results": [{", ".join(bodies)}]}}')],
+        detail_responses=[detail(1, number, body) for number, body in enumerate(bodies)],
+    )
+    for job in (harvest_narrow, wide_harvest_to_export):
+        rows = rows_of(job(spark, data_dir), "id", "description")
+        assert [game_id for game_id, _ in rows] == [0, 1, 2, 3]
+        assert rows[1] == (1, "y")
+
+
 def test_the_last_page_can_be_set(spark, small_dir):
     assert rows_of(listing_entries(spark, small_dir, last_page=1), "game_id") == [(7,), (8,)]
 

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from gameshelf.functions import json_text, numbers
 from gameshelf.functions.records import description_or_default, narrow_record, parse_record
+from gameshelf.plans.harvesting.details import response_schema_drift
 from gameshelf.schemas import RECORD
 from tests.awkward import FULL_RECORD, ODD_NAMES
-from tests.helpers import evaluate
+from tests.helpers import detail, evaluate, rows_of, write_tables
 
 OBJECTS = ["{}", ' {"id": 1}\n', '{"id": 1, "id": 2}', '{"genres": 7, "name": {"a": 1, "a": 2}}']
 OTHER_VALUES = ["[]", '[{"id": 1}]', "null", "7", '"{}"', '""', "true"]
@@ -109,6 +110,13 @@ def test_member_types_tell_strings_from_what_they_spell(spark):
     assert evaluate(spark, json_text.member_types, [text, "[]"]) == [expected, None]
 
 
+def test_the_last_of_a_repeated_key_decides_its_type(spark, tmp_path):
+    body = '{"a": 1, "A": {"x": 1, "x": 2}, "a": "one"}'
+    data_dir = write_tables(tmp_path, detail_responses=[detail(1, 1, body)])
+    drift = rows_of(response_schema_drift(spark, data_dir), "field", "json_type", "responses")
+    assert drift == [("A", "object", 1), ("a", "string", 1)]
+
+
 def test_replacing_a_member_keeps_all_others(spark):
     others = {"a": 0.0, "b": None, "c": "[1]", "d": {"x": 1}, 'e"': "null", "f": 2**70}
     texts = [json.dumps(value) for value in ({}, {"x": 1}, others, {"x": [1]} | others)]
