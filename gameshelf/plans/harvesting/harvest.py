@@ -6,7 +6,7 @@ keeps eleven fields of the detail record and drops the entries whose lookup fail
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gameshelf.functions.numbers import json_integer
@@ -128,10 +128,8 @@ def read_harvest(spark: SparkSession, out_dir: str) -> DataFrame:
 def _save(records: DataFrame, report: DataFrame, out_dir: str) -> DataFrame:
     """Write the snapshot and the report of its runs, and return the report as written."""
     write_snapshot(records, f"{out_dir}/snapshot", ENTRY_POSITION)
-    totals = Observation()
-    observed = report.observe(
-        totals, F.sum("records").alias("records"), F.count("resume_page").alias("broken_off_runs")
-    )
-    report = save_table(observed, f"{out_dir}/run_report")
-    log.info("harvested into %s: %s", out_dir, totals.get)
+    report = save_table(report, f"{out_dir}/run_report")
+    if log.isEnabledFor(logging.INFO):
+        totals = report.agg(F.zeroifnull(F.sum("records")), F.count("resume_page")).first()
+        log.info("harvested %s records and %s runs broke off, see %s", *totals, out_dir)
     return report

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gameshelf.functions.json_text import UNLIMITED_TEXT, to_object
@@ -61,8 +61,6 @@ def snapshot_write(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def quarantine(inspected: DataFrame, out_dir: str) -> None:
     """Write the rejected files with their verdict to ``quarantine``, and warn if there are any."""
     path = f"{out_dir}/quarantine"
-    rejected = Observation()
-    files = snapshot_files.rejected_files(inspected)
-    save_table(files.observe(rejected, F.count("*").alias("n")), path)
-    if rejected.get["n"]:
-        log.warning("rejected %s snapshot files, see %s", rejected.get["n"], path)
+    rejected = save_table(snapshot_files.rejected_files(inspected), path).count()
+    if rejected:
+        log.warning("rejected %s snapshot files, see %s", rejected, path)

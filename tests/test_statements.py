@@ -1,5 +1,7 @@
 """Every job that has an SQL statement gives exactly its rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from gameshelf import statements
@@ -9,8 +11,11 @@ from tests.helpers import assert_as_stated
 STATED_JOBS = [name for name in JOBS if name in statements.names()]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_gives_the_stated_rows(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_as_stated(JOBS[name](spark, data_dir), name, data_dir)
+def test_job_gives_the_stated_rows(spark, name, sample_dir, awkward_dir, empty_dir):
+    def check(data_dir):
+        assert_as_stated(JOBS[name](spark, data_dir), name, data_dir)
+
+    # Jobs this small mostly wait, so the three run side by side.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [sample_dir, awkward_dir, empty_dir]))
