@@ -11,6 +11,7 @@ from gameshelf.session import build_session
 # How a job's parameter of each type is read from the command line.
 _OPTIONS = {
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     str: {},
     str | None: {},

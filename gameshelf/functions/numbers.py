@@ -50,6 +50,6 @@ def misfit_reason(value: Column, integer: bool) -> Column:
 def _is_whole(number: Column) -> Column:
     """Decided on the digits, because any cast would lose a small enough fraction."""
     whole, fraction, exponent = (F.regexp_extract(number, _NUMBER, group) for group in (1, 2, 3))
-    digits = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
+    digits = F.length(F.regexp_replace(F.concat(whole, fraction), "(?<!0)0+$", ""))
     shift = F.coalesce(exponent.try_cast("double"), F.lit(0.0))
     return digits <= F.greatest(F.length(whole) + shift, F.lit(0.0))

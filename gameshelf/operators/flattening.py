@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from gameshelf.functions.catalog import join_names, year_text
 from gameshelf.functions.evaluation import column_or_name
 from gameshelf.functions.markup import clean_text
+from gameshelf.operators.joins import with_key_in
+from gameshelf.operators.ordering import with_row_number
 from gameshelf.schemas import GAMES
+from gameshelf.scratch import stage
 
 # The report's label for each column, in the order of its lines.
 REPORT_LABELS = {
@@ -28,6 +31,24 @@ REPORT_BOX = "┌%1$s┐\n│ %2$s │\n└%1$s┘"
 REPORT_RULE = "─"
 
 
+def number_records(records: DataFrame) -> DataFrame:
+    """Add ``ingest_seq``, which numbers each snapshot's records 1..N by their distinct ``pos``.
+
+    Nearly always ``pos`` runs from 0 without gaps. Such snapshots are numbered where they lie,
+    and only the others are shuffled.
+    """
+    extents = records.groupBy("snapshot_id").agg(
+        F.expr("min(pos) != 0 OR max(pos) != count(*) - 1 AS has_gaps")
+    )
+    gapped = stage(extents.where("has_gaps").select("snapshot_id"))
+    by_pos = records.withColumn("ingest_seq", F.expr("pos + 1L"))
+    if gapped.isEmpty():
+        return by_pos
+    irregular = stage(with_key_in(records, gapped, "snapshot_id"))
+    counted = with_row_number(irregular, "ingest_seq", ["pos"], within=["snapshot_id"])
+    return by_pos.join(gapped, "snapshot_id", "left_anti").unionByName(counted)
+
+
 def flatten(records: DataFrame, *keep: str) -> DataFrame:
     """The columns ``keep``, then the record as a row of the catalog. No row is dropped."""
     derived = {

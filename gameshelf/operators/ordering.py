@@ -36,7 +36,8 @@ class Ordered:
     _arranged: DataFrame
     _order: Sequence[str]
     _groups: Sequence[str]
-    _bounds: Column | None
+    _bounds: Column
+    _slices: int
 
     @classmethod
     def by(
@@ -51,7 +52,8 @@ class Ordered:
         total = rows.count()
         bounds, count = _sample_bounds(rows, key, total, slices or _slices_for(rows, total))
         scattered = rows.withColumn(_SLICE, _bounds_passed(key, bounds, count))
-        return cls(scattered, scattered.repartitionById(count + 1, _SLICE), order, within, bounds)
+        arranged = scattered.repartitionById(count + 1, _SLICE)
+        return cls(scattered, arranged, order, within, bounds, count + 1)
 
     @property
     def rows(self) -> DataFrame:
@@ -95,8 +97,9 @@ class Ordered:
     ) -> "Ordered":
         """Add ``local``, combined with the accumulated summaries of the earlier slices."""
         rows = self._arranged.withColumn(name, local)
-        if self._bounds is not None:
+        if self._slices > 1:
             place = [_SLICE, *self._groups]
+            # This window sees at most one row per slice.
             earlier = (
                 Window.partitionBy(*self._groups)
                 .orderBy(_SLICE)
@@ -149,17 +152,16 @@ def _slices_for(rows: DataFrame, total: int) -> int:
     return min(wanted, math.ceil(total / MIN_SLICE_ROWS), MAX_SLICES)
 
 
-def _sample_bounds(
-    rows: DataFrame, key: Column, total: int, slices: int
-) -> tuple[Column | None, int]:
+def _sample_bounds(rows: DataFrame, key: Column, total: int, slices: int) -> tuple[Column, int]:
     """The keys at which new slices begin, as a sorted constant array, and how many there are.
 
     Being constants, they put every row into the same slice each time a task is run. The sample
     only decides how even the slices are, never what the result is.
     """
-    if slices <= 1 or total == 0:
-        return None, 0
     keys = rows.select(key.alias("key"))
+    array_type = ArrayType(keys.schema["key"].dataType)
+    if slices <= 1 or total == 0:
+        return F.from_json(F.lit("[]"), array_type), 0
     sample = keys.sample(min(1.0, slices * SAMPLES_PER_SLICE / total), seed=1)
     step = F.ceil(F.size("keys") / slices)
     chosen = F.filter("keys", lambda _, index: (index > 0) & (index % step == 0))
@@ -169,15 +171,12 @@ def _sample_bounds(
         .select(F.to_json(chosen, exact_times), F.size(chosen))
         .first()
     )
-    bounds = F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType), exact_times)
-    return F.sort_array(bounds), count
+    return F.sort_array(F.from_json(F.lit(text), array_type, exact_times)), count
 
 
-def _bounds_passed(key: Column, bounds: Column | None, count: int) -> Column:
+def _bounds_passed(key: Column, bounds: Column, count: int) -> Column:
     """How many bounds lie at or below ``key``, by binary search."""
-    if count == 0:
-        return F.lit(0)
-    strides = F.lit([1 << bit for bit in reversed(range(count.bit_length()))])
+    strides = F.lit([1 << bit for bit in reversed(range(count.bit_length() or 1))])
 
     def advance(passed: Column, stride: Column) -> Column:
         ahead = passed + stride

@@ -80,6 +80,7 @@ def harvest_live_service(
     client: HttpClient | None = None,
     requests_per_second: float = 5.0,
     connections: int = 8,
+    max_requests: int | None = None,
     last_page: int = LAST_PAGE,
 ) -> DataFrame:
     """Fetch all runs' pages and details from the live service, and tell where each run stands.
@@ -87,6 +88,8 @@ def harvest_live_service(
     ``client`` holds the access key, timeout and retries. Without one, the key is taken from the
     environment variable ``GAMESHELF_ACCESS_KEY``. Without any key this is a dry run: nothing is
     sent, and the result shows what has landed so far and what would be requested next.
+
+    With ``max_requests`` the job stops at that quota, and the next start goes on from there.
     """
     runs = read_table(spark, data_dir, "harvest_runs")
     out_dir = output_folder(spark, out_dir)
@@ -95,7 +98,7 @@ def harvest_live_service(
     if client is None:
         log.warning("%s is not set, so no request is sent", ACCESS_KEY_VARIABLE)
     else:
-        service = LiveService(client, requests_per_second, connections)
+        service = LiveService(client, requests_per_second, connections, max_requests)
         land_details(land_pages(runs, service, out_dir, last_page), service, out_dir)
     return _progress(runs, out_dir, last_page)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gameshelf.functions.markup import clean_text
-from gameshelf.operators.flattening import flatten, report_text
+from gameshelf.operators.flattening import flatten, number_records, report_text
 from gameshelf.operators.ordering import with_row_number
 from gameshelf.schemas import SNAPSHOT_POSITION
 from gameshelf.scratch import checkpoint, output_folder
@@ -21,15 +21,17 @@ def clean_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each snapshot's records and bring them into the catalog's twelve columns."""
-    records = read_table(spark, data_dir, "snapshot_records")
-    numbered = with_row_number(records, "ingest_seq", ["pos"], within=["snapshot_id"])
+    numbered = number_records(read_table(spark, data_dir, "snapshot_records"))
     return flatten(numbered, *SNAPSHOT_POSITION, "ingest_seq")
 
 
 def record_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a readable ``report`` of every record, repeats included, for checking by eye."""
+    records = read_table(spark, data_dir, "snapshot_records")
+    in_order = with_row_number(records, "ingest_seq", ["pos"], within=["snapshot_id"])
+    place = ("snapshot_id", "ingest_seq")
     text = report_text("ingest_seq").alias("report")
-    reports = checkpoint(flatten_records(spark, data_dir).select("snapshot_id", "ingest_seq", text))
+    reports = checkpoint(flatten(in_order, *place).select(*place, text))
     heading = F.format_string("Snapshot %s", "snapshot_id")
     write_report(reports, f"{output_folder(spark, out_dir)}/report", heading)
     return reports

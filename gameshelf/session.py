@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python line behind every expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Batches of a load or a stream repeat more generated code than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # JSON compresses so well that even a file of a few MB is worth several tasks.

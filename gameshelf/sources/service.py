@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gameshelf.operators.listing import LAST_PAGE
+from gameshelf.operators.ordering import with_row_number
 from gameshelf.operators.picking import keep_last
 from gameshelf.schemas import RESPONSE_ORDER
 from gameshelf.scratch import stage
@@ -50,23 +51,33 @@ class RecordedService:
         yield answered.withColumn("fetched_at", F.current_timestamp())
 
 
-@dataclass(frozen=True)
+@dataclass
 class LiveService:
     """Sends requests from ``connections`` tasks, which share ``requests_per_second``.
 
-    A portion takes about ``portion_seconds``, which is all the work that a stop can lose.
+    A portion takes about ``portion_seconds``, which is all the work that a stop can lose. Once
+    ``requests_left`` is used up, not counting retries, further requests get no row at all and so
+    remain to be made by a later job.
     """
 
     client: http_client.HttpClient
     requests_per_second: float = 5.0
     connections: int = 8
+    requests_left: int | None = None
     pages_ahead: int = 1
     portion_seconds: float = 600.0
 
     def answer(self, requests: DataFrame) -> Iterator[DataFrame]:
         """Ask the service."""
         requests = stage(requests)
-        portions = math.ceil(requests.count() / (self.requests_per_second * self.portion_seconds))
+        count = requests.count()
+        if self.requests_left is not None:
+            if count > self.requests_left:
+                count = self.requests_left
+                numbered = with_row_number(requests, "turn", requests.columns)
+                requests = stage(numbered.where(F.col("turn") <= count).drop("turn"))
+            self.requests_left -= count
+        portions = math.ceil(count / (self.requests_per_second * self.portion_seconds))
         for portion in range(portions):
             yield self._ask(requests.where(F.pmod(F.xxhash64("url"), portions) == portion))
 

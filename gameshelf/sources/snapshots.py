@@ -33,7 +33,7 @@ def read_snapshot(
 
 
 def read_array_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``.json`` files at ``path`` as a table of snapshot files, numbered by their path."""
+    """The non-empty ``.json`` files at ``path`` as a table of snapshot files, numbered by path."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(path)
     described = files.select(
         F.col("path").alias("file_name"),

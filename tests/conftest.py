@@ -15,7 +15,6 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Neither UTC nor a whole hour from it, so that a result that depends on it shows.
             "spark.sql.session.timeZone": "Asia/Kathmandu",

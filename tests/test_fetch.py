@@ -144,6 +144,20 @@ def test_live_harvest_lands_what_the_other_jobs_read(spark, tmp_path):
     }
 
 
+def test_a_quota_is_kept_and_the_next_start_goes_on(spark, tmp_path):
+    data_dir, request_log = str(tmp_path / "data"), tmp_path / "requests.txt"
+    add_file(data_dir, "harvest_runs", [run(1)])
+    client = HttpClient(ACCESS_KEY, transport=_service_with_five_pages(request_log, ACCESS_KEY))
+
+    def harvest(quota):
+        progress = fetch.harvest_live_service(spark, data_dir, data_dir, client, 1000, 2, quota)
+        sent = len(request_log.read_text().splitlines())
+        return sent, rows_of(progress, "good_pages", "details_landed", "details_pending")
+
+    assert harvest(2) == (2, [(2, 0, 3)])
+    assert harvest(1) == (3, [(3, 0, 4)])
+
+
 def test_portions_cover_every_request_once(spark):
     client = HttpClient(ACCESS_KEY, transport=lambda url, timeout: Reply(200, "{}"))
     service = LiveService(client, requests_per_second=1000, connections=2, portion_seconds=0.01)
