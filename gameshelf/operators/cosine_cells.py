@@ -12,13 +12,13 @@ _TERMS_AT_ONCE = 2048
 _PAIRS_AT_ONCE = 10_000
 
 # Sums taken in different orders agree to this many decimals, which keeps ties ties.
-_DECIMALS = 12
+DECIMALS = 10
 
 
 def best_pairs(
     batches: Iterator[pd.DataFrame], count: int, threshold: float
 ) -> Iterator[pd.DataFrame]:
-    """For rows sorted by cell and profile, each profile's best partners within its cell."""
+    """For rows sorted by cell and id, each one's best partners in its cell, with dot products."""
     rows = (row for batch in batches for row in batch.itertuples(index=False))
     pairs = (
         pair
@@ -26,23 +26,27 @@ def best_pairs(
         for pair in _best_in_cell(list(members), count, threshold)
     )
     while some := list(islice(pairs, _PAIRS_AT_ONCE)):
-        yield pd.DataFrame(some, columns=["profile", "other", "similarity"])
+        yield pd.DataFrame(some, columns=["profile", "other", "product"])
 
 
 def _best_in_cell(members: list, count: int, threshold: float) -> Iterator[tuple]:
     if len(members) < 2:
         return
-    cosines = _cosines(members).round(_DECIMALS)
+    products = _products(members)
+    norms = np.array([member.norm for member in members])
+    cosines = (products / np.outer(norms, norms)).round(DECIMALS)
     np.fill_diagonal(cosines, 0.0)
-    close = cosines >= threshold
-    for row in np.flatnonzero(close.any(axis=1)):
-        partners = np.flatnonzero(close[row])
-        for partner in partners[np.argsort(-cosines[row, partners], kind="stable")[:count]]:
-            yield members[row].profile, members[partner].profile, cosines[row, partner]
+    searching = np.arange(len(members))
+    for _ in range(count):
+        searching = searching[cosines[searching].max(axis=1) >= threshold]
+        best = cosines[searching].argmax(axis=1)
+        cosines[searching, best] = 0.0
+        for row, partner in zip(searching, best):
+            yield members[row].profile, members[partner].profile, products[row, partner]
 
 
-def _cosines(members: list) -> np.ndarray:
-    """The products of sparse unit vectors, over the terms that at least two of them have."""
+def _products(members: list) -> np.ndarray:
+    """The dot products of sparse vectors, over the terms that at least two of them have."""
     rows = np.repeat(np.arange(len(members)), [len(member.terms) for member in members])
     weights = np.concatenate([member.weights for member in members])
     terms = np.concatenate([member.terms for member in members])
@@ -50,11 +54,11 @@ def _cosines(members: list) -> np.ndarray:
     shared = holders > 1
     columns = np.where(shared, np.cumsum(shared) - 1, -1)[term_number]
 
-    cosines = np.zeros((len(members), len(members)))
+    products = np.zeros((len(members), len(members)))
     width = int(shared.sum())
     for start in range(0, width, _TERMS_AT_ONCE):
         dense = np.zeros((len(members), min(_TERMS_AT_ONCE, width - start)))
         inside = (columns >= start) & (columns < start + _TERMS_AT_ONCE)
         dense[rows[inside], columns[inside] - start] = weights[inside]
-        cosines += dense @ dense.T
-    return cosines
+        products += dense @ dense.T
+    return products

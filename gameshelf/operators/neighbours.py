@@ -62,7 +62,8 @@ def nearest_by_genre(games: DataFrame, count: int = 5) -> DataFrame:
     )
     jaccard = "size(array_intersect(profile, offered)) / size(array_union(profile, offered))"
     scored = pairs.selectExpr("profile", "similar_id", "rating", f"{jaccard} AS similarity")
-    return hand_out(members, scored.distinct(), [F.desc("similarity"), *best_rated], count)
+    nearest = hand_out(members, scored.distinct(), [F.desc("similarity"), *best_rated], count)
+    return nearest.select("id", "place", "similar_id", "similarity")
 
 
 def hand_out(
@@ -77,9 +78,9 @@ def hand_out(
     )
     others = f"slice(filter(shortlist, entry -> entry.similar_id != id), 1, {count})"
     return (
-        join_back(members.select("id", "profile"), shortlists, "profile")
-        .selectExpr("id", f"posexplode({others}) AS (index, entry)")
-        .selectExpr("id", "index + 1 AS place", "entry.similar_id", "entry.similarity")
+        join_back(members, shortlists, "profile")
+        .selectExpr(*members.columns, f"posexplode({others}) AS (index, entry)")
+        .selectExpr(*members.columns, "index + 1 AS place", "entry.similar_id", "entry.similarity")
     )
 
 

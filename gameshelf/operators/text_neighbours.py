@@ -5,6 +5,9 @@ too little to reach the threshold, so two similar texts must share a word before
 (prefix filtering: Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007). Texts
 therefore meet only in the *block* of such a word, and nearly all blocks are tiny.
 
+Copies, and texts that differ only in words that no other text has, are one *profile*: they rank
+all partners alike, so only one of them enters the blocks.
+
 A crowded block is cut into tiles, and each pair of tiles is a *cell* for a task of its own. All
 this is exact. Only a block beyond ``exact_block`` texts is first split by random hyperplanes,
 which keeps the work near linear at the price of missing some pairs that share no rarer word.
@@ -13,12 +16,11 @@ which keeps the work near linear at the price of missing some pairs that share n
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gameshelf.functions.catalog import lacks_description, words
 from gameshelf.operators import cosine_cells
-from gameshelf.operators.joins import join_back
 from gameshelf.operators.neighbours import hand_out
 from gameshelf.operators.picking import keep_top
 from gameshelf.scratch import checkpoint, stage
@@ -42,86 +44,84 @@ def nearest_by_description(
     """Up to ``count`` neighbours per game, each with its true cosine of ``threshold`` or more."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    described = games.where(~lacks_description("description")).select(
-        "id", "description", F.unhex(F.sha2("description", 256)).alias("digest")
-    )
-    # Games with one text are one profile, named by the smallest of their ids.
-    distinct = described.groupBy("digest").agg(
-        F.min("id").alias("profile"),
-        F.count("*").alias("copies"),
-        F.first("description").alias("description"),
-    )
-    texts = checkpoint(_count_terms(distinct))
-    members = checkpoint(
-        described.select("id", "digest").join(texts, "digest").select("id", "profile")
-    )
-    vectors = checkpoint(_unit_vectors(texts, threshold))
+    texts = stage(_weigh(checkpoint(_bags(games.where(~lacks_description("description"))))))
+    # Within a profile, the texts with the smallest norms are everybody's best partners.
+    leaders = stage(keep_top(texts, ["profile"], ["norm", "id"], count + 1))
+    vectors = leaders.where("place = 1")
 
     between = (
-        _cells(vectors, tile, exact_block)
-        .repartition(int(games.sparkSession.conf.get("spark.sql.shuffle.partitions")), "cell")
-        .sortWithinPartitions("cell", "profile")
+        _cells(_postings(vectors, threshold), tile, exact_block)
+        .repartition("cell")
+        .sortWithinPartitions("cell", "id")
         .mapInPandas(
             partial(cosine_cells.best_pairs, count=count, threshold=threshold),
-            "profile BIGINT, other BIGINT, similarity DOUBLE",
+            "profile STRING, other STRING, product DOUBLE",
         )
         .groupBy("profile", "other")
-        .agg(F.max("similarity").alias("similarity"))
+        .agg(F.max("product").alias("product"))
     )
-    among_copies = vectors.where("copies > 1").selectExpr(
-        "profile", "profile AS other", "1D AS similarity"
+    within = leaders.where("place = 2").selectExpr(
+        "profile", "profile AS other", "array_max(entries.remaining) AS product"
     )
-    offers = keep_top(members, ["profile"], ["id"], count + 1).selectExpr(
-        "profile AS other", "id AS similar_id"
+    pairs = between.unionByName(within)
+    offers = leaders.selectExpr("profile AS other", "id AS similar_id", "norm")
+    # This similarity is still to be divided by the norm of the game that gets it.
+    candidates = pairs.join(offers, "other").withColumn("similarity", F.expr("product / norm"))
+    order = [F.round("similarity", cosine_cells.DECIMALS).desc(), "similar_id"]
+    cosine = F.round(F.expr("similarity / norm"), cosine_cells.DECIMALS)
+    return (
+        hand_out(texts.select("id", "profile", "norm"), candidates, order, count)
+        .select("id", "similar_id", cosine.alias("similarity"))
+        .where(F.col("similarity") >= threshold)
     )
-    candidates = join_back(between.unionByName(among_copies), offers, "other")
-    return hand_out(members, candidates, [F.desc("similarity"), "similar_id"], count).drop("place")
 
 
-def _count_terms(texts: DataFrame) -> DataFrame:
-    """Replace each description with its ``bag`` of hashed words and counts, within the row."""
+def _bags(games: DataFrame) -> DataFrame:
+    """Each game's ``bag`` of hashed words with their counts, made without a shuffle."""
+    terms = F.sort_array(F.transform(words("description"), lambda word: F.xxhash64(word)))
     last_of_its_kind = "(term, i) -> if(term = get(terms, i + 1), NULL, i)"
     entry = "(last, n) -> struct(terms[last] AS term, last - nvl(get(ends, n - 1), -1) AS count)"
     return (
-        texts.withColumn("terms", F.sort_array(F.transform(words("description"), _term)))
-        .withColumn("ends", F.expr(f"array_compact(transform(terms, {last_of_its_kind}))"))
-        .withColumn("bag", F.expr(f"transform(ends, {entry})"))
-        .drop("description", "terms", "ends")
+        games.select("id", terms.alias("terms"))
+        .selectExpr("*", f"array_compact(transform(terms, {last_of_its_kind})) AS ends")
+        .selectExpr("id", f"transform(ends, {entry}) AS bag")
     )
 
 
-def _term(word: Column) -> Column:
-    return F.xxhash64(word)
-
+def _weigh(bags: DataFrame) -> DataFrame:
+    """Each text's ``norm``, its ``entries`` for the words that others have too, and its profile.
 
-def _unit_vectors(texts: DataFrame, threshold: float) -> DataFrame:
-    """Each text's ``terms`` that another text has too, their ``weights``, and its ``prefix``."""
-    (total,) = texts.agg(F.sum("copies")).first()
-    counts = texts.select("profile", "copies", F.inline("bag"))
-    frequencies = stage(counts.groupBy("term").agg(F.sum("copies").alias("games")))
-    weighted = counts.join(frequencies.where(F.col("games") < total), "term").withColumn(
-        "weight", F.col("count") * F.ln(F.lit(total) / F.col("games"))
-    )
-    this_and_commoner = Window.partitionBy("profile").orderBy(F.desc("games"), "term")
-    shareable = F.expr("if(games > copies, struct(term, weight, remaining), NULL)")
-    needed = threshold**2 - _ROUNDING_SLACK
+    An entry's ``remaining`` is the sum of the squared weights of this and all commoner words.
+    """
+    total = bags.count()
+    counts = bags.select("id", F.inline("bag"))
+    frequencies = stage(counts.groupBy("term").agg(F.count("*").alias("games")))
+    this_and_commoner = Window.partitionBy("id").orderBy(F.desc("games"), "term")
+    shared = F.expr("if(games > 1, struct(term, weight, remaining), NULL)")
     return (
-        weighted.withColumn("remaining", F.expr("sum(weight * weight)").over(this_and_commoner))
-        .groupBy("profile", "copies")
-        .agg(F.max("remaining").alias("mass"), F.collect_list(shareable).alias("entries"))
-        .selectExpr(
-            "profile",
-            "copies",
-            "entries.term AS terms",
-            "transform(entries, entry -> entry.weight / sqrt(mass)) AS weights",
-            f"filter(entries, entry -> entry.remaining >= {needed}D * mass).term AS prefix",
+        counts.join(frequencies.where(F.col("games") < total), "term")
+        .withColumn("weight", F.expr(f"count * ln({total} / games)"))
+        .withColumn("remaining", F.expr("sum(weight * weight)").over(this_and_commoner))
+        .groupBy("id")
+        .agg(
+            F.sqrt(F.max("remaining")).alias("norm"),
+            F.sort_array(F.collect_list(shared)).alias("entries"),
         )
+        .where("size(entries) > 0")
+        .selectExpr("*", "hex(xxhash64(1, entries)) || hex(xxhash64(2, entries)) AS profile")
     )
 
 
-def _cells(vectors: DataFrame, tile: int, exact_block: int) -> DataFrame:
+def _postings(vectors: DataFrame, threshold: float) -> DataFrame:
+    """Each vector once for the ``block`` of every word in its prefix."""
+    needed = threshold**2 - _ROUNDING_SLACK
+    prefix = f"filter(entries, entry -> entry.remaining >= {needed}D * norm * norm).term"
+    vector = ("id", "profile", "norm", "entries.term AS terms", "entries.weight AS weights")
+    return vectors.selectExpr(*vector, f"explode({prefix}) AS block")
+
+
+def _cells(postings: DataFrame, tile: int, exact_block: int) -> DataFrame:
     """Each vector once for every ``cell`` in which it is compared."""
-    postings = vectors.select("profile", "terms", "weights", F.explode("prefix").alias("block"))
     crowded = _blocks_above(postings, 2 * tile)
     if crowded.isEmpty():
         return postings.withColumnRenamed("block", "cell")
@@ -141,12 +141,8 @@ def _cells(vectors: DataFrame, tile: int, exact_block: int) -> DataFrame:
         .withColumn("tiles", F.expr(f"coalesce(ceil(size / {tile}), 2)"))
         .withColumn("own", F.expr("pmod(xxhash64(profile), tiles)"))
         .withColumn("other", F.expr("explode(array_remove(sequence(0L, tiles - 1), own))"))
-        .selectExpr(
-            "profile",
-            "terms",
-            "weights",
-            "xxhash64(block, least(own, other), greatest(own, other)) AS cell",
-        )
+        .withColumn("cell", F.expr("xxhash64(block, least(own, other), greatest(own, other))"))
+        .drop("block", "size", "tiles", "own", "other")
     )
 
 

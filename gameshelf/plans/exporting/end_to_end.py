@@ -60,34 +60,33 @@ def _run(
     if not folders.is_finished(spark, harvest_dir):
         save_harvest(spark, data_dir, harvest_dir)
         folders.mark_finished(spark, harvest_dir)
-    records = harvest.read_harvest(spark, harvest_dir)
+    run_report = spark.read.schema("records BIGINT").parquet(f"{harvest_dir}/run_report")
 
     # The catalog itself remembers the load, so no stop can fall between loading and noting it.
     catalog = open_catalog(spark, catalog_dir or out_dir, seed)
-    label = _snapshot_label(records)
+    label = _harvest_label(run_report)
     if not catalog.has(label):
         runs = read_table(spark, data_dir, "harvest_runs").select(*RUN_ORDER)
-        dated = records.join(runs, "run_id")
+        dated = harvest.read_harvest(spark, harvest_dir).join(runs, "run_id")
         catalog.append(flatten(records_to_insert(dated, catalog.read(), ENTRY_ORDER)), label)
 
     if not folders.is_finished(spark, export_dir):
         export_games(catalog.read(), export_dir, platform)
 
-    _summarize(f"{harvest_dir}/run_report", catalog.read(), platform, f"{out_dir}/summary")
+    _summarize(run_report, catalog.read(), platform, f"{out_dir}/summary")
     return read_csv(spark, export_dir, EXPORT)
 
 
-def _summarize(run_report: str, stored: DataFrame, platform: str | None, path: str) -> None:
-    runs = stored.sparkSession.read.schema("records BIGINT").parquet(run_report)
+def _summarize(run_report: DataFrame, stored: DataFrame, platform: str | None, path: str) -> None:
     tallies = (
-        runs.selectExpr("records AS harvested", "0 AS stored", "0 AS exported")
+        run_report.selectExpr("records AS harvested", "0 AS stored", "0 AS exported")
         .union(stored.selectExpr("0", "1", "0"))
         .union(on_platform(stored, platform).selectExpr("0", "0", "1"))
     )
     save_figures(tallies.agg(*(F.zeroifnull(F.sum(c)).alias(c) for c in tallies.columns)), path)
 
 
-def _snapshot_label(records: DataFrame) -> str:
-    """A name for this snapshot and no other. Spark names the files of each write uniquely."""
-    first_file = min((path.rpartition("/")[2] for path in records.inputFiles()), default="")
+def _harvest_label(run_report: DataFrame) -> str:
+    """A name for this harvest and no other. Spark names the files of each write uniquely."""
+    first_file = min(path.rpartition("/")[2] for path in run_report.inputFiles())
     return f"harvest_{hashlib.sha256(first_file.encode()).hexdigest()[:16]}"

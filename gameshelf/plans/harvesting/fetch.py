@@ -26,7 +26,7 @@ ACCESS_KEY_VARIABLE = "GAMESHELF_ACCESS_KEY"
 
 # Responses are judged as they land, so that a restart needn't read their bodies.
 LANDED_PAGES = PAGE_RESPONSES | {"url": "STRING", "verdict": "STRING", "game_ids": "ARRAY<BIGINT>"}
-LANDED_DETAILS = DETAIL_RESPONSES | {"url": "STRING", "failure": "STRING"}
+LANDED_DETAILS = DETAIL_RESPONSES | {"url": "STRING", "succeeded": "BOOLEAN"}
 
 PAGE_KEY = ["run_id", "page"]
 DETAIL_KEY = ["run_id", "request_id"]
@@ -141,9 +141,9 @@ def land_details(walked: DataFrame, service: Service, out_dir: str) -> DataFrame
     """Request the details that the walked pages still lack; return every lookup's answer."""
     details = _detail_log(walked.sparkSession, out_dir)
     lookups = checkpoint(_lookups(walked))
-    requests = lookups.join(details.read().where("failure IS NULL"), DETAIL_KEY, "left_anti")
+    requests = lookups.join(details.read().where("succeeded"), DETAIL_KEY, "left_anti")
     for answered in service.answer(requests.drop("occurrences")):
-        details.land(read_details(answered, []))
+        details.land(read_details(answered, []).withColumn("succeeded", F.isnull("failure")))
     latest = latest_responses(details.read())
     return lookups.join(latest.drop("url"), DETAIL_KEY)
 
@@ -161,7 +161,7 @@ def _lookups(walked: DataFrame) -> DataFrame:
 def _progress(runs: DataFrame, out_dir: str, last_page: int) -> DataFrame:
     spark = runs.sparkSession
     walked = listing.take_until_stop(runs, _page_log(spark, out_dir).read(), last_page)
-    landed = _detail_log(spark, out_dir).read().where("failure IS NULL")
+    landed = _detail_log(spark, out_dir).read().where("succeeded")
     lookups = (
         _lookups(walked)
         .join(landed.select(*DETAIL_KEY, "response_id"), DETAIL_KEY, "left")

@@ -13,7 +13,17 @@ from gameshelf.sources.catalog import open_catalog
 from gameshelf.sources.csv_files import read_csv
 from gameshelf.sources.tables import read_table
 from tests import awkward
-from tests.helpers import assert_as_stated, data_files, game, rows_of, table_in, write_tables
+from tests.helpers import (
+    assert_as_stated,
+    data_files,
+    game,
+    listing,
+    page,
+    rows_of,
+    run,
+    table_in,
+    write_tables,
+)
 
 
 def _sheets(folder):
@@ -86,6 +96,18 @@ def test_end_to_end_reports_its_counts(spark, awkward_dir, out_dir):
     assert summary == [(35, exported, exported)]
 
 
+def test_a_later_pass_extends_the_same_catalog(spark, tmp_path):
+    for game_id in (1, 2):
+        data_dir = write_tables(
+            tmp_path / f"data{game_id}",
+            harvest_runs=[run(1)],
+            page_responses=[page(1, 1, listing(game_id))],
+        )
+        out_dir, catalog_dir = str(tmp_path / f"pass{game_id}"), str(tmp_path / "store")
+        exported = end_to_end.wide_harvest_to_export(spark, data_dir, out_dir, catalog_dir)
+    assert rows_of(exported, "row_no", "id") == [(1, 1), (2, 2)]
+
+
 def test_end_to_end_goes_on_after_the_last_finished_stage(spark, awkward_dir, out_dir):
     def stop(*_):
         raise InterruptedError

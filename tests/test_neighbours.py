@@ -66,6 +66,21 @@ def test_copies_placeholders_and_weightless_texts(spark, tmp_path):
     assert_same_rows(rows_of(found), _best_five(_all_cosines(data_dir)))
 
 
+def test_near_copies_are_ranked_by_their_words_of_their_own(spark, tmp_path):
+    chance = random.Random(3)
+
+    def unique_words(count):
+        return ["".join(chance.choices("abcdefgh", k=12)) for _ in range(count)]
+
+    template = unique_words(40)
+    texts = [template[: 35 + 5 * (n % 2)] + unique_words(chance.randrange(4)) for n in range(60)]
+    texts += [unique_words(2) for _ in range(200)]
+    games = [game(n, description=" ".join(text)) for n, text in enumerate(texts)]
+    data_dir = write_tables(tmp_path, games=games)
+    found = similar_games_by_description(spark, data_dir)
+    assert_same_rows(rows_of(found), _best_five(_all_cosines(data_dir)))
+
+
 def test_no_descriptions_give_no_neighbours(spark, empty_dir):
     assert rows_of(similar_games_by_description(spark, empty_dir)) == []
 
