@@ -45,11 +45,14 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("data_dir", help="the folder of the input")
     command.add_argument("--result-dir", help="a new folder to save the returned rows in")
-    for name, parameter in inspect.signature(job).parameters.items():
-        flag = f"--{name.replace('_', '-')}"
-        if name == "out_dir":
+    _session, _data_dir, *parameters = inspect.signature(job).parameters.values()
+    for parameter in parameters:
+        flag = f"--{parameter.name.replace('_', '-')}"
+        if parameter.name == "out_dir":
             command.add_argument(flag, required=True, help="the folder that the job writes to")
-        elif parameter.default is not parameter.empty and parameter.annotation in _OPTIONS:
+        elif parameter.default is parameter.empty:
+            command.add_argument(flag, required=True)
+        elif parameter.annotation in _OPTIONS:
             reading = _OPTIONS[parameter.annotation]
             command.add_argument(
                 flag, default=parameter.default, help="default: %(default)s", **reading

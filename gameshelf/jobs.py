@@ -14,6 +14,7 @@ from gameshelf.streaming import enrichment, loading, monitoring
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
     for job in (
+        fetch.add_run,
         fetch.harvest_live_service,
         fetch.fetch_listing_pages,
         fetch.fetch_game_details,

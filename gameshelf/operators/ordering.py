@@ -27,9 +27,9 @@ _SLICE = "_slice"
 class Ordered:
     """Rows in a total order, optionally within groups. Start with ``Ordered.by``.
 
-    Each method adds a column and can be followed by another, all on one shuffle. The input is
-    read several times, mostly for its ordering columns alone, so it should be a table or a
-    checkpoint rather than a costly computation.
+    Each method adds a column and can be followed by another. Whole rows are shuffled only once,
+    but the columns that the order and the values need are read several times. So the input
+    should be a table or a checkpoint rather than a costly computation.
     """
 
     _scattered: DataFrame

@@ -7,6 +7,7 @@ access key: the live service's client adds it as it sends each request.
 
 import logging
 import os
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ from gameshelf.functions.urls import detail_url, page_url
 from gameshelf.operators import listing
 from gameshelf.operators.listing import LAST_PAGE
 from gameshelf.operators.lookups import latest_responses, read_details
-from gameshelf.schemas import DETAIL_RESPONSES, PAGE_RESPONSES
+from gameshelf.schemas import DETAIL_RESPONSES, HARVEST_RUNS, PAGE_RESPONSES, ddl
 from gameshelf.scratch import checkpoint, output_folder, stage
+from gameshelf.sources import folders
 from gameshelf.sources.http_client import HttpClient
 from gameshelf.sources.landing import ResponseLog
 from gameshelf.sources.service import LiveService, RecordedService, Service
@@ -34,6 +36,19 @@ DETAIL_KEY = ["run_id", "request_id"]
 log = logging.getLogger(__name__)
 
 
+def add_run(
+    spark: SparkSession, data_dir: str, base_url: str, first_page: int = 1, page_size: int = 20
+) -> DataFrame:
+    """Add the settings of a new run to ``harvest_runs``, and return all runs."""
+    path = table_path(data_dir, "harvest_runs")
+    last_id = None
+    if folders.exists(spark, path):
+        (last_id,) = read_table(spark, data_dir, "harvest_runs").agg(F.max("run_id")).first()
+    settings = ((last_id or 0) + 1, base_url, first_page, page_size, datetime.now(UTC))
+    spark.createDataFrame([settings], ddl(HARVEST_RUNS)).coalesce(1).write.parquet(path, "append")
+    return read_table(spark, data_dir, "harvest_runs")
+
+
 def fetch_listing_pages(
     spark: SparkSession,
     data_dir: str,

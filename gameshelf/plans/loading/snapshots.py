@@ -11,7 +11,7 @@ from gameshelf.operators import snapshot_files
 from gameshelf.schemas import RECORD, SNAPSHOT_POSITION, ddl
 from gameshelf.scratch import checkpoint, output_folder
 from gameshelf.sources.snapshots import read_snapshot, write_snapshot
-from gameshelf.sources.tables import read_table, save_table
+from gameshelf.sources.tables import in_few_files, read_table, save_table
 
 log = logging.getLogger(__name__)
 
@@ -61,6 +61,6 @@ def snapshot_write(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def quarantine(inspected: DataFrame, out_dir: str) -> None:
     """Write the rejected files with their verdict to ``quarantine``, and warn if there are any."""
     path = f"{out_dir}/quarantine"
-    rejected = save_table(snapshot_files.rejected_files(inspected), path).count()
+    rejected = save_table(in_few_files(snapshot_files.rejected_files(inspected)), path).count()
     if rejected:
         log.warning("rejected %s snapshot files, see %s", rejected, path)

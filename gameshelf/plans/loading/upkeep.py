@@ -7,7 +7,7 @@ from gameshelf.operators import upkeep
 from gameshelf.schemas import GAMES
 from gameshelf.scratch import checkpoint, output_folder, stage
 from gameshelf.sources.catalog import open_catalog, read_games
-from gameshelf.sources.tables import read_table, save_table
+from gameshelf.sources.tables import in_few_files, read_table, save_table
 
 
 def refresh_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -18,7 +18,7 @@ def refresh_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     out_dir = output_folder(spark, out_dir)
     records = read_table(spark, data_dir, "snapshot_records")
-    save_table(records.where(F.isnull("id")), f"{out_dir}/without_id")
+    save_table(in_few_files(records.where(F.isnull("id"))), f"{out_dir}/without_id")
     catalog = open_catalog(spark, out_dir, read_games(spark, data_dir))
     before = catalog.read()
     changes = catalog.upsert(upkeep.newest_rows(records))

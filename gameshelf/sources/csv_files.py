@@ -37,7 +37,7 @@ def write_csv(
     """
     if not 0 < records_per_file <= SHEET_RECORDS:
         raise ValueError(f"a file must hold from 1 to {SHEET_RECORDS} records")
-    writer = replacing_writer(rows).options(maxRecordsPerFile=records_per_file, **_DIALECT)
+    writer = replacing_writer(rows, path).options(maxRecordsPerFile=records_per_file, **_DIALECT)
     (writer.partitionBy(folder) if folder else writer).csv(path)
 
 

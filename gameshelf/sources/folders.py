@@ -4,14 +4,25 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 FINISHED_MARK = "_SUCCESS"
 
+# What Spark leaves in a folder: data files, marks, hidden files and partition folders.
+_SPARK_OUTPUT = "{part-*,_*,.*,*=*}"
+
 
 def marking_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that marks its folder as finished, even on clusters that usually don't."""
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
-def replacing_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer whose output takes the place of all earlier output in its folder."""
+def replacing_writer(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer whose output takes the place of the earlier output in ``folder``.
+
+    It is refused if the folder holds anything else, which the write would destroy.
+    """
+    file_system, location = _locate(rows.sparkSession, folder)
+    if file_system.exists(location):
+        _, pattern = _locate(rows.sparkSession, f"{folder}/{_SPARK_OUTPUT}")
+        if len(file_system.listStatus(location)) > len(file_system.globStatus(pattern)):
+            raise FileExistsError(f"{folder} holds files that no job wrote")
     return marking_writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
 
 

@@ -19,7 +19,7 @@ def write_report(reports: DataFrame, path: str, heading: Column) -> None:
     """
     title = F.when(F.col("ingest_seq") == 1, heading)
     text = F.concat_ws("\n", title, "report", F.lit("\n"))
-    replacing_writer(reports.select(text)).text(path, lineSep="\n")
+    replacing_writer(reports.select(text), path).text(path, lineSep="\n")
 
 
 def save_figures(figures: DataFrame, path: str) -> None:

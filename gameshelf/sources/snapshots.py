@@ -16,7 +16,7 @@ def write_snapshot(rows: DataFrame, path: str, position: Columns) -> None:
     order survives parallel writing, and the record's own keys can never collide with it.
     """
     line = add_members(to_object(*position), record=F.col("record"))
-    folders.replacing_writer(rows.select(line)).text(path)
+    folders.replacing_writer(rows.select(line), path).text(path)
 
 
 def read_snapshot(

@@ -45,10 +45,15 @@ def empty_table(spark: SparkSession, columns: schemas.Columns) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).where("false")
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather the sparse remains of a large scan, which would give a tiny file per task."""
+    return rows.hint("rebalance")
+
+
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` in place of the earlier table at ``path``, and return them as read there."""
     if partition_by:
         # Few files per folder; adaptive execution splits a folder that is too big for one task.
         rows = rows.hint("rebalance", *partition_by)
-    replacing_writer(rows).partitionBy(*partition_by).parquet(path)
+    replacing_writer(rows, path).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

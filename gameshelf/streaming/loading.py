@@ -11,7 +11,7 @@ from gameshelf.schemas import GAMES, RECORD, RECORD_ORDER, SNAPSHOT_FILES, SNAPS
 from gameshelf.scratch import checkpoint, output_folder
 from gameshelf.sources.catalog import SOURCE_COLUMNS, open_catalog, read_games
 from gameshelf.sources.store import StoredTable
-from gameshelf.sources.tables import stream_table
+from gameshelf.sources.tables import in_few_files, stream_table
 from gameshelf.streaming.batches import FILES_PER_BATCH, run_stream
 
 FILE_RECORDS = {"file_id": "BIGINT", "saved_at": "TIMESTAMP", "pos": "INT"} | RECORD
@@ -45,7 +45,7 @@ def stream_load_catalog(
     without_id = StoredTable(spark, f"{out_dir}/without_id", SNAPSHOT_RECORDS)
 
     def process(batch: DataFrame, label: str) -> None:
-        without_id.append(batch.where(F.isnull("id")), label)
+        without_id.append(in_few_files(batch.where(F.isnull("id"))), label)
         rows = flatten(_earlier_than_stored(batch, catalog.read()), *RECORD_ORDER)
         catalog.upsert(rows.withColumnsRenamed(SOURCE_COLUMNS), label)
 
@@ -78,7 +78,7 @@ def stream_snapshot_files(
     def process(batch: DataFrame, label: str) -> None:
         inspected = checkpoint(snapshot_files.inspect_files(batch))
         records.append(snapshot_files.accepted_records(inspected), label)
-        quarantine.append(snapshot_files.rejected_files(inspected), label)
+        quarantine.append(in_few_files(snapshot_files.rejected_files(inspected)), label)
         counts = (F.expr(f"sum({share}) AS {name}") for name, share in INTAKE_COUNTS.items())
         intake.append(inspected.groupBy(utc_date("saved_at").alias("saved_on")).agg(*counts), label)
 

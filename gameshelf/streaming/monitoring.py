@@ -7,7 +7,7 @@ from gameshelf.operators.joins import with_key_in
 from gameshelf.operators.listing import STATUS_IS_OK
 from gameshelf.scratch import output_folder
 from gameshelf.sources.store import StoredTable
-from gameshelf.sources.tables import stream_table
+from gameshelf.sources.tables import in_few_files, stream_table
 from gameshelf.streaming.batches import FILES_PER_BATCH, in_span_of, run_stream, stream_responses
 
 COUNTED = {"stage": "STRING", "response_id": "BIGINT", "fetched_at": "TIMESTAMP", "status": "INT"}
@@ -78,7 +78,7 @@ def stream_failure_bursts(
     bursts = StoredTable(spark, f"{out_dir}/bursts", BURSTS, ["run_id"])
 
     def process(batch: DataFrame, label: str) -> None:
-        new_failures = failures.append(batch, label)
+        new_failures = failures.append(in_few_files(batch), label)
         of_hit_runs = with_key_in(failures.read(), new_failures, "run_id")
         bursts.upsert(monitoring.failure_bursts(of_hit_runs), label)
 

@@ -3,7 +3,7 @@
 import pytest
 
 from gameshelf import cli
-from tests.helpers import table_in, text_in
+from tests.helpers import SECTION, table_in, text_in
 
 
 @pytest.fixture(autouse=True)
@@ -25,6 +25,13 @@ def test_a_loaded_catalog_can_be_exported(tmp_path, out_dir):
     assert [line[:8] for line in text_in(out_dir).splitlines()[1:]] == ["1,4,four", "2,9,nine"]
 
 
+def test_added_runs_are_numbered(out_dir):
+    cli.main(["add_run", out_dir, "--base-url", SECTION])
+    cli.main(["add_run", out_dir, "--base-url", SECTION, "--first-page", "8"])
+    runs = table_in(f"{out_dir}/harvest_runs.parquet", "run_id", "first_page", "page_size")
+    assert runs == [(1, 1, 20), (2, 8, 20)]
+
+
 def test_the_result_can_be_saved(awkward_dir, out_dir):
     cli.main(["catalog_search", awkward_dir, "--terms", "guilds", "ragon", "--result-dir", out_dir])
     assert table_in(out_dir, "id", "hits") == [(8, 3)]

@@ -90,6 +90,15 @@ def test_each_platform_has_a_folder_and_old_ones_go(spark, awkward_dir, out_dir,
     assert [path.name for path in Path(out_dir, "export").glob("p*")] == ["platform=new-box"]
 
 
+def test_an_export_never_destroys_other_files(spark, empty_dir, out_dir):
+    export.export_catalog(spark, empty_dir, out_dir)
+    notes = Path(out_dir, "export", "notes.txt")
+    notes.write_text("mine")
+    with pytest.raises(FileExistsError):
+        export.export_catalog(spark, empty_dir, out_dir)
+    assert notes.read_text() == "mine"
+
+
 def test_end_to_end_reports_its_counts(spark, awkward_dir, out_dir):
     exported = end_to_end.wide_harvest_to_export(spark, awkward_dir, out_dir).count()
     summary = table_in(f"{out_dir}/summary", "harvested", "stored", "exported")
