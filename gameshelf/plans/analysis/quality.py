@@ -8,12 +8,18 @@ from gameshelf.sources.tables import read_table
 
 
 def catalog_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each column of the catalog: nulls, distinct and empty values, greatest length."""
+    """Profile each column of the catalog: nulls, distinct and empty values, greatest length.
+
+    All counts are exact. Empty values and length apply to text columns only.
+    """
     return quality.profile(read_games(spark, data_dir))
 
 
 def catalog_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List missing names and descriptions, impossible dates and scores, and shared slugs."""
+    """List missing names and descriptions, impossible dates and scores, and shared slugs.
+
+    A row is one game and the name of one rule that it breaks. Unknown dates and scores break none.
+    """
     return quality.violations(read_games(spark, data_dir))
 
 
@@ -23,7 +29,11 @@ def spreadsheet_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def same_game_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the stored and waiting ids that are one game, because a slug passed between them."""
+    """Group the stored and waiting ids that are one game, because a slug passed between them.
+
+    Links count through any number of steps. Every id gets the smallest id of its group and the
+    group's size, which is 1 for most.
+    """
     stored = read_games(spark, data_dir).select("id", "slug")
     waiting = read_table(spark, data_dir, "snapshot_records").select("id", "slug")
     return quality.group_by_slug(stored.unionByName(waiting))

@@ -9,32 +9,54 @@ from gameshelf.sources.catalog import read_games
 
 
 def genre_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize size, scores and playtime by genre and year. Subtotals count each game once."""
+    """Summarize size, scores and playtime by genre and year. Subtotals count each game once.
+
+    ``grain`` tells the four levels apart. Averages leave out unrated games, zero playtimes and
+    scores out of range, and games without a genre or a four-digit year form null groups.
+    """
     return summaries.by_genre_and_year(read_games(spark, data_dir))
 
 
 def platform_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each platform's share of a year's releases, beside its share of the year before."""
+    """Show each platform's share of a year's releases, beside its share of the year before.
+
+    A game counts for all its platforms, and as an exclusive if it has just one. The earlier share
+    is null only if the catalog has no game at all from that year.
+    """
     return summaries.platform_shares(read_games(spark, data_dir))
 
 
 def genre_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure which genres occur together more often than chance would have it."""
+    """Measure which genres occur together more often than chance would have it.
+
+    ``confidence`` is the share of a genre's games that have the other genre too. A ``lift`` above 1
+    says that this is more than among all games with a genre.
+    """
     return summaries.genre_affinity(read_games(spark, data_dir))
 
 
 def critic_player_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per genre whether the players' score can stand in for the critics'."""
+    """Measure per genre whether the players' score can stand in for the critics'.
+
+    Ratings are scaled to 100. The correlation is null where either score never varies.
+    """
     return summaries.score_agreement(read_games(spark, data_dir))
 
 
 def approx_playtime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each genre's median and upper playtimes, to tell short games from long ones."""
+    """Estimate each genre's median and upper playtimes, to tell short games from long ones.
+
+    Only positive playtimes count. The 50th, 90th and 99th percentiles are each a real playtime.
+    """
     return summaries.playtime_quantiles(read_games(spark, data_dir))
 
 
 def catalog_search(
     spark: SparkSession, data_dir: str, terms: Sequence[str] = ("dragon", "guild")
 ) -> DataFrame:
-    """Find and rank the games whose name or description mentions all of ``terms``."""
+    """Find and rank the games whose name or description mentions all of ``terms``.
+
+    A term matches inside words too, in any ASCII case. The more often the terms occur, the higher a
+    game ranks.
+    """
     return selection.search(read_games(spark, data_dir), terms)

@@ -29,7 +29,11 @@ from gameshelf.sources.tables import read_table
 def wide_harvest_to_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, catalog_dir: str | None = None
 ) -> DataFrame:
-    """Build a catalog from nothing out of the wide harvest, and export all of it."""
+    """Build a catalog from nothing out of the wide harvest, and export all of it.
+
+    Runs are loaded in the order of their start. A game whose first lookup failed is kept, with the
+    placeholder as its description.
+    """
     return _run(spark, data_dir, out_dir, catalog_dir, harvest.save_wide_harvest)
 
 
@@ -40,7 +44,11 @@ def narrow_harvest_to_export(
     catalog_dir: str | None = None,
     platform: str = DEFAULT_PLATFORM,
 ) -> DataFrame:
-    """Add the narrow harvest's new games to the catalog, and export those of one platform."""
+    """Add the narrow harvest's new games to the catalog, and export those of one platform.
+
+    Games of all platforms are stored, each under the id in its detail record. The export holds both
+    old and new games.
+    """
     games = read_games(spark, data_dir)
     return _run(spark, data_dir, out_dir, catalog_dir, harvest.save_narrow_harvest, games, platform)
 

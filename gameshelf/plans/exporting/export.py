@@ -32,7 +32,10 @@ def export_platform_catalog(
     platform: str = DEFAULT_PLATFORM,
     records_per_file: int = SHEET_RECORDS,
 ) -> DataFrame:
-    """Export the games whose list of platforms contains ``platform``, numbered by id."""
+    """Export the games whose list of platforms contains ``platform``, numbered by id.
+
+    Any part of a name matches, and the case of ASCII letters doesn't matter.
+    """
     path = f"{output_folder(spark, out_dir)}/export"
     return export_games(read_games(spark, data_dir), path, platform, records_per_file)
 
@@ -43,7 +46,11 @@ def export_per_platform(
     out_dir: str | None = None,
     records_per_file: int = SHEET_RECORDS,
 ) -> DataFrame:
-    """Export every platform's games to a folder of its own, each numbered from 1."""
+    """Export every platform's games to a folder of its own, each numbered from 1.
+
+    Here a platform is a whole name in ASCII lower case, and a game is exported once for each of its
+    platforms. A name that can't be a folder's gets a checksum instead of its odd characters.
+    """
     numbered = selection.number_per_platform(read_games(spark, data_dir))
     filed = numbered.withColumn("platform", folder_name(F.col("platform")))
     write_csv(
@@ -56,7 +63,10 @@ def export_per_platform(
 
 
 def export_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Hand the catalog over as unnumbered CSV, and return what a downstream job reads from it."""
+    """Hand the catalog over as unnumbered CSV, and return what a downstream job reads from it.
+
+    The result equals the table: null and empty text stay apart, and no text is trimmed.
+    """
     path = f"{output_folder(spark, out_dir)}/export"
     write_csv(read_games(spark, data_dir), path)
     return read_csv(spark, path, GAMES)

@@ -9,18 +9,30 @@ from gameshelf.sources.tables import read_table, save_table
 
 
 def detail_retry_queue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """List as ``retry_queue`` the games whose details were asked for but never arrived."""
+    """List as ``retry_queue`` the games whose details were asked for but never arrived.
+
+    One success in any run takes a game off the list. The counts of attempts and runs, and the last
+    status, help to tell a passing outage from a game that is gone.
+    """
     queue = detail_log.retry_queue(read_table(spark, data_dir, "detail_responses"))
     return save_table(queue, f"{output_folder(spark, out_dir)}/retry_queue")
 
 
 def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which failures are worth retrying and how long to wait, to tune the fetching client."""
+    """Show which failures are worth retrying and how long to wait, to tune the fetching client.
+
+    A retry is the next response for the same game in the same run after a status other than 200.
+    Retries are counted per failed status and per ``min_wait``, a class of waiting times in seconds.
+    """
     return detail_log.retry_success(read_table(spark, data_dir, "detail_responses"))
 
 
 def lookup_savings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the requests that each run could save by not asking twice or for stored games."""
+    """Count the requests that each run could save by not asking twice or for stored games.
+
+    Every lookup is ``after_arrival`` (the run had the record by then), ``already_stored`` (a load
+    would ignore the game) or ``needed``.
+    """
     responses = read_table(spark, data_dir, "detail_responses")
     return detail_log.avoidable_lookups(responses, read_games(spark, data_dir))
 
@@ -28,32 +40,54 @@ def lookup_savings(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_detail_responses(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Shrink the log to the responses that harvests use, as ``compacted`` with a folder per day."""
+    """Shrink the log to the responses that harvests use, as ``compacted`` with a folder per day.
+
+    That is the latest response of each run and game, even if it is a failure. ``attempts`` and
+    ``landed_rows`` keep count of the responses and rows that it stands for.
+    """
     compacted = detail_log.compact(read_table(spark, data_dir, "detail_responses"))
     return save_table(compacted, f"{output_folder(spark, out_dir)}/compacted", ["fetched_on"])
 
 
 def game_score_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep as ``score_history`` every pair of scores that a game has had, and when."""
+    """Keep as ``score_history`` every pair of scores that a game has had, and when.
+
+    A new version starts whenever a successful lookup brings another rating or critics' score than
+    the one before it. The current version has no ``valid_to``.
+    """
     history = detail_log.score_history(read_table(spark, data_dir, "detail_responses"))
     return save_table(history, f"{output_folder(spark, out_dir)}/score_history")
 
 
 def resolve_moved_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow games that were merged into others to the id they have now, and flag loops."""
+    """Follow games that were merged into others to the id they have now, and flag loops.
+
+    A game has moved if the latest answer that names an id names another than was asked for. Its row
+    gives the next id, the last of the chain and the number of moves, or else ``endless``.
+    """
     return detail_log.moved_ids(read_table(spark, data_dir, "detail_responses"))
 
 
 def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which keys and types the service's records have, and when each came and went."""
+    """Show which keys and types the service's records have, and when each came and went.
+
+    A row is a top-level key with one JSON type, and its share of all successful responses. A key
+    with several rows is one that readers can't take for granted.
+    """
     return detail_log.schema_drift(read_table(spark, data_dir, "detail_responses"))
 
 
 def approx_distinct_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different games were looked up on each day, and up to it."""
+    """Estimate how many different games were looked up on each day, and up to it.
+
+    Days are UTC days, and failed lookups count too. The standard error is about 1%.
+    """
     return detail_log.distinct_games_by_day(read_table(spark, data_dir, "detail_responses"))
 
 
 def approx_most_fetched(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
-    """Find the games that make up at least ``share`` of the log and are worth caching."""
+    """Find the games that make up at least ``share`` of the log and are worth caching.
+
+    The counts are estimates. Games with over half of that share may be listed as well.
+    """
     return detail_log.most_fetched(read_table(spark, data_dir, "detail_responses"), share)

@@ -59,7 +59,11 @@ def harvest_narrow(
 def failure_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, last_page: int = LAST_PAGE
 ) -> DataFrame:
-    """List every page that broke off a run and every entry without details, as ``failures``."""
+    """List every page that broke off a run and every entry without details, as ``failures``.
+
+    ``reason`` is 'missing' (no response), 'failed' (not status 200), 'unreadable' (no JSON object)
+    or 'no_id'. A listing that simply comes to its end is no failure.
+    """
     walked = checkpoint(read_walk(spark, data_dir, last_page).select(*_WALK_COLUMNS))
     points = listing.resume_points(read_table(spark, data_dir, "harvest_runs"), walked, last_page)
     answers = lookups.latest_answers(read_table(spark, data_dir, "detail_responses"), [])
@@ -69,7 +73,11 @@ def failure_log(
 
 
 def harvest_counts(spark: SparkSession, data_dir: str, last_page: int = LAST_PAGE) -> DataFrame:
-    """Count each run's wide and narrow records, and the state in which descriptions came."""
+    """Count each run's wide and narrow records, and the state in which descriptions came.
+
+    Runs without entries are there too. Narrow records and failed lookups add up to the wide
+    records, and the four description states to the narrow ones.
+    """
     return lookups.count_harvests(
         read_table(spark, data_dir, "harvest_runs"),
         listing.unnest_ids(read_walk(spark, data_dir, last_page)),
@@ -80,7 +88,11 @@ def harvest_counts(spark: SparkSession, data_dir: str, last_page: int = LAST_PAG
 def listing_detail_mismatches(
     spark: SparkSession, data_dir: str, last_page: int = LAST_PAGE
 ) -> DataFrame:
-    """Find the entries for which the wide and the narrow harvest would store different values."""
+    """Find the entries for which the wide and the narrow harvest would store different values.
+
+    Values are compared once they are typed, so 92 and "92" agree. ``differing_fields`` names the
+    fields that don't.
+    """
     entries = listing.unnest_records(read_walk(spark, data_dir, last_page))
     return lookups.find_mismatches(entries, read_table(spark, data_dir, "detail_responses"))
 

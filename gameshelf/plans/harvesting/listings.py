@@ -17,7 +17,11 @@ def read_walk(spark: SparkSession, data_dir: str, last_page: int = LAST_PAGE) ->
 
 
 def listing_entries(spark: SparkSession, data_dir: str, last_page: int = LAST_PAGE) -> DataFrame:
-    """List each run's entries in order, from its first page up to the first it can't use."""
+    """List each run's entries in order, from its first page up to the first it can't use.
+
+    An entry keeps its run, page and 0-based place, its id if that is a JSON integer, and the whole
+    listing record as JSON. A game that is listed twice is there twice.
+    """
     entries = listing.unnest_records(read_walk(spark, data_dir, last_page))
     return entries.select(*ENTRY_POSITION, "game_id", "record")
 
@@ -41,17 +45,29 @@ def harvest_resume_points(
 def stitch_resumed_runs(
     spark: SparkSession, data_dir: str, last_page: int = LAST_PAGE
 ) -> DataFrame:
-    """Append the runs of each section into one numbered listing, and mark repeated games."""
+    """Append the runs of each section into one numbered listing, and mark repeated games.
+
+    Runs follow each other by their start. Nothing is dropped: ``is_repeat`` tells that the section
+    has listed the game before, which shows how much resumed runs overlap.
+    """
     return sections.stitch_runs(read_walk(spark, data_dir, last_page))
 
 
 def page_coverage_gaps(spark: SparkSession, data_dir: str, last_page: int = LAST_PAGE) -> DataFrame:
-    """Find the pages that start pages and early stops have left unharvested in each section."""
+    """Find the pages that start pages and early stops have left unharvested in each section.
+
+    A row is one range of missing pages below the highest page harvested. Page numbers mean
+    different things at different page sizes, so each size is judged by itself.
+    """
     return sections.coverage_gaps(read_walk(spark, data_dir, last_page))
 
 
 def listing_rank_moves(spark: SparkSession, data_dir: str, last_page: int = LAST_PAGE) -> DataFrame:
-    """Track how games rise and fall in a section's listing from run to run."""
+    """Track how games rise and fall in a section's listing from run to run.
+
+    A game's rank is its first place in a run, counted as if all pages were full. It is compared
+    with the last earlier run of the section that listed the game at all.
+    """
     return sections.rank_moves(listing.unnest_ids(read_walk(spark, data_dir, last_page)))
 
 

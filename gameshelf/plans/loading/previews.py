@@ -8,27 +8,47 @@ from gameshelf.sources.tables import read_table
 
 
 def new_game_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the record that would be stored for each game that the catalog lacks."""
+    """Show the record that would be stored for each game that the catalog lacks.
+
+    That is the game's earliest record, whole, however much better a later one is. Records without
+    an id are left to ``assign_missing_ids``.
+    """
     return loading.preview_new_games(*_records_and_games(spark, data_dir))
 
 
 def assign_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the keys that records without an id would get, and the real records they shut out."""
+    """Show the keys that records without an id would get, and the real records they shut out.
+
+    Each gets the largest id stored by its turn, plus 1. ``displaced_records`` counts the later
+    records that really have this id and would be ignored.
+    """
     return loading.preview_keys(*_records_and_games(spark, data_dir))
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every record: per snapshot, how many are stored or ignored, and why."""
+    """Account for every record: per snapshot, how many are stored or ignored, and why.
+
+    A stored record is ``inserted`` or ``given_key``. An ignored one is ``already_stored``,
+    ``displaced`` by a given key, or ``repeated`` within the load.
+    """
     return loading.audit(*_records_and_games(spark, data_dir))
 
 
 def ignored_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the stored games that are stale because a load ignores newer records of known ids."""
+    """Show the stored games that are stale because a load ignores newer records of known ids.
+
+    Each stored game is compared exactly with its latest record, in all columns but the year and the
+    description. ``refresh_catalog`` applies the changes.
+    """
     return upkeep.stale_games(*_records_and_games(spark, data_dir))
 
 
 def catalog_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the unknown games that each day brought, to see when harvesting stops paying."""
+    """Count the unknown games that each day brought, to see when harvesting stops paying.
+
+    A row is a UTC day on which records were saved. ``known_games`` is the size that the catalog
+    would have by the end of it, not counting records without an id.
+    """
     return loading.growth_by_day(*_records_and_games(spark, data_dir))
 
 

@@ -13,14 +13,22 @@ from gameshelf.sources.tables import read_table
 
 
 def clean_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce every HTML description to one line of plain text."""
+    """Reduce every HTML description to one line of plain text.
+
+    Markup, scripts and styles are removed, entities decoded, marks of broken characters deleted and
+    white space collapsed, in that order.
+    """
     description = clean_text("description").alias("description")
     records = read_table(spark, data_dir, "snapshot_records")
     return records.select(*SNAPSHOT_POSITION, "id", description)
 
 
 def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number each snapshot's records and bring them into the catalog's twelve columns."""
+    """Number each snapshot's records and bring them into the catalog's twelve columns.
+
+    The release year is split off, platforms and genres become comma-separated names, and the
+    description becomes plain text. Repeated and null ids are all kept.
+    """
     numbered = number_records(read_table(spark, data_dir, "snapshot_records"))
     return flatten(numbered, *SNAPSHOT_POSITION, "ingest_seq")
 

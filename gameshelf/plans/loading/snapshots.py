@@ -19,7 +19,11 @@ log = logging.getLogger(__name__)
 def snapshot_validation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Give every snapshot file a verdict, and put those that can't be loaded in ``quarantine``."""
+    """Give every snapshot file a verdict, and put those that can't be loaded in ``quarantine``.
+
+    A file is 'ok' if it is a JSON array of objects whose ids are whole numbers or null. Otherwise
+    it is 'missing', 'malformed', 'not_records' or has a 'bad_id'.
+    """
     files = read_table(spark, data_dir, "snapshot_files")
     inspected = checkpoint(snapshot_files.inspect_files(files, ["id"]).drop("items"))
     quarantine(inspected, output_folder(spark, out_dir))
@@ -27,7 +31,11 @@ def snapshot_validation(
 
 
 def snapshot_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read the sound snapshot files into typed records; the others go to ``quarantine``."""
+    """Read the sound snapshot files into typed records; the others go to ``quarantine``.
+
+    Each record keeps its file and its 0-based place there. Absent keys and unfit numbers are null,
+    and keys beyond the eleven fields are dropped.
+    """
     inspected = checkpoint(
         snapshot_files.inspect_files(read_table(spark, data_dir, "snapshot_files"))
     )
@@ -36,7 +44,11 @@ def snapshot_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def type_misfits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the values that don't fit their number column, so that none turns null unnoticed."""
+    """List the values that don't fit their number column, so that none turns null unnoticed.
+
+    ``reason`` is 'not_number', or for integer columns 'fraction' or 'too_large'. Files rejected for
+    a bad id are included, so that the id can be found.
+    """
     files = read_table(spark, data_dir, "snapshot_files")
     return snapshot_files.find_misfits(snapshot_files.inspect_files(files, NUMBER_FIELDS))
 

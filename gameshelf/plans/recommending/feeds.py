@@ -8,17 +8,28 @@ from gameshelf.sources.catalog import read_games
 
 
 def top_games_per_platform_genre(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """List the best-rated games of every platform and genre, as default shelves."""
+    """List the best-rated games of every platform and genre, as default shelves.
+
+    Equal ratings are decided by the critics' score, and then by the smaller id.
+    """
     return best_per_shelf(read_games(spark, data_dir), count)
 
 
 def similar_games_by_genre(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Give every game the rated games whose genres are most like its own, best rated first."""
+    """Give every game the rated games whose genres are most like its own, best rated first.
+
+    Similarity is the number of genres that both games have over the number that either has. Games
+    that share no genre are never offered.
+    """
     return nearest_by_genre(read_games(spark, data_dir), count)
 
 
 def similar_games_by_description(
     spark: SparkSession, data_dir: str, count: int = 5, threshold: float = 0.5
 ) -> DataFrame:
-    """Give every game the games whose descriptions are most like its own."""
+    """Give every game the games whose descriptions are most like its own.
+
+    Similarity is the cosine of word counts weighted by rarity, and must reach ``threshold``. Games
+    without a real description take no part.
+    """
     return nearest_by_description(read_games(spark, data_dir), count, threshold)

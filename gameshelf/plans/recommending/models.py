@@ -10,7 +10,11 @@ from gameshelf.sources.tables import save_table
 
 
 def predict_metacritic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Estimate a critics' score for every game; ``evaluation`` tells how far to trust it."""
+    """Estimate a critics' score for every game; ``evaluation`` tells how far to trust it.
+
+    The ``predictions`` cover scored games too. A fifth of those are held out, to compare the
+    model's error with that of always guessing the mean.
+    """
     out_dir = output_folder(spark, out_dir)
     estimated = estimates.estimate_metacritic(read_games(spark, data_dir))
     predictions = save_table(estimated, f"{out_dir}/predictions")
@@ -21,7 +25,11 @@ def predict_metacritic(spark: SparkSession, data_dir: str, out_dir: str | None =
 def predict_missing_genres(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Suggest a genre for every described game; ``evaluation`` tells how far to trust it."""
+    """Suggest a genre for every described game; ``evaluation`` tells how far to trust it.
+
+    The ``predictions`` rest on name and description alone. A fifth of the games with genres are
+    held out, to compare the model's hit rate with that of always naming the commonest genre.
+    """
     out_dir = output_folder(spark, out_dir)
     estimated = estimates.estimate_genre(read_games(spark, data_dir))
     predictions = save_table(estimated, f"{out_dir}/predictions")
@@ -32,7 +40,11 @@ def predict_missing_genres(
 def game_segments(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 8
 ) -> DataFrame:
-    """Cluster all games by scores and playtime, and write each segment's size and ``centres``."""
+    """Cluster all games by scores and playtime, and write each segment's size and ``centres``.
+
+    Rating, critics' score and the log of playtime are standardized, with unknown values taken as
+    average. ``distance`` tells how untypical a game is of its segment.
+    """
     points = segments.standard_points(read_games(spark, data_dir))
     segmented = segments.assign_segments(points, count)
     path = f"{output_folder(spark, out_dir)}/centres"
