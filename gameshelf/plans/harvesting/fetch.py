@@ -137,19 +137,20 @@ def land_pages(
 
     pending, width = unfinished(runs), service.pages_ahead
     while True:
-        pending = pending.withColumn(
-            "wave_end", F.least(F.col("first_page") + (width - 1), F.lit(last_page))
-        )
+        wave_end = F.least(F.col("first_page") + (width - 1), F.lit(last_page))
+        wave = pending.withColumn("wave_end", wave_end)
         requests = (
-            pending.withColumn("page", F.explode(F.sequence("first_page", "wave_end")))
+            wave.withColumn("page", F.explode(F.sequence("first_page", "wave_end")))
             .select(*PAGE_KEY, page_url("base_url", "page", "page_size").alias("url"))
             .join(pages.read().where("verdict = 'good'"), PAGE_KEY, "left_anti")
         )
         for answered in service.answer(requests):
             pages.land(listing.judge_pages(answered))
-        pending, width = stage(unfinished(pending).where("first_page > wave_end")), 2 * width
-        if pending.isEmpty():
+        with_pages_left = wave.where(F.col("wave_end") < last_page)
+        if with_pages_left.isEmpty():
             return walk(runs)
+        pending = stage(unfinished(with_pages_left).where("first_page > wave_end"))
+        width *= 2
 
 
 def land_details(walked: DataFrame, service: Service, out_dir: str) -> DataFrame:

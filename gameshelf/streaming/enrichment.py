@@ -58,7 +58,8 @@ def stream_enrich_listings(
     lookup of its game lands that may be its first.
     """
     out_dir = output_folder(spark, out_dir)
-    entries = StoredTable(spark, f"{out_dir}/entries", ENRICHED, _ENTRY_KEY)
+    # With the time in the key, a filter on it reaches the files before changes are merged.
+    entries = StoredTable(spark, f"{out_dir}/entries", ENRICHED, [*_ENTRY_KEY, "listed_at"])
     answers = StoredTable(spark, f"{out_dir}/answers", ANSWERS)
 
     def process(batch: DataFrame, label: str) -> None:

@@ -1,6 +1,7 @@
 """Watch how the service answers while harvests run."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gameshelf.operators import monitoring
 from gameshelf.operators.joins import with_key_in
@@ -79,7 +80,10 @@ def stream_failure_bursts(
 
     def process(batch: DataFrame, label: str) -> None:
         new_failures = failures.append(in_few_files(batch), label)
-        of_hit_runs = with_key_in(failures.read(), new_failures, "run_id")
+        # The range lets the scan skip the files of runs that are long over.
+        lowest, highest = new_failures.agg(F.min("run_id"), F.max("run_id")).first()
+        nearby = failures.read().where(F.col("run_id").between(lowest, highest))
+        of_hit_runs = with_key_in(nearby, new_failures, "run_id")
         bursts.upsert(monitoring.failure_bursts(of_hit_runs), label)
 
     responses = stream_table(spark, data_dir, "detail_responses", files_per_batch)
