@@ -44,9 +44,7 @@ def is_json(text: Column) -> Column:
 @column_or_name
 def member_types(text: Column) -> Column:
     """The JSON type of each top-level value of an object, in order; null for any other text."""
-    # Read as text, "7" and 7 look alike. A space after every quote tells them apart.
-    spaced = F.replace(text, F.lit('"'), F.lit('" '))
-    values = F.map_values(parse_strictly(spaced, "MAP<STRING, STRING>"))
+    values = F.map_values(parse_strictly(_mark_strings(text), "MAP<STRING, STRING>"))
 
     def type_of(value: Column) -> Column:
         return (
@@ -61,6 +59,27 @@ def member_types(text: Column) -> Column:
     return F.transform(values, type_of)
 
 
+@column_or_name
+def member_items(text: Column, key: str) -> Column:
+    """The JSON text of each element of the array under ``key`` in a valid JSON object."""
+
+    def read(source: Column, name: str) -> Column:
+        return F.from_json(source, f"`{name}` ARRAY<STRING>", UNLIMITED_TEXT)[name]
+
+    def spell(item: Column, marked: Column) -> Column:
+        return F.when(~marked.startswith(" "), item).otherwise(quote(item))
+
+    return F.zip_with(read(text, key), read(_mark_strings(text), f" {key}"), spell)
+
+
+def _mark_strings(text: Column) -> Column:
+    """The same JSON with a space at the start of every string and key.
+
+    Read as text, "7" and 7 look alike. With the space, they can be told apart.
+    """
+    return F.replace(text, F.lit('"'), F.lit('" '))
+
+
 def to_object(*members: Column | str) -> Column:
     """The named columns as a JSON object in which null values keep their key."""
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})

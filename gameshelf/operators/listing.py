@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gameshelf.functions.evaluation import column_or_name, let, once
-from gameshelf.functions.json_text import UNLIMITED_TEXT, parse_strictly
+from gameshelf.functions.json_text import UNLIMITED_TEXT, member_items, parse_strictly
 from gameshelf.functions.numbers import json_integer
+from gameshelf.functions.records import parse_record
 from gameshelf.operators.picking import keep_last
 from gameshelf.schemas import RESPONSE_ORDER
 
@@ -42,19 +43,15 @@ def judge_pages(responses: DataFrame) -> DataFrame:
 def _read_page(body: Column) -> Column:
     """The ids on a page. A *regular* page lists only objects, whose other keys can be skipped."""
 
-    def summary(results: Column, ids: Column, regular: bool) -> Column:
+    def summary(page: Column, ids: Column, regular: bool) -> Column:
         integers = F.transform(ids, json_integer).alias("game_ids")
-        return F.when(results.isNotNull(), F.struct(integers, F.lit(regular).alias("regular")))
-
-    def ids_of_anything(page: Column) -> Column:
-        elements = page["results"].try_cast("ARRAY<VARIANT>")
-        return F.transform(elements, lambda element: F.try_variant_get(element, "$.id", "variant"))
+        return F.when(page.isNotNull(), F.struct(integers, F.lit(regular).alias("regular")))
 
     objects = parse_strictly(body, "STRUCT<results ARRAY<STRUCT<id VARIANT>>>")
-    anything = parse_strictly(body, "STRUCT<results VARIANT>")
+    one_by_one = F.transform(member_items(body, "results"), lambda r: parse_record(r, ["id"]))
     return F.coalesce(
         let(objects, lambda page: summary(page, page["results"]["id"], regular=True)),
-        let(anything, lambda page: summary(page, ids_of_anything(page), regular=False)),
+        summary(parse_record(body, []), one_by_one["id"], regular=False),
     )
 
 
@@ -124,11 +121,8 @@ def unnest_ids(pages: DataFrame) -> DataFrame:
 
 def unnest_records(pages: DataFrame) -> DataFrame:
     """``unnest_ids``, and the whole result as JSON text in ``record``."""
-    # Read as text, numbers keep their spelling but a bare string loses its quotes. So only
-    # irregular pages go through VARIANT.
-    texts = F.from_json("body", "results ARRAY<STRING>", UNLIMITED_TEXT)["results"]
-    values = F.from_json("body", "results ARRAY<VARIANT>", UNLIMITED_TEXT)["results"]
-    records = F.when(F.col("regular"), texts).otherwise(F.transform(values, lambda v: F.to_json(v)))
+    objects = F.from_json("body", "results ARRAY<STRING>", UNLIMITED_TEXT)["results"]
+    records = F.when(F.col("regular"), objects).otherwise(member_items("body", "results"))
     results = F.arrays_zip(F.col("game_ids").alias("game_id"), records.alias("record"))
     entries = (
         pages.where("verdict = 'good'")

@@ -98,7 +98,7 @@ PAGES = [
     page(6, 3, listing(16)),
     page(7, 7, listing(1)),
     page(7, 8, listing(17), status=206),
-    page(8, 0, listing(18)),
+    page(8, 0, '{"results": [{"id": 18, "rating": 0.0, "twice": 1, "twice": 2}, ""]}'),
     page(8, 1, listing(1)),
     page(9, 1, '{"results": [{"id": 19}]'),
     page(10, 1, '{"results": [{"id": 19}]} trailing'),

@@ -15,6 +15,9 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseTransparentHugePages",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "5",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Neither UTC nor a whole hour from it, so that a result that depends on it shows.

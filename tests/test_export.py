@@ -102,7 +102,7 @@ def test_an_export_never_destroys_other_files(spark, empty_dir, out_dir):
 def test_end_to_end_reports_its_counts(spark, awkward_dir, out_dir):
     exported = end_to_end.wide_harvest_to_export(spark, awkward_dir, out_dir).count()
     summary = table_in(f"{out_dir}/summary", "harvested", "stored", "exported")
-    assert summary == [(35, exported, exported)]
+    assert summary == [(36, exported, exported)]
 
 
 def test_a_later_pass_extends_the_same_catalog(spark, tmp_path):
