@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from gameshelf.functions.evaluation import once
+
 MIN_SLICE_ROWS = 1_000
 MAX_SLICE_ROWS = 2_000_000
 MAX_SLICES = 50_000
@@ -51,7 +53,7 @@ class Ordered:
         key = F.struct(*within, *order)
         total = rows.count()
         bounds, count = _sample_bounds(rows, key, total, slices or _slices_for(rows, total))
-        scattered = rows.withColumn(_SLICE, _bounds_passed(key, bounds, count))
+        scattered = _with_slice(rows, key, bounds, count)
         arranged = scattered.repartitionById(count + 1, _SLICE)
         return cls(scattered, arranged, order, within, bounds, count + 1)
 
@@ -174,12 +176,11 @@ def _sample_bounds(rows: DataFrame, key: Column, total: int, slices: int) -> tup
     return F.sort_array(F.from_json(F.lit(text), array_type, exact_times)), count
 
 
-def _bounds_passed(key: Column, bounds: Column, count: int) -> Column:
-    """How many bounds lie at or below ``key``, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(count.bit_length() or 1))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        ahead = passed + stride
-        return F.when(F.try_element_at(bounds, ahead) <= key, ahead).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+def _with_slice(rows: DataFrame, key: Column, bounds: Column, count: int) -> DataFrame:
+    """Add how many bounds lie at or below ``key``, by a binary search that can be compiled."""
+    passed = F.lit(0)
+    for bit in reversed(range(count.bit_length())):
+        ahead = passed + (1 << bit)
+        step = F.when(F.try_element_at(bounds, ahead) <= key, ahead).otherwise(passed)
+        rows, passed = rows.withColumn(_SLICE, step), F.col(_SLICE)
+    return rows.withColumn(_SLICE, once(passed))
