@@ -13,9 +13,9 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from gameshelf.functions.evaluation import once
+from gameshelf.scratch import checkpoint
 
 MIN_SLICE_ROWS = 1_000
 MAX_SLICE_ROWS = 2_000_000
@@ -52,10 +52,11 @@ class Ordered:
         """Order ``rows`` by ascending columns, which must tell the rows of a group apart."""
         key = F.struct(*within, *order)
         total = rows.count()
-        bounds, count = _sample_bounds(rows, key, total, slices or _slices_for(rows, total))
-        scattered = _with_slice(rows, key, bounds, count)
-        arranged = scattered.repartitionById(count + 1, _SLICE)
-        return cls(scattered, arranged, order, within, bounds, count + 1)
+        slices = (slices or _slices_for(rows, total)) if total else 1
+        bounds = _sample_bounds(rows, key, total, slices) if slices > 1 else F.array()
+        scattered = _with_slice(rows, key, bounds, slices - 1)
+        arranged = scattered.repartitionById(slices, _SLICE)
+        return cls(scattered, arranged, order, within, bounds, slices)
 
     @property
     def rows(self) -> DataFrame:
@@ -154,26 +155,16 @@ def _slices_for(rows: DataFrame, total: int) -> int:
     return min(wanted, math.ceil(total / MIN_SLICE_ROWS), MAX_SLICES)
 
 
-def _sample_bounds(rows: DataFrame, key: Column, total: int, slices: int) -> tuple[Column, int]:
-    """The keys at which new slices begin, as a sorted constant array, and how many there are.
+def _sample_bounds(rows: DataFrame, key: Column, total: int, slices: int) -> Column:
+    """The keys at which the second and later slices begin, as a sorted array.
 
-    Being constants, they put every row into the same slice each time a task is run. The sample
-    only decides how even the slices are, never what the result is.
+    They are drawn once and kept, so a row falls into the same slice each time a task is run. The
+    sample only decides how even the slices are, never what the result is.
     """
-    keys = rows.select(key.alias("key"))
-    array_type = ArrayType(keys.schema["key"].dataType)
-    if slices <= 1 or total == 0:
-        return F.from_json(F.lit("[]"), array_type), 0
-    sample = keys.sample(min(1.0, slices * SAMPLES_PER_SLICE / total), seed=1)
-    step = F.ceil(F.size("keys") / slices)
-    chosen = F.filter("keys", lambda _, index: (index > 0) & (index % step == 0))
-    exact_times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    text, count = (
-        sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-        .select(F.to_json(chosen, exact_times), F.size(chosen))
-        .first()
-    )
-    return F.sort_array(F.from_json(F.lit(text), array_type, exact_times)), count
+    sample = rows.select(key.alias("key")).sample(min(1.0, slices * SAMPLES_PER_SLICE / total), 1)
+    evenly = f"transform(sequence(1L, {slices - 1}), n -> get(keys, n * size(keys) div {slices}))"
+    in_order = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    return checkpoint(in_order.selectExpr(f"{evenly} AS bounds")).scalar()
 
 
 def _with_slice(rows: DataFrame, key: Column, bounds: Column, count: int) -> DataFrame:
