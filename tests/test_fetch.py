@@ -1,14 +1,17 @@
 """Fetching. No test opens a connection: answers come from tables or from a stand-in transport."""
 
 import json
+from io import BytesIO
 from pathlib import Path
+from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
+from urllib.response import addinfourl
 
 import pytest
 
 from gameshelf.plans.harvesting import fetch
 from gameshelf.plans.harvesting.harvest import harvest_wide
-from gameshelf.sources.http_client import HttpClient, Reply
+from gameshelf.sources.http_client import HttpClient, Reply, http_get
 from gameshelf.sources.service import LiveService
 from tests.helpers import SECTION, add_file, detail, listing, page, rows_of, run, write_tables
 
@@ -69,6 +72,17 @@ def test_requests_keep_their_distance():
     assert script.pauses == [pytest.approx(600, abs=30)]
 
 
+def test_statuses_bodies_and_waits_are_read_from_http_responses(monkeypatch):
+    def open_url(url, timeout):
+        if url.endswith("busy"):
+            raise HTTPError(url, 429, "", {"Retry-After": "7"}, BytesIO(b"later"))
+        return addinfourl(BytesIO("é".encode()), {}, url, 200)
+
+    monkeypatch.setattr("urllib.request.urlopen", open_url)
+    assert http_get("https://x.example/", 1) == Reply(200, "é")
+    assert http_get("https://x.example/busy", 1) == Reply(429, "later", 7)
+
+
 def test_only_http_addresses_are_requested():
     assert HttpClient(ACCESS_KEY, attempts=1).get(f"file://{__file__}#") == Reply(None, None)
 
