@@ -139,11 +139,9 @@ def land_pages(
     while True:
         wave_end = F.least(F.col("first_page") + (width - 1), F.lit(last_page))
         wave = pending.withColumn("wave_end", wave_end)
-        requests = (
-            wave.withColumn("page", F.explode(F.sequence("first_page", "wave_end")))
-            .select(*PAGE_KEY, page_url("base_url", "page", "page_size").alias("url"))
-            .join(pages.read().where("verdict = 'good'"), PAGE_KEY, "left_anti")
-        )
+        wanted = wave.withColumn("page", F.explode(F.sequence("first_page", "wave_end")))
+        wanted = wanted.withColumn("url", page_url("base_url", "page", "page_size"))
+        requests = _still_needed(wanted, pages.read(), PAGE_KEY, "verdict = 'good'")
         for answered in service.answer(requests):
             pages.land(listing.judge_pages(answered))
         with_pages_left = wave.where(F.col("wave_end") < last_page)
@@ -157,13 +155,25 @@ def land_details(walked: DataFrame, service: Service, out_dir: str) -> DataFrame
     """Request the details that the walked pages still lack; return every lookup's answer."""
     details = _detail_log(walked.sparkSession, out_dir)
     lookups = checkpoint(_lookups(walked))
-    requests = lookups.join(details.read().where("succeeded"), DETAIL_KEY, "left_anti")
-    for answered in service.answer(requests.drop("occurrences")):
+    requests = _still_needed(lookups, details.read(), DETAIL_KEY, "succeeded")
+    for answered in service.answer(requests):
         details.land(read_details(answered, []).withColumn("succeeded", F.isnull("failure")))
     latest = latest_responses(details.read())
     return lookups.join(latest.drop("url"), DETAIL_KEY)
 
 
+def _still_needed(wanted: DataFrame, landed: DataFrame, key: list[str], success: str) -> DataFrame:
+    """The requests that have no landed success.
+
+    The count of earlier tries comes first, so that lasting failures can't use up every quota.
+    """
+    history = landed.groupBy(*key).agg(
+        F.count("*").alias("tries"), F.expr(f"bool_or({success})").alias("done")
+    )
+    needed = wanted.join(history, key, "left").where("done IS NOT TRUE")
+    return needed.select(F.zeroifnull("tries").alias("tries"), *key, "url")
+
+
 def _lookups(walked: DataFrame) -> DataFrame:
     return (
         listing.unnest_ids(walked)

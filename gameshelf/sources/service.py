@@ -55,9 +55,10 @@ class RecordedService:
 class LiveService:
     """Sends requests from ``connections`` tasks, which share ``requests_per_second``.
 
-    A portion takes about ``portion_seconds``, which is all the work that a stop can lose. Once
-    ``requests_left`` is used up, not counting retries, further requests get no row at all and so
-    remain to be made by a later job.
+    A portion takes about ``portion_seconds``, which is all the work that a stop can lose.
+
+    The quota ``requests_left`` doesn't count retries, and goes to requests in the order of their
+    columns. The others get no row at all, and so remain to be made by a later job.
     """
 
     client: http_client.HttpClient

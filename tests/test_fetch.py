@@ -172,6 +172,17 @@ def test_a_quota_is_kept_and_the_next_start_goes_on(spark, tmp_path):
     assert harvest(1) == (3, [(3, 0, 4)])
 
 
+def test_lasting_failures_do_not_use_up_every_quota(spark, tmp_path, out_dir):
+    data_dir = write_tables(
+        tmp_path, harvest_runs=[run(1)], page_responses=[page(1, 1, listing(1, 2))]
+    )
+    client = HttpClient(ACCESS_KEY, transport=lambda url, timeout: Reply(404, ""))
+    for _ in range(2):
+        service = LiveService(client, requests_per_second=1000, connections=1, requests_left=1)
+        fetched = fetch.fetch_game_details(spark, data_dir, out_dir, service)
+    assert rows_of(fetched, "request_id", "status") == [(1, 404), (2, 404)]
+
+
 def test_portions_cover_every_request_once(spark):
     client = HttpClient(ACCESS_KEY, transport=lambda url, timeout: Reply(200, "{}"))
     service = LiveService(client, requests_per_second=1000, connections=2, portion_seconds=0.01)
