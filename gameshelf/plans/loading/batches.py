@@ -39,7 +39,11 @@ class BatchLoader:
             self.mark_done(batch)
 
     def pending_batches(self, records: DataFrame, batches: int) -> Iterator[DataFrame]:
-        """The records that aren't marked done, in about equal batches by time of saving."""
+        """The records that aren't marked done, in about equal batches by time of saving.
+
+        Cutting by time lets each batch skip the files of the others. Records that were saved at
+        one instant stay together, so there may be fewer batches than asked for.
+        """
         pending = self._pending(records)
         shares = [number / batches for number in range(1, batches + 1)]
         (ends,) = pending.agg(F.percentile_approx(F.unix_micros("saved_at"), shares)).first()
