@@ -1,5 +1,7 @@
 """The little that jobs need from a file system, on any storage that Spark can read."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 FINISHED_MARK = "_SUCCESS"
@@ -39,8 +41,14 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Note that all work that writes below ``folder`` is done."""
-    file_system, location = _locate(spark, f"{folder}/{FINISHED_MARK}")
-    file_system.create(location).close()
+    write_file(spark, f"{folder}/{FINISHED_MARK}", b"")
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(content)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

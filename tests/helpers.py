@@ -112,10 +112,9 @@ def read_rows(data_dir, name):
 def stated_result(name, data_dir):
     """What a job's SQL statement gives for these tables."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            path = Path(table_path(data_dir, table))
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(table)
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(statement(name)).to_arrow_table()
 
 
