@@ -48,10 +48,14 @@ class Ordered:
         order: Sequence[str],
         within: Sequence[str] = (),
         slices: int | None = None,
+        total: int | None = None,
     ) -> "Ordered":
-        """Order ``rows`` by ascending columns, which must tell the rows of a group apart."""
+        """Order ``rows`` by ascending columns, which must tell the rows of a group apart.
+
+        A caller that knows the ``total`` number of rows saves a pass by passing it.
+        """
         key = F.struct(*within, *order)
-        total = rows.count()
+        total = rows.count() if total is None else total
         slices = (slices or _slices_for(rows, total)) if total else 1
         bounds = _sample_bounds(rows, key, total, slices) if slices > 1 else F.array()
         scattered = _with_slice(rows, key, bounds, slices - 1)

@@ -2,8 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from gameshelf.sources.folders import temporary_folder
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
@@ -24,19 +28,33 @@ def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
     return out_dir or f"{scratch_root(spark)}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def new_workspace(spark: SparkSession) -> Iterator[str]:
+    """A new folder to ``stage`` tables in that nothing reads after the block."""
+    with temporary_folder(spark, scratch_root(spark)) as folder:
+        yield folder
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for several readers."""
     scratch_root(rows.sparkSession)
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, workspace: str | None = None) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table.
 
     Unlike a checkpoint, the table can be read column by column and tells the planner its true
     size. Loops need that: size estimates multiply with every join and would grow without bound.
     """
     spark = rows.sparkSession
-    path = output_folder(spark)
+    path = f"{workspace or scratch_root(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def stage_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``stage``, and the values of some aggregates, which are taken during the write."""
+    figures = Observation()
+    named = (value.alias(name) for name, value in aggregates.items())
+    return stage(rows.observe(figures, *named)), figures.get

@@ -1,6 +1,8 @@
 """The little that jobs need from a file system, on any storage that Spark can read."""
 
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -51,6 +53,40 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small new file appear with all of its text, or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_file(spark, draft, text.encode())
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(f"another job has written {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files below ``folder``."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name in ``parent``, and delete that folder after the block."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in ``folder``, sorted; none if it doesn't exist."""
     file_system, location = _locate(spark, folder)
