@@ -21,7 +21,7 @@ from gameshelf.scratch import checkpoint, output_folder, stage
 from gameshelf.sources import folders
 from gameshelf.sources.http_client import HttpClient
 from gameshelf.sources.landing import ResponseLog
-from gameshelf.sources.service import LiveService, RecordedService, Service
+from gameshelf.sources.service import LiveService, RecordedPages, RecordedService, Service
 from gameshelf.sources.tables import read_table, table_path
 
 ACCESS_KEY_VARIABLE = "GAMESHELF_ACCESS_KEY"
@@ -62,7 +62,7 @@ def fetch_listing_pages(
     opened.
     """
     runs = read_table(spark, data_dir, "harvest_runs")
-    service = service or RecordedService(read_table(spark, data_dir, "page_responses"), PAGE_KEY)
+    service = service or RecordedPages(read_table(spark, data_dir, "page_responses"))
     walked = land_pages(runs, service, output_folder(spark, out_dir), last_page)
     return walked.select("run_id", "page", "url", "status", "body")
 
@@ -104,7 +104,9 @@ def harvest_live_service(
     environment variable ``GAMESHELF_ACCESS_KEY``. Without any key this is a dry run: nothing is
     sent, and the result shows what has landed so far and what would be requested next.
 
-    With ``max_requests`` the job stops at that quota, and the next start goes on from there.
+    Every attempt is landed, retries too. With ``max_requests`` the job stops after that many, and
+    the next start goes on from there. A run whose next page hasn't been asked for, for want of a
+    key or of quota, has the ``outcome`` 'not_requested'.
     """
     runs = read_table(spark, data_dir, "harvest_runs")
     out_dir = output_folder(spark, out_dir)
@@ -203,7 +205,8 @@ def _progress(runs: DataFrame, out_dir: str, last_page: int) -> DataFrame:
         .join(lookups, "run_id", "left")
         .select(
             "run_id",
-            "outcome",
+            # An unanswered request is landed too, so a page that is missing was never asked for.
+            F.expr("if(outcome = 'missing', 'not_requested', outcome) AS outcome"),
             "good_pages",
             F.zeroifnull("details_landed").alias("details_landed"),
             F.zeroifnull("details_pending").alias("details_pending"),

@@ -5,8 +5,9 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from email.utils import mktime_tz, parsedate_tz
 from typing import NamedTuple
 
 KEY_PARAMETER = "key"
@@ -36,24 +37,31 @@ def http_get(url: str, timeout: float) -> Reply:
     except urllib.error.HTTPError as refusal:
         response = refusal
     with response:
-        wait = response.headers.get("Retry-After", "")
         body = response.read().decode("utf-8", errors="replace")
-        return Reply(response.status, body, float(wait) if wait.isdecimal() else 0.0)
+        return Reply(response.status, body, _seconds(response.headers.get("Retry-After", "")))
+
+
+def _seconds(retry_after: str) -> float:
+    """The wait that the header asks for, as a number of seconds or as a date."""
+    if retry_after.isdecimal():
+        return float(retry_after)
+    until = parsedate_tz(retry_after)
+    return max(mktime_tz(until) - time.time(), 0.0) if until else 0.0
 
 
 @dataclass
 class HttpClient:
     """Sends the access key, keeps ``interval`` seconds between requests, and retries.
 
-    The pause before a retry starts at ``backoff`` seconds and doubles, unless the service asks
-    for a longer one. It never exceeds ``max_pause``.
+    The pause before a retry starts at ``backoff`` seconds and doubles up to ``max_backoff``.
+    A wait that the service asks for is kept in full, also before a request for something else.
     """
 
     access_key: str = field(repr=False)
     timeout: float = 30.0
     attempts: int = 4
     backoff: float = 1.0
-    max_pause: float = 120.0
+    max_backoff: float = 120.0
     interval: float = 0.0
     transport: Transport = http_get
     sleep: Callable[[float], None] = time.sleep
@@ -63,28 +71,37 @@ class HttpClient:
         if not self.access_key:
             raise ValueError("the access key is empty")
 
-    def get(self, url: str) -> Reply:
-        """The final reply for ``url``. A request that gets no answer is a reply too."""
+    def tries(self, url: str) -> Iterator[Reply]:
+        """The reply to each attempt at ``url``, which is only sent when that reply is taken.
+
+        A request that gets no answer has a reply too.
+        """
         key = urllib.parse.quote_plus(self.access_key)
         signed = f"{url}{'&' if '?' in url else '?'}{KEY_PARAMETER}={key}"
-        reply = self._send(signed)
-        for retry in range(self.attempts - 1):
-            if reply.status is not None and reply.status not in RETRY_STATUSES:
-                break
-            self.sleep(min(max(self.backoff * 2**retry, reply.retry_after), self.max_pause))
+        pause = 0.0
+        for attempt in range(self.attempts):
+            self.wait_until_free(pause)
             reply = self._send(signed)
-        if reply.body:
-            # Services echo the key, for instance in the link to the next page.
-            body = reply.body.replace(key, HIDDEN_KEY).replace(self.access_key, HIDDEN_KEY)
-            return reply._replace(body=body)
-        return reply
+            if reply.body:
+                # Services echo the key, for instance in the link to the next page.
+                body = reply.body.replace(key, HIDDEN_KEY).replace(self.access_key, HIDDEN_KEY)
+                reply = reply._replace(body=body)
+            yield reply
+            if reply.status is not None and reply.status not in RETRY_STATUSES:
+                return
+            pause = min(self.backoff * 2**attempt, self.max_backoff)
 
-    def _send(self, url: str) -> Reply:
-        wait = self._free_at - time.monotonic()
+    def wait_until_free(self, at_least: float = 0.0) -> None:
+        """Pause until the next request may be sent."""
+        wait = max(self._free_at - time.monotonic(), at_least)
         if wait > 0:
             self.sleep(wait)
-        self._free_at = time.monotonic() + self.interval
+
+    def _send(self, url: str) -> Reply:
+        next_turn = time.monotonic() + self.interval
         try:
-            return self.transport(url, self.timeout)
+            reply = self.transport(url, self.timeout)
         except (OSError, ValueError, http.client.HTTPException):
-            return Reply(None, None)
+            reply = Reply(None, None)
+        self._free_at = max(next_turn, time.monotonic() + reply.retry_after)
+        return reply

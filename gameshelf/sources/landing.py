@@ -1,6 +1,6 @@
 """A log in which raw responses are landed before anything is made of them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gameshelf.schemas import Columns, ddl
@@ -19,6 +19,7 @@ class ResponseLog:
         self._spark = spark
         self._path = path
         self._columns = columns
+        self._last_id: int | None = None
 
     def read(self) -> DataFrame:
         """All responses landed so far."""
@@ -27,8 +28,11 @@ class ResponseLog:
         return self._spark.read.schema(ddl(self._columns)).parquet(self._path)
 
     def land(self, answered: DataFrame) -> None:
-        """Add responses, each under a new ``response_id``."""
-        (last_id,) = self.read().agg(F.max("response_id")).first()
-        response_id = F.monotonically_increasing_id() + (last_id or 0) + 1
+        """Add responses, each under a new ``response_id``. Only the first call reads the log."""
+        if self._last_id is None:
+            self._last_id = self.read().agg(F.max("response_id")).first()[0] or 0
+        response_id = F.monotonically_increasing_id() + self._last_id + 1
         rows = answered.withColumn("response_id", response_id).select(*self._columns)
-        rows.write.mode("append").parquet(self._path)
+        written = Observation()
+        rows.observe(written, F.expr("max(response_id) last")).write.parquet(self._path, "append")
+        self._last_id = written.get["last"] or self._last_id

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import islice
 from typing import Protocol
 
 import pandas as pd
@@ -14,7 +15,7 @@ from gameshelf.operators.listing import LAST_PAGE
 from gameshelf.operators.ordering import with_row_number
 from gameshelf.operators.picking import keep_last
 from gameshelf.schemas import RESPONSE_ORDER
-from gameshelf.scratch import stage
+from gameshelf.scratch import output_folder, stage
 from gameshelf.sources import http_client
 
 # Tasks carry the client's code with them, so executors needn't have this package installed.
@@ -30,8 +31,8 @@ class Service(Protocol):
     def answer(self, requests: DataFrame) -> Iterator[DataFrame]:
         """``requests``, which have a ``url``, with ``status``, ``body`` and ``fetched_at``.
 
-        Status and body are null where no answer came. The rows come in portions, each of which
-        is to be landed before it is used, because evaluating it twice may ask twice.
+        There is a row for every attempt, with null status and body where no answer came. The
+        rows come in portions, each of which is to be landed before the next is taken.
         """
 
 
@@ -51,14 +52,29 @@ class RecordedService:
         yield answered.withColumn("fetched_at", F.current_timestamp())
 
 
+@dataclass(frozen=True)
+class RecordedPages(RecordedService):
+    """A recording of listings, in which a run asks no further than its first unrecorded page."""
+
+    key: Sequence[str] = ("run_id", "page")
+
+    def answer(self, requests: DataFrame) -> Iterator[DataFrame]:
+        """Replay all pages in one wave. Where they end is known without reading a body."""
+        unrecorded = requests.join(self.responses.select(*self.key), list(self.key), "left_anti")
+        ends = unrecorded.groupBy("run_id").agg(F.min("page").alias("end"))
+        made = requests.join(ends, "run_id", "left").where("end IS NULL OR page <= end")
+        return super().answer(made.drop("end"))
+
+
 @dataclass
 class LiveService:
     """Sends requests from ``connections`` tasks, which share ``requests_per_second``.
 
     A portion takes about ``portion_seconds``, which is all the work that a stop can lose.
 
-    The quota ``requests_left`` doesn't count retries, and goes to requests in the order of their
-    columns. The others get no row at all, and so remain to be made by a later job.
+    Every attempt is charged to the quota ``requests_left``, which goes to requests in the order of
+    their columns. The others get no row at all, and so remain to be made by a later job. Only a
+    task that is lost and run again can send more than the quota.
     """
 
     client: http_client.HttpClient
@@ -69,30 +85,51 @@ class LiveService:
     portion_seconds: float = 600.0
 
     def answer(self, requests: DataFrame) -> Iterator[DataFrame]:
-        """Ask the service."""
-        requests = stage(requests)
-        count = requests.count()
-        if self.requests_left is not None:
-            if count > self.requests_left:
-                count = self.requests_left
-                numbered = with_row_number(requests, "turn", requests.columns)
-                requests = stage(numbered.where(F.col("turn") <= count).drop("turn"))
-            self.requests_left -= count
-        portions = math.ceil(count / (self.requests_per_second * self.portion_seconds))
-        for portion in range(portions):
-            yield self._ask(requests.where(F.pmod(F.xxhash64("url"), portions) == portion))
+        """Ask the service. Requests are filed by portion once, so each portion reads its own."""
+        if self.requests_left == 0:
+            return
+        requests, spark = stage(requests), requests.sparkSession
+        count = min(requests.count(), self.requests_left or math.inf)
+        if not count:
+            return
+        size = math.ceil(self.requests_per_second * self.portion_seconds)
+        queue = output_folder(spark)
+        numbered = with_row_number(requests, "turn", requests.columns).where(F.col("turn") <= count)
+        places = {"portion": f"(turn - 1) div {size}", "turn": f"(turn - 1) % {size}"}
+        filed = numbered.withColumns({name: F.expr(place) for name, place in places.items()})
+        filed.write.partitionBy("portion").parquet(queue)
+        for portion in range(math.ceil(count / size)):
+            waiting = spark.read.schema(numbered.schema).parquet(f"{queue}/portion={portion}")
+            answered = stage(self._ask(waiting).drop("turn"))
+            if self.requests_left is not None:
+                self.requests_left -= answered.count()
+            yield answered
+            if self.requests_left == 0:
+                return
 
     def _ask(self, requests: DataFrame) -> DataFrame:
+        """Deal both the requests and the quota to the connections in turn."""
         client = replace(self.client, interval=self.connections / self.requests_per_second)
-
-        def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                replies = [(client.get(url), pd.Timestamp.now("UTC")) for url in batch["url"]]
-                yield batch.assign(
-                    status=pd.array([reply.status for reply, _ in replies], "Int32"),
-                    body=[reply.body for reply, _ in replies],
-                    fetched_at=[instant for _, instant in replies],
-                )
+        connections, quota = self.connections, self.requests_left
+
+        def send(own: pd.DataFrame) -> pd.DataFrame:
+            own = own.sort_values("turn").drop(columns="connection")
+            allowance = quota and len(range(own["turn"].iloc[0], quota, connections))
+            attempts = (
+                (row, reply.status, reply.body, pd.Timestamp.now("UTC"))
+                for row, url in enumerate(own["url"])
+                for reply in client.tries(url)
+            )
+            rows, statuses, bodies, instants = map(list, zip(*islice(attempts, allowance)))
+            # The next portion has new clients, which wouldn't know of a wait that is still due.
+            client.wait_until_free()
+            statuses = pd.array(statuses, "Int32")
+            return own.iloc[rows].assign(status=statuses, body=bodies, fetched_at=instants)
 
         schema = f"{requests.schema.toDDL()}, status INT, body STRING, fetched_at TIMESTAMP"
-        return requests.repartition(self.connections, *requests.columns).mapInPandas(send, schema)
+        dealt = requests.withColumn("connection", F.expr(f"int(turn % {connections})"))
+        return (
+            dealt.repartitionById(connections, "connection")
+            .groupBy("connection")
+            .applyInPandas(send, schema)
+        )

@@ -1,8 +1,10 @@
 """Fetching. No test opens a connection: answers come from tables or from a stand-in transport."""
 
 import json
+from email.utils import formatdate
 from io import BytesIO
 from pathlib import Path
+from time import time
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 from urllib.response import addinfourl
@@ -10,8 +12,10 @@ from urllib.response import addinfourl
 import pytest
 
 from gameshelf.plans.harvesting import fetch
+from gameshelf.plans.harvesting.details import retry_outcomes
 from gameshelf.plans.harvesting.harvest import harvest_wide
 from gameshelf.sources.http_client import HttpClient, Reply, http_get
+from gameshelf.sources.landing import ResponseLog
 from gameshelf.sources.service import LiveService
 from tests.helpers import SECTION, add_file, detail, listing, page, rows_of, run, write_tables
 
@@ -39,8 +43,9 @@ class Script:
 def test_the_key_is_sent_but_not_kept():
     script = Script(Reply(200, "next: ?key=test+key%2F123, or test key/123"), Reply(200, ""))
     client = script.client(timeout=3)
-    assert client.get("https://x.example/a?page=1").body == "next: ?key=REDACTED, or REDACTED"
-    client.get("https://x.example/a/7")
+    reply = next(client.tries("https://x.example/a?page=1"))
+    assert reply.body == "next: ?key=REDACTED, or REDACTED"
+    next(client.tries("https://x.example/a/7"))
     assert script.requests == [
         ("https://x.example/a?page=1&key=test+key%2F123", 3),
         ("https://x.example/a/7?key=test+key%2F123", 3),
@@ -50,8 +55,16 @@ def test_the_key_is_sent_but_not_kept():
 
 def test_passing_failures_are_retried_with_growing_pauses():
     script = Script(TimeoutError(), Reply(503, ""), Reply(429, "", 30), Reply(200, "{}"))
-    assert script.client().get("https://x.example/").status == 200
-    assert script.pauses == [1, 2, 30]
+    replies = script.client().tries("https://x.example/")
+    assert [reply.status for reply in replies] == [None, 503, 429, 200]
+    assert script.pauses == [1, 2, pytest.approx(30, abs=1)]
+
+
+def test_a_long_wait_is_kept_in_full_even_before_another_address():
+    script = Script(Reply(429, "", 3600), Reply(429, "", 900), Reply(200, "{}"))
+    client = script.client(attempts=2)
+    assert len([*client.tries("https://x.example/1"), *client.tries("https://x.example/2")]) == 3
+    assert script.pauses == pytest.approx([3600, 900], abs=1)
 
 
 @pytest.mark.parametrize(
@@ -60,15 +73,15 @@ def test_passing_failures_are_retried_with_growing_pauses():
 )
 def test_lasting_failures_are_returned(replies, final):
     script = Script(*replies)
-    assert script.client(attempts=2).get("https://x.example/") == final
+    assert list(script.client(attempts=2).tries("https://x.example/"))[-1] == final
     assert not script.replies
 
 
 def test_requests_keep_their_distance():
     script = Script(Reply(200, ""), Reply(200, ""))
     client = script.client(interval=600)
-    client.get("https://x.example/1")
-    client.get("https://x.example/2")
+    next(client.tries("https://x.example/1"))
+    next(client.tries("https://x.example/2"))
     assert script.pauses == [pytest.approx(600, abs=30)]
 
 
@@ -76,15 +89,18 @@ def test_statuses_bodies_and_waits_are_read_from_http_responses(monkeypatch):
     def open_url(url, timeout):
         if url.endswith("busy"):
             raise HTTPError(url, 429, "", {"Retry-After": "7"}, BytesIO(b"later"))
+        if url.endswith("closed"):
+            raise HTTPError(url, 503, "", {"Retry-After": formatdate(time() + 600)}, BytesIO())
         return addinfourl(BytesIO("é".encode()), {}, url, 200)
 
     monkeypatch.setattr("urllib.request.urlopen", open_url)
     assert http_get("https://x.example/", 1) == Reply(200, "é")
     assert http_get("https://x.example/busy", 1) == Reply(429, "later", 7)
+    assert http_get("https://x.example/closed", 1).retry_after == pytest.approx(600, abs=5)
 
 
 def test_only_http_addresses_are_requested():
-    assert HttpClient(ACCESS_KEY, attempts=1).get(f"file://{__file__}#") == Reply(None, None)
+    assert next(HttpClient(ACCESS_KEY).tries(f"file://{__file__}#")) == Reply(None, None)
 
 
 def test_a_restart_requests_only_missing_pages(spark, tmp_path, out_dir):
@@ -196,6 +212,58 @@ def test_without_a_key_nothing_is_sent(spark, tmp_path, out_dir, monkeypatch):
     monkeypatch.delenv(fetch.ACCESS_KEY_VARIABLE, raising=False)
     data_dir = write_tables(tmp_path, harvest_runs=[run(1, first_page=4)])
     assert rows_of(fetch.harvest_live_service(spark, data_dir, out_dir)) == [
-        (1, "missing", 0, 0, 0, f"{SECTION}games?page=4&page_size=20")
+        (1, "not_requested", 0, 0, 0, f"{SECTION}games?page=4&page_size=20")
     ]
     assert not Path(out_dir).exists()
+
+
+def test_every_attempt_is_landed_and_charged_to_the_quota(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path / "data", harvest_runs=[run(1), run(2), run(3)])
+    request_log = tmp_path / "requests.txt"
+
+    def throttle(url, timeout):
+        with open(request_log, "a") as log:
+            log.write("sent\n")
+        return Reply(429, "")
+
+    fetch.harvest_live_service(
+        spark, data_dir, out_dir, HttpClient(ACCESS_KEY, backoff=0, transport=throttle), 1000, 2, 5
+    )
+    landed = spark.read.parquet(f"{out_dir}/page_responses.parquet")
+    assert len(request_log.read_text().split()) == landed.where("status = 429").count() == 5
+
+
+def test_a_retry_shows_in_the_landed_log(spark, tmp_path, out_dir):
+    data_dir = write_tables(
+        tmp_path, harvest_runs=[run(1)], page_responses=[page(1, 1, listing(7))]
+    )
+    replies = [Reply(429, ""), Reply(200, "{}")]
+    client = HttpClient(ACCESS_KEY, backoff=0, transport=lambda url, timeout: replies.pop(0))
+    fetched = fetch.fetch_game_details(spark, data_dir, out_dir, LiveService(client, 1000))
+    assert rows_of(fetched, "request_id", "status") == [(7, 200)]
+    assert rows_of(
+        retry_outcomes(spark, out_dir), "failed_status", "retries", "succeeded"
+    ) == [(429, 1, 1)]
+
+
+def test_a_portion_reads_neither_other_requests_nor_the_log(spark, out_dir, monkeypatch):
+    client = HttpClient(ACCESS_KEY, transport=lambda url, timeout: Reply(200, "{}"))
+    service = LiveService(client, requests_per_second=1000, connections=2, portion_seconds=0.01)
+    log = ResponseLog(spark, out_dir, {"response_id": "BIGINT", "url": "STRING"})
+    ask, rows_in_files = service._ask, []
+
+    def watch(requests):
+        rows_in_files.append(spark.read.parquet(*requests.inputFiles()).count())
+        return ask(requests)
+
+    monkeypatch.setattr(service, "_ask", watch)
+    for answered in service.answer(spark.range(25).selectExpr(f"'{SECTION}' || id AS url")):
+        log.land(answered)
+        monkeypatch.setattr(log, "read", None)
+    assert rows_in_files == [10, 10, 5]
+    assert spark.read.parquet(out_dir).select("response_id").distinct().count() == 25
+
+
+def test_replaying_pages_lands_few_more_than_the_runs_reach(spark, sample_dir, out_dir):
+    reached = fetch.fetch_listing_pages(spark, sample_dir, out_dir).count()
+    assert reached <= spark.read.parquet(f"{out_dir}/page_responses.parquet").count() <= 2 * reached
