@@ -66,16 +66,16 @@ def retry_queue(responses: DataFrame) -> DataFrame:
 
 
 def retry_success(responses: DataFrame) -> DataFrame:
-    """How often the attempt after a failed one got status 200, by that failure and the wait."""
-    attempts = checkpoint(responses.drop("body").distinct())
+    """How often the attempt after a failed one brought the record, by that failure and the wait."""
+    attempts = checkpoint(read_details(responses, []).drop("body", "detail").distinct())
     wait = "unix_micros(fetched_at) - unix_micros(before.fetched_at)"
     reached = f"array_max(filter(array{RETRY_WAITS}, seconds -> seconds * 1000000L <= {wait}))"
     return (
         Ordered.by(attempts, RESPONSE_ORDER, within=["run_id", "request_id"])
-        .previous("before", "status", "fetched_at")
-        .rows.where("before IS NOT NULL AND NOT before.status <=> 200")
+        .previous("before", "status", "failure", "fetched_at")
+        .rows.where("before.failure IS NOT NULL")
         .groupBy(F.col("before.status").alias("failed_status"), F.expr(f"{reached} AS min_wait"))
-        .agg(F.count("*").alias("retries"), F.expr(f"count_if({STATUS_IS_OK}) AS succeeded"))
+        .agg(F.count("*").alias("retries"), F.expr("count_if(failure IS NULL) AS succeeded"))
         .withColumn("success_rate", F.expr("succeeded / retries"))
     )
 

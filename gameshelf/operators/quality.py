@@ -1,5 +1,7 @@
 """Checks of the stored catalog, which the load fills without checking anything."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +14,9 @@ from gameshelf.functions.catalog import (
 from gameshelf.operators.graphs import connected_components
 from gameshelf.operators.joins import join_back
 
-# What one cell of a spreadsheet can hold.
-CELL_CHARACTERS = 32_767
-CELL_INTEGER = 10**15 - 1
+# What one cell of a spreadsheet can hold: UTF-16 code units of text, and digits of a number.
+CELL_UNITS = 32_767
+CELL_DIGITS = 15
 
 _DIGEST_LENGTH = 64
 
@@ -75,19 +77,32 @@ def violations(games: DataFrame) -> DataFrame:
 
 
 def sheet_hazards(table: DataFrame) -> DataFrame:
-    """One row for each ``id``, column and way in which a spreadsheet would damage the value."""
+    """One row for each ``id``, column and way in which a spreadsheet would damage the value.
+
+    A CSV file has no types, so a text that spells a number is treated as one.
+    """
+
+    def as_text(cell: Column) -> dict[str, Column]:
+        is_number = cell.rlike(r"^[-+]?([0-9]++\.?[0-9]*+|\.[0-9]+)([eE][-+]?[0-9]+)?\z")
+        digits = F.btrim(F.regexp_replace(cell, r"[eE].*|[-+.]", ""), F.lit("0"))
+        return {
+            "cut_off": F.length(F.encode(cell, "UTF-16BE")) > 2 * CELL_UNITS,
+            "formula": cell.rlike("^[-=+@]") & ~is_number,
+            "control_character": cell.rlike(r"[\x00-\x1f](?<![\t\n\r])"),
+            "rounded": is_number & (F.length(digits) > CELL_DIGITS),
+            "leading_zeros": is_number & cell.rlike("^[-+]?0[0-9]"),
+        }
+
     hazards = {
-        "string": {
-            "cut_off": f"length({{}}) > {CELL_CHARACTERS}",
-            "formula": "{} RLIKE '^[-=+@]'",
-            "control_character": r"{} RLIKE r'[\x00-\x1f](?<![\t\n\r])'",
-        },
-        "bigint": {"rounded": f"{{}} NOT BETWEEN -{CELL_INTEGER} AND {CELL_INTEGER}"},
+        "string": as_text,
+        "bigint": lambda cell: {"rounded": as_text(cell.cast("string"))["rounded"]},
+        "double": lambda cell: {"not_a_number": ~(F.abs(cell) < math.inf)},
     }
     found = (
-        F.expr(f"if({test.format(name)}, struct('{name}' column_name, '{hazard}' hazard), NULL)")
+        F.when(applies, F.struct(F.lit(name).alias("column_name"), F.lit(hazard).alias("hazard")))
         for name, kind in table.dtypes
-        for hazard, test in hazards.get(kind, {}).items()
+        if kind in hazards
+        for hazard, applies in hazards[kind](F.col(name)).items()
     )
     return table.select("id", F.inline(F.array(*found))).dropna(subset="hazard")
 

@@ -1,15 +1,23 @@
 WITH texts AS (
-    UNPIVOT (SELECT * EXCLUDE (rating, metacritic, playtime) FROM games)
-    ON COLUMNS(* EXCLUDE (id)) INTO NAME column_name VALUE cell
-), integers AS (
-    UNPIVOT (SELECT id AS game_id, id, metacritic, playtime FROM games)
-    ON id, metacritic, playtime INTO NAME column_name VALUE cell
+    UNPIVOT (SELECT id AS game_id, COLUMNS(* EXCLUDE (rating))::VARCHAR FROM games)
+    ON COLUMNS(* EXCLUDE (game_id)) INTO NAME column_name VALUE cell
+), cells AS (
+    SELECT game_id AS id, column_name, cell,
+        regexp_full_match(cell, '[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?') AS is_number
+    FROM texts
 )
-SELECT id, column_name, 'cut_off' AS hazard FROM texts WHERE length(cell) > 32767
+SELECT id, column_name, 'cut_off' AS hazard FROM cells
+WHERE length(regexp_replace(cell, '[\x{10000}-\x{10FFFF}]', 'xx', 'g')) > 32767
 UNION ALL
-SELECT id, column_name, 'formula' FROM texts WHERE left(cell, 1) IN ('=', '+', '-', '@')
+SELECT id, column_name, 'formula' FROM cells
+WHERE left(cell, 1) IN ('=', '+', '-', '@') AND NOT is_number
 UNION ALL
-SELECT id, column_name, 'control_character' FROM texts
+SELECT id, column_name, 'control_character' FROM cells
 WHERE regexp_matches(cell, '[\x00-\x08\x0b\x0c\x0e-\x1f]')
 UNION ALL
-SELECT game_id, column_name, 'rounded' FROM integers WHERE length(ltrim(cell::VARCHAR, '-')) > 15
+SELECT id, column_name, 'rounded' FROM cells
+WHERE is_number AND regexp_matches(replace(cell, '.', ''), '^[-+]?0*[1-9]\d{14,}[1-9]')
+UNION ALL
+SELECT id, column_name, 'leading_zeros' FROM cells WHERE is_number AND regexp_matches(cell, '^[-+]?0\d')
+UNION ALL
+SELECT id, 'rating', 'not_a_number' FROM games WHERE NOT isfinite(rating)

@@ -21,8 +21,9 @@ def detail_retry_queue(spark: SparkSession, data_dir: str, out_dir: str | None =
 def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which failures are worth retrying and how long to wait, to tune the fetching client.
 
-    A retry is the next response for the same game in the same run after a status other than 200.
-    Retries are counted per failed status and per ``min_wait``, a class of waiting times in seconds.
+    A retry is the next response for the same game in the same run after one without a record,
+    so a ``failed_status`` of 200 stands for an unreadable body. Retries are counted per failed
+    status and per ``min_wait``, a class of waiting times in seconds.
     """
     return detail_log.retry_success(read_table(spark, data_dir, "detail_responses"))
 
