@@ -1,65 +1,73 @@
 """A Parquet table that jobs can add to and update without ever exposing half a change."""
 
+import json
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+import uuid
+from bisect import bisect_left
+from collections.abc import Collection, Sequence
 from functools import reduce
 from itertools import takewhile
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gameshelf.schemas import Columns, ddl
 from gameshelf.sources import folders
 from gameshelf.sources.tables import empty_table
 
-# After this many changes that readers must merge, the table is written anew.
-MAX_UNMERGED_CHANGES = 32
+# A reader never meets more changes than this.
+MAX_LIVE_CHANGES = 16
 
-_CHANGE_NAME = re.compile(r"(\d+)-(replace|append|upsert)(?:-(\w+))?")
 
-
-@dataclass(frozen=True)
-class _Change:
-    number: int
+class _Change(NamedTuple):
     kind: str
-    label: str | None
-    path: str
+    folder: str
+    size: int
+    parts: list[int] | None
 
 
 class StoredTable:
-    """A folder in which every change is a numbered Parquet folder of its own.
+    """A folder in which every change is a Parquet folder of its own.
 
-    A change counts once Spark has marked its folder as finished, and no file is ever rewritten.
-    So a job that stops midway leaves the earlier table readable, a DataFrame keeps showing the
-    table as it was when read, and a change costs what it holds, not what the table holds.
+    A change counts once a numbered file in ``_versions`` lists it, and no file is ever rewritten.
+    So a job that stops midway leaves the earlier table readable, and a DataFrame keeps showing the
+    table as it was when read. When changes pile up the newest are merged, but an older one only
+    once as much has come after it. So a change costs about what it holds, not what the table does.
 
     A change with a ``label`` is made only once, which lets a restarted job repeat its last step.
-    Columns that written rows lack are null. One job at a time may write.
+    ``part`` is an integer that follows from a row's key and files the row in a subfolder, so that
+    readers can ask for some parts alone. Columns that written rows lack are null. One job at a
+    time may write.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: Columns, key: Sequence[str] = ()):
-        self._spark = spark
-        self._path = path
-        self._columns = columns
-        self._key = list(key)
-        names = map(_CHANGE_NAME.fullmatch, folders.list_names(spark, path))
-        begun = [_Change(int(m[1]), m[2], m[3], f"{path}/{m[0]}") for m in names if m]
-        self._last_number = max((change.number for change in begun), default=0)
-        self._changes = [change for change in begun if folders.is_finished(spark, change.path)]
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Columns,
+        key: Sequence[str] = (),
+        part: Column | None = None,
+    ):
+        self._spark, self._path, self._columns = spark, path, columns
+        self._key, self._part = list(key), part
+        self._version = self._latest_version()
+        listed = self._load(f"_versions/{self._version}") if self._version else {}
+        self._live = [_Change(*change) for change in listed.get("changes", [])]
+        self._last_label = listed.get("label")
 
     def exists(self) -> bool:
         """Whether anything was ever written, be it without rows."""
-        return bool(self._changes)
+        return bool(self._live)
 
     def has(self, label: str) -> bool:
         """Whether the change with this label has been made."""
-        return any(change.label == label for change in self._changes)
+        return label == self._last_label or self._holds(f"_labels/{label}")
 
     def create(self, rows: DataFrame | None = None) -> "StoredTable":
         """Start the table with ``rows``, or empty. A table that exists is left alone."""
         if not self.exists():
-            self._write("replace", self._scan([]) if rows is None else rows, None)
+            self._write("append", self.read() if rows is None else rows, None)
         return self
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
@@ -68,64 +76,107 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Put ``rows`` in place of all stored rows with their keys, and return them as written."""
-        written = self._write("upsert", rows, label)
-        if len(self._live_changes()[1]) >= MAX_UNMERGED_CHANGES:
-            self.compact()
-        return written
-
-    def compact(self) -> None:
-        """Write the table anew as one change, so that readers have nothing to merge."""
-        self._write("replace", self.read(), None)
-
-    def read(self) -> DataFrame:
-        """The table's rows."""
-        settled, unmerged = self._live_changes()
-        if not unmerged:
-            return self._scan(settled)
-        newest = self._newest(unmerged)
-        if not settled:
-            return newest
-        changed_keys = self._scan(unmerged).select(*self._key)
-        kept = self._scan(settled).join(changed_keys, self._key, "left_anti")
-        return newest.unionByName(kept)
-
-    def _live_changes(self) -> tuple[list[_Change], list[_Change]]:
-        """The changes since the last full write, split at the first upsert."""
-        starts = [i for i, change in enumerate(self._changes) if change.kind == "replace"]
-        live = self._changes[max(starts, default=0) :]
-        settled = list(takewhile(lambda change: change.kind != "upsert", live))
-        return settled, live[len(settled) :]
-
-    def _newest(self, changes: list[_Change]) -> DataFrame:
+        return self._write("upsert", rows, label)
+
+    def remove(self, rows: DataFrame) -> None:
+        """Take out the stored rows that have the keys of ``rows``."""
+        self._write("upsert", rows.select(*self._key, F.lit(True).alias("_removed")), None)
+
+    def compact(self, start: int = 0) -> None:
+        """Merge the live changes from ``start`` on, by default all, into one."""
+        merged = self._live[start:]
+        if start and any(change.kind == "upsert" for change in merged):
+            change = self._save("upsert", self._newest(merged, None))
+        else:
+            change = self._save("append", self._resolve(merged, None).hint("rebalance"))
+        self._commit([*self._live[:start], change], None)
+
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The table's rows, or only those in some ``parts``."""
+        return self._resolve(self._live, parts)
+
+    def _resolve(self, changes: list[_Change], parts: Collection[int] | None) -> DataFrame:
+        settled = list(takewhile(lambda change: change.kind != "upsert", changes))
+        rows, later = self._scan(settled, parts), changes[len(settled) :]
+        if later:
+            kept = rows.join(self._scan(later, parts).select(*self._key), self._key, "left_anti")
+            rows = self._newest(later, parts).where("_removed IS NULL").unionByName(kept)
+        return rows.select(*self._columns)
+
+    def _newest(self, changes: list[_Change], parts: Collection[int] | None) -> DataFrame:
         """For each key, its rows in the last change that has it."""
         if len(changes) == 1:
-            return self._scan(changes)
-        numbered = (self._scan([c]).withColumn("_change", F.lit(c.number)) for c in changes)
-        age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc("_change")))
-        stacked = reduce(DataFrame.unionByName, numbered)
-        return stacked.withColumn("_age", age).where("_age = 1").select(*self._columns)
-
-    def _scan(self, changes: list[_Change]) -> DataFrame:
-        if not changes:
-            return empty_table(self._spark, self._columns)
-        return self._spark.read.schema(ddl(self._columns)).parquet(*(c.path for c in changes))
+            return self._scan(changes, parts)
+        scans = (self._scan([c], parts).withColumn("_nth", F.lit(n)) for n, c in enumerate(changes))
+        age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc("_nth")))
+        stacked = reduce(DataFrame.unionByName, scans)
+        return stacked.withColumn("_age", age).where("_age = 1").drop("_nth", "_age")
+
+    def _scan(self, changes: list[_Change], parts: Collection[int] | None) -> DataFrame:
+        paths = [f"{self._path}/{change.folder}" for change in changes if change.parts is None]
+        for change in changes:
+            wanted = (part for part in change.parts or () if parts is None or part in parts)
+            paths += [f"{self._path}/{change.folder}/part={part}" for part in wanted]
+        columns = self._columns | {"_removed": "BOOLEAN"}
+        if not paths:
+            return empty_table(self._spark, columns)
+        return self._spark.read.schema(ddl(columns)).parquet(*paths)
 
     def _write(self, kind: str, rows: DataFrame, label: str | None) -> DataFrame:
-        if label and self.has(label):
-            return self._scan([change for change in self._changes if change.label == label])
-        self._last_number += 1
-        name = "-".join(filter(None, [f"{self._last_number:010d}", kind, label]))
-        if not _CHANGE_NAME.fullmatch(name):
+        if label and not re.fullmatch(r"\w+", label):
             raise ValueError(f"a label may hold only letters, digits and underscores: {label!r}")
-        change = _Change(self._last_number, kind, label, f"{self._path}/{name}")
-        folders.marking_writer(self._conform(rows)).parquet(change.path)
-        self._changes.append(change)
-        return self._scan([change])
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        given = set(rows.columns)
+        if label and self.has(label):
+            self._file_last_label()
+            change = _Change(*self._load(f"_labels/{label}"))
+        else:
+            if len(self._live) >= MAX_LIVE_CHANGES:
+                sizes = [change.size for change in self._live]
+                outweighed = [n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])]
+                self.compact(min([*outweighed, len(sizes) - 2]))
+            change = self._save(kind, rows)
+            self._commit([*self._live, change], label)
+        return self._scan([change], None).select(*self._columns)
+
+    def _save(self, kind: str, rows: DataFrame) -> _Change:
+        folder, parts = f"{self._version + 1:010d}-{kind}-{uuid.uuid4().hex[:8]}", None
+        path, given = f"{self._path}/{folder}", set(rows.columns)
         values = (
-            f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}"
-            for name, kind in self._columns.items()
+            f"CAST({name if name in given else 'NULL'} AS {type_name}) AS {name}"
+            for name, type_name in self._columns.items()
         )
-        return rows.selectExpr(*values)
+        rows = rows.selectExpr(*values, *(given & {"_removed"}))
+        if self._part is None:
+            rows.write.parquet(path)
+        else:
+            filed = rows.withColumn("part", self._part).hint("rebalance", "part")
+            filed.write.partitionBy("part").parquet(path)
+            names = (name.partition("part=") for name in folders.list_names(self._spark, path))
+            parts = [int(number) for _, found, number in names if found]
+        return _Change(kind, folder, folders.size_of(self._spark, path), parts)
+
+    def _commit(self, live: list[_Change], label: str | None) -> None:
+        self._file_last_label()
+        self._publish(f"_versions/{self._version + 1}", {"changes": live, "label": label})
+        self._version, self._live, self._last_label = self._version + 1, live, label
+
+    def _file_last_label(self) -> None:
+        """A version names only its own label. Before the next, that gets a file to be found by."""
+        if self._last_label and not self._holds(f"_labels/{self._last_label}"):
+            self._publish(f"_labels/{self._last_label}", self._live[-1])
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so doubling and halving finds the last without a listing."""
+        beyond = 1
+        while self._holds(f"_versions/{beyond}"):
+            beyond *= 2
+        known, unknown = beyond // 2, range(beyond // 2 + 1, beyond)
+        return known + bisect_left(unknown, True, key=lambda n: not self._holds(f"_versions/{n}"))
+
+    def _holds(self, name: str) -> bool:
+        return folders.exists(self._spark, f"{self._path}/{name}.json")
+
+    def _load(self, name: str):
+        return json.loads(folders.read_text(self._spark, f"{self._path}/{name}.json"))
+
+    def _publish(self, name: str, content) -> None:
+        folders.publish_text(self._spark, f"{self._path}/{name}.json", json.dumps(content))

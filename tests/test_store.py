@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gameshelf import scratch
-from gameshelf.sources import store
+from gameshelf.sources import folders, store
 from gameshelf.sources.store import StoredTable
 from tests.helpers import rows_of
 
@@ -64,13 +64,38 @@ def test_files_of_an_unfinished_change_are_not_read(open_table, frame, out_dir):
     assert rows_of(open_table().read()) == [(1, "a"), (3, "c")]
 
 
-def test_many_upserts_are_merged(open_table, frame, monkeypatch):
-    monkeypatch.setattr(store, "MAX_UNMERGED_CHANGES", 3)
-    for number in range(3):
-        open_table().upsert(frame((0, str(number)), (number + 1, "new")))
+def test_small_changes_are_merged_without_rewriting_the_rest(spark, open_table, frame, monkeypatch):
+    monkeypatch.setattr(store, "MAX_LIVE_CHANGES", 3)
+    many = spark.range(-2, 20_000).selectExpr("id", "md5(string(id)) AS name")
+    first_files = set(open_table().create(many).read().inputFiles())
+    open_table().remove(frame((-1, None)))
+    for number in range(4):
+        open_table().upsert(frame((-2, str(number)), (-3 - number, "new")))
     rows = open_table().read()
-    assert rows_of(rows) == [(0, "2"), (1, "new"), (2, "new"), (3, "new")]
-    assert len({Path(file).parent for file in rows.inputFiles()}) == 1
+    assert rows_of(rows.where("id < 0")) == [*((n, "new") for n in range(-6, -2)), (-2, "3")]
+    assert first_files < set(rows.inputFiles())
+    assert len({Path(file).parent for file in rows.inputFiles()}) <= 3
+
+
+def test_a_long_history_is_neither_listed_nor_read(spark, open_table, monkeypatch):
+    table = open_table()
+    for number in range(200):
+        table.append(spark.range(number, number + 1, numPartitions=1), f"batch_{number}")
+    locate = Mock(wraps=folders._locate)
+    monkeypatch.setattr(folders, "_locate", locate)
+    table = open_table()
+    assert locate.call_count < 20
+    assert rows_of(table.append(spark.range(9), "batch_3"), "id") == [(3,)]
+    assert rows_of(table.read(), "id") == [(number,) for number in range(200)]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= store.MAX_LIVE_CHANGES
+
+
+def test_a_second_writer_is_refused(open_table, frame):
+    one, other = open_table(), open_table()
+    one.append(frame((1, "a")))
+    with pytest.raises(FileExistsError):
+        other.append(frame((2, "b")))
+    assert rows_of(open_table().read()) == [(1, "a")]
 
 
 def test_a_cluster_must_name_a_shared_scratch_folder():
