@@ -45,8 +45,10 @@ def remove_spans(docs: DataFrame, spans: DataFrame, report: bool) -> DataFrame:
     """
     rows = wrap(docs, doc_id=F.col("doc_id").cast("bigint"), version=text_version())
     cut = chunk_function(_cut, "text STRING, n_words BIGINT")
+    # The spans grow with the corpus, so they are never broadcast. Hashing them spares the texts
+    # from being sorted.
     result = (
-        rows.join(settle(_per_text(spans)), _TEXT, "left")
+        rows.join(settle(_per_text(spans)).hint("shuffle_hash"), _TEXT, "left")
         .withColumn("removed", F.coalesce("removed", F.array()))
         .withColumn("cut", cut(whole_text("document.text"), "removed"))
     )
