@@ -128,11 +128,12 @@ class _Search:
         for first in range(0, len(stretches), _STRETCHES_AT_ONCE):
             part = stretches[first : first + _STRETCHES_AT_ONCE]
             coded = words.spell(part["from"].to_numpy(), part["to"].to_numpy()).dictionary_encode()
-            is_copy = self._is_copy(part, coded.indices.to_numpy())
+            kinds = coded.indices.to_numpy()
+            if not self.within_documents:
+                part, kinds = _fold_loops(part, kinds)
+            is_copy = self._is_copy(part, kinds)
             packed = pa.array([pack(text) for text in coded.dictionary.to_pylist()], pa.binary())
-            yield _columns(part.filter(~is_copy)) | {
-                "packed": packed.take(coded.indices.filter(~is_copy))
-            }
+            yield _columns(part.filter(~is_copy)) | {"packed": packed.take(kinds[~is_copy])}
             settled = merge_spans(_columns(part.filter(is_copy)))
             nothing = pa.nulls(len(settled["start"]))
             anywhere = mix(mix(settled["doc_id"]) + mix(settled["start"])).view(np.int64)
@@ -193,9 +194,20 @@ class _Search:
         found, offsets = self.matcher(stretches, self.width)
         counts = np.bincount(found, minlength=len(firsts))
         offsets = offsets[np.argsort(found)][ranges(bounds_of(counts)[kinds], counts[kinds])]
-        windows = rows.select(["doc_id", "version", "start"]).take(owners_of(counts[kinds]))
-        starts = windows["start"].to_numpy() + offsets
-        return merge_spans(_columns(windows) | {"start": starts, "end": starts + self.width})
+        owners = owners_of(counts[kinds])
+        windows = rows.drop_columns("packed").take(owners)
+        words_behind = stretches.words.counts[kinds[owners]] - offsets - self.width
+        starts, ends = (windows[name].to_numpy() for name in ("start", "end"))
+        narrowed = {"start": starts + offsets, "end": ends - words_behind}
+        return merge_spans(_columns(windows) | narrowed)
+
+
+def _fold_loops(stretches: pa.RecordBatch, kinds: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Make one row of equal stretches that overlap, as they do where a text repeats a few words."""
+    opens = changes(kinds)
+    opens[1:] |= stretches["from"].to_numpy()[1:] >= stretches["to"].to_numpy()[:-1]
+    ends = stretches["end"].filter(np.roll(opens, -1))
+    return pa.record_batch(_columns(stretches.filter(opens)) | {"end": ends}), kinds[opens]
 
 
 def _columns(rows: pa.RecordBatch) -> dict[str, pa.Array]:
