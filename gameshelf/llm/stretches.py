@@ -65,8 +65,9 @@ def repeated_spans(
     texts = ids_and_texts(docs).where("doc_id IS NOT NULL")
     search = _Search(width, matcher, within_documents)
     crowded = docs.sparkSession.sparkContext.broadcast(_crowded(texts, width, bucket_limit))
+    # What a chunk sends depends on what is in it, so a task that is run again must cut the same.
     stretches = map_chunks(
-        texts.withColumn("version", text_version()),
+        texts.withColumn("version", text_version()).sortWithinPartitions("doc_id", "version"),
         lambda chunk: search.send(chunk, crowded.value),
         _TRAVELLING,
     )
