@@ -15,7 +15,7 @@ tasks of bounded size. No list, block or number of partners is ever capped.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ from gameshelf.llm.tasks import Columns, chunk_function, map_cogroups, settle
 from gameshelf.operators.graphs import connected_components
 from gameshelf.operators.joins import join_back
 from gameshelf.operators.picking import keep_first
+from gameshelf.scratch import new_workspace
 
 LOT_BYTES = 4 << 20
 BLOCK_BYTES = 2 << 20
@@ -100,18 +101,24 @@ def _with_representatives(screened: DataFrame) -> DataFrame:
 class _Join:
     similarity: Similarity
     block_bytes: int
+    workspace: str | None = None
 
     def components(self, screened: DataFrame) -> DataFrame:
         """Each ``doc_id`` that links lead to a smaller one, and the smallest as ``root``."""
+        with new_workspace(screened.sparkSession) as workspace:
+            edges = replace(self, workspace=workspace).edges(screened)
+            return connected_components(edges).withColumnRenamed("node", "doc_id")
+
+    def edges(self, screened: DataFrame) -> DataFrame:
+        """Pairs of ids that connect exactly what all links do."""
         suspects = _with_representatives(screened)
         parties = self.form_parties(self.compare_with_pivots(self.allocate(suspects)))
-        edges = (
+        return (
             self.verify(parties, self.spanning_links)
             .select("doc_id", "other_id")
             .union(parties.where("party.tight").select("doc_id", "party.pivot"))
             .union(suspects.select("doc_id", "representative"))
         )
-        return connected_components(edges).withColumnRenamed("node", "doc_id")
 
     def screen(self, docs: DataFrame) -> DataFrame:
         """One row per document, with its ``text`` only if it may have a partner."""
@@ -123,9 +130,9 @@ class _Join:
         """The distinct texts whose probes hit another, with their lists, probes and pivots."""
         index = SegmentIndex(self.similarity, with_neighbours=True)
         distinct = suspects.where("doc_id = representative AND crowd > copies")
-        texts = settle(distinct.select("doc_id", "text", "centrality"))
+        texts = self._settle(distinct.select("doc_id", "text", "centrality"))
         lot_bytes = LOT_BYTES // _NEIGHBOURHOOD_FACTOR
-        return settle(with_tallies(texts, index.count, index.allocate, ALLOCATED, lot_bytes))
+        return self._settle(with_tallies(texts, index.count, index.allocate, ALLOCATED, lot_bytes))
 
     def compare_with_pivots(self, sets: DataFrame) -> DataFrame:
         """Add ``tight``: whether a set links with its pivot."""
@@ -135,13 +142,14 @@ class _Join:
 
         pivots = sets.select(F.col("doc_id").alias("pivot"), F.col("text").alias("pivot_text"))
         tight = chunk_function(link, "BOOLEAN")("text", "pivot_text")
-        return settle(sets.join(pivots, "pivot", "left").select(*sets.columns, tight.alias("tight")))
+        compared = sets.join(pivots, "pivot", "left").select(*sets.columns, tight.alias("tight"))
+        return self._settle(compared)
 
     def form_parties(self, sets: DataFrame) -> DataFrame:
         """Add each set's ``party``, a struct that sorts by size, and its ``block`` there."""
         weight = F.octet_length("text") + self.block_bytes // BLOCK_TEXTS
         sizes = sets.groupBy("pivot", "tight").agg(F.sum(weight).alias("size"))
-        return settle(
+        return self._settle(
             join_back(sets, sizes, "pivot", "tight").select(
                 *("doc_id", "text", "lists", "probes"),
                 F.struct("size", "pivot", "tight").alias("party"),
@@ -154,7 +162,7 @@ class _Join:
         probed = sets.select(F.explode("probes").alias("list"), "party").distinct()
         block = F.struct("party", "block").alias("host")
         listed = sets.select(F.explode("lists").alias("list"), block).distinct()
-        visits = settle(
+        visits = self._settle(
             probed.join(listed, "list")
             .where("party < host.party OR party = host.party AND NOT party.tight")
             .select("party", "host")
@@ -193,5 +201,8 @@ class _Join:
             ends = ends[:, ends[0] != ends[1]]
         return {"doc_id": ids, "other_id": ids[roots], "jaccard": pa.nulls(len(ids))}
 
+    def _settle(self, rows: DataFrame) -> DataFrame:
+        return settle(rows, self.workspace)
+
     def _blocks(self, size: Column) -> Column:
         return F.ceil(size / self.block_bytes)

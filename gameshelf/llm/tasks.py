@@ -12,12 +12,13 @@ from pyspark.sql.types import DataType
 
 from gameshelf.llm.arrays import bounds_of, changes, to_numpy
 from gameshelf.scratch import stage
+from gameshelf.session import overriding
 from gameshelf.shipping import ship_package
 
 CHUNK_BYTES = 2 << 20
 ROW_BYTES = 128
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -102,22 +103,17 @@ def map_cogroups(
         return pa.table(_batch(kernel(_in_one_batch(one), _in_one_batch(other)), arrow_schema))
 
     # Spark can't tell the columns of the two sides apart if they stem from one table.
-    rows, others = (side.select([F.col(c).alias(c) for c in side.columns]) for side in (rows, others))
+    rows, others = (side.toDF(*side.columns) for side in (rows, others))
     return rows.groupBy(key).cogroup(others.groupBy(key)).applyInArrow(apply, schema)
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, workspace: str | None = None) -> DataFrame:
     """Stage ``rows``, and let Spark drop the shuffle files behind them at once.
 
     They would otherwise fill the executors' disks until the next full garbage collection.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        return stage(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+    with overriding(rows.sparkSession, _SHUFFLE_CLEANUP):
+        return stage(rows, workspace)
 
 
 def _prepare(schema: str) -> pa.Schema:
