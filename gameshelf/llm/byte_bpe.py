@@ -19,22 +19,31 @@ from gameshelf.llm.pair_merging import PairMerger
 from gameshelf.llm.piece_cache import PieceCache
 from gameshelf.llm.pretokens import split_pieces
 from gameshelf.llm.tasks import Columns, chunk_function
+from gameshelf.schemas import ddl
 
+ENCODED = {"n_tokens": "BIGINT", "ids": "BINARY", "offsets": "BINARY"}
 
-def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
+
+def encode_texts(docs: DataFrame, ranks_path: str, round_trip: bool = False) -> DataFrame:
     """Add ``n_tokens``, ``ids``, and ``offsets``: the byte of the text at which each token begins.
 
     ``ranks_path`` is a file of lines "base64 of a token, rank", and needs to exist only where the
     job is submitted. The ids are those that tiktoken gives with GPT-2's split pattern and without
     special tokens. Each row is encoded by itself; a null or empty text has no tokens.
+
+    ``round_trip`` also adds what ``decode_ids`` would, without a second worker for each task.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(_read_ranks(ranks_path))
-    encode = chunk_function(
-        lambda texts: encode_chunk(ranks.value, texts),
-        "n_tokens BIGINT, ids BINARY, offsets BINARY",
-    )
-    rows = wrap(docs, encoded=encode(whole_text()))
-    return unwrap(rows, **{name: rows["encoded"][name] for name in ("n_tokens", "ids", "offsets")})
+    added = ENCODED | ({"decoded": "BINARY"} if round_trip else {})
+
+    def encode(texts: pa.Array) -> Columns:
+        encoded = encode_chunk(ranks.value, texts)
+        if round_trip:
+            return encoded | {"decoded": decode_chunk(ranks.value, encoded["ids"])}
+        return encoded
+
+    rows = wrap(docs, encoded=chunk_function(encode, ddl(added))(whole_text()))
+    return unwrap(rows, **{name: rows["encoded"][name] for name in added})
 
 
 def decode_ids(rows: DataFrame, ranks_path: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gameshelf.llm import quality
-from gameshelf.llm.byte_bpe import decode_ids, encode_texts
+from gameshelf.llm.byte_bpe import encode_texts
 from gameshelf.llm.documents import read_documents
 from gameshelf.llm.fingerprints import fingerprint
 from gameshelf.llm.jaccard_join import near_duplicate_groups
@@ -110,8 +110,8 @@ def encode_documents(
 ) -> DataFrame:
     """Encode every document as byte-level tokens and decode it again, with a checksum of each."""
     ranks = _tokenizer_file(tokenizer_dir, "byte_bpe_50k.tiktoken")
-    encoded = encode_texts(read_documents(spark, data_dir).select("doc_id", "text"), ranks)
-    return decode_ids(encoded, ranks).select(
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return encode_texts(docs, ranks, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),

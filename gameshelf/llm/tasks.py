@@ -40,6 +40,7 @@ def chunk_function(kernel: Callable[..., pa.Array | Columns], kind: str) -> Call
                 if isinstance(result, Mapping):
                     result = _batch(result, pa.schema(arrow_type)).to_struct_array()
                 yield result.cast(arrow_type)
+            _release_memory()
 
     return F.arrow_udf(apply, kind).asNondeterministic()
 
@@ -138,10 +139,16 @@ def _map(rows: DataFrame, chunks: Callable, kernel: Callable, schema: str) -> Da
         for chunk in chunks(batches):
             for columns in kernel(chunk):
                 yield _batch(columns, arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(apply, schema)
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and Arrow would keep what it once needed."""
+    pa.default_memory_pool().release_unused()
+
+
 def _chunks(values: pa.Array) -> list[slice]:
     bytes_before = bounds_of(to_numpy(pc.binary_length(values)) + ROW_BYTES)[:-1]
     starts = np.flatnonzero(changes(bytes_before // CHUNK_BYTES)).tolist()
