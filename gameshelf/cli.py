@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from gameshelf.jobs import JOBS
 from gameshelf.session import build_session
@@ -19,10 +19,10 @@ _OPTIONS = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job, and save its result or show the first rows."""
-    options = vars(build_parser().parse_args(argv))
-    job, result_dir = JOBS[options.pop("job")], options.pop("result_dir")
+    options = vars(build_parser(jobs).parse_args(argv))
+    job, result_dir = jobs[options.pop("job")], options.pop("result_dir")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gameshelf").setLevel(logging.INFO)
     result = job(build_session(), **options)
@@ -32,13 +32,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     """A parser with one command per job, whose options are the job's parameters."""
     parser = argparse.ArgumentParser(prog="gameshelf")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
-        _add_options(commands.add_parser(name, help=about.splitlines()[0], description=about), job)
+        summary = about.splitlines()[0].replace("%", "%%")
+        _add_options(commands.add_parser(name, help=summary, description=about), job)
     return parser
 
 
