@@ -197,7 +197,9 @@ FORMATS = (
         ),
         _iban,
     ),
-    Format("date", re.compile(rf"(?<![\w-]){_YEAR}([-/]){_MONTH}\2{_DAY}(?!-?\d)", re.ASCII), _date),
+    Format(
+        "date", re.compile(rf"(?<![\w-]){_YEAR}([-/]){_MONTH}\2{_DAY}(?!-?\d)", re.ASCII), _date
+    ),
     Format("date", _number(rf"{_DAY}([.-]){_MONTH}\2{_YEAR}"), _date),
     Format("date", _number(rf"{_MONTH}([/-]){_DAY}\2{_YEAR}"), _date),
     Format("date", _number(rf"{_DAY}/{_MONTH}/{_YEAR}"), _date),

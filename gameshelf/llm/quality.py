@@ -203,7 +203,8 @@ def _measure_repeats(words: Words) -> dict[str, np.ndarray]:
     windows = dense_ranks(texts[starts] | words.window_classes(_REPEAT_WIDTH)[starts])
     repeated = starts[np.bincount(windows)[windows] > 1]
     covered = np.zeros(len(words.ids), bool)
-    covered[repeated[:, None] + np.arange(_REPEAT_WIDTH)] = True
+    for step in range(_REPEAT_WIDTH):
+        covered[repeated + step] = True
 
     text_words, occurrences = np.unique(texts | words.ids, return_counts=True)
     top_word = np.zeros(len(words.counts), np.int64)

@@ -68,7 +68,7 @@ class Similarity:
         return words, owners_of(words.window_counts(self.width))
 
     def _exact_sets(self, *texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of shingle and text, sorted. Shingles are told apart by their words."""
+        """The distinct pairs of shingle and text, sorted. Shingles are compared word by word."""
         words, owners = self._words(pa.concat_arrays(texts))
         shingles = words.window_classes(self.width)[words.window_starts(self.width)]
         pairs = np.sort(shingles << 32 | owners)

@@ -31,7 +31,7 @@ def remove_repeats(
 
 
 class _SortedSuffixes:
-    """Word sequences read from some positions in one direction, sorted, with neighbours compared."""
+    """Words read from some positions in one direction, sorted, with neighbours compared."""
 
     def __init__(self, ids: np.ndarray, origins: np.ndarray, lengths: np.ndarray, direction: int):
         steps = np.arange(lengths.max() + 1)

@@ -112,7 +112,7 @@ def _pack(tally: Tally, lots: np.ndarray, buckets: np.ndarray) -> Columns:
     """One row for each run of entries with the same lot and bucket."""
     starts = np.flatnonzero(changes(lots, buckets))
     bounds = np.append(starts, len(lots))
-    blobs = {name: to_blobs(column.astype("<i8"), bounds) for name, column in tally._asdict().items()}
+    blobs = {name: to_blobs(part.astype("<i8"), bounds) for name, part in tally._asdict().items()}
     return {"lot": lots[starts], "bucket": buckets[starts]} | blobs
 
 

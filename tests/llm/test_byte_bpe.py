@@ -14,7 +14,15 @@ from gameshelf.llm import jobs, piece_cache
 from gameshelf.llm.byte_bpe import decode_chunk, decode_ids, encode_chunk, encode_texts
 from gameshelf.llm.pretokens import split_pieces
 from tests.helpers import in_order, rows_of
-from tests.llm.corpora import CLASHING, ODD_TEXTS, numbered, prose, sample_rows, table, tokenizer_file
+from tests.llm.corpora import (
+    CLASHING,
+    ODD_TEXTS,
+    numbered,
+    prose,
+    sample_rows,
+    table,
+    tokenizer_file,
+)
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TRICKY = st.lists(st.text("   '''strevmldS1½!.\n\t\xa0\x1cé日😀́", max_size=14), max_size=5)
@@ -23,7 +31,9 @@ TRICKY = st.lists(st.text("   '''strevmldS1½!.\n\t\xa0\x1cé日😀́", max_siz
 def library_for(name):
     content = Path(tokenizer_file(name)).read_bytes()
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, content.splitlines())}
-    return content, tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return content, tiktoken.Encoding(
+        name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +68,8 @@ def test_code_points_of_all_scripts_and_long_pieces_get_the_library_ids(name):
 def test_sample_has_the_library_ids_and_survives_the_round_trip(spark, sample_dir, library):
     def expected(doc_id, text):
         ids = library.encode_ordinary(text)
-        return doc_id, len(ids), sha256(as_bytes(ids)).hexdigest(), sha256(text.encode()).hexdigest()
+        digests = (sha256(content).hexdigest() for content in (as_bytes(ids), text.encode()))
+        return doc_id, len(ids), *digests
 
     rows = [expected(row["doc_id"], row["text"]) for row in sample_rows(sample_dir)]
     assert rows_of(jobs.encode_documents(spark, sample_dir)) == in_order(rows)
@@ -85,8 +96,12 @@ def test_null_ids_decode_to_nothing_and_unknown_ones_are_refused():
         decode_chunk(ranks_file, pa.array([as_bytes([50_256])]))
 
 
-@pytest.mark.parametrize("max_bytes, collide, calls", [(10_000, False, 3), (1, False, 6), (10_000, True, 5)])
-def test_cache_stays_right_when_it_is_full_or_hashes_collide(monkeypatch, max_bytes, collide, calls):
+@pytest.mark.parametrize(
+    "max_bytes, collide, calls", [(10_000, False, 3), (1, False, 6), (10_000, True, 5)]
+)
+def test_cache_stays_right_when_it_is_full_or_hashes_collide(
+    monkeypatch, max_bytes, collide, calls
+):
     encoded = []
 
     def encode(pieces):

@@ -28,7 +28,9 @@ def test_likeness_of_short_and_odd_texts_is_exact(spark):
 
 def test_likeness_estimates_the_share_of_common_phrases(spark):
     text = prose(0, 2_000)
-    others = [text, *(mutated(text, n, 10 * n) for n in range(1, 20)), prose(1, 2_000), text.upper()]
+    others = [
+        text, *(mutated(text, n, 10 * n) for n in range(1, 20)), prose(1, 2_000), text.upper()
+    ]
     estimates = likeness_to(spark, text, others)
     errors = [abs(near - jaccard(text, other)) for near, other in zip(estimates, others)]
     assert errors[0] == 0 and max(errors) < 0.15 and sum(errors) / len(errors) < 0.06
@@ -37,7 +39,9 @@ def test_likeness_estimates_the_share_of_common_phrases(spark):
 def test_the_end_of_a_very_long_text_counts(spark):
     text = prose(0, 300_000)
     rows = [(None, text), (1, text), (1, text), (2, f"{text} {text.upper()}")]
-    signed = [hashes for _, hashes in rows_of(table(spark, rows).select("doc_id", fingerprint("text")))]
+    signed = [
+        hashes for _, hashes in rows_of(table(spark, rows).select("doc_id", fingerprint("text")))
+    ]
     assert signed[0] == signed[1] == signed[2] != signed[3]
     assert all(hashes == sorted(set(hashes)) and len(hashes) == SIZE for hashes in signed)
 

@@ -29,7 +29,9 @@ def links_by_brute_force(rows, width=5, percent=80):
             holders[shingle].append(doc_id)
     shared = Counter(pair for ids in holders.values() for pair in combinations(ids, 2))
     unions = {(a, b): len(sets[a]) + len(sets[b]) - n for (a, b), n in shared.items()}
-    return {pair: n / unions[pair] for pair, n in shared.items() if 100 * n >= percent * unions[pair]}
+    return {
+        pair: n / unions[pair] for pair, n in shared.items() if 100 * n >= percent * unions[pair]
+    }
 
 
 def groups_by_brute_force(rows, width=5, percent=80):
@@ -96,7 +98,9 @@ def test_near_copies_of_one_text_need_no_comparison_among_themselves(spark, monk
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text, long = prose(1, 100), prose(2, 600_000)
-    kept = [(None, text), (None, text), (1, text), (3, long), (5, None), (6, None), (7, "a"), (7, "b")]
+    kept = [
+        (None, text), (None, text), (1, text), (3, long), (5, None), (6, None), (7, "a"), (7, "b")
+    ]
     dropped = [(1, text), (2, text + " end"), (4, mutated(long, 1, 500)), (8, "B")]
     result = drop_near_duplicates(table(spark, kept + dropped, CLASHING))
     assert result.columns == ["doc_id", "text", *CLASHING]

@@ -27,14 +27,17 @@ def labelled(spark, rows):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(prose(n, 60), "xx") for n in range(3_000)] + [(greek(prose(n, 60)), "yy") for n in range(9)]
+    rows = [(prose(n, 60), "xx") for n in range(3_000)]
+    rows += [(greek(prose(n, 60)), "yy") for n in range(9)]
     rows += [(None, "zz"), ("123", "zz"), ("unlabelled", None)]
     return learn_languages(labelled(spark, rows), max_documents=30, design=QUICK)
 
 
 def test_held_out_sample_documents_are_recognised_without_their_labels(spark, sample_dir, tmp_path):
     docs = sample_rows(sample_dir)
-    truth = {row["doc_id"]: row["lang"] for row in docs if zlib.crc32(b"%d" % row["doc_id"]) % 4 == 2}
+    truth = {
+        row["doc_id"]: row["lang"] for row in docs if zlib.crc32(b"%d" % row["doc_id"]) % 4 == 2
+    }
     found = rows_of(jobs.detect_languages(spark, sample_dir), "doc_id", "held_out", "lang_pred")
     assert {doc_id for doc_id, held_out, _ in found if held_out} == truth.keys()
     assert sum(truth.get(doc_id) == language for doc_id, _, language in found) >= 0.97 * len(truth)
@@ -51,7 +54,8 @@ def test_a_rare_language_gets_its_share_of_a_small_sample(model):
 
 def test_odd_rows_and_the_end_of_a_long_text(spark, model):
     mixed = f"{prose(1, 200_000)} {greek(prose(2, 300_000))}"
-    rows = numbered([None, "", " 12 ?", "😀 — €", mixed]) + [(None, prose(3, 9))] + [(5, greek("abc de"))] * 2
+    rows = numbered([None, "", " 12 ?", "😀 — €", mixed])
+    rows += [(None, prose(3, 9))] + [(5, greek("abc de"))] * 2
     result = identify_languages(table(spark, rows, [*CLASHING, "score"]), model)
     found = rows_of(result, "doc_id", "lang_pred", "score", "found")
     assert [row[1] for row in found] == ["xx", "und", "und", "und", "und", "yy", "yy", "yy"]

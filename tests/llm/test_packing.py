@@ -13,7 +13,15 @@ from gameshelf.llm import jobs
 from gameshelf.llm.bin_plans import plan_bins
 from gameshelf.llm.packing import cut_into_pieces, join_sequences, pack_pieces
 from tests.helpers import in_order, rows_of
-from tests.llm.corpora import CLASHING, ODD_TEXTS, numbered, prose, sample_rows, table, tokenizer_file
+from tests.llm.corpora import (
+    CLASHING,
+    ODD_TEXTS,
+    numbered,
+    prose,
+    sample_rows,
+    table,
+    tokenizer_file,
+)
 
 
 def bins_for(lengths, capacity):
@@ -98,7 +106,9 @@ def test_sample_is_packed_close_to_the_lower_bound(spark, sample_dir):
     assert len(loads) <= -(-loads.total() // 4096) + 1
 
 
-@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_odd_rows_can_be_read_back_from_their_sequences(spark, name, by_word):
     texts = [*ODD_TEXTS, "a " * 15, "a " * 16, "It's é ́ ΟΔΟΣ <|endoftext|>", prose(1, 20_000)]
     rows = numbered(texts) + [(None, "a b"), (1, "c"), (1, "c")]

@@ -41,7 +41,7 @@ def outcome(docs):
 
 
 def patchwork(width):
-    """Texts sewn from passages around the window's length, from loops and from tiny vocabularies."""
+    """Texts sewn from passages about a window long, from loops and from tiny vocabularies."""
     draw, source = random.Random(width), prose(0, 6 * width).split()
 
     def patch():
@@ -84,7 +84,9 @@ def test_odd_rows_and_columns(spark, remove):
     rows = [(None, passage), (1, passage), (1, passage), (2, f" a\n\n{passage} b\tc"), (2, other)]
     rows += [(3, None), (4, long), (5, f"{long[4000:]} end")]
     result = remove(table(spark, rows, [*CLASHING, "n_words", "n_chars"]))
-    assert result.columns == ["doc_id", "text", *CLASHING, "n_words", "n_chars", "n_removed", "removed"]
+    assert result.columns == [
+        "doc_id", "text", *CLASHING, "n_words", "n_chars", "n_removed", "removed"
+    ]
     assert rows_of(result, "doc_id", "text", "n_words", "n_chars", "removed", "cut") == [
         (None, passage, 50, len(passage), [], "cut"),
         (1, passage, 50, len(passage), [], "cut"),
@@ -111,7 +113,9 @@ def test_a_passage_in_every_document_fills_no_single_bucket(spark, monkeypatch):
 
     monkeypatch.setattr(stretches, "map_buckets", watch)
     passage = prose(0, 60)
-    rows = numbered([f"{prose(n, 49)} a{n} {passage} b{n} {prose(n + 0.5, 49)}" for n in range(3_000)])
+    rows = numbered(
+        [f"{prose(n, 49)} a{n} {passage} b{n} {prose(n + 0.5, 49)}" for n in range(3_000)]
+    )
     result = remove_shared_passages(table(spark, rows[1:]), bucket_limit=100)
     assert rows_of(result.groupBy("n_removed").count()) == [(0, 1), (60, 2_998)]
     assert largest[0] < 300

@@ -18,7 +18,8 @@ def test_each_stage_makes_its_decision_and_keeps_the_columns(spark, tmp_path):
     kept = []
     for _, apply in corpus_pipeline.STAGES[:-1]:
         docs = stage(apply(spark, docs, str(tmp_path)))
-        assert docs.dtypes == source.dtypes and rows_of(docs.select(*EXTRA).distinct()) == [tuple(EXTRA)]
+        assert docs.dtypes == source.dtypes
+        assert rows_of(docs.select(*EXTRA).distinct()) == [tuple(EXTRA)]
         kept.append([doc_id for doc_id, in rows_of(docs, "doc_id")])
     assert kept == [[None, 1, 1, 2, 3, 4, 5, 6], [None, 1, 3, 4, 5, 6], *[[None, 1, 3, 5, 6]] * 2]
     texts = dict(rows_of(docs, "doc_id", "text"))

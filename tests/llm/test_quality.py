@@ -34,9 +34,12 @@ def measured_by_hand(doc_id, text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     counts = Counter(windows)
-    covered = {i + step for i, window in enumerate(windows) if counts[window] > 1 for step in range(5)}
+    covered = {
+        i + step for i, window in enumerate(windows) if counts[window] > 1 for step in range(5)
+    }
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
-    return doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(covered)
+    duplicates = len(lines) - len(set(lines))
+    return doc_id, len(words), len("".join(words)), symbols, duplicates, len(covered)
 
 
 def test_sample_has_the_stated_measurements(spark, sample_dir):
@@ -45,7 +48,9 @@ def test_sample_has_the_stated_measurements(spark, sample_dir):
 
 
 def test_sample_keeps_clean_documents_and_loses_junk(spark, sample_dir):
-    kept = dict(rows_of(jobs.judge_quality(spark, sample_dir).where("NOT base_failed"), "doc_id", "kept"))
+    kept = dict(
+        rows_of(jobs.judge_quality(spark, sample_dir).where("NOT base_failed"), "doc_id", "kept")
+    )
     labels = [row for row in sample_rows(sample_dir, "labels") if row["doc_id"] in kept]
     clean = [kept[row["doc_id"]] for row in labels if row["quality"] and not row["toxic"]]
     junk = [kept[row["doc_id"]] for row in labels if not row["quality"]]

@@ -41,7 +41,9 @@ def test_odd_rows_get_the_same_slots_however_they_are_stored(spark):
     docs = table(spark, rows, [*CLASHING, "shard"])
     columns = ["doc_id", "text", "number", "shard", "slot"]
     result = rows_of(assign_shards(docs, 7), *columns)
-    assert result == rows_of(assign_shards(table(spark, rows[::-1], CLASHING).coalesce(1), 7), *columns)
+    assert result == rows_of(
+        assign_shards(table(spark, rows[::-1], CLASHING).coalesce(1), 7), *columns
+    )
     assert [row[:3] for row in result] == in_order((*row, "number") for row in rows)
     assert Counter(slot * 7 + shard for *_, shard, slot in result) == Counter(range(len(rows)))
 
