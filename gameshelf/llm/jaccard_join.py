@@ -19,7 +19,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gameshelf.llm.documents import ids_and_texts, unwrap, wrap
@@ -33,11 +33,13 @@ from gameshelf.operators.picking import keep_first
 from gameshelf.scratch import new_workspace
 
 LOT_BYTES = 4 << 20
-BLOCK_BYTES = 2 << 20
+MIN_BLOCK_BYTES, BLOCK_BYTES = 64 << 10, 2 << 20
 BLOCK_TEXTS = 1_000
 
 # With neighbourhoods, a text has about this many times as many signatures.
 _NEIGHBOURHOOD_FACTOR = 4
+# Sums of decimals come out the same when a lost task is run again; sums of doubles need not.
+_EXACT_SIZE = "DECIMAL(14, 4)"
 _LINKS = "doc_id BIGINT, other_id BIGINT, jaccard DOUBLE"
 
 
@@ -48,7 +50,7 @@ def near_duplicate_groups(
 
     That is its ``component_id``. A null or empty text links with nothing. Neither does a row
     without an id, whose component is null. Rows of one id are one document with the links of all
-    its texts. ``block_bytes`` sizes tasks and has no effect on the result.
+    its texts. ``block_bytes`` bounds tasks and has no effect on the result.
     """
     join = _Join(similarity, block_bytes)
     screened = join.screen(docs)
@@ -146,14 +148,15 @@ class _Join:
         return self._settle(compared)
 
     def form_parties(self, sets: DataFrame) -> DataFrame:
-        """Add each set's ``party``, a struct that sorts by size, and its ``block`` there."""
-        weight = F.octet_length("text") + self.block_bytes // BLOCK_TEXTS
-        sizes = sets.groupBy("pivot", "tight").agg(F.sum(weight).alias("size"))
+        """Add each set's ``party``, a struct that sorts by size in blocks, and its ``block``."""
+        block_bytes = self._block_bytes_for(sets)
+        weight = (F.octet_length("text") + block_bytes // BLOCK_TEXTS) / block_bytes
+        sizes = sets.groupBy("pivot", "tight").agg(F.sum(weight.cast(_EXACT_SIZE)).alias("size"))
         return self._settle(
             join_back(sets, sizes, "pivot", "tight").select(
                 *("doc_id", "text", "lists", "probes"),
                 F.struct("size", "pivot", "tight").alias("party"),
-                F.pmod(F.xxhash64("doc_id"), self._blocks(F.col("size"))).alias("block"),
+                F.pmod(F.xxhash64("doc_id"), F.ceil("size").cast("bigint")).alias("block"),
             )
         )
 
@@ -168,7 +171,7 @@ class _Join:
             .select("party", "host")
             .distinct()
         )
-        shifts = visits.groupBy("host").agg(self._blocks(F.sum("party.size")).alias("shifts"))
+        shifts = visits.groupBy("host").agg(F.expr("bigint(ceil(sum(party.size))) AS shifts"))
         guests = sets.join(join_back(visits, shifts, "host"), "party").select(
             "host", F.pmod(F.xxhash64("doc_id"), "shifts").alias("shift"), "doc_id", "text"
         )
@@ -204,5 +207,8 @@ class _Join:
     def _settle(self, rows: DataFrame) -> DataFrame:
         return settle(rows, self.workspace)
 
-    def _blocks(self, size: Column) -> Column:
-        return F.ceil(size / self.block_bytes)
+    def _block_bytes_for(self, sets: DataFrame) -> int:
+        """Blocks small enough that a party which holds most of the sets keeps all tasks busy."""
+        total = sets.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return min(max(total // partitions, MIN_BLOCK_BYTES), self.block_bytes)
