@@ -115,9 +115,9 @@ class _Join:
         """Pairs of ids that connect exactly what all links do."""
         suspects = _with_representatives(screened)
         parties = self.form_parties(self.compare_with_pivots(self.allocate(suspects)))
+        links = self.verify(parties, self.spanning_links).where("doc_id != other_id")
         return (
-            self.verify(parties, self.spanning_links)
-            .select("doc_id", "other_id")
+            self._settle(links.select("doc_id", "other_id"))
             .union(parties.where("party.tight").select("doc_id", "party.pivot"))
             .union(suspects.select("doc_id", "representative"))
         )
