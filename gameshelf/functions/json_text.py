@@ -1,6 +1,7 @@
 """Strict reading and light editing of JSON text."""
 
 import json
+import secrets
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,14 @@ _STRICT = UNLIMITED_TEXT | {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
+# Ends the frame around a text. No text can know it, so none can end the frame itself.
+_SEAL = secrets.token_hex(16)
+
+# The digits that survive being read as a double, and as a decimal.
+DOUBLE_DIGITS = 15
+DECIMAL_DIGITS = 38
+# A noncharacter, which Unicode reserves for use inside programs.
+_NUMBER_MARK = "\ufdd0"
 
 
 @column_or_name
@@ -22,14 +31,14 @@ def parse_strictly(text: Column, kind: str) -> Column:
 
     ``from_json`` alone salvages the start of a cut-off text and ignores whatever follows a
     complete one. Set in a frame that must be read to its end, both are errors. Fields of type
-    STRING or VARIANT accept any value, and the last of a repeated key counts.
+    STRING accept any value, and the last of a repeated key counts.
     """
-    framed = F.concat(F.lit('{"items":['), text, F.lit(',null],"closed":true}'))
-    frame = F.from_json(framed, f"items ARRAY<{kind}>, closed BOOLEAN, error STRING", _STRICT)
+    framed = F.concat(F.lit('{"items":['), text, F.lit(f',null],"seal":"{_SEAL}"}}'))
+    frame = F.from_json(framed, f"items ARRAY<{kind}>, seal STRING, error STRING", _STRICT)
 
     def only_item(read: Column) -> Column:
         items = read["items"]
-        intact = read["error"].isNull() & read["closed"]
+        intact = read["error"].isNull() & (read["seal"] == _SEAL)
         return F.when(intact & (F.size(items) == 2) & F.isnull(F.get(items, 1)), F.get(items, 0))
 
     return let(frame, only_item)
@@ -41,10 +50,36 @@ def is_json(text: Column) -> Column:
     return parse_strictly(text, "STRING").isNotNull() | text.rlike(r"^[ \t\r\n]*null[ \t\r\n]*\z")
 
 
+def quote_long_numbers(text: Column, digits: int, mark: str = "") -> Column:
+    """``text`` with quotes around the members that have an exponent, or too many ``digits``.
+
+    Spark would round them to doubles; as strings they keep every digit. Validity is unchanged.
+    """
+    long = rf"-?(?=[\d.]{{{digits + 1}}}|[\d.]++[eE])(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+    if digits == DOUBLE_DIGITS:
+        # Where Spark copies a value as text, it keeps integers of any length.
+        long = rf"(?=-?\d++[.eE]){long}"
+    colon = r":[ \t\r\n]*+"
+    skipped = rf"""(?:[^":]++|"(?:[^"\\]++|\\.)*+"|{colon}(?!{long}))*+"""
+    quoted = F.regexp_replace(text, rf"\G({skipped}{colon})({long})", f'$1"{mark}$2"')
+    return F.when(text.rlike(colon + long), quoted).otherwise(text)
+
+
+def protect_numbers(text: Column) -> Column:
+    """JSON from which values can be cut as text without rounding; see ``restore_numbers``."""
+    return quote_long_numbers(text, DOUBLE_DIGITS, _NUMBER_MARK)
+
+
+def restore_numbers(text: Column) -> Column:
+    """A part of protected JSON with its numbers as they were written."""
+    restored = F.regexp_replace(text, f'"{_NUMBER_MARK}(-?[0-9][-+.0-9eE]*)"', "$1")
+    return F.when(text.contains(_NUMBER_MARK), restored).otherwise(text)
+
+
 @column_or_name
 def member_types(text: Column) -> Column:
     """The JSON type of each top-level value of an object, in order; null for any other text."""
-    values = F.map_values(parse_strictly(_mark_strings(text), "MAP<STRING, STRING>"))
+    values = F.map_values(parse_strictly(mark_strings(text), "MAP<STRING, STRING>"))
 
     def type_of(value: Column) -> Column:
         return (
@@ -69,10 +104,10 @@ def member_items(text: Column, key: str) -> Column:
     def spell(item: Column, marked: Column) -> Column:
         return F.when(~marked.startswith(" "), item).otherwise(quote(item))
 
-    return F.zip_with(read(text, key), read(_mark_strings(text), f" {key}"), spell)
+    return F.zip_with(read(text, key), read(mark_strings(text), f" {key}"), spell)
 
 
-def _mark_strings(text: Column) -> Column:
+def mark_strings(text: Column) -> Column:
     """The same JSON with a space at the start of every string and key.
 
     Read as text, "7" and 7 look alike. With the space, they can be told apart.

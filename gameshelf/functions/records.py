@@ -1,7 +1,9 @@
 """A game's record on its way from JSON text to typed fields.
 
 A *raw* record is a struct that takes whatever the JSON holds: numbers stay VARIANT and arrays
-stay JSON text. So a mistyped value costs its own field and never the whole record.
+stay JSON text. So a mistyped value costs its own field and never the whole record, and whether
+a text is valid doesn't depend on which fields are read. A number that a decimal can't hold is kept
+as a string of its digits.
 """
 
 from collections.abc import Iterable
@@ -10,8 +12,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gameshelf.functions.catalog import NO_DESCRIPTION
-from gameshelf.functions.evaluation import column_or_name
-from gameshelf.functions.json_text import add_members, parse_strictly, to_object
+from gameshelf.functions.evaluation import column_or_name, let
+from gameshelf.functions.json_text import (
+    DECIMAL_DIGITS,
+    DOUBLE_DIGITS,
+    UNLIMITED_TEXT,
+    add_members,
+    mark_strings,
+    parse_strictly,
+    quote_long_numbers,
+    to_object,
+)
 from gameshelf.functions.numbers import to_double, to_integer
 from gameshelf.schemas import RECORD, struct_of
 
@@ -23,14 +34,68 @@ ARRAY_FIELDS = ("parent_platforms", "genres")
 _VARIANT_FIELDS = (*NUMBER_FIELDS, "description")
 
 
-def raw_type(fields: Iterable[str] = RECORD) -> str:
-    """The Spark type of a raw record with these fields."""
+def parse_record(text: Column | str, fields: Iterable[str] = RECORD) -> Column:
+    """The raw record in ``text``; null unless that is a valid JSON object."""
+    return _parse_record(text, tuple(fields))
+
+
+def parse_records(text: Column | str, fields: Iterable[str] = RECORD) -> Column:
+    """The raw records in ``text``; null unless that is a valid JSON array of objects and nulls."""
+    return _parse_records(text, tuple(fields))
+
+
+@column_or_name
+def _parse_record(text: Column, fields: tuple[str, ...]) -> Column:
+    if not set(fields) & set(_VARIANT_FIELDS):
+        return parse_strictly(text, _raw_type(fields))
+    at_once = parse_strictly(_exact(text, fields), _raw_type(fields))
+    return F.coalesce(at_once, _field_by_field(quote_long_numbers(text, DOUBLE_DIGITS), fields))
+
+
+@column_or_name
+def _parse_records(text: Column, fields: tuple[str, ...]) -> Column:
+    at_once = parse_strictly(_exact(text, fields), f"ARRAY<{_raw_type(fields)}>")
+    items = F.from_json(quote_long_numbers(text, DOUBLE_DIGITS), "ARRAY<STRING>", UNLIMITED_TEXT)
+    one_by_one = F.transform(items, lambda item: _field_by_field(item, fields))
+    is_valid = parse_strictly(text, "ARRAY<STRUCT<>>").isNotNull()
+    return F.coalesce(at_once, F.when(is_valid, one_by_one))
+
+
+def _raw_type(fields: Iterable[str]) -> str:
     return struct_of({f: "VARIANT" if f in _VARIANT_FIELDS else "STRING" for f in fields})
 
 
-def parse_record(text: Column | str, fields: Iterable[str] = RECORD) -> Column:
-    """The raw record in ``text``; null unless that is a valid JSON object."""
-    return parse_strictly(text, raw_type(fields))
+def _exact(text: Column, fields: Iterable[str]) -> Column:
+    return quote_long_numbers(text, DECIMAL_DIGITS) if set(fields) & set(NUMBER_FIELDS) else text
+
+
+def _field_by_field(text: Column, fields: tuple[str, ...]) -> Column:
+    """The raw record of any valid object, also if Spark refuses one of its values as a VARIANT.
+
+    It does so for an object with a repeated key. Such a value is kept as its text.
+    """
+
+    def read(source: Column) -> Column:
+        plain = parse_strictly(source, struct_of(dict.fromkeys(fields, "STRING")))
+        marked = F.from_json(mark_strings(source), "MAP<STRING, STRING>", UNLIMITED_TEXT)
+        return let(F.struct(plain.alias("plain"), F.map_entries(marked).alias("marked")), build)
+
+    def build(both: Column) -> Column:
+        values = (variant(both, f) if f in _VARIANT_FIELDS else both["plain"][f] for f in fields)
+        named = (value.alias(field) for value, field in zip(values, fields))
+        return F.when(both["plain"].isNotNull(), F.struct(*named))
+
+    def variant(both: Column, field: str) -> Column:
+        value = F.coalesce(both["plain"][field], F.lit("null"))
+        members = F.filter(both["marked"], lambda member: member["key"] == f" {field}")
+
+        def convert(marked: Column) -> Column:
+            unquoted = F.when(marked.startswith(" "), None).otherwise(F.try_parse_json(value))
+            return F.coalesce(unquoted, value.cast("variant"))
+
+        return F.try_element_at(F.transform(members["value"], convert), F.lit(-1))
+
+    return let(text, read)
 
 
 @column_or_name

@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gameshelf.functions.evaluation import column_or_name, let, once
-from gameshelf.functions.json_text import UNLIMITED_TEXT, member_items, parse_strictly
+from gameshelf.functions.json_text import (
+    UNLIMITED_TEXT,
+    member_items,
+    parse_strictly,
+    protect_numbers,
+    restore_numbers,
+)
 from gameshelf.functions.numbers import json_integer
 from gameshelf.functions.records import parse_record
 from gameshelf.operators.picking import keep_last
@@ -124,10 +130,12 @@ def unnest_records(pages: DataFrame) -> DataFrame:
     objects = F.from_json("body", "results ARRAY<STRING>", UNLIMITED_TEXT)["results"]
     records = F.when(F.col("regular"), objects).otherwise(member_items("body", "results"))
     results = F.arrays_zip(F.col("game_ids").alias("game_id"), records.alias("record"))
+    record = F.coalesce(restore_numbers(F.col("_result.record")), F.lit("null"))
     entries = (
         pages.where("verdict = 'good'")
+        .withColumn("body", protect_numbers(F.col("body")))
         .select("*", F.posexplode(results).alias("pos", "_result"))
-        .select("*", "_result.game_id", F.coalesce("_result.record", F.lit("null")).alias("record"))
+        .select("*", "_result.game_id", record.alias("record"))
     )
     return _without_page_columns(entries.drop("_result"))
 

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gameshelf.functions.evaluation import column_or_name, once
-from gameshelf.functions.json_text import is_json, parse_strictly
+from gameshelf.functions.json_text import is_json
 from gameshelf.functions.numbers import misfit_reason, to_integer
-from gameshelf.functions.records import INTEGER_FIELDS, NUMBER_FIELDS, raw_type, typed_fields
+from gameshelf.functions.records import INTEGER_FIELDS, NUMBER_FIELDS, parse_records, typed_fields
 from gameshelf.schemas import RECORD
+from gameshelf.scratch import stage
 
 
 def inspect_files(files: DataFrame, fields: Iterable[str] = RECORD) -> DataFrame:
@@ -21,13 +22,14 @@ def inspect_files(files: DataFrame, fields: Iterable[str] = RECORD) -> DataFrame
     """
     verdict = (
         F.when(F.isnull("content"), "missing")
+        .when(~F.is_valid_utf8("content"), "malformed")
         .when(F.isnull("items") & ~is_json("content"), "malformed")
         .when(F.isnull("items") | F.exists("items", F.isnull), "not_records")
         .when(_has_bad_id("items"), "bad_id")
         .otherwise("ok")
     )
     return (
-        files.withColumn("items", once(parse_strictly("content", f"ARRAY<{raw_type(fields)}>")))
+        files.withColumn("items", once(parse_records("content", fields)))
         .withColumn("verdict", once(verdict))
         .withColumns(
             {
@@ -38,6 +40,17 @@ def inspect_files(files: DataFrame, fields: Iterable[str] = RECORD) -> DataFrame
     )
 
 
+def read_files(files: DataFrame) -> DataFrame:
+    """``inspect_files`` with the typed records of the sound files as ``items``, computed once."""
+    typed = F.when(F.col("verdict") == "ok", _typed_items("items"))
+    return stage(inspect_files(files).withColumn("items", typed))
+
+
+@column_or_name
+def _typed_items(items: Column) -> Column:
+    return F.transform(items, lambda item: F.struct(*typed_fields(item)))
+
+
 @column_or_name
 def _has_bad_id(items: Column) -> Column:
     texts = items["id"].cast("ARRAY<STRING>")
@@ -50,10 +63,9 @@ def rejected_files(inspected: DataFrame) -> DataFrame:
     return rejected.select("file_id", "file_name", "saved_at", "content", "verdict")
 
 
-def accepted_records(inspected: DataFrame) -> DataFrame:
-    """The typed records of the sound files, each with its 0-based ``pos`` in the file."""
-    items = _unnest(inspected.where("verdict = 'ok'"))
-    return items.select("file_id", "saved_at", "pos", *typed_fields("item"))
+def accepted_records(read: DataFrame) -> DataFrame:
+    """The records that ``read_files`` found, each with its 0-based ``pos`` in the file."""
+    return _unnest(read).select("file_id", "saved_at", "pos", "item.*")
 
 
 def find_misfits(inspected: DataFrame) -> DataFrame:

@@ -9,13 +9,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gameshelf.functions.evaluation import once
 from gameshelf.functions.numbers import json_integer
-from gameshelf.functions.records import parse_record, raw_type, typed_fields
+from gameshelf.functions.records import parse_record, typed_fields
 from gameshelf.operators import listing, lookups
 from gameshelf.operators.listing import LAST_PAGE
 from gameshelf.plans.harvesting.listings import read_walk
 from gameshelf.schemas import ENTRY_POSITION
-from gameshelf.scratch import checkpoint, output_folder
+from gameshelf.scratch import checkpoint, output_folder, stage
 from gameshelf.sources.snapshots import read_snapshot, write_snapshot
 from gameshelf.sources.tables import read_table, save_table
 
@@ -53,7 +54,7 @@ def harvest_narrow(
     """
     out_dir = output_folder(spark, out_dir)
     save_narrow_harvest(spark, data_dir, out_dir, last_page)
-    return read_harvest(spark, out_dir)
+    return read_harvest(spark, f"{out_dir}/snapshot")
 
 
 def failure_log(
@@ -101,9 +102,7 @@ def save_wide_harvest(
     spark: SparkSession, data_dir: str, out_dir: str, last_page: int = LAST_PAGE
 ) -> None:
     """Write the files of ``harvest_wide``."""
-    walked = checkpoint(
-        read_walk(spark, data_dir, last_page).select(*_WALK_COLUMNS, "regular", "body")
-    )
+    walked = stage(read_walk(spark, data_dir, last_page).select(*_WALK_COLUMNS, "regular", "body"))
     points = listing.resume_points(read_table(spark, data_dir, "harvest_runs"), walked, last_page)
     records = lookups.describe_entries(
         listing.unnest_records(walked), read_table(spark, data_dir, "detail_responses")
@@ -118,7 +117,7 @@ def save_narrow_harvest(
     """Write the files of ``harvest_narrow``."""
     runs = read_table(spark, data_dir, "harvest_runs")
     walked = checkpoint(read_walk(spark, data_dir, last_page).select(*_WALK_COLUMNS))
-    entries = checkpoint(
+    entries = stage(
         lookups.detail_entries(
             listing.unnest_ids(walked), read_table(spark, data_dir, "detail_responses")
         ).select(*ENTRY_POSITION, "game_id", "status", "failure", "record")
@@ -131,10 +130,16 @@ def save_narrow_harvest(
     save_table(failures, f"{out_dir}/failures")
 
 
-def read_harvest(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The position and the eleven typed fields of each record that either harvest saved."""
-    saved = read_snapshot(spark, f"{out_dir}/snapshot", ENTRY_POSITION, raw_type())
-    return saved.select(*ENTRY_POSITION, *typed_fields("record"))
+def read_harvest(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The position and the eleven typed fields of each record that either harvest saved.
+
+    Fails on reaching a line that lacks its position, or whose record is no JSON object.
+    """
+    saved = read_snapshot(spark, snapshot_dir, ENTRY_POSITION)
+    is_placed = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in ENTRY_POSITION))
+    malformed = F.raise_error(f"the snapshot at {snapshot_dir} has a malformed line")
+    raw = once(F.coalesce(F.when(is_placed, parse_record("record")), malformed))
+    return saved.withColumn("raw", raw).select(*ENTRY_POSITION, *typed_fields("raw"))
 
 
 def _save(records: DataFrame, report: DataFrame, out_dir: str) -> DataFrame:

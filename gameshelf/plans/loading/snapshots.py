@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gameshelf.functions.json_text import UNLIMITED_TEXT, to_object
@@ -36,9 +36,7 @@ def snapshot_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Each record keeps its file and its 0-based place there. Absent keys and unfit numbers are null,
     and keys beyond the eleven fields are dropped.
     """
-    inspected = checkpoint(
-        snapshot_files.inspect_files(read_table(spark, data_dir, "snapshot_files"))
-    )
+    inspected = snapshot_files.read_files(read_table(spark, data_dir, "snapshot_files"))
     quarantine(inspected, output_folder(spark, out_dir))
     return snapshot_files.accepted_records(inspected).drop("saved_at")
 
@@ -72,7 +70,8 @@ def snapshot_write(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def quarantine(inspected: DataFrame, out_dir: str) -> None:
     """Write the rejected files with their verdict to ``quarantine``, and warn if there are any."""
-    path = f"{out_dir}/quarantine"
-    rejected = save_table(in_few_files(snapshot_files.rejected_files(inspected)), path).count()
-    if rejected:
-        log.warning("rejected %s snapshot files, see %s", rejected, path)
+    path, written = f"{out_dir}/quarantine", Observation()
+    rejected = in_few_files(snapshot_files.rejected_files(inspected))
+    save_table(rejected.observe(written, F.count("*").alias("files")), path)
+    if written.get["files"]:
+        log.warning("rejected %s snapshot files, see %s", written.get["files"], path)

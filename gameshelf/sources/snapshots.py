@@ -1,5 +1,8 @@
 """JSON snapshots: the ones that harvests write, and array files that come from elsewhere."""
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,25 +22,40 @@ def write_snapshot(rows: DataFrame, path: str, position: Columns) -> None:
     folders.replacing_writer(rows.select(line), path).text(path)
 
 
-def read_snapshot(
-    spark: SparkSession, path: str, position: Columns, record_type: str = "STRING"
-) -> DataFrame:
-    """The ``position`` columns and the ``record`` of each line of a snapshot.
+def read_snapshot(spark: SparkSession, path: str, position: Columns) -> DataFrame:
+    """The ``position`` columns and the JSON text of the ``record`` of each line of a snapshot.
 
     Fails if the snapshot is missing or unfinished, and on reaching a malformed line.
     """
     if not folders.is_finished(spark, path):
         raise FileNotFoundError(f"there is no finished snapshot at {path}")
-    schema = ddl(position | {"record": record_type})
+    schema = ddl(position | {"record": "STRING"})
     return spark.read.schema(schema).options(mode="FAILFAST", **UNLIMITED_TEXT).json(path)
 
 
-def read_array_files(spark: SparkSession, path: str) -> DataFrame:
-    """The non-empty ``.json`` files at ``path`` as a table of snapshot files, numbered by path."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(path)
-    described = files.select(
-        F.col("path").alias("file_name"),
-        F.col("modificationTime").alias("saved_at"),
-        F.col("content").cast("string").alias("content"),
+def read_array_files(spark: SparkSession, folder: str, expected: DataFrame | None) -> DataFrame:
+    """The files in ``folder`` as a table of snapshot files, with their ``size_bytes``.
+
+    ``expected`` gives each file's ``location``, its name in the folder, and all other columns but
+    the content. Size and content are null for a file that isn't there. Without such a list, all
+    ``.json`` files are read, numbered by name and dated by their last change. Like any Spark
+    reader, this one doesn't see names that begin with "_" or ".".
+    """
+    pattern = "*.json" if expected is None else "*"
+    stored = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    # The reader passes over files of zero bytes, but the listing that it has made names them.
+    names = [unquote(address.rpartition("/")[2]) for address in stored.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"location": pa.array(names, pa.string())}))
+    contents = stored.selectExpr(
+        "substring_index(path, '/', -1) location", "modificationTime saved_at", "length", "content"
     )
-    return with_row_number(described, "file_id", ["file_name"]).select(*SNAPSHOT_FILES)
+    if expected is None:
+        expected = with_row_number(listed, "file_id", ["location"])
+        expected = expected.withColumn("file_name", F.col("location"))
+    else:
+        contents = contents.drop("saved_at")
+    found = expected.join(listed.withColumn("is_there", F.lit(True)), "location", "left")
+    files = found.join(contents, "location", "left")
+    content = F.expr("if(is_there, nvl(string(content), ''), NULL)")
+    size = F.expr("if(is_there, nvl(length, 0), NULL) AS size_bytes")
+    return files.withColumn("content", content).select(*SNAPSHOT_FILES, size)

@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from gameshelf.functions import json_text, numbers
@@ -12,6 +13,7 @@ from tests.awkward import FULL_RECORD, ODD_NAMES
 from tests.helpers import detail, evaluate, rows_of, write_tables
 
 OBJECTS = ["{}", ' {"id": 1}\n', '{"id": 1, "id": 2}', '{"genres": 7, "name": {"a": 1, "a": 2}}']
+OBJECTS += ['{"metacritic": {"a": 1, "a": 2}}', '{"description": [{"a": 1, "a": 2}], "id": 1e400}']
 OTHER_VALUES = ["[]", '[{"id": 1}]', "null", "7", '"{}"', '""', "true"]
 NOT_JSON = [
     "",
@@ -28,6 +30,11 @@ NOT_JSON = [
     '{"id": 1}, {"id": 2}',
     '{"id": 1}, null',
     '{"id": 1}], "more": [1',
+    '{"id": 1},null],"closed":true} junk',
+    '{"id": 1},null],"seal":"guessed"} junk',
+    '{"id": 01e5}',
+    '{"id": 1.e5}',
+    '{"id": 1e5x}',
     '{"other": "\\q", "id": 1}',
     '{"name": "raw\ttab"}',
     '{"name": "cut\t, "id": 1}',
@@ -49,6 +56,11 @@ NUMBERS = {
     '"-9223372036854775808"': (-(2**63), -(2.0**63), None),
     "9223372036854775808": (None, 2.0**63, "too_large"),
     "1e40": (None, 1e40, "too_large"),
+    "9.007199254740993e15": (2**53 + 1, 2.0**53, None),
+    "1e-400": (None, 0.0, "fraction"),
+    "1e400": (None, float("inf"), "too_large"),
+    f"5.{'0' * 40}1": (None, 5.0, "fraction"),
+    '{"a": 1, "a": 2}': (None, None, "not_number"),
     "92.5": (None, 92.5, "fraction"),
     '"1e-30"': (None, 1e-30, "fraction"),
     "5.0000000000000000000001": (None, 5.0, "fraction"),
@@ -77,9 +89,10 @@ def test_any_single_value_is_json(spark):
     assert [text for text, is_json in zip(texts, valid) if is_json] == OBJECTS + OTHER_VALUES
 
 
-def test_loosely_typed_numbers(spark):
+@pytest.mark.parametrize("beside", ['"name": "\\": 1e5"', '"rating": {"a": 1, "a": 2}'])
+def test_loosely_typed_numbers_are_read_from_their_digits(spark, beside):
     def read(text):
-        value = F.parse_json(text)
+        value = parse_record(F.concat(F.lit(f'{{{beside}, "id": '), text, F.lit("}")))["id"]
         return F.struct(
             numbers.to_integer(value),
             numbers.to_double(value),
