@@ -6,25 +6,30 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gameshelf.functions.times import micros
+from gameshelf.functions.times import micros, utc_date
+from gameshelf.sources.store import StoredTable
 from gameshelf.sources.tables import stream_table
 
 FILES_PER_BATCH = 10_000
 
 
 def run_stream(
+    name: str,
     stream: DataFrame,
     process: Callable[[DataFrame, str], None],
     out_dir: str,
     every: str | None = None,
     mode: str = "append",
 ) -> None:
-    """Call ``process`` with each batch and a label that is the same if the batch is repeated."""
+    """Call ``process`` with each batch and a label that is the same if the batch is repeated.
+
+    The job's ``name`` keeps its checkpoint and its labels apart from those of other jobs.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
-        stream.writeStream.foreachBatch(lambda batch, number: process(batch, f"batch_{number}"))
+        stream.writeStream.foreachBatch(lambda batch, number: process(batch, f"{name}_{number}"))
         .outputMode(mode)
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
+        .option("checkpointLocation", f"{out_dir}/checkpoints/{name}")
         .trigger(**trigger)
         .start()
     )
@@ -45,19 +50,35 @@ def stream_responses(spark: SparkSession, data_dir: str, files_per_batch: int) -
     return pages.unionByName(details, allowMissingColumns=True)
 
 
-def in_span_of(
+def day_of(time: str) -> Column:
+    """The part of a stored table that is filed by UTC day."""
+    return F.unix_date(utc_date(time))
+
+
+def look_back(
+    table: StoredTable,
     column: str,
     rows: DataFrame,
     time: str,
     before: timedelta = timedelta(0),
     after: timedelta = timedelta(0),
-) -> Column:
-    """Whether ``column`` lies in the span of the rows' ``time``, widened at either end.
+) -> DataFrame:
+    """What a table that is filed by the day of ``column`` holds around the rows' ``time``.
 
-    The ends are constants, so a scan with this filter skips the files of other times.
+    The rows of each day give one span, widened at either end. Only the folders of those spans are
+    opened, and files in them are skipped by their statistics. So a row that comes months late
+    costs the minutes around it, not the months in between.
     """
-    first, last = rows.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
-    if first is None:
-        return F.lit(False)
-    ends = (first - micros(before), last + micros(after))
-    return F.col(column).between(*(F.timestamp_micros(F.lit(end)) for end in ends))
+    instant = F.unix_micros(time)
+    per_day = rows.groupBy(day_of(time)).agg(F.min(instant), F.max(instant)).collect()
+    spans = [(first - micros(before), last + micros(after)) for _, first, last in per_day]
+    day = micros(timedelta(days=1))
+    days = {number for first, last in spans for number in range(first // day, last // day + 1)}
+    return table.read(days).where(_in_any(column, spans))
+
+
+def _in_any(column: str, spans: list[tuple[int, int]]) -> str:
+    if len(spans) > 1:
+        return f"({_in_any(column, spans[::2])} OR {_in_any(column, spans[1::2])})"
+    within = "({0} >= timestamp_micros({1}L) AND {0} <= timestamp_micros({2}L))"
+    return within.format(column, *spans[0]) if spans else "false"

@@ -12,9 +12,16 @@ from gameshelf.operators.joins import join_next, with_key_in
 from gameshelf.operators.lookups import successes
 from gameshelf.schemas import RECORD, RESPONSE_ORDER
 from gameshelf.scratch import output_folder, stage
+from gameshelf.session import overriding
 from gameshelf.sources.store import StoredTable
 from gameshelf.sources.tables import stream_table
-from gameshelf.streaming.batches import FILES_PER_BATCH, in_span_of, run_stream, stream_responses
+from gameshelf.streaming.batches import (
+    FILES_PER_BATCH,
+    day_of,
+    look_back,
+    run_stream,
+    stream_responses,
+)
 
 # How long after its page a lookup still counts as made for an entry.
 LOOKUP_DELAY = timedelta(minutes=10)
@@ -44,6 +51,14 @@ LATEST = {"request_id": "BIGINT", "response_id": "BIGINT", "fetched_at": "TIMEST
     field: RECORD[field] for field in LATEST_FIELDS
 }
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def stream_enrich_listings(
     spark: SparkSession,
@@ -59,19 +74,21 @@ def stream_enrich_listings(
     """
     out_dir = output_folder(spark, out_dir)
     # With the time in the key, a filter on it reaches the files before changes are merged.
-    entries = StoredTable(spark, f"{out_dir}/entries", ENRICHED, [*_ENTRY_KEY, "listed_at"])
-    answers = StoredTable(spark, f"{out_dir}/answers", ANSWERS)
+    key = [*_ENTRY_KEY, "listed_at"]
+    entries = StoredTable(spark, f"{out_dir}/entries", ENRICHED, key, day_of("listed_at"))
+    answers = StoredTable(spark, f"{out_dir}/answers", ANSWERS, part=day_of("fetched_at"))
 
     def process(batch: DataFrame, label: str) -> None:
         new_answers = answers.append(_answers(batch.where("stage = 'detail'")), label)
         open_entries = _entries(batch.where("stage = 'page'"))
         if entries.exists():
-            timely = in_span_of("listed_at", new_answers, "fetched_at", before=LOOKUP_DELAY)
-            touched = with_key_in(entries.read().where(timely), new_answers, *_LOOKUP_KEY)
+            timely = look_back(entries, "listed_at", new_answers, "fetched_at", before=LOOKUP_DELAY)
+            touched = with_key_in(timely, new_answers, *_LOOKUP_KEY)
             open_entries = open_entries.unionByName(touched.select(*open_entries.columns))
-        entries.upsert(_match(stage(open_entries.distinct()), answers.read()), label)
+        entries.upsert(_match(stage(open_entries.distinct()), answers), label)
 
-    run_stream(stream_responses(spark, data_dir, files_per_batch), process, out_dir, every)
+    responses = stream_responses(spark, data_dir, files_per_batch)
+    run_stream("enrich_listings", responses, process, out_dir, every)
     return entries.read().drop("listed_at")
 
 
@@ -92,8 +109,8 @@ def _answers(details: DataFrame) -> DataFrame:
     )
 
 
-def _match(entries: DataFrame, answers: DataFrame) -> DataFrame:
-    timely = answers.where(in_span_of("fetched_at", entries, "listed_at", after=LOOKUP_DELAY))
+def _match(entries: DataFrame, answers: StoredTable) -> DataFrame:
+    timely = look_back(answers, "fetched_at", entries, "listed_at", after=LOOKUP_DELAY)
     matched = join_next(
         entries,
         timely,
@@ -117,7 +134,8 @@ def stream_latest_details(
 ) -> DataFrame:
     """Keep in ``latest`` every game's name and scores from its newest successful lookup.
 
-    The stream's state is one small row per game, so a batch never has to read the table.
+    The stream's state is one small row per game, so a batch never has to read the table. The
+    state lies in RocksDB, where its size isn't limited by memory.
     """
     out_dir = output_folder(spark, out_dir)
     latest = StoredTable(spark, f"{out_dir}/latest", LATEST, ["request_id"])
@@ -130,5 +148,8 @@ def stream_latest_details(
         .select("request_id", "newest.*")
     )
     # No label: a repeated batch must be computed again, or the stream's state would miss it.
-    run_stream(newest, lambda batch, _: latest.upsert(batch), out_dir, every, mode="update")
+    with overriding(spark, _STATE_ON_DISK):
+        run_stream(
+            "latest_details", newest, lambda rows, _: latest.upsert(rows), out_dir, every, "update"
+        )
     return latest.read()

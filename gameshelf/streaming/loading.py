@@ -8,7 +8,7 @@ from gameshelf.operators import snapshot_files
 from gameshelf.operators.flattening import flatten
 from gameshelf.operators.picking import keep_first
 from gameshelf.schemas import GAMES, RECORD, RECORD_ORDER, SNAPSHOT_FILES, SNAPSHOT_RECORDS
-from gameshelf.scratch import checkpoint, output_folder
+from gameshelf.scratch import output_folder, stage
 from gameshelf.sources.catalog import SOURCE_COLUMNS, open_catalog, read_games
 from gameshelf.sources.store import StoredTable
 from gameshelf.sources.tables import in_few_files, stream_table
@@ -22,7 +22,7 @@ INTAKE_COUNTS = {
     "accepted_files": "int(verdict = 'ok')",
     "rejected_files": "int(verdict != 'ok')",
     "records": "if(verdict = 'ok', records, 0)",
-    "records_without_id": "if(verdict = 'ok', size(filter(items, i -> string(i.id) IS NULL)), 0)",
+    "records_without_id": "if(verdict = 'ok', size(filter(items, i -> i.id IS NULL)), 0)",
 }
 INTAKE = {"saved_on": "DATE"} | dict.fromkeys(INTAKE_COUNTS, "BIGINT")
 
@@ -50,16 +50,19 @@ def stream_load_catalog(
         catalog.upsert(rows.withColumnsRenamed(SOURCE_COLUMNS), label)
 
     records = stream_table(spark, data_dir, "snapshot_records", files_per_batch)
-    run_stream(records, process, out_dir, every)
+    run_stream("load_catalog", records, process, out_dir, every)
     return catalog.read().select(*GAMES)
 
 
 def _earlier_than_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
     source = F.struct(*(F.col(column).alias(name) for name, column in SOURCE_COLUMNS.items()))
-    firsts = keep_first(batch.where(F.isnotnull("id")), ["id"], RECORD_ORDER)
+    firsts = stage(keep_first(batch.where(F.isnotnull("id")), ["id"], RECORD_ORDER))
+    # The planner knows the size of a staged batch. If its ids are few they go to the catalog's
+    # files, which are then only scanned for these four columns and not shuffled.
+    rivals = stored.select("id", source.alias("source")).join(firsts, "id", "left_semi")
     # A row that came from no record has a source of nulls, which is earlier than any record.
     wins = F.isnull("source") | (F.struct(*RECORD_ORDER) < F.col("source"))
-    return firsts.join(stored.select("id", source.alias("source")), "id", "left").where(wins)
+    return firsts.join(rivals, "id", "left").where(wins)
 
 
 def stream_snapshot_files(
@@ -76,12 +79,12 @@ def stream_snapshot_files(
     intake = StoredTable(spark, f"{out_dir}/intake", INTAKE)
 
     def process(batch: DataFrame, label: str) -> None:
-        inspected = checkpoint(snapshot_files.inspect_files(batch))
+        inspected = snapshot_files.read_files(batch)
         records.append(snapshot_files.accepted_records(inspected), label)
         quarantine.append(in_few_files(snapshot_files.rejected_files(inspected)), label)
         counts = (F.expr(f"sum({share}) AS {name}") for name, share in INTAKE_COUNTS.items())
         intake.append(inspected.groupBy(utc_date("saved_at").alias("saved_on")).agg(*counts), label)
 
     files = stream_table(spark, data_dir, "snapshot_files", files_per_batch)
-    run_stream(files, process, out_dir, every)
+    run_stream("snapshot_files", files, process, out_dir, every)
     return intake.read().groupBy("saved_on").agg(*(F.sum(n).alias(n) for n in INTAKE_COUNTS))

@@ -9,7 +9,13 @@ from gameshelf.operators.listing import STATUS_IS_OK
 from gameshelf.scratch import output_folder
 from gameshelf.sources.store import StoredTable
 from gameshelf.sources.tables import in_few_files, stream_table
-from gameshelf.streaming.batches import FILES_PER_BATCH, in_span_of, run_stream, stream_responses
+from gameshelf.streaming.batches import (
+    FILES_PER_BATCH,
+    day_of,
+    look_back,
+    run_stream,
+    stream_responses,
+)
 
 COUNTED = {"stage": "STRING", "response_id": "BIGINT", "fetched_at": "TIMESTAMP", "status": "INT"}
 HOURLY = (
@@ -31,6 +37,9 @@ BURSTS = {
     "failures": "BIGINT",
     "games_hit": "BIGINT",
 }
+# Failures are filed by run. Runs that follow each other share a folder, and folders take turns.
+RUNS_PER_FOLDER = 64
+RUN_FOLDERS = 4096
 
 
 def stream_fetch_health(
@@ -43,22 +52,22 @@ def stream_fetch_health(
     """Keep in ``hourly`` the volume, throttling and errors of each stage and UTC hour.
 
     ``counted`` remembers the responses seen. A copy has the time of its original, so a batch
-    only looks back at its own span of time, however long ago that was.
+    only looks back at the times of its own rows, however long ago they were.
     """
     out_dir = output_folder(spark, out_dir)
-    counted = StoredTable(spark, f"{out_dir}/counted", COUNTED)
+    counted = StoredTable(spark, f"{out_dir}/counted", COUNTED, part=day_of("fetched_at"))
     hourly = StoredTable(spark, f"{out_dir}/hourly", HOURLY, monitoring.HOUR_KEY)
 
     def process(batch: DataFrame, label: str) -> None:
         unseen = batch.distinct()
         if counted.exists():
-            seen = counted.read().where(in_span_of("fetched_at", batch, "fetched_at"))
+            seen = look_back(counted, "fetched_at", batch, "fetched_at")
             unseen = unseen.join(seen, ["stage", "response_id"], "left_anti")
         gained = monitoring.count_by_hour(counted.append(unseen, label))
         hourly.upsert(monitoring.add_counts(hourly.read(), gained), label)
 
     responses = stream_responses(spark, data_dir, files_per_batch).select(*COUNTED)
-    run_stream(responses, process, out_dir, every)
+    run_stream("fetch_health", responses, process, out_dir, every)
     return hourly.read()
 
 
@@ -75,17 +84,17 @@ def stream_failure_bursts(
     the runs that it brings failures for, from the table ``failures``.
     """
     out_dir = output_folder(spark, out_dir)
-    failures = StoredTable(spark, f"{out_dir}/failures", FAILURES)
+    folder = F.expr(f"pmod(run_id div {RUNS_PER_FOLDER}, {RUN_FOLDERS})")
+    failures = StoredTable(spark, f"{out_dir}/failures", FAILURES, part=folder)
     bursts = StoredTable(spark, f"{out_dir}/bursts", BURSTS, ["run_id"])
 
     def process(batch: DataFrame, label: str) -> None:
         new_failures = failures.append(in_few_files(batch), label)
-        # The range lets the scan skip the files of runs that are long over.
-        lowest, highest = new_failures.agg(F.min("run_id"), F.max("run_id")).first()
-        nearby = failures.read().where(F.col("run_id").between(lowest, highest))
-        of_hit_runs = with_key_in(nearby, new_failures, "run_id")
+        hit = {number for (number,) in new_failures.select(folder).distinct().collect()}
+        of_hit_runs = with_key_in(failures.read(hit), new_failures, "run_id")
         bursts.upsert(monitoring.failure_bursts(of_hit_runs), label)
 
     responses = stream_table(spark, data_dir, "detail_responses", files_per_batch)
-    run_stream(responses.where(f"NOT {STATUS_IS_OK}").select(*FAILURES), process, out_dir, every)
+    failed = responses.where(f"NOT {STATUS_IS_OK}").select(*FAILURES)
+    run_stream("failure_bursts", failed, process, out_dir, every)
     return bursts.read()

@@ -1,12 +1,14 @@
 """Streams give the same tables however rows arrive and wherever the job stops."""
 
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from gameshelf.jobs import JOBS
 from gameshelf.sources.store import StoredTable
+from gameshelf.streaming.batches import day_of, look_back
 from gameshelf.streaming.monitoring import stream_failure_bursts
 from tests import awkward
 from tests.helpers import add_file, assert_as_stated, at, detail, rows_of, write_tables
@@ -66,3 +68,20 @@ def test_a_late_failure_joins_two_bursts(spark, tmp_path, out_dir):
     assert stream_failure_bursts(spark, data_dir, out_dir).count() == 2
     add_file(data_dir, "detail_responses", failures(14))
     assert rows_of(stream_failure_bursts(spark, data_dir, out_dir)) == [(1, at(0), at(28), 11, 2)]
+
+
+def test_all_streams_can_share_one_folder(spark, awkward_dir, out_dir):
+    for name in STREAMS:
+        assert_as_stated(JOBS[name](spark, awkward_dir, out_dir), name, awkward_dir)
+
+
+def test_a_very_late_row_opens_only_the_days_that_it_touches(spark, out_dir):
+    def times(*seconds):
+        return spark.createDataFrame([(at(second),) for second in seconds], "time TIMESTAMP")
+
+    day = 86_400
+    table = StoredTable(spark, out_dir, {"time": "TIMESTAMP"}, part=day_of("time"))
+    table.append(times(*(number * day + second for number in range(30) for second in (-5, 0, 600))))
+    near = look_back(table, "time", times(day, 28 * day), "time", after=timedelta(minutes=10))
+    assert rows_of(near) == [(at(s),) for s in (day, day + 600, 28 * day, 28 * day + 600)]
+    assert len(near.inputFiles()) == 4 and len(table.read().inputFiles()) == 31
