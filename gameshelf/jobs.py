@@ -52,10 +52,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         previews.catalog_growth,
         load.load_catalog,
         load.load_snapshot_folder,
+        load.load_harvest,
         batches.load_with_restart,
         batches.load_records,
         upkeep.refresh_catalog,
         upkeep.backfill_descriptions,
+        upkeep.retire_withdrawn_games,
         upkeep.catalog_link_tables,
         export.export_catalog,
         export.export_platform_catalog,

@@ -36,7 +36,7 @@ def follow_links(links: DataFrame) -> DataFrame:
 
 def _jump(paths: DataFrame) -> DataFrame:
     onward = paths.select(F.col("node").alias("end"), F.struct("end", "hops", "ended").alias("on"))
-    return paths.join(onward, "end", "left").select(
+    return join_back(paths, onward, "end", how="left").select(
         "node",
         "next",
         F.coalesce("on.end", "end").alias("end"),

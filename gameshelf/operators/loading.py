@@ -10,24 +10,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gameshelf.functions.times import utc_date
+from gameshelf.operators.joins import join_back
 from gameshelf.operators.ordering import Ordered
 from gameshelf.operators.picking import keep_first
 from gameshelf.schemas import RECORD_ORDER
-from gameshelf.scratch import checkpoint, stage
+from gameshelf.scratch import checkpoint, stage, stage_measuring
 
 
 def assign_keys(records: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The ``order`` columns and the ``assigned_id`` of every record without an id.
+    """The ``order`` columns and the ``assigned_id`` of every record without an id."""
+    start = _largest_id(stored)
+    if start is None:
+        (start,) = records.agg(_first_id(order)).first()
+    return _keys_above(start, records, order)
 
-    The rule looks serial but is two running values. If ``n`` records without an id have come
-    so far, an earlier id that came after ``m`` of them has pushed the key up to ``id + n - m``.
-    So the key is ``n`` plus the running maximum of ``id - m``.
+
+def _keys_above(
+    start: int, records: DataFrame, order: Sequence[str], total: int | None = None
+) -> DataFrame:
+    """The rule looks serial but is two running values.
+
+    If ``n`` records without an id have come so far, an earlier id that came after ``m`` of them has
+    pushed the key up to ``id + n - m``. So the key is ``n`` plus the running maximum of ``id - m``.
     """
-    start = _id_before_load(records, stored, order)
     own_id, keyless = F.col("id"), F.isnull("id")
     contenders = records.select(*order, "id").where(keyless | (own_id > start))
     scanned = (
-        Ordered.by(contenders, order)
+        Ordered.by(contenders, order, total=total)
         .running_sum("keyless_so_far", keyless.cast("int"))
         .running_max("base", F.try_subtract(own_id, "keyless_so_far"))
         .rows
@@ -39,22 +48,14 @@ def assign_keys(records: DataFrame, stored: DataFrame, order: Sequence[str]) ->
     return scanned.where(keyless).select(*order, key.alias("assigned_id"))
 
 
-def _id_before_load(records: DataFrame, stored: DataFrame, order: Sequence[str]) -> int:
-    """The largest stored id. In an empty table the first record decides, with its id or 0."""
-    (largest,) = stored.agg(F.max("id")).first()
-    if largest is None:
-        (largest,) = records.agg(F.min_by("id", F.struct(*order))).first()
-    return largest or 0
+def _largest_id(stored: DataFrame) -> int | None:
+    top = stored.select("id").orderBy(F.desc("id")).first()
+    return top and top["id"]
 
 
-def fill_keys(records: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
-    """``records`` with a key for every null id, less the records that these keys shut out."""
-    keyless = records.where(F.isnull("id")).drop("id")
-    if keyless.isEmpty():
-        return records
-    keys = stage(assign_keys(records, stored, order).withColumnRenamed("assigned_id", "id"))
-    admitted = only_new(records.where(F.isnotnull("id")), keys)
-    return admitted.unionByName(keyless.join(keys, list(order)))
+def _first_id(order: Sequence[str]) -> Column:
+    """Where keys start in an empty table: at the id of the first record, or at 0."""
+    return F.zeroifnull(F.min_by("id", F.struct(*order)))
 
 
 def only_new(records: DataFrame, stored: DataFrame) -> DataFrame:
@@ -66,11 +67,26 @@ def records_to_insert(records: DataFrame, stored: DataFrame, order: Sequence[str
     """The records that a load in this order adds to ``stored``, each under its final id."""
     # Repeats and stored ids neither get in nor move a key, so one shuffle sheds them first. In
     # it, a record without an id goes by its position, which keeps null from being a hot key.
-    identity = F.coalesce(F.col("id").cast("string"), F.struct(*order).cast("string"))
-    firsts = keep_first(records.withColumn("_identity", identity), ["_identity"], order)
-    known = stored.selectExpr("string(id) AS _identity")
-    candidates = stage(firsts.join(known, "_identity", "left_anti").drop("_identity"))
-    return fill_keys(candidates, stored, order)
+    placed = records.withColumn("_place", F.when(F.isnull("id"), F.struct(*order)))
+    nowhere = F.lit(None).cast(placed.schema["_place"].dataType).alias("_place")
+    known = stored.select(F.struct("id", nowhere).alias("_identity"))
+    identified = placed.withColumn("_identity", F.struct("id", "_place")).drop("_place")
+    firsts = keep_first(identified, ["_identity"], order)
+
+    largest, keyless = _largest_id(stored), F.isnull("id")
+    candidates, figures = stage_measuring(
+        firsts.join(known, "_identity", "left_anti").drop("_identity"),
+        keyless=F.count_if(keyless),
+        contenders=F.count_if(F.coalesce(F.col("id") > F.lit(largest), F.lit(True))),
+        first_id=_first_id(order),
+    )
+    if not figures["keyless"]:
+        return candidates
+    start = figures["first_id"] if largest is None else largest
+    keys = _keys_above(start, candidates, order, figures["contenders"])
+    keys = stage(keys.withColumnRenamed("assigned_id", "id"))
+    admitted = only_new(candidates.where(~keyless), keys)
+    return admitted.unionByName(candidates.where(keyless).drop("id").join(keys, list(order)))
 
 
 def preview_new_games(records: DataFrame, stored: DataFrame) -> DataFrame:
@@ -122,10 +138,9 @@ def audit(records: DataFrame, stored: DataFrame) -> DataFrame:
     def rows_if(condition: str, name: str) -> Column:
         return F.expr(f"sum(if({condition}, copies, 0))").alias(name)
 
+    per_snapshot = records.groupBy("snapshot_id", "id").agg(F.count("*").alias("copies"))
     return (
-        records.groupBy("snapshot_id", "id")
-        .agg(F.count("*").alias("copies"))
-        .join(ids, "id", "left")
+        join_back(per_snapshot, ids, "id", how="left")
         .groupBy("snapshot_id")
         .agg(
             F.sum("copies").alias("records"),

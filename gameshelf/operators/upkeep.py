@@ -7,8 +7,8 @@ from gameshelf.functions.catalog import differing_fields, lacks_description
 from gameshelf.functions.evaluation import once
 from gameshelf.functions.markup import clean_text
 from gameshelf.operators.flattening import flatten
-from gameshelf.operators.joins import with_key_in
-from gameshelf.operators.lookups import successes
+from gameshelf.operators.joins import join_back, with_key_in
+from gameshelf.operators.lookups import read_details, successes
 from gameshelf.operators.ordering import with_row_number
 from gameshelf.operators.picking import keep_first, keep_last
 from gameshelf.schemas import RECORD_ORDER, RESPONSE_ORDER, SNAPSHOT_POSITION
@@ -34,6 +34,32 @@ def newest_rows(records: DataFrame) -> DataFrame:
     return flatten(newest, *SNAPSHOT_POSITION)
 
 
+def service_states(stored: DataFrame, responses: DataFrame) -> DataFrame:
+    """Whether the service still has each stored game, when it last said so, and since when not.
+
+    Only a 404 or a readable record proves anything. ``missing_since`` is the first 404 that no
+    record follows.
+    """
+    decisive = checkpoint(
+        read_details(responses.where("status IN (200, 404)"), [])
+        .where("status = 404 OR failure IS NULL")
+        .select(F.expr("request_id AS id"), F.struct(*RESPONSE_ORDER).alias("moment"), "status")
+    )
+    lasts = decisive.groupBy("id").agg(
+        F.expr("max(moment.fetched_at) AS checked_at"),
+        F.expr("max(if(status = 200, moment, NULL)) AS confirmation"),
+    )
+    absences = (
+        join_back(decisive.where("status = 404"), lasts, "id")
+        .where("confirmation IS NULL OR moment > confirmation")
+        .groupBy("id")
+        .agg(F.min("moment.fetched_at").alias("missing_since"))
+    )
+    state = "nvl2(missing_since, 'withdrawn', nvl2(checked_at, 'confirmed', 'unchecked')) AS state"
+    judged = stored.join(lasts, "id", "left").join(absences, "id", "left")
+    return judged.selectExpr("id", "name", state, "checked_at", "missing_since")
+
+
 def stale_games(records: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored games that differ from their newest record, and in which columns."""
     compared = F.struct(*COMPARED_COLUMNS)

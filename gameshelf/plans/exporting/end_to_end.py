@@ -6,24 +6,20 @@ job goes on after the last stage that it finished. To take in new responses, pas
 records harvested, the games stored and the games exported.
 """
 
-import hashlib
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gameshelf.operators.flattening import flatten
-from gameshelf.operators.loading import records_to_insert
-from gameshelf.operators.selection import on_platform
-from gameshelf.plans.exporting.export import DEFAULT_PLATFORM, EXPORT, export_games
+from gameshelf.operators.selection import number_games, on_platform
+from gameshelf.plans.exporting.export import DEFAULT_PLATFORM, EXPORT
 from gameshelf.plans.harvesting import harvest
-from gameshelf.schemas import ENTRY_ORDER, RUN_ORDER
+from gameshelf.plans.loading.load import add_harvest, harvested_records
 from gameshelf.scratch import output_folder
 from gameshelf.sources import folders
 from gameshelf.sources.catalog import open_catalog, read_games
-from gameshelf.sources.csv_files import read_csv
+from gameshelf.sources.csv_files import read_csv, write_csv
 from gameshelf.sources.reports import save_figures
-from gameshelf.sources.tables import read_table
 
 
 def wide_harvest_to_export(
@@ -72,29 +68,20 @@ def _run(
 
     # The catalog itself remembers the load, so no stop can fall between loading and noting it.
     catalog = open_catalog(spark, catalog_dir or out_dir, seed)
-    label = _harvest_label(run_report)
-    if not catalog.has(label):
-        runs = read_table(spark, data_dir, "harvest_runs").select(*RUN_ORDER)
-        dated = harvest.read_harvest(spark, harvest_dir).join(runs, "run_id")
-        catalog.append(flatten(records_to_insert(dated, catalog.read(), ENTRY_ORDER)), label)
-
-    if not folders.is_finished(spark, export_dir):
-        export_games(catalog.read(), export_dir, platform)
-
-    _summarize(run_report, catalog.read(), platform, f"{out_dir}/summary")
+    snapshot_dir = f"{harvest_dir}/snapshot"
+    add_harvest(catalog, harvested_records(spark, data_dir, snapshot_dir), snapshot_dir)
+
+    if not all(folders.is_finished(spark, path) for path in (export_dir, f"{out_dir}/summary")):
+        written = Observation()
+        numbered = number_games(on_platform(catalog.read(), platform))
+        write_csv(numbered.observe(written, F.count("*").alias("games")), export_dir)
+        _summarize(run_report, catalog.read(), written.get["games"], f"{out_dir}/summary")
     return read_csv(spark, export_dir, EXPORT)
 
 
-def _summarize(run_report: DataFrame, stored: DataFrame, platform: str | None, path: str) -> None:
-    tallies = (
-        run_report.selectExpr("records AS harvested", "0 AS stored", "0 AS exported")
-        .union(stored.selectExpr("0", "1", "0"))
-        .union(on_platform(stored, platform).selectExpr("0", "0", "1"))
-    )
-    save_figures(tallies.agg(*(F.zeroifnull(F.sum(c)).alias(c) for c in tallies.columns)), path)
-
-
-def _harvest_label(run_report: DataFrame) -> str:
-    """A name for this harvest and no other. Spark names the files of each write uniquely."""
-    first_file = min(path.rpartition("/")[2] for path in run_report.inputFiles())
-    return f"harvest_{hashlib.sha256(first_file.encode()).hexdigest()[:16]}"
+def _summarize(run_report: DataFrame, stored: DataFrame, exported: int, path: str) -> None:
+    """Counting the stored games reads no column, only the footers of the files."""
+    tallies = run_report.selectExpr("records AS harvested", "0 AS stored")
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in tallies.columns)
+    figures = tallies.union(stored.selectExpr("0", "1")).agg(*sums)
+    save_figures(figures.withColumn("exported", F.lit(exported).cast("bigint")), path)

@@ -1,14 +1,16 @@
 """Load snapshot records batch by batch, in a way that can be stopped at any moment."""
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gameshelf.operators.flattening import flatten
 from gameshelf.operators.joins import join_back
 from gameshelf.operators.loading import records_to_insert
+from gameshelf.operators.ordering import Ordered
 from gameshelf.operators.picking import keep_last
 from gameshelf.schemas import GAMES, RECORD_ORDER, SNAPSHOT_POSITION, SNAPSHOT_RECORDS
 from gameshelf.scratch import output_folder
@@ -16,6 +18,7 @@ from gameshelf.sources.catalog import SOURCE_COLUMNS, open_catalog, read_games
 from gameshelf.sources.store import StoredTable
 from gameshelf.sources.tables import read_table
 
+BATCH_ROWS = 50_000_000
 PROGRESS = {name: SNAPSHOT_RECORDS[name] for name in RECORD_ORDER}
 
 
@@ -32,27 +35,28 @@ class BatchLoader:
         self._catalog = open_catalog(spark, out_dir, seed)
         self._progress = StoredTable(spark, f"{out_dir}/progress", PROGRESS, ["snapshot_id"])
 
-    def run(self, records: DataFrame, batches: int) -> None:
+    def run(self, records: DataFrame, batch_rows: int) -> None:
         """Load all records that aren't marked done."""
-        for batch in self.pending_batches(records, batches):
+        for batch in self.pending_batches(records, batch_rows):
             self.write(batch)
             self.mark_done(batch)
 
-    def pending_batches(self, records: DataFrame, batches: int) -> Iterator[DataFrame]:
-        """The records that aren't marked done, in about equal batches by time of saving.
-
-        Cutting by time lets each batch skip the files of the others. Records that were saved at
-        one instant stay together, so there may be fewer batches than asked for.
-        """
+    def pending_batches(self, records: DataFrame, batch_rows: int) -> Iterator[DataFrame]:
+        """The records that aren't marked done, in their order, ``batch_rows`` at a time."""
         pending = self._pending(records)
-        shares = [number / batches for number in range(1, batches + 1)]
-        (ends,) = pending.agg(F.percentile_approx(F.unix_micros("saved_at"), shares)).first()
-        if ends is None:
+        total = pending.count()
+        if total <= batch_rows:
+            yield from [pending] if total else []
             return
-        cuts = [F.timestamp_micros(F.lit(end)) for end in sorted(set(ends))[:-1]]
-        for after, through in pairwise([None, *cuts, None]):
-            batch = pending if after is None else pending.where(F.col("saved_at") > after)
-            yield batch if through is None else batch.where(F.col("saved_at") <= through)
+        numbered = Ordered.by(pending, RECORD_ORDER, total=total).row_number("n").rows
+        ends = numbered.where(f"n % {batch_rows} = 0 OR n = {total}").select(_place())
+        time = F.col("saved_at")
+        for after, through in pairwise([None, *sorted(end for (end,) in ends.collect())]):
+            # The bounds on the time alone let a batch skip the files of the others.
+            batch = pending.where((time <= _time(through)) & (_place() <= _at(through)))
+            if after:
+                batch = batch.where((time >= _time(after)) & (_place() > _at(after)))
+            yield batch
 
     def write(self, batch: DataFrame) -> None:
         """Add the batch's new games to the catalog."""
@@ -79,27 +83,41 @@ class BatchLoader:
 
 
 def load_records(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_rows: int = BATCH_ROWS
 ) -> DataFrame:
     """Load the snapshot records that earlier runs with this ``out_dir`` haven't, in batches."""
     loader = BatchLoader(spark, output_folder(spark, out_dir), read_games(spark, data_dir))
-    loader.run(read_table(spark, data_dir, "snapshot_records"), batches)
+    loader.run(read_table(spark, data_dir, "snapshot_records"), batch_rows)
     return loader.read()
 
 
 def load_with_restart(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_rows: int = BATCH_ROWS
 ) -> DataFrame:
     """Rehearse the worst stop of ``load_records``; the result equals an undisturbed load.
 
-    The first batch is written but not marked done. Then the load is started again, and once
-    more after it has finished.
+    Batches are made small enough that there are three. The first is written but not marked done.
+    Then the load is started again, and once more after it has finished.
     """
     out_dir = output_folder(spark, out_dir)
     stopped = BatchLoader(spark, out_dir, read_games(spark, data_dir))
     records = read_table(spark, data_dir, "snapshot_records")
-    first_batch = next(stopped.pending_batches(records, batches), None)
+    batch_rows = min(batch_rows, math.ceil(records.count() / 3))
+    first_batch = next(stopped.pending_batches(records, batch_rows), None)
     if first_batch is not None:
         stopped.write(first_batch)
-    load_records(spark, data_dir, out_dir, batches)
-    return load_records(spark, data_dir, out_dir, batches)
+    load_records(spark, data_dir, out_dir, batch_rows)
+    return load_records(spark, data_dir, out_dir, batch_rows)
+
+
+def _place() -> Column:
+    """Where a record stands in the order of the load, as three integers."""
+    return F.array(F.unix_micros("saved_at"), "snapshot_id", "pos")
+
+
+def _at(place: list[int]) -> Column:
+    return F.lit(place).cast("ARRAY<BIGINT>")
+
+
+def _time(place: list[int]) -> Column:
+    return F.timestamp_micros(F.lit(place[0]))

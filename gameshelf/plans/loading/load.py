@@ -1,21 +1,25 @@
-"""Load snapshot files into the catalog table.
+"""Load snapshot files and saved harvests into the catalog table.
 
 The table is ``catalog`` in ``out_dir``. If it isn't there yet, it starts as a copy of the input
 table ``games``, which no job ever changes.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gameshelf.operators import snapshot_files
 from gameshelf.operators.flattening import flatten, report_text
 from gameshelf.operators.loading import records_to_insert
+from gameshelf.plans.harvesting.harvest import read_harvest
 from gameshelf.plans.loading.snapshots import quarantine
-from gameshelf.schemas import FILE_RECORD_ORDER, GAMES
-from gameshelf.scratch import checkpoint, output_folder
-from gameshelf.sources.catalog import open_catalog, read_games
+from gameshelf.schemas import ENTRY_ORDER, ENTRY_POSITION, FILE_RECORD_ORDER, GAMES, RUN_ORDER
+from gameshelf.scratch import output_folder, stage
+from gameshelf.sources.catalog import HARVEST_COLUMNS, open_catalog, read_games
 from gameshelf.sources.reports import write_report
 from gameshelf.sources.snapshots import read_array_files
+from gameshelf.sources.store import StoredTable
 from gameshelf.sources.tables import read_table
 
 
@@ -24,29 +28,94 @@ def load_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Also writes a ``report`` of every record and a ``quarantine`` of the rejected files.
     """
-    files = read_table(spark, data_dir, "snapshot_files")
-    return load_files(files, output_folder(spark, out_dir), read_games(spark, data_dir))
+    out_dir = output_folder(spark, out_dir)
+    files = snapshot_files.read_files(read_table(spark, data_dir, "snapshot_files"))
+    catalog = open_catalog(spark, out_dir, read_games(spark, data_dir))
+    _load_files(files, catalog, out_dir)
+    return catalog.read().select(*GAMES)
 
 
 def load_snapshot_folder(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, expected: str | None = None
+) -> DataFrame:
+    """Load the JSON array files that lie in ``data_dir`` itself, and account for each of them.
+
+    As ``load_catalog``, but a new catalog starts empty. ``expected`` is a Parquet table of the
+    files to load, with ``location``, ``file_id``, ``file_name`` and ``saved_at``. Without one, all
+    ``.json`` files are loaded, oldest first.
+    """
+    listed = spark.read.parquet(expected) if expected else None
+    return load_folder(spark, data_dir, listed, output_folder(spark, out_dir))
+
+
+def load_folder(
+    spark: SparkSession,
+    folder: str,
+    expected: DataFrame | None,
+    out_dir: str,
+    seed: DataFrame | None = None,
+) -> DataFrame:
+    """Load files into the catalog in ``out_dir``, which starts as ``seed`` if it is new.
+
+    Returns each file's size and verdict; an absent file is 'missing' and one of zero bytes
+    'malformed'. Every record of a sound file is ``inserted`` under its own id, ``given_key``, or
+    ``ignored`` because its id was stored by then.
+    """
+    files = snapshot_files.read_files(read_array_files(spark, folder, expected))
+    added = _load_files(files, open_catalog(spark, out_dir, seed), out_dir)
+    keyless = "if(verdict = 'ok', bigint(size(filter(items.id, id -> id IS NULL))), 0)"
+    return (
+        files.join(added.groupBy("file_id").count(), "file_id", "left")
+        .withColumns({"added": F.zeroifnull("count"), "given_key": F.expr(keyless)})
+        .selectExpr(
+            *("file_id", "file_name", "size_bytes", "verdict", "records"),
+            "added - given_key AS inserted",
+            "given_key",
+            "if(verdict = 'ok', records - added, 0) AS ignored",
+        )
+    )
+
+
+def load_harvest(
+    spark: SparkSession, data_dir: str, snapshot_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Load the ``.json`` array files that lie in ``data_dir`` itself, oldest first.
+    """Load the snapshot that a harvest has saved, without harvesting again; return the catalog.
 
-    As ``load_catalog``, but a new catalog starts empty.
+    Runs are loaded in the order of their start, and each new row names the run, page and position
+    that it came from. A missing or malformed snapshot fails before anything is stored.
     """
-    return load_files(read_array_files(spark, data_dir), output_folder(spark, out_dir))
+    records = stage(harvested_records(spark, data_dir, snapshot_dir))
+    catalog = open_catalog(spark, output_folder(spark, out_dir), read_games(spark, data_dir))
+    add_harvest(catalog, records, snapshot_dir)
+    return catalog.read().select(*GAMES, *HARVEST_COLUMNS.values())
+
 
+def harvested_records(spark: SparkSession, data_dir: str, snapshot_dir: str) -> DataFrame:
+    """A snapshot's records with the start of their run. Runs that aren't known count as last."""
+    runs = read_table(spark, data_dir, "harvest_runs").select(*RUN_ORDER)
+    dated = read_harvest(spark, snapshot_dir).join(runs, "run_id", "left")
+    return dated.withColumn("started_at", F.expr("nvl(started_at, TIMESTAMP '9999-01-01')"))
 
-def load_files(files: DataFrame, out_dir: str, seed: DataFrame | None = None) -> DataFrame:
-    """Load ``files`` into the catalog in ``out_dir``, which starts as ``seed`` if it is new."""
-    inspected = checkpoint(snapshot_files.inspect_files(files))
-    quarantine(inspected, out_dir)
-    records = snapshot_files.accepted_records(inspected)
+
+def add_harvest(catalog: StoredTable, records: DataFrame, snapshot_dir: str) -> None:
+    """Insert a snapshot's new games, unless the catalog remembers having taken that snapshot."""
+    # Spark names the files of each write uniquely.
+    names = records.sparkSession.read.text(snapshot_dir).inputFiles()
+    first_name = min((path.rpartition("/")[2] for path in names), default="")
+    label = f"harvest_{hashlib.sha256(first_name.encode()).hexdigest()[:16]}"
+    if not catalog.has(label):
+        rows = flatten(records_to_insert(records, catalog.read(), ENTRY_ORDER), *ENTRY_POSITION)
+        catalog.append(rows.withColumnsRenamed(HARVEST_COLUMNS), label)
+
+
+def _load_files(files: DataFrame, catalog: StoredTable, out_dir: str) -> DataFrame:
+    """Quarantine, report and insert. Returns the records that got in."""
+    quarantine(files, out_dir)
+    records = snapshot_files.accepted_records(files)
     _report(records, f"{out_dir}/report")
-    catalog = open_catalog(files.sparkSession, out_dir, seed)
-    catalog.append(flatten(records_to_insert(records, catalog.read(), FILE_RECORD_ORDER)))
-    return catalog.read().select(*GAMES)
+    added = records_to_insert(records, catalog.read(), FILE_RECORD_ORDER)
+    catalog.append(flatten(added))
+    return added
 
 
 def _report(records: DataFrame, path: str) -> None:

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gameshelf.operators import upkeep
+from gameshelf.operators.joins import join_back
 from gameshelf.schemas import GAMES
-from gameshelf.scratch import checkpoint, output_folder, stage
+from gameshelf.scratch import checkpoint, output_folder, stage, stage_measuring
 from gameshelf.sources.catalog import open_catalog, read_games
+from gameshelf.sources.store import StoredTable
 from gameshelf.sources.tables import in_few_files, read_table, save_table
 
 
@@ -40,6 +42,29 @@ def backfill_descriptions(
     return found
 
 
+def retire_withdrawn_games(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Move the games that the service no longer has from the ``catalog`` to the ``archive``.
+
+    Returns every game that was stored, with its ``state`` by the last lookup that proves anything:
+    'withdrawn' after a 404, 'confirmed' after a record, and 'unchecked' without either. A game is
+    archived before it is removed, so a stop between the two loses nothing.
+    """
+    out_dir = output_folder(spark, out_dir)
+    catalog = open_catalog(spark, out_dir, read_games(spark, data_dir))
+    archive = StoredTable(spark, f"{out_dir}/archive", GAMES, ["id"])
+    states, figures = stage_measuring(
+        upkeep.service_states(catalog.read(), read_table(spark, data_dir, "detail_responses")),
+        withdrawn=F.count("missing_since"),
+    )
+    if figures["withdrawn"]:
+        leaving = catalog.read().join(states.where("state = 'withdrawn'"), "id", "left_semi")
+        catalog.remove(archive.upsert(leaving))
+    archive.create()
+    return states
+
+
 def catalog_link_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -50,7 +75,7 @@ def catalog_link_tables(
     out_dir = output_folder(spark, out_dir)
     labelled = checkpoint(upkeep.game_labels(read_table(spark, data_dir, "snapshot_records")))
     labels = save_table(upkeep.number_labels(labelled), f"{out_dir}/labels")
-    links = labelled.join(labels, ["kind", "label"]).select("id", "kind", "label_id", "list_pos")
-    links = save_table(links, f"{out_dir}/game_labels")
-    joined = links.join(labels, ["kind", "label_id"])
+    links = join_back(labelled, labels, "kind", "label")
+    links = save_table(links.select("id", "kind", "label_id", "list_pos"), f"{out_dir}/game_labels")
+    joined = join_back(links, labels, "kind", "label_id")
     return joined.select("id", "kind", "label", "label_id", "list_pos")

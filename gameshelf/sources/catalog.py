@@ -1,15 +1,21 @@
-"""The stored catalog: one row per game, and the snapshot record that the row came from."""
+"""The stored catalog: one row per game, and the record that the row came from."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gameshelf.schemas import GAMES, RECORD_ORDER, SNAPSHOT_RECORDS
+from gameshelf.schemas import ENTRY_POSITION, GAMES, RECORD_ORDER, SNAPSHOT_RECORDS
 from gameshelf.sources.store import StoredTable
 from gameshelf.sources.tables import read_table
 
 # These are null in rows that didn't come from ``snapshot_records``.
 SOURCE_COLUMNS = {name: f"source_{name}" for name in RECORD_ORDER}
-
-CATALOG = GAMES | {source: SNAPSHOT_RECORDS[name] for name, source in SOURCE_COLUMNS.items()}
+# And these in rows that didn't come from a harvest.
+HARVEST_COLUMNS = {name: f"source_{name}" for name in ENTRY_POSITION}
+
+CATALOG = (
+    GAMES
+    | {source: SNAPSHOT_RECORDS[name] for name, source in SOURCE_COLUMNS.items()}
+    | {source: ENTRY_POSITION[name] for name, source in HARVEST_COLUMNS.items()}
+)
 
 
 def open_catalog(spark: SparkSession, folder: str, seed: DataFrame | None = None) -> StoredTable:

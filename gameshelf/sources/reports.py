@@ -24,4 +24,6 @@ def write_report(reports: DataFrame, path: str, heading: Column) -> None:
 
 def save_figures(figures: DataFrame, path: str) -> None:
     """Write one row of figures as a table, and log it."""
-    log.info("%s: %s", path, save_table(figures, path).first().asDict())
+    saved = save_table(figures, path)
+    if log.isEnabledFor(logging.INFO):
+        log.info("%s: %s", path, saved.first().asDict())

@@ -124,14 +124,15 @@ def test_end_to_end_goes_on_after_the_last_finished_stage(spark, awkward_dir, ou
     def run_without(*stages):
         with pytest.MonkeyPatch.context() as patch:
             for stage in stages:
-                patch.setattr(f"{end_to_end.__name__}.{stage}", stop)
+                patch.setattr(f"gameshelf.plans.{stage}", stop)
             return end_to_end.narrow_harvest_to_export(spark, awkward_dir, out_dir)
 
+    harvest, load = "harvesting.harvest.save_narrow_harvest", "loading.load.records_to_insert"
     with pytest.raises(InterruptedError):
-        run_without("records_to_insert")
+        run_without(load)
     with pytest.raises(InterruptedError):
-        run_without("harvest.save_narrow_harvest", "export_games")
-    exported = run_without("harvest.save_narrow_harvest", "records_to_insert")
+        run_without(harvest, "exporting.end_to_end.write_csv")
+    exported = run_without(harvest, load)
     assert_as_stated(exported, "narrow_harvest_to_export", awkward_dir)
     stored = open_catalog(spark, out_dir).read()
     assert (awkward.LARGE_ID, "") in rows_of(stored, "id", "platforms")

@@ -11,8 +11,9 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from gameshelf.operators.loading import records_to_insert
+from gameshelf.plans.harvesting.harvest import harvest_narrow
 from gameshelf.plans.loading.batches import BatchLoader, load_records
-from gameshelf.plans.loading.load import load_catalog, load_snapshot_folder
+from gameshelf.plans.loading.load import load_catalog, load_harvest, load_snapshot_folder
 from gameshelf.plans.loading.upkeep import backfill_descriptions, refresh_catalog
 from gameshelf.schemas import GAMES, RECORD_ORDER
 from gameshelf.sources.catalog import open_catalog
@@ -22,8 +23,11 @@ from tests.helpers import (
     assert_same_rows,
     detail,
     game,
+    listing,
+    page,
     record,
     rows_of,
+    run,
     snapshot_file,
     table_in,
     text_in,
@@ -95,13 +99,83 @@ def test_array_files_in_a_folder_load_oldest_first(spark, tmp_path, out_dir):
         file.write_text(json.dumps([{"id": 1, "name": f"é{name}"}], indent=4))
         os.utime(file, (saved, saved))
     (tmp_path / "notes.txt").write_text("not a snapshot")
-    catalog = load_snapshot_folder(spark, str(tmp_path), out_dir)
-    assert rows_of(catalog, "id", "name") == [(1, "éb")]
-    assert table_in(f"{out_dir}/quarantine", "file_id") == []
+    (tmp_path / "no bytes 100%.json").touch()
+    assert rows_of(load_snapshot_folder(spark, str(tmp_path), out_dir).drop("size_bytes")) == [
+        (1, "a.json", "ok", 1, 0, 0, 1),
+        (2, "b.json", "ok", 1, 1, 0, 0),
+        (3, "no bytes 100%.json", "malformed", None, 0, 0, 0),
+    ]
+    assert rows_of(open_catalog(spark, out_dir).read(), "id", "name") == [(1, "éb")]
+    assert table_in(f"{out_dir}/quarantine", "file_id", "verdict") == [(3, "malformed")]
+
+
+def test_every_expected_file_is_accounted_for(spark, tmp_path, out_dir):
+    # The broken contents are made up for the test.
+    contents = [b'[{"id": 4}, {}, {"id": 5}, {"id": 4}]', None, b"", b'[{"name": "\xff"}]', b"[]"]
+    (tmp_path / "in").mkdir()
+    for number, content in enumerate([*contents, b'[{"id": 99}]']):
+        if content is not None:
+            (tmp_path / "in" / f"{number}.txt").write_bytes(content)
+    columns = ("id AS file_id", "'same' AS file_name", "now() AS saved_at", "id || '.txt' location")
+    spark.range(len(contents)).selectExpr(*columns).write.parquet(f"{tmp_path}/expected")
+    account = load_snapshot_folder(spark, f"{tmp_path}/in", out_dir, f"{tmp_path}/expected")
+    assert rows_of(account.drop("file_name")) == [
+        (0, 37, "ok", 4, 1, 1, 2),
+        (1, None, "missing", None, 0, 0, 0),
+        (2, 0, "malformed", None, 0, 0, 0),
+        (3, 15, "malformed", None, 0, 0, 0),
+        (4, 2, "ok", 0, 0, 0, 0),
+    ]
+    assert table_in(f"{out_dir}/quarantine", "file_id") == [(1,), (2,), (3,)]
+    assert rows_of(open_catalog(spark, out_dir).read(), "id") == [(4,), (5,)]
 
 
-@pytest.mark.parametrize(("finished", "batches_after_restart"), [(0, 1), (1, 4), (2, 2)])
-def test_a_stop_anywhere_changes_nothing(spark, tmp_path, out_dir, finished, batches_after_restart):
+def test_a_saved_harvest_is_loaded_once_and_without_the_responses(spark, tmp_path, out_dir):
+    runs = [run(1, started=5), run(2, started=0)]
+    fetched = write_tables(
+        tmp_path / "fetched",
+        harvest_runs=runs,
+        page_responses=[page(1, 1, listing(7, 8)), page(2, 1, listing(5, 7))],
+        detail_responses=[
+            *(detail(number, 7, {"id": 7, "name": f"run {number}"}) for number in (1, 2)),
+            detail(1, 8, {}),
+            detail(2, 5, {"id": 5}),
+        ],
+    )
+    harvest_narrow(spark, fetched, f"{tmp_path}/harvest")
+    data_dir = write_tables(tmp_path / "data", harvest_runs=runs, games=[game(5, name="stored")])
+    for _ in range(2):
+        catalog = load_harvest(spark, data_dir, f"{tmp_path}/harvest/snapshot", out_dir)
+        assert rows_of(catalog, "id", "name", "source_run_id", "source_page", "source_pos") == [
+            (5, "stored", None, None, None),
+            (7, "run 2", 2, 1, 1),
+            (8, None, 1, 1, 1),
+        ]
+
+
+@pytest.mark.parametrize(
+    "line", [None, '{"run_id": 1', '{"record": {}}', '{"run_id":1,"page":1,"pos":0}']
+)
+def test_a_missing_or_malformed_harvest_stores_nothing(spark, empty_dir, tmp_path, out_dir, line):
+    if line:
+        (tmp_path / "part-0.txt").write_text(line)
+        (tmp_path / "_SUCCESS").touch()
+    with pytest.raises(Exception, match="(?i)malformed|no finished snapshot"):
+        load_harvest(spark, empty_dir, str(tmp_path), out_dir)
+    assert not os.path.exists(out_dir)
+
+
+def test_records_saved_at_one_instant_still_come_in_batches(spark, tmp_path, out_dir):
+    places = [(snapshot, pos) for snapshot in range(5) for pos in range(2)]
+    data_dir = write_tables(tmp_path, snapshot_records=[record(*place, None) for place in places])
+    records = read_table(spark, data_dir, "snapshot_records")
+    batches = BatchLoader(spark, out_dir).pending_batches(records, 3)
+    found = [rows_of(batch, "snapshot_id", "pos") for batch in batches]
+    assert found == [places[:3], places[3:6], places[6:9], places[9:]]
+
+
+@pytest.mark.parametrize(("finished", "later_batch_rows"), [(0, 48), (1, 8), (2, 9)])
+def test_a_stop_anywhere_changes_nothing(spark, tmp_path, out_dir, finished, later_batch_rows):
     chance = random.Random(finished)
     records = [
         record(snapshot, pos, chance.choice([None, chance.randrange(40)]), chance.randrange(9))
@@ -111,12 +185,12 @@ def test_a_stop_anywhere_changes_nothing(spark, tmp_path, out_dir, finished, bat
     data_dir = write_tables(tmp_path, snapshot_records=records, games=[game(7)])
 
     loader = BatchLoader(spark, out_dir, read_table(spark, data_dir, "games"))
-    batches = list(loader.pending_batches(read_table(spark, data_dir, "snapshot_records"), 3))
+    batches = list(loader.pending_batches(read_table(spark, data_dir, "snapshot_records"), 16))
     for batch in batches[:finished]:
         loader.write(batch)
         loader.mark_done(batch)
     loader.write(batches[finished])
-    catalog = load_records(spark, data_dir, out_dir, batches_after_restart)
+    catalog = load_records(spark, data_dir, out_dir, later_batch_rows)
 
     in_turn = sorted(records, key=itemgetter(*RECORD_ORDER))
     added = _insert_in_turn({7}, [(r["id"], (r["snapshot_id"], r["pos"])) for r in in_turn])

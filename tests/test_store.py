@@ -109,3 +109,11 @@ def test_a_cluster_must_name_a_shared_scratch_folder():
     cluster.conf.get.return_value = "hdfs:///shared"
     scratch.scratch_root(cluster)
     cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
+def test_a_workspace_takes_only_its_own_tables_with_it(spark, frame):
+    with scratch.new_workspace(spark) as workspace:
+        passing = scratch.stage(frame((1, "a")), workspace)
+        lasting, figures = scratch.stage_measuring(passing, rows=F.count("*"))
+    assert not folders.exists(spark, workspace)
+    assert (rows_of(lasting), figures) == ([(1, "a")], {"rows": 1})
