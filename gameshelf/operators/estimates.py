@@ -4,7 +4,6 @@ Of the games whose answer is known, those with an id divisible by 5 are held out
 never reach the training.
 """
 
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -20,6 +19,9 @@ from gameshelf.functions.catalog import (
     words,
     year_number,
 )
+from gameshelf.operators.joins import join_back
+from gameshelf.operators.picking import keep_first
+from gameshelf.scratch import stage
 
 HOLDOUT_MODULUS = 5
 
@@ -28,12 +30,6 @@ RIDGE_PENALTY = 0.05
 # Years outside this range count as its nearest end, so that a typo can't tilt the model.
 PLAUSIBLE_YEARS = (1970, 2050)
 
-# The genre model has a weight for each genre and hashed word, and every task holds a copy. With
-# many genres it hashes words more coarsely to stay within this size.
-MAX_MODEL_WEIGHTS = 2**23
-MAX_WORD_FEATURES = 2**15
-MIN_WORD_FEATURES = 2**8
-
 
 def estimate_metacritic(games: DataFrame) -> DataFrame:
     """A critics' score for every game, by ridge regression on its other columns."""
@@ -68,9 +64,11 @@ def estimate_genre(games: DataFrame) -> DataFrame:
     """A genre for every described game, by naive Bayes on the words of name and description.
 
     A game teaches each of its ``known_genres``. The complement variant keeps the few dominant
-    genres from drowning out the others.
+    genres from drowning out the others (Rennie et al., 2003). The model is a table that is joined
+    with the words, so neither words nor genres are limited in number. A game gets a genre that one
+    of its words was seen with, or the commonest if none was.
     """
-    described = (
+    described = stage(
         games.where(~lacks_description("description"))
         .withColumn("known_genres", split_names("genres"))
         .select(
@@ -80,36 +78,25 @@ def estimate_genre(games: DataFrame) -> DataFrame:
             F.array_distinct(words(F.concat_ws(" ", "name", "description"))).alias("words"),
         )
     )
-    result = ["id", "subset", "known_genres"]
-    genres = _genre_names(described.where("subset = 'train'"))
-    if not genres:
-        return described.selectExpr(*result, "string(NULL) AS predicted_genre")
-
-    width = min(MAX_WORD_FEATURES, MAX_MODEL_WEIGHTS // len(genres))
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=width)
-    hashed = hasher.transform(described)
-    names = F.lit(genres)
-    lessons = (
-        hashed.where("subset = 'train'")
-        .withColumn("genre", F.explode("known_genres"))
-        .withColumn("label", F.array_position(names, F.col("genre")) - 1)
+    mentions = described.selectExpr("id", "size(words) AS length", "explode(words) AS word")
+    scores = (
+        join_back(mentions, _evidence(described.where("subset = 'train'")), "word")
+        .repartition("id")
+        .select("id", "length", F.inline("evidence"))
+        .groupBy("id", "genre")
+        # Rounding hides the order in which the shares were added up.
+        .agg(F.round(F.sum("lift") + F.max(F.expr("length * per_word")), 9).alias("score"))
     )
-    predicted = F.get(names, F.col("prediction").cast("int")).alias("predicted_genre")
-    classifier = NaiveBayes(modelType="complement", rawPredictionCol="", probabilityCol="")
-    return classifier.fit(lessons).transform(hashed).select(*result, predicted)
+    best = keep_first(scores, ["id"], [F.desc("score"), "genre"])
+    predicted = F.coalesce("genre", _commonest_genre(described)).alias("predicted_genre")
+    return described.join(best, "id", "left").select("id", "subset", "known_genres", predicted)
 
 
 def genre_hit_rates(estimates: DataFrame) -> DataFrame:
     """The share of test games given one of their genres, beside that of the commonest genre."""
-    commonest = (
-        estimates.where("subset = 'train'")
-        .select(F.explode("known_genres").alias("genre"))
-        .agg(F.mode("genre", deterministic=True))
-        .scalar()
-    )
     return (
         estimates.where("subset = 'test'")
-        .withColumn("commonest", commonest)
+        .withColumn("commonest", _commonest_genre(estimates))
         .selectExpr(
             "count(*) AS test_games",
             "avg(int(array_contains(known_genres, predicted_genre))) AS model_hit_rate",
@@ -145,9 +132,35 @@ def _with_score_features(games: DataFrame) -> DataFrame:
     return assembler.transform(hasher.transform(games.withColumns(inputs | {"labels": labels})))
 
 
-def _genre_names(train: DataFrame) -> list[str]:
-    most = MAX_MODEL_WEIGHTS // MIN_WORD_FEATURES
-    rows = train.select(F.explode("known_genres")).distinct().take(most + 1)
-    if len(rows) > most:
-        raise ValueError(f"a genre model can't tell more than {most} genres apart")
-    return sorted(name for (name,) in rows)
+def _evidence(train: DataFrame) -> DataFrame:
+    """For each ``word``, the genres that it was seen with and what it says for them.
+
+    A genre scores by how unlikely the words are in all other genres. That splits into an amount
+    ``per_word``, whatever the word, and a ``lift`` that is zero unless the genre has the word.
+    """
+    counts = stage(
+        train.select("words", F.explode("known_genres").alias("genre"))
+        .select("genre", F.explode("words").alias("word"))
+        .groupBy("genre", "word")
+        .count()
+    )
+    by_word = counts.groupBy("word").agg(F.sum("count").alias("of_word"))
+    by_genre = counts.groupBy("genre").agg(F.sum("count").alias("of_genre"))
+    smoothed_total = by_word.agg(F.sum(F.col("of_word") + 1)).scalar()
+    evidence = F.struct(
+        "genre",
+        F.expr("ln((of_word + 1) / (of_word - count + 1)) AS lift"),
+        F.expr("log1p(-of_genre / total) AS per_word"),
+    )
+    return (
+        join_back(counts, by_genre.withColumn("total", smoothed_total), "genre")
+        .join(by_word, "word")
+        .groupBy("word")
+        .agg(F.collect_list(evidence).alias("evidence"))
+    )
+
+
+def _commonest_genre(games: DataFrame) -> Column:
+    taught = games.where("subset = 'train'").select(F.explode("known_genres").alias("genre"))
+    ranked = taught.groupBy("genre").count().orderBy(F.desc("count"), "genre")
+    return ranked.limit(1).select("genre").scalar()

@@ -105,3 +105,19 @@ def test_segments_are_tight_clusters(spark, request, out_dir, tables):
 def test_equal_games_are_one_segment(spark, tmp_path, count):
     data_dir = write_tables(tmp_path, games=[game(n, rating=4.43) for n in range(count)])
     assert rows_of(models.game_segments(spark, data_dir)) == [(n, 0, 0.0) for n in range(count)]
+
+
+def test_a_thousand_genres_are_told_apart(spark, tmp_path, out_dir):
+    def word(number):
+        return "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+    genres = [n // 3 % 1_001 if n % 3 else 0 for n in range(9_000)]
+    games = [
+        game(n, genres=f"g{genre}", description=f"a game of {word(genre)}x and {word(n % 97)}y")
+        for n, genre in enumerate(genres)
+    ]
+    models.predict_missing_genres(spark, write_tables(tmp_path, games=games), out_dir)
+    ((hits, baseline),) = table_in(
+        f"{out_dir}/evaluation", "model_hit_rate", "commonest_genre_hit_rate"
+    )
+    assert hits > 0.9 and baseline < 0.4
