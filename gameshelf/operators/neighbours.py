@@ -4,18 +4,24 @@ Games that are alike in what is compared form a *profile*. Neighbours are found
 and then handed to its games, so that many equal games cost no more than one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from math import comb
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gameshelf.functions.catalog import split_names, usable_rating
 from gameshelf.operators.joins import join_back
 from gameshelf.operators.picking import keep_top
-from gameshelf.scratch import checkpoint
+from gameshelf.scratch import stage, stage_measuring
 
-# A set of n genres has 2^n subsets. Larger sets than this are matched genre by genre instead.
-MAX_SUBSET_GENRES = 8
+# How many subsets a set of genres may list, in each pass that proves worth making.
+SUBSET_BUDGETS = (256, 1_024, 4_096, 16_384)
+# Offers with a common genre are split into parts of about this size.
+OFFERS_PER_PART = 1_000
+
+_ROUNDING_SLACK = 1e-9
 
 
 def best_per_shelf(games: DataFrame, count: int = 10) -> DataFrame:
@@ -35,34 +41,14 @@ def nearest_by_genre(games: DataFrame, count: int = 5) -> DataFrame:
     members = games.select(
         "id", usable_rating().alias("rating"), F.sort_array(split_names("genres")).alias("profile")
     ).where("size(profile) > 0")
-    best_rated = [F.desc_nulls_last("rating"), "similar_id"]
     # One more than is asked for, because a game may turn up as its own neighbour.
-    leaders = checkpoint(
-        keep_top(members.withColumnRenamed("id", "similar_id"), ["profile"], best_rated, count + 1)
-    )
+    named = members.withColumnRenamed("id", "similar_id")
+    leaders = stage(keep_top(named, ["profile"], _best_rated(), count + 1))
     profiles = leaders.where("place = 1").select("profile")
     offers = leaders.where(F.isnotnull("rating")).selectExpr(
-        "profile AS offered", "similar_id", "rating"
+        "profile AS offered", "size(profile) AS breadth", "similar_id", "rating"
     )
-
-    small_profile = F.size("profile") <= MAX_SUBSET_GENRES
-    small_offer = F.size("offered") <= MAX_SUBSET_GENRES
-    # Of the games that have some genres and are equally broad, only the best rated can win. So
-    # a profile looks up each of its subsets, and never meets all profiles that share a genre.
-    by_subset = offers.where(small_offer).withColumns(
-        {"shared": F.explode(_subsets("offered")), "breadth": F.size("offered")}
-    )
-    winners = keep_top(by_subset, ["shared", "breadth"], best_rated, count + 1)
-    asked = profiles.where(small_profile).withColumn("shared", F.explode(_subsets("profile")))
-    pairs = (
-        join_back(asked, winners, "shared")
-        .select("profile", *offers.columns)
-        .unionByName(_sharing_a_genre(profiles.where(~small_profile), offers.where(small_offer)))
-        .unionByName(_sharing_a_genre(profiles, offers.where(~small_offer)))
-    )
-    jaccard = "size(array_intersect(profile, offered)) / size(array_union(profile, offered))"
-    scored = pairs.selectExpr("profile", "similar_id", "rating", f"{jaccard} AS similarity")
-    nearest = hand_out(members, scored.distinct(), [F.desc("similarity"), *best_rated], count)
+    nearest = hand_out(members, _candidates(profiles, offers, count + 1), _nearest_first(), count)
     return nearest.select("id", "place", "similar_id", "similarity")
 
 
@@ -84,11 +70,117 @@ def hand_out(
     )
 
 
-def _subsets(names: str) -> Column:
-    masks = f"sequence(1, shiftleft(1, size({names})) - 1)"
-    return F.expr(f"transform({masks}, mask -> filter({names}, (_, i) -> getbit(mask, i) = 1))")
+def _best_rated() -> list[Column | str]:
+    return [F.desc_nulls_last("rating"), "similar_id"]
+
+
+def _nearest_first() -> list[Column | str]:
+    return [F.desc("similarity"), *_best_rated()]
 
 
-def _sharing_a_genre(profiles: DataFrame, offers: DataFrame) -> DataFrame:
-    asked = profiles.withColumn("genre", F.explode("profile"))
-    return asked.join(offers.withColumn("genre", F.explode("offered")), "genre").drop("genre")
+def _candidates(profiles: DataFrame, offers: DataFrame, count: int) -> DataFrame:
+    """Scored offers among which each profile's ``count`` best are sure to be.
+
+    Sets meet under their common subsets, the largest first. With up to eight genres that finds
+    everything. For broader sets it leaves doubts, which are settled by the cheaper of two exact
+    ways: listing more subsets, or comparing with the offers that have one of the rarest genres.
+    """
+    sizes = dict(profiles.groupBy(F.size("profile")).count().collect())
+    found, asking = [], profiles
+    for budget in SUBSET_BUDGETS:
+        depths = {size: _depth(size, budget) for size in sizes}
+        found.append(_by_subsets(asking, offers, depths, count))
+        unfinished = sum(number for size, number in sizes.items() if depths[size] < size - 1)
+        if not unfinished:
+            break
+        found[-1] = stage(keep_top(found[-1].distinct(), ["profile"], _nearest_first(), count))
+        doubts, figures = stage_measuring(
+            _doubts(asking, found[-1].where(F.col("place") == count), offers, depths),
+            pairs=F.zeroifnull(F.sum("holders")),
+        )
+        if figures["pairs"] <= 4 * budget * unfinished or budget == SUBSET_BUDGETS[-1]:
+            found.append(_by_genre(doubts, offers, count))
+            break
+        asking = doubts.select("profile").distinct()
+    return reduce(DataFrame.unionByName, (part.drop("place") for part in found)).distinct()
+
+
+def _depth(size: int, budget: int) -> int:
+    """How many genres the subsets of a set may lack, if there are to be at most ``budget``."""
+    depth, listed = 0, 1
+    while depth < size - 1 and (listed := listed + comb(size, depth + 1)) <= budget:
+        depth += 1
+    return depth
+
+
+def _depth_of(size: str, depths: Mapping[int, int]) -> str:
+    return f"map(0, 0{''.join(f', {n}, {depth}' for n, depth in depths.items())})[{size}]"
+
+
+def _by_subsets(
+    profiles: DataFrame, offers: DataFrame, depths: Mapping[int, int], count: int
+) -> DataFrame:
+    """Of the offers that have some genres and are equally broad, only the best rated can win."""
+
+    def subsets(names: str) -> Column:
+        fewest = f"size({names}) - {_depth_of(f'size({names})', depths)}"
+        without = f"transform(filter(sets, s -> size(s) > {fewest}), s -> array_remove(s, name))"
+        grown = f"aggregate({names}, array({names}), (sets, name) -> sets || {without})"
+        return F.explode(F.expr(grown))
+
+    listed = offers.withColumn("shared", subsets("offered"))
+    winners = keep_top(listed, ["shared", "breadth"], _best_rated(), count)
+    return _scored(join_back(profiles.withColumn("shared", subsets("profile")), winners, "shared"))
+
+
+def _doubts(
+    profiles: DataFrame, last_places: DataFrame, offers: DataFrame, depths: Mapping[int, int]
+) -> DataFrame:
+    """The ``breadth`` and ``genre`` of the offers that a profile may have missed, and their number.
+
+    To reach the last place found so far, an offer must share a ``needed`` number of genres. If both
+    sets have listed their subsets of that size, none is missed. Otherwise it must at least have one
+    of the profile's rarest genres: those that are left when ``needed - 1`` are set aside.
+    """
+    reach = "zeroifnull(similarity / (1 + similarity)) * (size(profile) + breadth)"
+    smallest = (f"{size} - {_depth_of(size, depths)}" for size in ("size(profile)", "breadth"))
+    open_breadths = (
+        profiles.join(last_places.select("profile", "similarity"), "profile", "left")
+        .withColumn("breadth", F.explode(F.lit(list(depths))))
+        .withColumn("needed", F.expr(f"greatest(ceil({reach} - {_ROUNDING_SLACK}), 1)"))
+        .where("needed <= least(size(profile), breadth)")
+        .where(f"needed < greatest({', '.join(smallest)})")
+        .withColumn("genre", F.explode("profile"))
+    )
+    rarest_first = Window.partitionBy("profile", "breadth").orderBy("holders", "genre")
+    return (
+        join_back(open_breadths, _holders(offers), "genre", "breadth", how="left")
+        .withColumn("rarer", F.collect_list("genre").over(rarest_first))
+        .where("holders IS NOT NULL AND size(rarer) <= size(profile) - needed + 1")
+    )
+
+
+def _holders(offers: DataFrame) -> DataFrame:
+    by_genre = offers.select(F.explode("offered").alias("genre"), "breadth")
+    return by_genre.groupBy("genre", "breadth").agg(F.count("*").alias("holders"))
+
+
+def _by_genre(doubts: DataFrame, offers: DataFrame, count: int) -> DataFrame:
+    """The best offers behind each doubt. A pair counts only under the rarest genre it shares."""
+    parts = f"ceil(holders / {OFFERS_PER_PART})"
+    by_genre = offers.withColumn("genre", F.explode("offered"))
+    salted = join_back(by_genre, _holders(offers), "genre", "breadth").withColumn(
+        "part", F.expr(f"pmod(xxhash64(similar_id), {parts})")
+    )
+    pairs = (
+        doubts.withColumn("part", F.expr(f"explode(sequence(0L, {parts} - 1))"))
+        .join(salted, ["genre", "breadth", "part"])
+        .where("size(array_intersect(profile, offered)) >= needed")
+        .where("size(array_intersect(rarer, offered)) = 1")
+    )
+    return keep_top(_scored(pairs), ["profile"], _nearest_first(), count)
+
+
+def _scored(pairs: DataFrame) -> DataFrame:
+    jaccard = "size(array_intersect(profile, offered)) / size(array_union(profile, offered))"
+    return pairs.selectExpr("profile", "similar_id", "rating", f"{jaccard} AS similarity")

@@ -1,46 +1,45 @@
 """Nearest games by the TF-IDF cosine of their descriptions, without comparing all pairs.
 
-Take a text's words from the rarest to the commonest. From some word on, the remaining ones weigh
-too little to reach the threshold, so two similar texts must share a word before that point
-(prefix filtering: Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007). Texts
-therefore meet only in the *block* of such a word, and nearly all blocks are tiny.
-
 Copies, and texts that differ only in words that no other text has, are one *profile*: they rank
-all partners alike, so only one of them enters the blocks.
+all partners alike, so only one of them is searched for.
+
+Each text has a small sketch (see ``word_samples``), and enters several *buckets*, each named by
+what one slot of the sketch holds. Sketches are compared within buckets of a few dozen. A larger
+bucket is split by further slots, and in several ways at once: just enough that a typical pair at
+the threshold stays together in more than one of them on average. So the chance of finding a pair
+doesn't fade as buckets are split again and again, and thus doesn't depend on the number of games
+(Christiani and Pagh, "Set Similarity Search Beyond MinHash", 2017). Before a split, each text is
+tried on a few others, and leaves if they give it enough partners. So near copies cost linear work.
 
-A crowded block is cut into tiles, and each pair of tiles is a *cell* for a task of its own. All
-this is exact. Only a block beyond ``exact_block`` texts is first split by random hyperplanes,
-which keeps the work near linear at the price of missing some pairs that share no rarer word.
+Only the likeliest pairs get their true cosine, once each. Pairs can be missed, but none is wrong.
 """
 
-from functools import partial
+import math
+from collections.abc import Iterator
+from functools import reduce
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gameshelf.functions.catalog import lacks_description, words
-from gameshelf.operators import cosine_cells
+from gameshelf.operators.joins import join_back
 from gameshelf.operators.neighbours import hand_out
 from gameshelf.operators.picking import keep_top
-from gameshelf.scratch import checkpoint, stage
-
-TILE_TEXTS = 1_000
-EXACT_BLOCK_TEXTS = 20_000
+from gameshelf.operators.word_samples import SLOTS, equal_slots, sketch, slot_value, unpacked
+from gameshelf.scratch import checkpoint, stage, stage_measuring
 
-_ROUNDING_SLACK = 1e-9
+BUCKET_TEXTS = 64
+# In how many buckets a pair at the threshold is expected to meet at first, and after each split.
+FIRST_MEETINGS = 8
+FURTHER_MEETINGS = 1.3
+# How many partners of a text are verified for each that is asked for.
+VERIFIED_PER_NEIGHBOUR = 8
 
-# Tasks carry this code with them, so executors needn't have the package installed.
-cloudpickle.register_pickle_by_value(cosine_cells)
+# Sums taken in different orders agree to this many decimals, which keeps ties ties.
+_DECIMALS = 10
 
 
-def nearest_by_description(
-    games: DataFrame,
-    count: int = 5,
-    threshold: float = 0.5,
-    tile: int = TILE_TEXTS,
-    exact_block: int = EXACT_BLOCK_TEXTS,
-) -> DataFrame:
+def nearest_by_description(games: DataFrame, count: int = 5, threshold: float = 0.5) -> DataFrame:
     """Up to ``count`` neighbours per game, each with its true cosine of ``threshold`` or more."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -49,26 +48,14 @@ def nearest_by_description(
     leaders = stage(keep_top(texts, ["profile"], ["norm", "id"], count + 1))
     vectors = leaders.where("place = 1")
 
-    between = (
-        _cells(_postings(vectors, threshold), tile, exact_block)
-        .repartition("cell")
-        .sortWithinPartitions("cell", "id")
-        .mapInPandas(
-            partial(cosine_cells.best_pairs, count=count, threshold=threshold),
-            "profile STRING, other STRING, product DOUBLE",
-        )
-        .groupBy("profile", "other")
-        .agg(F.max("product").alias("product"))
-    )
-    within = leaders.where("place = 2").selectExpr(
-        "profile", "profile AS other", "array_max(entries.remaining) AS product"
-    )
+    between = _products(likely_pairs(vectors, count, threshold), vectors)
+    within = leaders.where("place = 2").selectExpr("profile", "profile AS other", "mass AS product")
     pairs = between.unionByName(within)
     offers = leaders.selectExpr("profile AS other", "id AS similar_id", "norm")
     # This similarity is still to be divided by the norm of the game that gets it.
     candidates = pairs.join(offers, "other").withColumn("similarity", F.expr("product / norm"))
-    order = [F.round("similarity", cosine_cells.DECIMALS).desc(), "similar_id"]
-    cosine = F.round(F.expr("similarity / norm"), cosine_cells.DECIMALS)
+    order = [F.round("similarity", _DECIMALS).desc(), "similar_id"]
+    cosine = F.round(F.expr("similarity / norm"), _DECIMALS)
     return (
         hand_out(texts.select("id", "profile", "norm"), candidates, order, count)
         .select("id", "similar_id", cosine.alias("similarity"))
@@ -91,61 +78,103 @@ def _bags(games: DataFrame) -> DataFrame:
 def _weigh(bags: DataFrame) -> DataFrame:
     """Each text's ``norm``, its ``entries`` for the words that others have too, and its profile.
 
-    An entry's ``remaining`` is the sum of the squared weights of this and all commoner words.
+    ``mass`` is the sum of the squared weights of those entries.
     """
     total = bags.count()
     counts = bags.select("id", F.inline("bag"))
-    frequencies = stage(counts.groupBy("term").agg(F.count("*").alias("games")))
-    this_and_commoner = Window.partitionBy("id").orderBy(F.desc("games"), "term")
-    shared = F.expr("if(games > 1, struct(term, weight, remaining), NULL)")
+    frequencies = counts.groupBy("term").agg(F.count("*").alias("games"))
+    shared = F.expr("if(games > 1, struct(term, weight), NULL)")
     return (
-        counts.join(frequencies.where(F.col("games") < total), "term")
+        join_back(counts, frequencies.where(F.col("games") < total), "term")
         .withColumn("weight", F.expr(f"count * ln({total} / games)"))
-        .withColumn("remaining", F.expr("sum(weight * weight)").over(this_and_commoner))
         .groupBy("id")
         .agg(
-            F.sqrt(F.max("remaining")).alias("norm"),
             F.sort_array(F.collect_list(shared)).alias("entries"),
+            F.expr("sum(if(games > 1, 0, bigint(count) * count)) AS own_squares"),
         )
         .where("size(entries) > 0")
-        .selectExpr("*", "hex(xxhash64(1, entries)) || hex(xxhash64(2, entries)) AS profile")
+        .withColumn("mass", F.expr("aggregate(entries.weight, 0D, (sum, w) -> sum + w * w)"))
+        .selectExpr(
+            *("id", "entries", "mass"),
+            f"sqrt(mass + own_squares * pow(ln({total}), 2)) AS norm",
+            "hex(xxhash64(1, entries)) || hex(xxhash64(2, entries)) AS profile",
+        )
     )
 
 
-def _postings(vectors: DataFrame, threshold: float) -> DataFrame:
-    """Each vector once for the ``block`` of every word in its prefix."""
-    needed = threshold**2 - _ROUNDING_SLACK
-    prefix = f"filter(entries, entry -> entry.remaining >= {needed}D * norm * norm).term"
-    vector = ("id", "profile", "norm", "entries.term AS terms", "entries.weight AS weights")
-    return vectors.selectExpr(*vector, f"explode({prefix}) AS block")
-
-
-def _cells(postings: DataFrame, tile: int, exact_block: int) -> DataFrame:
-    """Each vector once for every ``cell`` in which it is compared."""
-    crowded = _blocks_above(postings, 2 * tile)
-    if crowded.isEmpty():
-        return postings.withColumnRenamed("block", "cell")
-
-    # A term's hash gives it a random sign for every hyperplane.
-    side = """aggregate(
-        zip_with(terms, weights, (term, weight) -> if(getbit(term, plane) = 1, weight, -weight)),
-        0D, (total, part) -> total + part) > 0"""
-    sides = f"transform(sequence(1, int(ceil(log2(size / {exact_block})))), plane -> {side})"
-    postings = (
-        postings.join(crowded, "block", "left")
-        .withColumn("block", F.expr(f"if(size > {exact_block}, xxhash64(block, {sides}), block)"))
-        .drop("size")
-    )
-    return (
-        postings.join(_blocks_above(postings, 2 * tile), "block", "left")
-        .withColumn("tiles", F.expr(f"coalesce(ceil(size / {tile}), 2)"))
-        .withColumn("own", F.expr("pmod(xxhash64(profile), tiles)"))
-        .withColumn("other", F.expr("explode(array_remove(sequence(0L, tiles - 1), own))"))
-        .withColumn("cell", F.expr("xxhash64(block, least(own, other), greatest(own, other))"))
-        .drop("block", "size", "tiles", "own", "other")
+def likely_pairs(vectors: DataFrame, count: int, threshold: float) -> DataFrame:
+    """The distinct pairs of ``id`` and a larger ``other_id`` that are worth verifying."""
+    # All words that only one text has count as one, which its id stands for.
+    terms = F.array_append("entries.term", F.xxhash64("id"))
+    masses = F.expr("array_append(transform(entries.weight, w -> w * w), norm * norm - mass)")
+    sketches = stage(vectors.select("id", sketch(terms, masses).alias("sketch")))
+    met = reduce(DataFrame.union, _meetings(sketches, count, threshold / (2 - threshold)))
+    order = [F.desc("equal"), "other_id"]
+    best = keep_top(met.distinct(), ["id"], order, VERIFIED_PER_NEIGHBOUR * count)
+    return best.selectExpr("least(id, other_id) id", "greatest(id, other_id) other_id").distinct()
+
+
+def _meetings(sketches: DataFrame, count: int, chance: float) -> Iterator[DataFrame]:
+    """For each depth of splitting, the pairs that share a cell and a fair number of slots."""
+    expected = chance * SLOTS
+    ones = sketches.select("id", *unpacked("sketch", "one_"))
+    partners = sketches.select(F.col("id").alias("other_id"), *unpacked("sketch", "other_"))
+    ways = min(round(FIRST_MEETINGS / chance), SLOTS)
+    postings = _split(sketches.withColumn("bucket", F.lit(0)), ways, "way")
+    while True:
+        cells, crowded = _in_cells(postings, trial_texts=4 * count)
+        members = cells.join(ones, "id")
+        others = cells.selectExpr("cell", "id AS other_id").join(partners, "other_id")
+        met = stage(
+            members.join(others.hint("merge"), "cell")
+            .select("cell", "id", "other_id", equal_slots("one_", "other_").alias("equal"))
+            .where((F.col("id") != F.col("other_id")) & (F.col("equal") > expected / 3))
+        )
+        yield met.drop("cell")
+        if not crowded:
+            return
+        found = met.where(F.col("equal") >= expected).groupBy("cell", "id").count()
+        content = found.where(F.col("count") >= count)
+        searching = cells.where("crowded").join(content, ["cell", "id"], "left_anti")
+        ways = math.ceil(FURTHER_MEETINGS / chance)
+        postings = _split(searching.join(sketches, "id"), ways, f"pmod(bucket, {SLOTS}) + way")
+
+
+def _split(members: DataFrame, ways: int, slot: str) -> DataFrame:
+    """Each ``id`` once per ``way``, in the part of its bucket that agrees with it in a slot."""
+    value = slot_value("sketch", f"(({slot}) % {SLOTS})")
+    copies = members.withColumn("way", F.expr(f"explode(sequence(0, {ways - 1}))"))
+    return copies.select("id", F.xxhash64("bucket", "way", value).alias("bucket"))
+
+
+def _in_cells(postings: DataFrame, trial_texts: int) -> tuple[DataFrame, int]:
+    """The postings that have company, with their ``cell``, and how many are in ``crowded`` buckets.
+
+    A cell is a whole bucket, or in a crowded one a random few of its texts.
+    """
+    sizes = postings.groupBy("bucket").count().where("count > 1")
+    is_crowded = F.col("count") > max(BUCKET_TEXTS, trial_texts)
+    sized, figures = stage_measuring(
+        join_back(postings, sizes, "bucket").withColumn("crowded", is_crowded),
+        crowded=F.count_if("crowded"),
     )
+    cells = F.expr(f"if(crowded, count div {trial_texts}, 1)")
+    cell = F.xxhash64("bucket", F.pmod(F.xxhash64("bucket", "id"), cells))
+    return sized.withColumn("cell", cell), figures["crowded"]
 
 
-def _blocks_above(postings: DataFrame, size: int) -> DataFrame:
-    sizes = postings.groupBy("block").agg(F.count("*").alias("size"))
-    return stage(sizes.where(F.col("size") > size))
+def _products(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The dot ``product`` of each pair, from the side of either ``profile``."""
+    text = F.struct("profile", F.map_from_entries("entries").alias("weights"))
+    products = "map_zip_with(one.weights, two.weights, (term, x, y) -> nvl(x * y, 0))"
+    sides = "array(one.profile, two.profile)"
+    return (
+        pairs.join(vectors.select("id", text.alias("one")), "id")
+        .join(vectors.select(F.col("id").alias("other_id"), text.alias("two")), "other_id")
+        .selectExpr(
+            f"{sides} AS profile",
+            f"reverse({sides}) AS other",
+            f"aggregate(map_values({products}), 0D, (sum, part) -> sum + part) AS product",
+        )
+        .select(F.inline(F.arrays_zip("profile", "other")), "product")
+    )

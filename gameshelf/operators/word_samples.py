@@ -1,0 +1,63 @@
+"""A text's *sketch*: 64 of its words, drawn by squared weight, in 128 bytes.
+
+All texts draw with the same random numbers (Moulton and Jiang, "Maximally Consistent Sampling and
+the Jaccard Index of Probability Distributions", 2018). Two texts with a cosine of c then draw the
+same word in about c / (2 - c) of the slots.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from gameshelf.shipping import ship_package
+
+SLOTS = 64
+
+# A slot holds 14 bits of a word's hash, and one free bit above them. Four slots fill an integer.
+_SLOT_BITS, _SLOTS_PER_NUMBER = 15, 4
+_NUMBERS = [f"n{place}" for place in range(SLOTS // _SLOTS_PER_NUMBER)]
+_VALUE_MASK = (1 << _SLOT_BITS - 1) - 1
+_EACH_SLOT = sum(1 << _SLOT_BITS * place for place in range(_SLOTS_PER_NUMBER))
+
+
+def sketch(terms: Column | str, masses: Column | str) -> Column:
+    """The sketch of hashed ``terms`` with these squared weights, as a struct of integers."""
+    ship_package(SparkSession.active())
+    return F.arrow_udf(_sketches, ", ".join(f"{name} BIGINT" for name in _NUMBERS))(terms, masses)
+
+
+def slot_value(sketch_name: str, slot: str) -> Column:
+    """What a sketch holds in the slot whose number an expression gives."""
+    numbers = ", ".join(f"{sketch_name}.{name}" for name in _NUMBERS)
+    number = f"array({numbers})[int({slot} div {_SLOTS_PER_NUMBER})]"
+    shift = f"int({slot} % {_SLOTS_PER_NUMBER}) * {_SLOT_BITS}"
+    return F.expr(f"shiftright({number}, {shift}) & {_VALUE_MASK}")
+
+
+def unpacked(sketch_name: str, prefix: str) -> list[Column]:
+    """A sketch as plain columns that are never null, for which a join compiles to little code."""
+    return [F.expr(f"nvl({sketch_name}.{name}, 0L) AS {prefix}{name}") for name in _NUMBERS]
+
+
+def equal_slots(one: str, other: str) -> Column:
+    """In how many slots two unpacked sketches agree. A difference carries into the free bit."""
+    fill, free_bits = _VALUE_MASK * _EACH_SLOT, (_VALUE_MASK + 1) * _EACH_SLOT
+    differing = (f"bit_count((({one}{n} ^ {other}{n}) + {fill}) & {free_bits})" for n in _NUMBERS)
+    return F.expr(f"{SLOTS} - ({' + '.join(differing)})")
+
+
+def _sketches(terms: pa.Array, masses: pa.Array) -> pa.Array:
+    multipliers = np.random.PCG64(0).random_raw((2, SLOTS)) | np.uint64(1)
+    shifts = _SLOT_BITS * np.arange(_SLOTS_PER_NUMBER)
+
+    def draw(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """In each slot, the word that wins a race at a speed of its weight."""
+        mixed = hashes.view(np.uint64)[:, None] * multipliers[0]
+        mixed = (mixed ^ mixed >> np.uint64(32)) * multipliers[1]
+        uniform = ((mixed >> np.uint64(12)) + 0.5) / 2**52
+        winners = hashes[(weights[:, None] / -np.log(uniform)).argmax(axis=0)] & _VALUE_MASK
+        return (winners.reshape(-1, _SLOTS_PER_NUMBER) << shifts).sum(axis=1)
+
+    drawn = [draw(t.values.to_numpy(), m.values.to_numpy()) for t, m in zip(terms, masses)]
+    return pa.StructArray.from_arrays(list(np.array(drawn).T), _NUMBERS)

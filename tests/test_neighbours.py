@@ -3,13 +3,16 @@
 import math
 import random
 from collections import Counter
-from itertools import groupby
+from itertools import groupby, product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 
+from gameshelf.operators import neighbours, text_neighbours
 from gameshelf.operators.text_neighbours import nearest_by_description
 from gameshelf.plans.recommending.feeds import similar_games_by_description, similar_games_by_genre
+from gameshelf.scratch import stage
 from gameshelf.sources.tables import read_table
 from tests.helpers import assert_as_stated, assert_same_rows, game, read_rows, rows_of, write_tables
 
@@ -42,18 +45,34 @@ def _best_five(cosines):
     return [(*pair, cosines[pair]) for pairs in per_game for pair in pairs[:5]]
 
 
-@pytest.mark.parametrize("tile", [1000, 4])
-def test_descriptions_are_matched_exactly_whatever_the_tiles(spark, sample_dir, tile):
-    found = nearest_by_description(read_table(spark, sample_dir, "games"), tile=tile)
+def _scattered_pairs(pairs):
+    """Texts of 30 words out of only 400, so that no word is rare. Games 2n and 2n + 1 share 18."""
+    chance = random.Random(pairs)
+    vocabulary = ["".join(letters) for letters in product(ascii_lowercase[:20], repeat=2)]
+    drawn = (chance.sample(vocabulary, 42) for _ in range(pairs))
+    texts = (" ".join(part) for words in drawn for part in (words[:30], words[12:]))
+    return [game(number, description=text) for number, text in enumerate(texts)]
+
+
+def test_sample_descriptions_get_their_exact_neighbours(spark, sample_dir):
+    found = nearest_by_description(read_table(spark, sample_dir, "games"))
     assert_same_rows(rows_of(found), _best_five(_all_cosines(sample_dir)))
 
 
-def test_splitting_huge_blocks_keeps_true_cosines_and_most_of_their_sum(spark, sample_dir):
-    cosines = _all_cosines(sample_dir)
-    games = read_table(spark, sample_dir, "games")
-    found = rows_of(nearest_by_description(games, tile=3, exact_block=8))
-    assert all(cosine == pytest.approx(cosines[one, other]) for one, other, cosine in found)
-    assert sum(row[2] for row in found) >= 0.9 * sum(row[2] for row in _best_five(cosines))
+@pytest.mark.parametrize("size", [2_000, 16_000])
+def test_partners_are_found_at_any_size_by_verifying_few_pairs(spark, tmp_path, monkeypatch, size):
+    verified, products = [], text_neighbours._products
+
+    def watch(pairs, vectors):
+        pairs = stage(pairs)
+        verified.append(pairs.count())
+        return products(pairs, vectors)
+
+    monkeypatch.setattr(text_neighbours, "_products", watch)
+    data_dir = write_tables(tmp_path, games=_scattered_pairs(size // 2))
+    found = rows_of(similar_games_by_description(spark, data_dir))
+    assert all(other == one ^ 1 and 0.55 < cosine < 0.65 for one, other, cosine in found)
+    assert len(found) >= 0.97 * size and verified[0] <= 30 * size
 
 
 def test_copies_placeholders_and_weightless_texts(spark, tmp_path):
@@ -97,3 +116,38 @@ def test_genre_sets_of_any_size_are_matched_exactly(spark, tmp_path):
     ]
     data_dir = write_tables(tmp_path, games=games)
     assert_as_stated(similar_games_by_genre(spark, data_dir), "similar_games_by_genre", data_dir)
+
+
+def _nearest_by_brute_force(games):
+    sets = [set(row["genres"].split(", ")) for row in games]
+    genres = sorted(set().union(*sets))
+    has = np.array([[name in names for name in genres] for names in sets], float)
+    ratings, sizes = np.array([row["rating"] for row in games]), has.sum(axis=1)
+    for game_id, own in enumerate(has):
+        shared = has @ own
+        jaccard = shared / (sizes + sizes[game_id] - shared)
+        jaccard[game_id] = 0
+        close = np.flatnonzero(jaccard >= max(np.partition(jaccard, -5)[-5], 1e-9))
+        best = close[np.lexsort((-ratings[close], -jaccard[close]))][:5].tolist()
+        yield from ((game_id, n + 1, other, float(jaccard[other])) for n, other in enumerate(best))
+
+
+@pytest.mark.parametrize(
+    ("size", "genres", "breadths"), [(5_000, 15, range(9, 15)), (900, 2_000, [2, 9, 14, 40])]
+)
+def test_broad_genre_sets_meet_few_others(spark, tmp_path, monkeypatch, size, genres, breadths):
+    compared, scored, chance = [], neighbours._scored, random.Random(size)
+
+    def watch(pairs):
+        compared.append(pairs.where("profile != offered").count())
+        return scored(pairs)
+
+    monkeypatch.setattr(neighbours, "_scored", watch)
+    drawn = (chance.sample(range(genres), chance.choice(breadths)) for _ in range(size))
+    games = [
+        game(number, genres=", ".join(map(str, names)), rating=chance.choice([3.0, 4.0]))
+        for number, names in enumerate(drawn)
+    ]
+    found = similar_games_by_genre(spark, write_tables(tmp_path, games=games))
+    assert_same_rows(rows_of(found), _nearest_by_brute_force(games))
+    assert sum(compared) < 0.2 * size**2
