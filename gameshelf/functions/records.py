@@ -75,27 +75,23 @@ def _field_by_field(text: Column, fields: tuple[str, ...]) -> Column:
     It does so for an object with a repeated key. Such a value is kept as its text.
     """
 
-    def read(source: Column) -> Column:
-        plain = parse_strictly(source, struct_of(dict.fromkeys(fields, "STRING")))
-        marked = F.from_json(mark_strings(source), "MAP<STRING, STRING>", UNLIMITED_TEXT)
-        return let(F.struct(plain.alias("plain"), F.map_entries(marked).alias("marked")), build)
+    def members(source: Column) -> Column:
+        return F.map_entries(parse_strictly(source, "MAP<STRING, STRING>"))
 
-    def build(both: Column) -> Column:
-        values = (variant(both, f) if f in _VARIANT_FIELDS else both["plain"][f] for f in fields)
-        named = (value.alias(field) for value, field in zip(values, fields))
-        return F.when(both["plain"].isNotNull(), F.struct(*named))
+    def with_variant(member: Column, marked: Column) -> Column:
+        value = F.coalesce(member["value"], F.lit("null"))
+        unquoted = F.when(marked["value"].startswith(" "), None).otherwise(F.try_parse_json(value))
+        return member.withField("variant", F.coalesce(unquoted, value.cast("variant")))
 
-    def variant(both: Column, field: str) -> Column:
-        value = F.coalesce(both["plain"][field], F.lit("null"))
-        members = F.filter(both["marked"], lambda member: member["key"] == f" {field}")
+    def pick(last_first: Column) -> Column:
+        def value(field: str) -> Column:
+            values = last_first["variant" if field in _VARIANT_FIELDS else "value"]
+            return F.get(values, F.array_position(last_first["key"], field).cast("int") - 1)
 
-        def convert(marked: Column) -> Column:
-            unquoted = F.when(marked.startswith(" "), None).otherwise(F.try_parse_json(value))
-            return F.coalesce(unquoted, value.cast("variant"))
+        return F.when(last_first.isNotNull(), F.struct(*(value(f).alias(f) for f in fields)))
 
-        return F.try_element_at(F.transform(members["value"], convert), F.lit(-1))
-
-    return let(text, read)
+    typed = F.zip_with(members(text), members(mark_strings(text)), with_variant)
+    return let(F.reverse(typed), pick)
 
 
 @column_or_name

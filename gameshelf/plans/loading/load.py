@@ -100,9 +100,8 @@ def harvested_records(spark: SparkSession, data_dir: str, snapshot_dir: str) ->
 def add_harvest(catalog: StoredTable, records: DataFrame, snapshot_dir: str) -> None:
     """Insert a snapshot's new games, unless the catalog remembers having taken that snapshot."""
     # Spark names the files of each write uniquely.
-    names = records.sparkSession.read.text(snapshot_dir).inputFiles()
-    first_name = min((path.rpartition("/")[2] for path in names), default="")
-    label = f"harvest_{hashlib.sha256(first_name.encode()).hexdigest()[:16]}"
+    first_file = min(records.sparkSession.read.text(snapshot_dir).inputFiles(), default="")
+    label = f"harvest_{hashlib.sha256(first_file.encode()).hexdigest()[:16]}"
     if not catalog.has(label):
         rows = flatten(records_to_insert(records, catalog.read(), ENTRY_ORDER), *ENTRY_POSITION)
         catalog.append(rows.withColumnsRenamed(HARVEST_COLUMNS), label)

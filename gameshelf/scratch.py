@@ -53,7 +53,7 @@ def stage(rows: DataFrame, workspace: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def stage_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+def stage_measuring(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """``stage``, and the values of some aggregates, which are taken during the write."""
     figures = Observation()
     named = (value.alias(name) for name, value in aggregates.items())
