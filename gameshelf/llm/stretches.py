@@ -131,7 +131,7 @@ class _Search:
             coded = words.spell(part["from"].to_numpy(), part["to"].to_numpy()).dictionary_encode()
             kinds = coded.indices.to_numpy()
             if not self.within_documents:
-                part, kinds = _fold_loops(part, kinds)
+                part, kinds = self._fold_loops(part, kinds)
             is_copy = self._is_copy(part, kinds)
             packed = pa.array([pack(text) for text in coded.dictionary.to_pylist()], pa.binary())
             yield _columns(part.filter(~is_copy)) | {"packed": packed.take(kinds[~is_copy])}
@@ -202,13 +202,15 @@ class _Search:
         narrowed = {"start": starts + offsets, "end": ends - words_behind}
         return merge_spans(_columns(windows) | narrowed)
 
-
-def _fold_loops(stretches: pa.RecordBatch, kinds: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
-    """Make one row of equal stretches that overlap, as they do where a text repeats a few words."""
-    opens = changes(kinds)
-    opens[1:] |= stretches["from"].to_numpy()[1:] >= stretches["to"].to_numpy()[:-1]
-    ends = stretches["end"].filter(np.roll(opens, -1))
-    return pa.record_batch(_columns(stretches.filter(opens)) | {"end": ends}), kinds[opens]
+    def _fold_loops(
+        self, stretches: pa.RecordBatch, kinds: np.ndarray
+    ) -> tuple[pa.RecordBatch, np.ndarray]:
+        """Make one row of equal stretches less than a window apart, as in a text that loops."""
+        order = np.argsort(kinds, stable=True)
+        opens = changes(kinds[order])
+        opens[1:] |= np.diff(stretches["from"].to_numpy()[order]) >= self.width
+        firsts, ends = order[opens], stretches["end"].take(order[np.roll(opens, -1)])
+        return pa.record_batch(_columns(stretches.take(firsts)) | {"end": ends}), kinds[firsts]
 
 
 def _columns(rows: pa.RecordBatch) -> dict[str, pa.Array]:
