@@ -21,8 +21,11 @@ from gameshelf.llm.pseudonyms import pseudonymise
 from gameshelf.llm.sharding import assign_shards
 from gameshelf.llm.substring_dedup import remove_shared_passages
 from gameshelf.llm.suffix_dedup import remove_repeats
+from gameshelf.llm.word_lists import learn_toxic_words
 from gameshelf.llm.words import single_spaced
 from gameshelf.scratch import stage
+from gameshelf.sources.folders import exists
+from gameshelf.sources.tables import table_path
 
 KEY_VARIABLE = "GAMESHELF_PSEUDONYM_KEY"
 TOKENIZER_VARIABLE = "TOKENIZER_DIR"
@@ -123,7 +126,8 @@ def judge_quality(
     spark: SparkSession, data_dir: str, policy: int = quality.LATEST_POLICY
 ) -> DataFrame:
     """The quality ledger, with the verdicts of the base policy and of a later one."""
-    ledger = stage(quality.build_ledger(read_documents(spark, data_dir).select("doc_id", "text")))
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    ledger = stage(quality.build_ledger(docs, toxic_words(docs, data_dir)))
     judged = quality.apply_policy(ledger, policy)
     judged = judged.withColumn("base_failed", ~quality.passes(quality.BASE_POLICY))
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -131,6 +135,12 @@ def judge_quality(
     return judged.select(*first, *judged.drop(*first).columns)
 
 
+def toxic_words(docs: DataFrame, data_dir: str) -> list[str]:
+    """What the ``labels`` of a data folder teach about ``docs``; nothing if it has none."""
+    spark, path = docs.sparkSession, table_path(data_dir, "labels")
+    return learn_toxic_words(docs, spark.read.parquet(path)) if exists(spark, path) else []
+
+
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``docs`` as pieces of word-level tokens that each fit a sequence."""
     tokenizer = _tokenizer_file(tokenizer_dir, "word_bpe_49k.json")

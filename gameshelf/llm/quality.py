@@ -6,7 +6,8 @@ Most rules follow Rae et al., "Scaling Language Models" (2021), with limits that
 language that puts spaces between its words.
 """
 
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from gameshelf.llm.arrays import bounds_of, dense_ranks, owners_of, sums, to_numpy
 from gameshelf.llm.documents import unwrap, whole_text, wrap
 from gameshelf.llm.tasks import Columns, chunk_function
+from gameshelf.llm.word_lists import ABUSIVE_WORDS, bare, is_listed
 from gameshelf.llm.words import Words
 
 MEASUREMENTS = {
@@ -33,6 +35,7 @@ MEASUREMENTS = {
     "n_top_word": "occurrences of the commonest word",
     "n_garbled_words": "words with a control or replacement character",
     "n_abusive_words": "words in ABUSIVE_WORDS, whatever their case and punctuation",
+    "n_toxic_words": "the same for the list of toxic words that the ledger was built with",
 }
 
 # When each rule fails. A rule's bit is its place here, so new rules go to the end.
@@ -49,6 +52,7 @@ RULES = {
     "one_word_dominates": "n_top_word > 9 AND 100 * n_top_word > 30 * n_words",
     "garbled": "100 * n_garbled_words > 5 * n_words",
     "abusive": "n_abusive_words > 1 AND 200 * n_abusive_words > n_words",
+    "toxic": "n_toxic_words > 1 AND 200 * n_toxic_words > n_words",
 }
 BITS = {name: 1 << place for place, name in enumerate(RULES)}
 
@@ -66,25 +70,22 @@ POLICIES[2] = POLICIES[1] + (
     "garbled",
 )
 POLICIES[3] = POLICIES[2] + ("abusive",)
+POLICIES[4] = POLICIES[3] + ("toxic",)
 BASE_POLICY, LATEST_POLICY = min(POLICIES), max(POLICIES)
 
-# English insults and words of contempt; each also counts with a final s.
-ABUSIVE_WORDS = """
-    asshole bastard bitch clown cretin cunt dickhead disgusting dumbass fucker idiot imbecile
-    jackass loser moron motherfucker pathetic scum scumbag slut stupid trash wanker whore worthless
-""".split()
-
 _REPEAT_WIDTH = 5
-_PUNCTUATION = "!\"#$%&'()*,.:;<>?[]|"
 
 
-def build_ledger(docs: DataFrame) -> DataFrame:
+def build_ledger(docs: DataFrame, toxic_words: Sequence[str] = ()) -> DataFrame:
     """For every row: ``doc_id``, the ``MEASUREMENTS``, and the bits of its ``failures``.
 
     Each row is judged by its own text alone, so null and repeated ids make no difference. A null
     or empty text measures 0 throughout and is too short. Nothing is shuffled.
+
+    ``toxic_words`` is the corpus's own list, as from ``word_lists.learn_toxic_words``. Without one,
+    no row fails the rule ``toxic``.
     """
-    return _judge(docs).select("document.doc_id", *MEASUREMENTS, "failures")
+    return _judge(docs, toxic_words).select("document.doc_id", *MEASUREMENTS, "failures")
 
 
 def apply_policy(ledger: DataFrame, version: int = LATEST_POLICY) -> DataFrame:
@@ -99,9 +100,11 @@ def apply_policy(ledger: DataFrame, version: int = LATEST_POLICY) -> DataFrame:
     )
 
 
-def keep_good(docs: DataFrame, version: int = LATEST_POLICY) -> DataFrame:
+def keep_good(
+    docs: DataFrame, version: int = LATEST_POLICY, toxic_words: Sequence[str] = ()
+) -> DataFrame:
     """The rows of ``docs`` that a policy keeps, unchanged."""
-    return unwrap(_judge(docs).where(passes(version)))
+    return unwrap(_judge(docs, toxic_words).where(passes(version)))
 
 
 def passes(version: int) -> Column:
@@ -163,8 +166,9 @@ def _fails(mask: int) -> Column:
     return F.col("failures").bitwiseAND(mask) != 0
 
 
-def _judge(docs: DataFrame) -> DataFrame:
-    measure = chunk_function(_measure, ", ".join(f"{name} BIGINT" for name in MEASUREMENTS))
+def _judge(docs: DataFrame, toxic_words: Sequence[str]) -> DataFrame:
+    columns = ", ".join(f"{name} BIGINT" for name in MEASUREMENTS)
+    measure = chunk_function(partial(_measure, toxic_words=toxic_words), columns)
     bits = (F.expr(f"if({fails}, {BITS[name]}L, 0L)") for name, fails in RULES.items())
     return (
         wrap(docs, measured=measure(whole_text()))
@@ -173,24 +177,25 @@ def _judge(docs: DataFrame) -> DataFrame:
     )
 
 
-def _measure(texts: pa.Array) -> Columns:
+def _measure(texts: pa.Array, toxic_words: Sequence[str]) -> Columns:
     words = Words.of(texts)
-    return _measure_words(words) | _measure_repeats(words) | _measure_lines(texts)
+    return _measure_words(words, toxic_words) | _measure_repeats(words) | _measure_lines(texts)
 
 
-def _measure_words(words: Words) -> dict[str, np.ndarray]:
+def _measure_words(words: Words, toxic_words: Sequence[str]) -> dict[str, np.ndarray]:
     """Look at each distinct word once, and add up per text."""
     distinct = words.vocabulary
     lengths = pc.utf8_length(distinct)
-    bare = pc.ascii_lower(pc.ascii_trim(distinct, _PUNCTUATION))
-    abusive = pa.array([word + ending for word in ABUSIVE_WORDS for ending in ("", "s")])
+    bare_words = bare(distinct)
+    abusive = [word + ending for word in ABUSIVE_WORDS for ending in ("", "s")]
     per_word = {
         "word_chars": lengths,
         "n_symbols": pc.count_substring_regex(distinct, "[#*$%&|<>]"),
         "n_letter_words": pc.match_substring_regex(distinct, r"\pL"),
         "n_capital_words": pc.and_(pc.utf8_is_upper(distinct), pc.greater(lengths, 1)),
         "n_garbled_words": pc.match_substring_regex(distinct, r"[\p{Cc}\x{FFFD}]"),
-        "n_abusive_words": pc.is_in(bare, abusive),
+        "n_abusive_words": is_listed(bare_words, abusive),
+        "n_toxic_words": is_listed(bare_words, toxic_words),
     }
     return {"n_words": words.counts} | {
         name: sums(to_numpy(values)[words.ids], words.bounds) for name, values in per_word.items()

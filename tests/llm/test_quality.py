@@ -26,6 +26,7 @@ SPOILED = {
     "one_word_dominates": " buy ".join(WORDS),
     "garbled": CLEAN.replace("a", "�"),
     "abusive": f"Idiots! {CLEAN} (moron)",
+    "toxic": f"¡GRÖMPF! {CLEAN} grömpf",
 }
 
 
@@ -66,7 +67,8 @@ def test_odd_rows_are_measured_exactly(spark):
 
 
 def test_each_rule_has_its_own_bit(spark):
-    judged = apply_policy(build_ledger(table(spark, numbered([*SPOILED.values(), CLEAN]))))
+    docs = table(spark, numbered([*SPOILED.values(), CLEAN]))
+    judged = apply_policy(build_ledger(docs, toxic_words=["Grömpf"]))
     expected = [(bit, 1 << bit, False, [name]) for bit, name in enumerate(quality.RULES)]
     expected.append((len(SPOILED), 0, True, []))
     assert rows_of(judged, "doc_id", "failures", "kept", "reasons") == expected
@@ -76,7 +78,7 @@ def test_policies_and_ablations_come_from_the_bits(spark):
     texts = [CLEAN, CLEAN.upper(), SPOILED["many_symbols"].upper(), SPOILED["abusive"], None]
     ledger = build_ledger(table(spark, numbered(texts))).select("failures", "n_words")
     symbols, shouting = quality.BITS["many_symbols"], quality.BITS["shouting"]
-    assert rows_of(compare_policies(ledger)) == [(1, 4, 402), (2, 2, 202), (3, 1, 100)]
+    assert rows_of(compare_policies(ledger)) == [(1, 4, 402), (2, 2, 202), (3, 1, 100), (4, 1, 100)]
     assert rows_of(ablate(ledger, version=2).drop("bit")) == [
         ("many_symbols", 1, 0, 0, shouting, shouting),
         ("shouting", 2, 1, 100, 0, symbols),
