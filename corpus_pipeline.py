@@ -17,8 +17,11 @@ from gameshelf.llm.tasks import settle
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the latest quality policy rejects, null and empty ones included."""
-    return keep_good(docs)
+    """Drop the documents that the latest quality policy rejects, null and empty ones included.
+
+    If the data folder has ``labels``, the words of its toxic documents join the rules.
+    """
+    return keep_good(docs, toxic_words=jobs.toxic_words(docs, sf_dir))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
