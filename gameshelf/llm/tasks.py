@@ -14,11 +14,13 @@ from gameshelf.llm.arrays import bounds_of, changes, to_numpy
 from gameshelf.scratch import stage
 from gameshelf.session import overriding
 from gameshelf.shipping import ship_package
+from gameshelf.sources import folders
 
 CHUNK_BYTES = 2 << 20
 ROW_BYTES = 128
 
 _SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_MARK_WHEN_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -117,6 +119,18 @@ def settle(rows: DataFrame, workspace: str | None = None) -> DataFrame:
         return stage(rows, workspace)
 
 
+def settle_once(spark: SparkSession, compute: Callable[[], DataFrame], folder: str) -> DataFrame:
+    """Settle ``compute()`` below ``folder``, unless an earlier call has finished a table there.
+
+    Each attempt has a subfolder of its own, so one that was cut short is simply passed over.
+    """
+    for attempt in folders.list_names(spark, folder):
+        if folders.is_finished(spark, f"{folder}/{attempt}"):
+            return spark.read.parquet(f"{folder}/{attempt}")
+    with overriding(spark, _MARK_WHEN_FINISHED):
+        return settle(compute(), folder)
+
+
 def _prepare(schema: str) -> pa.Schema:
     ship_package(SparkSession.active())
     return to_arrow_schema(DataType.fromDDL(schema))
