@@ -4,6 +4,8 @@ Each stage takes the documents that the one before kept. All but the last return
 and are stored as Parquet before the next begins.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gameshelf.llm import jobs
@@ -13,7 +15,8 @@ from gameshelf.llm.packing import pack_pieces
 from gameshelf.llm.pseudonyms import pseudonymise
 from gameshelf.llm.quality import keep_good
 from gameshelf.llm.substring_dedup import remove_shared_passages
-from gameshelf.llm.tasks import settle
+from gameshelf.llm.tasks import settle_once
+from gameshelf.scratch import output_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +56,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder. No documents give no pieces."""
-    docs = read_documents(spark, sf_dir)
-    for _, apply in STAGES[:-1]:
-        docs = settle(apply(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of a data folder. No documents give no pieces.
+
+    What a stage keeps is stored under its name in ``out_dir``, by default a new scratch folder.
+    Started again with the same folder, the run goes on after the last stage that it finished. So
+    take a new folder when the documents or the key change.
+    """
+    out_dir, docs = output_folder(spark, out_dir), read_documents(spark, sf_dir)
+    for name, apply in STAGES[:-1]:
+        docs = settle_once(spark, partial(apply, spark, docs, sf_dir), f"{out_dir}/{name}")
     return STAGES[-1][1](spark, docs, sf_dir)
