@@ -1,3 +1,7 @@
+from pathlib import Path
+
+import pytest
+
 import corpus_pipeline
 from gameshelf.llm import jobs
 from gameshelf.scratch import stage
@@ -31,6 +35,26 @@ def test_each_stage_makes_its_decision_and_keeps_the_columns(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path)), *pieces.columns) == rows_of(pieces)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, out_dir, monkeypatch):
+    table(spark, [(1, "a"), (2, "b"), (3, "c")]).write.parquet(table_path(tmp_path, "documents"))
+    calls = []
+
+    def without_first(spark, docs, sf_dir):
+        calls.append(docs.count())
+        if calls == [3, 2]:
+            Path(out_dir, "second", "0-cut-short").mkdir(parents=True)
+            raise InterruptedError
+        return docs.orderBy("doc_id").offset(1)
+
+    stages = [("first", without_first), ("second", without_first), ("last", lambda *a: a[1])]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, str(tmp_path), out_dir)
+    for _ in range(2):
+        assert rows_of(corpus_pipeline.run(spark, str(tmp_path), out_dir)) == [(3, "c")]
+        assert calls == [3, 2, 2]
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     table(spark, []).write.parquet(table_path(tmp_path, "documents"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
