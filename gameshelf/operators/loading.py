@@ -64,29 +64,37 @@ def only_new(records: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def records_to_insert(records: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The records that a load in this order adds to ``stored``, each under its final id."""
-    # Repeats and stored ids neither get in nor move a key, so one shuffle sheds them first. In
-    # it, a record without an id goes by its position, which keeps null from being a hot key.
-    placed = records.withColumn("_place", F.when(F.isnull("id"), F.struct(*order)))
-    nowhere = F.lit(None).cast(placed.schema["_place"].dataType).alias("_place")
-    known = stored.select(F.struct("id", nowhere).alias("_identity"))
-    identified = placed.withColumn("_identity", F.struct("id", "_place")).drop("_place")
-    firsts = keep_first(identified, ["_identity"], order)
+    """The records that a load in this order adds to ``stored``, each under its final id.
 
+    The winners are chosen on ids and places alone, and only then are whole records fetched. Where
+    they are few enough for Spark to broadcast, no other record is shuffled. ``records`` is read
+    more than once, so it should be a stored table.
+    """
+    winners = _winners(records.select(*order, "id"), stored, order)
+    placed = records.withColumn("_record", F.struct(*order, "id")).drop("id")
+    return keep_first(placed.join(winners, "_record"), ["_record"], ["id"]).select(*records.columns)
+
+
+def _winners(places: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The final ``id`` of each ``_record`` that gets in, which is named by its place and own id."""
     largest, keyless = _largest_id(stored), F.isnull("id")
+    # Repeats and stored ids neither get in nor move a key, so they are shed first.
+    firsts = only_new(keep_first(places.where(~keyless), ["id"], order), stored)
     candidates, figures = stage_measuring(
-        firsts.join(known, "_identity", "left_anti").drop("_identity"),
+        firsts.unionByName(places.where(keyless)),
         keyless=F.count_if(keyless),
         contenders=F.count_if(F.coalesce(F.col("id") > F.lit(largest), F.lit(True))),
         first_id=_first_id(order),
     )
+    named = candidates.select(F.struct(*order, "id").alias("_record"), "id")
     if not figures["keyless"]:
-        return candidates
+        return named
     start = figures["first_id"] if largest is None else largest
-    keys = _keys_above(start, candidates, order, figures["contenders"])
-    keys = stage(keys.withColumnRenamed("assigned_id", "id"))
-    admitted = only_new(candidates.where(~keyless), keys)
-    return admitted.unionByName(candidates.where(keyless).drop("id").join(keys, list(order)))
+    no_id = F.lit(None).cast("bigint").alias("id")
+    keys = stage(_keys_above(start, candidates, order, figures["contenders"])).select(
+        F.struct(*order, no_id).alias("_record"), F.col("assigned_id").alias("id")
+    )
+    return only_new(named.where(~keyless), keys).unionByName(keys)
 
 
 def preview_new_games(records: DataFrame, stored: DataFrame) -> DataFrame:

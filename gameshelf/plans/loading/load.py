@@ -84,17 +84,17 @@ def load_harvest(
     Runs are loaded in the order of their start, and each new row names the run, page and position
     that it came from. A missing or malformed snapshot fails before anything is stored.
     """
-    records = stage(harvested_records(spark, data_dir, snapshot_dir))
+    records = harvested_records(spark, data_dir, snapshot_dir)
     catalog = open_catalog(spark, output_folder(spark, out_dir), read_games(spark, data_dir))
     add_harvest(catalog, records, snapshot_dir)
     return catalog.read().select(*GAMES, *HARVEST_COLUMNS.values())
 
 
 def harvested_records(spark: SparkSession, data_dir: str, snapshot_dir: str) -> DataFrame:
-    """A snapshot's records with the start of their run. Runs that aren't known count as last."""
+    """A snapshot's records, parsed once, with the start of their run. Unknown runs come last."""
     runs = read_table(spark, data_dir, "harvest_runs").select(*RUN_ORDER)
     dated = read_harvest(spark, snapshot_dir).join(runs, "run_id", "left")
-    return dated.withColumn("started_at", F.expr("nvl(started_at, TIMESTAMP '9999-01-01')"))
+    return stage(dated.withColumn("started_at", F.expr("nvl(started_at, TIMESTAMP '9999-01-01')")))
 
 
 def add_harvest(catalog: StoredTable, records: DataFrame, snapshot_dir: str) -> None:

@@ -22,6 +22,7 @@ from tests.helpers import (
     add_file,
     assert_same_rows,
     detail,
+    final_plan,
     game,
     listing,
     page,
@@ -70,6 +71,20 @@ def test_keys_carry_over_between_many_slices(spark):
     assert _inserted(spark, {40}, ids) == expected
 
 
+def test_a_record_that_is_there_twice_gets_in_once(spark):
+    rows = [(0, 7, "twice"), (0, 7, "twice"), (1, 8, "one"), (1, 9, "other"), (2, None, "keyless")]
+    records = spark.createDataFrame(rows, "pos INT, id BIGINT, name STRING")
+    added = records_to_insert(records, spark.range(2), ["pos"])
+    assert rows_of(added, "id", "name") == [(7, "twice"), (8, "one"), (9, "other"), (10, "keyless")]
+
+
+def test_whole_records_are_read_once_and_only_winners_are_shuffled(spark, sample_dir):
+    records, games = (read_table(spark, sample_dir, name) for name in ("snapshot_records", "games"))
+    plan = final_plan(records_to_insert(records, games, RECORD_ORDER))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*description", plan)) == 1
+    assert "Exchange hashpartitioning" not in plan[plan.index("BroadcastHashJoin [_record") :]
+
+
 def test_running_out_of_keys_is_an_error(spark):
     with pytest.raises(Exception, match="no 64-bit key is left"):
         _inserted(spark, {2**63 - 1}, [None])
