@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gameshelf.cli import main
 from gameshelf.llm import jobs
 from gameshelf.llm.documents import read_documents
 from gameshelf.llm.jaccard_join import drop_near_duplicates
@@ -67,3 +68,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, apply in STAGES[:-1]:
         docs = settle_once(spark, partial(apply, spark, docs, sf_dir), f"{out_dir}/{name}")
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
