@@ -1,42 +1,37 @@
-"""Nearest games by the TF-IDF cosine of their descriptions, without comparing all pairs.
+"""Nearest games by the TF-IDF cosine of their descriptions, exactly.
 
 Copies, and texts that differ only in words that no other text has, are one *profile*: they rank
 all partners alike, so only one of them is searched for.
 
-Each text has a small sketch (see ``word_samples``), and enters several *buckets*, each named by
-what one slot of the sketch holds. Sketches are compared within buckets of a few dozen. A larger
-bucket is split by further slots, and in several ways at once: just enough that a typical pair at
-the threshold stays together in more than one of them on average. So the chance of finding a pair
-doesn't fade as buckets are split again and again, and thus doesn't depend on the number of games
-(Christiani and Pagh, "Set Similarity Search Beyond MinHash", 2017). Before a split, each text is
-tried on a few others, and leaves if they give it enough partners. So near copies cost linear work.
+Each text sets aside its commonest words, as many as can add at most half the threshold to any
+cosine. All texts order the words alike, so the shared words that either text of a pair sets aside
+are all set aside by one of them. A pair at the threshold thus gets at least the other half from
+words that both keep. Every pair that does gets its true cosine, once. None is missed.
 
-Only the likeliest pairs get their true cosine, once each. Pairs can be missed, but none is wrong.
+Texts are dealt into *blocks*, and products are added up for two blocks at a time, which bounds a
+task's memory however many texts share a word. A word goes only to the blocks that hold it. The work
+for a word grows with the square of the number of texts that keep it.
 """
 
-import math
-from collections.abc import Iterator
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gameshelf.functions.catalog import lacks_description, words
 from gameshelf.operators.joins import join_back
 from gameshelf.operators.neighbours import hand_out
 from gameshelf.operators.picking import keep_top
-from gameshelf.operators.word_samples import SLOTS, equal_slots, sketch, slot_value, unpacked
-from gameshelf.scratch import checkpoint, stage, stage_measuring
+from gameshelf.operators.word_products import pairs_reaching, products_of
+from gameshelf.scratch import checkpoint, stage
+from gameshelf.shipping import ship_package
 
-BUCKET_TEXTS = 64
-# In how many buckets a pair at the threshold is expected to meet at first, and after each split.
-FIRST_MEETINGS = 8
-FURTHER_MEETINGS = 1.3
-# How many partners of a text are verified for each that is asked for.
-VERIFIED_PER_NEIGHBOUR = 8
+# How many texts a block has on average. It has no effect on the result.
+BLOCK_TEXTS = 1024
 
 # Sums taken in different orders agree to this many decimals, which keeps ties ties.
 _DECIMALS = 10
+# Bounds are loosened by this much, so that rounding never rules out a pair.
+_SLACK = 1e-9
+_BLOCKS = ("block", "other_block")
 
 
 def nearest_by_description(games: DataFrame, count: int = 5, threshold: float = 0.5) -> DataFrame:
@@ -48,7 +43,9 @@ def nearest_by_description(games: DataFrame, count: int = 5, threshold: float =
     leaders = stage(keep_top(texts, ["profile"], ["norm", "id"], count + 1))
     vectors = leaders.where("place = 1")
 
-    between = _products(likely_pairs(vectors, count, threshold), vectors)
+    ship_package(games.sparkSession)
+    verified = _products(stage(possible_pairs(vectors, threshold)), vectors)
+    between = verified.where(F.col("cosine") >= threshold - _SLACK).drop("cosine")
     within = leaders.where("place = 2").selectExpr("profile", "profile AS other", "mass AS product")
     pairs = between.unionByName(within)
     offers = leaders.selectExpr("profile AS other", "id AS similar_id", "norm")
@@ -83,7 +80,7 @@ def _weigh(bags: DataFrame) -> DataFrame:
     total = bags.count()
     counts = bags.select("id", F.inline("bag"))
     frequencies = counts.groupBy("term").agg(F.count("*").alias("games"))
-    shared = F.expr("if(games > 1, struct(term, weight), NULL)")
+    shared = F.expr("if(games > 1, struct(term, weight, games), NULL)")
     return (
         join_back(counts, frequencies.where(F.col("games") < total), "term")
         .withColumn("weight", F.expr(f"count * ln({total} / games)"))
@@ -102,79 +99,45 @@ def _weigh(bags: DataFrame) -> DataFrame:
     )
 
 
-def likely_pairs(vectors: DataFrame, count: int, threshold: float) -> DataFrame:
-    """The distinct pairs of ``id`` and a larger ``other_id`` that are worth verifying."""
-    # All words that only one text has count as one, which its id stands for.
-    terms = F.array_append("entries.term", F.xxhash64("id"))
-    masses = F.expr("array_append(transform(entries.weight, w -> w * w), norm * norm - mass)")
-    sketches = stage(vectors.select("id", sketch(terms, masses).alias("sketch")))
-    met = reduce(DataFrame.union, _meetings(sketches, count, threshold / (2 - threshold)))
-    order = [F.desc("equal"), "other_id"]
-    best = keep_top(met.distinct(), ["id"], order, VERIFIED_PER_NEIGHBOUR * count)
-    return best.selectExpr("least(id, other_id) id", "greatest(id, other_id) other_id").distinct()
-
-
-def _meetings(sketches: DataFrame, count: int, chance: float) -> Iterator[DataFrame]:
-    """For each depth of splitting, the pairs that share a cell and a fair number of slots."""
-    expected = chance * SLOTS
-    ones = sketches.select("id", *unpacked("sketch", "one_"))
-    partners = sketches.select(F.col("id").alias("other_id"), *unpacked("sketch", "other_"))
-    ways = min(round(FIRST_MEETINGS / chance), SLOTS)
-    postings = _split(sketches.withColumn("bucket", F.lit(0)), ways, "way")
-    while True:
-        cells, crowded = _in_cells(postings, trial_texts=4 * count)
-        members = cells.join(ones, "id")
-        others = cells.selectExpr("cell", "id AS other_id").join(partners, "other_id")
-        met = stage(
-            members.join(others.hint("merge"), "cell")
-            .select("cell", "id", "other_id", equal_slots("one_", "other_").alias("equal"))
-            .where((F.col("id") != F.col("other_id")) & (F.col("equal") > expected / 3))
-        )
-        yield met.drop("cell")
-        if not crowded:
-            return
-        found = met.where(F.col("equal") >= expected).groupBy("cell", "id").count()
-        content = found.where(F.col("count") >= count)
-        searching = cells.where("crowded").join(content, ["cell", "id"], "left_anti")
-        ways = math.ceil(FURTHER_MEETINGS / chance)
-        postings = _split(searching.join(sketches, "id"), ways, f"pmod(bucket, {SLOTS}) + way")
+def possible_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
+    """Every pair of ``id`` and ``other_id`` that may reach the threshold, once, with its blocks."""
+    blocks = vectors.count() // BLOCK_TEXTS + 1
 
+    def block_of(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(blocks))
 
-def _split(members: DataFrame, ways: int, slot: str) -> DataFrame:
-    """Each ``id`` once per ``way``, in the part of its bucket that agrees with it in a slot."""
-    value = slot_value("sketch", f"(({slot}) % {SLOTS})")
-    copies = members.withColumn("way", F.expr(f"explode(sequence(0, {ways - 1}))"))
-    return copies.select("id", F.xxhash64("bucket", "way", value).alias("bucket"))
+    half = threshold / 2
+    commonest_first = Window.partitionBy("id").orderBy(F.desc("games"), "term")
+    kept = stage(
+        vectors.select("id", "norm", F.inline("entries"))
+        .withColumn("weight", F.expr("weight / norm"))
+        .withColumn("norm_so_far", F.sqrt(F.sum(F.expr("weight * weight")).over(commonest_first)))
+        .where(F.col("norm_so_far") > half)
+        .groupBy("term", block_of("id").alias("block"))
+        .agg(F.collect_list(F.struct("id", "weight")).alias("holders"))
+    )
+    return (
+        kept.join(kept.toDF("term", "other_block", "other_holders"), "term")
+        .where("block < other_block OR block = other_block AND size(holders) > 1")
+        .groupBy(*_BLOCKS)
+        .applyInArrow(lambda rows: pairs_reaching(rows, half - _SLACK), "id LONG, other_id LONG")
+        .withColumns({"block": block_of("id"), "other_block": block_of("other_id")})
+    )
 
 
-def _in_cells(postings: DataFrame, trial_texts: int) -> tuple[DataFrame, int]:
-    """The postings that have company, with their ``cell``, and how many are in ``crowded`` buckets.
+def _products(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The dot ``product`` and the ``cosine`` of each pair, from the side of either ``profile``.
 
-    A cell is a whole bucket, or in a crowded one a random few of its texts.
+    A text is sent once to each block that has partners for it, however many they are.
     """
-    sizes = postings.groupBy("bucket").count().where("count > 1")
-    is_crowded = F.col("count") > max(BUCKET_TEXTS, trial_texts)
-    sized, figures = stage_measuring(
-        join_back(postings, sizes, "bucket").withColumn("crowded", is_crowded),
-        crowded=F.count_if("crowded"),
+    needed = pairs.selectExpr(*_BLOCKS, "explode(array(id, other_id)) AS id").distinct()
+    texts = needed.toDF("one", "two", "id").join(
+        vectors.select("id", "profile", "norm", "entries"), "id"
     )
-    cells = F.expr(f"if(crowded, count div {trial_texts}, 1)")
-    cell = F.xxhash64("bucket", F.pmod(F.xxhash64("bucket", "id"), cells))
-    return sized.withColumn("cell", cell), figures["crowded"]
-
-
-def _products(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The dot ``product`` of each pair, from the side of either ``profile``."""
-    text = F.struct("profile", F.map_from_entries("entries").alias("weights"))
-    products = "map_zip_with(one.weights, two.weights, (term, x, y) -> nvl(x * y, 0))"
-    sides = "array(one.profile, two.profile)"
+    sides = "array(struct(profile, other), struct(other AS profile, profile AS other))"
     return (
-        pairs.join(vectors.select("id", text.alias("one")), "id")
-        .join(vectors.select(F.col("id").alias("other_id"), text.alias("two")), "other_id")
-        .selectExpr(
-            f"{sides} AS profile",
-            f"reverse({sides}) AS other",
-            f"aggregate(map_values({products}), 0D, (sum, part) -> sum + part) AS product",
-        )
-        .select(F.inline(F.arrays_zip("profile", "other")), "product")
+        pairs.groupBy(*_BLOCKS)
+        .cogroup(texts.groupBy("one", "two"))
+        .applyInArrow(products_of, "profile STRING, other STRING, product DOUBLE, cosine DOUBLE")
+        .selectExpr(f"inline({sides})", "product", "cosine")
     )

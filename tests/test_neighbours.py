@@ -54,6 +54,37 @@ def _scattered_pairs(pairs):
     return [game(number, description=text) for number, text in enumerate(texts)]
 
 
+def _vocabulary(prefix, size):
+    endings = list(product(ascii_lowercase, repeat=3))[:size]
+    return [prefix + "".join(letters) for letters in endings]
+
+
+def _among_strangers(texts):
+    """Games with these made-up words, and four times as many others that make the words rare."""
+    descriptions = [" ".join(text) for text in texts] + ["..."] * (4 * len(texts))
+    return [game(number, description=text) for number, text in enumerate(descriptions)]
+
+
+def _best_five_of_family(texts):
+    """The exact neighbours of ``_among_strangers(texts)``, whose strangers have no words."""
+    vocabulary = sorted(set().union(*texts))
+    counts = np.array([[bag.get(word, 0) for word in vocabulary] for bag in map(Counter, texts)])
+    vectors = counts * np.log(5 * len(texts) / np.count_nonzero(counts, axis=0))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = (vectors @ vectors.T).round(12)
+    np.fill_diagonal(cosines, 0)
+    best = np.argsort(-cosines, axis=1, kind="stable")[:, :5].tolist()
+    pairs = ((one, other) for one, others in enumerate(best) for other in others)
+    return [(*pair, float(cosines[pair])) for pair in pairs if cosines[pair] >= 0.5]
+
+
+def _blurb_family(size):
+    """A blurb puts all texts just under the threshold. Games 2n and 2n + 1 are just over it."""
+    chance, blurb, rest = random.Random(size), _vocabulary("b", 100), _vocabulary("r", 600)
+    drawn = (chance.sample(rest, 20) for _ in range(size // 2))
+    return [blurb + part for words in drawn for part in (words[:11], words[9:])]
+
+
 def test_sample_descriptions_get_their_exact_neighbours(spark, sample_dir):
     found = nearest_by_description(read_table(spark, sample_dir, "games"))
     assert_same_rows(rows_of(found), _best_five(_all_cosines(sample_dir)))
@@ -75,6 +106,14 @@ def test_partners_are_found_at_any_size_by_verifying_few_pairs(spark, tmp_path,
     assert len(found) >= 0.97 * size and verified[0] <= 30 * size
 
 
+@pytest.mark.parametrize("size", [200, 1_200])
+def test_a_shared_blurb_crowds_out_no_partner(spark, tmp_path, size):
+    texts = _blurb_family(size)
+    data_dir = write_tables(tmp_path, games=_among_strangers(texts))
+    found = similar_games_by_description(spark, data_dir)
+    assert_same_rows(rows_of(found), _best_five_of_family(texts))
+
+
 def test_copies_placeholders_and_weightless_texts(spark, tmp_path):
     texts = ["The red dragon"] * 30 + ["THE DRAGON, red!", "the red dragon égg", "the blue Égg"]
     texts += ["the", "the", "the 7", "the lone_word2", "the lone word", *PLACEHOLDERS * 2]
