@@ -114,6 +114,17 @@ def test_a_shared_blurb_crowds_out_no_partner(spark, tmp_path, size):
     assert_same_rows(rows_of(found), _best_five_of_family(texts))
 
 
+def test_a_large_family_gets_its_best_partners_not_just_good_ones(spark, tmp_path):
+    chance, blurb, rest = random.Random(2_000), _vocabulary("b", 60), _vocabulary("r", 300)
+    texts = [
+        chance.sample(blurb, chance.randint(40, 60)) + chance.sample(rest, chance.randrange(3))
+        for _ in range(2_000)
+    ]
+    data_dir = write_tables(tmp_path, games=_among_strangers(texts))
+    found = similar_games_by_description(spark, data_dir)
+    assert_same_rows(rows_of(found), _best_five_of_family(texts))
+
+
 def test_copies_placeholders_and_weightless_texts(spark, tmp_path):
     texts = ["The red dragon"] * 30 + ["THE DRAGON, red!", "the red dragon égg", "the blue Égg"]
     texts += ["the", "the", "the 7", "the lone_word2", "the lone word", *PLACEHOLDERS * 2]
