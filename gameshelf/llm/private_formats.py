@@ -4,10 +4,12 @@ A format's function gets a match and a ``Cycle``. It returns the pseudonym, or N
 fails validation. A pseudonym is a valid value of the same format, and stepping back restores it.
 """
 
+import math
 import re
 import string
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from itertools import pairwise
 from typing import NamedTuple
 
 from gameshelf.llm.feistel import Cycle
@@ -28,6 +30,8 @@ MONTHS = (
 
 # The values that an octet of an IPv4 address can have, by its number of digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+# The most characters that are permuted as one number, whose cost grows with its length squared.
+_SECRET_BLOCK = 999
 
 
 class Format(NamedTuple):
@@ -84,15 +88,26 @@ def _email(match: re.Match, cycle: Cycle) -> str:
 
 
 def _secret(match: re.Match, cycle: Cycle) -> str:
+    """A long value is permuted in blocks of even length, so that none is short enough to guess."""
+    value = match["value"]
+    count = math.ceil(len(value) / _SECRET_BLOCK)
+    bounds = pairwise(len(value) * n // count for n in range(count + 1))
+    blocks = (
+        _secret_block(value[start:end], cycle, f"secret {start}" if start else "secret")
+        for start, end in bounds
+    )
+    return _with_groups(match, value="".join(blocks))
+
+
+def _secret_block(block: str, cycle: Cycle, tweak: str) -> str:
     def is_hex(text: str) -> bool:
         return not text.strip(string.hexdigits + "-")
 
-    value = match["value"]
-    if is_hex(value):
-        return _with_groups(match, value=_respell(value, HEX_DIGITS, cycle, "secret"))
-    while is_hex(value := _respell(value, ALPHANUMERICS, cycle, "secret")):
+    if is_hex(block):
+        return _respell(block, HEX_DIGITS, cycle, tweak)
+    while is_hex(block := _respell(block, ALPHANUMERICS, cycle, tweak)):
         pass
-    return _with_groups(match, value=value)
+    return block
 
 
 def _card(match: re.Match, cycle: Cycle) -> str | None:
@@ -179,12 +194,12 @@ FORMATS = (
         _email,
     ),
     Format("secret", re.compile(r"\b(?:AKIA|ASIA)(?P<value>[0-9A-Z]{16})\b"), _secret),
-    Format("secret", re.compile(r"\b(?:gh[pousr]_|xox[abp]-)(?P<value>[\w-]{20,999})"), _secret),
+    Format("secret", re.compile(r"\b(?:gh[pousr]_|xox[abp]-)(?P<value>[\w-]{20,})"), _secret),
     Format(
         "secret",
         re.compile(
             r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
-            r"(?P<value>(?=[\w+/-]{0,99}\d)[\w+/-]{8,999})",
+            r"(?P<value>(?=[\w+/-]*\d)[\w+/-]{8,})",
             re.ASCII,
         ),
         _secret,
