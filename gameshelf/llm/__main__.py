@@ -6,6 +6,7 @@ from gameshelf.llm import jobs
 JOBS = {
     job.__name__: job
     for job in (
+        jobs.extract_articles,
         jobs.judge_quality,
         jobs.group_near_duplicates,
         jobs.strip_shared_passages,
@@ -16,6 +17,8 @@ JOBS = {
         jobs.encode_documents,
         jobs.pack_documents,
         jobs.shard_documents,
+        jobs.manifest_documents,
+        jobs.whiten_embeddings,
     )
 }
 

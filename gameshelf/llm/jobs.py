@@ -1,4 +1,4 @@
-"""Each operator with its production settings, on the ``documents`` table of a data folder.
+"""Each operator with its production settings, on a table of a data folder.
 
 Where an operator's output is as large as the corpus, the job reports checksums of it, by which
 two runs can be compared.
@@ -7,7 +7,7 @@ two runs can be compared.
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gameshelf.llm import quality
@@ -15,12 +15,16 @@ from gameshelf.llm.byte_bpe import encode_texts
 from gameshelf.llm.documents import read_documents
 from gameshelf.llm.fingerprints import fingerprint
 from gameshelf.llm.jaccard_join import near_duplicate_groups
+from gameshelf.llm.labelled_pages import labelled_pages
 from gameshelf.llm.language_id import identify_languages, learn_languages
+from gameshelf.llm.main_text import extract_main_text, learn_block_tree
+from gameshelf.llm.merkle import DOCUMENT_FIELDS, build_manifest, leaf_digest
 from gameshelf.llm.packing import cut_into_pieces, pack_pieces
 from gameshelf.llm.pseudonyms import pseudonymise
 from gameshelf.llm.sharding import assign_shards
 from gameshelf.llm.substring_dedup import remove_shared_passages
 from gameshelf.llm.suffix_dedup import remove_repeats
+from gameshelf.llm.whitening import Whitening, fit_whitening, identity_error, whiten
 from gameshelf.llm.word_lists import learn_toxic_words
 from gameshelf.llm.words import single_spaced
 from gameshelf.scratch import stage
@@ -36,6 +40,8 @@ END_OF_DOCUMENT = 1
 SHARDS = 40
 # What a stored row takes besides its text.
 ROW_OVERHEAD_BYTES = 16
+# Embeddings are whitened in fixed point: in so many steps to the unit, counted from this zero.
+FIXED_POINT_STEPS, FIXED_POINT_ZERO = 1024, 100_000
 
 _log = logging.getLogger(__name__)
 
@@ -135,6 +141,58 @@ def judge_quality(
     return judged.select(*first, *judged.drop(*first).columns)
 
 
+def extract_articles(spark: SparkSession, data_dir: str, labelled: str | None = None) -> DataFrame:
+    """The main text of every row of ``pages``.
+
+    ``labelled`` is a Parquet table of ``html`` and the ``text`` wanted from it. Without one, the
+    tree is learned from the built-in layouts.
+    """
+    tree = learn_block_tree(spark.read.parquet(labelled) if labelled else labelled_pages(spark))
+    pages = spark.read.parquet(table_path(data_dir, "pages")).select("page_id", "url", "html")
+    return extract_main_text(pages, tree).drop("html")
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str, components: int = 8) -> DataFrame:
+    """The whitened coordinates of every sound row of ``embeddings``, a row for each component.
+
+    Entries are first put into fixed point, so that sums don't depend on the order of the rows. One
+    of 2^52 or more has no such form and counts as infinite. ``deviation`` is a vector's squared
+    distance from the mean, times n squared: an exact integer, or null if that takes over 64 bits.
+    """
+    fixed = f"floor({FIXED_POINT_STEPS} * double(entry)) + {FIXED_POINT_ZERO}"
+    entries = F.expr(f"transform(embedding, entry -> if(abs(entry) < {2**52}, {fixed}, NULL))")
+    stored = spark.read.parquet(table_path(data_dir, "embeddings"))
+    vectors = stored.select("vec_id", entries.alias("embedding"))
+    model = fit_whitening(vectors, components)
+    rows = whiten(vectors, model)
+    explained = F.lit(model.explained.tolist()).cast("ARRAY<DOUBLE>")
+    return (
+        rows.select("vec_id", _deviation("embedding", model).alias("deviation"), "whitened")
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("axis", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("axis") + 1).alias("component"),
+            F.lit(model.count).cast("bigint").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(explained, "axis").alias("explained"),
+            F.lit(identity_error(rows, model)).alias("identity_error"),
+        )
+    )
+
+
+def _deviation(vector: str, model: Whitening) -> Column:
+    sums = f"CAST(array({', '.join(map(str, model.sums.tolist()))}) AS ARRAY<BIGINT>)"
+    gaps = f"zip_with({vector}, {sums}, (x, s) -> try_subtract(try_multiply(x, {model.count}), s))"
+    return F.expr(f"aggregate({gaps}, 0L, (total, gap) -> try_add(total, try_multiply(gap, gap)))")
+
+
+def manifest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The digest of every document, and the proof that it belongs to the corpus's one root."""
+    leaf = leaf_digest(*DOCUMENT_FIELDS).alias("leaf")
+    return build_manifest(read_documents(spark, data_dir).select("doc_id", "source", leaf))
+
+
 def toxic_words(docs: DataFrame, data_dir: str) -> list[str]:
     """What the ``labels`` of a data folder teach about ``docs``; nothing if it has none."""
     spark, path = docs.sparkSession, table_path(data_dir, "labels")
