@@ -11,6 +11,8 @@ from gameshelf.functions.evaluation import column_or_name
 # The JSON grammar of a number, with groups for its whole part, fraction and exponent.
 _NUMBER = r"^-?(0|[1-9][0-9]*)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z"
 _PLAIN_INTEGER = r"^-?(?:0|[1-9][0-9]*)\z"
+# A cast judges the size of a number by its exponent, and would refuse 0e38.
+_ZERO = r"^-?0(?:\.0+)?(?:[eE][+-]?[0-9]+)?\z"
 
 
 @column_or_name
@@ -28,8 +30,11 @@ def to_double(value: Column) -> Column:
 def to_integer(value: Column) -> Column:
     """The whole number within 64 bits that the value is or spells, else null."""
     text = value.cast("string")
-    return F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("bigint")).when(
-        text.rlike(_NUMBER) & _is_whole(text), text.try_cast("decimal(38,0)").try_cast("bigint")
+    exact = text.try_cast("decimal(38,0)").try_cast("bigint")
+    return (
+        F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("bigint"))
+        .when(text.rlike(_ZERO), 0)
+        .when(text.rlike(_NUMBER) & _is_whole(text), exact)
     )
 
 

@@ -42,6 +42,8 @@ NOT_JSON = [
 
 # JSON text: (as a whole number, as any number, why it is no whole number).
 NUMBERS = {
+    "0e38": (0, 0.0, None),
+    '"-0.00E+999"': (0, 0.0, None),
     "92": (92, 92.0, None),
     "92.0": (92, 92.0, None),
     "90.00": (90, 90.0, None),
