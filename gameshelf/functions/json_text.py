@@ -94,6 +94,26 @@ def member_types(text: Column) -> Column:
     return F.transform(values, type_of)
 
 
+@column_or_name
+def typed_members(text: Column) -> Column:
+    """The ``key``, JSON ``type`` and ``text`` of each member of an object; null for any other text.
+
+    A string's text is decoded, and a number's has all of its digits.
+    """
+    members = F.map_entries(parse_strictly(protect_numbers(text), "MAP<STRING, STRING>"))
+
+    def describe(member: Column, kind: Column) -> Column:
+        value = member["value"]
+        spelled = (
+            F.when(kind == "string", value)
+            .when(kind == "number", F.btrim(value, F.lit(_NUMBER_MARK)))
+            .otherwise(restore_numbers(value))
+        )
+        return F.struct(member["key"].alias("key"), kind.alias("type"), spelled.alias("text"))
+
+    return F.zip_with(members, member_types(text), describe)
+
+
 @column_or_name
 def member_items(text: Column, key: str) -> Column:
     """The JSON text of each element of the array under ``key`` in a valid JSON object."""

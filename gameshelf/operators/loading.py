@@ -5,10 +5,12 @@ as stored too, and shuts out any later record that really has it.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gameshelf.functions.evaluation import once
 from gameshelf.functions.times import utc_date
 from gameshelf.operators.joins import join_back
 from gameshelf.operators.ordering import Ordered
@@ -63,38 +65,56 @@ def only_new(records: DataFrame, stored: DataFrame) -> DataFrame:
     return records.join(stored.select("id"), "id", "left_anti")
 
 
-def records_to_insert(records: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
+def first_of_new_ids(records: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The first record of each id that isn't stored. Stored ids stay in their buckets.
+
+    The optimizer is kept from joining first, which would send all records of a hot id to one task.
+    """
+    firsts = keep_first(records.where(F.isnotnull("id")), ["id"], order)
+    return only_new(firsts.withColumn("id", once(F.col("id"))), stored.hint("merge"))
+
+
+class Insertion(NamedTuple):
+    """The ``records`` that get in, and a close upper bound on their ``count``."""
+
+    records: DataFrame
+    count: int
+
+
+def records_to_insert(records: DataFrame, stored: DataFrame, order: Sequence[str]) -> Insertion:
     """The records that a load in this order adds to ``stored``, each under its final id.
 
-    The winners are chosen on ids and places alone, and only then are whole records fetched. Where
-    they are few enough for Spark to broadcast, no other record is shuffled. ``records`` is read
-    more than once, so it should be a stored table.
+    The winners are chosen at once, on ids and places alone, and only then are whole records
+    fetched. Where they are few enough for Spark to broadcast, no other record is shuffled.
+    ``records`` is read more than once, so it should be a stored table.
     """
-    winners = _winners(records.select(*order, "id"), stored, order)
+    winners, count = _winners(records.select(*order, "id"), stored, order)
     placed = records.withColumn("_record", F.struct(*order, "id")).drop("id")
-    return keep_first(placed.join(winners, "_record"), ["_record"], ["id"]).select(*records.columns)
+    whole = keep_first(placed.join(winners, "_record"), ["_record"], ["id"])
+    return Insertion(whole.select(*records.columns), count)
 
 
-def _winners(places: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
+def _winners(places: DataFrame, stored: DataFrame, order: Sequence[str]) -> Insertion:
     """The final ``id`` of each ``_record`` that gets in, which is named by its place and own id."""
     largest, keyless = _largest_id(stored), F.isnull("id")
     # Repeats and stored ids neither get in nor move a key, so they are shed first.
-    firsts = only_new(keep_first(places.where(~keyless), ["id"], order), stored)
+    firsts = first_of_new_ids(places, stored, order)
     candidates, figures = stage_measuring(
         firsts.unionByName(places.where(keyless)),
+        count=F.count("*"),
         keyless=F.count_if(keyless),
         contenders=F.count_if(F.coalesce(F.col("id") > F.lit(largest), F.lit(True))),
         first_id=_first_id(order),
     )
     named = candidates.select(F.struct(*order, "id").alias("_record"), "id")
     if not figures["keyless"]:
-        return named
+        return Insertion(named, figures["count"])
     start = figures["first_id"] if largest is None else largest
     no_id = F.lit(None).cast("bigint").alias("id")
     keys = stage(_keys_above(start, candidates, order, figures["contenders"])).select(
         F.struct(*order, no_id).alias("_record"), F.col("assigned_id").alias("id")
     )
-    return only_new(named.where(~keyless), keys).unionByName(keys)
+    return Insertion(only_new(named.where(~keyless), keys).unionByName(keys), figures["count"])
 
 
 def preview_new_games(records: DataFrame, stored: DataFrame) -> DataFrame:

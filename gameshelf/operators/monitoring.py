@@ -23,7 +23,7 @@ MIN_BURST_FAILURES = 5
 
 
 def count_by_hour(responses: DataFrame) -> DataFrame:
-    """The responses of each ``stage`` and UTC hour, split by kind of status."""
+    """The responses of each ``stage`` and UTC hour, by kind of status, and the share failed."""
     cases = " ".join(f"WHEN {condition} THEN '{kind}'" for kind, condition in STATUS_KINDS.items())
     return (
         responses.withColumn("kind", F.expr(f"CASE {cases} END"))
@@ -32,16 +32,6 @@ def count_by_hour(responses: DataFrame) -> DataFrame:
             F.count("*").alias("responses"),
             *(F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in STATUS_KINDS),
         )
-    )
-
-
-def add_counts(stored: DataFrame, gained: DataFrame) -> DataFrame:
-    """The new totals of the hours that ``gained`` responses."""
-    touched = stored.join(gained, list(HOUR_KEY), "left_semi").select(*gained.columns)
-    return (
-        gained.unionByName(touched)
-        .groupBy(*HOUR_KEY)
-        .agg(*(F.sum(name).alias(name) for name in HOURLY_COUNTS))
         .withColumn("failure_rate", F.expr("(responses - succeeded) / responses"))
     )
 

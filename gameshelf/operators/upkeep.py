@@ -78,16 +78,6 @@ def stale_games(records: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def with_merge_action(merged: DataFrame, before: DataFrame, changes: DataFrame) -> DataFrame:
-    """Add to each row of a merged table whether it was 'kept', 'replaced' or 'inserted'."""
-    action = F.when(F.isnull("changed"), "kept").when(F.isnull("known"), "inserted")
-    return (
-        merged.join(changes.selectExpr("id", "true AS changed"), "id", "left")
-        .join(before.selectExpr("id", "true AS known"), "id", "left")
-        .select(*merged.columns, action.otherwise("replaced").alias("action"))
-    )
-
-
 def find_descriptions(stored: DataFrame, responses: DataFrame) -> DataFrame:
     """For each game that lacks a description, the latest real one that any lookup brought."""
     lacking = stored.where(lacks_description("description")).selectExpr(

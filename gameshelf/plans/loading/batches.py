@@ -7,15 +7,14 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gameshelf.operators.flattening import flatten
 from gameshelf.operators.joins import join_back
-from gameshelf.operators.loading import records_to_insert
 from gameshelf.operators.ordering import Ordered
 from gameshelf.operators.picking import keep_last
+from gameshelf.plans.loading.load import insert_new
 from gameshelf.schemas import GAMES, RECORD_ORDER, SNAPSHOT_POSITION, SNAPSHOT_RECORDS
-from gameshelf.scratch import output_folder
+from gameshelf.scratch import output_folder, passing_stages, stage
 from gameshelf.sources.catalog import SOURCE_COLUMNS, open_catalog, read_games
-from gameshelf.sources.store import StoredTable
+from gameshelf.sources.store import ParquetTable
 from gameshelf.sources.tables import read_table
 
 BATCH_ROWS = 50_000_000
@@ -33,12 +32,14 @@ class BatchLoader:
 
     def __init__(self, spark: SparkSession, out_dir: str, seed: DataFrame | None = None):
         self._catalog = open_catalog(spark, out_dir, seed)
-        self._progress = StoredTable(spark, f"{out_dir}/progress", PROGRESS, ["snapshot_id"])
+        self._progress = ParquetTable(spark, f"{out_dir}/progress", PROGRESS, ["snapshot_id"])
+        self._progress.create()
 
     def run(self, records: DataFrame, batch_rows: int) -> None:
         """Load all records that aren't marked done."""
         for batch in self.pending_batches(records, batch_rows):
-            self.write(batch)
+            with passing_stages(records.sparkSession):
+                self.write(batch)
             self.mark_done(batch)
 
     def pending_batches(self, records: DataFrame, batch_rows: int) -> Iterator[DataFrame]:
@@ -63,9 +64,8 @@ class BatchLoader:
         stored = self._catalog.read()
         sources = stored.selectExpr(*(f"{SOURCE_COLUMNS[c]} AS {c}" for c in SNAPSHOT_POSITION))
         keyless = batch.where(F.isnull("id")).join(sources, list(SNAPSHOT_POSITION), "left_anti")
-        records = batch.where(F.isnotnull("id")).unionByName(keyless)
-        rows = flatten(records_to_insert(records, stored, RECORD_ORDER), *RECORD_ORDER)
-        self._catalog.append(rows.withColumnsRenamed(SOURCE_COLUMNS))
+        records = batch.where(F.isnotnull("id")).unionByName(stage(keyless))
+        insert_new(self._catalog, records, RECORD_ORDER, SOURCE_COLUMNS)
 
     def mark_done(self, batch: DataFrame) -> None:
         """Note that the batch needn't be looked at again."""
@@ -77,7 +77,8 @@ class BatchLoader:
 
     def _pending(self, records: DataFrame) -> DataFrame:
         place = F.struct("saved_at", "pos")
-        done = self._progress.read().select("snapshot_id", place.alias("done"))
+        # A copy, because the table is written anew while the batches are still being read.
+        done = stage(self._progress.read().select("snapshot_id", place.alias("done")))
         joined = join_back(records, done, "snapshot_id", how="left")
         return joined.where(F.isnull("done") | (place > F.col("done"))).drop("done")
 

@@ -5,6 +5,7 @@ table ``games``, which no job ever changes.
 """
 
 import hashlib
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +15,12 @@ from gameshelf.operators.flattening import flatten, report_text
 from gameshelf.operators.loading import records_to_insert
 from gameshelf.plans.harvesting.harvest import read_harvest
 from gameshelf.plans.loading.snapshots import quarantine
-from gameshelf.schemas import ENTRY_ORDER, ENTRY_POSITION, FILE_RECORD_ORDER, GAMES, RUN_ORDER
+from gameshelf.schemas import ENTRY_ORDER, FILE_RECORD_ORDER, GAMES, RUN_ORDER
 from gameshelf.scratch import output_folder, stage
 from gameshelf.sources.catalog import HARVEST_COLUMNS, open_catalog, read_games
 from gameshelf.sources.reports import write_report
 from gameshelf.sources.snapshots import read_array_files
-from gameshelf.sources.store import StoredTable
+from gameshelf.sources.store import ParquetTable
 from gameshelf.sources.tables import read_table
 
 
@@ -31,18 +32,20 @@ def load_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out_dir = output_folder(spark, out_dir)
     files = snapshot_files.read_files(read_table(spark, data_dir, "snapshot_files"))
     catalog = open_catalog(spark, out_dir, read_games(spark, data_dir))
-    _load_files(files, catalog, out_dir)
+    quarantine(files, out_dir)
+    add_files(files, catalog, out_dir)
     return catalog.read().select(*GAMES)
 
 
 def load_snapshot_folder(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, expected: str | None = None
 ) -> DataFrame:
-    """Load the JSON array files that lie in ``data_dir`` itself, and account for each of them.
+    """Load the JSON array files that lie in ``data_dir``, and account for each of them.
 
     As ``load_catalog``, but a new catalog starts empty. ``expected`` is a Parquet table of the
-    files to load, with ``location``, ``file_id``, ``file_name`` and ``saved_at``. Without one, all
-    ``.json`` files are loaded, oldest first.
+    files to load, with ``location``, ``file_id``, ``file_name`` and ``saved_at``. A location may
+    lead into a subfolder or be absolute. Without such a table, all ``.json`` files in the folder
+    itself are loaded, oldest first.
     """
     listed = spark.read.parquet(expected) if expected else None
     return load_folder(spark, data_dir, listed, output_folder(spark, out_dir))
@@ -62,7 +65,8 @@ def load_folder(
     ``ignored`` because its id was stored by then.
     """
     files = snapshot_files.read_files(read_array_files(spark, folder, expected))
-    added = _load_files(files, open_catalog(spark, out_dir, seed), out_dir)
+    quarantine(files, out_dir)
+    added = add_files(files, open_catalog(spark, out_dir, seed), out_dir)
     keyless = "if(verdict = 'ok', bigint(size(filter(items.id, id -> id IS NULL))), 0)"
     return (
         files.join(added.groupBy("file_id").count(), "file_id", "left")
@@ -97,24 +101,38 @@ def harvested_records(spark: SparkSession, data_dir: str, snapshot_dir: str) ->
     return stage(dated.withColumn("started_at", F.expr("nvl(started_at, TIMESTAMP '9999-01-01')")))
 
 
-def add_harvest(catalog: StoredTable, records: DataFrame, snapshot_dir: str) -> None:
+def add_harvest(catalog: ParquetTable, records: DataFrame, snapshot_dir: str) -> None:
     """Insert a snapshot's new games, unless the catalog remembers having taken that snapshot."""
     # Spark names the files of each write uniquely.
     first_file = min(records.sparkSession.read.text(snapshot_dir).inputFiles(), default="")
     label = f"harvest_{hashlib.sha256(first_file.encode()).hexdigest()[:16]}"
     if not catalog.has(label):
-        rows = flatten(records_to_insert(records, catalog.read(), ENTRY_ORDER), *ENTRY_POSITION)
-        catalog.append(rows.withColumnsRenamed(HARVEST_COLUMNS), label)
+        insert_new(catalog, records, ENTRY_ORDER, HARVEST_COLUMNS, label)
 
 
-def _load_files(files: DataFrame, catalog: StoredTable, out_dir: str) -> DataFrame:
-    """Quarantine, report and insert. Returns the records that got in."""
-    quarantine(files, out_dir)
+def insert_new(
+    catalog: ParquetTable,
+    records: DataFrame,
+    order: Sequence[str],
+    sources: Mapping[str, str],
+    label: str | None = None,
+) -> DataFrame:
+    """Store the first record of every game that the catalog lacks, and return those records.
+
+    ``sources`` maps the columns that tell where a record stood to those of the catalog.
+    """
+    added, count = records_to_insert(records, catalog.read(), order)
+    catalog.append(flatten(added, *sources).withColumnsRenamed(dict(sources)), label, count)
+    return added
+
+
+def add_files(
+    files: DataFrame, catalog: ParquetTable, out_dir: str, label: str | None = None
+) -> DataFrame:
+    """Report the records of the sound files and insert them. Returns those that got in."""
     records = snapshot_files.accepted_records(files)
     _report(records, f"{out_dir}/report")
-    added = records_to_insert(records, catalog.read(), FILE_RECORD_ORDER)
-    catalog.append(flatten(added))
-    return added
+    return insert_new(catalog, records, FILE_RECORD_ORDER, {}, label)
 
 
 def _report(records: DataFrame, path: str) -> None:

@@ -1,16 +1,21 @@
 """Update the stored catalog, and derive tables that are easier to join."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gameshelf.operators import upkeep
+from gameshelf.operators.extra_fields import ExtraField, latest_values
 from gameshelf.operators.joins import join_back
 from gameshelf.schemas import GAMES
 from gameshelf.scratch import checkpoint, output_folder, stage, stage_measuring
-from gameshelf.sources.catalog import open_catalog, read_games
-from gameshelf.sources.store import StoredTable
+from gameshelf.sources.catalog import CATALOG, open_archive, open_catalog, read_games
+from gameshelf.sources.store import ParquetTable
 from gameshelf.sources.tables import in_few_files, read_table, save_table
 
+EXTRA_COLUMNS = ("ratings_count:integer", "website:text", "age_rating:integer:from")
+
 
 def refresh_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge every game's newest record into the ``catalog``, so that it stops going stale.
@@ -19,12 +24,23 @@ def refresh_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = No
     with the ``action`` taken on each row.
     """
     out_dir = output_folder(spark, out_dir)
-    records = read_table(spark, data_dir, "snapshot_records")
-    save_table(in_few_files(records.where(F.isnull("id"))), f"{out_dir}/without_id")
     catalog = open_catalog(spark, out_dir, read_games(spark, data_dir))
-    before = catalog.read()
-    changes = catalog.upsert(upkeep.newest_rows(records))
-    return upkeep.with_merge_action(catalog.read().select(*GAMES), before, changes)
+    actions = merge_records(catalog, read_table(spark, data_dir, "snapshot_records"), out_dir)
+    return catalog.read().select(*GAMES).join(actions, "id", "left").fillna("kept", "action")
+
+
+def merge_records(catalog: ParquetTable, records: DataFrame, out_dir: str) -> DataFrame:
+    """Upsert the newest records; return for each id whether it was 'inserted' or 'replaced'.
+
+    Columns that were added to the catalog don't come from records, and keep their values.
+    """
+    save_table(in_few_files(records.where(F.isnull("id"))), f"{out_dir}/without_id")
+    added = (name for name in catalog.columns if name not in CATALOG)
+    known = catalog.read().select("id", *added, F.lit("replaced").alias("_action"))
+    newest = upkeep.newest_rows(records).select(*GAMES)
+    changes = stage(newest.join(known, "id", "left"))
+    catalog.upsert(changes)
+    return changes.selectExpr("id", "nvl(_action, 'inserted') AS action")
 
 
 def backfill_descriptions(
@@ -34,11 +50,15 @@ def backfill_descriptions(
 
     Returns every game that lacked one, with the response that repaired it, if any.
     """
-    out_dir = output_folder(spark, out_dir)
-    catalog = open_catalog(spark, out_dir, read_games(spark, data_dir))
-    responses = read_table(spark, data_dir, "detail_responses")
-    found = stage(upkeep.find_descriptions(catalog.read(), responses))
-    catalog.upsert(upkeep.repaired_rows(catalog.read(), found))
+    catalog = open_catalog(spark, output_folder(spark, out_dir), read_games(spark, data_dir))
+    return repair_descriptions(catalog, read_table(spark, data_dir, "detail_responses"))
+
+
+def repair_descriptions(catalog: ParquetTable, responses: DataFrame) -> DataFrame:
+    """The work of ``backfill_descriptions``, on an open table."""
+    stored = catalog.read()
+    found = stage(upkeep.find_descriptions(stored, responses))
+    catalog.upsert(upkeep.repaired_rows(stored, found))
     return found
 
 
@@ -49,20 +69,60 @@ def retire_withdrawn_games(
 
     Returns every game that was stored, with its ``state`` by the last lookup that proves anything:
     'withdrawn' after a 404, 'confirmed' after a record, and 'unchecked' without either. A game is
-    archived before it is removed, so a stop between the two loses nothing.
+    archived before it is removed, so a stop between the two loses nothing. One that has come back
+    into the catalog, and stays, leaves the archive.
     """
     out_dir = output_folder(spark, out_dir)
     catalog = open_catalog(spark, out_dir, read_games(spark, data_dir))
-    archive = StoredTable(spark, f"{out_dir}/archive", GAMES, ["id"])
+    responses = read_table(spark, data_dir, "detail_responses")
+    return retire_games(catalog, open_archive(spark, out_dir), responses)
+
+
+def retire_games(catalog: ParquetTable, archive: ParquetTable, responses: DataFrame) -> DataFrame:
+    """The work of ``retire_withdrawn_games``, on open tables."""
+    stored, archived = catalog.read(), archive.read().selectExpr("id", "true AS was_archived")
+    is_withdrawn = F.col("state") == "withdrawn"
+    is_back = F.col("was_archived") & ~is_withdrawn
     states, figures = stage_measuring(
-        upkeep.service_states(catalog.read(), read_table(spark, data_dir, "detail_responses")),
-        withdrawn=F.count("missing_since"),
+        upkeep.service_states(stored.select("id", "name"), responses).join(archived, "id", "left"),
+        withdrawn=F.count_if(is_withdrawn),
+        back=F.count_if(is_back),
     )
     if figures["withdrawn"]:
-        leaving = catalog.read().join(states.where("state = 'withdrawn'"), "id", "left_semi")
-        catalog.remove(archive.upsert(leaving))
-    archive.create()
-    return states
+        archive.upsert(stored.join(states.where(is_withdrawn), "id", "left_semi"))
+        catalog.remove(states.where(is_withdrawn))
+    if figures["back"]:
+        archive.remove(states.where(is_back))
+    return states.drop("was_archived")
+
+
+def add_catalog_columns(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    columns: Sequence[str] = EXTRA_COLUMNS,
+) -> DataFrame:
+    """Widen the ``catalog`` by fields that loads drop, filled from the landed detail responses.
+
+    Each of the ``columns`` is written ``KEY:TYPE``, where the type is integer, number or text.
+    With ``KEY:TYPE:INNER``, an object stands for the value of its key ``INNER``. A game gets the
+    value from its latest lookup that has the key, so a key that the service has dropped keeps its
+    last value. Games that are loaded later have nulls until this is run again.
+    """
+    fields = [ExtraField.parse(column) for column in columns]
+    names = [field.name for field in fields]
+    if not names or len({*CATALOG, *map(str.lower, names)}) < len(CATALOG) + len(names):
+        raise ValueError("name one or more columns, each once, that loads don't fill")
+    catalog = open_catalog(spark, output_folder(spark, out_dir), read_games(spark, data_dir))
+    catalog.set_columns(latest_values(read_table(spark, data_dir, "detail_responses"), fields))
+    return catalog.read().select(*GAMES, *names)
+
+
+def compact_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gather the files that many small loads have left in a ``catalog`` into one per bucket."""
+    catalog = open_catalog(spark, data_dir, read_games(spark, data_dir))
+    catalog.compact()
+    return catalog.read()
 
 
 def catalog_link_tables(

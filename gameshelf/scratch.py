@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -11,6 +12,8 @@ from gameshelf.sources.folders import temporary_folder
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+_passing_workspace: ContextVar[str | None] = ContextVar("passing_workspace", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """This application's own folder below ``spark.checkpoint.dir``."""
@@ -35,6 +38,17 @@ def new_workspace(spark: SparkSession) -> Iterator[str]:
         yield folder
 
 
+@contextmanager
+def passing_stages(spark: SparkSession) -> Iterator[None]:
+    """Release all tables that are staged in the block when it ends."""
+    with new_workspace(spark) as workspace:
+        outer = _passing_workspace.set(workspace)
+        try:
+            yield
+        finally:
+            _passing_workspace.reset(outer)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for several readers."""
     scratch_root(rows.sparkSession)
@@ -48,7 +62,7 @@ def stage(rows: DataFrame, workspace: str | None = None) -> DataFrame:
     size. Loops need that: size estimates multiply with every join and would grow without bound.
     """
     spark = rows.sparkSession
-    path = f"{workspace or scratch_root(spark)}/{uuid.uuid4().hex}"
+    path = f"{workspace or _passing_workspace.get() or scratch_root(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gameshelf.schemas import ENTRY_POSITION, GAMES, RECORD_ORDER, SNAPSHOT_RECORDS
-from gameshelf.sources.store import StoredTable
+from gameshelf.sources.store import ParquetTable
 from gameshelf.sources.tables import read_table
 
 # These are null in rows that didn't come from ``snapshot_records``.
@@ -18,11 +18,16 @@ CATALOG = (
 )
 
 
-def open_catalog(spark: SparkSession, folder: str, seed: DataFrame | None = None) -> StoredTable:
+def open_catalog(spark: SparkSession, folder: str, seed: DataFrame | None = None) -> ParquetTable:
     """The ``catalog`` in ``folder``. If there is none, it is created with the rows of ``seed``."""
     return _catalog_in(spark, folder).create(seed)
 
 
+def open_archive(spark: SparkSession, folder: str) -> ParquetTable:
+    """The ``archive`` in ``folder``, of the games that have left the catalog."""
+    return ParquetTable(spark, f"{folder}/archive", GAMES, key=["id"]).create()
+
+
 def read_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games of a folder: the ``catalog`` that jobs keep there, or else its table ``games``."""
     catalog = _catalog_in(spark, data_dir)
@@ -31,5 +36,17 @@ def read_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "games")
 
 
-def _catalog_in(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, f"{folder}/catalog", CATALOG, key=["id"])
+def read_for_join(catalog: ParquetTable, rows: DataFrame) -> DataFrame:
+    """At least the stored games that have an id of ``rows``, whose ids are distinct.
+
+    If there are fewer ids than buckets, they become a filter, by which Spark skips the buckets
+    that none of them falls into.
+    """
+    ids = [str(game_id) for (game_id,) in rows.select("id").dropna().take(catalog.buckets)]
+    if len(ids) == catalog.buckets:
+        return catalog.read()
+    return catalog.read().where(f"id IN ({', '.join(ids)})" if ids else "false")
+
+
+def _catalog_in(spark: SparkSession, folder: str) -> ParquetTable:
+    return ParquetTable(spark, f"{folder}/catalog", CATALOG, key=["id"])

@@ -1,9 +1,12 @@
 """The little that jobs need from a file system, on any storage that Spark can read."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
+from functools import lru_cache
+from typing import NamedTuple
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 FINISHED_MARK = "_SUCCESS"
@@ -53,15 +56,6 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make a small new file appear with all of its text, or not at all."""
-    draft = f"{path}.{uuid.uuid4().hex}.draft"
-    write_file(spark, draft, text.encode())
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
-        raise FileExistsError(f"another job has written {path}")
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     file_system, location = _locate(spark, path)
@@ -69,22 +63,73 @@ def read_text(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
-def size_of(spark: SparkSession, folder: str) -> int:
-    """The bytes in all files below ``folder``."""
+class Usage(NamedTuple):
+    files: int
+    size: int
+
+
+def usage(spark: SparkSession, folder: str) -> Usage:
+    """How many files lie below ``folder``, and their bytes; none if it doesn't exist."""
     file_system, location = _locate(spark, folder)
-    return file_system.getContentSummary(location).getLength()
+    if not file_system.exists(location):
+        return Usage(0, 0)
+    summary = file_system.getContentSummary(location)
+    return Usage(summary.getFileCount(), summary.getLength())
+
+
+def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A word that changes when a file at or below these paths comes, goes or is written again."""
+    there = [path for path in paths if exists(spark, path)]
+    files = spark.read.load(there, "binaryFile", recursiveFileLookup=True)
+    digest = "hex(nvl(bit_xor(xxhash64(path, length, modificationTime)), 0))"
+    return files.selectExpr(digest).first()[0]
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address of ``path``, which means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, at which nothing may be yet."""
+    file_system, location = _locate(spark, target)
+    if file_system.exists(location):
+        raise FileExistsError(f"another job has written {target}")
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"{source} could not be moved to {target}")
+
+
+class OwnFolder:
+    """A folder that is made here under a new name, and that its maker may therefore delete."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+
+    def delete(self) -> None:
+        self._file_system.delete(self._location, True)
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a folder with a new name in ``parent``, and delete that folder after the block."""
-    folder = f"{parent}/{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
+    folder = OwnFolder(spark, parent)
     try:
-        yield folder
+        yield folder.path
     finally:
-        file_system.delete(location, True)
+        folder.delete()
+
+
+def delete_files(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
+    """Delete files that this run wrote in a folder that it made, and the folder once empty."""
+    file_system, location = _locate(spark, folder)
+    for name in names:
+        file_system.delete(_locate(spark, f"{folder}/{name}")[1], False)
+    if not list_names(spark, folder):
+        file_system.delete(location, False)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -96,5 +141,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, settings = _hadoop(spark.sparkContext)
+    location = path_class(path)
+    return location.getFileSystem(settings), location
+
+
+@lru_cache(1)
+def _hadoop(context: SparkContext):
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()

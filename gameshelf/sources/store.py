@@ -1,44 +1,55 @@
-"""A Parquet table that jobs can add to and update without ever exposing half a change."""
+"""Tables that jobs keep: ordinary Parquet folders, declared to Spark with their buckets.
 
+A folder holds exactly the current rows, so any reader can open it. Jobs read it through an
+external table in the session's catalog, which needs no metastore. Spark then skips the buckets
+and partitions that a filter rules out, and joins on the key without shuffling the stored rows.
+"""
+
+import hashlib
 import json
-import re
+import math
 import uuid
-from bisect import bisect_left
-from collections.abc import Collection, Sequence
-from functools import reduce
-from itertools import takewhile
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from gameshelf.schemas import Columns, ddl
+from gameshelf.schemas import Columns
+from gameshelf.scratch import passing_stages, stage_measuring
+from gameshelf.session import overriding
 from gameshelf.sources import folders
+from gameshelf.sources.drafts import FILES, PARTITIONS, WHOLE, Drafts
 from gameshelf.sources.tables import empty_table
 
-# A reader never meets more changes than this.
-MAX_LIVE_CHANGES = 16
+MIN_BUCKETS, MAX_BUCKETS = 8, 65_536
+BUCKET_BYTES = 256 << 20
+# A table is dealt into more buckets once it needs this many times as many.
+OUTGROWN = 4
+# What a row is taken to need before it has been written.
+ROW_BYTES = 500
+
+# Holds the columns and the number of buckets, which a new session can't tell from the files.
+_DEFINITION = "_table.json"
 
 
-class _Change(NamedTuple):
-    kind: str
-    folder: str
-    size: int
-    parts: list[int] | None
+class Partition(NamedTuple):
+    """An integer column that follows from a row's key, and names the row's subfolder."""
 
+    name: str
+    value: Column
 
-class StoredTable:
-    """A folder in which every change is a Parquet folder of its own.
 
-    A change counts once a numbered file in ``_versions`` lists it, and no file is ever rewritten.
-    So a job that stops midway leaves the earlier table readable, and a DataFrame keeps showing the
-    table as it was when read. When changes pile up the newest are merged, but an older one only
-    once as much has come after it. So a change costs about what it holds, not what the table does.
+class ParquetTable:
+    """The table at ``path``. One with a ``key`` and no ``partition`` is bucketed by that key.
 
-    A change with a ``label`` is made only once, which lets a restarted job repeat its last step.
-    ``part`` is an integer that follows from a row's key and files the row in a subfolder, so that
-    readers can ask for some parts alone. Columns that written rows lack are null. One job at a
-    time may write.
+    New rows become further files. Any other change is a join that writes the table anew, or the
+    partitions that it touches. A job that stops leaves the table readable, and a change with a
+    ``label`` is made only once however often it is repeated. Columns that written rows lack are
+    null. A writer begins with ``create``, and there may be one at a time.
     """
 
     def __init__(
@@ -47,136 +58,188 @@ class StoredTable:
         path: str,
         columns: Columns,
         key: Sequence[str] = (),
-        part: Column | None = None,
+        partition: Partition | None = None,
     ):
-        self._spark, self._path, self._columns = spark, path, columns
-        self._key, self._part = list(key), part
-        self._version = self._latest_version()
-        listed = self._load(f"_versions/{self._version}") if self._version else {}
-        self._live = [_Change(*change) for change in listed.get("changes", [])]
-        self._last_label = listed.get("label")
+        self._spark, self._path = spark, folders.qualified(spark, path)
+        self._key, self._partition = list(key), partition
+        self._drafts = Drafts(spark, self._path)
+        self._usage = folders.Usage(0, 0)
+        self.columns, self.buckets = columns, None
 
     def exists(self) -> bool:
-        """Whether anything was ever written, be it without rows."""
-        return bool(self._live)
+        """Whether the table has been created, be it without rows."""
+        location = self._drafts.location()
+        return self._read_definition(location) or folders.usage(self._spark, location).files > 0
 
     def has(self, label: str) -> bool:
         """Whether the change with this label has been made."""
-        return label == self._last_label or self._holds(f"_labels/{label}")
-
-    def create(self, rows: DataFrame | None = None) -> "StoredTable":
-        """Start the table with ``rows``, or empty. A table that exists is left alone."""
-        if not self.exists():
-            self._write("append", self.read() if rows is None else rows, None)
+        return self._drafts.has(label)
+
+    def create(self, seed: DataFrame | None = None) -> "ParquetTable":
+        """Start the table with the rows of ``seed``, or empty. One that exists keeps its rows.
+
+        That holds also for Parquet files that another program has put there.
+        """
+        self._drafts.finish()
+        self._note_usage()
+        if not self._read_definition(self._path):
+            seed = self._spark.read.parquet(self._path) if self.exists() else seed
+            count = 0 if seed is None else seed.count()
+            self._rewrite(seed if count else None, self._buckets_for(count))
         return self
 
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add rows, whose keys must be new, and return them as written."""
-        return self._write("append", rows, label)
-
-    def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Put ``rows`` in place of all stored rows with their keys, and return them as written."""
-        return self._write("upsert", rows, label)
+    def read(self) -> DataFrame:
+        """The current rows. After a change, read again."""
+        location = self._drafts.location()
+        self._read_definition(location)
+        columns = ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
+        layout, key = "", ", ".join(self._key)
+        if self._partition:
+            layout = f"PARTITIONED BY ({self._partition.name} INT)"
+        elif self.buckets:
+            layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS"
+        quoted = location.replace("\\", "\\\\").replace("'", "\\'")
+        definition = f"({columns}) USING parquet {layout} LOCATION '{quoted}'"
+        name = f"gameshelf_{hashlib.sha256(definition.encode()).hexdigest()[:24]}"
+        self._spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
+        if self._partition:
+            # Without statistics, only the names of the subfolders are listed.
+            with overriding(self._spark, {"spark.sql.hive.gatherFastStats": "false"}):
+                self._spark.catalog.recoverPartitions(name)
+        self._spark.catalog.refreshTable(name)
+        return self._spark.table(name)
+
+    def append(self, rows: DataFrame, label: str | None = None, count: int | None = None) -> None:
+        """Add rows, whose keys must be new. Their rough ``count``, if known, saves a pass."""
+        if label and self.has(label):
+            return
+        if self.buckets:
+            buckets = self._buckets_for(rows.count() if count is None else count)
+            if buckets != self.buckets:
+                self._rewrite(self.read().unionByName(self._conformed(rows)), buckets, label)
+                return
+        self._write(FILES, self._dealt(rows, self.buckets), self.buckets, label)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Put ``rows`` in place of all stored rows with their keys. ``rows`` is computed once."""
+        measures = {"count": F.count("*")}
+        if self._partition:
+            measures["touched"] = F.collect_set(self._partition.name)
+        with passing_stages(self._spark):
+            rows, figures = stage_measuring(self._conformed(rows), **measures)
+            if not figures["count"]:
+                return
+            if self._partition:
+                touched = self.read().where(F.col(self._partition.name).isin(figures["touched"]))
+                self._write(PARTITIONS, self._dealt(self._without(touched, rows).unionByName(rows)))
+                return
+            merged = self._without(self.read(), rows).unionByName(self._dealt(rows, self.buckets))
+            if (buckets := self._buckets_for(figures["count"])) == self.buckets:
+                self._write(WHOLE, self._conformed(merged), buckets)
+            else:
+                self._rewrite(merged, buckets)
 
     def remove(self, rows: DataFrame) -> None:
         """Take out the stored rows that have the keys of ``rows``."""
-        self._write("upsert", rows.select(*self._key, F.lit(True).alias("_removed")), None)
-
-    def compact(self, start: int = 0) -> None:
-        """Merge the live changes from ``start`` on, by default all, into one."""
-        merged = self._live[start:]
-        if start and any(change.kind == "upsert" for change in merged):
-            change = self._save("upsert", self._newest(merged, None))
-        else:
-            change = self._save("append", self._resolve(merged, None).hint("rebalance"))
-        self._commit([*self._live[:start], change], None)
-
-    def read(self, parts: Collection[int] | None = None) -> DataFrame:
-        """The table's rows, or only those in some ``parts``."""
-        return self._resolve(self._live, parts)
-
-    def _resolve(self, changes: list[_Change], parts: Collection[int] | None) -> DataFrame:
-        settled = list(takewhile(lambda change: change.kind != "upsert", changes))
-        rows, later = self._scan(settled, parts), changes[len(settled) :]
-        if later:
-            kept = rows.join(self._scan(later, parts).select(*self._key), self._key, "left_anti")
-            rows = self._newest(later, parts).where("_removed IS NULL").unionByName(kept)
-        return rows.select(*self._columns)
-
-    def _newest(self, changes: list[_Change], parts: Collection[int] | None) -> DataFrame:
-        """For each key, its rows in the last change that has it."""
-        if len(changes) == 1:
-            return self._scan(changes, parts)
-        scans = (self._scan([c], parts).withColumn("_nth", F.lit(n)) for n, c in enumerate(changes))
-        age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc("_nth")))
-        stacked = reduce(DataFrame.unionByName, scans)
-        return stacked.withColumn("_age", age).where("_age = 1").drop("_nth", "_age")
-
-    def _scan(self, changes: list[_Change], parts: Collection[int] | None) -> DataFrame:
-        paths = [f"{self._path}/{change.folder}" for change in changes if change.parts is None]
-        for change in changes:
-            wanted = (part for part in change.parts or () if parts is None or part in parts)
-            paths += [f"{self._path}/{change.folder}/part={part}" for part in wanted]
-        columns = self._columns | {"_removed": "BOOLEAN"}
-        if not paths:
-            return empty_table(self._spark, columns)
-        return self._spark.read.schema(ddl(columns)).parquet(*paths)
-
-    def _write(self, kind: str, rows: DataFrame, label: str | None) -> DataFrame:
-        if label and not re.fullmatch(r"\w+", label):
-            raise ValueError(f"a label may hold only letters, digits and underscores: {label!r}")
-        if label and self.has(label):
-            self._file_last_label()
-            change = _Change(*self._load(f"_labels/{label}"))
-        else:
-            if len(self._live) >= MAX_LIVE_CHANGES:
-                sizes = [change.size for change in self._live]
-                outweighed = [n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])]
-                self.compact(min([*outweighed, len(sizes) - 2]))
-            change = self._save(kind, rows)
-            self._commit([*self._live, change], label)
-        return self._scan([change], None).select(*self._columns)
-
-    def _save(self, kind: str, rows: DataFrame) -> _Change:
-        folder, parts = f"{self._version + 1:010d}-{kind}-{uuid.uuid4().hex[:8]}", None
-        path, given = f"{self._path}/{folder}", set(rows.columns)
-        values = (
-            f"CAST({name if name in given else 'NULL'} AS {type_name}) AS {name}"
-            for name, type_name in self._columns.items()
+        self._write(WHOLE, self._conformed(self._without(self.read(), rows)), self.buckets)
+
+    def set_columns(self, values: DataFrame) -> None:
+        """Add or replace the other columns of ``values``, which has at most a row for each key."""
+        added = {f.name: f.dataType.simpleString() for f in values.drop(*self._key).schema}
+        beside = values.repartition(self.buckets, *self._key).hint("merge")
+        widened = self.read().drop(*added).join(beside, self._key, "left")
+        kinds = self.columns | added
+        columns = {name: kinds[name] for name in widened.columns}
+        self._write(WHOLE, widened, self.buckets, columns=columns)
+
+    def compact(self) -> None:
+        """Gather the many small files that appends leave. No row changes."""
+        self._rewrite(self.read(), self.buckets)
+
+    def _read_definition(self, location: str) -> bool:
+        if found := folders.exists(self._spark, f"{location}/{_DEFINITION}"):
+            definition = json.loads(folders.read_text(self._spark, f"{location}/{_DEFINITION}"))
+            self.columns, self.buckets = definition["columns"], definition["buckets"]
+        return found
+
+    def _is_bucketed(self) -> bool:
+        return bool(self._key) and not self._partition
+
+    def _note_usage(self) -> None:
+        if self._is_bucketed():
+            self._usage = folders.usage(self._spark, self._path)
+
+    def _buckets_for(self, new_rows: int) -> int | None:
+        if not self._is_bucketed():
+            return None
+        needed = max((self._usage.size + new_rows * ROW_BYTES) / BUCKET_BYTES, MIN_BUCKETS)
+        if self.buckets and needed < OUTGROWN * self.buckets:
+            return self.buckets
+        return min(2 ** math.ceil(math.log2(needed)), MAX_BUCKETS)
+
+    def _without(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        keys = rows.select(*self._key)
+        if self.buckets:
+            keys = keys.repartition(self.buckets, *self._key).hint("merge")
+        return stored.join(keys, self._key, "left_anti")
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        given = set(rows.columns)
+        rows = rows.selectExpr(
+            *(
+                f"CAST({f'`{name}`' if name in given else 'NULL'} AS {kind}) AS `{name}`"
+                for name, kind in self.columns.items()
+            )
         )
-        rows = rows.selectExpr(*values, *(given & {"_removed"}))
-        if self._part is None:
-            rows.write.parquet(path)
-        else:
-            filed = rows.withColumn("part", self._part).hint("rebalance", "part")
-            filed.write.partitionBy("part").parquet(path)
-            names = (name.partition("part=") for name in folders.list_names(self._spark, path))
-            parts = [int(number) for _, found, number in names if found]
-        return _Change(kind, folder, folders.size_of(self._spark, path), parts)
-
-    def _commit(self, live: list[_Change], label: str | None) -> None:
-        self._file_last_label()
-        self._publish(f"_versions/{self._version + 1}", {"changes": live, "label": label})
-        self._version, self._live, self._last_label = self._version + 1, live, label
-
-    def _file_last_label(self) -> None:
-        """A version names only its own label. Before the next, that gets a file to be found by."""
-        if self._last_label and not self._holds(f"_labels/{self._last_label}"):
-            self._publish(f"_labels/{self._last_label}", self._live[-1])
-
-    def _latest_version(self) -> int:
-        """Versions have no gaps, so doubling and halving finds the last without a listing."""
-        beyond = 1
-        while self._holds(f"_versions/{beyond}"):
-            beyond *= 2
-        known, unknown = beyond // 2, range(beyond // 2 + 1, beyond)
-        return known + bisect_left(unknown, True, key=lambda n: not self._holds(f"_versions/{n}"))
-
-    def _holds(self, name: str) -> bool:
-        return folders.exists(self._spark, f"{self._path}/{name}.json")
-
-    def _load(self, name: str):
-        return json.loads(folders.read_text(self._spark, f"{self._path}/{name}.json"))
-
-    def _publish(self, name: str, content) -> None:
-        folders.publish_text(self._spark, f"{self._path}/{name}.json", json.dumps(content))
+        if self._partition:
+            return rows.withColumn(self._partition.name, self._partition.value.cast("int"))
+        return rows
+
+    def _dealt(self, rows: DataFrame, buckets: int | None = None) -> DataFrame:
+        """``rows`` dealt to tasks so that each bucket or partition gets few files."""
+        rows = self._conformed(rows)
+        if self._partition:
+            return rows.hint("rebalance", self._partition.name)
+        return rows.repartition(buckets, *self._key) if buckets else rows
+
+    def _rewrite(self, rows: DataFrame | None, buckets: int | None, label: str | None = None):
+        self._write(WHOLE, None if rows is None else self._dealt(rows, buckets), buckets, label)
+
+    def _write(
+        self,
+        kind: str,
+        rows: DataFrame | None,
+        buckets: int | None = None,
+        label: str | None = None,
+        columns: Columns | None = None,
+    ) -> None:
+        spark, columns = self._spark, columns or self.columns
+        with self._drafts.change(kind, label) as draft:
+            if rows is not None:
+                self._save(rows, draft, buckets)
+            if kind == WHOLE:
+                if not self._partition and not folders.usage(spark, draft).size:
+                    _write_empty_file(spark, draft, columns)
+                definition = json.dumps({"columns": columns, "buckets": buckets})
+                folders.write_file(spark, f"{draft}/{_DEFINITION}", definition.encode())
+            if self._is_bucketed() and folders.usage(spark, self._path) != self._usage:
+                raise FileExistsError(f"another job has changed {self._path}")
+        self.columns, self.buckets = columns, buckets
+        self._note_usage()
+
+    def _save(self, rows: DataFrame, path: str, buckets: int | None) -> None:
+        if not buckets:
+            rows.write.parquet(path, partitionBy=self._partition and self._partition.name)
+            return
+        # Spark writes buckets only for a named table. Dropping an external one leaves its files.
+        name = f"gameshelf_draft_{uuid.uuid4().hex}"
+        writer = rows.write.bucketBy(buckets, *self._key).sortBy(*self._key)
+        writer.saveAsTable(name, format="parquet", path=path)
+        rows.sparkSession.sql(f"DROP TABLE {name}")
+
+
+def _write_empty_file(spark: SparkSession, folder: str, columns: Columns) -> None:
+    """Readers learn the columns from a file, and Spark writes none for buckets without rows."""
+    content = pa.BufferOutputStream()
+    pq.write_table(to_arrow_schema(empty_table(spark, columns).schema).empty_table(), content)
+    folders.write_file(spark, f"{folder}/part-empty_00000.parquet", content.getvalue().to_pybytes())

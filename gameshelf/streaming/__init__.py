@@ -1,9 +1,9 @@
 """Jobs that follow the input tables as files land in them.
 
 No row is ever too late, so none of these jobs has a watermark. What they must remember is kept
-in tables in ``out_dir``, beside a checkpoint for each job. Each table takes the change of a batch
-only once, so a job can be stopped at any moment and started again with the same ``out_dir``.
-All six can share one ``out_dir``.
+in Spark's state store or in Parquet tables in ``out_dir``, beside a checkpoint for each job.
+Repeating a batch changes no table, so a job can be stopped at any moment and started again with
+the same ``out_dir``. All six can share one.
 
 By default a job works through what has landed, stops, and returns its table. With ``every``,
 such as ``"1 minute"``, it keeps running.

@@ -3,15 +3,25 @@
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gameshelf.functions.times import micros, utc_date
-from gameshelf.sources.store import StoredTable
+from gameshelf.scratch import passing_stages
+from gameshelf.session import overriding
+from gameshelf.sources.store import ParquetTable, Partition
 from gameshelf.sources.tables import stream_table
 
 FILES_PER_BATCH = 10_000
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def run_stream(
     name: str,
@@ -23,11 +33,17 @@ def run_stream(
 ) -> None:
     """Call ``process`` with each batch and a label that is the same if the batch is repeated.
 
-    The job's ``name`` keeps its checkpoint and its labels apart from those of other jobs.
+    The job's ``name`` keeps its checkpoint and its labels apart from those of other jobs. What a
+    batch stages is released after it.
     """
+
+    def process_batch(batch: DataFrame, number: int) -> None:
+        with passing_stages(stream.sparkSession):
+            process(batch, f"{name}_{number}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
-        stream.writeStream.foreachBatch(lambda batch, number: process(batch, f"{name}_{number}"))
+        stream.writeStream.foreachBatch(process_batch)
         .outputMode(mode)
         .option("checkpointLocation", f"{out_dir}/checkpoints/{name}")
         .trigger(**trigger)
@@ -39,6 +55,17 @@ def run_stream(
         query.stop()
 
 
+def keep_current(
+    name: str, aggregate: DataFrame, table: ParquetTable, out_dir: str, every: str | None = None
+) -> None:
+    """Upsert the groups that each batch changes in a running aggregate.
+
+    The running values lie in RocksDB, where their size isn't limited by memory.
+    """
+    with overriding(aggregate.sparkSession, _STATE_ON_DISK):
+        run_stream(name, aggregate, lambda rows, _: table.upsert(rows), out_dir, every, "update")
+
+
 def stream_responses(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
     """Page and detail responses as one stream, told apart by ``stage``."""
     pages, details = (
@@ -50,13 +77,13 @@ def stream_responses(spark: SparkSession, data_dir: str, files_per_batch: int) -
     return pages.unionByName(details, allowMissingColumns=True)
 
 
-def day_of(time: str) -> Column:
-    """The part of a stored table that is filed by UTC day."""
-    return F.unix_date(utc_date(time))
+def day_of(time: str) -> Partition:
+    """Files a table by UTC day, counted from 1970."""
+    return Partition("day", F.unix_date(utc_date(time)))
 
 
 def look_back(
-    table: StoredTable,
+    table: ParquetTable,
     column: str,
     rows: DataFrame,
     time: str,
@@ -70,11 +97,11 @@ def look_back(
     costs the minutes around it, not the months in between.
     """
     instant = F.unix_micros(time)
-    per_day = rows.groupBy(day_of(time)).agg(F.min(instant), F.max(instant)).collect()
+    per_day = rows.groupBy(day_of(time).value).agg(F.min(instant), F.max(instant)).collect()
     spans = [(first - micros(before), last + micros(after)) for _, first, last in per_day]
     day = micros(timedelta(days=1))
     days = {number for first, last in spans for number in range(first // day, last // day + 1)}
-    return table.read(days).where(_in_any(column, spans))
+    return table.read().where(F.col("day").isin(*days)).where(_in_any(column, spans)).drop("day")
 
 
 def _in_any(column: str, spans: list[tuple[int, int]]) -> str:

@@ -12,12 +12,12 @@ from gameshelf.operators.joins import join_next, with_key_in
 from gameshelf.operators.lookups import successes
 from gameshelf.schemas import RECORD, RESPONSE_ORDER
 from gameshelf.scratch import output_folder, stage
-from gameshelf.session import overriding
-from gameshelf.sources.store import StoredTable
+from gameshelf.sources.store import ParquetTable
 from gameshelf.sources.tables import stream_table
 from gameshelf.streaming.batches import (
     FILES_PER_BATCH,
     day_of,
+    keep_current,
     look_back,
     run_stream,
     stream_responses,
@@ -51,14 +51,6 @@ LATEST = {"request_id": "BIGINT", "response_id": "BIGINT", "fetched_at": "TIMEST
     field: RECORD[field] for field in LATEST_FIELDS
 }
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def stream_enrich_listings(
     spark: SparkSession,
@@ -73,23 +65,22 @@ def stream_enrich_listings(
     lookup of its game lands that may be its first.
     """
     out_dir = output_folder(spark, out_dir)
-    # With the time in the key, a filter on it reaches the files before changes are merged.
-    key = [*_ENTRY_KEY, "listed_at"]
-    entries = StoredTable(spark, f"{out_dir}/entries", ENRICHED, key, day_of("listed_at"))
-    answers = StoredTable(spark, f"{out_dir}/answers", ANSWERS, part=day_of("fetched_at"))
+    entries = ParquetTable(spark, f"{out_dir}/entries", ENRICHED, _ENTRY_KEY, day_of("listed_at"))
+    answers = ParquetTable(spark, f"{out_dir}/answers", ANSWERS, partition=day_of("fetched_at"))
+    entries.create()
+    answers.create()
 
     def process(batch: DataFrame, label: str) -> None:
-        new_answers = answers.append(_answers(batch.where("stage = 'detail'")), label)
-        open_entries = _entries(batch.where("stage = 'page'"))
-        if entries.exists():
-            timely = look_back(entries, "listed_at", new_answers, "fetched_at", before=LOOKUP_DELAY)
-            touched = with_key_in(timely, new_answers, *_LOOKUP_KEY)
-            open_entries = open_entries.unionByName(touched.select(*open_entries.columns))
-        entries.upsert(_match(stage(open_entries.distinct()), answers), label)
+        new_answers = stage(_answers(batch.where("stage = 'detail'")).select(*ANSWERS))
+        answers.append(new_answers, label)
+        listed = _entries(batch.where("stage = 'page'"))
+        timely = look_back(entries, "listed_at", new_answers, "fetched_at", before=LOOKUP_DELAY)
+        touched = with_key_in(timely, new_answers, *_LOOKUP_KEY).select(*listed.columns)
+        entries.upsert(_match(stage(listed.unionByName(touched).distinct()), answers))
 
     responses = stream_responses(spark, data_dir, files_per_batch)
     run_stream("enrich_listings", responses, process, out_dir, every)
-    return entries.read().drop("listed_at")
+    return entries.read().drop("listed_at", "day")
 
 
 def _entries(pages: DataFrame) -> DataFrame:
@@ -109,7 +100,7 @@ def _answers(details: DataFrame) -> DataFrame:
     )
 
 
-def _match(entries: DataFrame, answers: StoredTable) -> DataFrame:
+def _match(entries: DataFrame, answers: ParquetTable) -> DataFrame:
     timely = look_back(answers, "fetched_at", entries, "listed_at", after=LOOKUP_DELAY)
     matched = join_next(
         entries,
@@ -134,11 +125,10 @@ def stream_latest_details(
 ) -> DataFrame:
     """Keep in ``latest`` every game's name and scores from its newest successful lookup.
 
-    The stream's state is one small row per game, so a batch never has to read the table. The
-    state lies in RocksDB, where its size isn't limited by memory.
+    The stream's state is one small row per game, so a late response is judged without the table.
     """
     out_dir = output_folder(spark, out_dir)
-    latest = StoredTable(spark, f"{out_dir}/latest", LATEST, ["request_id"])
+    latest = ParquetTable(spark, f"{out_dir}/latest", LATEST, ["request_id"]).create()
     version = F.struct(*RESPONSE_ORDER, *typed_fields("detail", LATEST_FIELDS))
     newest = (
         successes(stream_table(spark, data_dir, "detail_responses", files_per_batch), LATEST_FIELDS)
@@ -147,9 +137,5 @@ def stream_latest_details(
         .agg(F.max("version").alias("newest"))
         .select("request_id", "newest.*")
     )
-    # No label: a repeated batch must be computed again, or the stream's state would miss it.
-    with overriding(spark, _STATE_ON_DISK):
-        run_stream(
-            "latest_details", newest, lambda rows, _: latest.upsert(rows), out_dir, every, "update"
-        )
+    keep_current("latest_details", newest, latest, out_dir, every)
     return latest.read()

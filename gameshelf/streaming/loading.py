@@ -8,9 +8,9 @@ from gameshelf.operators import snapshot_files
 from gameshelf.operators.flattening import flatten
 from gameshelf.operators.picking import keep_first
 from gameshelf.schemas import GAMES, RECORD, RECORD_ORDER, SNAPSHOT_FILES, SNAPSHOT_RECORDS
-from gameshelf.scratch import output_folder, stage
-from gameshelf.sources.catalog import SOURCE_COLUMNS, open_catalog, read_games
-from gameshelf.sources.store import StoredTable
+from gameshelf.scratch import output_folder, stage, stage_measuring
+from gameshelf.sources.catalog import SOURCE_COLUMNS, open_catalog, read_for_join, read_games
+from gameshelf.sources.store import ParquetTable
 from gameshelf.sources.tables import in_few_files, stream_table
 from gameshelf.streaming.batches import FILES_PER_BATCH, run_stream
 
@@ -38,28 +38,33 @@ def stream_load_catalog(
 
     "First" goes by when a record was saved, not by when it arrives: an earlier record that comes
     late takes the place of the one loaded. Games that the catalog started with never change.
-    Records without an id go to ``without_id``.
+    Records without an id go to ``without_id``. Only a batch with such a late record rewrites the
+    table; others add files to it, and a small one opens just the buckets of its ids.
     """
     out_dir = output_folder(spark, out_dir)
     catalog = open_catalog(spark, out_dir, read_games(spark, data_dir))
-    without_id = StoredTable(spark, f"{out_dir}/without_id", SNAPSHOT_RECORDS)
+    without_id = ParquetTable(spark, f"{out_dir}/without_id", SNAPSHOT_RECORDS).create()
 
     def process(batch: DataFrame, label: str) -> None:
         without_id.append(in_few_files(batch.where(F.isnull("id"))), label)
-        rows = flatten(_earlier_than_stored(batch, catalog.read()), *RECORD_ORDER)
-        catalog.upsert(rows.withColumnsRenamed(SOURCE_COLUMNS), label)
+        winners = flatten(_earlier_than_stored(batch, catalog), *RECORD_ORDER, "source")
+        rows, figures = stage_measuring(
+            winners.withColumnsRenamed(SOURCE_COLUMNS), all=F.count("*"), late=F.count("source")
+        )
+        if figures["late"]:
+            catalog.upsert(rows)
+        elif figures["all"]:
+            catalog.append(rows, count=figures["all"])
 
     records = stream_table(spark, data_dir, "snapshot_records", files_per_batch)
     run_stream("load_catalog", records, process, out_dir, every)
     return catalog.read().select(*GAMES)
 
 
-def _earlier_than_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
+def _earlier_than_stored(batch: DataFrame, catalog: ParquetTable) -> DataFrame:
     source = F.struct(*(F.col(column).alias(name) for name, column in SOURCE_COLUMNS.items()))
     firsts = stage(keep_first(batch.where(F.isnotnull("id")), ["id"], RECORD_ORDER))
-    # The planner knows the size of a staged batch. If its ids are few they go to the catalog's
-    # files, which are then only scanned for these four columns and not shuffled.
-    rivals = stored.select("id", source.alias("source")).join(firsts, "id", "left_semi")
+    rivals = read_for_join(catalog, firsts).select("id", source.alias("source")).hint("merge")
     # A row that came from no record has a source of nulls, which is earlier than any record.
     wins = F.isnull("source") | (F.struct(*RECORD_ORDER) < F.col("source"))
     return firsts.join(rivals, "id", "left").where(wins)
@@ -74,9 +79,9 @@ def stream_snapshot_files(
 ) -> DataFrame:
     """Add sound files to ``records`` and the others to ``quarantine``, and count both per day."""
     out_dir = output_folder(spark, out_dir)
-    records = StoredTable(spark, f"{out_dir}/records", FILE_RECORDS)
-    quarantine = StoredTable(spark, f"{out_dir}/quarantine", QUARANTINE)
-    intake = StoredTable(spark, f"{out_dir}/intake", INTAKE)
+    records = ParquetTable(spark, f"{out_dir}/records", FILE_RECORDS).create()
+    quarantine = ParquetTable(spark, f"{out_dir}/quarantine", QUARANTINE).create()
+    intake = ParquetTable(spark, f"{out_dir}/intake", INTAKE).create()
 
     def process(batch: DataFrame, label: str) -> None:
         inspected = snapshot_files.read_files(batch)

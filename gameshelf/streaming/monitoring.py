@@ -6,18 +6,11 @@ from pyspark.sql import functions as F
 from gameshelf.operators import monitoring
 from gameshelf.operators.joins import with_key_in
 from gameshelf.operators.listing import STATUS_IS_OK
-from gameshelf.scratch import output_folder
-from gameshelf.sources.store import StoredTable
-from gameshelf.sources.tables import in_few_files, stream_table
-from gameshelf.streaming.batches import (
-    FILES_PER_BATCH,
-    day_of,
-    look_back,
-    run_stream,
-    stream_responses,
-)
+from gameshelf.scratch import output_folder, stage_measuring
+from gameshelf.sources.store import ParquetTable, Partition
+from gameshelf.sources.tables import stream_table
+from gameshelf.streaming.batches import FILES_PER_BATCH, keep_current, run_stream, stream_responses
 
-COUNTED = {"stage": "STRING", "response_id": "BIGINT", "fetched_at": "TIMESTAMP", "status": "INT"}
 HOURLY = (
     {"stage": "STRING", "hour_start": "TIMESTAMP"}
     | dict.fromkeys(monitoring.HOURLY_COUNTS, "BIGINT")
@@ -51,23 +44,17 @@ def stream_fetch_health(
 ) -> DataFrame:
     """Keep in ``hourly`` the volume, throttling and errors of each stage and UTC hour.
 
-    ``counted`` remembers the responses seen. A copy has the time of its original, so a batch
-    only looks back at the times of its own rows, however long ago they were.
+    The stream's state holds the running counts. It also holds the id of every response, since a
+    copy may come any time later.
     """
     out_dir = output_folder(spark, out_dir)
-    counted = StoredTable(spark, f"{out_dir}/counted", COUNTED, part=day_of("fetched_at"))
-    hourly = StoredTable(spark, f"{out_dir}/hourly", HOURLY, monitoring.HOUR_KEY)
-
-    def process(batch: DataFrame, label: str) -> None:
-        unseen = batch.distinct()
-        if counted.exists():
-            seen = look_back(counted, "fetched_at", batch, "fetched_at")
-            unseen = unseen.join(seen, ["stage", "response_id"], "left_anti")
-        gained = monitoring.count_by_hour(counted.append(unseen, label))
-        hourly.upsert(monitoring.add_counts(hourly.read(), gained), label)
-
-    responses = stream_responses(spark, data_dir, files_per_batch).select(*COUNTED)
-    run_stream("fetch_health", responses, process, out_dir, every)
+    hourly = ParquetTable(spark, f"{out_dir}/hourly", HOURLY, monitoring.HOUR_KEY).create()
+    responses = (
+        stream_responses(spark, data_dir, files_per_batch)
+        .select("stage", "response_id", "fetched_at", "status")
+        .dropDuplicates(["stage", "response_id"])
+    )
+    keep_current("fetch_health", monitoring.count_by_hour(responses), hourly, out_dir, every)
     return hourly.read()
 
 
@@ -84,15 +71,16 @@ def stream_failure_bursts(
     the runs that it brings failures for, from the table ``failures``.
     """
     out_dir = output_folder(spark, out_dir)
-    folder = F.expr(f"pmod(run_id div {RUNS_PER_FOLDER}, {RUN_FOLDERS})")
-    failures = StoredTable(spark, f"{out_dir}/failures", FAILURES, part=folder)
-    bursts = StoredTable(spark, f"{out_dir}/bursts", BURSTS, ["run_id"])
+    folder = Partition("folder", F.expr(f"pmod(run_id div {RUNS_PER_FOLDER}, {RUN_FOLDERS})"))
+    failures = ParquetTable(spark, f"{out_dir}/failures", FAILURES, partition=folder).create()
+    bursts = ParquetTable(spark, f"{out_dir}/bursts", BURSTS, ["run_id"]).create()
 
     def process(batch: DataFrame, label: str) -> None:
-        new_failures = failures.append(in_few_files(batch), label)
-        hit = {number for (number,) in new_failures.select(folder).distinct().collect()}
-        of_hit_runs = with_key_in(failures.read(hit), new_failures, "run_id")
-        bursts.upsert(monitoring.failure_bursts(of_hit_runs), label)
+        new_failures, figures = stage_measuring(batch, folders=F.collect_set(folder.value))
+        failures.append(new_failures, label)
+        nearby = failures.read().where(F.col(folder.name).isin(figures["folders"]))
+        of_hit_runs = with_key_in(nearby.select(*FAILURES), new_failures, "run_id")
+        bursts.upsert(monitoring.failure_bursts(of_hit_runs))
 
     responses = stream_table(spark, data_dir, "detail_responses", files_per_batch)
     failed = responses.where(f"NOT {STATUS_IS_OK}").select(*FAILURES)

@@ -1,5 +1,7 @@
-"""The stored table, and the scratch space."""
+"""The tables that jobs keep, and the scratch space."""
 
+import re
+from itertools import count
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -7,95 +9,203 @@ import pytest
 from pyspark.sql import functions as F
 
 from gameshelf import scratch
+from gameshelf.operators.loading import first_of_new_ids
+from gameshelf.session import overriding
 from gameshelf.sources import folders, store
-from gameshelf.sources.store import StoredTable
-from tests.helpers import rows_of
+from gameshelf.sources.catalog import read_for_join
+from gameshelf.sources.store import ParquetTable, Partition
+from tests.helpers import data_files, final_plan, rows_of, table_in
 
 COLUMNS = {"id": "BIGINT", "name": "STRING"}
 
 
+@pytest.fixture
+def out_dir(tmp_path):
+    return str(tmp_path / "it's 100% a table")
+
+
 @pytest.fixture
 def open_table(spark, out_dir):
-    return lambda: StoredTable(spark, out_dir, COLUMNS, ["id"])
+    def opened(seed=None, **layout):
+        return ParquetTable(spark, out_dir, COLUMNS, ["id"], **layout).create(seed)
+
+    return opened
 
 
 @pytest.fixture
 def frame(spark):
-    return lambda *rows: spark.createDataFrame(rows, "id BIGINT, name STRING")
+    def of(*rows):
+        values = ", ".join(f"({key}L, '{name}')" for key, name in rows)
+        return spark.sql(f"SELECT * FROM VALUES {values} AS rows(id, name)")
+
+    return of
+
+
+@pytest.fixture
+def plainly(out_dir):
+    """The rows that a reader without Spark and without this library finds."""
+    return lambda: table_in(out_dir, *COLUMNS)
+
+
+def test_a_table_keeps_its_rows_when_the_session_has_forgotten_it(spark, open_table, frame):
+    open_table(frame((1, "a")))
+    for table in spark.sql("SHOW TABLES LIKE 'gameshelf_*'").collect():
+        spark.sql(f"DROP TABLE {table.tableName}")
+    assert rows_of(open_table(frame((2, "b"))).read()) == [(1, "a")]
+
 
+def test_an_empty_table_can_be_read_by_anyone(spark, open_table, frame, out_dir, plainly):
+    assert not ParquetTable(spark, out_dir, COLUMNS).exists()
+    assert rows_of(open_table().read()) == plainly() == []
+    assert rows_of(open_table(frame((1, "a"))).read()) == []
+    assert spark.read.parquet(out_dir).dtypes == [("id", "bigint"), ("name", "string")]
 
-def test_create_leaves_an_existing_table_alone(open_table, frame):
-    assert not open_table().exists()
-    assert rows_of(open_table().create().read()) == []
-    assert rows_of(open_table().create(frame((1, "a"))).read()) == []
 
+def test_files_of_another_program_are_taken_over(open_table, frame, out_dir, plainly):
+    frame((1, "a"), (2, "b")).write.parquet(out_dir)
+    theirs = {file.name for file in data_files(out_dir)}
+    open_table(frame((9, "unused"))).upsert(frame((2, "c")))
+    assert plainly() == [(1, "a"), (2, "c")]
+    assert {file.name for file in data_files(f"{out_dir}.work")} == theirs
 
-def test_changes_apply_in_order(open_table, frame):
-    table = open_table().create(frame((1, "a"), (2, "b")))
-    at_first = table.read()
+
+def test_the_folder_holds_exactly_the_current_rows(spark, open_table, frame, out_dir, plainly):
+    table = open_table(frame((1, "a"), (2, "b")))
     table.upsert(frame((2, "c"), (3, "d"), (3, "e")))
     table.append(frame((4, "f")))
-    table.upsert(frame((3, None)))
-    assert rows_of(open_table().read()) == [(1, "a"), (2, "c"), (3, None), (4, "f")]
-    assert rows_of(at_first) == [(1, "a"), (2, "b")]
+    assert plainly() == [(1, "a"), (2, "c"), (3, "d"), (3, "e"), (4, "f")]
+    table.upsert(frame((3, "")).drop("name"))
+    table.remove(frame((1, "")))
+    current = [(2, "c"), (3, None), (4, "f")]
+    assert plainly() == rows_of(table.read()) == rows_of(spark.read.parquet(out_dir)) == current
+    table.remove(frame(*current))
+    assert plainly() == rows_of(spark.read.parquet(out_dir)) == []
+
+
+def test_a_job_deletes_only_the_superseded_files_that_it_wrote(open_table, frame, out_dir):
+    open_table(frame((1, "a")))
+    earlier = {file.name for file in data_files(out_dir)}
+    table = open_table()
+    table.upsert(frame((1, "b")))
+    Path(out_dir, "_notes.txt").write_text("mine")
+    table._note_usage()
+    table.upsert(frame((1, "c")))
+    assert {file.name for file in data_files(f"{out_dir}.work")} == earlier
+    assert [file.read_text() for file in Path(f"{out_dir}.work").rglob("*.txt")] == ["mine"]
 
 
-def test_a_labelled_change_is_made_once_even_after_compaction(open_table, frame):
+def test_a_labelled_change_is_made_once_even_after_compaction(open_table, frame, out_dir, plainly):
     open_table().append(frame((1, "a")), "batch_0")
     open_table().compact()
-    assert rows_of(open_table().append(frame((1, "again")), "batch_0")) == [(1, "a")]
-    assert rows_of(open_table().read()) == [(1, "a")]
+    open_table().append(frame((1, "again")), "batch_0")
+    assert plainly() == [(1, "a")] and len(data_files(out_dir)) == 1
 
 
-def test_a_failed_change_leaves_the_earlier_table(open_table, frame):
-    table = open_table().create(frame((1, "a")))
+def test_a_failed_change_leaves_the_earlier_table(open_table, frame, plainly):
+    table = open_table(frame((1, "a")))
     with pytest.raises(Exception, match="made-up failure"):
-        table.upsert(frame((1, "b")).withColumn("name", F.raise_error("made-up failure")), "x")
-    assert rows_of(open_table().read()) == [(1, "a")]
-    open_table().upsert(frame((1, "b")), "x")
-    assert rows_of(open_table().read()) == [(1, "b")]
+        table.append(frame((2, "b")).withColumn("name", F.raise_error("made-up failure")), "x", 1)
+    assert plainly() == [(1, "a")]
+    open_table().append(frame((2, "b")), "x")
+    assert plainly() == [(1, "a"), (2, "b")]
 
 
-def test_files_of_an_unfinished_change_are_not_read(open_table, frame, out_dir):
-    open_table().create(frame((1, "a")))
-    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    frame((2, "b")).write.options(**unmarked).parquet(f"{out_dir}/0000000002-append")
+def test_files_of_an_unfinished_change_are_not_read(open_table, frame, out_dir, plainly):
+    open_table(frame((1, "a")))
+    frame((2, "b")).write.parquet(f"{out_dir}.work/drafts/stopped/files")
     open_table().append(frame((3, "c")))
-    assert rows_of(open_table().read()) == [(1, "a"), (3, "c")]
+    assert plainly() == [(1, "a"), (3, "c")]
 
 
-def test_small_changes_are_merged_without_rewriting_the_rest(spark, open_table, frame, monkeypatch):
-    monkeypatch.setattr(store, "MAX_LIVE_CHANGES", 3)
-    many = spark.range(-2, 20_000).selectExpr("id", "md5(string(id)) AS name")
-    first_files = set(open_table().create(many).read().inputFiles())
-    open_table().remove(frame((-1, None)))
-    for number in range(4):
-        open_table().upsert(frame((-2, str(number)), (-3 - number, "new")))
-    rows = open_table().read()
-    assert rows_of(rows.where("id < 0")) == [*((n, "new") for n in range(-6, -2)), (-2, "3")]
-    assert first_files < set(rows.inputFiles())
-    assert len({Path(file).parent for file in rows.inputFiles()}) <= 3
+def _stopped_at_move(number, change, killed):
+    """Make a change until this move fails. A job that is ``killed`` makes no later one either."""
+    move, moves = folders.move, count(1)
 
+    def move_or_stop(*args):
+        if (nth := next(moves)) == number or (killed and nth > number):
+            raise InterruptedError("made-up stop")
+        move(*args)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(folders, "move", move_or_stop)
+        change()
 
-def test_a_long_history_is_neither_listed_nor_read(spark, open_table, monkeypatch):
-    table = open_table()
-    for number in range(200):
-        table.append(spark.range(number, number + 1, numPartitions=1), f"batch_{number}")
-    locate = Mock(wraps=folders._locate)
-    monkeypatch.setattr(folders, "_locate", locate)
-    table = open_table()
-    assert locate.call_count < 20
-    assert rows_of(table.append(spark.range(9), "batch_3"), "id") == [(3,)]
-    assert rows_of(table.read(), "id") == [(number,) for number in range(200)]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) <= store.MAX_LIVE_CHANGES
 
+@pytest.mark.parametrize("number", [1, 2, 3])
+def test_a_stop_amid_an_append_is_made_good(open_table, frame, plainly, number):
+    table, rows = open_table(), [(1, "a"), (2, "b")]
+    _stopped_at_move(number, lambda: table.append(frame(*rows), "x", 2), killed=True)
+    assert len(plainly()) == number - 1
+    assert open_table().has("x") and plainly() == rows
 
-def test_a_second_writer_is_refused(open_table, frame):
+
+@pytest.mark.parametrize(("number", "killed"), [(1, True), (2, False), (2, True)])
+def test_a_stop_amid_a_rewrite_is_made_good(spark, open_table, frame, out_dir, number, killed):
+    table = open_table(frame((1, "a"), (2, "b")))
+    _stopped_at_move(number, lambda: table.remove(frame((1, "a"))), killed)
+    if (number, killed) == (2, True):
+        assert rows_of(ParquetTable(spark, out_dir, COLUMNS, ["id"]).read()) == [(2, "b")]
+    else:
+        assert table_in(out_dir, "id") == [(1,), (2,)]
+    open_table(frame((9, "unused")))
+    assert table_in(out_dir, "id") == [(2,)]
+
+
+def test_a_second_writer_is_refused(open_table, frame, plainly):
     one, other = open_table(), open_table()
     one.append(frame((1, "a")))
     with pytest.raises(FileExistsError):
         other.append(frame((2, "b")))
-    assert rows_of(open_table().read()) == [(1, "a")]
+    assert plainly() == [(1, "a")]
+
+
+def _is_read_in_place(plan):
+    """Whether the stored rows reach a merge join with no exchange in between."""
+    above_scan = re.split(r"FileScan parquet spark_catalog", plan)[0].splitlines()[:-1]
+    while re.search(r"Sort \[|Filter|Project|ColumnarToRow", above_scan[-1]):
+        nearest = above_scan.pop()
+    return "Sort [" in nearest and "SortMergeJoin" in plan and "Bucketed: true" in plan
+
+
+def test_stored_rows_are_joined_where_they_lie(spark, open_table, frame):
+    table = open_table(spark.range(100))
+    table.append(frame((100, "a")))
+    records = spark.range(1_000).selectExpr("id AS pos", "if(id % 3 = 0, 5, id % 103) AS id")
+    # The session's number of partitions must not prevail over that of the buckets.
+    with overriding(spark, {"spark.sql.shuffle.partitions": "23"}):
+        new = first_of_new_ids(records, table.read(), ["pos"])
+        plan = final_plan(new)
+        assert _is_read_in_place(final_plan(table._without(table.read(), frame((5, "")))))
+    assert _is_read_in_place(plan) and plan.index("LeftAnti") < plan.index("WindowGroupLimit")
+    assert rows_of(new, "id", "pos") == [(101, 101), (102, 205)]
+
+
+def test_a_few_ids_open_only_their_buckets(spark, open_table, frame, out_dir):
+    table = open_table(spark.range(100))
+    assert read_for_join(table, spark.range(50)).count() == 100
+    for file in data_files(out_dir):
+        if (7,) not in table_in(file, "id"):
+            file.write_text("spoilt for the test, so that opening it would fail")
+    assert rows_of(read_for_join(table, frame((7, "")))) == [(7, None)]
+
+
+def test_a_table_that_outgrows_its_buckets_gets_more(spark, open_table, plainly, monkeypatch):
+    table = open_table(spark.range(10))
+    monkeypatch.setattr(store, "BUCKET_BYTES", 1_000)
+    table.append(spark.range(10, 80))
+    assert open_table().buckets == 64
+    assert rows_of(open_table().read().where("id IN (3, 70)")) == [(3, None), (70, None)]
+    assert len(plainly()) == 80
+
+
+def test_only_the_partitions_that_a_change_touches_are_rewritten(open_table, frame, out_dir):
+    tens = Partition("tens", F.expr("id div 10"))
+    table = open_table(frame((1, "a"), (2, "b"), (11, "c")), partition=tens)
+    untouched = data_files(f"{out_dir}/tens=1")
+    table.upsert(frame((2, "d"), (25, "e")))
+    wanted = [(1, "a", 0), (2, "d", 0), (11, "c", 1), (25, "e", 2)]
+    assert rows_of(table.read()) == table_in(out_dir, *COLUMNS, "tens") == wanted
+    assert data_files(f"{out_dir}/tens=1") == untouched
 
 
 def test_a_cluster_must_name_a_shared_scratch_folder():
@@ -117,3 +227,10 @@ def test_a_workspace_takes_only_its_own_tables_with_it(spark, frame):
         lasting, figures = scratch.stage_measuring(passing, rows=F.count("*"))
     assert not folders.exists(spark, workspace)
     assert (rows_of(lasting), figures) == ([(1, "a")], {"rows": 1})
+
+
+def test_passing_stages_are_released(spark, frame):
+    with scratch.passing_stages(spark):
+        passing = scratch.stage(frame((1, "a"))).inputFiles()
+    lasting = scratch.stage(frame((1, "a"))).inputFiles()
+    assert [folders.exists(spark, files[0]) for files in (passing, lasting)] == [False, True]

@@ -2,16 +2,17 @@
 
 import random
 from datetime import timedelta
+from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from gameshelf.jobs import JOBS
-from gameshelf.sources.store import StoredTable
+from gameshelf.sources.store import ParquetTable
 from gameshelf.streaming.batches import day_of, look_back
 from gameshelf.streaming.monitoring import stream_failure_bursts
 from tests import awkward
-from tests.helpers import add_file, assert_as_stated, at, detail, rows_of, write_tables
+from tests.helpers import add_file, assert_as_stated, at, data_files, detail, rows_of, write_tables
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 ARRIVING = ["page_responses", "detail_responses", "snapshot_files", "snapshot_records"]
@@ -19,16 +20,19 @@ ARRIVING = ["page_responses", "detail_responses", "snapshot_files", "snapshot_re
 
 def _stop_after_write(job, number):
     """Run ``job`` until it has made this many writes, before its stream has noted the last."""
-    write, writes = StoredTable._write, []
+    writes = count(1)
 
-    def write_and_stop(*args):
-        writes.append(write(*args))
-        if len(writes) == number:
-            raise InterruptedError("made-up stop")
-        return writes[-1]
+    def stopping(write):
+        def write_and_stop(*args, **kwargs):
+            write(*args, **kwargs)
+            if next(writes) == number:
+                raise InterruptedError("made-up stop")
+
+        return write_and_stop
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(StoredTable, "_write", write_and_stop)
+        for name in ("append", "upsert"):
+            patch.setattr(ParquetTable, name, stopping(getattr(ParquetTable, name)))
         with pytest.raises(StreamingQueryException, match="made-up stop"):
             job()
 
@@ -80,8 +84,11 @@ def test_a_very_late_row_opens_only_the_days_that_it_touches(spark, out_dir):
         return spark.createDataFrame([(at(second),) for second in seconds], "time TIMESTAMP")
 
     day = 86_400
-    table = StoredTable(spark, out_dir, {"time": "TIMESTAMP"}, part=day_of("time"))
+    table = ParquetTable(spark, out_dir, {"time": "TIMESTAMP"}, partition=day_of("time")).create()
     table.append(times(*(number * day + second for number in range(30) for second in (-5, 0, 600))))
+    for number, file in enumerate(data_files(out_dir)):
+        if number not in (1, 2, 28, 29):
+            file.write_text("spoilt for the test, so that opening it would fail")
     near = look_back(table, "time", times(day, 28 * day), "time", after=timedelta(minutes=10))
     assert rows_of(near) == [(at(s),) for s in (day, day + 600, 28 * day, 28 * day + 600)]
-    assert len(near.inputFiles()) == 4 and len(table.read().inputFiles()) == 31
+    assert len(data_files(out_dir)) == 31
