@@ -1,15 +1,19 @@
 """JSON snapshots: the ones that harvests write, and array files that come from elsewhere."""
 
-from urllib.parse import unquote
+from collections.abc import Iterator
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gameshelf.functions.json_text import UNLIMITED_TEXT, add_members, to_object
 from gameshelf.operators.ordering import with_row_number
 from gameshelf.schemas import SNAPSHOT_FILES, Columns, ddl
+from gameshelf.scratch import stage
+from gameshelf.shipping import ship_package
 from gameshelf.sources import folders
+from gameshelf.sources.task_files import locate, resolve
 
 
 def write_snapshot(rows: DataFrame, path: str, position: Columns) -> None:
@@ -34,28 +38,56 @@ def read_snapshot(spark: SparkSession, path: str, position: Columns) -> DataFram
 
 
 def read_array_files(spark: SparkSession, folder: str, expected: DataFrame | None) -> DataFrame:
-    """The files in ``folder`` as a table of snapshot files, with their ``size_bytes``.
+    """Files as a table of snapshot files, with their ``size_bytes``. Tasks open them one by one.
 
-    ``expected`` gives each file's ``location``, its name in the folder, and all other columns but
-    the content. Size and content are null for a file that isn't there. Without such a list, all
-    ``.json`` files are read, numbered by name and dated by their last change. Like any Spark
-    reader, this one doesn't see names that begin with "_" or ".".
+    ``expected`` gives all columns but the content, and each file's ``location``: a path below
+    ``folder``, an absolute path or a full address. Size and content are null only where there is no
+    such file; one that can't be read fails the job. Without such a list, all ``.json`` files in
+    the folder itself are read, numbered by name and dated by their last change.
     """
-    pattern = "*.json" if expected is None else "*"
-    stored = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    # The reader passes over files of zero bytes, but the listing that it has made names them.
-    names = [unquote(address.rpartition("/")[2]) for address in stored.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"location": pa.array(names, pa.string())}))
-    contents = stored.selectExpr(
-        "substring_index(path, '/', -1) location", "modificationTime saved_at", "length", "content"
-    )
+    ship_package(spark)
+    folder = folders.qualified(spark, folder)
     if expected is None:
-        expected = with_row_number(listed, "file_id", ["location"])
-        expected = expected.withColumn("file_name", F.col("location"))
-    else:
-        contents = contents.drop("saved_at")
-    found = expected.join(listed.withColumn("is_there", F.lit(True)), "location", "left")
-    files = found.join(contents, "location", "left")
-    content = F.expr("if(is_there, nvl(string(content), ''), NULL)")
-    size = F.expr("if(is_there, nvl(length, 0), NULL) AS size_bytes")
-    return files.withColumn("content", content).select(*SNAPSHOT_FILES, size)
+        expected = _json_files(spark, folder)
+
+    def open_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, location in enumerate(batch["location"].to_pylist()):
+                content = _content(resolve(folder, location)) if location else None
+                yield batch.slice(row, 1).append_column("content", pa.array([content], pa.binary()))
+
+    # The list is tiny beside the files, so Spark must not size the tasks by it.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    named = expected.select("file_id", "file_name", "saved_at", "location")
+    files = named.repartition(tasks, "location").mapInArrow(
+        open_each, f"{named.schema.toDDL()}, content BINARY"
+    )
+    sized = files.selectExpr("*", "bigint(length(content)) AS size_bytes")
+    as_text = sized.withColumn("content", F.col("content").cast("string"))
+    return as_text.select(*SNAPSHOT_FILES, "size_bytes")
+
+
+def _content(address: str) -> bytes | None:
+    storage, path = locate(address)
+    if not storage.get_file_info(path).is_file:
+        return None
+    with storage.open_input_file(path) as stream:
+        return stream.read()
+
+
+def _json_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A task asks for the listing, so that the names go to a table and not to the driver."""
+    if not folders.exists(spark, folder):
+        raise FileNotFoundError(f"there is no folder {folder}")
+
+    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, path = locate(folder)
+        listing = storage.get_file_info(FileSelector(path))
+        files = [file for file in listing if file.is_file and file.base_name.endswith(".json")]
+        names = pa.array([file.base_name for file in files], pa.string())
+        changes = pa.array([file.mtime for file in files], pa.timestamp("us", "UTC"))
+        yield from pa.table({"location": names, "saved_at": changes}).to_batches(100_000)
+
+    listed = spark.range(0, 1, 1, 1).mapInArrow(list_files, "location STRING, saved_at TIMESTAMP")
+    numbered = with_row_number(stage(listed), "file_id", ["location"])
+    return numbered.withColumn("file_name", F.col("location"))

@@ -13,14 +13,21 @@ from hypothesis import strategies as st
 from gameshelf.operators.loading import records_to_insert
 from gameshelf.plans.harvesting.harvest import harvest_narrow
 from gameshelf.plans.loading.batches import BatchLoader, load_records
-from gameshelf.plans.loading.load import load_catalog, load_harvest, load_snapshot_folder
+from gameshelf.plans.loading.load import (
+    load_catalog,
+    load_folder,
+    load_harvest,
+    load_snapshot_folder,
+)
 from gameshelf.plans.loading.upkeep import backfill_descriptions, refresh_catalog
 from gameshelf.schemas import GAMES, RECORD_ORDER
 from gameshelf.sources.catalog import open_catalog
+from gameshelf.sources.snapshots import read_array_files
 from gameshelf.sources.tables import read_table
 from tests.helpers import (
     add_file,
     assert_same_rows,
+    at,
     detail,
     final_plan,
     game,
@@ -50,7 +57,7 @@ def _insert_in_turn(stored, incoming):
 def _inserted(spark, stored, ids):
     records = spark.createDataFrame(list(enumerate(ids)), "pos INT, id BIGINT")
     table = spark.createDataFrame([(key,) for key in stored], "id BIGINT")
-    return rows_of(records_to_insert(records, table, ["pos"]), "id", "pos")
+    return rows_of(records_to_insert(records, table, ["pos"]).records, "id", "pos")
 
 
 @settings(max_examples=8, deadline=None, database=None)
@@ -74,13 +81,13 @@ def test_keys_carry_over_between_many_slices(spark):
 def test_a_record_that_is_there_twice_gets_in_once(spark):
     rows = [(0, 7, "twice"), (0, 7, "twice"), (1, 8, "one"), (1, 9, "other"), (2, None, "keyless")]
     records = spark.createDataFrame(rows, "pos INT, id BIGINT, name STRING")
-    added = records_to_insert(records, spark.range(2), ["pos"])
+    added = records_to_insert(records, spark.range(2), ["pos"]).records
     assert rows_of(added, "id", "name") == [(7, "twice"), (8, "one"), (9, "other"), (10, "keyless")]
 
 
 def test_whole_records_are_read_once_and_only_winners_are_shuffled(spark, sample_dir):
     records, games = (read_table(spark, sample_dir, name) for name in ("snapshot_records", "games"))
-    plan = final_plan(records_to_insert(records, games, RECORD_ORDER))
+    plan = final_plan(records_to_insert(records, games, RECORD_ORDER).records)
     assert len(re.findall(r"FileScan parquet \[[^\]]*description", plan)) == 1
     assert "Exchange hashpartitioning" not in plan[plan.index("BroadcastHashJoin [_record") :]
 
@@ -145,6 +152,38 @@ def test_every_expected_file_is_accounted_for(spark, tmp_path, out_dir):
     assert rows_of(open_catalog(spark, out_dir).read(), "id") == [(4,), (5,)]
 
 
+def _expected(spark, locations):
+    rows = [(number, "name", at(0), location) for number, location in enumerate(locations)]
+    return spark.createDataFrame(
+        rows, "file_id BIGINT, file_name STRING, saved_at TIMESTAMP, location STRING"
+    )
+
+
+def test_only_a_file_that_is_absent_is_missing(spark, tmp_path):
+    below = ["day1/y.json", "_x.json", ".hidden", "a%20b [1]*?.json", "12:30.json", "plain.gz"]
+    there = [*below, "../up.json", f"{tmp_path}/absolute.json"]
+    (tmp_path / "in" / "day1").mkdir(parents=True)
+    for location in there:
+        (tmp_path / "in" / location).write_text(location)
+    absent = ["y.json", "day1", "day2/y.json", "_x.json/deeper", "", None]
+    expected = _expected(spark, [*there, f"file://{there[-1]}", *absent])
+    files = rows_of(read_array_files(spark, f"{tmp_path}/in", expected), "file_id", "content")
+    assert [content for _, content in files] == [*there, there[-1], *(None for _ in absent)]
+
+
+def test_all_files_of_an_absent_folder_are_missing(spark, tmp_path, out_dir):
+    account = load_folder(spark, f"{tmp_path}/absent", _expected(spark, ["a.json"]), out_dir)
+    assert rows_of(account, "size_bytes", "verdict") == [(None, "missing")]
+    with pytest.raises(FileNotFoundError):
+        load_snapshot_folder(spark, f"{tmp_path}/absent", out_dir)
+
+
+def test_an_id_of_zero_may_have_any_exponent(spark, tmp_path, out_dir):
+    files = [snapshot_file(1, '[{"id": 0e99, "metacritic": -0.0E+38, "playtime": "0e9999999999"}]')]
+    catalog = load_catalog(spark, write_tables(tmp_path, snapshot_files=files), out_dir)
+    assert rows_of(catalog, "id", "metacritic", "playtime") == [(0, 0, 0)]
+
+
 def test_a_saved_harvest_is_loaded_once_and_without_the_responses(spark, tmp_path, out_dir):
     runs = [run(1, started=5), run(2, started=0)]
     fetched = write_tables(
