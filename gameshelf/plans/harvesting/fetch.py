@@ -1,12 +1,14 @@
 """Request listing pages and details in parallel, and land every raw response.
 
 The responses land in ``out_dir`` as ``page_responses`` and ``detail_responses``. Starting a job
-again with the same folder requests only what is still missing. Stored addresses never hold the
-access key: the live service's client adds it as it sends each request.
+again with the same folder first lands what a stopped one has left in ``journal``, and then requests
+only what is still missing. Stored addresses never hold the access key: the live service's client
+adds it as it sends each request.
 """
 
 import logging
 import os
+from collections.abc import Iterator
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +20,10 @@ from gameshelf.operators.listing import LAST_PAGE
 from gameshelf.operators.lookups import latest_responses, read_details
 from gameshelf.schemas import DETAIL_RESPONSES, HARVEST_RUNS, PAGE_RESPONSES, ddl
 from gameshelf.scratch import checkpoint, output_folder, stage
-from gameshelf.sources import folders
+from gameshelf.sources import folders, journal
 from gameshelf.sources.http_client import HttpClient
 from gameshelf.sources.landing import ResponseLog
-from gameshelf.sources.service import LiveService, RecordedPages, RecordedService, Service
+from gameshelf.sources.service import ANSWER, LiveService, RecordedPages, RecordedService, Service
 from gameshelf.sources.tables import read_table, table_path
 
 ACCESS_KEY_VARIABLE = "GAMESHELF_ACCESS_KEY"
@@ -106,7 +108,8 @@ def harvest_live_service(
 
     Every attempt is landed, retries too. With ``max_requests`` the job stops after that many, and
     the next start goes on from there. A run whose next page hasn't been asked for, for want of a
-    key or of quota, has the ``outcome`` 'not_requested'.
+    key or of quota, has the ``outcome`` 'not_requested'. Neither a lost task nor a stop of the job
+    costs an answer that has arrived, and a wait that the service asks for holds for the next start.
     """
     runs = read_table(spark, data_dir, "harvest_runs")
     out_dir = output_folder(spark, out_dir)
@@ -115,7 +118,8 @@ def harvest_live_service(
     if client is None:
         log.warning("%s is not set, so no request is sent", ACCESS_KEY_VARIABLE)
     else:
-        service = LiveService(client, requests_per_second, connections, max_requests)
+        pause_dir = f"{out_dir}/journal/pauses"
+        service = LiveService(client, requests_per_second, connections, max_requests, pause_dir)
         land_details(land_pages(runs, service, out_dir, last_page), service, out_dir)
     return _progress(runs, out_dir, last_page)
 
@@ -128,7 +132,9 @@ def land_pages(
     Where a run stops is known only afterwards, so pages are requested in waves of doubling
     width. A run gets about twice the requests it needs at most, in a handful of waves.
     """
-    pages = _page_log(runs.sparkSession, out_dir)
+    pages, journal_dir = _page_log(runs.sparkSession, out_dir), f"{out_dir}/journal/pages"
+    for answered in _not_landed(runs.sparkSession, journal_dir, pages, PAGE_KEY):
+        pages.land(listing.judge_pages(answered))
 
     def walk(some_runs: DataFrame) -> DataFrame:
         return listing.take_until_stop(some_runs, pages.read(), last_page)
@@ -144,7 +150,7 @@ def land_pages(
         wanted = wave.withColumn("page", F.explode(F.sequence("first_page", "wave_end")))
         wanted = wanted.withColumn("url", page_url("base_url", "page", "page_size"))
         requests = _still_needed(wanted, pages.read(), PAGE_KEY, "verdict = 'good'")
-        for answered in service.answer(requests):
+        for answered in service.answer(requests, journal_dir):
             pages.land(listing.judge_pages(answered))
         with_pages_left = wave.where(F.col("wave_end") < last_page)
         if with_pages_left.isEmpty():
@@ -155,15 +161,31 @@ def land_pages(
 
 def land_details(walked: DataFrame, service: Service, out_dir: str) -> DataFrame:
     """Request the details that the walked pages still lack; return every lookup's answer."""
-    details = _detail_log(walked.sparkSession, out_dir)
+    details, journal_dir = _detail_log(walked.sparkSession, out_dir), f"{out_dir}/journal/details"
+
+    def land(answered: DataFrame) -> None:
+        details.land(read_details(answered, []).withColumn("succeeded", F.isnull("failure")))
+
+    for answered in _not_landed(walked.sparkSession, journal_dir, details, DETAIL_KEY):
+        land(answered)
     lookups = checkpoint(_lookups(walked))
     requests = _still_needed(lookups, details.read(), DETAIL_KEY, "succeeded")
-    for answered in service.answer(requests):
-        details.land(read_details(answered, []).withColumn("succeeded", F.isnull("failure")))
+    for answered in service.answer(requests, journal_dir):
+        land(answered)
     latest = latest_responses(details.read())
     return lookups.join(latest.drop("url"), DETAIL_KEY)
 
 
+def _not_landed(
+    spark: SparkSession, journal_dir: str, responses: ResponseLog, key: list[str]
+) -> Iterator[DataFrame]:
+    """The attempts that a stopped job has journalled but not landed, told apart by their time."""
+    kinds = LANDED_PAGES | LANDED_DETAILS
+    columns = {name: kinds[name] for name in (*key, "url")} | ANSWER
+    for attempts in journal.left_over(spark, journal_dir, columns):
+        yield attempts.join(responses.read(), [*key, "fetched_at"], "left_anti")
+
+
 def _still_needed(wanted: DataFrame, landed: DataFrame, key: list[str], success: str) -> DataFrame:
     """The requests that have no landed success.
 

@@ -2,19 +2,25 @@
 
 import http.client
 import time
-import urllib.error
-import urllib.parse
-import urllib.request
+from base64 import b64encode
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from email.utils import mktime_tz, parsedate_tz
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
+from urllib.parse import SplitResult, quote_plus, unquote, urljoin, urlsplit, urlunsplit
+from urllib.request import getproxies, proxy_bypass
+
+from gameshelf import __version__
 
 KEY_PARAMETER = "key"
 HIDDEN_KEY = "REDACTED"
+HEADERS = {"User-Agent": f"gameshelf/{__version__}", "Accept": "application/json"}
 
+TOO_MANY_REQUESTS = 429
 # Statuses that say "not now" rather than "no".
-RETRY_STATUSES = frozenset({408, 429, 500, 502, 503, 504})
+RETRY_STATUSES = frozenset({408, TOO_MANY_REQUESTS, 500, 502, 503, 504})
+REDIRECT_STATUSES = frozenset({301, 302, 303, 307, 308})
+MAX_REDIRECTS = 10
 
 
 class Reply(NamedTuple):
@@ -28,17 +34,67 @@ class Reply(NamedTuple):
 Transport = Callable[[str, float], Reply]
 
 
-def http_get(url: str, timeout: float) -> Reply:
-    """One GET request. Raises if no complete answer arrives."""
-    if urllib.parse.urlsplit(url).scheme not in ("http", "https"):
+def is_final(status: int | None) -> bool:
+    """Whether trying again would be pointless."""
+    return status is not None and status not in RETRY_STATUSES
+
+
+class KeptAlive:
+    """A transport that keeps one connection open, and so saves the handshakes of each request."""
+
+    def __init__(self) -> None:
+        self._origin: tuple[str, str] | None = None
+        self._connection: http.client.HTTPConnection | None = None
+
+    def __reduce__(self):
+        """A copy that is sent to a task opens a connection of its own."""
+        return KeptAlive, ()
+
+    def __call__(self, url: str, timeout: float) -> Reply:
+        """One GET request, with its redirects. Raises if no complete answer arrives."""
+        for _ in range(MAX_REDIRECTS + 1):
+            response, body = self._get(urlsplit(url), timeout)
+            if response.status not in REDIRECT_STATUSES or "Location" not in response.headers:
+                break
+            url = urljoin(url, response.headers["Location"])
+        wait = _seconds(response.headers.get("Retry-After", "").strip())
+        return Reply(response.status, body.decode("utf-8", errors="replace"), wait)
+
+    def close(self) -> None:
+        if self._connection:
+            self._connection.close()
+
+    def _get(self, address: SplitResult, timeout: float) -> tuple[http.client.HTTPResponse, bytes]:
+        if self._origin != address[:2]:
+            self.close()
+            self._connection, self._origin = _connection_to(address, timeout), address[:2]
+        was_open = self._connection.sock is not None
+        try:
+            self._connection.request("GET", urlunsplit(("", "", *address[2:4], "")), None, HEADERS)
+            response = self._connection.getresponse()
+            was_open = False
+            return response, response.read()
+        except Exception as failure:
+            self.close()
+            if was_open and isinstance(failure, ConnectionError):
+                # The service had hung up on the idle connection, so the request never reached it.
+                return self._get(address, timeout)
+            raise
+
+
+def _connection_to(address: SplitResult, timeout: float) -> http.client.HTTPConnection:
+    """A connection that opens when first used, through the environment's proxy if it names one."""
+    kinds = {"http": http.client.HTTPConnection, "https": http.client.HTTPSConnection}
+    if address.scheme not in kinds:
         raise ValueError("not an HTTP address")
-    try:
-        response = urllib.request.urlopen(url, timeout=timeout)
-    except urllib.error.HTTPError as refusal:
-        response = refusal
-    with response:
-        body = response.read().decode("utf-8", errors="replace")
-        return Reply(response.status, body, _seconds(response.headers.get("Retry-After", "")))
+    proxy = getproxies().get(address.scheme)
+    if not proxy or proxy_bypass(address.netloc):
+        return kinds[address.scheme](address.netloc, timeout=timeout)
+    login, _, host = urlsplit(proxy if "//" in proxy else f"//{proxy}").netloc.rpartition("@")
+    headers = {"Proxy-Authorization": f"Basic {b64encode(unquote(login).encode()).decode()}"}
+    connection = kinds[address.scheme](host, timeout=timeout)
+    connection.set_tunnel(address.netloc, headers=headers if login else None)
+    return connection
 
 
 def _seconds(retry_after: str) -> float:
@@ -49,12 +105,33 @@ def _seconds(retry_after: str) -> float:
     return max(mktime_tz(until) - time.time(), 0.0) if until else 0.0
 
 
+class Pause(Protocol):
+    """The time, in seconds since the epoch, before which the service wants no request."""
+
+    def until(self) -> float: ...
+
+    def extend(self, until: float) -> None: ...
+
+
+class OwnPause:
+    """A pause for one client alone, which has always sat out the one before."""
+
+    _until = 0.0
+
+    def until(self) -> float:
+        return self._until
+
+    def extend(self, until: float) -> None:
+        self._until = until
+
+
 @dataclass
 class HttpClient:
     """Sends the access key, keeps ``interval`` seconds between requests, and retries.
 
-    The pause before a retry starts at ``backoff`` seconds and doubles up to ``max_backoff``.
-    A wait that the service asks for is kept in full, also before a request for something else.
+    The wait before a retry starts at ``backoff`` seconds and doubles up to ``max_backoff``. A wait
+    that the service asks for is kept in full, before any request and by all who share the
+    ``pause``. A 429 that names no wait asks for the backoff.
     """
 
     access_key: str = field(repr=False)
@@ -63,45 +140,66 @@ class HttpClient:
     backoff: float = 1.0
     max_backoff: float = 120.0
     interval: float = 0.0
-    transport: Transport = http_get
+    transport: Transport = field(default_factory=KeptAlive)
+    pause: Pause = field(default_factory=OwnPause)
     sleep: Callable[[float], None] = time.sleep
-    _free_at: float = field(default=float("-inf"), init=False, repr=False)
+    _next_turn: float = field(default=float("-inf"), init=False, repr=False)
+    _paused_until: float = field(default=0.0, init=False, repr=False)
 
     def __post_init__(self) -> None:
         if not self.access_key:
             raise ValueError("the access key is empty")
+        if self.attempts < 1:
+            raise ValueError("a request needs at least one attempt")
 
-    def tries(self, url: str) -> Iterator[Reply]:
-        """The reply to each attempt at ``url``, which is only sent when that reply is taken.
+    def tries(
+        self, url: str, made: int = 0, before_sending: Callable[[], None] = lambda: None
+    ) -> Iterator[Reply]:
+        """The reply to each attempt at ``url`` after those already ``made``.
 
-        A request that gets no answer has a reply too.
+        An attempt is only sent when its reply is taken. One that gets no answer has a reply too.
         """
-        key = urllib.parse.quote_plus(self.access_key)
+        key = quote_plus(self.access_key)
         signed = f"{url}{'&' if '?' in url else '?'}{KEY_PARAMETER}={key}"
-        pause = 0.0
-        for attempt in range(self.attempts):
-            self.wait_until_free(pause)
+        for attempt in range(made, self.attempts):
+            self._wait(self._backoff_before(attempt))
+            before_sending()
             reply = self._send(signed)
+            if reply.retry_after or reply.status == TOO_MANY_REQUESTS:
+                wait = reply.retry_after or self._backoff_before(attempt + 1)
+                self.pause.extend(time.time() + wait)
             if reply.body:
                 # Services echo the key, for instance in the link to the next page.
                 body = reply.body.replace(key, HIDDEN_KEY).replace(self.access_key, HIDDEN_KEY)
                 reply = reply._replace(body=body)
             yield reply
-            if reply.status is not None and reply.status not in RETRY_STATUSES:
+            if is_final(reply.status):
                 return
-            pause = min(self.backoff * 2**attempt, self.max_backoff)
 
-    def wait_until_free(self, at_least: float = 0.0) -> None:
-        """Pause until the next request may be sent."""
-        wait = max(self._free_at - time.monotonic(), at_least)
-        if wait > 0:
+    def close(self) -> None:
+        """Hang up, and sit out the last interval, which the next client wouldn't know of."""
+        if isinstance(self.transport, KeptAlive):
+            self.transport.close()
+        if (wait := self._next_turn - time.monotonic()) > 0:
+            self.sleep(wait)
+
+    def _backoff_before(self, attempt: int) -> float:
+        return min(self.backoff * 2 ** (attempt - 1), self.max_backoff) if attempt else 0.0
+
+    def _wait(self, backoff: float) -> None:
+        """Others may lengthen the pause meanwhile, so it is looked up again after each sleep."""
+        wait = max(self._next_turn - time.monotonic(), backoff)
+        while True:
+            if (until := self.pause.until()) != self._paused_until:
+                wait, self._paused_until = max(wait, until - time.time()), until
+            if wait <= 0:
+                return
             self.sleep(wait)
+            wait = 0.0
 
     def _send(self, url: str) -> Reply:
-        next_turn = time.monotonic() + self.interval
+        self._next_turn = time.monotonic() + self.interval
         try:
-            reply = self.transport(url, self.timeout)
+            return self.transport(url, self.timeout)
         except (OSError, ValueError, http.client.HTTPException):
-            reply = Reply(None, None)
-        self._free_at = max(next_turn, time.monotonic() + reply.retry_after)
-        return reply
+            return Reply(None, None)

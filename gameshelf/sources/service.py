@@ -1,25 +1,32 @@
 """Where answers to requests come from: the live catalog service, or a recording of it."""
 
 import math
-from collections.abc import Iterator, Sequence
+import time
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass, replace
-from itertools import islice
+from functools import partial
+from itertools import groupby, islice
 from typing import Protocol
 
-import pandas as pd
-from pyspark import cloudpickle
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
 from gameshelf.operators.listing import LAST_PAGE
-from gameshelf.operators.ordering import with_row_number
+from gameshelf.operators.ordering import Ordered
 from gameshelf.operators.picking import keep_last
-from gameshelf.schemas import RESPONSE_ORDER
-from gameshelf.scratch import output_folder, stage
-from gameshelf.sources import http_client
+from gameshelf.schemas import RESPONSE_ORDER, ddl
+from gameshelf.scratch import output_folder, stage, stage_measuring
+from gameshelf.shipping import ship_package
+from gameshelf.sources import folders
+from gameshelf.sources.http_client import HttpClient, is_final
+from gameshelf.sources.journal import Journal, SharedPause, in_batches
 
-# Tasks carry the client's code with them, so executors needn't have this package installed.
-cloudpickle.register_pickle_by_value(http_client)
+ANSWER = {"status": "INT", "body": "STRING", "fetched_at": "TIMESTAMP"}
 
 
 class Service(Protocol):
@@ -28,11 +35,12 @@ class Service(Protocol):
     pages_ahead: int
     """How many pages of a run to request at first, before it is known where the run stops."""
 
-    def answer(self, requests: DataFrame) -> Iterator[DataFrame]:
+    def answer(self, requests: DataFrame, journal_dir: str) -> Iterator[DataFrame]:
         """``requests``, which have a ``url``, with ``status``, ``body`` and ``fetched_at``.
 
         There is a row for every attempt, with null status and body where no answer came. The
-        rows come in portions, each of which is to be landed before the next is taken.
+        rows come in portions, each of which is to be landed before the next is taken. Answers that
+        couldn't be had again are kept below ``journal_dir`` until then.
         """
 
 
@@ -44,7 +52,7 @@ class RecordedService:
     key: Sequence[str]
     pages_ahead: int = LAST_PAGE
 
-    def answer(self, requests: DataFrame) -> Iterator[DataFrame]:
+    def answer(self, requests: DataFrame, journal_dir: str) -> Iterator[DataFrame]:
         """Replay the recording, as a join."""
         latest = keep_last(self.responses, self.key, RESPONSE_ORDER)
         answers = latest.select(*self.key, "status", "body")
@@ -58,78 +66,127 @@ class RecordedPages(RecordedService):
 
     key: Sequence[str] = ("run_id", "page")
 
-    def answer(self, requests: DataFrame) -> Iterator[DataFrame]:
+    def answer(self, requests: DataFrame, journal_dir: str) -> Iterator[DataFrame]:
         """Replay all pages in one wave. Where they end is known without reading a body."""
         unrecorded = requests.join(self.responses.select(*self.key), list(self.key), "left_anti")
         ends = unrecorded.groupBy("run_id").agg(F.min("page").alias("end"))
         made = requests.join(ends, "run_id", "left").where("end IS NULL OR page <= end")
-        return super().answer(made.drop("end"))
+        return super().answer(made.drop("end"), journal_dir)
 
 
 @dataclass
 class LiveService:
     """Sends requests from ``connections`` tasks, which share ``requests_per_second``.
 
-    A portion takes about ``portion_seconds``, which is all the work that a stop can lose.
+    Answers are handed on about every ``portion_seconds``. Until then each connection keeps them in
+    a journal, from which a task that is lost and run again goes on. A wait that the service asks of
+    one connection holds up all, through the folder ``pause_dir``.
 
     Every attempt is charged to the quota ``requests_left``, which goes to requests in the order of
-    their columns. The others get no row at all, and so remain to be made by a later job. Only a
-    task that is lost and run again can send more than the quota.
+    their columns. The others get no row at all, and so remain to be made by a later job.
     """
 
-    client: http_client.HttpClient
+    client: HttpClient
     requests_per_second: float = 5.0
     connections: int = 8
     requests_left: int | None = None
+    pause_dir: str | None = None
     pages_ahead: int = 1
     portion_seconds: float = 600.0
 
-    def answer(self, requests: DataFrame) -> Iterator[DataFrame]:
+    def answer(self, requests: DataFrame, journal_dir: str) -> Iterator[DataFrame]:
         """Ask the service. Requests are filed by portion once, so each portion reads its own."""
         if self.requests_left == 0:
             return
-        requests, spark = stage(requests), requests.sparkSession
-        count = min(requests.count(), self.requests_left or math.inf)
+        spark = requests.sparkSession
+        requests, figures = stage_measuring(requests, total=F.count("*"))
+        count = min(figures["total"], self.requests_left or math.inf)
         if not count:
             return
+        self.pause_dir = folders.qualified(spark, output_folder(spark, self.pause_dir))
         size = math.ceil(self.requests_per_second * self.portion_seconds)
         queue = output_folder(spark)
-        numbered = with_row_number(requests, "turn", requests.columns).where(F.col("turn") <= count)
-        places = {"portion": f"(turn - 1) div {size}", "turn": f"(turn - 1) % {size}"}
-        filed = numbered.withColumns({name: F.expr(place) for name, place in places.items()})
-        filed.write.partitionBy("portion").parquet(queue)
-        for portion in range(math.ceil(count / size)):
+        numbered = _in_turn(requests, requests.columns, figures["total"]).where(f"turn < {count}")
+        places = {"portion": F.expr(f"turn div {size}"), "turn": F.col("turn") % size}
+        numbered.withColumns(places).write.partitionBy("portion").parquet(queue)
+        for portion, start in enumerate(range(0, count, size)):
             waiting = spark.read.schema(numbered.schema).parquet(f"{queue}/portion={portion}")
-            answered = stage(self._ask(waiting).drop("turn"))
-            if self.requests_left is not None:
-                self.requests_left -= answered.count()
-            yield answered
+            yield from self._work_off(waiting, min(size, count - start), journal_dir)
             if self.requests_left == 0:
                 return
 
-    def _ask(self, requests: DataFrame) -> DataFrame:
-        """Deal both the requests and the quota to the connections in turn."""
-        client = replace(self.client, interval=self.connections / self.requests_per_second)
-        connections, quota = self.connections, self.requests_left
-
-        def send(own: pd.DataFrame) -> pd.DataFrame:
-            own = own.sort_values("turn").drop(columns="connection")
-            allowance = quota and len(range(own["turn"].iloc[0], quota, connections))
-            attempts = (
-                (row, reply.status, reply.body, pd.Timestamp.now("UTC"))
-                for row, url in enumerate(own["url"])
-                for reply in client.tries(url)
+    def _work_off(self, waiting: DataFrame, count: int, journal_dir: str) -> Iterator[DataFrame]:
+        """Retries can use up one connection's share of the quota. Its requests are dealt again."""
+        spark = waiting.sparkSession
+        while True:
+            journal = folders.OwnFolder(spark, folders.qualified(spark, journal_dir))
+            answered, figures = stage_measuring(
+                self._ask(waiting, journal.path), sent=F.count("*"), asked=F.count_if("is_first")
             )
-            rows, statuses, bodies, instants = map(list, zip(*islice(attempts, allowance)))
-            # The next portion has new clients, which wouldn't know of a wait that is still due.
-            client.wait_until_free()
-            statuses = pd.array(statuses, "Int32")
-            return own.iloc[rows].assign(status=statuses, body=bodies, fetched_at=instants)
-
-        schema = f"{requests.schema.toDDL()}, status INT, body STRING, fetched_at TIMESTAMP"
-        dealt = requests.withColumn("connection", F.expr(f"int(turn % {connections})"))
-        return (
-            dealt.repartitionById(connections, "connection")
-            .groupBy("connection")
-            .applyInPandas(send, schema)
-        )
+            if self.requests_left is not None:
+                self.requests_left -= figures["sent"]
+            yield answered.drop("turn", "is_first")
+            journal.delete()
+            count -= figures["asked"]
+            if not count or self.requests_left == 0:
+                return
+            unasked = waiting.join(answered, "turn", "left_anti").drop("turn")
+            waiting = stage(_in_turn(unasked, unasked.columns, count))
+
+    def _ask(self, requests: DataFrame, portion: str) -> DataFrame:
+        """Deal both the requests and the quota to the connections in turn."""
+        ship_package(requests.sparkSession)
+        paced = replace(self.client, interval=self.connections / self.requests_per_second)
+        connections, quota, pause_dir = self.connections, self.requests_left, self.pause_dir
+        schema = DataType.fromDDL(f"{requests.schema.toDDL()}, {ddl(ANSWER)}, is_first BOOLEAN")
+        arrow_schema = to_arrow_schema(schema)
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in batch.to_pylist())
+            for connection, own in groupby(rows, lambda row: row["turn"] % connections):
+                allowance = None if quota is None else len(range(connection, quota, connections))
+                with closing(replace(paced, pause=SharedPause(pause_dir, connection))) as client:
+                    attempts = converse(client, Journal(portion, connection), own, allowance)
+                    yield from in_batches(attempts, arrow_schema)
+
+        dealt = requests.repartitionById(connections, F.expr(f"int(turn % {connections})"))
+        return dealt.sortWithinPartitions("turn").mapInArrow(send, schema)
+
+
+def converse(
+    client: HttpClient, journal: Journal, requests: Iterable[dict], allowance: int | None
+) -> Iterator[dict]:
+    """All attempts of one connection: those in its journal, then new ones up to the allowance.
+
+    A journalled answer is never asked for again. An attempt that was under way when its task was
+    lost counts as one without an answer, and the request gets a further try in its place.
+    """
+    statuses, spent = defaultdict(list), 0
+    for entry in journal.entries():
+        statuses[entry["turn"]] += [entry["status"]] if "status" in entry else []
+        spent += 1
+        yield entry
+
+    def entry_for(request: dict) -> dict:
+        now = time.time_ns() // 1000
+        return request | {"fetched_at": now, "is_first": request["turn"] not in statuses}
+
+    def note_sent(request: dict) -> None:
+        journal.note_sent(entry_for(request))
+
+    for request in requests:
+        earlier = statuses.get(request["turn"], [])
+        if any(map(is_final, earlier)):
+            continue
+        replies = client.tries(request["url"], len(earlier), partial(note_sent, request))
+        for reply in islice(replies, None if allowance is None else allowance - spent):
+            entry = entry_for(request) | {"status": reply.status, "body": reply.body}
+            journal.note_answered(entry)
+            statuses[request["turn"]].append(reply.status)
+            spent += 1
+            yield entry
+
+
+def _in_turn(requests: DataFrame, order: Sequence[str], total: int) -> DataFrame:
+    numbered = Ordered.by(requests, order, total=total).row_number("turn").rows
+    return numbered.withColumn("turn", F.col("turn") - 1)

@@ -5,16 +5,15 @@ from email.utils import formatdate
 from io import BytesIO
 from pathlib import Path
 from time import time
-from urllib.error import HTTPError
+from unittest.mock import Mock
 from urllib.parse import parse_qs, urlsplit
-from urllib.response import addinfourl
 
 import pytest
 
 from gameshelf.plans.harvesting import fetch
 from gameshelf.plans.harvesting.details import retry_outcomes
 from gameshelf.plans.harvesting.harvest import harvest_wide
-from gameshelf.sources.http_client import HttpClient, Reply, http_get
+from gameshelf.sources.http_client import HttpClient, KeptAlive, Reply
 from gameshelf.sources.landing import ResponseLog
 from gameshelf.sources.service import LiveService
 from tests.helpers import SECTION, add_file, detail, listing, page, rows_of, run, write_tables
@@ -85,18 +84,64 @@ def test_requests_keep_their_distance():
     assert script.pauses == [pytest.approx(600, abs=30)]
 
 
-def test_statuses_bodies_and_waits_are_read_from_http_responses(monkeypatch):
-    def open_url(url, timeout):
-        if url.endswith("busy"):
-            raise HTTPError(url, 429, "", {"Retry-After": "7"}, BytesIO(b"later"))
-        if url.endswith("closed"):
-            raise HTTPError(url, 503, "", {"Retry-After": formatdate(time() + 600)}, BytesIO())
-        return addinfourl(BytesIO("é".encode()), {}, url, 200)
+class Wire:
+    """Stands in for the network. Its sockets play these responses back, and note what is sent."""
 
-    monkeypatch.setattr("urllib.request.urlopen", open_url)
-    assert http_get("https://x.example/", 1) == Reply(200, "é")
-    assert http_get("https://x.example/busy", 1) == Reply(429, "later", 7)
-    assert http_get("https://x.example/closed", 1).retry_after == pytest.approx(600, abs=5)
+    def __init__(self, monkeypatch, *responses):
+        self.responses, self.opened, self.sent = list(responses), [], []
+        monkeypatch.setattr("socket.create_connection", self._open)
+        monkeypatch.setattr("gameshelf.sources.http_client.getproxies", dict)
+
+    def _open(self, address, *_):
+        self.opened.append(address)
+        return Mock(sendall=self.sent.append, makefile=lambda _: BytesIO(self.responses.pop(0)))
+
+    def request_lines(self):
+        return [request.decode().partition(" HTTP/")[0] for request in self.sent]
+
+
+def response(status, body="", *headers):
+    lines = [f"HTTP/1.1 {status} -", f"Content-Length: {len(body.encode())}", *headers]
+    return "\r\n".join([*lines, "", body]).encode()
+
+
+def test_statuses_bodies_and_waits_are_read_over_one_connection(monkeypatch):
+    wire = Wire(
+        monkeypatch,
+        response(200, "é"),
+        response(429, "later", "Retry-After: 7"),
+        response(503, "", f"Retry-After: {formatdate(time() + 600)}"),
+    )
+    get = KeptAlive()
+    assert get("http://x.example/a?page=1", 1) == Reply(200, "é")
+    assert get("http://x.example/busy", 1) == Reply(429, "later", 7)
+    assert get("http://x.example", 1).retry_after == pytest.approx(600, abs=5)
+    assert wire.opened == [("x.example", 80)]
+    assert wire.request_lines() == ["GET /a?page=1", "GET /busy", "GET /"]
+
+
+def test_a_connection_that_was_hung_up_on_is_opened_again(monkeypatch):
+    cut_off = response(200, "whole")[:-2]
+    wire = Wire(monkeypatch, response(200, "1"), b"", response(200, "2"), cut_off, b"")
+    client = HttpClient(ACCESS_KEY, attempts=1)
+    bodies = [next(client.tries("http://x.example/")).body for _ in range(4)]
+    assert bodies == ["1", "2", None, None] and len(wire.opened) == 3
+
+
+def test_redirects_are_followed_without_passing_the_key_on(monkeypatch):
+    moves = (response(301, "", f"Location: {to}") for to in ("8", "http://y.example:81/9"))
+    wire = Wire(monkeypatch, *moves, response(200, "{}"))
+    assert next(HttpClient(ACCESS_KEY).tries("http://x.example/a/7")) == Reply(200, "{}")
+    assert wire.request_lines()[1:] == ["GET /a/8", "GET /9"]
+    assert wire.opened == [("x.example", 80), ("y.example", 81)]
+
+
+def test_the_proxy_of_the_environment_is_used(monkeypatch):
+    wire = Wire(monkeypatch, response(200), response(200, "{}"))
+    monkeypatch.setattr("gameshelf.sources.http_client.getproxies", lambda: {"http": "p.example:3"})
+    assert KeptAlive()("http://x.example/a", 1) == Reply(200, "{}")
+    assert wire.opened == [("p.example", 3)]
+    assert wire.request_lines() == ["CONNECT x.example:80", "GET /a"]
 
 
 def test_only_http_addresses_are_requested():
@@ -199,11 +244,11 @@ def test_lasting_failures_do_not_use_up_every_quota(spark, tmp_path, out_dir):
     assert rows_of(fetched, "request_id", "status") == [(1, 404), (2, 404)]
 
 
-def test_portions_cover_every_request_once(spark):
+def test_portions_cover_every_request_once(spark, out_dir):
     client = HttpClient(ACCESS_KEY, transport=lambda url, timeout: Reply(200, "{}"))
     service = LiveService(client, requests_per_second=1000, connections=2, portion_seconds=0.01)
     requests = spark.range(25).selectExpr(f"'{SECTION}' || id AS url")
-    portions = [rows_of(answered, "url") for answered in service.answer(requests)]
+    portions = [rows_of(answered, "url") for answered in service.answer(requests, out_dir)]
     assert len(portions) == 3
     assert sorted(url for portion in portions for url in portion) == rows_of(requests)
 
@@ -252,12 +297,13 @@ def test_a_portion_reads_neither_other_requests_nor_the_log(spark, out_dir, monk
     log = ResponseLog(spark, out_dir, {"response_id": "BIGINT", "url": "STRING"})
     ask, rows_in_files = service._ask, []
 
-    def watch(requests):
+    def watch(requests, portion):
         rows_in_files.append(spark.read.parquet(*requests.inputFiles()).count())
-        return ask(requests)
+        return ask(requests, portion)
 
     monkeypatch.setattr(service, "_ask", watch)
-    for answered in service.answer(spark.range(25).selectExpr(f"'{SECTION}' || id AS url")):
+    requests = spark.range(25).selectExpr(f"'{SECTION}' || id AS url")
+    for answered in service.answer(requests, f"{out_dir}.journal"):
         log.land(answered)
         monkeypatch.setattr(log, "read", None)
     assert rows_in_files == [10, 10, 5]
