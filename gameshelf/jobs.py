@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from gameshelf.plans.analysis import quality, summaries
 from gameshelf.plans.exporting import end_to_end, export
 from gameshelf.plans.harvesting import details, fetch, harvest, listings
-from gameshelf.plans.loading import batches, load, previews, records, snapshots, upkeep
+from gameshelf.plans.loading import batches, load, maintenance, previews, records, snapshots, upkeep
 from gameshelf.plans.recommending import feeds, models
 from gameshelf.streaming import enrichment, loading, monitoring
 
@@ -58,6 +58,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         upkeep.refresh_catalog,
         upkeep.backfill_descriptions,
         upkeep.retire_withdrawn_games,
+        maintenance.maintain_catalog,
+        upkeep.add_catalog_columns,
+        upkeep.compact_catalog,
         upkeep.catalog_link_tables,
         export.export_catalog,
         export.export_platform_catalog,

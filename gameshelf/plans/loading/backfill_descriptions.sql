@@ -1,14 +1,5 @@
--- uses: read_details as json_records, typed_records as nested_records, flat_records
--- uses: described_games
-WITH found AS (
-    SELECT request_id, response_id, description
-    FROM flat_records
-    WHERE json_type(doc, '$.description') = 'VARCHAR'
-        AND description NOT IN ('', 'No description available', 'Failed to retrieve description')
-    QUALIFY row_number() OVER (
-        PARTITION BY request_id ORDER BY fetched_at DESC, response_id DESC) = 1
-)
+-- uses: offered_descriptions, described_games
 SELECT id, g.description AS old_description, coalesce(f.description, g.description) AS description,
     response_id
-FROM described_games AS g LEFT JOIN found AS f ON request_id = id
+FROM described_games AS g LEFT JOIN offered_descriptions AS f ON request_id = id
 WHERE lacks_description

@@ -2,7 +2,8 @@
 
 Each ``.sql`` file lies beside the code that it describes and reads the input tables as views. A
 line ``-- uses: a, b as c`` names other files or tables that it reads, the second under the name
-``c``. The tests hold the jobs to these statements; no job runs them.
+``c``. A line ``-- nests: d`` names files that keep what they use to themselves. The tests hold the
+jobs to these statements; no job runs them.
 """
 
 import re
@@ -10,6 +11,7 @@ from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_NESTS = re.compile(r"^-- nests: (.+)$", re.MULTILINE)
 
 
 def names() -> set[str]:
@@ -26,7 +28,7 @@ def statement(name: str) -> str:
 def _parts(name: str) -> dict[str, str]:
     """The text of ``name``, after the texts of everything that it uses."""
     text = _texts()[name]
-    parts: dict[str, str] = {}
+    parts = {part: statement(part) for line in _NESTS.findall(text) for part in line.split(", ")}
     for use in (use for line in _USES.findall(text) for use in line.split(", ")):
         used, _, alias = use.partition(" as ")
         if used in _texts():
