@@ -7,23 +7,16 @@ fails validation. A pseudonym is a valid value of the same format, and stepping
 import math
 import re
 import string
+import unicodedata
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import cache
 from itertools import pairwise
 from typing import NamedTuple
 
 from gameshelf.llm.feistel import Cycle
 
-DIGITS = (string.digits,)
-HEX_DIGITS = (string.digits, "abcdef")
-# Digits, and the small letters of the Latin, Latin-1, Greek and Cyrillic alphabets.
-ALPHANUMERICS = (
-    string.digits,
-    string.ascii_lowercase,
-    "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ",
-    "αβγδεζηθικλμνξοπρστυφχψω",
-    "абвгдежзийклмнопрстуфхцчшщъыьэюя",
-)
 MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
@@ -31,7 +24,7 @@ MONTHS = (
 # The values that an octet of an IPv4 address can have, by its number of digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The most characters that are permuted as one number, whose cost grows with its length squared.
-_SECRET_BLOCK = 999
+_BLOCK = 999
 
 
 class Format(NamedTuple):
@@ -64,11 +57,44 @@ def _step_all(values: Sequence, choices: Sequence[Sequence], cycle: Cycle, tweak
     return stepped[::-1]
 
 
-def _respell(text: str, alphabets: Sequence[str], cycle: Cycle, tweak: str) -> str:
+def _digits(sign: str) -> str:
+    return string.digits if sign in string.digits else sign
+
+
+def _hex_digits(sign: str) -> str:
+    return next((signs for signs in (string.digits, "abcdef", "ABCDEF") if sign in signs), sign)
+
+
+@cache
+def _alphanumerics(sign: str) -> str:
+    """The letters, marks or numerals like this one among the 128 code points around it.
+
+    A capital has the alphabet of its small letter, so that case doesn't part equal values.
+    """
+
+    def kind(character: str) -> tuple[str, bool]:
+        other = character.swapcase()
+        has_twin = len(other) == 1 and other != character == other.swapcase()
+        return unicodedata.category(character), has_twin
+
+    if kind(sign)[0][0] not in "LMN":
+        return sign
+    if kind(sign) == ("Lu", True):
+        return _alphanumerics(sign.lower()).upper()
+    first = ord(sign) // 128 * 128
+    return "".join(c for c in map(chr, range(first, first + 128)) if kind(c) == kind(sign))
+
+
+def _respell(text: str, alphabet_of: Callable[[str], str], cycle: Cycle, tweak: str) -> str:
     """Permute the characters within their alphabets. Case and all other characters are kept."""
-    cased = [*alphabets, *(letters.upper() for letters in alphabets)]
-    choices = [next((letters for letters in cased if sign in letters), sign) for sign in text]
-    return "".join(_step_all(text, choices, cycle, tweak))
+    return "".join(_step_all(text, list(map(alphabet_of, text)), cycle, tweak))
+
+
+def _in_blocks(text: str, respell: Callable[[str, str], str], tweak: str) -> str:
+    """Permute a long text in blocks of even length, so that none is short enough to guess."""
+    count = math.ceil(len(text) / _BLOCK)
+    bounds = pairwise(len(text) * n // count for n in range(count + 1))
+    return "".join(respell(text[a:b], f"{tweak} {a}" if a else tweak) for a, b in bounds)
 
 
 def _with_groups(match: re.Match, **values: str) -> str:
@@ -82,21 +108,17 @@ def _with_groups(match: re.Match, **values: str) -> str:
 
 def _email(match: re.Match, cycle: Cycle) -> str:
     """The domain is permuted by itself, so that addresses of one organisation stay together."""
-    user = _respell(match["user"], ALPHANUMERICS, cycle, "user")
-    domain = _respell(match["domain"], ALPHANUMERICS, cycle, "domain")
-    return _with_groups(match, user=user, domain=domain)
+
+    def respell(block: str, tweak: str) -> str:
+        return _respell(block, _alphanumerics, cycle, tweak)
+
+    parts = {part: _in_blocks(match[part], respell, part) for part in ("user", "domain")}
+    return _with_groups(match, **parts)
 
 
 def _secret(match: re.Match, cycle: Cycle) -> str:
-    """A long value is permuted in blocks of even length, so that none is short enough to guess."""
-    value = match["value"]
-    count = math.ceil(len(value) / _SECRET_BLOCK)
-    bounds = pairwise(len(value) * n // count for n in range(count + 1))
-    blocks = (
-        _secret_block(value[start:end], cycle, f"secret {start}" if start else "secret")
-        for start, end in bounds
-    )
-    return _with_groups(match, value="".join(blocks))
+    value = _in_blocks(match["value"], lambda b, tweak: _secret_block(b, cycle, tweak), "secret")
+    return _with_groups(match, value=value)
 
 
 def _secret_block(block: str, cycle: Cycle, tweak: str) -> str:
@@ -104,8 +126,8 @@ def _secret_block(block: str, cycle: Cycle, tweak: str) -> str:
         return not text.strip(string.hexdigits + "-")
 
     if is_hex(block):
-        return _respell(block, HEX_DIGITS, cycle, tweak)
-    while is_hex(block := _respell(block, ALPHANUMERICS, cycle, tweak)):
+        return _respell(block, _hex_digits, cycle, tweak)
+    while is_hex(block := _respell(block, _alphanumerics, cycle, tweak)):
         pass
     return block
 
@@ -115,15 +137,15 @@ def _card(match: re.Match, cycle: Cycle) -> str | None:
     digits = re.sub(r"\D", "", match[0])
     if luhn_digit(digits[:-1]) != digits[-1] or (len(digits) != 16 and digits[0] not in "23456"):
         return None
-    text = match[0][0] + _respell(match[0][1:-1], DIGITS, cycle, f"card {digits[0]}")
+    text = match[0][0] + _respell(match[0][1:-1], _digits, cycle, f"card {digits[0]}")
     return text + luhn_digit(re.sub(r"\D", "", text))
 
 
 def _iban(match: re.Match, cycle: Cycle) -> str | None:
-    country = match["country"]
-    if iban_digits(country, match["account"]) != match["check"]:
+    country, digits = match["country"].upper(), sum(map(str.isdigit, match["account"]))
+    if digits < 8 or iban_digits(country, match["account"]) != match["check"]:
         return None
-    account = _respell(match["account"], ALPHANUMERICS, cycle, f"iban {country}")
+    account = _respell(match["account"], _alphanumerics, cycle, f"iban {country}")
     return _with_groups(match, check=iban_digits(country, account), account=account)
 
 
@@ -134,16 +156,14 @@ def _social_security_number(match: re.Match, cycle: Cycle) -> str | None:
 
     if not is_issued(text := match[0]):
         return None
-    while not is_issued(text := _respell(text, DIGITS, cycle, "ssn")):
+    while not is_issued(text := _respell(text, _digits, cycle, "ssn")):
         pass
     return text
 
 
-def _phone(match: re.Match, cycle: Cycle) -> str | None:
-    """Keeps a country code that is set apart, so a number is the same with and without it."""
-    if not 7 <= sum(map(str.isdigit, match["number"])) <= 15:
-        return None
-    return _with_groups(match, number=_respell(match["number"], DIGITS, cycle, "phone"))
+def _phone(match: re.Match, cycle: Cycle) -> str:
+    """Keeps the country code, so a number is the same with and without it."""
+    return _with_groups(match, number=_respell(match["number"], _digits, cycle, "phone"))
 
 
 def _ipv4(match: re.Match, cycle: Cycle) -> str | None:
@@ -154,8 +174,19 @@ def _ipv4(match: re.Match, cycle: Cycle) -> str | None:
     return ".".join(map(str, _step_all(octets, choices, cycle, "ipv4")))
 
 
+def _ipv6(match: re.Match, cycle: Cycle) -> str | None:
+    """Leading zeros stay zeros and others don't become so, however the address is shortened."""
+    text, choices = match[0], []
+    if len(re.findall(f"{_HEX}+|::", text)) > 8 or len(text.replace(":", "")) < 5:
+        return None
+    for place, sign in enumerate(text):
+        leads = not text[:place].rpartition(":")[2].strip("0")
+        choices.append(sign if leads and sign == "0" else _hex_digits(sign).lstrip("0" * leads))
+    return "".join(_step_all(text, choices, cycle, "ipv6"))
+
+
 def _hex_address(match: re.Match, cycle: Cycle) -> str:
-    return _respell(match[0], HEX_DIGITS, cycle, "address")
+    return _respell(match[0], _hex_digits, cycle, "address")
 
 
 def _date(match: re.Match, cycle: Cycle) -> str | None:
@@ -165,9 +196,7 @@ def _date(match: re.Match, cycle: Cycle) -> str | None:
         real = date(int(year), MONTHS.index(month) + 1 if month in MONTHS else int(month), int(day))
     except ValueError:
         return None
-    decade = date(real.year // 10 * 10, 1, 1)
-    days = (decade.replace(year=decade.year + 10) - decade).days
-    new = decade + timedelta(cycle.step((real - decade).days, days, f"date {decade}"))
+    new = _other_day(real, cycle)
     if month in MONTHS:
         month, day = MONTHS[new.month - 1], str(new.day)
     else:
@@ -175,68 +204,116 @@ def _date(match: re.Match, cycle: Cycle) -> str | None:
     return _with_groups(match, year=str(new.year), month=month, day=day)
 
 
+def _other_day(day: date, cycle: Cycle) -> date:
+    """03/04 may be read in either order, so a day and its mirror image get mirrored pseudonyms."""
+    if day.day < day.month:
+        other = _other_day(date(day.year, day.day, day.month), cycle)
+        return date(other.year, other.day, other.month)
+    decade = day.year // 10 * 10
+    days = _days_of_kind(decade, _kind_of(day))
+    return days[cycle.step(bisect_left(days, day), len(days), f"date {decade}")]
+
+
+def _kind_of(day: date) -> tuple[bool, bool, bool]:
+    return day.day > 12, day.day > day.month, day.day == day.month
+
+
+@cache
+def _days_of_kind(decade: int, kind: tuple[bool, bool, bool]) -> list[date]:
+    days = (date(decade, 1, 1) + timedelta(number) for number in range(3_653))
+    return [day for day in days if day.year < decade + 10 and _kind_of(day) == kind]
+
+
 def _number(pattern: str) -> re.Pattern:
-    """A pattern that matches neither within a word nor within a longer number or code."""
-    return re.compile(rf"(?<!\w)(?<!\d[.,/:-])(?:{pattern})(?!\w)(?![.-]\d)", re.ASCII)
+    """A pattern that doesn't match within a word or a longer number."""
+    return re.compile(rf"(?<![0-9A-Za-z])(?:{pattern})(?![0-9A-Za-z])", re.ASCII)
+
+
+def _undotted(pattern: str) -> re.Pattern:
+    """The same, and not within a decimal or a longer row of numbers and dots either."""
+    return _number(rf"(?<!\d\.)(?:{pattern})(?!\.\d)")
 
 
 _YEAR, _MONTH, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
 _MONTH_NAME = f"(?P<month>{'|'.join(MONTHS)})"
 _HEX = "[0-9A-Fa-f]"
+_GROUP = f"{_HEX}{{1,4}}"
+# Accents and vowel signs, which many scripts write as characters of their own.
+_MARKS = "".join(c for c in map(chr, range(0x10000)) if unicodedata.category(c)[0] == "M")
+_SECRET_NAME = r"""(?i:passw(?:or)?d|secret|token|(?:api|access|secret)[_-]?key)["']? ?"""
+# The country codes of two digits, and 7. Apart from these and 1, all have three.
+_COUNTRY_CODE = r"(?>7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d?)"
+_PHONE_DIGIT = r"(?:\)?[ .-]?\(?\d)"
 
 # Where two values overlap, the format that is listed first wins.
 FORMATS = (
-    Format(
-        "email",
-        re.compile(
-            r"(?<![\w.+-])(?P<user>[\w.+-]{1,64})@(?P<domain>(?:[\w-]{1,63}\.){1,8})[^\W\d_]{2,24}"
-        ),
-        _email,
-    ),
     Format("secret", re.compile(r"\b(?:AKIA|ASIA)(?P<value>[0-9A-Z]{16})\b"), _secret),
     Format("secret", re.compile(r"\b(?:gh[pousr]_|xox[abp]-)(?P<value>[\w-]{20,})"), _secret),
+    Format("secret", re.compile(r"(?<![\w-])eyJ(?P<value>[\w-]{8,}+(?:\.+[\w-]+)+)"), _secret),
+    Format("secret", re.compile(r"\bBearer (?P<value>[\w.~+/-]{19,}\w)"), _secret),
     Format(
         "secret",
+        re.compile(rf"""{_SECRET_NAME}[=:] ?(["'])(?P<value>(?:\\.|(?!\1).){{4,}}+)(?=\1)"""),
+        _secret,
+    ),
+    # After a colon, a plain word is taken for prose.
+    Format(
+        "secret",
+        re.compile(rf"{_SECRET_NAME}(?:= ?|: ?(?![^\W\d]*+\W*?(?:\s|$)))(?P<value>\S{{5,}}\w)"),
+        _secret,
+    ),
+    Format(
+        "email",
         re.compile(
-            r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
-            r"(?P<value>(?=[\w+/-]*\d)[\w+/-]{8,})",
-            re.ASCII,
+            rf"(?<![\w{_MARKS}.%+-])(?P<user>[\w{_MARKS}.%+-]++(?:'[\w{_MARKS}.%+-]++)?)"
+            rf"@(?P<domain>(?:[\w{_MARKS}-]++\.)+)[^\W\d_]{{2,24}}"
         ),
-        _secret,
+        _email,
     ),
     Format(
         "iban",
         _number(
-            r"(?P<country>[A-Z]{2})(?P<check>\d\d)"
-            r"(?P<account>[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9A-Z]{1,3})?)"
+            r"(?i:(?P<country>[A-Z]{2})(?P<check>\d\d)"
+            r"(?P<account>[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9A-Z]{1,3})?))"
         ),
         _iban,
     ),
+    # Not from the year of one date to the month and day of the next, as in 02/29/1984/03/01/1984.
     Format(
-        "date", re.compile(rf"(?<![\w-]){_YEAR}([-/]){_MONTH}\2{_DAY}(?!-?\d)", re.ASCII), _date
+        "date",
+        re.compile(
+            rf"(?<![^\W_]){_YEAR}([-/]){_MONTH}\2{_DAY}(?!\d|\2(?:19|20)\d\d(?!\2?\d))", re.ASCII
+        ),
+        _date,
     ),
-    Format("date", _number(rf"{_DAY}([.-]){_MONTH}\2{_YEAR}"), _date),
+    Format("date", _undotted(rf"{_DAY}\.{_MONTH}\.{_YEAR}"), _date),
     Format("date", _number(rf"{_MONTH}([/-]){_DAY}\2{_YEAR}"), _date),
-    Format("date", _number(rf"{_DAY}/{_MONTH}/{_YEAR}"), _date),
+    Format("date", _number(rf"{_DAY}([/-]){_MONTH}\2{_YEAR}"), _date),
     Format("date", _number(rf"{_DAY} {_MONTH_NAME} {_YEAR}"), _date),
     Format("date", _number(rf"{_MONTH_NAME} {_DAY}, {_YEAR}"), _date),
-    Format("ip", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
-    Format("ip", _number(rf"{_HEX}{{1,4}}(?::{_HEX}{{1,4}}){{7}}"), _hex_address),
+    Format("ip", _undotted(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
+    Format(
+        "ip",
+        _number(rf"{_GROUP}(?::{_GROUP}){{7}}|(?:{_GROUP}:){{1,7}}(?:(?::{_GROUP}){{1,6}}|:)"),
+        _ipv6,
+    ),
     Format("mac", _number(rf"{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}"), _hex_address),
-    Format("card", _number(r"(?<!\+)\d{13,19}"), _card),
+    Format("card", _undotted(r"(?<!\+)\d{13,19}"), _card),
     Format("card", _number(r"\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})"), _card),
     Format("ssn", _number(r"\d{3}-\d\d-\d{4}"), _social_security_number),
     Format(
         "phone",
-        _number(r"(?:\+?1[ .-]?)?(?P<number>(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4})"),
+        _number(rf"\+{_COUNTRY_CODE}(?P<number>\d{{6,13}}|{_PHONE_DIGIT}{{6,13}})"),
         _phone,
     ),
+    Format("phone", _number(rf"\+1(?P<number>{_PHONE_DIGIT}{{10}})"), _phone),
     Format(
         "phone",
-        _number(r"\+(?:\d{1,3}[ .-])?(?P<number>(?:\(\d{1,4}\) ?)?\d{1,15}(?:[ .-]\d{2,8}){0,4})"),
+        _number(r"(?:1[ .-]?)?(?P<number>(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})"),
         _phone,
     ),
+    Format("phone", _number(rf"\+1(?P<number>{_PHONE_DIGIT}{{7,13}})"), _phone),
 )
 
 # Every value of every format holds a match of this, so other lines needn't be searched.
-CLUE = r"[0-9@]|:[A-Fa-f]+:|AKIA|ASIA|gh[pousr]_|xox[abp]-"
+CLUE = rf"[0-9@]|:[A-Fa-f]*:|AKIA|ASIA|gh[pousr]_|xox[abp]-|eyJ|Bearer |{_SECRET_NAME}[=:]"

@@ -5,7 +5,6 @@ analyst can still tell that two documents name the same one. No table of values
 pseudonym follows from the key and the value, so nothing is shuffled.
 """
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from gameshelf.llm.arrays import to_numpy
 from gameshelf.llm.documents import rewritten, whole_text, wrap
 from gameshelf.llm.feistel import Cycle
-from gameshelf.llm.private_formats import CLUE, FORMATS
+from gameshelf.llm.private_formats import CLUE, FORMATS, Format
 from gameshelf.llm.tasks import Columns, chunk_function
 
 _RESULT = "text STRING, replaced ARRAY<STRUCT<kind: STRING, start: INT, end: INT>>"
@@ -31,8 +30,10 @@ def pseudonymise(docs: DataFrame, key: bytes, report: bool = True) -> DataFrame:
     card number with a wrong check digit or the 30th of February, is left alone. Equal values get
     equal pseudonyms whatever their case and separators, and different ones never share one.
 
-    Each row is handled by its own text alone. A null or empty text, like any without private
-    values, stays exactly as it is. Whoever has the key can undo the change, so keep it secret.
+    Each row is handled by its own text alone, so repeated rows stay and no rows give none. A null
+    or empty text, like any without private values, stays exactly as it is. A text is searched whole
+    and must fit a worker's memory several times. Columns with the report's names are replaced, and
+    ``n_chars`` is counted anew. Whoever has the key can undo the change, so keep it secret.
     """
     return _rewrite_all(docs, Cycle(key), report)
 
@@ -40,8 +41,8 @@ def pseudonymise(docs: DataFrame, key: bytes, report: bool = True) -> DataFrame:
 def restore(docs: DataFrame, key: bytes) -> DataFrame:
     """Bring back the values behind the pseudonyms.
 
-    A date that was written without leading zeros may gain them. One with slashes is read month
-    first where it can be, so a day-first date is only restored if its pseudonym can't be.
+    A date that was written without leading zeros may gain them. A number in groups that directly
+    adjoins further groups of digits may by chance be read with other bounds than before.
     """
     return _rewrite_all(docs, Cycle(key, -1), report=False)
 
@@ -81,15 +82,26 @@ def _findings(text: str, cycle: Cycle) -> Iterator[tuple[int, int, str, str]]:
 
 
 def _findings_in_line(line: str, cycle: Cycle) -> list[tuple[int, int, str, str]]:
+    """Each value is blanked out once found, so that no later format takes part of it."""
     found = []
-    for kind, pattern, pseudonym_of in FORMATS:
+    for format in FORMATS:
+        # Blanking a value can bare the start of one that adjoins it.
+        while values := list(_valid_values(line, format, cycle)):
+            parts, done = [], 0
+            for start, end, pseudonym in values:
+                found.append((start, end, format.kind, pseudonym))
+                parts += line[done:start], "\n" * (end - start)
+                done = end
+            line = "".join(parts) + line[done:]
+    return found
 
-        def claim(match: re.Match) -> str:
-            """Note a valid value, and blank it out so that no later format takes part of it."""
-            if (pseudonym := pseudonym_of(match, cycle)) is None:
-                return match[0]
-            found.append((*match.span(), kind, pseudonym))
-            return "\n" * len(match[0])
 
-        line = pattern.sub(claim, line)
-    return found
+def _valid_values(line: str, format: Format, cycle: Cycle) -> Iterator[tuple[int, int, str]]:
+    """A match that fails validation may overlap a valid one that ends earlier or begins later."""
+    position = 0
+    while match := format.pattern.search(line, position):
+        start, position = match.start(), match.start() + 1
+        while match and (pseudonym := format.pseudonym(match, cycle)) is None:
+            match = format.pattern.match(line, start, max(line.rfind(" ", *match.span()), start))
+        if match:
+            yield start, (position := match.end()), pseudonym
