@@ -81,14 +81,17 @@ class ByteNetwork:
 
 
 def train(windows: np.ndarray, labels: np.ndarray, design: Design) -> ByteNetwork:
-    """Fit a network with Adam. Half of each batch is shortened, to prepare it for short texts."""
-    random = np.random.default_rng(design.seed)
+    """Fit a network with Adam. Half of each batch is shortened, to prepare it for short texts.
+
+    A class is drawn by the square root of its size, so that a rare one is learned too.
+    """
+    random, odds = np.random.default_rng(design.seed), np.bincount(labels)[labels] ** -0.5
+    draws = random.choice(len(windows), (design.steps, design.batch), p=odds / odds.sum())
     network = untrained(design, labels.max() + 1)
     weights = list(vars(network).values())
     means, squares = ([np.zeros_like(weight) for weight in weights] for _ in range(2))
     mean_decay, square_decay = _ADAM_DECAYS
-    for step in range(1, design.steps + 1):
-        drawn = random.integers(len(windows), size=design.batch)
+    for step, drawn in enumerate(draws, 1):
         kept = random.integers(design.window // 8, 2 * design.window, size=(design.batch, 1))
         batch = np.where(np.arange(design.window) < kept, windows[drawn], PADDING)
         slopes = vars(network.gradients(batch, labels[drawn])).values()

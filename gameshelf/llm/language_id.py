@@ -1,6 +1,9 @@
 """Learn languages from labelled documents, and tell the language of any text."""
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -8,14 +11,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gameshelf.llm.arrays import from_blobs, owners_of, ranges, to_numpy
+from gameshelf.llm.arrays import from_blobs, mix, owners_of, ranges, to_blobs, to_numpy
 from gameshelf.llm.byte_cnn import PADDING, ByteNetwork, Design, train
 from gameshelf.llm.documents import unwrap, whole_text, wrap
-from gameshelf.llm.tasks import Columns, chunk_function
-from gameshelf.scratch import stage
+from gameshelf.llm.tasks import Columns, chunk_function, map_chunks
+from gameshelf.operators.joins import join_back
+from gameshelf.operators.picking import keep_first, keep_top
+from gameshelf.scratch import stage, stage_measuring
 
 UNDETERMINED = "und"
-EXCERPT_CHARS = 1_000
 
 _WINDOWS_PER_BATCH = 512
 
@@ -49,13 +53,17 @@ def learn_languages(
 ) -> LanguageModel:
     """Train on ``text`` and ``lang`` alone. Rows that lack either, or a letter, are left out.
 
-    The sample is bounded: an excerpt of ``EXCERPT_CHARS`` from each of at most ``max_documents``
-    documents, with about as many from each language as that has to give. Documents and excerpts
-    are chosen by the hash of the text, so the model doesn't depend on the order of the rows.
+    The sample is bounded: at most ``max_documents`` distinct texts, with as many from each language
+    as that has to give. Copies count once. The windows that training will look at are drawn from
+    all over these texts. Both are chosen by hashes, so the order of the rows doesn't matter.
     """
-    sample = _sample(labelled, max_documents).toArrow()
-    windows, owners, _ = _windows(sample["excerpt"].combine_chunks(), design)
-    languages, labels = np.unique(sample["lang"].to_numpy()[owners], return_inverse=True)
+    sample, count = _sample(labelled, max_documents)
+    per_text = math.ceil(design.steps * design.batch / max(count, 1))
+    draw = partial(_draw_windows, design=design, per_text=per_text)
+    drawn = map_chunks(sample, draw, "lang STRING, window BINARY").toArrow()
+    drawn = drawn.sort_by([("lang", "ascending"), ("window", "ascending")])
+    windows = from_blobs(drawn["window"].combine_chunks(), "<i2")[0].reshape(-1, design.window)
+    languages, labels = np.unique(drawn["lang"].to_numpy(), return_inverse=True)
     network = train(windows, labels, design) if len(languages) else None
     return LanguageModel(tuple(languages), network, design)
 
@@ -66,28 +74,41 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Windows count by their letters, so in a mixed text the score is about the language's share.
     A null text, one without a letter, and any text under a model that had nothing to learn from
     is ``und`` with score 0. Of equally likely languages, the first by name wins.
+
+    Repeated rows stay, no rows give none, and columns with the two new names are replaced. A text
+    must fit a worker's memory some tens of times.
     """
     identify = chunk_function(model.identify, "lang_pred STRING, score DOUBLE")
     rows = wrap(docs, found=identify(whole_text()))
     return unwrap(rows, lang_pred=F.col("found.lang_pred"), score=F.col("found.score"))
 
 
-def _sample(labelled: DataFrame, max_documents: int) -> DataFrame:
-    rows = labelled.where("lang IS NOT NULL").select(F.col("lang").cast("string"), "text")
-    sizes = stage(rows.groupBy("lang").count())
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52)
-    choices = F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0)) + 1
-    excerpt = F.substring(whole_text(), F.pmod(F.hash("text"), choices) + 1, EXCERPT_CHARS)
-    # A draw times the size of its language is the row's expected rank within the language.
-    return (
-        rows.join(sizes, "lang")
-        .withColumn("rank", draw * F.col("count"))
-        .where(F.col("rank") < max_documents)
-        .select("rank", "lang", excerpt.alias("excerpt"))
-        .where(F.col("excerpt").rlike(r"\p{L}"))
-        .orderBy("rank", "lang", "excerpt")
-        .limit(max_documents)
+def _sample(labelled: DataFrame, max_documents: int) -> tuple[DataFrame, int]:
+    """The texts with the smallest hashes, taken from the languages in turn, and their number."""
+    key = ["lang", "draw"]
+    rows = (
+        labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
+        .where("lang IS NOT NULL")
+        .withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    )
+    draws = stage(rows.where(F.col("text").rlike(r"\p{L}")).select(key).distinct())
+    # Draws are even, so a language's size tells which are small enough to be worth ranking.
+    small = join_back(draws, draws.groupBy("lang").count(), "lang").where(
+        F.col("draw") / 2.0**63 * F.col("count") < 2 * max_documents + 100
     )
+    ranked = keep_top(small, ["lang"], ["draw"], max_documents).orderBy("place", "lang")
+    chosen, figures = stage_measuring(ranked.limit(max_documents).select(key), texts=F.count("*"))
+    return keep_first(rows.join(F.broadcast(chosen), key), key, ["text"]), figures["texts"]
+
+
+def _draw_windows(sample: pa.RecordBatch, design: Design, per_text: int) -> Iterator[Columns]:
+    windows, owners, _ = _windows(sample["text"], design)
+    places = ranges(0, np.bincount(owners))
+    shuffled = np.lexsort((mix(mix(sample["draw"].to_numpy())[owners] + mix(places)), owners))
+    drawn = shuffled[places < per_text]
+    bounds = np.arange(len(drawn) + 1) * design.window
+    blobs = to_blobs(windows[drawn].astype("<i2").ravel(), bounds)
+    yield {"lang": sample["lang"].take(owners[drawn]), "window": blobs}
 
 
 def _windows(texts: pa.Array, design: Design) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -52,6 +52,18 @@ def test_a_rare_language_gets_its_share_of_a_small_sample(model):
     assert model.languages == ("xx", "yy")
 
 
+def test_a_language_of_copies_or_of_words_amid_numbers_is_learned(spark):
+    def cyrillic(text):
+        return text.translate({ord("a") + place: ord("а") + place for place in range(26)})
+
+    rows = [(prose(n, 60), "xx") for n in range(500)]
+    rows += [(greek(prose(n % 5, 60)), "yy") for n in range(10_000)]
+    rows += [(f"{'7 ' * 999 * n}{cyrillic(prose(n, 30))}{' 12' * 30_000}", "zz") for n in range(20)]
+    model = learn_languages(labelled(spark, rows), max_documents=200, design=QUICK)
+    texts = pa.array([spell(prose(99, 40)) for spell in (str, greek, cyrillic)])
+    assert model.identify(texts)["lang_pred"].to_pylist() == ["xx", "yy", "zz"]
+
+
 def test_odd_rows_and_the_end_of_a_long_text(spark, model):
     mixed = f"{prose(1, 200_000)} {greek(prose(2, 300_000))}"
     rows = numbered([None, "", " 12 ?", "😀 — €", mixed])
@@ -69,6 +81,20 @@ def test_empty_tables(spark, model):
     assert rows_of(result, "lang_pred", "score") == [("und", 0)]
 
 
+def test_the_network_equals_plain_loops():
+    design, window = Design(window=12), np.random.default_rng(2).integers(257, size=12)
+    network, features = untrained(design, 3), []
+    for number, width in enumerate(np.repeat(design.widths, design.filters_per_width)):
+        taps = network.filters[:, number].reshape(-1, design.embedding)
+        responses = [
+            sum(taps[tap] @ network.embedding[window[start + tap]] for tap in range(width))
+            for start in range(12 - max(design.widths) + 1)
+        ]
+        features.append(max(max(responses) + network.filter_biases[number], 0))
+    odds = np.exp(features @ network.output + network.output_biases)
+    assert network.probabilities(window[None])[0] == pytest.approx(odds / odds.sum(), abs=1e-6)
+
+
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(1)
     windows, labels = random.integers(9, size=(6, 12)), random.integers(3, size=6)
