@@ -10,6 +10,10 @@
    hit, and a loose party also with itself. Comparisons use the words, not their hashes.
 
 A tight party is connected already, so any number of near copies of one text cost linear work.
+So do pages from one template. A shingle that no other set has is a certain difference, and a set is
+*aloof* if these take up over half of what a link allows. Aloof sets form parties of their own, of
+which no two are compared.
+
 Only sets that the filter can't tell from partners of very many others cost more, spread over
 tasks of bounded size. No list, block or number of partners is ever capped.
 """
@@ -37,9 +41,10 @@ MIN_BLOCK_BYTES, BLOCK_BYTES = 64 << 10, 2 << 20
 BLOCK_TEXTS = 1_000
 
 # With neighbourhoods, a text has about this many times as many signatures.
-_NEIGHBOURHOOD_FACTOR = 4
+_NEIGHBOURHOOD_FACTOR = 6
 # Sums of decimals come out the same when a lost task is run again; sums of doubles need not.
 _EXACT_SIZE = "DECIMAL(14, 4)"
+_PARTY = ("pivot", "tight", "aloof")
 _LINKS = "doc_id BIGINT, other_id BIGINT, jaccard DOUBLE"
 
 
@@ -50,7 +55,8 @@ def near_duplicate_groups(
 
     That is its ``component_id``. A null or empty text links with nothing. Neither does a row
     without an id, whose component is null. Rows of one id are one document with the links of all
-    its texts. ``block_bytes`` bounds tasks and has no effect on the result.
+    its texts. ``block_bytes`` bounds tasks and has no effect on the result. A text is never split,
+    and must fit a worker's memory some tens of times. No rows give no groups.
     """
     join = _Join(similarity, block_bytes)
     screened = join.screen(docs)
@@ -151,11 +157,11 @@ class _Join:
         """Add each set's ``party``, a struct that sorts by size in blocks, and its ``block``."""
         block_bytes = self._block_bytes_for(sets)
         weight = (F.octet_length("text") + block_bytes // BLOCK_TEXTS) / block_bytes
-        sizes = sets.groupBy("pivot", "tight").agg(F.sum(weight.cast(_EXACT_SIZE)).alias("size"))
+        sizes = sets.groupBy(*_PARTY).agg(F.sum(weight.cast(_EXACT_SIZE)).alias("size"))
         return self._settle(
-            join_back(sets, sizes, "pivot", "tight").select(
+            join_back(sets, sizes, *_PARTY).select(
                 *("doc_id", "text", "lists", "probes"),
-                F.struct("size", "pivot", "tight").alias("party"),
+                F.struct("size", *_PARTY).alias("party"),
                 F.pmod(F.xxhash64("doc_id"), F.ceil("size").cast("bigint")).alias("block"),
             )
         )
@@ -167,12 +173,14 @@ class _Join:
         listed = sets.select(F.explode("lists").alias("list"), block).distinct()
         visits = self._settle(
             probed.join(listed, "list")
-            .where("party < host.party OR party = host.party AND NOT party.tight")
+            .where("party <= host.party AND NOT (party.aloof AND host.party.aloof)")
+            .where("NOT (party.tight AND host.party.tight AND party.pivot = host.party.pivot)")
             .select("party", "host")
             .distinct()
         )
         shifts = visits.groupBy("host").agg(F.expr("bigint(ceil(sum(party.size))) AS shifts"))
-        guests = sets.join(join_back(visits, shifts, "host"), "party").select(
+        visitors = sets.join(join_back(visits, shifts, "host"), "party")
+        guests = visitors.where("party != host.party OR block <= host.block").select(
             "host", F.pmod(F.xxhash64("doc_id"), "shifts").alias("shift"), "doc_id", "text"
         )
         hosts = join_back(sets.select(block, "doc_id", "text"), shifts, "host").select(

@@ -6,14 +6,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from gameshelf.llm.arrays import bounds_of, to_numpy
+from gameshelf.llm.arrays import bounds_of, sums, to_numpy
 from gameshelf.llm.segments import Segments
 from gameshelf.llm.shingles import Similarity
 from gameshelf.llm.tallies import Tally
 from gameshelf.llm.tasks import Columns
 
 SCREENED = "doc_id BIGINT, n_shingles BIGINT, crowd BIGINT, centrality BIGINT, text STRING"
-ALLOCATED = "doc_id BIGINT, text STRING, pivot BIGINT, lists ARRAY<BIGINT>, probes ARRAY<BIGINT>"
+ALLOCATED = (
+    "doc_id BIGINT, text STRING, pivot BIGINT, aloof BOOLEAN,"
+    " lists ARRAY<BIGINT>, probes ARRAY<BIGINT>"
+)
 
 
 @dataclass(frozen=True)
@@ -21,7 +24,7 @@ class SegmentIndex:
     """What a lot of texts puts into the index, and what it concludes from the lists' lengths.
 
     A signature has two lists: the sets that have it as a subset, and under its complement those
-    that have it as a neighbour.
+    that have it as a neighbour. Along with the neighbours, single shingles are counted too.
     """
 
     similarity: Similarity
@@ -52,7 +55,7 @@ class SegmentIndex:
 
     def allocate(self, lot: pa.RecordBatch, complete: Callable[[Tally], Tally]) -> Columns:
         """Choose each set's probes by the number of other sets that they would hit."""
-        segments = self._segments(lot)[1]
+        sizes, segments = self._segments(lot)
         totals = complete(self._tally(lot, segments))
         whole, less_one = totals.of(segments.subsets), totals.of(segments.neighbours)
         found = less_one.subsets > 0
@@ -75,6 +78,8 @@ class SegmentIndex:
         pivots = whole._replace(signatures=owners).take(units > 0).summed().leaders
         columns = {name: lot[name] for name in ("doc_id", "text")}
         columns |= {"pivot": pa.array(pivots), "lists": lists, "probes": probes}
+        private = sums(totals.of(segments.own_shingles).subsets == 1, bounds_of(sizes))
+        columns["aloof"] = pa.array(~self.similarity.links(sizes - private, sizes + private))
         has_hits = to_numpy(probes.value_lengths()) > 0
         return {name: column.filter(has_hits) for name, column in columns.items()}
 
@@ -83,11 +88,14 @@ class SegmentIndex:
         return sizes, Segments.of(hashes, sizes, self.similarity.percent)
 
     def _tally(self, lot: pa.RecordBatch, segments: Segments) -> Tally:
-        neighbours = segments.neighbours if self.with_neighbours else segments.subsets[:0]
-        owners, blank = segments.owners, np.zeros(len(neighbours), np.int64)
-        is_subset = np.append(np.ones(len(owners), np.int64), blank)
+        singles = neighbours = segments.subsets[:0]
+        if self.with_neighbours:
+            singles, neighbours = segments.own_shingles, segments.neighbours
+        signatures = np.concatenate((segments.subsets, singles, neighbours))
+        owners, blank = segments.owners, np.zeros(len(singles) + len(neighbours), np.int64)
+        is_subset = (np.arange(len(signatures)) < len(owners) + len(singles)).astype(np.int64)
         return Tally(
-            np.append(segments.subsets, neighbours),
+            signatures,
             is_subset,
             1 - is_subset,
             np.append(to_numpy(lot["centrality"])[owners], blank),

@@ -64,6 +64,12 @@ class Segments:
         """Per shingle: the hash that its segment's subset would have without it."""
         return self.subsets[self.homes] - self.shingles
 
+    @property
+    def own_shingles(self) -> np.ndarray:
+        """The shingles of each set once, set by set."""
+        own_entries = len(np.unique(self.sets))
+        return self.shingles[self.homes < self.counts[:own_entries].sum()]
+
     @property
     def owners(self) -> np.ndarray:
         """Per segment: its set."""

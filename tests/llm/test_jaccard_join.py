@@ -96,6 +96,24 @@ def test_near_copies_of_one_text_need_no_comparison_among_themselves(spark, monk
     assert rows_of(groups.groupBy("component_id").count()) == [(0, 3_000)]
 
 
+def test_pages_of_one_template_are_compared_only_with_the_few_that_may_link(
+    spark, tmp_path, monkeypatch
+):
+    links, log = jaccard_join._Join(Similarity(), 0).spanning_links, tmp_path / "pairs.txt"
+
+    def counting(guests, hosts):
+        with log.open("a") as counts:
+            counts.write(f"{len(guests) * len(hosts)}\n")
+        return links(guests, hosts)
+
+    monkeypatch.setattr(jaccard_join._Join, "spanning_links", staticmethod(counting))
+    words = list(enumerate(prose(1, 200).split()))
+    texts = [" ".join(f"own{n}" if at % 40 == 20 else w for at, w in words) for n in range(4_000)]
+    groups = near_duplicate_groups(table(spark, numbered([*texts, f"{texts[7]} again"])))
+    assert rows_of(groups.where("doc_id != component_id"), "doc_id", "component_id") == [(4_000, 7)]
+    assert sum(map(int, log.read_text().split())) < 5 * len(texts)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text, long = prose(1, 100), prose(2, 600_000)
     kept = [
