@@ -1,10 +1,10 @@
 """Turn a table of documents into training data for a language model.
 
-The operators take a DataFrame with an integer ``doc_id`` and a ``text``. They agree on odd input:
+Most operators take a DataFrame with an integer ``doc_id`` and a ``text``. They agree on odd input:
 
 - A null text counts as empty, unless an operator says otherwise. No text is ever cut short; a
-  task needs memory for a few MB of texts, or for one text if that is longer.
+  task needs memory for a few MB of texts, or for some tens of times one text if that is longer.
 - A table without rows gives a result without rows.
 - Further columns never disturb an operator. One that returns its input's columns replaces those
-  that have the name of a column it adds.
+  that have the name of a column it adds. One that rewrites ``text`` also counts ``n_chars`` anew.
 """

@@ -8,10 +8,12 @@ JOBS = {
     for job in (
         jobs.extract_articles,
         jobs.judge_quality,
+        jobs.ablate_rules,
+        jobs.compare_policies,
         jobs.group_near_duplicates,
         jobs.strip_shared_passages,
         jobs.strip_repeats,
-        jobs.pseudonymise_documents,
+        jobs.needing_key(jobs.pseudonymise_documents),
         jobs.fingerprint_documents,
         jobs.detect_languages,
         jobs.encode_documents,

@@ -6,6 +6,8 @@ two runs can be compared.
 
 import logging
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +29,9 @@ from gameshelf.llm.suffix_dedup import remove_repeats
 from gameshelf.llm.whitening import Whitening, fit_whitening, identity_error, whiten
 from gameshelf.llm.word_lists import learn_toxic_words
 from gameshelf.llm.words import single_spaced
-from gameshelf.scratch import stage
-from gameshelf.sources.folders import exists
-from gameshelf.sources.tables import table_path
+from gameshelf.scratch import output_folder, stage
+from gameshelf.sources import folders
+from gameshelf.sources.tables import save_table, table_path
 
 KEY_VARIABLE = "GAMESHELF_PSEUDONYM_KEY"
 TOKENIZER_VARIABLE = "TOKENIZER_DIR"
@@ -100,12 +102,15 @@ def shard_documents(
 
     ``grown_shard`` is null, because under this ``law`` one more shard deals all rows anew.
     """
-    docs = assign_shards(read_documents(spark, data_dir).select("doc_id", "text"), shards, seed)
     content = F.coalesce("text", F.lit("")).cast("binary")
-    return docs.select(
+    measured = read_documents(spark, data_dir).select(
         "doc_id",
         (F.length(content).cast("bigint") + ROW_OVERHEAD_BYTES).alias("size"),
         F.crc32(content).alias("text_crc32"),
+        F.xxhash64("text").alias("text_hash"),
+    )
+    return assign_shards(stage(measured), shards, seed, F.col("text_hash")).select(
+        *("doc_id", "size", "text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",
@@ -129,11 +134,25 @@ def encode_documents(
 
 
 def judge_quality(
-    spark: SparkSession, data_dir: str, policy: int = quality.LATEST_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    policy: int = quality.LATEST_POLICY,
 ) -> DataFrame:
-    """The quality ledger, with the verdicts of the base policy and of a later one."""
+    """The quality ledger, with the verdicts of the base policy and of a later one.
+
+    The ``ledger`` is saved in ``out_dir``, beside the ``toxic_words`` that it was built with. Words
+    that are already there are used in place of learning anew, so a policy keeps its meaning.
+    """
     docs = read_documents(spark, data_dir).select("doc_id", "text")
-    ledger = stage(quality.build_ledger(docs, toxic_words(docs, data_dir)))
+    out_dir = output_folder(spark, out_dir)
+    word_dir = f"{out_dir}/toxic_words"
+    if not folders.is_finished(spark, word_dir):
+        learned = "\n".join(toxic_words(docs, data_dir))
+        folders.write_file(spark, f"{word_dir}/words.txt", learned.encode())
+        folders.mark_finished(spark, word_dir)
+    words = list(filter(None, folders.read_text(spark, f"{word_dir}/words.txt").split("\n")))
+    ledger = save_table(quality.build_ledger(docs, words), table_path(out_dir, "ledger"))
     judged = quality.apply_policy(ledger, policy)
     judged = judged.withColumn("base_failed", ~quality.passes(quality.BASE_POLICY))
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -141,6 +160,18 @@ def judge_quality(
     return judged.select(*first, *judged.drop(*first).columns)
 
 
+def ablate_rules(
+    spark: SparkSession, data_dir: str, policy: int = quality.LATEST_POLICY
+) -> DataFrame:
+    """What each rule of a policy costs, from the ``ledger`` that ``judge_quality`` saved."""
+    return quality.ablate(spark.read.parquet(table_path(data_dir, "ledger")), policy)
+
+
+def compare_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each policy would keep, from the ``ledger`` that ``judge_quality`` saved."""
+    return quality.compare_policies(spark.read.parquet(table_path(data_dir, "ledger")))
+
+
 def extract_articles(spark: SparkSession, data_dir: str, labelled: str | None = None) -> DataFrame:
     """The main text of every row of ``pages``.
 
@@ -196,7 +227,7 @@ def manifest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxic_words(docs: DataFrame, data_dir: str) -> list[str]:
     """What the ``labels`` of a data folder teach about ``docs``; nothing if it has none."""
     spark, path = docs.sparkSession, table_path(data_dir, "labels")
-    return learn_toxic_words(docs, spark.read.parquet(path)) if exists(spark, path) else []
+    return learn_toxic_words(docs, spark.read.parquet(path)) if folders.exists(spark, path) else []
 
 
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -212,6 +243,18 @@ def pseudonym_key() -> bytes:
     return (key or TRIAL_KEY).encode()
 
 
+def needing_key(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """``job`` for a command line, where it refuses to run on the key for trials."""
+
+    @wraps(job)
+    def checked(*args, **kwargs) -> DataFrame:
+        if not os.environ.get(KEY_VARIABLE):
+            raise SystemExit(f"set {KEY_VARIABLE} to a secret")
+        return job(*args, **kwargs)
+
+    return checked
+
+
 def _tokenizer_file(folder: str | None, name: str) -> str:
     if not (folder := folder or os.environ.get(TOKENIZER_VARIABLE)):
         raise ValueError(f"name the folder of {name}, as an argument or in {TOKENIZER_VARIABLE}")

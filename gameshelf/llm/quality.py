@@ -57,6 +57,7 @@ RULES = {
 BITS = {name: 1 << place for place, name in enumerate(RULES)}
 
 # The rules that each version of the policy enforces. A version never changes once it is in use.
+# The words behind the rule "toxic" belong to the ledger, and are saved with it.
 POLICIES = {1: ("too_short", "repeats_itself")}
 POLICIES[2] = POLICIES[1] + (
     "odd_word_length",
@@ -80,7 +81,8 @@ def build_ledger(docs: DataFrame, toxic_words: Sequence[str] = ()) -> DataFrame:
     """For every row: ``doc_id``, the ``MEASUREMENTS``, and the bits of its ``failures``.
 
     Each row is judged by its own text alone, so null and repeated ids make no difference. A null
-    or empty text measures 0 throughout and is too short. Nothing is shuffled.
+    or empty text measures 0 throughout and is too short. No rows give an empty ledger. A text is
+    measured whole, and must fit a worker's memory some tens of times. Nothing is shuffled.
 
     ``toxic_words`` is the corpus's own list, as from ``word_lists.learn_toxic_words``. Without one,
     no row fails the rule ``toxic``.

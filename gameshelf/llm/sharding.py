@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gameshelf.llm.arrays import mix
@@ -59,7 +59,9 @@ class Permutation:
         return halves[0] << np.uint64(half_bits) | halves[1]
 
 
-def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, shards: int, seed: int = 0, text_hash: Column | None = None
+) -> DataFrame:
     """Add each row's ``row_number``, ``shard`` and ``slot``, all gapless from 0.
 
     Shards differ by at most one row. The row in a slot is the one whose number is
@@ -67,7 +69,8 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     and the seed, not on how the input is stored. ``docs`` is read more than once.
 
     Every row gets a slot of its own, whatever its text. Null ids are numbered first, and rows of
-    one id by the hash of their texts.
+    one id by the hash of their texts. Given that as ``text_hash``, the texts may be left out and
+    aren't shuffled. No rows give none, and columns with the three new names are replaced.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -78,7 +81,8 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     def position_of(numbers: pa.Array) -> pa.Array:
         return pa.array(permutation.positions_of(numbers.to_numpy()))
 
-    rows = wrap(docs, doc_id=F.col("doc_id"), version=F.xxhash64("text"))
+    version = F.xxhash64("text") if text_hash is None else text_hash
+    rows = wrap(docs, doc_id=F.col("doc_id"), version=version)
     placed = (
         with_row_number(rows, "number", order=["doc_id", "version"])
         .withColumn("number", F.col("number") - 1)

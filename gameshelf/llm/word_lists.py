@@ -28,7 +28,6 @@ ABUSIVE_WORDS = """
 """.split()
 
 EXAMPLES_PER_CLASS = 5_000
-MAX_LEARNED_WORDS = 5_000
 # A learned word is this many times commoner in toxic examples than in clean ones, and rare there.
 MIN_LIFT = 20
 MAX_CLEAN_SHARE = 0.002
@@ -47,12 +46,9 @@ def is_listed(bare_words: pa.Array, listed: Sequence[str]) -> pa.Array:
 
 
 def learn_toxic_words(
-    docs: DataFrame,
-    labels: DataFrame,
-    examples_per_class: int = EXAMPLES_PER_CLASS,
-    max_words: int = MAX_LEARNED_WORDS,
+    docs: DataFrame, labels: DataFrame, examples_per_class: int = EXAMPLES_PER_CLASS
 ) -> list[str]:
-    """The words that mark toxic documents, best evidence first, and at most ``max_words``.
+    """All words that mark toxic documents, best evidence first.
 
     ``labels`` has ``doc_id`` and ``toxic``. Up to ``examples_per_class`` toxic ids and as many
     clean ones are drawn by a hash, and their whole texts are read. Copies count as one example,
@@ -83,7 +79,7 @@ def learn_toxic_words(
         .where(F.col("toxic") / toxic >= MIN_LIFT * F.col("clean") / clean)
         .where(F.col("clean") <= MAX_CLEAN_SHARE * clean_examples)
     )
-    return [row.word for row in telling.orderBy(evidence.desc(), "word").take(max_words)]
+    return [row.word for row in telling.orderBy(evidence.desc(), "word").collect()]
 
 
 def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:

@@ -1,4 +1,7 @@
+import pytest
+
 from gameshelf import cli
+from gameshelf.llm import jobs
 from gameshelf.llm.__main__ import JOBS
 from tests.helpers import table_in
 
@@ -7,3 +10,10 @@ def test_options_reach_the_job(spark, sample_dir, out_dir, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     cli.main(["shard_documents", sample_dir, "--shards", "3", "--result-dir", out_dir], JOBS)
     assert set(table_in(out_dir, "shard")) == {(0,), (1,), (2,)}
+
+
+def test_pseudonyms_are_refused_without_a_key(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.delenv(jobs.KEY_VARIABLE, raising=False)
+    with pytest.raises(SystemExit, match=jobs.KEY_VARIABLE):
+        cli.main(["pseudonymise_documents", sample_dir], JOBS)

@@ -6,8 +6,21 @@ from tests.helpers import rows_of
 from tests.llm.corpora import CLASHING, ODD_TEXTS, mutated, numbered, prose, sample_rows, table
 
 
+def phrases_by_trie(text):
+    trie, start, phrases = {}, 0, set()
+    node = trie
+    for place, character in enumerate(text or ""):
+        if character not in node:
+            node[character] = {}
+            phrases.add(text[start : place + 1])
+            node, start = trie, place + 1
+        else:
+            node = node[character]
+    return phrases
+
+
 def jaccard(one, other):
-    one, other = phrases_of(one or ""), phrases_of(other or "")
+    one, other = phrases_by_trie(one), phrases_by_trie(other)
     return len(one & other) / len(one | other) if one | other else 1.0
 
 

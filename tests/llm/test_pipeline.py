@@ -32,7 +32,27 @@ def test_each_stage_makes_its_decision_and_keeps_the_columns(spark, tmp_path):
 
     source.write.parquet(table_path(tmp_path, "documents"))
     pieces = jobs.training_pieces(docs)
-    assert rows_of(corpus_pipeline.run(spark, str(tmp_path)), *pieces.columns) == rows_of(pieces)
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert rows_of(packed, *pieces.columns) == rows_of(pieces)
+    filled = {}
+    for sequence, offset, length in rows_of(packed, "sequence_id", "offset", "length"):
+        assert offset == filled.get(sequence, 0) and offset + length <= jobs.SEQUENCE_TOKENS
+        filled[sequence] = offset + length
+
+
+def test_each_stage_alone_takes_null_empty_and_repeated_rows(spark, tmp_path):
+    docs = table(spark, [(None, None), (1, None), (2, ""), (3, prose(1, 60)), (3, prose(1, 60))])
+    kept = {
+        name: [doc_id for (doc_id,) in rows_of(apply(spark, docs, str(tmp_path)), "doc_id")]
+        for name, apply in corpus_pipeline.STAGES
+    }
+    assert kept == {
+        "quality_rules": [3, 3],
+        "jaccard_join": [None, 1, 2, 3],
+        "substring_dedup": [3, 3],
+        "pii_pseudonyms": [None, 1, 2, 3, 3],
+        "best_fit_packing": [None, 1, 2, 3, 3],
+    }
 
 
 def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, out_dir, monkeypatch):
@@ -54,6 +74,13 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, ou
         assert rows_of(corpus_pipeline.run(spark, str(tmp_path), out_dir)) == [(3, "c")]
         assert calls == [3, 2, 2]
 
+    with monkeypatch.context() as patch, pytest.raises(ValueError, match="other documents"):
+        patch.setenv(jobs.KEY_VARIABLE, "another key, made up for the test")
+        corpus_pipeline.run(spark, str(tmp_path), out_dir)
+    table(spark, [(4, "d")]).write.parquet(table_path(tmp_path, "documents"), "append")
+    with pytest.raises(ValueError, match="other documents"):
+        corpus_pipeline.run(spark, str(tmp_path), out_dir)
+
 
 def test_no_documents_give_no_pieces(spark, tmp_path):
     table(spark, []).write.parquet(table_path(tmp_path, "documents"))

@@ -46,6 +46,8 @@ def measured_by_hand(doc_id, text):
 def test_sample_has_the_stated_measurements(spark, sample_dir):
     result = jobs.judge_quality(spark, sample_dir).select(*BASE, "base_failed")
     assert_as_stated(result, "base_measurements", sample_dir)
+    measured = sorted(measured_by_hand(r["doc_id"], r["text"]) for r in sample_rows(sample_dir))
+    assert rows_of(result) == [(*row, row[1] < 10 or 5 * row[5] > row[1]) for row in measured]
 
 
 def test_sample_keeps_clean_documents_and_loses_junk(spark, sample_dir):

@@ -20,6 +20,22 @@ def test_permutation_is_one_to_one_and_can_be_undone(size, seed):
     assert (permutation.numbers_at(positions) == numbers).all()
 
 
+def test_permutation_equals_a_network_on_plain_integers():
+    def scrambled(number):
+        number = (number + 0x9E3779B97F4A7C15) % 2**64
+        number = (number ^ number >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        number = (number ^ number >> 27) * 0x94D049BB133111EB % 2**64
+        return number ^ number >> 31
+
+    def position(number):
+        left, right = divmod(number, 32)
+        for step in range(8):
+            left, right = right, left ^ scrambled(right + scrambled(scrambled(5) + step)) % 32
+        return number if (number := 32 * left + right) < 700 else position(number)
+
+    assert Permutation(700, 5).positions_of(range(700)).tolist() == list(map(position, range(700)))
+
+
 def test_neighbours_are_scattered_even_among_a_trillion_rows():
     numbers = np.arange(50_000)
     one, other = (Permutation(10**12, seed).positions_of(numbers) for seed in (0, 1))

@@ -1,3 +1,5 @@
+import random
+
 import corpus_pipeline
 from gameshelf.llm import jobs
 from gameshelf.llm.word_lists import learn_toxic_words
@@ -25,9 +27,12 @@ def test_only_telling_words_are_learned_from_odd_rows_and_copies(spark):
     assert learn_toxic_words(docs, labels(spark, verdicts)) == ["grömpf", "blarg"]
 
 
-def test_the_bounds_hold(spark):
-    docs, verdicts = table(spark, ROWS), labels(spark, LABELS)
-    assert learn_toxic_words(docs, verdicts, max_words=1) == ["grömpf"]
+def test_the_sample_is_bounded_but_not_the_words(spark):
+    many = [f"w{number}" for number in range(6_000)]
+    toxic = [" ".join(random.Random(n).sample(many, len(many))) for n in range(40)]
+    rows = numbered([*toxic, *(prose(n, 6_000) for n in range(80))])
+    docs, verdicts = table(spark, rows), labels(spark, [(n, int(n < 40)) for n in range(120)])
+    assert sorted(learn_toxic_words(docs, verdicts)) == sorted(many)
     assert learn_toxic_words(docs, verdicts, examples_per_class=2) == []
 
 
@@ -44,7 +49,10 @@ def test_unlabelled_documents_are_judged_by_the_labels_of_their_folder(spark, tm
     assert jobs.toxic_words(docs, folder) == []
 
     labels(spark, LABELS).write.parquet(table_path(folder, "labels"))
-    rejected = jobs.judge_quality(spark, folder).where("NOT kept")
+    rejected = jobs.judge_quality(spark, folder, f"{folder}/out").where("NOT kept")
     assert rows_of(rejected, "doc_id", "reasons") == [(n, ["toxic"]) for n in (*range(20), 200)]
+    assert (tmp_path / "out/toxic_words/words.txt").read_text().split() == ["grömpf", "blarg"]
+    assert rows_of(jobs.ablate_rules(spark, f"{folder}/out"), "rule", "n_failed") == [("toxic", 21)]
+    assert rows_of(jobs.compare_policies(spark, f"{folder}/out"), "n_kept")[:2] == [(181,), (202,)]
     kept = corpus_pipeline.filter_quality(spark, docs, folder)
     assert rows_of(kept, "doc_id") == [(n,) for n in (*range(20, 200), 201)]
