@@ -4,20 +4,24 @@ Each stage takes the documents that the one before kept. All but the last return
 and are stored as Parquet before the next begins.
 """
 
+import hashlib
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gameshelf import __version__
 from gameshelf.cli import main
 from gameshelf.llm import jobs
 from gameshelf.llm.documents import read_documents
 from gameshelf.llm.jaccard_join import drop_near_duplicates
 from gameshelf.llm.packing import pack_pieces
 from gameshelf.llm.pseudonyms import pseudonymise
-from gameshelf.llm.quality import keep_good
+from gameshelf.llm.quality import LATEST_POLICY, keep_good
 from gameshelf.llm.substring_dedup import remove_shared_passages
 from gameshelf.llm.tasks import settle_once
 from gameshelf.scratch import output_folder
+from gameshelf.sources import folders
+from gameshelf.sources.tables import table_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,22 +33,35 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep one row with the smallest id."""
+    """Of each group of copies and near copies, keep one row with the smallest id.
+
+    Rows without an id or without words link with nothing, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the 50-word passages that an earlier document has. Documents without words then go."""
+    """Cut the 50-word passages that an earlier document has, and count ``n_chars`` anew.
+
+    Documents without words then go, null and empty ones too. Rows of one id don't cut each other.
+    """
     return remove_shared_passages(docs, report=False).where(r"text RLIKE '[^\\t-\\r ]'")
 
 
 def replace_private_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in place of private values. Every row stays."""
+    """Put pseudonyms in place of private values, and count ``n_chars`` anew.
+
+    Every row stays, and a null or empty text stays as it is.
+    """
     return pseudonymise(docs, jobs.pseudonym_key(), report=False)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is one piece of the end token alone, and a long one is several pieces.
+    Repeated rows are packed each time. Of the documents' columns, only the id is kept.
+    """
     return pack_pieces(jobs.training_pieces(docs), jobs.SEQUENCE_TOKENS)
 
 
@@ -61,14 +78,26 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply all stages to the ``documents`` of a data folder. No documents give no pieces.
 
     What a stage keeps is stored under its name in ``out_dir``, by default a new scratch folder.
-    Started again with the same folder, the run goes on after the last stage that it finished. So
-    take a new folder when the documents or the key change.
+    Started again with the same folder, the run goes on after the last stage that it finished. That
+    is refused if the input files, the stages or the key are no longer the same.
     """
+    if out_dir:
+        _claim(spark, sf_dir, out_dir)
     out_dir, docs = output_folder(spark, out_dir), read_documents(spark, sf_dir)
     for name, apply in STAGES[:-1]:
         docs = settle_once(spark, partial(apply, spark, docs, sf_dir), f"{out_dir}/{name}")
     return STAGES[-1][1](spark, docs, sf_dir)
 
 
+def _claim(spark: SparkSession, sf_dir: str, out_dir: str) -> None:
+    """Note what the stages in a folder are made from. A slow hash keeps the key hard to guess."""
+    files = folders.fingerprint(spark, [table_path(sf_dir, t) for t in ("documents", "labels")])
+    recipe = f"{files} {[name for name, _ in STAGES]} {LATEST_POLICY} {__version__}"
+    digest = hashlib.pbkdf2_hmac("sha256", jobs.pseudonym_key(), recipe.encode(), 600_000).hex()
+    if folders.list_names(spark, f"{out_dir}/_made_from") not in ([], [digest]):
+        raise ValueError(f"{out_dir} holds stages of other documents or settings")
+    folders.write_file(spark, f"{out_dir}/_made_from/{digest}", b"")
+
+
 if __name__ == "__main__":
-    main(jobs={"run": run})
+    main(jobs={"run": jobs.needing_key(run)})

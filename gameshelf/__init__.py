@@ -4,4 +4,4 @@
 services. ``plans`` and ``streaming`` put them together into jobs.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
