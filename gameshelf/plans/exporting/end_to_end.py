@@ -16,6 +16,7 @@ from gameshelf.plans.exporting.export import DEFAULT_PLATFORM, EXPORT
 from gameshelf.plans.harvesting import harvest
 from gameshelf.plans.loading.load import add_harvest, harvested_records
 from gameshelf.scratch import output_folder
+from gameshelf.session import side_by_side
 from gameshelf.sources import folders
 from gameshelf.sources.catalog import open_catalog, read_games
 from gameshelf.sources.csv_files import read_csv, write_csv
@@ -60,16 +61,20 @@ def _run(
 ) -> DataFrame:
     out_dir = output_folder(spark, out_dir)
     harvest_dir, export_dir = f"{out_dir}/harvest", f"{out_dir}/export"
+    snapshot_dir = f"{harvest_dir}/snapshot"
 
-    if not folders.is_finished(spark, harvest_dir):
-        save_harvest(spark, data_dir, harvest_dir)
-        folders.mark_finished(spark, harvest_dir)
-    run_report = spark.read.schema("records BIGINT").parquet(f"{harvest_dir}/run_report")
+    def harvested() -> DataFrame:
+        if not folders.is_finished(spark, harvest_dir):
+            save_harvest(spark, data_dir, harvest_dir)
+            folders.mark_finished(spark, harvest_dir)
+        return harvested_records(spark, data_dir, snapshot_dir)
 
+    records, catalog = side_by_side(
+        spark, harvested, lambda: open_catalog(spark, catalog_dir or out_dir, seed)
+    )
     # The catalog itself remembers the load, so no stop can fall between loading and noting it.
-    catalog = open_catalog(spark, catalog_dir or out_dir, seed)
-    snapshot_dir = f"{harvest_dir}/snapshot"
-    add_harvest(catalog, harvested_records(spark, data_dir, snapshot_dir), snapshot_dir)
+    add_harvest(catalog, records, snapshot_dir)
+    run_report = spark.read.schema("records BIGINT").parquet(f"{harvest_dir}/run_report")
 
     if not all(folders.is_finished(spark, path) for path in (export_dir, f"{out_dir}/summary")):
         written = Observation()

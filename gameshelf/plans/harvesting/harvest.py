@@ -17,6 +17,7 @@ from gameshelf.operators.listing import LAST_PAGE
 from gameshelf.plans.harvesting.listings import read_walk
 from gameshelf.schemas import ENTRY_POSITION
 from gameshelf.scratch import checkpoint, output_folder, stage
+from gameshelf.session import side_by_side
 from gameshelf.sources.snapshots import read_snapshot, write_snapshot
 from gameshelf.sources.tables import read_table, save_table
 
@@ -107,8 +108,8 @@ def save_wide_harvest(
     records = lookups.describe_entries(
         listing.unnest_records(walked), read_table(spark, data_dir, "detail_responses")
     )
-    report = _save(records, points.withColumn("records", F.col("entries")), out_dir)
-    save_table(lookups.failed_pages(report), f"{out_dir}/failures")
+    report = points.withColumn("records", F.col("entries"))
+    _save(records, report, lookups.failed_pages(points), out_dir)
 
 
 def save_narrow_harvest(
@@ -125,9 +126,9 @@ def save_narrow_harvest(
     records = entries.where(F.isnull("failure"))
     per_run = records.groupBy("run_id").agg(F.count("*").alias("records"))
     points = listing.resume_points(runs, walked, last_page)
-    report = _save(records, points.join(per_run, "run_id", "left").fillna(0, "records"), out_dir)
-    failures = lookups.failed_pages(report).unionByName(lookups.failed_lookups(entries))
-    save_table(failures, f"{out_dir}/failures")
+    report = points.join(per_run, "run_id", "left").fillna(0, "records")
+    failures = lookups.failed_pages(points).unionByName(lookups.failed_lookups(entries))
+    _save(records, report, failures, out_dir)
 
 
 def read_harvest(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -142,11 +143,13 @@ def read_harvest(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return saved.withColumn("raw", raw).select(*ENTRY_POSITION, *typed_fields("raw"))
 
 
-def _save(records: DataFrame, report: DataFrame, out_dir: str) -> DataFrame:
-    """Write the snapshot and the report of its runs, and return the report as written."""
-    write_snapshot(records, f"{out_dir}/snapshot", ENTRY_POSITION)
-    report = save_table(report, f"{out_dir}/run_report")
+def _save(records: DataFrame, report: DataFrame, failures: DataFrame, out_dir: str) -> None:
+    report, *_ = side_by_side(
+        records.sparkSession,
+        lambda: save_table(report, f"{out_dir}/run_report"),
+        lambda: save_table(failures, f"{out_dir}/failures"),
+        lambda: write_snapshot(records, f"{out_dir}/snapshot", ENTRY_POSITION),
+    )
     if log.isEnabledFor(logging.INFO):
         totals = report.agg(F.zeroifnull(F.sum("records")), F.count("resume_page")).first()
         log.info("harvested %s records and %s runs broke off, see %s", *totals, out_dir)
-    return report

@@ -17,6 +17,7 @@ from gameshelf.plans.harvesting.harvest import read_harvest
 from gameshelf.plans.loading.snapshots import quarantine
 from gameshelf.schemas import ENTRY_ORDER, FILE_RECORD_ORDER, GAMES, RUN_ORDER
 from gameshelf.scratch import output_folder, stage
+from gameshelf.session import side_by_side
 from gameshelf.sources.catalog import HARVEST_COLUMNS, open_catalog, read_games
 from gameshelf.sources.reports import write_report
 from gameshelf.sources.snapshots import read_array_files
@@ -30,9 +31,11 @@ def load_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     Also writes a ``report`` of every record and a ``quarantine`` of the rejected files.
     """
     out_dir = output_folder(spark, out_dir)
-    files = snapshot_files.read_files(read_table(spark, data_dir, "snapshot_files"))
-    catalog = open_catalog(spark, out_dir, read_games(spark, data_dir))
-    quarantine(files, out_dir)
+    files, catalog = side_by_side(
+        spark,
+        lambda: snapshot_files.read_files(read_table(spark, data_dir, "snapshot_files")),
+        lambda: open_catalog(spark, out_dir, read_games(spark, data_dir)),
+    )
     add_files(files, catalog, out_dir)
     return catalog.read().select(*GAMES)
 
@@ -65,7 +68,6 @@ def load_folder(
     ``ignored`` because its id was stored by then.
     """
     files = snapshot_files.read_files(read_array_files(spark, folder, expected))
-    quarantine(files, out_dir)
     added = add_files(files, open_catalog(spark, out_dir, seed), out_dir)
     keyless = "if(verdict = 'ok', bigint(size(filter(items.id, id -> id IS NULL))), 0)"
     return (
@@ -116,23 +118,28 @@ def insert_new(
     order: Sequence[str],
     sources: Mapping[str, str],
     label: str | None = None,
-) -> DataFrame:
-    """Store the first record of every game that the catalog lacks, and return those records.
+) -> None:
+    """Store the first record of every game that the catalog lacks.
 
     ``sources`` maps the columns that tell where a record stood to those of the catalog.
     """
     added, count = records_to_insert(records, catalog.read(), order)
     catalog.append(flatten(added, *sources).withColumnsRenamed(dict(sources)), label, count)
-    return added
 
 
 def add_files(
     files: DataFrame, catalog: ParquetTable, out_dir: str, label: str | None = None
 ) -> DataFrame:
-    """Report the records of the sound files and insert them. Returns those that got in."""
+    """Quarantine and report, and only then insert. Returns the records that got in."""
     records = snapshot_files.accepted_records(files)
-    _report(records, f"{out_dir}/report")
-    return insert_new(catalog, records, FILE_RECORD_ORDER, {}, label)
+    (added, count), *_ = side_by_side(
+        files.sparkSession,
+        lambda: records_to_insert(records, catalog.read(), FILE_RECORD_ORDER),
+        lambda: quarantine(files, out_dir),
+        lambda: _report(records, f"{out_dir}/report"),
+    )
+    catalog.append(flatten(added), label, count)
+    return added
 
 
 def _report(records: DataFrame, path: str) -> None:

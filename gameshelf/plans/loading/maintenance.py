@@ -55,8 +55,11 @@ def maintain_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = N
             folders.mark_finished(spark, progress)
             log.info("finished the stage '%s' in %s", name, out_dir)
 
-    current = catalog.read().select(*GAMES, F.lit(False).alias("archived"))
-    return current.unionByName(archive.read().withColumn("archived", F.lit(True)))
+    current, retired = (
+        spark.read.parquet(f"{out_dir}/{name}").select(*GAMES, F.lit(archived).alias("archived"))
+        for name, archived in (("catalog", False), ("archive", True))
+    )
+    return current.union(retired)
 
 
 def load_new_files(catalog: ParquetTable, files: DataFrame, out_dir: str) -> None:
@@ -74,8 +77,9 @@ def load_new_files(catalog: ParquetTable, files: DataFrame, out_dir: str) -> Non
         add_files(read_files(stopped), catalog, out_dir, f"files_{batch}")
 
     new_files = read_files(files.join(entered, _FILE_KEY, "left_anti"))
-    quarantine(new_files, out_dir)
     sound = new_files.where("verdict = 'ok'").select(*_FILE_KEY, F.lit(batch + 1).alias("batch"))
-    if not sound.isEmpty():
+    if sound.isEmpty():
+        quarantine(new_files, out_dir)
+    else:
         loaded.append(in_few_files(sound))
         add_files(new_files, catalog, out_dir, f"files_{batch + 1}")
