@@ -21,21 +21,26 @@ def names() -> set[str]:
 
 def statement(name: str) -> str:
     """One self-contained query for ``name``."""
-    parts = ",\n".join(f"{part} AS (\n{text})" for part, text in _parts(name).items())
-    return f"WITH {parts}\nSELECT * FROM {name}"
+    return completed(_texts()[name])
 
 
-def _parts(name: str) -> dict[str, str]:
-    """The text of ``name``, after the texts of everything that it uses."""
-    text = _texts()[name]
+def completed(query: str) -> str:
+    """A query together with all statements that it names."""
+    parts = _parts(query) | {"result": query}
+    listed = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
+    return f"WITH {listed}\nSELECT * FROM result"
+
+
+def _parts(text: str) -> dict[str, str]:
+    """The texts of everything that ``text`` uses, each after those that it uses itself."""
     parts = {part: statement(part) for line in _NESTS.findall(text) for part in line.split(", ")}
     for use in (use for line in _USES.findall(text) for use in line.split(", ")):
         used, _, alias = use.partition(" as ")
         if used in _texts():
-            parts |= _parts(used)
+            parts |= _parts(_texts()[used]) | {used: _texts()[used]}
         if alias:
             parts[alias] = f"SELECT * FROM {used}"
-    return parts | {name: text}
+    return parts
 
 
 @cache

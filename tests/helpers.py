@@ -109,13 +109,13 @@ def read_rows(data_dir, name):
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 
 
-def stated_result(name, data_dir):
-    """What a job's SQL statement gives for these tables."""
+def sql_result(sql, data_dir):
+    """What a query gives for these tables in DuckDB."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(path.stem)
-        return connection.sql(statement(name)).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def rows_of(frame, *columns):
@@ -151,7 +151,11 @@ def assert_same_rows(actual, expected):
 
 
 def assert_as_stated(frame, name, data_dir):
-    expected = stated_result(name, data_dir)
+    assert_as_sql(frame, statement(name), data_dir)
+
+
+def assert_as_sql(frame, sql, data_dir):
+    expected = sql_result(sql, data_dir)
     assert frame.columns == expected.column_names
     assert_same_rows(rows_of(frame), (tuple(row.values()) for row in expected.to_pylist()))
 
