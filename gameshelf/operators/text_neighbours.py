@@ -3,28 +3,33 @@
 Copies, and texts that differ only in words that no other text has, are one *profile*: they rank
 all partners alike, so only one of them is searched for.
 
-Each text sets aside its commonest words, as many as can add at most half the threshold to any
-cosine. All texts order the words alike, so the shared words that either text of a pair sets aside
-are all set aside by one of them. A pair at the threshold thus gets at least the other half from
-words that both keep. Every pair that does gets its true cosine, once. None is missed.
-
-Texts are dealt into *blocks*, and products are added up for two blocks at a time, which bounds a
-task's memory however many texts share a word. A word goes only to the blocks that hold it. The work
-for a word grows with the square of the number of texts that keep it.
+All texts order their words alike, the rarest first. A word's *rest* in a text is the share of the
+text's norm from that word on. A cosine is at most the product of the two rests at the first shared
+word (Anastasiu and Karypis, "L2AP", 2014). So that word *leads* in both texts, with a rest at the
+threshold or above, and is *strong* in one, with a rest at the threshold's square root or above.
+
+Most words are strong in few texts, and a text meets only those few for each of its leads: work in
+proportion to the catalog. The other words are *hot*, as those of a blurb that many games share.
+Only texts that a hot word leads are dealt into *blocks*, family by family, and their products are
+added up for two blocks at a time. That bounds a task's memory however large a family is, while the
+work grows with the family's square. Either way a pair gets its true cosine once. None is missed.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gameshelf.functions.catalog import lacks_description, words
+from gameshelf.functions.evaluation import once
 from gameshelf.operators.joins import join_back
 from gameshelf.operators.neighbours import hand_out
+from gameshelf.operators.ordering import with_row_number
 from gameshelf.operators.picking import keep_top
 from gameshelf.operators.word_products import pairs_reaching, products_of
-from gameshelf.scratch import checkpoint, stage
+from gameshelf.scratch import checkpoint, stage, stage_measuring
 from gameshelf.shipping import ship_package
 
-# How many texts a block has on average. It has no effect on the result.
+# A word is hot if it is strong in more texts than this. Neither size has an effect on the result.
+HOT_TEXTS = 64
 BLOCK_TEXTS = 1024
 
 # Sums taken in different orders agree to this many decimals, which keeps ties ties.
@@ -32,6 +37,7 @@ _DECIMALS = 10
 # Bounds are loosened by this much, so that rounding never rules out a pair.
 _SLACK = 1e-9
 _BLOCKS = ("block", "other_block")
+_PAIRS = "id LONG, other_id LONG, block LONG, other_block LONG"
 
 
 def nearest_by_description(games: DataFrame, count: int = 5, threshold: float = 0.5) -> DataFrame:
@@ -43,9 +49,9 @@ def nearest_by_description(games: DataFrame, count: int = 5, threshold: float =
     leaders = stage(keep_top(texts, ["profile"], ["norm", "id"], count + 1))
     vectors = leaders.where("place = 1")
 
-    ship_package(games.sparkSession)
-    verified = _products(stage(possible_pairs(vectors, threshold)), vectors)
-    between = verified.where(F.col("cosine") >= threshold - _SLACK).drop("cosine")
+    verified = _verified(vectors, threshold).where(F.col("cosine") >= threshold - _SLACK)
+    sides = "array(struct(profile, other), struct(other AS profile, profile AS other))"
+    between = verified.selectExpr(f"inline({sides})", "product")
     within = leaders.where("place = 2").selectExpr("profile", "profile AS other", "mass AS product")
     pairs = between.unionByName(within)
     offers = leaders.selectExpr("profile AS other", "id AS similar_id", "norm")
@@ -99,45 +105,87 @@ def _weigh(bags: DataFrame) -> DataFrame:
     )
 
 
-def possible_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
-    """Every pair of ``id`` and ``other_id`` that may reach the threshold, once, with its blocks."""
-    blocks = vectors.count() // BLOCK_TEXTS + 1
-
-    def block_of(name: str) -> Column:
-        return F.pmod(F.xxhash64(name), F.lit(blocks))
-
-    half = threshold / 2
+def _verified(vectors: DataFrame, threshold: float) -> DataFrame:
+    """The dot ``product`` and ``cosine`` of every two profiles that may reach the threshold."""
+    least = threshold - _SLACK
     commonest_first = Window.partitionBy("id").orderBy(F.desc("games"), "term")
-    kept = stage(
+    postings = stage(
         vectors.select("id", "norm", F.inline("entries"))
         .withColumn("weight", F.expr("weight / norm"))
-        .withColumn("norm_so_far", F.sqrt(F.sum(F.expr("weight * weight")).over(commonest_first)))
-        .where(F.col("norm_so_far") > half)
-        .groupBy("term", block_of("id").alias("block"))
-        .agg(F.collect_list(F.struct("id", "weight")).alias("holders"))
+        .withColumn("rest", F.sqrt(F.sum(F.expr("weight * weight")).over(commonest_first)))
+        .where(F.col("rest") > threshold / 2)
     )
+    leads, figures = stage_measuring(_leads(postings, least), hot=F.count("family"))
+    verified = _direct_products(_pairs_by_lead(leads, least), vectors)
+    if not figures["hot"]:
+        return verified
+    ship_package(vectors.sparkSession)
+    members = stage(leads.select("family", "id").dropna().distinct())
+    blocks = with_row_number(members, "number", ["family", "id"])
+    dealt = postings.join(blocks.selectExpr("id", f"number div {BLOCK_TEXTS} AS block"), "id")
+    return verified.union(_products(stage(_pairs_by_block(dealt, threshold / 2)), vectors))
+
+
+def _leads(postings: DataFrame, least: float) -> DataFrame:
+    """The leads that are strong somewhere. A text's ``family`` is its rarest hot lead, if any."""
+    leads = postings.where(F.col("rest") >= least).withColumn("strong", F.col("rest") ** 2 >= least)
+    per_word = leads.where("strong").groupBy("term").agg((F.count("*") > HOT_TEXTS).alias("hot"))
+    family = F.expr("max_by(term, if(hot, rest, NULL)) OVER (PARTITION BY id) AS family")
+    return join_back(leads, per_word, "term").select("id", "term", "rest", "strong", "hot", family)
+
+
+def _pairs_by_lead(leads: DataFrame, least: float) -> DataFrame:
+    """The pairs whose rests at a shared lead are large enough, unless blocks take both texts."""
+    leads = leads.where("NOT hot")
+    others = leads.where("strong").selectExpr("term", "struct(id, rest, family) AS other")
+    return (
+        leads.join(others, "term")
+        .where(F.expr("rest * other.rest") >= least)
+        .where("id != other.id AND (family IS NULL OR other.family IS NULL)")
+        .selectExpr("least(id, other.id) AS id", "greatest(id, other.id) AS other_id")
+        .distinct()
+    )
+
+
+def _direct_products(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Verify pairs one by one, in time linear in the two texts' words."""
+    ones = vectors.selectExpr(
+        "id", "profile", "norm", "map_from_arrays(entries.term, entries.weight) AS weights"
+    )
+    others = ones.toDF("other_id", "other", "other_norm", "other_weights")
+    by_word = "map_values(map_zip_with(weights, other_weights, (term, x, y) -> nvl(x * y, 0D)))"
+    return (
+        pairs.join(ones, "id")
+        .join(others, "other_id")
+        .withColumn("product", once(F.expr(f"aggregate({by_word}, 0D, (sum, part) -> sum + part)")))
+        .selectExpr("profile", "other", "product", "product / (norm * other_norm) AS cosine")
+    )
+
+
+def _pairs_by_block(postings: DataFrame, half: float) -> DataFrame:
+    """The pairs that get ``half`` of the threshold from the words whose rests are above that half.
+
+    The shared words that either text leaves out are all left out by one of the two, and so can add
+    no more than the other half. A word goes only to the blocks that hold it.
+    """
+    holders = F.collect_list(F.struct("id", "weight")).alias("holders")
+    kept = stage(postings.groupBy("term", "block").agg(holders))
     return (
         kept.join(kept.toDF("term", "other_block", "other_holders"), "term")
         .where("block < other_block OR block = other_block AND size(holders) > 1")
         .groupBy(*_BLOCKS)
-        .applyInArrow(lambda rows: pairs_reaching(rows, half - _SLACK), "id LONG, other_id LONG")
-        .withColumns({"block": block_of("id"), "other_block": block_of("other_id")})
+        .applyInArrow(lambda rows: pairs_reaching(rows, half - _SLACK), _PAIRS)
     )
 
 
 def _products(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The dot ``product`` and the ``cosine`` of each pair, from the side of either ``profile``.
-
-    A text is sent once to each block that has partners for it, however many they are.
-    """
+    """Verify pairs by blocks. A text is sent once to each block that has partners for it."""
     needed = pairs.selectExpr(*_BLOCKS, "explode(array(id, other_id)) AS id").distinct()
     texts = needed.toDF("one", "two", "id").join(
         vectors.select("id", "profile", "norm", "entries"), "id"
     )
-    sides = "array(struct(profile, other), struct(other AS profile, profile AS other))"
     return (
         pairs.groupBy(*_BLOCKS)
         .cogroup(texts.groupBy("one", "two"))
         .applyInArrow(products_of, "profile STRING, other STRING, product DOUBLE, cosine DOUBLE")
-        .selectExpr(f"inline({sides})", "product", "cosine")
     )

@@ -28,7 +28,8 @@ def pairs_reaching(words: pa.Table, least: float) -> pa.Table:
     if words["block"][0] == words["other_block"][0]:
         reached = np.triu(reached, 1)
     rows, columns = np.nonzero(reached)
-    return pa.table({"id": one.ids[rows], "other_id": other.ids[columns]})
+    blocks = {name: pa.repeat(words[name][0], len(rows)) for name in ("block", "other_block")}
+    return pa.table({"id": one.ids[rows], "other_id": other.ids[columns]} | blocks)
 
 
 def products_of(pairs: pa.Table, texts: pa.Table) -> pa.Table:

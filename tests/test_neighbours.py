@@ -3,11 +3,15 @@
 import math
 import random
 from collections import Counter
+from functools import cache, partial
 from itertools import groupby, product
+from operator import methodcaller
+from pathlib import Path
 from string import ascii_lowercase
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gameshelf.operators import neighbours, text_neighbours
 from gameshelf.operators.text_neighbours import nearest_by_description
@@ -23,6 +27,7 @@ def _words(text):
     return ["".join(run).lower() for is_letter, run in groupby(text, str.isalpha) if is_letter]
 
 
+@cache
 def _all_cosines(data_dir):
     """The cosine of every pair of games that reaches 0.5."""
     bags = {
@@ -90,20 +95,52 @@ def test_sample_descriptions_get_their_exact_neighbours(spark, sample_dir):
     assert_same_rows(rows_of(found), _best_five(_all_cosines(sample_dir)))
 
 
-@pytest.mark.parametrize("size", [2_000, 16_000])
-def test_partners_are_found_at_any_size_by_verifying_few_pairs(spark, tmp_path, monkeypatch, size):
-    verified, products = [], text_neighbours._products
+def _watch(monkeypatch, **measures):
+    """A list that gets a measure of the first argument of each named step of the search."""
+    figures = []
+
+    def watched(step, measure, rows, *rest):
+        rows = stage(rows)
+        figures.append(measure(rows))
+        return step(rows, *rest)
+
+    for name, measure in measures.items():
+        step = partial(watched, getattr(text_neighbours, name), measure)
+        monkeypatch.setattr(text_neighbours, name, step)
+    return figures
 
-    def watch(pairs, vectors):
-        pairs = stage(pairs)
-        verified.append(pairs.count())
-        return products(pairs, vectors)
 
-    monkeypatch.setattr(text_neighbours, "_products", watch)
+@pytest.mark.parametrize("size", [2_000, 16_000])
+def test_partners_are_found_at_any_size_by_verifying_few_pairs(spark, tmp_path, monkeypatch, size):
+    count = methodcaller("count")
+    verified = _watch(monkeypatch, _products=count, _direct_products=count)
     data_dir = write_tables(tmp_path, games=_scattered_pairs(size // 2))
     found = rows_of(similar_games_by_description(spark, data_dir))
     assert all(other == one ^ 1 and 0.55 < cosine < 0.65 for one, other, cosine in found)
-    assert len(found) >= 0.97 * size and verified[0] <= 30 * size
+    assert len(found) >= 0.97 * size and sum(verified) <= 30 * size
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_under_a_hundredth_of_all_pairs_is_ever_looked_at(spark, sample_dir, monkeypatch, scale):
+    def meetings(leads):
+        per_word = leads.groupBy("term").agg(F.expr("count(*) * count_if(strong) AS cells"))
+        return per_word.agg(F.sum("cells")).first()[0]
+
+    def all_cells(postings):
+        return postings.select("id").distinct().count() ** 2
+
+    cells = _watch(monkeypatch, _pairs_by_lead=meetings, _pairs_by_block=all_cells)
+    games = read_table(spark, str(Path(sample_dir).with_name(scale)), "games")
+    assert not nearest_by_description(games).isEmpty()
+    assert sum(cells) < games.count() ** 2 / 200
+
+
+@pytest.mark.parametrize("hot_texts", [0, 2])
+def test_what_counts_as_hot_changes_no_neighbour(spark, sample_dir, monkeypatch, hot_texts):
+    monkeypatch.setattr(text_neighbours, "HOT_TEXTS", hot_texts)
+    monkeypatch.setattr(text_neighbours, "BLOCK_TEXTS", 100)
+    found = nearest_by_description(read_table(spark, sample_dir, "games"))
+    assert_same_rows(rows_of(found), _best_five(_all_cosines(sample_dir)))
 
 
 @pytest.mark.parametrize("size", [200, 1_200])
