@@ -149,6 +149,36 @@ def with_row_number(
     return Ordered.by(rows, order, within).row_number(name).rows
 
 
+def with_next(rows: DataFrame, name: str, order: Sequence[str], *columns: str) -> DataFrame:
+    """Add these columns of the row after, as a struct. After the last row comes the first.
+
+    Unlike ``Ordered.previous`` this suits wide values, since none is broadcast. The first row of
+    each slice also travels to the end of the slice before it. Ties go by the ``columns``.
+    """
+    key, value = F.struct(*order), F.struct(*columns)
+    total = rows.count()
+    slices = _slices_for(rows, total) if total else 1
+    is_first = key == rows.agg(F.min(key)).scalar()
+    if slices > 1:
+        bounds = _sample_bounds(rows, key, total, slices)
+        rows = _with_slice(rows, key, bounds, slices - 1)
+        opens_slice = F.get(bounds, F.col(_SLICE) - 1) == key
+        before = F.when(is_first, F.size(F.array_compact(bounds)))
+        before = before.when(opens_slice, F.array_position(bounds, key).cast("int") - 1)
+    else:
+        rows, before = rows.withColumn(_SLICE, F.lit(0)), F.when(is_first, 0)
+    places = F.posexplode(F.array(_SLICE, before)).alias("_visiting", "_place")
+    in_slice = Window.partitionBy("_place").orderBy("_visiting", *order, *columns)
+    return (
+        rows.select("*", places)
+        .where("_place IS NOT NULL")
+        .repartitionById(slices, "_place")
+        .withColumn(name, F.lead(value).over(in_slice))
+        .where("_visiting = 0")
+        .drop(_SLICE, "_visiting", "_place")
+    )
+
+
 def _plus(own: Column, carried: Column) -> Column:
     return own + F.zeroifnull(carried)
 

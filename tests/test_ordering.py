@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from gameshelf.operators.ordering import Ordered, with_row_number
-from tests.helpers import at, rows_of
+from gameshelf.operators.ordering import Ordered, with_next, with_row_number
+from tests.helpers import at, final_plan, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -53,5 +53,15 @@ def test_a_hot_group_is_spread_over_sorted_consecutive_partitions(spark):
     assert max(Counter(partition for *_, partition in stored).values()) < 40_000 / 4
 
 
+@pytest.mark.parametrize(("count", "keys"), [(0, 1), (1, 1), (9_000, 9_000), (9_000, 3)])
+def test_the_next_row_is_found_across_slices_and_around_the_end(spark, count, keys):
+    rows = [(n * keys // count or None, f"{n:05}") for n in range(count)]
+    frame = spark.createDataFrame(rows[::-1], "key BIGINT, value STRING")
+    result = with_next(frame, "next", ["key"], "value").select("value", "next.value")
+    values = [value for _, value in rows]
+    assert sorted(map(tuple, result.collect())) == list(zip(values, values[1:] + values[:1]))
+    assert "Broadcast" not in final_plan(result)
+
+
 def test_no_rows(spark):
     assert with_row_number(spark.range(0), "n", ["id"]).collect() == []
