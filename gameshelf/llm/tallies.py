@@ -4,10 +4,16 @@ Texts are dealt into *lots* of a few MB. A lot counts its own signatures and sen
 one to a bucket, packed into arrays. The bucket adds up, and answers only about signatures that
 another lot has too. So a signature that every text has costs one entry per lot, no id travels
 with it, and the texts themselves are shuffled only once.
+
+Nobody sends to more than ``MAX_FAN_OUT`` buckets. With more lots than that, buckets stand in levels
+and pass their sums on, each level settling one more digit of a signature's last bucket. So rows
+grow in proportion to the lots, and no bucket gets more than a lot's worth at any size.
 """
 
+import itertools
 import math
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +25,8 @@ from pyspark.sql import functions as F
 from gameshelf.llm.arrays import changes, from_blobs, owners_of, to_blobs
 from gameshelf.llm.tasks import ROW_BYTES, Columns, map_cogroups, map_groups
 
+MAX_FAN_OUT = 256
+
 _MIN_LOT_BYTES = 128 << 10
 
 
@@ -55,7 +63,7 @@ class Tally(NamedTuple):
         return self.take(pd.Index(self.signatures).get_indexer(signatures))
 
 
-_PACKED = "lot INT, bucket INT, " + ", ".join(f"{name} BINARY" for name in Tally._fields)
+_PACKED = "sender INT, bucket INT, " + ", ".join(f"{name} BINARY" for name in Tally._fields)
 
 
 def with_tallies(
@@ -72,24 +80,50 @@ def with_tallies(
     """
     lots = _number_of_lots(texts, lot_bytes)
     dealt = texts.withColumn("lot", F.pmod(F.hash("doc_id", F.octet_length("text")), F.lit(lots)))
+    route = _Route.between(lots)
 
     def send(rows: pa.RecordBatch) -> Columns:
-        own = count(rows)
-        buckets = (own.signatures >> 32) * lots >> 32
-        return _pack(own, np.full(len(buckets), rows["lot"][0].as_py()), buckets)
+        return route.deal(count(rows), rows["lot"][0].as_py())
 
     def receive(rows: pa.RecordBatch, answers: pa.RecordBatch) -> Columns:
-        def complete(own: Tally) -> Tally:
-            totals = _unpack(answers)[0]
-            places = np.searchsorted(own.signatures, totals.signatures)
-            for column, values in zip(own, totals):
-                column[places] = values
-            return own
+        return use(rows, partial(_completed, answers))
+
+    answers = _answers(map_groups(dealt, "lot", send, _PACKED), route)
+    return map_cogroups(dealt, answers.withColumnRenamed("sender", "lot"), ["lot"], receive, schema)
+
+
+class _Route(NamedTuple):
+    """A step to one level of ``buckets``, which changes the digit worth ``stride`` of a number."""
+
+    buckets: int
+    fan_out: int
+    stride: int
 
-        return use(rows, complete)
+    @classmethod
+    def between(cls, lots: int) -> "_Route":
+        """The first of as few steps as reach a bucket for each lot."""
+        levels = next(levels for levels in itertools.count(1) if MAX_FAN_OUT**levels >= lots)
+        fan_out = next(fan_out for fan_out in itertools.count(1) if fan_out**levels >= lots)
+        return cls(fan_out**levels, fan_out, fan_out ** (levels - 1))
 
-    answers = map_groups(map_groups(dealt, "lot", send, _PACKED), "bucket", _answer, _PACKED)
-    return map_cogroups(dealt, answers, ["lot"], receive, schema)
+    def deal(self, summed: Tally, sender: int) -> Columns:
+        last = ((summed.signatures >> 32) + 2**31) * self.buckets >> 32
+        buckets = last - last % self.stride + sender % self.stride
+        return _pack(summed, np.full(len(buckets), sender), buckets)
+
+
+def _answers(packed: DataFrame, route: _Route) -> DataFrame:
+    """What the buckets that ``route`` has led to tell their senders."""
+    if route.stride == 1:
+        return map_groups(packed, "bucket", lambda rows: _answer(rows, rows[:0]), _PACKED)
+    onward = route._replace(stride=route.stride // route.fan_out)
+
+    def pass_on(rows: pa.RecordBatch) -> Columns:
+        return onward.deal(_unpack(rows)[0].summed(), rows["bucket"][0].as_py())
+
+    above = _answers(map_groups(packed, "bucket", pass_on, _PACKED), onward)
+    above = above.withColumn("bucket", F.col("sender"))
+    return map_cogroups(packed, above, ["bucket"], _answer, _PACKED)
 
 
 def _number_of_lots(texts: DataFrame, lot_bytes: int) -> int:
@@ -98,22 +132,31 @@ def _number_of_lots(texts: DataFrame, lot_bytes: int) -> int:
     return max(math.ceil(size / lot_bytes), min(2 * cores, math.ceil(size / _MIN_LOT_BYTES)))
 
 
-def _answer(packed: pa.RecordBatch) -> Columns:
-    """The totals that differ from a lot's own. Two neighbours that are equal don't matter."""
+def _answer(packed: pa.RecordBatch, from_above: pa.RecordBatch) -> Columns:
+    """The totals that differ from a sender's own. Two neighbours that are equal don't matter."""
     entries, rows = _unpack(packed)
-    totals = entries.summed().of(entries.signatures)
+    totals = _completed(from_above, entries.summed()).of(entries.signatures)
     elsewhere = totals.subsets + totals.neighbours > entries.subsets + entries.neighbours
     news = np.flatnonzero(elsewhere & (totals.subsets > 0))
-    lots, buckets = (packed[name].to_numpy()[rows[news]] for name in ("lot", "bucket"))
-    return _pack(totals.take(news), lots, buckets)
+    senders, buckets = (packed[name].to_numpy()[rows[news]] for name in ("sender", "bucket"))
+    return _pack(totals.take(news), senders, buckets)
+
+
+def _completed(answers: pa.RecordBatch, own: Tally) -> Tally:
+    """A summed tally with the totals of the whole corpus in place of its own."""
+    totals = _unpack(answers)[0]
+    places = np.searchsorted(own.signatures, totals.signatures)
+    for column, values in zip(own, totals):
+        column[places] = values
+    return own
 
 
-def _pack(tally: Tally, lots: np.ndarray, buckets: np.ndarray) -> Columns:
-    """One row for each run of entries with the same lot and bucket."""
-    starts = np.flatnonzero(changes(lots, buckets))
-    bounds = np.append(starts, len(lots))
+def _pack(tally: Tally, senders: np.ndarray, buckets: np.ndarray) -> Columns:
+    """One row for each run of entries with the same sender and bucket."""
+    starts = np.flatnonzero(changes(senders, buckets))
+    bounds = np.append(starts, len(senders))
     blobs = {name: to_blobs(part.astype("<i8"), bounds) for name, part in tally._asdict().items()}
-    return {"lot": lots[starts], "bucket": buckets[starts]} | blobs
+    return {"sender": senders[starts], "bucket": buckets[starts]} | blobs
 
 
 def _unpack(packed: pa.RecordBatch) -> tuple[Tally, np.ndarray]:
