@@ -7,7 +7,6 @@ moves about three times the corpus where single windows would move it fifty time
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gameshelf.llm.arrays import bounds_of, changes, dense_ranks, least, mix, owners_of, ranges
+from gameshelf.llm.arrays import changes, mix, owners_of
 from gameshelf.llm.documents import ids_and_texts
 from gameshelf.llm.spans import SPANS, merge_spans, text_version
 from gameshelf.llm.tasks import Columns, map_buckets, map_chunks
@@ -30,48 +29,53 @@ _MIN_BUCKET_STRETCHES = 256
 _STRETCHES_AT_ONCE = 50_000
 _TRAVELLING = f"{SPANS}, bucket BIGINT, lead INT, packed BINARY"
 
-
-@dataclass(frozen=True)
-class Stretches:
-    """The distinct stretches of some buckets, each at its first occurrence."""
-
-    words: Words
-    # How many words stand before the minimiser.
-    leads: np.ndarray
-    # The rank of the document among those at hand, and the first word's position in it.
-    documents: np.ndarray
-    starts: np.ndarray
-
-
-# Given stretches and the window width, the numbers of stretches and the offsets of repeats there.
-Matcher = Callable[[Stretches, int], tuple[np.ndarray, np.ndarray]]
+# Given stretches, the words of their chunk and the window width: those stretches, perhaps merged,
+# and which of them are repeats through and through.
+Screen = Callable[[pa.RecordBatch, Words, int], tuple[pa.RecordBatch, np.ndarray]]
+# Given the stretches of whole buckets and the window width: the repeated spans in them.
+Matcher = Callable[[pa.RecordBatch, int], Iterator[Columns]]
 
 
 def repeated_spans(
-    docs: DataFrame,
-    width: int,
-    matcher: Matcher,
-    within_documents: bool,
-    bucket_limit: int | None = None,
+    docs: DataFrame, width: int, screen: Screen, match: Matcher, bucket_limit: int | None = None
 ) -> DataFrame:
-    """The spans of words covered by windows that ``matcher`` finds to be repeats.
+    """The spans of words that ``screen``, before the shuffle, or ``match`` finds to be repeats.
 
-    A stretch that equals an earlier one is a repeat as a whole, which is settled both before and
-    after the shuffle. So copies of a passage send one stretch per chunk. A minimiser with more
-    than about ``bucket_limit`` stretches is split: its windows travel alone, each by its own hash.
+    A stretch has the ``doc_id`` and ``version`` of its text, its ``start`` and ``end`` there, its
+    ``bucket``, and as ``lead`` the number of words before its minimiser. One that is screened out
+    needn't travel, so copies of a passage send one stretch per chunk. A minimiser with more than
+    about ``bucket_limit`` stretches is split: its windows travel alone, each by its own hash.
     """
     if width < 1:
         raise ValueError("a window needs at least one word")
     texts = ids_and_texts(docs).where("doc_id IS NOT NULL")
-    search = _Search(width, matcher, within_documents)
     crowded = docs.sparkSession.sparkContext.broadcast(_crowded(texts, width, bucket_limit))
+
+    def send(chunk: pa.RecordBatch) -> Iterator[Columns]:
+        words = Words.of(chunk["text"])
+        stretches = _cut(chunk, words, width, crowded.value)
+        for first in range(0, len(stretches), _STRETCHES_AT_ONCE):
+            part, is_repeat = screen(stretches[first : first + _STRETCHES_AT_ONCE], words, width)
+            yield _packed(part.filter(~is_repeat), words)
+            yield _settled(part.filter(is_repeat))
+
+    def receive(chunk: pa.RecordBatch) -> Iterator[Columns]:
+        yield columns_of(chunk.filter(chunk["packed"].is_null()))
+        yield from match(chunk.drop_null(), width)
+
     # What a chunk sends depends on what is in it, so a task that is run again must cut the same.
-    stretches = map_chunks(
-        texts.withColumn("version", text_version()).sortWithinPartitions("doc_id", "version"),
-        lambda chunk: search.send(chunk, crowded.value),
-        _TRAVELLING,
-    )
-    return map_buckets(stretches, "bucket", search.receive, SPANS)
+    texts = texts.withColumn("version", text_version()).sortWithinPartitions("doc_id", "version")
+    return map_buckets(map_chunks(texts, send, _TRAVELLING), "bucket", receive, SPANS)
+
+
+def unpacked(stretches: pa.RecordBatch) -> Words:
+    """The words of stretches that have travelled, as one text each."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    return Words.of(pa.array(list(map(unpack, stretches["packed"].to_pylist())), pa.string()))
+
+
+def columns_of(rows: pa.RecordBatch) -> dict[str, pa.Array]:
+    return dict(zip(rows.column_names, rows.columns))
 
 
 def _crowded(texts: DataFrame, width: int, bucket_limit: int | None) -> np.ndarray:
@@ -115,103 +119,33 @@ def _minimisers(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return starts, anchors, hashes[anchors]
 
 
-@dataclass(frozen=True)
-class _Search:
-    width: int
-    matcher: Matcher
-    within_documents: bool
+def _cut(chunk: pa.RecordBatch, words: Words, width: int, crowded: np.ndarray) -> pa.RecordBatch:
+    """One row per stretch. ``from`` and ``to`` count the words of the whole chunk."""
+    starts, anchors, buckets = _minimisers(words, width)
+    if (alone := np.isin(buckets, crowded)).any():
+        anchors[alone] = starts[alone]
+        buckets[alone] = words.window_hashes(width).view(np.int64)[starts[alone]]
+    firsts = np.flatnonzero(changes(anchors, buckets))
+    lengths = np.diff(firsts, append=len(starts)) + width - 1
+    texts = owners_of(words.window_counts(width))[firsts]
+    in_text = starts[firsts] - words.bounds[texts]
+    return pa.record_batch(
+        columns_of(chunk.select(["doc_id", "version"]).take(texts))
+        | {"start": in_text, "end": in_text + lengths}
+        | {"from": starts[firsts], "to": starts[firsts] + lengths}
+        | {"bucket": buckets[firsts], "lead": anchors[firsts] - starts[firsts]}
+    )
 
-    def send(self, chunk: pa.RecordBatch, crowded: np.ndarray) -> Iterator[Columns]:
-        """The packed stretches of some texts, and without text the spans that are settled."""
-        words = Words.of(chunk["text"])
-        stretches = self._cut(chunk, words, crowded)
-        pack = zstandard.ZstdCompressor(level=1).compress
-        for first in range(0, len(stretches), _STRETCHES_AT_ONCE):
-            part = stretches[first : first + _STRETCHES_AT_ONCE]
-            coded = words.spell(part["from"].to_numpy(), part["to"].to_numpy()).dictionary_encode()
-            kinds = coded.indices.to_numpy()
-            if not self.within_documents:
-                part, kinds = self._fold_loops(part, kinds)
-            is_copy = self._is_copy(part, kinds)
-            packed = pa.array([pack(text) for text in coded.dictionary.to_pylist()], pa.binary())
-            yield _columns(part.filter(~is_copy)) | {"packed": packed.take(kinds[~is_copy])}
-            settled = merge_spans(_columns(part.filter(is_copy)))
-            nothing = pa.nulls(len(settled["start"]))
-            anywhere = mix(mix(settled["doc_id"]) + mix(settled["start"])).view(np.int64)
-            yield settled | {"bucket": anywhere, "lead": nothing, "packed": nothing}
-
-    def receive(self, chunk: pa.RecordBatch) -> Iterator[Columns]:
-        """The repeated spans in some whole buckets."""
-        yield _columns(chunk.filter(chunk["packed"].is_null()))
-        chunk = chunk.drop_null()
-        kinds = chunk["packed"].dictionary_encode().indices.to_numpy()
-        is_copy = self._is_copy(chunk, kinds)
-        yield merge_spans(_columns(chunk.filter(is_copy)))
-
-        buckets = np.cumsum(changes(chunk["bucket"].to_numpy()))
-        is_mixed = least(kinds, buckets) != -least(-kinds, buckets)
-        if (unsettled := is_mixed & ~is_copy).any():
-            yield self._match(chunk.filter(unsettled), kinds[unsettled])
-
-    def _cut(self, chunk: pa.RecordBatch, words: Words, crowded: np.ndarray) -> pa.RecordBatch:
-        """One row per stretch. ``from`` and ``to`` count the words of the whole chunk."""
-        starts, anchors, buckets = _minimisers(words, self.width)
-        if (alone := np.isin(buckets, crowded)).any():
-            anchors[alone] = starts[alone]
-            buckets[alone] = words.window_hashes(self.width).view(np.int64)[starts[alone]]
-        firsts = np.flatnonzero(changes(anchors, buckets))
-        lengths = np.diff(firsts, append=len(starts)) + self.width - 1
-        texts = owners_of(words.window_counts(self.width))[firsts]
-        in_text = starts[firsts] - words.bounds[texts]
-        return pa.record_batch(
-            _columns(chunk.select(["doc_id", "version"]).take(texts))
-            | {"start": in_text, "end": in_text + lengths}
-            | {"from": starts[firsts], "to": starts[firsts] + lengths}
-            | {"bucket": buckets[firsts], "lead": anchors[firsts] - starts[firsts]}
-        )
-
-    def _is_copy(self, stretches: pa.RecordBatch, kinds: np.ndarray) -> np.ndarray:
-        """Whether an equal stretch comes earlier."""
-        places = self._document_ranks(stretches) << 32
-        if self.within_documents:
-            places |= stretches["start"].to_numpy()
-        return places > least(places, kinds)
-
-    def _document_ranks(self, stretches: pa.RecordBatch) -> np.ndarray:
-        order = ["doc_id", "version"] if self.within_documents else ["doc_id"]
-        return dense_ranks(*(stretches[name].to_numpy() for name in order))
-
-    def _match(self, rows: pa.RecordBatch, kinds: np.ndarray) -> Columns:
-        """Run the matcher on the distinct stretches, and apply what it finds to all ``rows``."""
-        _, firsts, kinds = np.unique(kinds, return_index=True, return_inverse=True)
-        distinct, unpack = rows.take(firsts), zstandard.ZstdDecompressor().decompress
-        texts = pa.array([unpack(packed) for packed in distinct["packed"].to_pylist()], pa.string())
-        stretches = Stretches(
-            Words.of(texts),
-            distinct["lead"].to_numpy(),
-            self._document_ranks(distinct),
-            distinct["start"].to_numpy(),
-        )
-        found, offsets = self.matcher(stretches, self.width)
-        counts = np.bincount(found, minlength=len(firsts))
-        offsets = offsets[np.argsort(found)][ranges(bounds_of(counts)[kinds], counts[kinds])]
-        owners = owners_of(counts[kinds])
-        windows = rows.drop_columns("packed").take(owners)
-        words_behind = stretches.words.counts[kinds[owners]] - offsets - self.width
-        starts, ends = (windows[name].to_numpy() for name in ("start", "end"))
-        narrowed = {"start": starts + offsets, "end": ends - words_behind}
-        return merge_spans(_columns(windows) | narrowed)
-
-    def _fold_loops(
-        self, stretches: pa.RecordBatch, kinds: np.ndarray
-    ) -> tuple[pa.RecordBatch, np.ndarray]:
-        """Make one row of equal stretches less than a window apart, as in a text that loops."""
-        order = np.argsort(kinds, stable=True)
-        opens = changes(kinds[order])
-        opens[1:] |= np.diff(stretches["from"].to_numpy()[order]) >= self.width
-        firsts, ends = order[opens], stretches["end"].take(order[np.roll(opens, -1)])
-        return pa.record_batch(_columns(stretches.take(firsts)) | {"end": ends}), kinds[firsts]
-
-
-def _columns(rows: pa.RecordBatch) -> dict[str, pa.Array]:
-    return dict(zip(rows.column_names, rows.columns))
+
+def _packed(stretches: pa.RecordBatch, words: Words) -> Columns:
+    pack = zstandard.ZstdCompressor(level=1).compress
+    texts = words.spell(stretches["from"].to_numpy(), stretches["to"].to_numpy())
+    return columns_of(stretches) | {"packed": list(map(pack, texts.to_pylist()))}
+
+
+def _settled(stretches: pa.RecordBatch) -> Columns:
+    """Stretches as spans without text, which any bucket can pass on."""
+    spans = merge_spans(columns_of(stretches))
+    nothing = pa.nulls(len(spans["start"]))
+    anywhere = mix(mix(spans["doc_id"]) + mix(spans["start"])).view(np.int64)
+    return spans | {"bucket": anywhere, "lead": nothing, "packed": nothing}

@@ -4,12 +4,17 @@ This is how k-mers are counted in genomes (Li et al., "Memory Efficient Minimum
 Partitioning", 2013), with words for bases. A super-k-mer is what ``stretches`` calls a stretch.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gameshelf.llm.arrays import least, owners_of, ranges
-from gameshelf.llm.spans import remove_spans
-from gameshelf.llm.stretches import Stretches, repeated_spans
+from gameshelf.llm.arrays import bounds_of, changes, least, owners_of, ranges
+from gameshelf.llm.spans import merge_spans, remove_spans
+from gameshelf.llm.stretches import columns_of, repeated_spans, unpacked
+from gameshelf.llm.tasks import Columns
+from gameshelf.llm.words import Words
 
 
 def remove_shared_passages(
@@ -23,17 +28,59 @@ def remove_shared_passages(
 
     Null, empty and short texts stay as they are. Repeats within a document, or between rows of
     one ``doc_id``, don't count. A row without ``doc_id`` neither loses words nor costs any.
+    Outputs replace columns of their names, and any ``n_chars`` is counted anew. No rows give none.
+    A text is never split, and must fit a worker's memory some tens of times.
     """
-    spans = repeated_spans(docs, width, _in_earlier_documents, False, bucket_limit)
+    spans = repeated_spans(docs, width, _copies, _in_earlier_documents, bucket_limit)
     return remove_spans(docs, spans, report)
 
 
-def _in_earlier_documents(stretches: Stretches, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Unfold the super-k-mers, sort their windows into classes, and find each class's owner."""
-    words = stretches.words
-    counts = words.window_counts(width)
-    owners = owners_of(counts)
-    documents = stretches.documents[owners]
+def _copies(rows: pa.RecordBatch, words: Words, width: int) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Flag the super-k-mers that an earlier document has as they are.
+
+    Equal ones less than a window apart, as in a text that loops, become one row.
+    """
+    texts = words.spell(rows["from"].to_numpy(), rows["to"].to_numpy())
+    kinds = texts.dictionary_encode().indices.to_numpy()
+    order = np.argsort(kinds, stable=True)
+    opens = changes(kinds[order])
+    opens[1:] |= np.diff(rows["from"].to_numpy()[order]) >= width
+    firsts, ends = order[opens], rows["end"].take(order[np.roll(opens, -1)])
+    rows = pa.record_batch(columns_of(rows.take(firsts)) | {"end": ends})
+    return rows, _is_later(rows["doc_id"].to_numpy(), kinds[firsts])
+
+
+def _in_earlier_documents(rows: pa.RecordBatch, width: int) -> Iterator[Columns]:
+    """Settle equal super-k-mers whole, and unfold only those that share a bucket with others."""
+    kinds = rows["packed"].dictionary_encode().indices.to_numpy()
+    is_copy = _is_later(rows["doc_id"].to_numpy(), kinds)
+    yield merge_spans(columns_of(rows.filter(is_copy)))
+
+    buckets = np.cumsum(changes(rows["bucket"].to_numpy()))
+    is_mixed = least(kinds, buckets) != -least(-kinds, buckets)
+    if (unsettled := is_mixed & ~is_copy).any():
+        yield _shared_windows(rows.filter(unsettled), kinds[unsettled], width)
+
+
+def _shared_windows(rows: pa.RecordBatch, kinds: np.ndarray, width: int) -> Columns:
+    """Sort the windows of the distinct super-k-mers into classes, and find each class's owner."""
+    _, firsts, kinds = np.unique(kinds, return_index=True, return_inverse=True)
+    words = unpacked(rows.take(firsts))
+    holders = owners_of(words.window_counts(width))
     classes = words.window_classes(width)[words.window_starts(width)]
-    is_repeat = documents > least(documents, classes)
-    return owners[is_repeat], ranges(0, counts)[is_repeat]
+    is_repeat = _is_later(rows["doc_id"].to_numpy()[firsts][holders], classes)
+    counts = np.bincount(holders[is_repeat], minlength=len(firsts))
+    offsets = ranges(0, words.window_counts(width))[is_repeat]
+
+    # What holds for a distinct super-k-mer holds for every row of its kind.
+    offsets = offsets[ranges(bounds_of(counts)[kinds], counts[kinds])]
+    owners = owners_of(counts[kinds])
+    windows = rows.drop_columns("packed").take(owners)
+    words_behind = words.counts[kinds[owners]] - offsets - width
+    starts, ends = (windows[name].to_numpy() for name in ("start", "end"))
+    narrowed = {"start": starts + offsets, "end": ends - words_behind}
+    return merge_spans(columns_of(windows) | narrowed)
+
+
+def _is_later(doc_ids: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    return doc_ids > least(doc_ids, classes)

@@ -4,14 +4,24 @@ A full suffix array finds all repeats (Lee et al., "Deduplicating Training Data
 Models Better", 2022), but sorts one suffix per word. Here only the suffixes that begin at a
 minimiser are retained, about one in 23. Every long enough repeat holds such a suffix at the same
 place in all its occurrences, so nothing is lost. Suffixes that begin alike meet in one task.
+
+Every repeat is found the same way: suffixes are sorted, neighbours compared, and matches extended
+to both sides. That is done first within each chunk of texts, so that a suffix which is matched
+throughout needn't be shuffled, and then across the corpus. A suffix is compared to a depth of
+``min_words``, since a longer match is a chain of such matches.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gameshelf.llm.arrays import dense_ranks, least
-from gameshelf.llm.spans import remove_spans
-from gameshelf.llm.stretches import Stretches, repeated_spans
+from gameshelf.llm.spans import merge_spans, remove_spans
+from gameshelf.llm.stretches import columns_of, repeated_spans, unpacked
+from gameshelf.llm.tasks import Columns
+from gameshelf.llm.words import Words
 
 
 def remove_repeats(
@@ -25,16 +35,45 @@ def remove_repeats(
 
     Null, empty and short texts stay as they are. Equal rows are one document; different texts of
     one ``doc_id`` are read in the order of their hashes. A row without ``doc_id`` takes no part.
+    Outputs replace columns of their names, and any ``n_chars`` is counted anew. No rows give none.
+    A text is never split, and must fit a worker's memory some tens of times.
     """
-    spans = repeated_spans(docs, min_words, _extend_matches, True, bucket_limit)
+    spans = repeated_spans(docs, min_words, _matched_throughout, _matched_spans, bucket_limit)
     return remove_spans(docs, spans, report)
 
 
+def _matched_throughout(
+    suffixes: pa.RecordBatch, words: Words, min_words: int
+) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Flag the suffixes around which every passage is a repeat within the chunk at hand."""
+    rows = _beginning_alike(suffixes)
+    origins = suffixes["from"].to_numpy()
+    found, _ = _extend_matches(suffixes.take(rows), words.ids, origins[rows], min_words)
+    passages = suffixes["to"].to_numpy() - origins - min_words + 1
+    return suffixes, np.bincount(rows[found], minlength=len(suffixes)) == passages
+
+
+def _matched_spans(suffixes: pa.RecordBatch, min_words: int) -> Iterator[Columns]:
+    """The repeats among suffixes from all over the corpus."""
+    suffixes = suffixes.take(_beginning_alike(suffixes))
+    words = unpacked(suffixes)
+    found, offsets = _extend_matches(suffixes, words.ids, words.bounds[:-1], min_words)
+    starts = suffixes["start"].to_numpy()[found] + offsets
+    texts = columns_of(suffixes.select(["doc_id", "version"]).take(found))
+    yield merge_spans(texts | {"start": starts, "end": starts + min_words})
+
+
+def _beginning_alike(suffixes: pa.RecordBatch) -> np.ndarray:
+    """The sort's first pass: which suffixes aren't alone with their first words."""
+    ranks = dense_ranks(suffixes["bucket"].to_numpy())
+    return np.flatnonzero(np.bincount(ranks)[ranks] > 1)
+
+
 class _SortedSuffixes:
     """Words read from some positions in one direction, sorted, with neighbours compared."""
 
     def __init__(self, ids: np.ndarray, origins: np.ndarray, lengths: np.ndarray, direction: int):
-        steps = np.arange(lengths.max() + 1)
+        steps = np.arange(lengths.max(initial=0) + 1)
         words = ids.take(origins[:, None] + direction * steps, mode="clip") + 1
         words[steps >= lengths[:, None]] = 0
         self._order = np.argsort(words.astype(">u4").view(f"S{4 * len(steps)}").ravel())
@@ -48,21 +87,27 @@ class _SortedSuffixes:
         return numbers
 
 
-def _extend_matches(stretches: Stretches, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+def _extend_matches(
+    suffixes: pa.RecordBatch, ids: np.ndarray, origins: np.ndarray, min_words: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Find where a suffix matches an earlier one over ``min_words``, left and right together.
 
+    The words around each suffix stand in ``ids`` from its origin on. Returns for each match the
+    suffix's number, and how far behind the origin the match begins.
+
     The best match to the right need not be the best to the left. So the words before the suffixes
     are sorted as well, and each way of dividing the length between the two sides is looked up in
-    both arrays. Longer matches arise where those of successive suffixes overlap.
+    both arrays.
     """
-    words, before = stretches.words, stretches.leads
-    anchors, after = words.bounds[:-1] + before, words.counts - before
-    rightwards = _SortedSuffixes(words.ids, anchors, after, 1)
-    leftwards = _SortedSuffixes(words.ids, anchors - 1, before, -1)
-    places = stretches.documents << 32 | stretches.starts + before
+    before, starts, ends = (suffixes[name].to_numpy() for name in ("lead", "start", "end"))
+    after = ends - starts - before
+    rightwards = _SortedSuffixes(ids, origins + before, after, 1)
+    leftwards = _SortedSuffixes(ids, origins + before - 1, before, -1)
+    texts = dense_ranks(suffixes["doc_id"].to_numpy(), suffixes["version"].to_numpy())
+    places = texts << 32 | starts + before
 
     found, offsets = [], []
-    for left in range(before.max() + 1):
+    for left in range(before.max(initial=0) + 1):
         right = min_words - left
         able = np.flatnonzero((before >= left) & (after >= right))
         matches = dense_ranks((rightwards.intervals(right) << 32 | leftwards.intervals(left))[able])

@@ -1,12 +1,16 @@
 """Both ways of removing repeated passages, against counting every window."""
 
 import random
+from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from gameshelf.llm import jobs, stretches
+from gameshelf.llm import jobs, stretches, suffix_dedup
 from gameshelf.llm.substring_dedup import remove_shared_passages
 from gameshelf.llm.suffix_dedup import remove_repeats
+from gameshelf.llm.words import Words
 from tests.helpers import assert_as_stated, in_order, rows_of
 from tests.llm.corpora import (
     CLASHING,
@@ -71,6 +75,27 @@ def test_removal_equals_brute_force(spark, remove, width, bucket_limit):
 def test_sample_loses_the_stated_passages(spark, sample_dir):
     result = jobs.strip_shared_passages(spark, sample_dir)
     assert_as_stated(result, "strip_shared_passages", sample_dir)
+    rows = [(row["doc_id"], row["text"]) for row in sample_rows(sample_dir)]
+    assert rows_of(result) == [
+        (*figures, sha256(" ".join(kept).encode()).hexdigest())
+        for *figures, kept in by_brute_force(rows, 50, False)
+    ]
+
+
+def test_even_a_whole_copy_is_found_only_by_comparing_sorted_suffixes(monkeypatch):
+    chunk = pa.record_batch({"doc_id": [1, 2], "version": [0, 0], "text": [prose(0, 500)] * 2})
+    words = Words.of(chunk["text"])
+    suffixes = stretches._cut(chunk, words, 50, np.zeros(0))
+
+    def found():
+        _, before_shuffle = suffix_dedup._matched_throughout(suffixes, words, 50)
+        arrived = pa.record_batch(stretches._packed(suffixes, words))
+        (spans,) = suffix_dedup._matched_spans(arrived, 50)
+        return before_shuffle.sum(), (spans["end"] - spans["start"]).sum()
+
+    assert found() == (len(suffixes) / 2, 500) and len(suffixes) < 100
+    monkeypatch.setattr(suffix_dedup._SortedSuffixes, "intervals", lambda self, depth: self._order)
+    assert found() == (0, 0)
 
 
 def test_sample_keeps_only_first_occurrences(spark, sample_dir):
