@@ -12,6 +12,7 @@ from gameshelf.llm.tasks import Columns, chunk_function, settle
 from gameshelf.llm.words import split_words, word_offsets
 
 SPANS = "doc_id BIGINT, version BIGINT, start INT, end INT"
+MAX_SPANS_PER_TASK = 1_000_000
 
 _TEXT = ["doc_id", "version"]
 
@@ -45,10 +46,8 @@ def remove_spans(docs: DataFrame, spans: DataFrame, report: bool) -> DataFrame:
     """
     rows = wrap(docs, doc_id=F.col("doc_id").cast("bigint"), version=text_version())
     cut = chunk_function(_cut, "text STRING, n_words BIGINT")
-    # The spans grow with the corpus, so they are never broadcast. Hashing them spares the texts
-    # from being sorted.
     result = (
-        rows.join(settle(_per_text(spans)).hint("shuffle_hash"), _TEXT, "left")
+        rows.join(_for_hashing(settle(_per_text(spans))), _TEXT, "left")
         .withColumn("removed", F.coalesce("removed", F.array()))
         .withColumn("cut", cut(whole_text("document.text"), "removed"))
     )
@@ -60,6 +59,19 @@ def remove_spans(docs: DataFrame, spans: DataFrame, report: bool) -> DataFrame:
     return rewritten(result, F.col("cut.text"), **(figures if report else {}))
 
 
+def _for_hashing(per_text: DataFrame) -> DataFrame:
+    """Spans as the built side of a hash join, which spares the texts from being sorted.
+
+    They grow with the corpus, so they are never broadcast. And since a hash table can't spill, they
+    get more tasks than the session's if they need them.
+    """
+    (total,) = per_text.agg(F.zeroifnull(F.sum(F.size("removed")))).first()
+    tasks = total // MAX_SPANS_PER_TASK + 1
+    if tasks > int(per_text.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        per_text = per_text.repartition(tasks, *_TEXT)
+    return per_text.hint("shuffle_hash")
+
+
 def _per_text(spans: DataFrame) -> DataFrame:
     """The united spans of each text in one array, which is never longer than the text."""
     in_order = Window.partitionBy(*_TEXT).orderBy("start")

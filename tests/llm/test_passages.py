@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gameshelf.llm import jobs, stretches, suffix_dedup
+from gameshelf.llm import jobs, spans, stretches, suffix_dedup
 from gameshelf.llm.substring_dedup import remove_shared_passages
 from gameshelf.llm.suffix_dedup import remove_repeats
 from gameshelf.llm.words import Words
@@ -129,6 +129,13 @@ def test_no_documents_give_no_rows(spark, remove):
     assert remove(table(spark, [])).isEmpty()
 
 
+def test_many_spans_get_more_tasks_than_the_session_has(spark, monkeypatch):
+    monkeypatch.setattr(spans, "MAX_SPANS_PER_TASK", 2)
+    result = remove_shared_passages(table(spark, numbered([prose(0, 50)] * 25)))
+    assert result.rdd.getNumPartitions() == 13
+    assert rows_of(result.groupBy("n_removed").count()) == [(0, 1), (50, 24)]
+
+
 def test_a_passage_in_every_document_fills_no_single_bucket(spark, monkeypatch):
     largest, shuffle = [], stretches.map_buckets
 
