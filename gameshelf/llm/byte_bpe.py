@@ -29,7 +29,9 @@ def encode_texts(docs: DataFrame, ranks_path: str, round_trip: bool = False) ->
 
     ``ranks_path`` is a file of lines "base64 of a token, rank", and needs to exist only where the
     job is submitted. The ids are those that tiktoken gives with GPT-2's split pattern and without
-    special tokens. Each row is encoded by itself; a null or empty text has no tokens.
+    special tokens. Each row is encoded by itself; a null or empty text has no tokens. Repeated
+    rows stay, no rows give none, and columns with the new names are replaced. A text is never
+    split, and must fit a worker's memory some tens of times.
 
     ``round_trip`` also adds what ``decode_ids`` would, without a second worker for each task.
     """

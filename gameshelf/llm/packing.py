@@ -38,7 +38,8 @@ def cut_into_pieces(
 
     Returns ``doc_id``, the number of the ``piece``, its ``start`` among the document's ids, its
     ``length``, its ``ids`` as little-endian unsigned 32-bit integers, and their ``ids_crc32``.
-    A null or empty text is one piece with only ``end_id``. Each row is cut by itself.
+    A null or empty text is one piece with only ``end_id``. Each row is cut by itself, so repeated
+    rows stay and no rows give none. A text must fit a worker's memory some tens of times.
 
     ``tokenizer_path`` is a JSON file of the tokenizers library, read where the job is submitted.
     Set ``by_word`` if that tokenizer splits at white space and drops it: a worker then encodes
@@ -71,7 +72,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Sequences are numbered from 0 and filled without gaps. ``dominant`` marks those that the
     reduction proved to be part of an optimal packing. All columns are kept, so drop ``ids`` first
     if only the layout is wanted. Ties in length are settled by id, piece and checksum; repeated
-    rows each get a place. A length that is null or outside 1..capacity is an error.
+    rows each get a place. A length that is null or outside 1..capacity is an error. No pieces give
+    no rows, and columns with the three new names are replaced.
     """
     order = F.struct("doc_id", "piece", "ids_crc32")
     rows = wrap(stage(pieces), size=F.col("length"), order=order)

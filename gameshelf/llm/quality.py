@@ -105,7 +105,10 @@ def apply_policy(ledger: DataFrame, version: int = LATEST_POLICY) -> DataFrame:
 def keep_good(
     docs: DataFrame, version: int = LATEST_POLICY, toxic_words: Sequence[str] = ()
 ) -> DataFrame:
-    """The rows of ``docs`` that a policy keeps, unchanged."""
+    """The rows of ``docs`` that a policy keeps, unchanged, whatever further columns they have.
+
+    Rows are judged as by ``build_ledger``, so null and empty texts go and repeated rows stay.
+    """
     return unwrap(_judge(docs, toxic_words).where(passes(version)))
 
 
