@@ -7,8 +7,12 @@ Jaccard Distance", 2017). Unrelated texts of one language share their short phra
 score 0.2 to 0.4.
 """
 
+from bisect import bisect_left
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,7 +27,8 @@ def fingerprint(text: Column | str, size: int = SIZE) -> Column:
     """The ``size`` smallest 31-bit hashes of the phrases of a whole text, in ascending order.
 
     It depends on nothing but the text. A text with fewer phrases has a shorter fingerprint, and a
-    null or empty one has an empty array.
+    null or empty one has an empty array. A text of any length is parsed whole, and must fit a
+    worker's memory some tens of times.
     """
     return fingerprints({"only": text}, size)["only"]
 
@@ -31,13 +36,15 @@ def fingerprint(text: Column | str, size: int = SIZE) -> Column:
 def fingerprints(texts: dict[str, Column | str], size: int = SIZE) -> Column:
     """A struct with the fingerprint of each named column.
 
-    A text that occurs more than once in nearby rows, in whichever column, is parsed only once.
+    What texts of nearby rows begin with alike, in whichever column, is parsed only once. So it is
+    cheap to compare versions of a text.
     """
     names = list(texts)
 
     def sign(*columns: pa.Array) -> Columns:
-        coded = pa.concat_arrays(columns).dictionary_encode()
-        signed, rows = _signatures(coded.dictionary, size).take(coded.indices), len(columns[0])
+        all_texts, rows = pa.concat_arrays(columns), len(columns[0])
+        distinct = all_texts.unique().sort()
+        signed = _signatures(distinct, size).take(pc.index_in(all_texts, distinct))
         return {name: signed.slice(place * rows, rows) for place, name in enumerate(names)}
 
     kind = ", ".join(f"`{name}` ARRAY<INT>" for name in names)
@@ -55,19 +62,35 @@ def likeness(one: Column | str, other: Column | str, size: int = SIZE) -> Column
     return F.coalesce(F.try_divide(F.size(common), F.size(sample)), F.lit(1.0))
 
 
-def phrases_of(text: str) -> set[str]:
-    """The dictionary that LZ78 builds for a text."""
-    known, phrase = set(), ""
+def phrase_sets(texts: list[str]) -> Iterator[set[str]]:
+    """The dictionary that LZ78 builds for each text. Each goes on from the one before if it can."""
+    start, known, phrase = 0, set(), ""
+    for text, following in zip(texts, [*texts[1:], ""]):
+        fork = 0, set(), ""
+        if (shared := _shared_length(text, following)) >= start:
+            phrase, start = _parse(text[start:shared], known, phrase), shared
+            fork = start, known.copy(), phrase
+        _parse(text[start:], known, phrase)
+        yield known
+        start, known, phrase = fork
+
+
+def _parse(text: str, known: set[str], phrase: str) -> str:
+    """Add a text's phrases to the ``known``, going on with an unfinished one; return the last."""
     for character in text:
         phrase += character
         if phrase not in known:
             known.add(phrase)
             phrase = ""
-    return known
+    return phrase
+
+
+def _shared_length(one: str, other: str) -> int:
+    return bisect_left(range(len(one)), True, key=lambda at: not other.startswith(one[: at + 1]))
 
 
 def _signatures(texts: pa.Array, size: int) -> pa.ListArray:
-    sets = [pa.array(list(phrases_of(text)), pa.string()) for text in texts.to_pylist()]
+    sets = [pa.array(list(phrases), pa.string()) for phrases in phrase_sets(texts.to_pylist())]
     hashes = (hash_strings(pa.concat_arrays(sets)) >> np.uint64(33)).view(np.int64)
     keyed = np.sort(owners_of([len(phrases) for phrases in sets]) << 32 | hashes)
     keyed = keyed[changes(keyed)]

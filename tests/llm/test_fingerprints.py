@@ -1,7 +1,9 @@
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gameshelf.llm import jobs
-from gameshelf.llm.fingerprints import SIZE, fingerprint, fingerprints, likeness, phrases_of
+from gameshelf.llm.fingerprints import SIZE, fingerprint, fingerprints, likeness, phrase_sets
 from tests.helpers import rows_of
 from tests.llm.corpora import CLASHING, ODD_TEXTS, mutated, numbered, prose, sample_rows, table
 
@@ -19,6 +21,27 @@ def phrases_by_trie(text):
     return phrases
 
 
+def hash_by_hand(phrase):
+    """The top 31 bits of the sum of SplitMix64 over a phrase's blocks of eight bytes."""
+    content, total = phrase.encode(), 0
+    for start in range(0, len(content), 8):
+        value = int.from_bytes(content[start : start + 8].rjust(8, b"\0"), "little")
+        value = (value + (len(content) - start + 1) * 0x9E3779B97F4A7C15) % 2**64
+        value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+        total += value ^ value >> 31
+    return total % 2**64 >> 33
+
+
+def fingerprint_by_hand(text):
+    return sorted(set(map(hash_by_hand, phrases_by_trie(text))))[:SIZE]
+
+
+def likeness_by_hand(one, other):
+    sample = set(sorted({*one, *other})[:SIZE])
+    return len(sample.intersection(one, other)) / len(sample) if sample else 1.0
+
+
 def jaccard(one, other):
     one, other = phrases_by_trie(one), phrases_by_trie(other)
     return len(one & other) / len(one | other) if one | other else 1.0
@@ -31,7 +54,18 @@ def likeness_to(spark, text, others):
 
 
 def test_each_phrase_is_the_shortest_that_is_new():
-    assert phrases_of("aababcabcdé😀ab") == {"a", "ab", "abc", "abcd", "é", "😀"}
+    assert list(phrase_sets(["aababcabcdé😀ab"])) == [{"a", "ab", "abc", "abcd", "é", "😀"}]
+
+
+@given(st.lists(st.text("ab", max_size=12), max_size=30))
+def test_going_on_from_a_shared_start_changes_no_phrase(texts):
+    for batch in (texts, sorted(texts)):
+        assert list(phrase_sets(batch)) == list(map(phrases_by_trie, batch))
+
+
+def test_sample_fingerprints_equal_those_by_hand(spark, sample_dir):
+    expected = {row["doc_id"]: fingerprint_by_hand(row["text"]) for row in sample_rows(sample_dir)}
+    assert dict(rows_of(jobs.fingerprint_documents(spark, sample_dir))) == expected
 
 
 def test_likeness_of_short_and_odd_texts_is_exact(spark):
