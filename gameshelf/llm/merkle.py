@@ -19,7 +19,7 @@ from gameshelf.operators.ordering import Ordered
 from gameshelf.scratch import stage, stage_measuring
 
 FAN_OUT = 16
-RUNS_PER_STRETCH = 256
+RUNS_PER_STRETCH = 8
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 _STRETCH = "PARTITION BY tree, stretch ORDER BY run, slot"
