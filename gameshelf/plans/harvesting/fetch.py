@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gameshelf.functions.urls import detail_url, page_url
-from gameshelf.operators import listing
+from gameshelf.operators import listing, sharing
 from gameshelf.operators.listing import LAST_PAGE
 from gameshelf.operators.lookups import latest_responses, read_details
 from gameshelf.schemas import DETAIL_RESPONSES, HARVEST_RUNS, PAGE_RESPONSES, ddl
@@ -81,13 +81,43 @@ def fetch_game_details(
     Without a ``service``, the responses recorded in ``data_dir`` answer and no connection is
     opened.
     """
+    answered = _fetch_details(spark, data_dir, out_dir, service, last_page)
+    return answered.select(*DETAIL_KEY, "occurrences", "url", "status", "body")
+
+
+def fetch_shared_details(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    service: Service | None = None,
+    last_page: int = LAST_PAGE,
+    share_hours: int = 24,
+) -> DataFrame:
+    """Fetch each listed game once for all runs that start on one day, to save request quota.
+
+    The first of those runs asks. Its answer is landed for the others too, as ``shared``, so the
+    harvests need no change. Where it fails, each of the others asks for itself: no run loses a game
+    by sharing. ``share_hours`` sets another length for the day, and so how stale a copy may be.
+    Without a ``service``, the responses recorded in ``data_dir`` answer.
+    """
+    answered = _fetch_details(spark, data_dir, out_dir, service, last_page, share_hours)
+    return answered.select(*DETAIL_KEY, "shared", "status", "body")
+
+
+def _fetch_details(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    service: Service | None,
+    last_page: int,
+    share_hours: int | None = None,
+) -> DataFrame:
     runs = read_table(spark, data_dir, "harvest_runs")
     walked = listing.walk_pages(runs, read_table(spark, data_dir, "page_responses"), last_page)
     service = service or RecordedService(
         read_table(spark, data_dir, "detail_responses"), DETAIL_KEY
     )
-    answered = land_details(walked, service, output_folder(spark, out_dir))
-    return answered.select(*DETAIL_KEY, "occurrences", "url", "status", "body")
+    return land_details(walked, service, output_folder(spark, out_dir), share_hours)
 
 
 def harvest_live_service(
@@ -99,6 +129,7 @@ def harvest_live_service(
     connections: int = 8,
     max_requests: int | None = None,
     last_page: int = LAST_PAGE,
+    share_hours: int | None = None,
 ) -> DataFrame:
     """Fetch all runs' pages and details from the live service, and tell where each run stands.
 
@@ -110,6 +141,8 @@ def harvest_live_service(
     the next start goes on from there. A run whose next page hasn't been asked for, for want of a
     key or of quota, has the ``outcome`` 'not_requested'. Neither a lost task nor a stop of the job
     costs an answer that has arrived, and a wait that the service asks for holds for the next start.
+
+    With ``share_hours``, runs share their lookups as in ``fetch_shared_details``.
     """
     runs = read_table(spark, data_dir, "harvest_runs")
     out_dir = output_folder(spark, out_dir)
@@ -120,7 +153,7 @@ def harvest_live_service(
     else:
         pause_dir = f"{out_dir}/journal/pauses"
         service = LiveService(client, requests_per_second, connections, max_requests, pause_dir)
-        land_details(land_pages(runs, service, out_dir, last_page), service, out_dir)
+        land_details(land_pages(runs, service, out_dir, last_page), service, out_dir, share_hours)
     return _progress(runs, out_dir, last_page)
 
 
@@ -159,21 +192,33 @@ def land_pages(
         width *= 2
 
 
-def land_details(walked: DataFrame, service: Service, out_dir: str) -> DataFrame:
+def land_details(
+    walked: DataFrame, service: Service, out_dir: str, share_hours: int | None = None
+) -> DataFrame:
     """Request the details that the walked pages still lack; return every lookup's answer."""
     details, journal_dir = _detail_log(walked.sparkSession, out_dir), f"{out_dir}/journal/details"
 
     def land(answered: DataFrame) -> None:
         details.land(read_details(answered, []).withColumn("succeeded", F.isnull("failure")))
 
+    def request(wanted: DataFrame) -> None:
+        requests = _still_needed(wanted, details.read(), DETAIL_KEY, "succeeded")
+        for answered in service.answer(requests, journal_dir):
+            land(answered)
+
     for answered in _not_landed(walked.sparkSession, journal_dir, details, DETAIL_KEY):
         land(answered)
     lookups = checkpoint(_lookups(walked))
-    requests = _still_needed(lookups, details.read(), DETAIL_KEY, "succeeded")
-    for answered in service.answer(requests, journal_dir):
-        land(answered)
-    latest = latest_responses(details.read())
-    return lookups.join(latest.drop("url"), DETAIL_KEY)
+    if share_hours is None:
+        request(lookups)
+    else:
+        led = stage(sharing.with_leaders(lookups, share_hours))
+        request(led.where("run_id = leader"))
+        followers = led.where("run_id != leader")
+        details.land(sharing.copied_answers(followers, details.read()))
+        request(followers)
+    latest = latest_responses(details.read().withColumn("shared", F.isnull("url")).drop("url"))
+    return lookups.join(latest, DETAIL_KEY)
 
 
 def _not_landed(
@@ -199,12 +244,13 @@ def _still_needed(wanted: DataFrame, landed: DataFrame, key: list[str], success:
 
 
 def _lookups(walked: DataFrame) -> DataFrame:
+    url = detail_url("base_url", "request_id").alias("url")
     return (
         listing.unnest_ids(walked)
         .where(F.isnotnull("game_id"))
-        .groupBy("run_id", F.col("game_id").alias("request_id"), "base_url")
+        .groupBy("run_id", "started_at", F.col("game_id").alias("request_id"), "base_url")
         .agg(F.count("*").alias("occurrences"))
-        .select(*DETAIL_KEY, "occurrences", detail_url("base_url", "request_id").alias("url"))
+        .select(*DETAIL_KEY, "started_at", "occurrences", url)
     )
 
 
