@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gameshelf.schemas import ENTRY_POSITION, GAMES, RECORD_ORDER, SNAPSHOT_RECORDS
 from gameshelf.sources.store import ParquetTable
-from gameshelf.sources.tables import read_table
+from gameshelf.sources.tables import empty_table, read_table
 
 # These are null in rows that didn't come from ``snapshot_records``.
 SOURCE_COLUMNS = {name: f"source_{name}" for name in RECORD_ORDER}
@@ -25,7 +25,13 @@ def open_catalog(spark: SparkSession, folder: str, seed: DataFrame | None = None
 
 def open_archive(spark: SparkSession, folder: str) -> ParquetTable:
     """The ``archive`` in ``folder``, of the games that have left the catalog."""
-    return ParquetTable(spark, f"{folder}/archive", GAMES, key=["id"]).create()
+    return _archive_in(spark, folder).create()
+
+
+def read_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The games in the ``archive`` of a folder; none if it has no archive."""
+    archive = _archive_in(spark, folder)
+    return archive.read() if archive.exists() else empty_table(spark, GAMES)
 
 
 def read_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +56,7 @@ def read_for_join(catalog: ParquetTable, rows: DataFrame) -> DataFrame:
 
 def _catalog_in(spark: SparkSession, folder: str) -> ParquetTable:
     return ParquetTable(spark, f"{folder}/catalog", CATALOG, key=["id"])
+
+
+def _archive_in(spark: SparkSession, folder: str) -> ParquetTable:
+    return ParquetTable(spark, f"{folder}/archive", GAMES, key=["id"])

@@ -37,6 +37,10 @@ class Drafts:
             raise ValueError(f"a label may hold only letters, digits and underscores: {label!r}")
         return folders.exists(self._spark, f"{self._work}/done/{label}")
 
+    def labels(self) -> list[str]:
+        """The labels of all changes that have been made."""
+        return self._names(f"{self._work}/done")
+
     def location(self) -> str:
         """The folder, or its new version if a job was killed just while exchanging the two."""
         if not folders.exists(self._spark, self._path):

@@ -25,14 +25,20 @@ def replacing_writer(rows: DataFrame, folder: str) -> DataFrameWriter:
 
     It is refused if the folder holds anything else, which the write would destroy.
     """
-    file_system, location = _locate(rows.sparkSession, folder)
-    if file_system.exists(location):
-        _, pattern = _locate(rows.sparkSession, f"{folder}/{_SPARK_OUTPUT}")
-        if len(file_system.listStatus(location)) > len(file_system.globStatus(pattern)):
-            raise FileExistsError(f"{folder} holds files that no job wrote")
+    if holds_other_than(rows.sparkSession, folder, _SPARK_OUTPUT):
+        raise FileExistsError(f"{folder} holds files that no job wrote")
     return marking_writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
 
 
+def holds_other_than(spark: SparkSession, folder: str, names: str) -> bool:
+    """Whether ``folder`` has an entry that the glob pattern ``names`` doesn't match."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return False
+    matches = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.GlobFilter")(names)
+    return len(file_system.listStatus(location)) > len(file_system.listStatus(location, matches))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)

@@ -34,6 +34,8 @@ ROW_BYTES = 500
 
 # Holds the columns and the number of buckets, which a new session can't tell from the files.
 _DEFINITION = "_table.json"
+# Spark ends the name of a bucket's file with the bucket's number, and reads no hidden file.
+_BUCKET_FILES = "{part-*_[0-9][0-9][0-9][0-9][0-9].*,_*,.*}"
 
 
 class Partition(NamedTuple):
@@ -75,10 +77,15 @@ class ParquetTable:
         """Whether the change with this label has been made."""
         return self._drafts.has(label)
 
+    def labels(self) -> list[str]:
+        """The labels of all changes that have been made."""
+        return self._drafts.labels()
+
     def create(self, seed: DataFrame | None = None) -> "ParquetTable":
         """Start the table with the rows of ``seed``, or empty. One that exists keeps its rows.
 
-        That holds also for Parquet files that another program has put there.
+        That holds also for Parquet files that another program has put there, at first or later.
+        Their rows are dealt into the buckets.
         """
         self._drafts.finish()
         self._note_usage()
@@ -86,6 +93,8 @@ class ParquetTable:
             seed = self._spark.read.parquet(self._path) if self.exists() else seed
             count = 0 if seed is None else seed.count()
             self._rewrite(seed if count else None, self._buckets_for(count))
+        elif self.buckets and not self._lies_in_buckets(self._path):
+            self.replace(self.read())
         return self
 
     def read(self) -> DataFrame:
@@ -96,7 +105,7 @@ class ParquetTable:
         layout, key = "", ", ".join(self._key)
         if self._partition:
             layout = f"PARTITIONED BY ({self._partition.name} INT)"
-        elif self.buckets:
+        elif self.buckets and self._lies_in_buckets(location):
             layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS"
         quoted = location.replace("\\", "\\\\").replace("'", "\\'")
         definition = f"({columns}) USING parquet {layout} LOCATION '{quoted}'"
@@ -143,6 +152,11 @@ class ParquetTable:
         """Take out the stored rows that have the keys of ``rows``."""
         self._write(WHOLE, self._conformed(self._without(self.read(), rows)), self.buckets)
 
+    def replace(self, rows: DataFrame, label: str | None = None, added: int = 0) -> None:
+        """Make ``rows`` the whole table. It grows by about ``added`` rows at most."""
+        if not (label and self.has(label)):
+            self._rewrite(rows, self._buckets_for(added), label)
+
     def set_columns(self, values: DataFrame) -> None:
         """Add or replace the other columns of ``values``, which has at most a row for each key."""
         added = {f.name: f.dataType.simpleString() for f in values.drop(*self._key).schema}
@@ -165,6 +179,9 @@ class ParquetTable:
     def _is_bucketed(self) -> bool:
         return bool(self._key) and not self._partition
 
+    def _lies_in_buckets(self, location: str) -> bool:
+        return not folders.holds_other_than(self._spark, location, _BUCKET_FILES)
+
     def _note_usage(self) -> None:
         if self._is_bucketed():
             self._usage = folders.usage(self._spark, self._path)

@@ -69,6 +69,17 @@ def test_files_of_another_program_are_taken_over(open_table, frame, out_dir, pla
     assert {file.name for file in data_files(f"{out_dir}.work")} == theirs
 
 
+def test_rows_that_another_program_appends_join_the_buckets(spark, open_table, frame, out_dir):
+    open_table(frame((1, "a")))
+    frame((2, "b")).write.parquet(out_dir, "append")
+    reader = ParquetTable(spark, out_dir, COLUMNS, ["id"])
+    assert rows_of(reader.read().where("id = 2").groupBy("id").count()) == [(2, 1)]
+    records = spark.range(1, 4).selectExpr("id", "id AS pos")
+    new = first_of_new_ids(records, open_table().read(), ["pos"])
+    assert _is_read_in_place(final_plan(new)) and rows_of(new, "id") == [(3,)]
+    assert table_in(out_dir, *COLUMNS) == [(1, "a"), (2, "b")]
+
+
 def test_the_folder_holds_exactly_the_current_rows(spark, open_table, frame, out_dir, plainly):
     table = open_table(frame((1, "a"), (2, "b")))
     table.upsert(frame((2, "c"), (3, "d"), (3, "e")))
