@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from gameshelf.plans.analysis import quality, summaries
-from gameshelf.plans.exporting import end_to_end, export
+from gameshelf.plans.exporting import deliveries, end_to_end, export
 from gameshelf.plans.harvesting import details, fetch, harvest, listings
 from gameshelf.plans.loading import batches, load, maintenance, previews, records, snapshots, upkeep
 from gameshelf.plans.recommending import feeds, models
@@ -18,6 +18,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         fetch.harvest_live_service,
         fetch.fetch_listing_pages,
         fetch.fetch_game_details,
+        fetch.fetch_shared_details,
         harvest.harvest_wide,
         harvest.harvest_narrow,
         harvest.failure_log,
@@ -61,11 +62,14 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         maintenance.maintain_catalog,
         upkeep.add_catalog_columns,
         upkeep.compact_catalog,
+        upkeep.verify_catalog_keys,
         upkeep.catalog_link_tables,
         export.export_catalog,
         export.export_platform_catalog,
         export.export_per_platform,
         export.export_round_trip,
+        deliveries.export_changes,
+        deliveries.catalog_changes,
         end_to_end.wide_harvest_to_export,
         end_to_end.narrow_harvest_to_export,
         quality.catalog_profile,

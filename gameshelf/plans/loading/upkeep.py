@@ -10,7 +10,7 @@ from gameshelf.operators.extra_fields import ExtraField, latest_values
 from gameshelf.operators.joins import join_back
 from gameshelf.schemas import GAMES
 from gameshelf.scratch import checkpoint, output_folder, stage, stage_measuring
-from gameshelf.sources.catalog import CATALOG, open_archive, open_catalog, read_games
+from gameshelf.sources.catalog import CATALOG, open_archive, open_catalog, read_archive, read_games
 from gameshelf.sources.store import ParquetTable
 from gameshelf.sources.tables import in_few_files, read_table, save_table
 
@@ -125,6 +125,28 @@ def compact_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.read()
 
 
+def verify_catalog_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ids that break the rule of one row per game in ``catalog`` and ``archive`` together.
+
+    Parquet has no key constraint. The jobs keep the rule, but other programs may write there too.
+    The ``problem`` is 'no_id', 'repeated', or 'also_archived', which the next retirement mends.
+    """
+    stored, archived = (
+        games.groupBy("id").agg(F.count("*").alias(name))
+        for games, name in (
+            (read_games(spark, data_dir), "stored"),
+            (read_archive(spark, data_dir), "archived"),
+        )
+    )
+    problem = """CASE
+        WHEN id IS NULL THEN 'no_id'
+        WHEN stored > 1 OR archived > 1 THEN 'repeated'
+        WHEN stored = archived THEN 'also_archived'
+    END AS problem"""
+    counts = stored.join(archived, "id", "full").fillna(0, ["stored", "archived"])
+    return counts.selectExpr("id", problem, "stored", "archived").where("problem IS NOT NULL")
+
+
 def catalog_link_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
