@@ -79,7 +79,7 @@ def with_tallies(
     tally into the one of the whole corpus.
     """
     lots = _number_of_lots(texts, lot_bytes)
-    dealt = texts.withColumn("lot", F.pmod(F.hash("doc_id", F.octet_length("text")), F.lit(lots)))
+    dealt = texts.withColumn("lot", F.pmod(F.hash("doc_id", "text"), F.lit(lots)))
     route = _Route.between(lots)
 
     def send(rows: pa.RecordBatch) -> Columns:
