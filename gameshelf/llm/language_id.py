@@ -16,7 +16,8 @@ from gameshelf.llm.byte_cnn import PADDING, ByteNetwork, Design, train
 from gameshelf.llm.documents import unwrap, whole_text, wrap
 from gameshelf.llm.tasks import Columns, chunk_function, map_chunks
 from gameshelf.operators.joins import join_back
-from gameshelf.operators.picking import keep_first, keep_top
+from gameshelf.operators.ordering import with_row_number
+from gameshelf.operators.picking import keep_first
 from gameshelf.scratch import stage, stage_measuring
 
 UNDETERMINED = "und"
@@ -96,7 +97,7 @@ def _sample(labelled: DataFrame, max_documents: int) -> tuple[DataFrame, int]:
     small = join_back(draws, draws.groupBy("lang").count(), "lang").where(
         F.col("draw") / 2.0**63 * F.col("count") < 2 * max_documents + 100
     )
-    ranked = keep_top(small, ["lang"], ["draw"], max_documents).orderBy("place", "lang")
+    ranked = with_row_number(stage(small), "place", ["draw"], ["lang"]).orderBy("place", "lang")
     chosen, figures = stage_measuring(ranked.limit(max_documents).select(key), texts=F.count("*"))
     return keep_first(rows.join(F.broadcast(chosen), key), key, ["text"]), figures["texts"]
 
