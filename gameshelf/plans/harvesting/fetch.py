@@ -23,7 +23,15 @@ from gameshelf.scratch import checkpoint, output_folder, stage
 from gameshelf.sources import folders, journal
 from gameshelf.sources.http_client import HttpClient
 from gameshelf.sources.landing import ResponseLog
-from gameshelf.sources.service import ANSWER, LiveService, RecordedPages, RecordedService, Service
+from gameshelf.sources.service import (
+    ANSWER,
+    MAX_WAIT_SECONDS,
+    PATIENCE,
+    LiveService,
+    RecordedPages,
+    RecordedService,
+    Service,
+)
 from gameshelf.sources.tables import read_table, table_path
 
 ACCESS_KEY_VARIABLE = "GAMESHELF_ACCESS_KEY"
@@ -130,6 +138,8 @@ def harvest_live_service(
     max_requests: int | None = None,
     last_page: int = LAST_PAGE,
     share_hours: int | None = None,
+    patience: int = PATIENCE,
+    max_wait: float = MAX_WAIT_SECONDS,
 ) -> DataFrame:
     """Fetch all runs' pages and details from the live service, and tell where each run stands.
 
@@ -142,6 +152,10 @@ def harvest_live_service(
     key or of quota, has the ``outcome`` 'not_requested'. Neither a lost task nor a stop of the job
     costs an answer that has arrived, and a wait that the service asks for holds for the next start.
 
+    A host that is down or refuses the key is given up after ``patience`` attempts in a row on each
+    connection, and a wait of over ``max_wait`` seconds is not sat out. The requests that this
+    leaves unsent stay pending, for the next start.
+
     With ``share_hours``, runs share their lookups as in ``fetch_shared_details``.
     """
     runs = read_table(spark, data_dir, "harvest_runs")
@@ -151,8 +165,15 @@ def harvest_live_service(
     if client is None:
         log.warning("%s is not set, so no request is sent", ACCESS_KEY_VARIABLE)
     else:
-        pause_dir = f"{out_dir}/journal/pauses"
-        service = LiveService(client, requests_per_second, connections, max_requests, pause_dir)
+        service = LiveService(
+            client,
+            requests_per_second,
+            connections,
+            requests_left=max_requests,
+            pause_dir=f"{out_dir}/journal/pauses",
+            patience=patience,
+            max_wait=max_wait,
+        )
         land_details(land_pages(runs, service, out_dir, last_page), service, out_dir, share_hours)
     return _progress(runs, out_dir, last_page)
 

@@ -1,7 +1,10 @@
 """A patient and polite HTTP client, of which each fetching task runs one."""
 
+import gzip
 import http.client
+import math
 import time
+import zlib
 from base64 import b64encode
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -14,13 +17,19 @@ from gameshelf import __version__
 
 KEY_PARAMETER = "key"
 HIDDEN_KEY = "REDACTED"
-HEADERS = {"User-Agent": f"gameshelf/{__version__}", "Accept": "application/json"}
+HEADERS = {
+    "User-Agent": f"gameshelf/{__version__}",
+    "Accept": "application/json",
+    "Accept-Encoding": "gzip",
+}
 
 TOO_MANY_REQUESTS = 429
 # Statuses that say "not now" rather than "no".
 RETRY_STATUSES = frozenset({408, TOO_MANY_REQUESTS, 500, 502, 503, 504})
 REDIRECT_STATUSES = frozenset({301, 302, 303, 307, 308})
 MAX_REDIRECTS = 10
+# Quotas are renewed monthly at the latest, and a garbled header must not block every later job.
+LONGEST_RETRY_AFTER = 31 * 86_400.0
 
 
 class Reply(NamedTuple):
@@ -57,7 +66,9 @@ class KeptAlive:
             if response.status not in REDIRECT_STATUSES or "Location" not in response.headers:
                 break
             url = urljoin(url, response.headers["Location"])
-        wait = _seconds(response.headers.get("Retry-After", "").strip())
+        if response.headers.get("Content-Encoding", "").strip().lower() == "gzip":
+            body = gzip.decompress(body)
+        wait = min(_seconds(response.headers.get("Retry-After", "").strip()), LONGEST_RETRY_AFTER)
         return Reply(response.status, body.decode("utf-8", errors="replace"), wait)
 
     def close(self) -> None:
@@ -101,8 +112,11 @@ def _seconds(retry_after: str) -> float:
     """The wait that the header asks for, as a number of seconds or as a date."""
     if retry_after.isdecimal():
         return float(retry_after)
-    until = parsedate_tz(retry_after)
-    return max(mktime_tz(until) - time.time(), 0.0) if until else 0.0
+    try:
+        until = parsedate_tz(retry_after)
+        return max(mktime_tz(until) - time.time(), 0.0) if until else 0.0
+    except (OverflowError, ValueError):
+        return 0.0
 
 
 class Pause(Protocol):
@@ -131,7 +145,8 @@ class HttpClient:
 
     The wait before a retry starts at ``backoff`` seconds and doubles up to ``max_backoff``. A wait
     that the service asks for is kept in full, before any request and by all who share the
-    ``pause``. A 429 that names no wait asks for the backoff.
+    ``pause``. A 429 that names no wait asks for the backoff. While more than ``max_wait`` seconds
+    of a pause are left, the client neither sleeps nor sends.
     """
 
     access_key: str = field(repr=False)
@@ -139,6 +154,7 @@ class HttpClient:
     attempts: int = 4
     backoff: float = 1.0
     max_backoff: float = 120.0
+    max_wait: float = math.inf
     interval: float = 0.0
     transport: Transport = field(default_factory=KeptAlive)
     pause: Pause = field(default_factory=OwnPause)
@@ -158,11 +174,13 @@ class HttpClient:
         """The reply to each attempt at ``url`` after those already ``made``.
 
         An attempt is only sent when its reply is taken. One that gets no answer has a reply too.
+        The replies end early if the next attempt would have to wait too long.
         """
         key = quote_plus(self.access_key)
         signed = f"{url}{'&' if '?' in url else '?'}{KEY_PARAMETER}={key}"
         for attempt in range(made, self.attempts):
-            self._wait(self._backoff_before(attempt))
+            if not self._wait(self._backoff_before(attempt)):
+                return
             before_sending()
             reply = self._send(signed)
             if reply.retry_after or reply.status == TOO_MANY_REQUESTS:
@@ -186,14 +204,16 @@ class HttpClient:
     def _backoff_before(self, attempt: int) -> float:
         return min(self.backoff * 2 ** (attempt - 1), self.max_backoff) if attempt else 0.0
 
-    def _wait(self, backoff: float) -> None:
-        """Others may lengthen the pause meanwhile, so it is looked up again after each sleep."""
+    def _wait(self, backoff: float) -> bool:
+        """Whether the turn came. Others may lengthen the pause, so it is read after each sleep."""
         wait = max(self._next_turn - time.monotonic(), backoff)
         while True:
             if (until := self.pause.until()) != self._paused_until:
-                wait, self._paused_until = max(wait, until - time.time()), until
+                if (left := until - time.time()) > self.max_wait:
+                    return False
+                wait, self._paused_until = max(wait, left), until
             if wait <= 0:
-                return
+                return True
             self.sleep(wait)
             wait = 0.0
 
@@ -201,5 +221,5 @@ class HttpClient:
         self._next_turn = time.monotonic() + self.interval
         try:
             return self.transport(url, self.timeout)
-        except (OSError, ValueError, http.client.HTTPException):
+        except (OSError, ValueError, EOFError, zlib.error, http.client.HTTPException):
             return Reply(None, None)

@@ -1,5 +1,6 @@
 """Where answers to requests come from: the live catalog service, or a recording of it."""
 
+import logging
 import math
 import time
 from collections import defaultdict
@@ -7,7 +8,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import groupby, islice
+from itertools import groupby
 from typing import Protocol
 
 import pyarrow as pa
@@ -23,10 +24,18 @@ from gameshelf.schemas import RESPONSE_ORDER, ddl
 from gameshelf.scratch import output_folder, stage, stage_measuring
 from gameshelf.shipping import ship_package
 from gameshelf.sources import folders
+from gameshelf.sources.breaker import Breaker, host_of
 from gameshelf.sources.http_client import HttpClient, is_final
 from gameshelf.sources.journal import Journal, SharedPause, in_batches
 
 ANSWER = {"status": "INT", "body": "STRING", "fetched_at": "TIMESTAMP"}
+PATIENCE = 25
+MAX_WAIT_SECONDS = 3_600.0
+
+# Whether a row is the first of its request, and the host of a request that was put off unsent.
+_BOOKKEEPING = {"is_first": "BOOLEAN", "put_off": "STRING"}
+
+log = logging.getLogger(__name__)
 
 
 class Service(Protocol):
@@ -84,6 +93,10 @@ class LiveService:
 
     Every attempt is charged to the quota ``requests_left``, which goes to requests in the order of
     their columns. The others get no row at all, and so remain to be made by a later job.
+
+    So do the requests to a host that has failed ``patience`` attempts in a row on a connection (see
+    ``Breaker``), and those that a pause would hold up for over ``max_wait`` seconds, for which no
+    cluster should stand idle. Each call of ``answer`` tries such a host anew.
     """
 
     client: HttpClient
@@ -93,6 +106,12 @@ class LiveService:
     pause_dir: str | None = None
     pages_ahead: int = 1
     portion_seconds: float = 600.0
+    patience: int = PATIENCE
+    max_wait: float = MAX_WAIT_SECONDS
+
+    def __post_init__(self) -> None:
+        if self.patience < 1 or self.connections < 1 or self.requests_per_second <= 0:
+            raise ValueError("patience, connections and requests per second must be above 0")
 
     def answer(self, requests: DataFrame, journal_dir: str) -> Iterator[DataFrame]:
         """Ask the service. Requests are filed by portion once, so each portion reads its own."""
@@ -109,44 +128,55 @@ class LiveService:
         numbered = _in_turn(requests, requests.columns, figures["total"]).where(f"turn < {count}")
         places = {"portion": F.expr(f"turn div {size}"), "turn": F.col("turn") % size}
         numbered.withColumns(places).write.partitionBy("portion").parquet(queue)
+        given_up: set[str] = set()
         for portion, start in enumerate(range(0, count, size)):
             waiting = spark.read.schema(numbered.schema).parquet(f"{queue}/portion={portion}")
-            yield from self._work_off(waiting, min(size, count - start), journal_dir)
+            yield from self._work_off(waiting, min(size, count - start), journal_dir, given_up)
             if self.requests_left == 0:
-                return
+                break
+        if given_up:
+            log.warning("left requests to a later job, as these hosts fail or pause: %s", given_up)
 
-    def _work_off(self, waiting: DataFrame, count: int, journal_dir: str) -> Iterator[DataFrame]:
+    def _work_off(
+        self, waiting: DataFrame, count: int, journal_dir: str, given_up: set[str]
+    ) -> Iterator[DataFrame]:
         """Retries can use up one connection's share of the quota. Its requests are dealt again."""
         spark = waiting.sparkSession
         while True:
             journal = folders.OwnFolder(spark, folders.qualified(spark, journal_dir))
             answered, figures = stage_measuring(
-                self._ask(waiting, journal.path), sent=F.count("*"), asked=F.count_if("is_first")
+                self._ask(waiting, journal.path, frozenset(given_up)),
+                sent=F.count_if(F.isnull("put_off")),
+                settled=F.count_if("is_first"),
+                hosts=F.collect_set("put_off"),
             )
+            given_up.update(figures["hosts"])
             if self.requests_left is not None:
                 self.requests_left -= figures["sent"]
-            yield answered.drop("turn", "is_first")
+            yield answered.where("put_off IS NULL").drop("turn", *_BOOKKEEPING)
             journal.delete()
-            count -= figures["asked"]
+            count -= figures["settled"]
             if not count or self.requests_left == 0:
                 return
             unasked = waiting.join(answered, "turn", "left_anti").drop("turn")
             waiting = stage(_in_turn(unasked, unasked.columns, count))
 
-    def _ask(self, requests: DataFrame, portion: str) -> DataFrame:
+    def _ask(self, requests: DataFrame, portion: str, given_up: frozenset[str]) -> DataFrame:
         """Deal both the requests and the quota to the connections in turn."""
         ship_package(requests.sparkSession)
-        paced = replace(self.client, interval=self.connections / self.requests_per_second)
+        interval, patience = self.connections / self.requests_per_second, self.patience
+        paced = replace(self.client, interval=interval, max_wait=self.max_wait)
         connections, quota, pause_dir = self.connections, self.requests_left, self.pause_dir
-        schema = DataType.fromDDL(f"{requests.schema.toDDL()}, {ddl(ANSWER)}, is_first BOOLEAN")
+        schema = DataType.fromDDL(f"{requests.schema.toDDL()}, {ddl(ANSWER | _BOOKKEEPING)}")
         arrow_schema = to_arrow_schema(schema)
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = (row for batch in batches for row in batch.to_pylist())
             for connection, own in groupby(rows, lambda row: row["turn"] % connections):
                 allowance = None if quota is None else len(range(connection, quota, connections))
+                journal, breaker = Journal(portion, connection), Breaker(patience, given_up)
                 with closing(replace(paced, pause=SharedPause(pause_dir, connection))) as client:
-                    attempts = converse(client, Journal(portion, connection), own, allowance)
+                    attempts = converse(client, journal, own, allowance, breaker)
                     yield from in_batches(attempts, arrow_schema)
 
         dealt = requests.repartitionById(connections, F.expr(f"int(turn % {connections})"))
@@ -154,16 +184,24 @@ class LiveService:
 
 
 def converse(
-    client: HttpClient, journal: Journal, requests: Iterable[dict], allowance: int | None
+    client: HttpClient,
+    journal: Journal,
+    requests: Iterable[dict],
+    allowance: int | None,
+    breaker: Breaker | None = None,
 ) -> Iterator[dict]:
     """All attempts of one connection: those in its journal, then new ones up to the allowance.
 
     A journalled answer is never asked for again. An attempt that was under way when its task was
-    lost counts as one without an answer, and the request gets a further try in its place.
+    lost counts as one without an answer, and the request gets a further try in its place. A request
+    that the breaker or a long pause keeps from being sent at all has one row, with ``put_off``.
     """
-    statuses, spent = defaultdict(list), 0
+    statuses, spent, breaker = defaultdict(list), 0, breaker or Breaker()
     for entry in journal.entries():
-        statuses[entry["turn"]] += [entry["status"]] if "status" in entry else []
+        known = statuses[entry["turn"]]
+        if "status" in entry:
+            known.append(entry["status"])
+            breaker.note(entry["url"], entry["status"])
         spent += 1
         yield entry
 
@@ -178,13 +216,17 @@ def converse(
         earlier = statuses.get(request["turn"], [])
         if any(map(is_final, earlier)):
             continue
-        replies = client.tries(request["url"], len(earlier), partial(note_sent, request))
-        for reply in islice(replies, None if allowance is None else allowance - spent):
+        url = request["url"]
+        replies = client.tries(url, len(earlier), partial(note_sent, request))
+        while spent != allowance and breaker.admits(url) and (reply := next(replies, None)):
             entry = entry_for(request) | {"status": reply.status, "body": reply.body}
             journal.note_answered(entry)
             statuses[request["turn"]].append(reply.status)
+            breaker.note(url, reply.status)
             spent += 1
             yield entry
+        if spent != allowance and request["turn"] not in statuses:
+            yield entry_for(request) | {"put_off": host_of(url)}
 
 
 def _in_turn(requests: DataFrame, order: Sequence[str], total: int) -> DataFrame:

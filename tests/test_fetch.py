@@ -1,5 +1,6 @@
 """Fetching. No test opens a connection: answers come from tables or from a stand-in transport."""
 
+import gzip
 import json
 from email.utils import formatdate
 from io import BytesIO
@@ -13,7 +14,7 @@ import pytest
 from gameshelf.plans.harvesting import fetch
 from gameshelf.plans.harvesting.details import retry_outcomes
 from gameshelf.plans.harvesting.harvest import harvest_wide
-from gameshelf.sources.http_client import HttpClient, KeptAlive, Reply
+from gameshelf.sources.http_client import LONGEST_RETRY_AFTER, HttpClient, KeptAlive, Reply
 from gameshelf.sources.landing import ResponseLog
 from gameshelf.sources.service import LiveService
 from tests.helpers import SECTION, add_file, detail, listing, page, rows_of, run, write_tables
@@ -101,8 +102,9 @@ class Wire:
 
 
 def response(status, body="", *headers):
-    lines = [f"HTTP/1.1 {status} -", f"Content-Length: {len(body.encode())}", *headers]
-    return "\r\n".join([*lines, "", body]).encode()
+    body = body.encode() if isinstance(body, str) else body
+    lines = [f"HTTP/1.1 {status} -", f"Content-Length: {len(body)}", *headers]
+    return "\r\n".join([*lines, "", ""]).encode() + body
 
 
 def test_statuses_bodies_and_waits_are_read_over_one_connection(monkeypatch):
@@ -120,6 +122,27 @@ def test_statuses_bodies_and_waits_are_read_over_one_connection(monkeypatch):
     assert wire.request_lines() == ["GET /a?page=1", "GET /busy", "GET /"]
 
 
+def test_compressed_bodies_are_asked_for_and_broken_ones_are_no_answer(monkeypatch):
+    packed = gzip.compress("é".encode())
+    # The last three are damaged on purpose.
+    bodies = [packed, packed[:-9], packed[:10] + b"\xff" * 9, b"plain"]
+    wire = Wire(monkeypatch, *(response(200, body, "Content-Encoding: gzip") for body in bodies))
+    client = HttpClient(ACCESS_KEY, attempts=1)
+    replies = [next(client.tries("http://x.example/")) for _ in bodies]
+    assert replies == [Reply(200, "é"), *[Reply(None, None)] * 3]
+    assert b"Accept-Encoding: gzip" in wire.sent[0] and len(wire.opened) == 1
+
+
+@pytest.mark.parametrize(
+    ("header", "wait"),
+    [("9" * 400, LONGEST_RETRY_AFTER), (f"1 Jan {'9' * 30} 00:00 GMT", 0), ("soon", 0), ("-5", 0)],
+    ids=range(4),
+)
+def test_a_garbled_wait_neither_loses_the_answer_nor_lasts_for_ever(monkeypatch, header, wait):
+    Wire(monkeypatch, response(429, "later", f"Retry-After: {header}"))
+    assert KeptAlive()("http://x.example/", 1) == Reply(429, "later", wait)
+
+
 def test_a_connection_that_was_hung_up_on_is_opened_again(monkeypatch):
     cut_off = response(200, "whole")[:-2]
     wire = Wire(monkeypatch, response(200, "1"), b"", response(200, "2"), cut_off, b"")
