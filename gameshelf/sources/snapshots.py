@@ -1,6 +1,7 @@
 """JSON snapshots: the ones that harvests write, and array files that come from elsewhere."""
 
 from collections.abc import Iterator
+from contextlib import suppress
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector
@@ -15,6 +16,10 @@ from gameshelf.shipping import ship_package
 from gameshelf.sources import folders
 from gameshelf.sources.task_files import locate, resolve
 
+_ENDINGS = (".json", ".json.gz", ".json.zst")
+# The first bytes of a compressed file, with which no JSON text can begin.
+_COMPRESSIONS = {b"\x1f\x8b": "gzip", b"\x28\xb5\x2f\xfd": "zstd"}
+
 
 def write_snapshot(rows: DataFrame, path: str, position: Columns) -> None:
     """Save the JSON text in ``record`` as JSON Lines, in place of the earlier snapshot.
@@ -44,6 +49,10 @@ def read_array_files(spark: SparkSession, folder: str, expected: DataFrame | Non
     ``folder``, an absolute path or a full address. Size and content are null only where there is no
     such file; one that can't be read fails the job. Without such a list, all ``.json`` files in
     the folder itself are read, numbered by name and dated by their last change.
+
+    Files compressed with gzip or Zstandard are unpacked, whatever their name, and those named
+    ``.json.gz`` and ``.json.zst`` are listed too. Their size is the stored one. One that can't be
+    unpacked to its end keeps its bytes, and so is malformed.
     """
     ship_package(spark)
     folder = folders.qualified(spark, folder)
@@ -53,17 +62,18 @@ def read_array_files(spark: SparkSession, folder: str, expected: DataFrame | Non
     def open_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, location in enumerate(batch["location"].to_pylist()):
-                content = _content(resolve(folder, location)) if location else None
-                yield batch.slice(row, 1).append_column("content", pa.array([content], pa.binary()))
+                stored = _content(resolve(folder, location)) if location else None
+                size, content = (None, None) if stored is None else (len(stored), _unpacked(stored))
+                file = batch.slice(row, 1).append_column("size_bytes", pa.array([size], pa.int64()))
+                yield file.append_column("content", pa.array([content], pa.binary()))
 
     # The list is tiny beside the files, so Spark must not size the tasks by it.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     named = expected.select("file_id", "file_name", "saved_at", "location")
     files = named.repartition(tasks, "location").mapInArrow(
-        open_each, f"{named.schema.toDDL()}, content BINARY"
+        open_each, f"{named.schema.toDDL()}, size_bytes BIGINT, content BINARY"
     )
-    sized = files.selectExpr("*", "bigint(length(content)) AS size_bytes")
-    as_text = sized.withColumn("content", F.col("content").cast("string"))
+    as_text = files.withColumn("content", F.col("content").cast("string"))
     return as_text.select(*SNAPSHOT_FILES, "size_bytes")
 
 
@@ -75,6 +85,14 @@ def _content(address: str) -> bytes | None:
         return stream.read()
 
 
+def _unpacked(stored: bytes) -> bytes:
+    for start, compression in _COMPRESSIONS.items():
+        if stored.startswith(start):
+            with suppress(OSError):
+                return pa.input_stream(pa.py_buffer(stored), compression).read()
+    return stored
+
+
 def _json_files(spark: SparkSession, folder: str) -> DataFrame:
     """A task asks for the listing, so that the names go to a table and not to the driver."""
     if not folders.exists(spark, folder):
@@ -83,7 +101,7 @@ def _json_files(spark: SparkSession, folder: str) -> DataFrame:
     def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, path = locate(folder)
         listing = storage.get_file_info(FileSelector(path))
-        files = [file for file in listing if file.is_file and file.base_name.endswith(".json")]
+        files = [file for file in listing if file.is_file and file.path.endswith(_ENDINGS)]
         names = pa.array([file.base_name for file in files], pa.string())
         changes = pa.array([file.mtime for file in files], pa.timestamp("us", "UTC"))
         yield from pa.table({"location": names, "saved_at": changes}).to_batches(100_000)

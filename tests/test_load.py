@@ -6,6 +6,7 @@ import random
 import re
 from operator import itemgetter
 
+import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -171,6 +172,27 @@ def test_only_a_file_that_is_absent_is_missing(spark, tmp_path):
     assert [content for _, content in files] == [*there, there[-1], *(None for _ in absent)]
 
 
+def test_compressed_files_load_and_damaged_ones_are_set_aside(spark, tmp_path, out_dir):
+    def packed(text, compression):
+        return pa.compress(text.encode(), compression, asbytes=True)
+
+    files = {
+        "a.json.gz": packed('[{"id": 1},', "gzip") + packed('{"id": 2}]', "gzip"),
+        "b.json.zst": packed('[{"id": 3}]', "zstd"),
+        "c.json": packed('[{"id": 4}]', "gzip"),
+        # Cut off on purpose, as by an upload that broke.
+        "d.json.gz": packed('[{"id": 5}]', "gzip")[:-4],
+        "e.json.zst": packed('[{"id": 6}]', "zstd")[:-2],
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    account = load_snapshot_folder(spark, str(tmp_path), out_dir)
+    assert rows_of(account, "file_name", "size_bytes", "verdict") == [
+        (name, len(content), "ok" if name < "d" else "malformed") for name, content in files.items()
+    ]
+    assert table_in(f"{out_dir}/catalog", "id") == [(1,), (2,), (3,), (4,)]
+
+
 def test_all_files_of_an_absent_folder_are_missing(spark, tmp_path, out_dir):
     account = load_folder(spark, f"{tmp_path}/absent", _expected(spark, ["a.json"]), out_dir)
     assert rows_of(account, "size_bytes", "verdict") == [(None, "missing")]
