@@ -81,22 +81,31 @@ class Insertion(NamedTuple):
     count: int
 
 
-def records_to_insert(records: DataFrame, stored: DataFrame, order: Sequence[str]) -> Insertion:
+def records_to_insert(
+    records: DataFrame, stored: DataFrame, order: Sequence[str], retired: DataFrame | None = None
+) -> Insertion:
     """The records that a load in this order adds to ``stored``, each under its final id.
 
     The winners are chosen at once, on ids and places alone, and only then are whole records
     fetched. Where they are few enough for Spark to broadcast, no other record is shuffled.
     ``records`` is read more than once, so it should be a stored table.
+
+    Keys are given above the ids of ``retired`` games too, so none passes to another game. A record
+    that has such an id as its own gets in.
     """
-    winners, count = _winners(records.select(*order, "id"), stored, order)
+    ids = stored.select("id")
+    largest = _largest_id(ids if retired is None else ids.union(retired.select("id")))
+    winners, count = _winners(records.select(*order, "id"), stored, order, largest)
     placed = records.withColumn("_record", F.struct(*order, "id")).drop("id")
     whole = keep_first(placed.join(winners, "_record"), ["_record"], ["id"])
     return Insertion(whole.select(*records.columns), count)
 
 
-def _winners(places: DataFrame, stored: DataFrame, order: Sequence[str]) -> Insertion:
+def _winners(
+    places: DataFrame, stored: DataFrame, order: Sequence[str], largest: int | None
+) -> Insertion:
     """The final ``id`` of each ``_record`` that gets in, which is named by its place and own id."""
-    largest, keyless = _largest_id(stored), F.isnull("id")
+    keyless = F.isnull("id")
     # Repeats and stored ids neither get in nor move a key, so they are shed first.
     firsts = first_of_new_ids(places, stored, order)
     candidates, figures = stage_measuring(

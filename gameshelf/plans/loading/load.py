@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from gameshelf.operators import snapshot_files
 from gameshelf.operators.flattening import flatten, report_text
-from gameshelf.operators.loading import records_to_insert
+from gameshelf.operators.loading import Insertion, records_to_insert
 from gameshelf.plans.harvesting.harvest import read_harvest
 from gameshelf.plans.loading.snapshots import quarantine
 from gameshelf.schemas import ENTRY_ORDER, FILE_RECORD_ORDER, GAMES, RUN_ORDER
 from gameshelf.scratch import output_folder, stage
 from gameshelf.session import side_by_side
-from gameshelf.sources.catalog import HARVEST_COLUMNS, open_catalog, read_games
+from gameshelf.sources.catalog import HARVEST_COLUMNS, open_catalog, read_archive, read_games
 from gameshelf.sources.reports import write_report
 from gameshelf.sources.snapshots import read_array_files
 from gameshelf.sources.store import ParquetTable
@@ -48,7 +48,7 @@ def load_snapshot_folder(
     As ``load_catalog``, but a new catalog starts empty. ``expected`` is a Parquet table of the
     files to load, with ``location``, ``file_id``, ``file_name`` and ``saved_at``. A location may
     lead into a subfolder or be absolute. Without such a table, all ``.json`` files in the folder
-    itself are loaded, oldest first.
+    itself are loaded, oldest first. Files may be compressed, as ``.json.gz`` or ``.json.zst``.
     """
     listed = spark.read.parquet(expected) if expected else None
     return load_folder(spark, data_dir, listed, output_folder(spark, out_dir))
@@ -123,7 +123,7 @@ def insert_new(
 
     ``sources`` maps the columns that tell where a record stood to those of the catalog.
     """
-    added, count = records_to_insert(records, catalog.read(), order)
+    added, count = _insertion(catalog, records, order)
     catalog.append(flatten(added, *sources).withColumnsRenamed(dict(sources)), label, count)
 
 
@@ -134,7 +134,7 @@ def add_files(
     records = snapshot_files.accepted_records(files)
     (added, count), *_ = side_by_side(
         files.sparkSession,
-        lambda: records_to_insert(records, catalog.read(), FILE_RECORD_ORDER),
+        lambda: _insertion(catalog, records, FILE_RECORD_ORDER),
         lambda: quarantine(files, out_dir),
         lambda: _report(records, f"{out_dir}/report"),
     )
@@ -142,6 +142,12 @@ def add_files(
     return added
 
 
+def _insertion(catalog: ParquetTable, records: DataFrame, order: Sequence[str]) -> Insertion:
+    stored = catalog.read()
+    retired = read_archive(stored.sparkSession, catalog.parent)
+    return records_to_insert(records, stored, order, retired)
+
+
 def _report(records: DataFrame, path: str) -> None:
     """A file's records come out of one row, together and in order, so nothing is shuffled."""
     reports = (

@@ -68,6 +68,11 @@ class ParquetTable:
         self._usage = folders.Usage(0, 0)
         self.columns, self.buckets = columns, None
 
+    @property
+    def parent(self) -> str:
+        """The folder in which the table lies."""
+        return self._path.rpartition("/")[0]
+
     def exists(self) -> bool:
         """Whether the table has been created, be it without rows."""
         location = self._drafts.location()

@@ -5,7 +5,12 @@ import pytest
 from gameshelf.plans.loading import maintenance
 from gameshelf.plans.loading.load import load_catalog
 from gameshelf.plans.loading.maintenance import maintain_catalog
-from gameshelf.plans.loading.upkeep import add_catalog_columns, compact_catalog, refresh_catalog
+from gameshelf.plans.loading.upkeep import (
+    add_catalog_columns,
+    compact_catalog,
+    refresh_catalog,
+    retire_withdrawn_games,
+)
 from gameshelf.sources.store import ParquetTable
 from tests.helpers import (
     add_file,
@@ -75,6 +80,21 @@ def test_passes_survive_a_stop_in_every_stage_and_take_in_what_lands(spark, tmp_
     assert (stored(), stored("archive")) == ([one, three, four, (5, "later", None)], [two])
 
 
+def test_the_id_of_a_retired_game_is_not_given_to_another(spark, tmp_path, out_dir):
+    data_dir = write_tables(
+        tmp_path / "data",
+        games=[game(1, name="stays"), game(2, name="withdrawn")],
+        snapshot_files=[snapshot_file(1, [{"name": "keyless"}])],
+        detail_responses=[detail(1, 2, None, 404)],
+    )
+    retire_withdrawn_games(spark, data_dir, out_dir)
+    assert rows_of(maintain_catalog(spark, data_dir, out_dir), "id", "name", "archived") == [
+        (1, "stays", False),
+        (2, "withdrawn", True),
+        (3, "keyless", False),
+    ]
+
+
 def test_each_added_column_has_the_latest_value_that_was_given(spark, tmp_path):
     full = '{"ratings_count": 5, "website": " a\\u00e9 ", "age_rating": 12}'
     cases = {
