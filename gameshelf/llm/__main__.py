@@ -20,7 +20,9 @@ JOBS = {
         jobs.pack_documents,
         jobs.shard_documents,
         jobs.manifest_documents,
+        jobs.audit_documents,
         jobs.whiten_embeddings,
+        jobs.project_embeddings,
     )
 }
 

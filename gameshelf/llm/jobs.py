@@ -20,7 +20,7 @@ from gameshelf.llm.jaccard_join import near_duplicate_groups
 from gameshelf.llm.labelled_pages import labelled_pages
 from gameshelf.llm.language_id import identify_languages, learn_languages
 from gameshelf.llm.main_text import extract_main_text, learn_block_tree
-from gameshelf.llm.merkle import DOCUMENT_FIELDS, build_manifest, leaf_digest
+from gameshelf.llm.merkle import DOCUMENT_FIELDS, build_manifest, differences, leaf_digest, root_of
 from gameshelf.llm.packing import cut_into_pieces, pack_pieces
 from gameshelf.llm.pseudonyms import pseudonymise
 from gameshelf.llm.sharding import assign_shards
@@ -212,6 +212,25 @@ def whiten_embeddings(spark: SparkSession, data_dir: str, components: int = 8) -
     )
 
 
+def project_embeddings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, components: int = 8
+) -> DataFrame:
+    """Every row of ``embeddings`` as one ``whitened`` vector, null if its own isn't sound.
+
+    The ``whitening`` is saved in ``out_dir``. One that is already there is used in place of a new
+    fit, whatever ``components`` says, so later vectors and search queries land in the same space.
+    A fit that finds no axis isn't saved.
+    """
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings")).select("vec_id", "embedding")
+    model_dir = f"{output_folder(spark, out_dir)}/whitening"
+    if folders.is_finished(spark, model_dir):
+        model = Whitening.from_json(folders.read_text(spark, f"{model_dir}/model.json"))
+    elif (model := fit_whitening(vectors, components)).variances.size:
+        folders.write_file(spark, f"{model_dir}/model.json", model.to_json().encode())
+        folders.mark_finished(spark, model_dir)
+    return whiten(vectors, model).drop("embedding")
+
+
 def _deviation(vector: str, model: Whitening) -> Column:
     sums = f"CAST(array({', '.join(map(str, model.sums.tolist()))}) AS ARRAY<BIGINT>)"
     gaps = f"zip_with({vector}, {sums}, (x, s) -> try_subtract(try_multiply(x, {model.count}), s))"
@@ -220,8 +239,25 @@ def _deviation(vector: str, model: Whitening) -> Column:
 
 def manifest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The digest of every document, and the proof that it belongs to the corpus's one root."""
+    return build_manifest(_leaves(spark, data_dir))
+
+
+def audit_documents(spark: SparkSession, data_dir: str, manifest: str, root: str) -> DataFrame:
+    """List the documents that were altered, removed or added since a manifest was published.
+
+    ``manifest`` is the saved result of ``manifest_documents``. Only the published ``root`` has to
+    be trusted: the manifest is refused unless its leaves give that root. So a document can't be
+    changed or dropped unnoticed by doing the same to its entry.
+    """
+    listed = spark.read.parquet(manifest)
+    if root_of(listed) != root.lower():
+        raise ValueError(f"{manifest} is not the manifest with the root {root}")
+    return differences(listed, _leaves(spark, data_dir))
+
+
+def _leaves(spark: SparkSession, data_dir: str) -> DataFrame:
     leaf = leaf_digest(*DOCUMENT_FIELDS).alias("leaf")
-    return build_manifest(read_documents(spark, data_dir).select("doc_id", "source", leaf))
+    return read_documents(spark, data_dir).select("doc_id", "source", leaf)
 
 
 def toxic_words(docs: DataFrame, data_dir: str) -> list[str]:

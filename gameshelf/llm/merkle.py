@@ -71,6 +71,38 @@ def build_manifest(leaves: DataFrame, fan_out: int = FAN_OUT) -> DataFrame:
     return unwrap(proven, **{name: F.col(f"path.{name}") for name in ("subroot", "root", "proof")})
 
 
+def root_of(leaves: DataFrame, fan_out: int = FAN_OUT) -> str | None:
+    """The root that ``build_manifest`` gives, without the cost of proofs; None for no rows."""
+    if fan_out < 2:
+        raise ValueError("a run must have room for two nodes")
+    rows = leaves.selectExpr("source AS tree", "doc_id", "leaf AS digest")
+    _, subroots = _climb(_numbered(rows, "doc_id", "digest"), fan_out)
+    sources = subroots.selectExpr("0 AS tree", "digest", "tree AS source")
+    top = _climb(_numbered(sources, "source"), fan_out)[1].first()
+    return top and top["digest"]
+
+
+def differences(listed: DataFrame, found: DataFrame) -> DataFrame:
+    """The ids whose ``leaf`` values aren't the same in a manifest and in a corpus.
+
+    ``lost`` counts an id's leaves that are only listed, and ``gained`` those that are only found.
+    Its ``change`` is 'missing', 'unlisted', or 'altered' if there are both. Repeated rows count
+    each time, and rows without an id count as one document. No text is shuffled.
+    """
+    signed = listed.selectExpr("doc_id", "leaf", "-1 AS sign").union(
+        found.selectExpr("doc_id", "leaf", "1")
+    )
+    change = "CASE WHEN gained = 0 THEN 'missing' WHEN lost = 0 THEN 'unlisted' ELSE 'altered' END"
+    return (
+        signed.groupBy("doc_id", "leaf")
+        .agg(F.sum("sign").alias("surplus"))
+        .where("surplus != 0")
+        .groupBy("doc_id")
+        .agg(F.expr("sum(greatest(-surplus, 0)) lost"), F.expr("sum(greatest(surplus, 0)) gained"))
+        .selectExpr("doc_id", f"{change} AS change", "lost", "gained")
+    )
+
+
 def _numbered(nodes: DataFrame, *order: str) -> DataFrame:
     """Give the nodes of each tree their ``index`` from 0, for good."""
     nodes, figures = stage_measuring(nodes, total=F.count("*"))

@@ -6,6 +6,7 @@ lose no digits to a large mean. Each task sends one matrix to the shuffle, howev
 read, and the driver gets one matrix in all.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -40,6 +41,17 @@ class Whitening:
     def apply(self, vectors: np.ndarray) -> np.ndarray:
         return (vectors - self.sums / self.count) @ (self.axes / np.sqrt(self.variances))
 
+    def to_json(self) -> str:
+        """The model as text, from which ``from_json`` restores every bit."""
+        return json.dumps({name: np.asarray(value).tolist() for name, value in vars(self).items()})
+
+    @classmethod
+    def from_json(cls, text: str) -> "Whitening":
+        saved = json.loads(text)
+        sums, variances = np.array(saved["sums"]), np.array(saved["variances"])
+        axes = np.array(saved["axes"]).reshape(len(sums), len(variances))
+        return cls(saved["count"], sums, variances, axes, saved["total_variance"])
+
 
 def fit_whitening(rows: DataFrame, components: int, column: str = "embedding") -> Whitening:
     """Learn the leading principal axes from all sound vectors in ``column``.

@@ -98,3 +98,29 @@ def test_only_the_true_text_passes_its_proof(spark):
     assert rows_of(build_manifest(leaves, 2), "doc_id", "leaf", "index", *passes) == [
         (doc_id, leaf_of(doc_id, text), "index", True, False) for doc_id, text in enumerate(texts)
     ]
+
+
+def test_an_audit_names_every_change_and_refuses_a_doctored_manifest(spark, tmp_path):
+    def store(name, texts):
+        rows = [(doc_id, "ab"[(doc_id or 0) % 2], "en", 1, text) for doc_id, text in texts]
+        schema = "doc_id BIGINT, source STRING, lang STRING, n_chars BIGINT, text STRING"
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        return f"{tmp_path}/{name}"
+
+    same = [(1, "a"), (2, None), (2, None)]
+    before = store("before", [*same, (3, None), (4, "d"), (5, "e"), (None, "f")])
+    after = store("after", [*same, (3, ""), (5, "e"), (5, "e"), (6, "g"), (None, "F")])
+    saved, doctored = f"{tmp_path}/manifest", f"{tmp_path}/doctored"
+    jobs.manifest_documents(spark, before).write.parquet(saved)
+    root = spark.read.parquet(saved).first()["root"]
+    assert rows_of(jobs.audit_documents(spark, after, saved, root)) == [
+        (None, "altered", 1, 1),
+        (3, "altered", 1, 1),
+        (4, "missing", 1, 0),
+        (5, "unlisted", 0, 1),
+        (6, "unlisted", 0, 1),
+    ]
+    spark.read.parquet(saved).where("NOT doc_id <=> 4").write.parquet(doctored)
+    with pytest.raises(ValueError, match="not the manifest"):
+        jobs.audit_documents(spark, after, doctored, root)
+    assert merkle.root_of(spark.read.parquet(saved).limit(0)) is None

@@ -101,3 +101,17 @@ def test_a_huge_mean_and_unsound_vectors_do_no_harm(spark):
 def test_only_directions_with_variance_give_rows(spark, tmp_path, vectors, expected):
     frame(spark, vectors).write.parquet(f"{tmp_path}/embeddings.parquet")
     assert rows_of(jobs.whiten_embeddings(spark, str(tmp_path)).drop("identity_error")) == expected
+
+
+def test_later_vectors_are_whitened_by_the_saved_model(spark, tmp_path, out_dir):
+    def project(name, vectors):
+        frame(spark, vectors).write.parquet(f"{tmp_path}/{name}/embeddings.parquet")
+        rows = rows_of(jobs.project_embeddings(spark, f"{tmp_path}/{name}", out_dir, 2))
+        return [whitened for _, whitened in rows]
+
+    vectors = np.random.default_rng(2).standard_normal((50, 3)).tolist()
+    assert project("unsound", [None]) == [None]
+    fitted = project("corpus", vectors)
+    np.testing.assert_allclose(np.cov(fitted, rowvar=False, bias=True), np.eye(2), atol=1e-12)
+    again, *unsound = project("queries", [vectors[7], [1.0], None])
+    assert again == pytest.approx(fitted[7], abs=1e-14) and unsound == [None, None]
