@@ -16,7 +16,7 @@ FEATURES = (
     *("words", "link_density"),
     *("words_before", "link_density_before"),
     *("words_after", "link_density_after"),
-    # Words count for a group if they are neither links nor hinted against.
+    # A group's words are those in the block's own box that are neither links nor hinted against.
     *("group_words", "group_link_density"),
     # 2 for a block of the lead, the weightiest group; 1 for another in the lead's element; else 0.
     "nearness",
@@ -24,19 +24,28 @@ FEATURES = (
     "set_apart",
     # -1 before the headline, 0 for the headline, 1 up to the end of the lead, 2 after it.
     "side",
-    # 0 for loose text, 1 for a paragraph or the like, 2 for a heading.
+    # 0 for loose text, 1 for a paragraph or the like, 2 for a heading, 3 for code, a quotation,
+    # a caption or a cell of a table of data.
     "kind",
-    # -2 in a menu, advert or the like, -1 in a header, 2 in the lead's article, 1 in another.
+    # -2 in a menu, advert or the like, -1 in a header or outside the page's main element,
+    # 2 in the lead's article, 1 in another.
     "hint",
 )
 
 # Elements by what they do to the flow of text.
-_UNSEEN = "script style title textarea select noscript template svg iframe".split()
+_UNSEEN = """audio canvas datalist iframe noembed noframes noscript object script select style svg
+    template textarea title video""".split()
+_VOID = set("area base col embed hr img input link meta param source track wbr".split())
+_WHOLE_PAGE = set("html head body".split())
+_CONTROLS = set("button label".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-_PARAGRAPHS = _HEADINGS | set("p li dt dd pre blockquote td th caption figcaption".split())
+_EXHIBITS = set("pre blockquote td th caption figcaption".split())
+_PARAGRAPHS = _HEADINGS | _EXHIBITS | set("p li dt dd".split())
+_KINDS = dict.fromkeys(_PARAGRAPHS, 1) | dict.fromkeys(_HEADINGS, 2) | dict.fromkeys(_EXHIBITS, 3)
 _LISTS = set("ul ol dl table thead tbody tfoot tr figure hgroup".split())
+_TABLE_PARTS = set("thead tbody tfoot tr td th".split())
 _BOXES = set("div section article main header center details summary address fieldset".split())
-_FURNITURE = set("nav aside footer menu dialog form button label".split())
+_FURNITURE = set("nav aside footer menu dialog form search".split())
 _BLOCKS = _PARAGRAPHS | _LISTS | _BOXES | _FURNITURE
 _SEE_THROUGH = (_PARAGRAPHS | _LISTS | {"a"}) - {"td"}
 # The open elements that a start tag ends. Every block also ends a paragraph or heading.
@@ -50,13 +59,16 @@ _ENDS = {
 }
 
 # Words in the class, id or role of an element that hint at its purpose.
-_FURNITURE_NAMES = set(
-    """ad ads adv advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright discussion disqus
-    foot footer gdpr legal login masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo recommended related replies reply respond search share sharing side
-    sidebar signup social sponsor sponsored subscribe tags toolbar topbar widget""".split()
+_ADVERT_NAMES = set(
+    "ad ads adsbygoogle adv advert advertisement advertising adverts promo sponsored".split()
 )
+_COMMENT_NAMES = set("comment comments discussion disqus replies reply respond".split())
+_FURNITURE_NAMES = set(
+    """alert alertdialog banner breadcrumb breadcrumbs complementary consent contentinfo cookie
+    cookies copyright dialog foot footer gdpr legal login masthead menu modal nav navigation
+    newsletter notice pager pagination popup recommended related search share sharing side signup
+    sidebar social sponsor subscribe tags toolbar topbar widget""".split()
+).union(_ADVERT_NAMES, _COMMENT_NAMES)
 _HEADER_NAMES = set("byline head header meta".split())
 _ARTICLE_NAMES = set("article entry post story".split())
 
@@ -68,9 +80,18 @@ _MARKUP = re.compile(
     r"|[!?/][^>]*+(?:>|\Z))",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
-_NAMING = re.compile(r"""\s(class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_NAMING = re.compile(r"""(?i)\s(class|id|role|itemprop|aria-label)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
+# Classes such as "category-social" and "has-comments" say what an element is about or has.
+_TOPIC = re.compile(r"(?<![\w-])(?:category|tag|topic)-[\w-]+|\b(?:has|no|with|without)-[\w-]+")
+# As in "commentlist" and "adbox".
+_SHAPE = re.compile(r"(?:area|bar|block|box|form|links|list|slot|unit|wrap|wrapper)$")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN = re.compile(r"""\shidden(?:=|\s*$|\s+[\w-]+=)|display:\s*none|aria-hidden=["']?true""")
+_HIDDEN = re.compile(
+    r"""\shidden(?:=|\s*$|\s+[\w-]+=)|aria-hidden=["']?true"""
+    r"|display\s*:\s*none|(?<!-)visibility\s*:\s*hidden",
+    re.IGNORECASE,
+)
+_WORD = re.compile(r"\w")
 # Python refuses to read a number of thousands of digits, and eight are beyond Unicode already.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -78,7 +99,9 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _LONGEST_WORD = 12
 # How much more the words right after the headline, and those in an article, say for a lead.
 _OPENING_WEIGHT, _ARTICLE_WEIGHT = 10, 3
-_OPENING_WORDS = 10
+_OPENING_WORDS, _SIGNATURE_WORDS = 10, 5
+# A page of fewer words that is all one form or notice is taken to be just that.
+_FRAMED_WORDS = 40
 
 
 @dataclass(slots=True, eq=False)
@@ -90,6 +113,12 @@ class _Element:
     style: str = ""
     hint: int = 0
     words: int = 0
+    blocks: int = 0
+    is_remark: bool = False
+    is_intrusion: bool = False
+    in_main: bool = False
+    in_layout_table: bool = False
+    holds_main: bool = False
     holds_blocks: bool = False
     holds_title: bool = False
 
@@ -113,14 +142,16 @@ def measured_blocks(html: str) -> list[tuple]:
     if not blocks:
         return []
     groups = [_group_of(block.element) for block in blocks]
+    headline = _headline(blocks, page.title)
+    lead = _lead(blocks, groups, headline)
+    # Where boxes serve as paragraphs, the lists and headings between them belong to the lead.
+    groups = [lead if group == (lead[0], False, lead[2]) else group for group in groups]
     words, linked, plain = Counter(), Counter(), Counter()
     for block, group in zip(blocks, groups):
         words[group] += block.words
         linked[group] += block.words * block.link_density
-        plain[group] += block.plain_words
+        plain[group, _box_of(block.element)] += block.plain_words
 
-    headline = _headline(blocks, page.title)
-    lead = _lead(blocks, groups, headline)
     members = [place for place, group in enumerate(groups) if group == lead]
     first = blocks[members[0]].element
     near = page.inside(_box_of(first))
@@ -137,12 +168,12 @@ def measured_blocks(html: str) -> list[tuple]:
                 *shallow[place + 1],
                 *shallow[place],
                 *shallow[place + 2],
-                plain[group],
+                plain[group, _box_of(element)],
                 linked[group] / words[group],
                 2 if group == lead and not element.hint else int(element in near),
                 int(set_apart),
                 0 if place == headline else -1 if place < start else 1 + (place > members[-1]),
-                (element.tag in _PARAGRAPHS) + (element.tag in _HEADINGS),
+                0 if element.in_layout_table else _KINDS.get(element.tag, 0),
                 element.hint or bool(element.article) * (1 + (element.article is first.article)),
             )
         )
@@ -157,10 +188,19 @@ def _box_of(element: _Element) -> _Element:
 
 
 def _group_of(element: _Element) -> tuple:
-    """Boxes of one class in one parent make one group, as when an advert splits an article."""
-    box = _box_of(element)
+    """Boxes of one class in one parent make one group, as when an advert splits an article.
+
+    Beside a headline, so do sections, and blocks that are each wrapped in the same way.
+    """
+    outer = box = _box_of(element)
     loose = element is not box and element.tag not in _PARAGRAPHS
     place = (box.parent, box.style) if box.style else box
+    wrappers = []
+    while outer.parent and (outer.blocks == 1 or (outer is box and box.tag == "section")):
+        wrappers.append((outer.tag, outer.style))
+        outer = outer.parent
+    if wrappers and outer.holds_title and outer.parent and not box.holds_title:
+        place = (outer, box.style) if box.style else (outer, *wrappers)
     return place, loose and (element.tag, element.style), element.hint
 
 
@@ -171,28 +211,58 @@ def _headline(blocks: list[_Block], title: str) -> int | None:
         for at, block in enumerate(blocks)
         if (element := block.element).tag in _HEADINGS
         and ((named := block.text[:40] in title and block.words > 1) or element.tag == "h1")
+        and not _is_logo(block, title)
     ]
     return -max(claims)[1] if claims else None
 
 
+def _is_logo(heading: _Block, title: str) -> bool:
+    """Whether a heading is a link or in a header, apart from the content, and not in the title."""
+    element = heading.element
+    if element.article or element.in_main or heading.text[:40] in title:
+        return False
+    return heading.link_density == 1 or element.hint < 0
+
+
 def _lead(blocks: list[_Block], groups: list[tuple], headline: int | None) -> tuple:
-    """Groups are weighed box by box, so that many comments don't add up to outweigh an article."""
-    weights, links, opening = Counter(), Counter(), None
+    """Groups are weighed box by box, so that many comments don't add up to outweigh an article.
+
+    Articles side by side are comments or teasers, and weigh more only if they have the headline.
+    """
+    articles = {block.element.article for block in blocks} - {None}
+    per_parent = Counter(article.parent for article in articles)
+    telling = {each for each in articles if each.holds_title or per_parent[each.parent] == 1}
+    weights, links, opening, thread = Counter(), Counter(), None, _signed_boxes(blocks)
     for place, (block, group) in enumerate(zip(blocks, groups)):
         element, part = block.element, (group, _box_of(block.element))
-        links[part] += block.link_density == 1
-        if element.hint < 0 or element.tag in _HEADINGS:
+        links[part] += block.link_density == 1 and place != headline
+        if element.hint < 0 or element.tag in _HEADINGS or part[1] in thread:
             weights[part] += 1e-3 * (2 + element.hint)
             continue
-        weights[part] += block.plain_words * (_ARTICLE_WEIGHT if element.article else 1)
+        weights[part] += block.plain_words * (_ARTICLE_WEIGHT if element.article in telling else 1)
         if opening is None and headline is not None and place > headline:
-            if block.plain_words >= _OPENING_WORDS or group == groups[headline]:
+            is_prose = block.plain_words >= _OPENING_WORDS and element.tag not in _EXHIBITS - {"td"}
+            if is_prose or group == groups[headline]:
                 opening = part
     if opening:
         weights[opening] *= _OPENING_WEIGHT
     return max(weights, key=lambda part: weights[part] / (1 + min(links[part], 2)))[0]
 
 
+def _signed_boxes(blocks: list[_Block]) -> set[_Element]:
+    """Like boxes that each have a short loose line above paragraphs, as comments name authors."""
+    with_prose = {_box_of(block.element) for block in blocks if block.element.tag == "p"}
+    firsts = {_box_of(block.element): block for block in reversed(blocks)}
+    signed = [
+        box
+        for box, first in firsts.items()
+        if box in with_prose and not box.holds_title
+        if first.words <= _SIGNATURE_WORDS and first.element.tag not in _PARAGRAPHS
+    ]
+    alike = Counter((box.parent, box.tag, box.style) for box in signed)
+    return {box for box in signed if alike[box.parent, box.tag, box.style] > 1}
+
+
 def _plain(markup: str) -> str:
     return unescape(_OVERLONG_REFERENCE.sub(r"&#\1", markup)) if "&" in markup else markup
 
@@ -205,6 +275,9 @@ class _Page:
         self._elements = [_Element("")]
         self._open, self._open_tags = self._elements[:], Counter()
         self._parts, self._linked, self._after_break = [], 0, False
+        self._has_words = self._has_plain_words = False
+        # The inline element whose text is being left out, and how many of its kind are open.
+        self._intruder, self._intruders = "", 0
         done = 0
         for markup in _MARKUP.finditer(html):
             if markup.start() > done:
@@ -218,6 +291,7 @@ class _Page:
         self._add_text(html[done:])
         self._end_block()
         self._hand_hints_down()
+        self._mark_layout_tables()
 
     def inside(self, outer: _Element) -> set[_Element]:
         found = {outer}
@@ -229,7 +303,9 @@ class _Page:
     def _meet(self, tag: str, closing: bool, attributes: str) -> None:
         if tag in _BLOCKS or tag == "hr" or (tag == "br" and self._after_break):
             self._end_block()
-        if tag == "br":
+        if self._intruders:
+            self._intruders += (tag == self._intruder) * (-1 if closing else 1)
+        elif tag == "br":
             self._parts.append(" ")
             self._after_break = True
         elif tag == "a":
@@ -237,6 +313,8 @@ class _Page:
             if not closing and "href" in attributes.lower():
                 self._push(_Element("a"))
         elif closing:
+            if self._open_tags[tag]:
+                self._end_block()
             while self._open_tags[tag] and self._pop().tag != tag:
                 pass
         elif tag in _BLOCKS:
@@ -244,6 +322,18 @@ class _Page:
             while (last := self._open[-1].tag) == "p" or last in _HEADINGS or last in ended:
                 self._pop()
             self._push(_described(tag, attributes))
+        elif tag not in _VOID and tag not in _WHOLE_PAGE and not attributes.endswith("/"):
+            if attributes or "-" in tag or tag in _CONTROLS or self._open_tags[tag]:
+                self._meet_inline(_described(tag, attributes))
+
+    def _meet_inline(self, element: _Element) -> None:
+        """Within a sentence, an intrusion is left out. Between blocks, any furniture is a box."""
+        in_sentence = self._has_words or self._open[-1].tag in _PARAGRAPHS
+        if in_sentence and element.is_intrusion:
+            self._intruder, self._intruders = element.tag, 1
+        elif self._open_tags[element.tag] or (element.hint == -2 and not in_sentence):
+            self._end_block()
+            self._push(element)
 
     def _push(self, element: _Element) -> None:
         parent = element.parent = self._open[-1]
@@ -251,6 +341,8 @@ class _Page:
         # Only an article element begins another article within one.
         if element.tag != "article":
             element.article = parent.article or element.article
+        element.holds_main = element.in_main or (element.tag == "h1" and bool(element.article))
+        element.in_main |= parent.in_main
         parent.holds_blocks |= element.tag != "a"
         self._elements.append(element)
         self._open.append(element)
@@ -267,48 +359,90 @@ class _Page:
         self._open_tags["a"] = 0
 
     def _add_text(self, markup: str) -> None:
+        if self._intruders:
+            return
         text = _plain(markup)
         self._parts.append(text)
         self._after_break = self._after_break and text.isspace()
+        self._has_words |= (worded := bool(_WORD.search(text)))
         if self._open_tags["a"]:
             self._linked += sum(map(len, text.split()))
+        else:
+            self._has_plain_words |= worded
 
     def _end_block(self) -> None:
+        self._intruders = 0
         if not self._parts:
             return
         if words := "".join(self._parts).split():
             text, element = " ".join(words), self._open[-1]
             count = max(len(words), len(text) // _LONGEST_WORD)
-            density = self._linked / (len(text) - len(words) + 1)
+            # What only separates the links of a menu doesn't thin them out.
+            only_links = self._linked and not self._has_plain_words
+            density = 1.0 if only_links else self._linked / (len(text) - len(words) + 1)
             element = element.parent if element.tag == "a" else element
             self.blocks.append(_Block(text, count, density, element))
         self._parts, self._linked = [], 0
+        self._has_words = self._has_plain_words = False
+
+    def _mark_layout_tables(self) -> None:
+        """A table lays the page out, and lists no data, if any of its cells holds blocks."""
+        parts = [element for element in self._elements if element.tag in _TABLE_PARTS]
+        for part in reversed(parts):
+            is_frame = part.tag == "td" and part.holds_blocks
+            part.parent.in_layout_table |= part.in_layout_table or is_frame
+        for part in parts:
+            part.in_layout_table = part.parent.in_layout_table
 
     def _hand_hints_down(self) -> None:
-        """A form, or a class such as "has-sidebar", around the bulk of a page is no hint."""
+        """A form, or a class such as "sidebar-left", around the heart of a page is no hint."""
         root, *elements = self._elements
         for block in self.blocks:
             block.element.words += block.words
+            block.element.blocks += 1
         for element in reversed(elements):
             element.parent.words += element.words
+            element.parent.blocks += element.blocks
             element.parent.holds_title |= element.holds_title
+            element.parent.holds_main |= element.holds_main
         for element in elements:
-            if element.hint and element.tag in ("div", "section", "article", "main", "form"):
-                bulk = root.words * (0.4 if element.holds_title else 1)
-                if element.holds_blocks and element.words >= bulk:
-                    element.hint = 0
+            if element.hint and element.holds_blocks and _frames_page(element, root.words):
+                element.hint = 0
             element.hint = min(element.hint, element.parent.hint)
+        has_main = any(block.element.in_main and block.plain_words for block in self.blocks)
+        for element in self._elements:
+            if element.hint == -1 and element.article and element.tag in _HEADINGS:
+                element.hint = 0
+            if has_main and not element.in_main and not element.article:
+                element.hint = min(element.hint, -1)
+
+
+def _frames_page(element: _Element, page_words: int) -> bool:
+    if element.tag in _BLOCKS and element.tag not in ("div", "section", "article", "main", "form"):
+        return False
+    if element.holds_title and element.words >= 0.4 * page_words:
+        return True
+    holds_all = element.words == page_words >= _FRAMED_WORDS
+    return not element.is_remark and (element.holds_main or holds_all)
 
 
 def _described(tag: str, attributes: str) -> _Element:
-    element, names = _Element(tag, holds_title=tag in ("h1", "main")), {tag}
+    element, names = _Element(tag, in_main=tag == "main"), set(tag.split("-"))
     for attribute, value in _NAMING.findall(attributes):
-        if attribute.lower() == "class":
+        attribute, parts = attribute.lower(), _NAME_PART.findall(_TOPIC.sub("", value))
+        if attribute == "class":
             element.style = value
-        # The id of a heading spells its words, not its purpose.
-        if attribute.lower() != "id" or tag not in _HEADINGS:
-            names.update(map(str.lower, _NAME_PART.findall(value)))
-    if tag in _FURNITURE or names & _FURNITURE_NAMES or _HIDDEN.search(attributes):
+        element.in_main |= attribute == "role" and parts == ["main"]
+        # The id of a heading and a longer label spell out what is said, not a purpose.
+        if (attribute == "id" and tag in _HEADINGS) or (attribute == "aria-label" and parts[1:]):
+            continue
+        names.update(map(str.lower, parts))
+    names |= {_SHAPE.sub("", name) for name in names} & _FURNITURE_NAMES
+    element.holds_title = tag == "h1" or element.in_main
+    element.is_remark = bool(names & _COMMENT_NAMES)
+    is_hidden = bool(_HIDDEN.search(attributes))
+    element.is_intrusion = is_hidden or tag in _CONTROLS or bool(names & _ADVERT_NAMES)
+    if element.is_intrusion or tag in _FURNITURE or names & _FURNITURE_NAMES:
         element.hint = -2
     elif names & _HEADER_NAMES:
         element.hint = -1

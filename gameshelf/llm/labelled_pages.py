@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 PAGES = 1_000
 STYLES = ("tags", "names", "mixed", "opaque", "bare", "table", "flat")
 
+# The fewest and most words of a first paragraph. Short ones must be learned too.
+_OPENINGS = [(1, 3), (1, 9), *[(10, 120)] * 4]
+
 # The element and the class name by which a site may tell each part's purpose.
 _TELLING = {
     "header": ("header", "header"),
@@ -43,6 +46,7 @@ class _Layout:
     def page(self) -> str:
         headline, article = self._article()
         above = self._some(self._notice, self._header, self._menu, self._menu, self._advert)
+        above = "" if self._style != "flat" and self._chance(0.2) else above
         below = self._some(self._advert, self._sidebar, self._comments, self._form)
         beside, footer = self._some(self._sidebar), self._some(self._footer, self._notice)
         if self._style == "flat":
@@ -57,20 +61,23 @@ class _Layout:
         return f"<title>{headline} | site</title><body>{article if self._chance(0.1) else body}"
 
     def _article(self) -> tuple[str, str]:
-        headline = self._main(1, 12) if self._chance(0.85) else ""
-        level = self._draw.choice("1112")
-        top = headline and f"<h{level}>{headline}</h{level}>"
+        marked_up = self._main(1, 12) if self._chance(0.85) else ""
+        headline, level = "".join(self.main_blocks), self._draw.choice("1112")
+        marked_up = _element('a href="/"', headline) if self._chance(0.15) else marked_up
+        top = headline and _element(f"h{level}", marked_up)
         nested = self._style != "flat"
         if top and nested and self._chance(0.25):
             top = f"<header>{top}<p>{self._words(1, 3)} {self._link(2, 2)}</p></header>"
         tag = 'div class="x"' if nested and self._chance(0.12) else "p"
-        opening = _element(tag, self._main(1, 9) if self._chance(0.2) else self._main(10, 120))
+        opening = _element(tag, self._main(*self._draw.choice(_OPENINGS)))
         parts = [self._passages(tag) for _ in range(self._draw.choice([0, 1, 1, 2, 3]))] or [""]
         parts[0] = opening + parts[0]
         if nested and self._chance(0.3):
             wrapper = "section" if self._style in ("tags", "names") else 'div class="y"'
             parts = [_element(wrapper, part) for part in parts]
-        body = (self._some(self._advert) if nested else "").join(parts)
+        inset = self._draw.choice([self._advert, self._advert, self._sidebar, self._form])
+        inset = inset if self._style in ("tags", "names") else self._advert
+        body = (self._some(inset) if nested else "").join(parts)
         body += f"<div>{self._links(1, 2)}</div>" if self._chance(0.2) else ""
         if self._style in ("tags", "names") and self._chance(0.5):
             body += self._some(self._sidebar, self._form, self._comments, self._footer)
@@ -83,6 +90,9 @@ class _Layout:
             items = (self._main(1, longest) for _ in range(self._draw.randint(2, 5)))
             return _element(outer, "".join(_element(inner, item) for item in items))
 
+        def boxed(content: str, box: str = 'div class="w"') -> str:
+            return content if self._style == "flat" else _element(box, content)
+
         makers = [
             lambda: _element(tag, self._main(15, 200)),
             lambda: _element(tag, self._main(1, 14)),
@@ -90,8 +100,12 @@ class _Layout:
             lambda: _element("blockquote", self._main(4, 40)),
             lambda: listed("ul", "li", 18),
             lambda: listed("table", "td", 4),
+            lambda: boxed(listed("table", "td", 4)),
+            lambda: boxed(_element("pre", self._main(1, 30))),
+            lambda: boxed(_element("h2", self._main(1, 8)), "header") + makers[0](),
         ]
-        chosen = self._draw.choices(makers, [10, 4, 2, 1, 1, 0.5], k=self._draw.randint(0, 6))
+        weights = [10, 4, 2, 1, 1, 0.5, 0.3, 0.3, 2 * (self._style == "tags")]
+        chosen = self._draw.choices(makers, weights, k=self._draw.randint(0, 6))
         return "".join(make() for make in chosen)
 
     def _header(self) -> str:
@@ -115,7 +129,8 @@ class _Layout:
         about = "" if self._style == "flat" else about
         if about and self._chance(0.4):
             about = _element("div", _element("h3", self._link(3, 9)) + about)
-        return self._part("sidebar", _element("h3", self._words(1, 6)) + about + self._links(2, 9))
+        links = "" if about and self._chance(0.5) else self._links(2, 9)
+        return self._part("sidebar", _element("h3", self._words(1, 6)) + about + links)
 
     def _comments(self) -> str:
         def comment() -> str:
@@ -123,7 +138,7 @@ class _Layout:
             return _element(box, _element("div", author) + _element("p", self._words(3, 90)))
 
         linked, box = self._chance(0.5), self._draw.choice(["div", 'div class="z"', "article"])
-        thread = "".join(comment() for _ in range(self._draw.randint(1, 4)))
+        thread = "".join(comment() for _ in range(self._draw.choice([1, 2, 3, 4, 10])))
         return self._part("comments", _element("h3", self._words(1, 7)) + thread)
 
     def _form(self) -> str:
@@ -146,7 +161,7 @@ class _Layout:
         self.main_blocks.append(text := self._words(fewest, most))
         words = text.split()
         linked = self._draw.randint(1, 8) if self._chance(0.2) else 0
-        if not 0 < linked < 0.7 * len(words):
+        if not 0 < linked < len(words):
             return text
         return f'{" ".join(words[:-linked])} <a href="/">{" ".join(words[-linked:])}</a>'
 

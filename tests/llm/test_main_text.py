@@ -43,6 +43,19 @@ LAYOUTS = {
         <p>{STORY[1]}</div><div class=r><a href=/x>Cheap boats here</a></div><div class=q>
         <p>{STORY[2]}<p>{STORY[3]}</div><p style="display: none">{prose(8, 30)}</p>""",
     "nothing else": f"<h1>{TITLE}</h1>{PARAGRAPHS}",
+    "topics as classes": f"""<article class="post category-social tag-search has-comments">
+        <h1><a href=/here>{TITLE}</a></h1><div class=entry-content>{PARAGRAPHS}</div></article>
+        <ol class=commentlist><li>{"<li>".join(REMARKS * 4)}</ol>""",
+    "a frame named for its sidebar": f"""<div class=content-sidebar-wrap><main><h1>{TITLE}</h1>
+        {PARAGRAPHS}</main>{LINKS}</div><div id=comments>{"".join(REMARKS * 4)}</div>""",
+    "sections": f"""<nav>{LINKS}</nav><main><h1>{TITLE}</h1><section><p>{STORY[0]}<p>{STORY[1]}
+        </section><section><p>{STORY[2]}<p>{STORY[3]}</section></main><div>{prose(8, 300)}</div>""",
+    "wrapped paragraphs": f"""<div>{LINKS}</div><div><h1>{TITLE}</h1><div><div><p>
+        {"</p></div></div><div><div><p>".join(STORY)}</p></div></div></div><div>{LEGAL}</div>""",
+    "inline furniture": f"""<nav>{LINKS}</nav><article><h1>{TITLE}</h1><p>{STORY[0]}
+        <button>Share</button></p><ins class=adsbygoogle>{prose(8, 20)}</ins><p>{STORY[1]}</p>
+        <cookie-banner>{NOTICE}</cookie-banner><p>{STORY[2]}</p><video><p>No player</p></video>
+        <div aria-label=Advertisement><p>{prose(9, 20)}</div><p>{STORY[3]}</p></article>""",
 }
 
 
@@ -65,8 +78,11 @@ def texts_of(spark, tree, pages):
         ('<p title="x > y">1 < 2 <3</p></div></p><svg/>z<script>never closed', ["1 < 2 <3", "z"]),
         ("<select><option>no</select><textarea>no</textarea>yes<a href='cut off", ["yes"]),
         (f"&#{'9' * 5_000};&#{'0' * 5_000}65;", ["�A"]),
+        ("<p>a<span hidden>no<span>no</span>no</span>b <span class=ad>no</span> c", ["ab c"]),
+        ("<p>a<i STYLE='DISPLAY: NONE'>never closed<p>b<img hidden>c", ["a", "bc"]),
+        ("<pre><span class=comment># note</span> x<x-y>z</x-y></pre>", ["# note xz"]),
     ],
-    ids=range(6),
+    ids=range(9),
 )
 def test_markup_is_cut_into_blocks(html, blocks):
     assert [block[0] for block in measured_blocks(html)] == blocks
@@ -82,7 +98,9 @@ def test_blocks_know_the_words_and_links_of_their_neighbours():
     ]
 
 
-@pytest.mark.parametrize("unit", ["<div>x", "<a href=x><p>y", "</p>", '<a b="', "<", "<!--"])
+@pytest.mark.parametrize(
+    "unit", ["<div>x", "<a href=x><p>y", "</p>", '<a b="', "<", "<!--", "<b class=ad>x"]
+)
 def test_broken_markup_takes_linear_time(unit):
     started = time.process_time()
     measured_blocks(unit * 50_000)
@@ -102,6 +120,19 @@ def test_pages_written_by_hand_give_their_article(spark, tree):
     assert found == dict.fromkeys(LAYOUTS, "\n".join([TITLE, *STORY]))
 
 
+def test_code_tables_headings_and_linked_sentences_stay_in_an_article(spark, tree):
+    page = f"""<nav>{LINKS}</nav><article><h1>{TITLE}</h1>{PARAGRAPHS}<header><h2>Counts</h2>
+        </header><div class=wide><table><tr><th>Year<tr><td>1990</table></div><div class=code>
+        <pre>x = 1</pre></div><p>See <a href=/r>the report of the harbour board</a>.</article>"""
+    rest = ["Counts", "Year", "1990", "x = 1", "See the report of the harbour board."]
+    assert texts_of(spark, tree, [page]) == ["\n".join([TITLE, *STORY, *rest])]
+
+
+def test_pages_of_furniture_alone_have_no_text(spark, tree):
+    pages = [f"<div class=comments>{''.join(REMARKS)}</div>", f"<form><p>{NOTICE}</p></form>"]
+    assert texts_of(spark, tree, pages) == ["", ""]
+
+
 def test_held_out_layouts_are_judged_well(spark, tree):
     pages = labelled_pages(spark, 700, seed=1).withColumnRenamed("text", "wanted")
     rows = rows_of(extract_main_text(pages, tree), "text", "wanted")
