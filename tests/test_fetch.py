@@ -320,9 +320,9 @@ def test_a_portion_reads_neither_other_requests_nor_the_log(spark, out_dir, monk
     log = ResponseLog(spark, out_dir, {"response_id": "BIGINT", "url": "STRING"})
     ask, rows_in_files = service._ask, []
 
-    def watch(requests, portion):
+    def watch(requests, *rest):
         rows_in_files.append(spark.read.parquet(*requests.inputFiles()).count())
-        return ask(requests, portion)
+        return ask(requests, *rest)
 
     monkeypatch.setattr(service, "_ask", watch)
     requests = spark.range(25).selectExpr(f"'{SECTION}' || id AS url")
