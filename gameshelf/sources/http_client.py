@@ -2,15 +2,18 @@
 
 import gzip
 import http.client
+import json
 import math
+import re
 import time
 import zlib
 from base64 import b64encode
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from email.utils import mktime_tz, parsedate_tz
+from io import BufferedIOBase, BytesIO
 from typing import NamedTuple, Protocol
-from urllib.parse import SplitResult, quote_plus, unquote, urljoin, urlsplit, urlunsplit
+from urllib.parse import SplitResult, quote, quote_plus, unquote, urljoin, urlsplit, urlunsplit
 from urllib.request import getproxies, proxy_bypass
 
 from gameshelf import __version__
@@ -30,6 +33,10 @@ REDIRECT_STATUSES = frozenset({301, 302, 303, 307, 308})
 MAX_REDIRECTS = 10
 # Quotas are renewed monthly at the latest, and a garbled header must not block every later job.
 LONGEST_RETRY_AFTER = 31 * 86_400.0
+# A body that never ends would take its task down at every try, and with it the whole portion.
+MAX_BODY_BYTES = 64 << 20
+# How many timeouts a body may take to arrive. A socket's own starts anew with every byte.
+BODY_TIMEOUTS = 10
 
 
 class Reply(NamedTuple):
@@ -60,14 +67,17 @@ class KeptAlive:
         return KeptAlive, ()
 
     def __call__(self, url: str, timeout: float) -> Reply:
-        """One GET request, with its redirects. Raises if no complete answer arrives."""
+        """One GET request, with its redirects. Raises if no complete answer arrives.
+
+        Nor is one complete that trickles on and on, or has over ``MAX_BODY_BYTES`` once unpacked.
+        """
         for _ in range(MAX_REDIRECTS + 1):
             response, body = self._get(urlsplit(url), timeout)
             if response.status not in REDIRECT_STATUSES or "Location" not in response.headers:
                 break
             url = urljoin(url, response.headers["Location"])
         if response.headers.get("Content-Encoding", "").strip().lower() == "gzip":
-            body = gzip.decompress(body)
+            body = _read_bounded(gzip.GzipFile(fileobj=BytesIO(body)))
         wait = min(_seconds(response.headers.get("Retry-After", "").strip()), LONGEST_RETRY_AFTER)
         return Reply(response.status, body.decode("utf-8", errors="replace"), wait)
 
@@ -84,7 +94,11 @@ class KeptAlive:
             self._connection.request("GET", urlunsplit(("", "", *address[2:4], "")), None, HEADERS)
             response = self._connection.getresponse()
             was_open = False
-            return response, response.read()
+            body = _read_bounded(response, time.monotonic() + BODY_TIMEOUTS * timeout)
+            if response.length:
+                raise http.client.IncompleteRead(body, response.length)
+            response.close()
+            return response, body
         except Exception as failure:
             self.close()
             if was_open and isinstance(failure, ConnectionError):
@@ -93,6 +107,17 @@ class KeptAlive:
             raise
 
 
+def _read_bounded(stream: BufferedIOBase, deadline: float = math.inf) -> bytes:
+    body = bytearray()
+    while piece := stream.read1(1 << 16):
+        body += piece
+        if len(body) > MAX_BODY_BYTES:
+            raise ValueError("the body is too large")
+        if time.monotonic() > deadline:
+            raise TimeoutError("the body takes too long")
+    return bytes(body)
+
+
 def _connection_to(address: SplitResult, timeout: float) -> http.client.HTTPConnection:
     """A connection that opens when first used, through the environment's proxy if it names one."""
     kinds = {"http": http.client.HTTPConnection, "https": http.client.HTTPSConnection}
@@ -187,9 +212,7 @@ class HttpClient:
                 wait = reply.retry_after or self._backoff_before(attempt + 1)
                 self.pause.extend(time.time() + wait)
             if reply.body:
-                # Services echo the key, for instance in the link to the next page.
-                body = reply.body.replace(key, HIDDEN_KEY).replace(self.access_key, HIDDEN_KEY)
-                reply = reply._replace(body=body)
+                reply = reply._replace(body=self._without_key(reply.body))
             yield reply
             if is_final(reply.status):
                 return
@@ -201,6 +224,14 @@ class HttpClient:
         if (wait := self._next_turn - time.monotonic()) > 0:
             self.sleep(wait)
 
+    def _without_key(self, body: str) -> str:
+        """Services echo the key, as in the link to the next page, and each escapes it its way."""
+        key = self.access_key
+        spellings = {key, quote(key), quote(key, ""), quote_plus(key), json.dumps(key)[1:-1]}
+        spellings |= {spelling.replace("/", r"\/") for spelling in spellings}
+        longest_first = sorted(spellings, key=len, reverse=True)
+        return re.sub("|".join(map(re.escape, longest_first)), HIDDEN_KEY, body)
+
     def _backoff_before(self, attempt: int) -> float:
         return min(self.backoff * 2 ** (attempt - 1), self.max_backoff) if attempt else 0.0
 

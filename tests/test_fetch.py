@@ -4,6 +4,7 @@ import gzip
 import json
 from email.utils import formatdate
 from io import BytesIO
+from itertools import count
 from pathlib import Path
 from time import time
 from unittest.mock import Mock
@@ -53,6 +54,14 @@ def test_the_key_is_sent_but_not_kept():
     assert ACCESS_KEY not in repr(client)
 
 
+@pytest.mark.parametrize(
+    "echo", ["test%20key%2F123", "test%20key/123", r"test key\/123", r"test%20key\/123"]
+)
+def test_an_echo_of_the_key_is_hidden_however_it_is_escaped(echo):
+    client = Script(Reply(200, f"?key={echo}&page=2")).client()
+    assert next(client.tries("https://x.example/")).body == "?key=REDACTED&page=2"
+
+
 def test_passing_failures_are_retried_with_growing_pauses():
     script = Script(TimeoutError(), Reply(503, ""), Reply(429, "", 30), Reply(200, "{}"))
     replies = script.client().tries("https://x.example/")
@@ -133,6 +142,28 @@ def test_compressed_bodies_are_asked_for_and_broken_ones_are_no_answer(monkeypat
     assert b"Accept-Encoding: gzip" in wire.sent[0] and len(wire.opened) == 1
 
 
+def test_a_body_that_is_too_large_is_no_answer_even_if_it_comes_small(monkeypatch):
+    monkeypatch.setattr("gameshelf.sources.http_client.MAX_BODY_BYTES", 100_000)
+    swelling = response(200, gzip.compress(b"x" * 100_001), "Content-Encoding: gzip")
+    Wire(monkeypatch, response(200, "x" * 100_001), swelling, response(200, "x" * 100_000))
+    client = HttpClient(ACCESS_KEY, attempts=1)
+    bodies = [next(client.tries("http://x.example/")).body for _ in range(3)]
+    assert bodies == [None, None, "x" * 100_000]
+
+
+def test_a_body_in_chunks_is_read_whole_unless_it_breaks_off_or_trickles_on(monkeypatch):
+    def chunked(chunks, end=b"0\r\n\r\n"):
+        head = b"HTTP/1.1 200 -\r\nTransfer-Encoding: chunked\r\n\r\n"
+        return head + b"1\r\nx\r\n" * chunks + end
+
+    Wire(monkeypatch, chunked(3), chunked(3, end=b""), chunked(50), chunked(0))
+    a_second_a_look = Mock(monotonic=count().__next__)
+    monkeypatch.setattr("gameshelf.sources.http_client.time", a_second_a_look)
+    client = HttpClient(ACCESS_KEY, timeout=1, attempts=1)
+    bodies = [next(client.tries("http://x.example/")).body for _ in range(4)]
+    assert bodies == ["xxx", None, None, ""]
+
+
 @pytest.mark.parametrize(
     ("header", "wait"),
     [("9" * 400, LONGEST_RETRY_AFTER), (f"1 Jan {'9' * 30} 00:00 GMT", 0), ("soon", 0), ("-5", 0)],
