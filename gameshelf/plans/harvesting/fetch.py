@@ -9,7 +9,7 @@ adds it as it sends each request.
 import logging
 import os
 from collections.abc import Iterator
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,6 +140,7 @@ def harvest_live_service(
     share_hours: int | None = None,
     patience: int = PATIENCE,
     max_wait: float = MAX_WAIT_SECONDS,
+    quota_hours: int | None = None,
 ) -> DataFrame:
     """Fetch all runs' pages and details from the live service, and tell where each run stands.
 
@@ -152,12 +153,18 @@ def harvest_live_service(
     key or of quota, has the ``outcome`` 'not_requested'. Neither a lost task nor a stop of the job
     costs an answer that has arrived, and a wait that the service asks for holds for the next start.
 
+    With ``quota_hours``, ``max_requests`` holds for any period of that length: what earlier jobs
+    with this ``out_dir`` have sent in it counts too. So a schedule, or a job that is restarted
+    again and again, stays within a daily or monthly allowance.
+
     A host that is down or refuses the key is given up after ``patience`` attempts in a row on each
     connection, and a wait of over ``max_wait`` seconds is not sat out. The requests that this
     leaves unsent stay pending, for the next start.
 
     With ``share_hours``, runs share their lookups as in ``fetch_shared_details``.
     """
+    if quota_hours is not None and (max_requests is None or quota_hours < 1):
+        raise ValueError("a quota period needs max_requests, and at least one hour")
     runs = read_table(spark, data_dir, "harvest_runs")
     out_dir = output_folder(spark, out_dir)
     if client is None and os.environ.get(ACCESS_KEY_VARIABLE):
@@ -165,6 +172,9 @@ def harvest_live_service(
     if client is None:
         log.warning("%s is not set, so no request is sent", ACCESS_KEY_VARIABLE)
     else:
+        if quota_hours:
+            max_requests = max(max_requests - _sent_lately(spark, out_dir, quota_hours), 0)
+            log.info("%d requests of the quota are left", max_requests)
         service = LiveService(
             client,
             requests_per_second,
@@ -186,9 +196,7 @@ def land_pages(
     Where a run stops is known only afterwards, so pages are requested in waves of doubling
     width. A run gets about twice the requests it needs at most, in a handful of waves.
     """
-    pages, journal_dir = _page_log(runs.sparkSession, out_dir), f"{out_dir}/journal/pages"
-    for answered in _not_landed(runs.sparkSession, journal_dir, pages, PAGE_KEY):
-        pages.land(listing.judge_pages(answered))
+    pages, journal_dir = _recover_pages(runs.sparkSession, out_dir)
 
     def walk(some_runs: DataFrame) -> DataFrame:
         return listing.take_until_stop(some_runs, pages.read(), last_page)
@@ -217,18 +225,13 @@ def land_details(
     walked: DataFrame, service: Service, out_dir: str, share_hours: int | None = None
 ) -> DataFrame:
     """Request the details that the walked pages still lack; return every lookup's answer."""
-    details, journal_dir = _detail_log(walked.sparkSession, out_dir), f"{out_dir}/journal/details"
-
-    def land(answered: DataFrame) -> None:
-        details.land(read_details(answered, []).withColumn("succeeded", F.isnull("failure")))
+    details, journal_dir = _recover_details(walked.sparkSession, out_dir)
 
     def request(wanted: DataFrame) -> None:
         requests = _still_needed(wanted, details.read(), DETAIL_KEY, "succeeded")
         for answered in service.answer(requests, journal_dir):
-            land(answered)
+            details.land(_judge_details(answered))
 
-    for answered in _not_landed(walked.sparkSession, journal_dir, details, DETAIL_KEY):
-        land(answered)
     lookups = checkpoint(_lookups(walked))
     if share_hours is None:
         request(lookups)
@@ -242,6 +245,34 @@ def land_details(
     return lookups.join(latest, DETAIL_KEY)
 
 
+def _judge_details(answered: DataFrame) -> DataFrame:
+    return read_details(answered, []).withColumn("succeeded", F.isnull("failure"))
+
+
+def _recover_pages(spark: SparkSession, out_dir: str) -> tuple[ResponseLog, str]:
+    """The log of pages, with all that stopped jobs have journalled, and the journal's folder."""
+    pages, journal_dir = _page_log(spark, out_dir), f"{out_dir}/journal/pages"
+    for answered in _not_landed(spark, journal_dir, pages, PAGE_KEY):
+        pages.land(listing.judge_pages(answered))
+    return pages, journal_dir
+
+
+def _recover_details(spark: SparkSession, out_dir: str) -> tuple[ResponseLog, str]:
+    """As ``_recover_pages``, for details."""
+    details, journal_dir = _detail_log(spark, out_dir), f"{out_dir}/journal/details"
+    for answered in _not_landed(spark, journal_dir, details, DETAIL_KEY):
+        details.land(_judge_details(answered))
+    return details, journal_dir
+
+
+def _sent_lately(spark: SparkSession, out_dir: str, hours: int) -> int:
+    """The attempts of the last hours. A shared copy has no address, and has cost no request."""
+    since = datetime.now(UTC) - timedelta(hours=hours)
+    is_charged = F.isnotnull("url") & (F.col("fetched_at") > since)
+    logs = (recover(spark, out_dir)[0] for recover in (_recover_pages, _recover_details))
+    return sum(responses.read().where(is_charged).count() for responses in logs)
+
+
 def _not_landed(
     spark: SparkSession, journal_dir: str, responses: ResponseLog, key: list[str]
 ) -> Iterator[DataFrame]:
