@@ -7,7 +7,16 @@ from pyspark.sql import DataFrame
 from gameshelf.plans.analysis import quality, summaries
 from gameshelf.plans.exporting import deliveries, end_to_end, export
 from gameshelf.plans.harvesting import details, fetch, harvest, listings
-from gameshelf.plans.loading import batches, load, maintenance, previews, records, snapshots, upkeep
+from gameshelf.plans.loading import (
+    batches,
+    intake,
+    load,
+    maintenance,
+    previews,
+    records,
+    snapshots,
+    upkeep,
+)
 from gameshelf.plans.recommending import feeds, models
 from gameshelf.streaming import enrichment, loading, monitoring
 
@@ -53,6 +62,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         previews.catalog_growth,
         load.load_catalog,
         load.load_snapshot_folder,
+        intake.load_new_snapshots,
         load.load_harvest,
         batches.load_with_restart,
         batches.load_records,

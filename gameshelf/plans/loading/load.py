@@ -20,7 +20,7 @@ from gameshelf.scratch import output_folder, stage
 from gameshelf.session import side_by_side
 from gameshelf.sources.catalog import HARVEST_COLUMNS, open_catalog, read_archive, read_games
 from gameshelf.sources.reports import write_report
-from gameshelf.sources.snapshots import read_array_files
+from gameshelf.sources.snapshots import list_array_files, number_files, read_array_files
 from gameshelf.sources.store import ParquetTable
 from gameshelf.sources.tables import read_table
 
@@ -41,16 +41,24 @@ def load_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def load_snapshot_folder(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, expected: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    expected: str | None = None,
+    depth: int = 0,
 ) -> DataFrame:
     """Load the JSON array files that lie in ``data_dir``, and account for each of them.
 
     As ``load_catalog``, but a new catalog starts empty. ``expected`` is a Parquet table of the
     files to load, with ``location``, ``file_id``, ``file_name`` and ``saved_at``. A location may
     lead into a subfolder or be absolute. Without such a table, all ``.json`` files in the folder
-    itself are loaded, oldest first. Files may be compressed, as ``.json.gz`` or ``.json.zst``.
+    and in ``depth`` levels of subfolders are loaded, oldest first. Files may be compressed, as
+    ``.json.gz`` or ``.json.zst``.
     """
-    listed = spark.read.parquet(expected) if expected else None
+    if expected:
+        listed = spark.read.parquet(expected)
+    else:
+        listed = number_files(list_array_files(spark, data_dir, depth))
     return load_folder(spark, data_dir, listed, output_folder(spark, out_dir))
 
 
@@ -68,7 +76,11 @@ def load_folder(
     ``ignored`` because its id was stored by then.
     """
     files = snapshot_files.read_files(read_array_files(spark, folder, expected))
-    added = add_files(files, open_catalog(spark, out_dir, seed), out_dir)
+    return account_for(files, add_files(files, open_catalog(spark, out_dir, seed), out_dir))
+
+
+def account_for(files: DataFrame, added: DataFrame) -> DataFrame:
+    """What became of the records of each file, given those that were ``added``."""
     keyless = "if(verdict = 'ok', bigint(size(filter(items.id, id -> id IS NULL))), 0)"
     return (
         files.join(added.groupBy("file_id").count(), "file_id", "left")

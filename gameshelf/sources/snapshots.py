@@ -2,20 +2,24 @@
 
 from collections.abc import Iterator
 from contextlib import suppress
+from functools import reduce
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gameshelf.functions.json_text import UNLIMITED_TEXT, add_members, to_object
 from gameshelf.operators.ordering import with_row_number
 from gameshelf.schemas import SNAPSHOT_FILES, Columns, ddl
-from gameshelf.scratch import stage
+from gameshelf.scratch import stage_measuring
 from gameshelf.shipping import ship_package
 from gameshelf.sources import folders
 from gameshelf.sources.task_files import locate, resolve
 
+# What tells one version of a file from the next.
+FILE_VERSION = {"location": "STRING", "saved_at": "TIMESTAMP"}
+
 _ENDINGS = (".json", ".json.gz", ".json.zst")
 # The first bytes of a compressed file, with which no JSON text can begin.
 _COMPRESSIONS = {b"\x1f\x8b": "gzip", b"\x28\xb5\x2f\xfd": "zstd"}
@@ -57,7 +61,7 @@ def read_array_files(spark: SparkSession, folder: str, expected: DataFrame | Non
     ship_package(spark)
     folder = folders.qualified(spark, folder)
     if expected is None:
-        expected = _json_files(spark, folder)
+        expected = number_files(list_array_files(spark, folder))
 
     def open_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,19 +97,52 @@ def _unpacked(stored: bytes) -> bytes:
     return stored
 
 
-def _json_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A task asks for the listing, so that the names go to a table and not to the driver."""
+def list_array_files(spark: SparkSession, folder: str, depth: int = 0) -> DataFrame:
+    """The ``location`` in ``folder`` of each JSON file, and its last change as ``saved_at``.
+
+    Subfolders are searched ``depth`` levels down, but for those whose name begins with ``_`` or
+    ``.``, where writers keep unfinished work. Tasks list the folders of a level side by side, and
+    the names go to a table and not to the driver.
+    """
+    if depth < 0:
+        raise ValueError("the depth can't be negative")
     if not folders.exists(spark, folder):
         raise FileNotFoundError(f"there is no folder {folder}")
+    ship_package(spark)
+    folder = folders.qualified(spark, folder)
+
+    def list_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for below in (name for batch in batches for name in batch["location"].to_pylist()):
+            yield from _entries(folder, below).to_batches(100_000)
 
-    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, path = locate(folder)
-        listing = storage.get_file_info(FileSelector(path))
-        files = [file for file in listing if file.is_file and file.path.endswith(_ENDINGS)]
-        names = pa.array([file.base_name for file in files], pa.string())
-        changes = pa.array([file.mtime for file in files], pa.timestamp("us", "UTC"))
-        yield from pa.table({"location": names, "saved_at": changes}).to_batches(100_000)
-
-    listed = spark.range(0, 1, 1, 1).mapInArrow(list_files, "location STRING, saved_at TIMESTAMP")
-    numbered = with_row_number(stage(listed), "file_id", ["location"])
-    return numbered.withColumn("file_name", F.col("location"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    is_folder = F.col("location").endswith("/")
+    waiting, levels = spark.range(0, 1, 1, 1).selectExpr("'' AS location"), []
+    for _ in range(depth + 1):
+        listed = waiting.mapInArrow(list_each, ddl(FILE_VERSION))
+        listed, figures = stage_measuring(listed, subfolders=F.count_if(is_folder))
+        levels.append(listed.where(~is_folder))
+        if not figures["subfolders"]:
+            break
+        waiting = listed.where(is_folder).repartition(tasks, "location")
+    return reduce(DataFrame.union, levels)
+
+
+def number_files(listed: DataFrame, after: int = 0) -> DataFrame:
+    """Give listed files a ``file_name``, and in the order of those the next ``file_id``."""
+    named = listed.withColumn("file_name", F.col("location"))
+    numbered = with_row_number(named, "file_id", ["location"])
+    return numbered.withColumn("file_id", F.col("file_id") + after)
+
+
+def _entries(folder: str, below: str) -> pa.Table:
+    """What one folder holds. The location of a subfolder ends with a slash."""
+    storage, path = locate(f"{folder}/{below}")
+    found = {}
+    for entry in storage.get_file_info(FileSelector(path.rstrip("/"), allow_not_found=True)):
+        if entry.is_file and entry.path.endswith(_ENDINGS):
+            found[below + entry.base_name] = entry.mtime
+        elif entry.type == FileType.Directory and not entry.base_name.startswith(("_", ".")):
+            found[f"{below}{entry.base_name}/"] = None
+    changes = pa.array(found.values(), pa.timestamp("us", "UTC"))
+    return pa.table({"location": pa.array(found.keys(), pa.string()), "saved_at": changes})
