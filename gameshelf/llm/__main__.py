@@ -7,6 +7,7 @@ JOBS = {
     job.__name__: job
     for job in (
         jobs.extract_articles,
+        jobs.assess_extraction,
         jobs.judge_quality,
         jobs.ablate_rules,
         jobs.compare_policies,

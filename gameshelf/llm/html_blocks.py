@@ -64,10 +64,11 @@ _ADVERT_NAMES = set(
 )
 _COMMENT_NAMES = set("comment comments discussion disqus replies reply respond".split())
 _FURNITURE_NAMES = set(
-    """alert alertdialog banner breadcrumb breadcrumbs complementary consent contentinfo cookie
-    cookies copyright dialog foot footer gdpr legal login masthead menu modal nav navigation
-    newsletter notice pager pagination popup recommended related search share sharing side signup
-    sidebar social sponsor subscribe tags toolbar topbar widget""".split()
+    """alert alertdialog banner bio breadcrumb breadcrumbs complementary consent contentinfo cookie
+    cookies copyright dialog disclaimer foot footer gdpr legal login masthead menu modal nav
+    navigation newsletter notice pager pagination paywall popup recommended related search share
+    sharing side signup sidebar social sponsor subscribe tags toolbar topbar trending
+    widget""".split()
 ).union(_ADVERT_NAMES, _COMMENT_NAMES)
 _HEADER_NAMES = set("byline head header meta".split())
 _ARTICLE_NAMES = set("article entry post story".split())
@@ -82,7 +83,10 @@ _MARKUP = re.compile(
 )
 _NAMING = re.compile(r"""(?i)\s(class|id|role|itemprop|aria-label)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 # Classes such as "category-social" and "has-comments" say what an element is about or has.
-_TOPIC = re.compile(r"(?<![\w-])(?:category|tag|topic)-[\w-]+|\b(?:has|no|with|without)-[\w-]+")
+_TOPIC = re.compile(
+    r"(?<![\w-])(?:category|tag|topic)-[\w-]+|\b(?:has|no|with|without)-[\w-]+"
+    r"|\b(?:ads?|comments?)-(?:allowed|enabled|free|open)\b"
+)
 # As in "commentlist" and "adbox".
 _SHAPE = re.compile(r"(?:area|bar|block|box|form|links|list|slot|unit|wrap|wrapper)$")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -91,6 +95,9 @@ _HIDDEN = re.compile(
     r"|display\s*:\s*none|(?<!-)visibility\s*:\s*hidden",
     re.IGNORECASE,
 )
+# Classes by which common style sheets hide an element, unless another shows it on wide screens.
+_HIDING_CLASSES = set("d-none headerlink hidden screen-reader-text sr-only visually-hidden".split())
+_SHOWN_WHEN_WIDE = re.compile(r"\b(?:sm|md|lg|xl)[:-](?:block|flex|grid|inline|table)")
 _WORD = re.compile(r"\w")
 # Python refuses to read a number of thousands of digits, and eight are beyond Unicode already.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -102,6 +109,8 @@ _OPENING_WEIGHT, _ARTICLE_WEIGHT = 10, 3
 _OPENING_WORDS, _SIGNATURE_WORDS = 10, 5
 # A page of fewer words that is all one form or notice is taken to be just that.
 _FRAMED_WORDS = 40
+# A paragraph this long in an article's header sums it up, and is no byline.
+_SUMMARY_WORDS = 25
 
 
 @dataclass(slots=True, eq=False)
@@ -116,11 +125,14 @@ class _Element:
     blocks: int = 0
     is_remark: bool = False
     is_intrusion: bool = False
+    is_widget: bool = False
+    is_closed: bool = False
     in_main: bool = False
     in_layout_table: bool = False
     holds_main: bool = False
     holds_blocks: bool = False
     holds_title: bool = False
+    holds_name: bool = False
 
 
 @dataclass(slots=True)
@@ -210,12 +222,16 @@ def _headline(blocks: list[_Block], title: str) -> int | None:
         ((element.hint > -2, bool(element.article), named, block.words * named, element.hint), -at)
         for at, block in enumerate(blocks)
         if (element := block.element).tag in _HEADINGS
-        and ((named := block.text[:40] in title and block.words > 1) or element.tag == "h1")
+        and ((named := _is_named(block, title)) or element.tag == "h1")
         and not _is_logo(block, title)
     ]
     return -max(claims)[1] if claims else None
 
 
+def _is_named(block: _Block, title: str) -> bool:
+    return block.element.tag in _HEADINGS and block.words > 1 and block.text[:40] in title
+
+
 def _is_logo(heading: _Block, title: str) -> bool:
     """Whether a heading is a link or in a header, apart from the content, and not in the title."""
     element = heading.element
@@ -310,13 +326,17 @@ class _Page:
             self._after_break = True
         elif tag == "a":
             self._end_link()
-            if not closing and "href" in attributes.lower():
+            in_heading = self._open[-1].tag in _HEADINGS
+            if not closing and in_heading and _described(tag, attributes).is_intrusion:
+                self._intruder, self._intruders = tag, 1
+            elif not closing and "href" in attributes.lower():
                 self._push(_Element("a"))
         elif closing:
             if self._open_tags[tag]:
                 self._end_block()
-            while self._open_tags[tag] and self._pop().tag != tag:
-                pass
+                while (element := self._pop()).tag != tag:
+                    pass
+                element.is_closed = True
         elif tag in _BLOCKS:
             ended = _ENDS.get(tag, ())
             while (last := self._open[-1].tag) == "p" or last in _HEADINGS or last in ended:
@@ -395,29 +415,42 @@ class _Page:
             part.in_layout_table = part.parent.in_layout_table
 
     def _hand_hints_down(self) -> None:
-        """A form, or a class such as "sidebar-left", around the heart of a page is no hint."""
+        """A form, or a class such as "sidebar-left", around the heart of a page is no hint.
+
+        Nor is "widget" on a page built of widgets, where one holds the heading that names the page.
+        """
         root, *elements = self._elements
         for block in self.blocks:
             block.element.words += block.words
             block.element.blocks += 1
+            if _is_named(block, self.title) and not block.link_density:
+                block.element.holds_name = True
+                block.element.holds_title |= bool(block.element.article)
         for element in reversed(elements):
             element.parent.words += element.words
             element.parent.blocks += element.blocks
             element.parent.holds_title |= element.holds_title
+            element.parent.holds_name |= element.holds_name
             element.parent.holds_main |= element.holds_main
+        is_built = any(element.is_widget and element.holds_name for element in elements)
         for element in elements:
-            if element.hint and element.holds_blocks and _frames_page(element, root.words):
+            is_frame = element.hint and element.holds_blocks and _frames_page(element, root.words)
+            if is_frame or (is_built and element.is_widget):
                 element.hint = 0
             element.hint = min(element.hint, element.parent.hint)
         has_main = any(block.element.in_main and block.plain_words for block in self.blocks)
         for element in self._elements:
-            if element.hint == -1 and element.article and element.tag in _HEADINGS:
+            is_summary = element.tag == "p" and element.words >= _SUMMARY_WORDS
+            if element.hint == -1 and element.article and (element.tag in _HEADINGS or is_summary):
                 element.hint = 0
             if has_main and not element.in_main and not element.article:
                 element.hint = min(element.hint, -1)
 
 
 def _frames_page(element: _Element, page_words: int) -> bool:
+    if element.tag in ("nav", "header", "aside") and not element.is_closed:
+        # Its end tag was forgotten, so it has swallowed what follows.
+        return element.holds_main
     if element.tag in _BLOCKS and element.tag not in ("div", "section", "article", "main", "form"):
         return False
     if element.holds_title and element.words >= 0.4 * page_words:
@@ -426,6 +459,11 @@ def _frames_page(element: _Element, page_words: int) -> bool:
     return not element.is_remark and (element.holds_main or holds_all)
 
 
+def _hides(classes: str) -> bool:
+    is_hiding = not _HIDING_CLASSES.isdisjoint(classes.strip("\"'").split())
+    return is_hiding and not _SHOWN_WHEN_WIDE.search(classes)
+
+
 def _described(tag: str, attributes: str) -> _Element:
     element, names = _Element(tag, in_main=tag == "main"), set(tag.split("-"))
     for attribute, value in _NAMING.findall(attributes):
@@ -440,10 +478,12 @@ def _described(tag: str, attributes: str) -> _Element:
     names |= {_SHAPE.sub("", name) for name in names} & _FURNITURE_NAMES
     element.holds_title = tag == "h1" or element.in_main
     element.is_remark = bool(names & _COMMENT_NAMES)
-    is_hidden = bool(_HIDDEN.search(attributes))
+    is_hidden = bool(_HIDDEN.search(attributes)) or _hides(element.style)
     element.is_intrusion = is_hidden or tag in _CONTROLS or bool(names & _ADVERT_NAMES)
     if element.is_intrusion or tag in _FURNITURE or names & _FURNITURE_NAMES:
         element.hint = -2
+        is_plain = not element.is_intrusion and tag not in _FURNITURE and not names & _HEADER_NAMES
+        element.is_widget = is_plain and names & _FURNITURE_NAMES == {"widget"}
     elif names & _HEADER_NAMES:
         element.hint = -1
     elif names & _ARTICLE_NAMES and tag not in _SEE_THROUGH:

@@ -19,7 +19,7 @@ from gameshelf.llm.fingerprints import fingerprint
 from gameshelf.llm.jaccard_join import near_duplicate_groups
 from gameshelf.llm.labelled_pages import labelled_pages
 from gameshelf.llm.language_id import identify_languages, learn_languages
-from gameshelf.llm.main_text import extract_main_text, learn_block_tree
+from gameshelf.llm.main_text import extract_main_text, learn_block_tree, score_tree
 from gameshelf.llm.merkle import DOCUMENT_FIELDS, build_manifest, differences, leaf_digest, root_of
 from gameshelf.llm.packing import cut_into_pieces, pack_pieces
 from gameshelf.llm.pseudonyms import pseudonymise
@@ -183,6 +183,22 @@ def extract_articles(spark: SparkSession, data_dir: str, labelled: str | None =
     return extract_main_text(pages, tree).drop("html")
 
 
+def assess_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether a crawl's own labelled pages teach a better tree than the built-in layouts.
+
+    ``data_dir`` is a Parquet table of ``html`` and the ``text`` wanted from it. Both trees are
+    scored on a quarter of the pages, which the own one doesn't learn from. Copies stay together.
+    """
+    labelled = spark.read.parquet(data_dir)
+    held_out = F.pmod(F.xxhash64("html"), F.lit(4)) == 0
+
+    def scored(name: str, examples: DataFrame) -> DataFrame:
+        scores = score_tree(labelled.where(held_out), learn_block_tree(examples))
+        return scores.select(F.lit(name).alias("tree"), "*")
+
+    return scored("built_in", labelled_pages(spark)).union(scored("own", labelled.where(~held_out)))
+
+
 def whiten_embeddings(spark: SparkSession, data_dir: str, components: int = 8) -> DataFrame:
     """The whitened coordinates of every sound row of ``embeddings``, a row for each component.
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gameshelf.functions.markup import collapse_whitespace
 from gameshelf.llm.decision_tree import Tree, as_sql, grow_tree
 from gameshelf.llm.documents import unwrap, whole_text, wrap
 from gameshelf.llm.html_blocks import FEATURES, measured_blocks
@@ -35,13 +36,14 @@ def learn_block_tree(labelled: DataFrame, max_pages: int = MAX_LABELLED_PAGES) -
     """Learn which blocks to keep from pages' ``html`` and their main ``text``, a block to a line.
 
     At most ``max_pages`` distinct pages, drawn by their hashes, are learned from. A page whose text
-    is null counts as unlabelled. Without any block to learn from, the tree keeps all.
+    is null counts as unlabelled. Blank lines and the white space within a line don't matter.
+    Without any block to learn from, the tree keeps all.
     """
     pages = labelled.where("text IS NOT NULL").select("html", "text").distinct()
     table = (
         pages.orderBy(F.xxhash64("html", "text"))
         .limit(max_pages)
-        .select(page_blocks().alias("blocks"), F.split("text", "\n").alias("wanted"))
+        .select(page_blocks().alias("blocks"), _lines("text").alias("wanted"))
         .select(F.inline("blocks"), "wanted")
         .select(*FEATURES, F.expr("array_contains(wanted, text)"))
         .toArrow()
@@ -64,3 +66,29 @@ def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
     kept = f"filter(blocks, block -> {as_sql(tree, 'block')}).text"
     rows = wrap(pages, blocks=page_blocks()).withColumn("text", F.array_join(F.expr(kept), "\n"))
     return unwrap(rows, text=F.col("text"), n_chars=F.length("text").cast("bigint"))
+
+
+def score_tree(labelled: DataFrame, tree: Tree) -> DataFrame:
+    """One row on how well a tree extracts the ``text`` of labelled pages from their ``html``.
+
+    It counts the ``pages`` and the ``exact_pages``. ``precision`` and ``recall`` are over each
+    page's distinct blocks, and null if there are none. Pages whose text is null are left out.
+    """
+    pages = labelled.where("text IS NOT NULL").select("html", _lines("text").alias("wanted"))
+    right = "sum(size(array_intersect(found, wanted)))"
+    return (
+        extract_main_text(pages, tree)
+        .select("wanted", _lines("text").alias("found"))
+        .selectExpr(
+            "count(*) AS pages",
+            "count_if(found = wanted) AS exact_pages",
+            f"try_divide({right}, sum(size(array_distinct(found)))) AS precision",
+            f"try_divide({right}, sum(size(array_distinct(wanted)))) AS recall",
+        )
+    )
+
+
+def _lines(text: str) -> Column:
+    """The lines of a text, spaced as blocks are."""
+    lines = F.transform(F.split(text, "\n"), lambda line: collapse_whitespace(line))
+    return F.array_remove(lines, "")

@@ -11,7 +11,7 @@ from gameshelf.llm import jobs
 from gameshelf.llm.decision_tree import Split, as_sql, grow_tree
 from gameshelf.llm.html_blocks import FEATURES, measured_blocks
 from gameshelf.llm.labelled_pages import labelled_pages
-from gameshelf.llm.main_text import extract_main_text, learn_block_tree
+from gameshelf.llm.main_text import extract_main_text, learn_block_tree, score_tree
 from tests.helpers import final_plan, rows_of
 from tests.llm.corpora import CLASHING, prose, sample_rows
 
@@ -56,6 +56,30 @@ LAYOUTS = {
         <button>Share</button></p><ins class=adsbygoogle>{prose(8, 20)}</ins><p>{STORY[1]}</p>
         <cookie-banner>{NOTICE}</cookie-banner><p>{STORY[2]}</p><video><p>No player</p></video>
         <div aria-label=Advertisement><p>{prose(9, 20)}</div><p>{STORY[3]}</p></article>""",
+    "offers and an author": f"""<nav>{LINKS}</nav><article><h1>{TITLE}</h1>{PARAGRAPHS}
+        <div class=paywall><p>{prose(8, 20)}</div><div class=author-bio><h4>About Kim</h4>
+        <p>{prose(9, 40)}</div><div class=trending><h3>Trending now</h3>{LINKS}</div></article>""",
+    "hidden by classes": f"""<nav>{LINKS}</nav><article><h1>{TITLE}<span class=sr-only> (story)
+        </span></h1><p>{STORY[0]}<p class=hidden>{prose(8, 20)}<p class="hidden md:block">{STORY[1]}
+        <p class='d-none d-md-block'>{STORY[2]}<p class=overflow-hidden>{STORY[3]}</article>""",
+    "a summary in the header": f"""<nav>{LINKS}</nav><article><header><h1>{TITLE}</h1><p>{STORY[0]}
+        <p>By Kim, 3 May</header><p>{"<p>".join(STORY[1:])}</article>""",
+    "a link to the heading": f"""<div>{LINKS}</div><div role=main><section><h1>{TITLE}<a
+        class=headerlink href=#top>¶</a></h1>{PARAGRAPHS}</section></div>""",
+    "a post in a widget": f"""<div>{LINKS}</div><div class="widget Blog"><div class=post><h3>{TITLE}
+        </h3><div class=post-body>{"<br><br>".join(STORY)}</div></div><div class=comments>
+        {"".join(REMARKS)}</div></div><div class=sidebar><div class=widget>{prose(8, 60)}</div>""",
+    "built of widgets": f"""<nav>{LINKS}</nav><div><div class="kit-widget kit-heading"><h1>{TITLE}
+        </h1></div><div class="kit-widget kit-text">{PARAGRAPHS}</div></div><footer>{LEGAL}""",
+    "a widget in the article": f"""<nav>{LINKS}</nav><article><h1>{TITLE}</h1>{PARAGRAPHS}
+        <div class=weather-widget><p>{prose(8, 30)}</div></article>""",
+    "widgets with headings": f"""<nav>{LINKS}</nav><div class=widget><h1>About us</h1>
+        <p>{prose(8, 60)}</div><div><h1>{TITLE}</h1>{PARAGRAPHS}<div class=widget><p>{NOTICE}""",
+    "a menu left open": f"<nav>{LINKS}<main><h1>{TITLE}</h1>{PARAGRAPHS}</main><footer>{LEGAL}",
+    "a header left open": f"""<header><div>The Lake Times</div>{LINKS}<article><h1>{TITLE}</h1>
+        {PARAGRAPHS}</article><footer>{LEGAL}</footer>""",
+    "states as classes": f"""<nav>{LINKS}</nav><article class="post comments-open"><h1>{TITLE}</h1>
+        <div class=ad-free>{PARAGRAPHS}</div></article><div id=comments>{"".join(REMARKS * 4)}""",
 }
 
 
@@ -152,6 +176,27 @@ def test_own_labels_decide_what_is_kept(spark):
     assert learn_block_tree(labelled.limit(0)) is True
 
 
+def test_scores_count_blocks_whatever_the_spacing_of_the_labels(spark):
+    pages = [
+        ("<p>a b<p>c", " a \u00a0b\r\n\r\nc\r\n"),
+        ("<p>a<p>x<p>y", "a\nlost"),
+        (None, ""),
+        ("<p>unlabelled", None),
+    ]
+    labelled = spark.createDataFrame(pages, "html STRING, text STRING")
+    assert rows_of(score_tree(labelled, True)) == [(3, 2, 3 / 5, 3 / 4)]
+    assert rows_of(score_tree(labelled.limit(0), True)) == [(0, 0, None, None)]
+
+
+def test_own_labels_are_assessed_on_pages_that_were_held_out(spark, out_dir):
+    pages = [(f"<nav>menu {n}</nav><p>{prose(n, 30)}", f"menu  {n}\r\n") for n in range(40)]
+    spark.createDataFrame(pages, "html STRING, text STRING").write.parquet(out_dir)
+    built_in, own = rows_of(jobs.assess_extraction(spark, out_dir))
+    held_out = own[1]
+    assert 0 < held_out < 20
+    assert (built_in, own) == (("built_in", held_out, 0, 0, 0), ("own", held_out, held_out, 1, 1))
+
+
 def test_sample_gives_the_content_of_its_article_elements(spark, sample_dir):
     def article(html):
         inside = re.search("<article>(.*)</article>", html, re.DOTALL)[1].replace("<b>", "")
