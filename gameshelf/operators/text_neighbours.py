@@ -9,35 +9,46 @@ word (Anastasiu and Karypis, "L2AP", 2014). So that word *leads* in both texts,
 threshold or above, and is *strong* in one, with a rest at the threshold's square root or above.
 
 Most words are strong in few texts, and a text meets only those few for each of its leads: work in
-proportion to the catalog. The other words are *hot*, as those of a blurb that many games share.
-Only texts that a hot word leads are dealt into *blocks*, family by family, and their products are
-added up for two blocks at a time. That bounds a task's memory however large a family is, while the
-work grows with the family's square. Either way a pair gets its true cosine once. None is missed.
+proportion to the catalog. The other words are *hot*, as all everyday words are in a large catalog.
+The texts that a hot word leads form a *circle*, to which each sends its *tail*: its words from that
+one on. A task compares the circle's *hosts*, in which the word is strong, with all its texts, and
+returns only each text's best partners. So the arithmetic grows with a circle's square, but no list
+of its pairs is shuffled or stored. A circle too large for one task is cut into *stripes*.
+
+A *long* text has a hot lead, and more circles than all such texts together fill stripes. It is
+cheaper to compare it with them all, so it is a host of one general circle and in no other.
+
+Two tails give a pair's true product at its first shared word, and no more than that at any other.
+A partner that a circle drops is therefore beaten indeed, or found elsewhere. None is missed.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gameshelf.functions.catalog import lacks_description, words
 from gameshelf.functions.evaluation import once
 from gameshelf.operators.joins import join_back
 from gameshelf.operators.neighbours import hand_out
-from gameshelf.operators.ordering import with_row_number
 from gameshelf.operators.picking import keep_top
-from gameshelf.operators.word_products import pairs_reaching, products_of
+from gameshelf.operators.word_products import DECIMALS, SLACK, best_partners
 from gameshelf.scratch import checkpoint, stage, stage_measuring
 from gameshelf.shipping import ship_package
 
-# A word is hot if it is strong in more texts than this. Neither size has an effect on the result.
+# None of these sizes has an effect on the result.
+# A word is hot if it is strong in more texts than this.
 HOT_TEXTS = 64
+# A task holds two stripes of about this many words, and multiplies them in blocks of texts.
+STRIPE_WORDS = 500_000
 BLOCK_TEXTS = 1024
+# A text with no more circles than this is never long.
+FEW_CIRCLES = 16
+# The frequencies of this many words are broadcast.
+COMMON_WORDS = 50_000
 
-# Sums taken in different orders agree to this many decimals, which keeps ties ties.
-_DECIMALS = 10
-# Bounds are loosened by this much, so that rounding never rules out a pair.
-_SLACK = 1e-9
-_BLOCKS = ("block", "other_block")
-_PAIRS = "id LONG, other_id LONG, block LONG, other_block LONG"
+# A text takes the room of this many words besides its own, which bounds the texts of a stripe.
+_TEXT_WORDS = 16
+_TILE = ("circle", "host_stripe", "guest_stripe")
+_PRODUCTS = "profile STRING, other STRING, product DOUBLE"
 
 
 def nearest_by_description(games: DataFrame, count: int = 5, threshold: float = 0.5) -> DataFrame:
@@ -45,22 +56,20 @@ def nearest_by_description(games: DataFrame, count: int = 5, threshold: float =
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     texts = stage(_weigh(checkpoint(_bags(games.where(~lacks_description("description"))))))
+    members = texts.select("id", "profile", "norm", "mass")
     # Within a profile, the texts with the smallest norms are everybody's best partners.
-    leaders = stage(keep_top(texts, ["profile"], ["norm", "id"], count + 1))
-    vectors = leaders.where("place = 1")
+    leaders = stage(keep_top(members, ["profile"], ["norm", "id"], count + 1))
 
-    verified = _verified(vectors, threshold).where(F.col("cosine") >= threshold - _SLACK)
-    sides = "array(struct(profile, other), struct(other AS profile, profile AS other))"
-    between = verified.selectExpr(f"inline({sides})", "product")
+    between = _partners(texts, leaders.where("place = 1"), threshold - SLACK, count + 1)
     within = leaders.where("place = 2").selectExpr("profile", "profile AS other", "mass AS product")
     pairs = between.unionByName(within)
     offers = leaders.selectExpr("profile AS other", "id AS similar_id", "norm")
     # This similarity is still to be divided by the norm of the game that gets it.
     candidates = pairs.join(offers, "other").withColumn("similarity", F.expr("product / norm"))
-    order = [F.round("similarity", _DECIMALS).desc(), "similar_id"]
-    cosine = F.round(F.expr("similarity / norm"), _DECIMALS)
+    order = [F.round("similarity", DECIMALS).desc(), "similar_id"]
+    cosine = F.round(F.expr("similarity / norm"), DECIMALS)
     return (
-        hand_out(texts.select("id", "profile", "norm"), candidates, order, count)
+        hand_out(members, candidates, order, count)
         .select("id", "similar_id", cosine.alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
@@ -79,113 +88,171 @@ def _bags(games: DataFrame) -> DataFrame:
 
 
 def _weigh(bags: DataFrame) -> DataFrame:
-    """Each text's ``norm``, its ``entries`` for the words that others have too, and its profile.
+    """Each text's ``norm`` and profile, and the ``terms`` that others have too, the rarest first.
 
-    ``mass`` is the sum of the squared weights of those entries.
+    ``mass`` is the sum of the squared ``weights`` of those terms.
     """
     total = bags.count()
-    counts = bags.select("id", F.inline("bag"))
-    frequencies = counts.groupBy("term").agg(F.count("*").alias("games"))
-    shared = F.expr("if(games > 1, struct(term, weight, games), NULL)")
+    shared = F.expr("if(games > 1, struct(games, term, count), NULL)")
     return (
-        join_back(counts, frequencies.where(F.col("games") < total), "term")
-        .withColumn("weight", F.expr(f"count * ln({total} / games)"))
+        _with_frequencies(bags.select("id", F.inline("bag")))
+        .where(F.col("games") < total)
         .groupBy("id")
         .agg(
             F.sort_array(F.collect_list(shared)).alias("entries"),
             F.expr("sum(if(games > 1, 0, bigint(count) * count)) AS own_squares"),
         )
         .where("size(entries) > 0")
-        .withColumn("mass", F.expr("aggregate(entries.weight, 0D, (sum, w) -> sum + w * w)"))
+        .withColumn("weights", F.expr(f"transform(entries, e -> e.count * ln({total} / e.games))"))
+        .withColumn("mass", F.expr("aggregate(weights, 0D, (sum, w) -> sum + w * w)"))
         .selectExpr(
-            *("id", "entries", "mass"),
+            *("id", "entries.term AS terms", "weights", "mass"),
             f"sqrt(mass + own_squares * pow(ln({total}), 2)) AS norm",
             "hex(xxhash64(1, entries)) || hex(xxhash64(2, entries)) AS profile",
         )
     )
 
 
-def _verified(vectors: DataFrame, threshold: float) -> DataFrame:
-    """The dot ``product`` and ``cosine`` of every two profiles that may reach the threshold."""
-    least = threshold - _SLACK
-    commonest_first = Window.partitionBy("id").orderBy(F.desc("games"), "term")
-    postings = stage(
-        vectors.select("id", "norm", F.inline("entries"))
-        .withColumn("weight", F.expr("weight / norm"))
-        .withColumn("rest", F.sqrt(F.sum(F.expr("weight * weight")).over(commonest_first)))
-        .where(F.col("rest") > threshold / 2)
+def _with_frequencies(counts: DataFrame) -> DataFrame:
+    """Add the number of ``games`` that have each row's term. Only the rarer terms are shuffled."""
+    frequencies = stage(counts.groupBy("term").agg(F.count("*").alias("games")))
+    common = F.broadcast(stage(frequencies.orderBy(F.desc("games")).limit(COMMON_WORDS)))
+    rare = join_back(counts.join(common, "term", "left_anti"), frequencies, "term")
+    return counts.join(common, "term").unionByName(rare)
+
+
+def _partners(texts: DataFrame, searched: DataFrame, least: float, count: int) -> DataFrame:
+    """Each profile's dot ``product`` with ``other`` ones, among which are its ``count`` best."""
+    leads, figures = stage_measuring(
+        _with_circles(_leads(texts, searched, least)), stripes=_stripes("general")
+    )
+    leads = leads.withColumn("is_long", F.col("circles") > max(FEW_CIRCLES, figures["stripes"]))
+    verified = _direct_products(_pairs_by_lead(leads, least), texts)
+    sides = "array(struct(profile, other), struct(other AS profile, profile AS other))"
+    pairs = verified.where(F.col("cosine") >= least).selectExpr(f"inline({sides})", "product")
+    if not figures["stripes"]:
+        return pairs
+    ship_package(texts.sparkSession)
+    in_circles = _pairs_by_block(leads.where("hot OR general"), texts, least, count)
+    return _products(pairs.unionByName(in_circles))
+
+
+def _leads(texts: DataFrame, searched: DataFrame, least: float) -> DataFrame:
+    """The leads of the ``searched`` texts, each with its ``rest`` and its ``tail``'s length."""
+    still_leads = f"int(so_far.mass >= pow({least} * norm, 2))"
+    step = f"(so_far, w) -> struct(so_far.mass - w * w AS mass, so_far.n + {still_leads} AS n)"
+    leading = f"aggregate(weights, struct(mass, 0 AS n), {step}).n"
+    entries = f"posexplode(slice(arrays_zip(terms, weights), 1, {leading})) AS (place, entry)"
+    rarer = Window.partitionBy("id").orderBy(F.desc("tail"))
+    used = F.sum("square").over(rarer.rowsBetween(Window.unboundedPreceding, -1))
+    return stage(
+        texts.selectExpr("id", "mass", "norm", "size(terms) AS length", entries)
+        .selectExpr(
+            *("id", "mass", "norm", "entry.terms AS term"),
+            *("entry.weights * entry.weights AS square", "length - place AS tail"),
+        )
+        .join(searched, "id", "left_semi")
+        .withColumn("rest", F.sqrt(F.col("mass") - F.zeroifnull(used)) / F.col("norm"))
+        .select("id", "term", "tail", "rest", (F.col("rest") ** 2 >= least).alias("strong"))
     )
-    leads, figures = stage_measuring(_leads(postings, least), hot=F.count("family"))
-    verified = _direct_products(_pairs_by_lead(leads, least), vectors)
-    if not figures["hot"]:
-        return verified
-    ship_package(vectors.sparkSession)
-    members = stage(leads.select("family", "id").dropna().distinct())
-    blocks = with_row_number(members, "number", ["family", "id"])
-    dealt = postings.join(blocks.selectExpr("id", f"number div {BLOCK_TEXTS} AS block"), "id")
-    return verified.union(_products(stage(_pairs_by_block(dealt, threshold / 2)), vectors))
 
 
-def _leads(postings: DataFrame, least: float) -> DataFrame:
-    """The leads that are strong somewhere. A text's ``family`` is its rarest hot lead, if any."""
-    leads = postings.where(F.col("rest") >= least).withColumn("strong", F.col("rest") ** 2 >= least)
-    per_word = leads.where("strong").groupBy("term").agg((F.count("*") > HOT_TEXTS).alias("hot"))
-    family = F.expr("max_by(term, if(hot, rest, NULL)) OVER (PARTITION BY id) AS family")
-    return join_back(leads, per_word, "term").select("id", "term", "rest", "strong", "hot", family)
+def _with_circles(leads: DataFrame) -> DataFrame:
+    """The leads that are strong somewhere, each with its word's ``circle``.
+
+    A circle is named by two MinHashes of its texts. Words that lead nearly the same texts, as those
+    of a blurb do, thus mostly have one circle together. Only a text with a hot lead gets its number
+    of ``circles``, and its first lead takes it into the ``general`` one.
+    """
+    per_word = leads.groupBy("term").agg(
+        F.count_if("strong").alias("hosts"),
+        F.expr("min(xxhash64(1, id)) ^ min(xxhash64(2, id)) AS circle"),
+    )
+    text = Window.partitionBy("id")
+    has_hot = F.max("hot").over(text)
+    return (
+        join_back(leads, per_word.where("hosts > 0"), "term")
+        .withColumn("hot", F.col("hosts") > HOT_TEXTS)
+        .withColumn("number", F.dense_rank().over(text.orderBy("circle")))
+        .select(
+            *(*leads.columns, "hot", "circle"),
+            F.when(has_hot, F.max("number").over(text)).alias("circles"),
+            (has_hot & (F.col("tail") == F.max("tail").over(text))).alias("general"),
+        )
+    )
 
 
 def _pairs_by_lead(leads: DataFrame, least: float) -> DataFrame:
-    """The pairs whose rests at a shared lead are large enough, unless blocks take both texts."""
+    """The pairs whose rests at a shared lead are large enough, unless a circle compares them."""
     leads = leads.where("NOT hot")
-    others = leads.where("strong").selectExpr("term", "struct(id, rest, family) AS other")
+    others = leads.where("strong").selectExpr("term", "struct(id, rest, is_long) AS other")
     return (
         leads.join(others, "term")
         .where(F.expr("rest * other.rest") >= least)
-        .where("id != other.id AND (family IS NULL OR other.family IS NULL)")
+        .where("id != other.id")
+        .where("is_long IS NULL OR other.is_long IS NULL OR NOT (is_long OR other.is_long)")
         .selectExpr("least(id, other.id) AS id", "greatest(id, other.id) AS other_id")
         .distinct()
     )
 
 
-def _direct_products(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+def _direct_products(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Verify pairs one by one, in time linear in the two texts' words."""
-    ones = vectors.selectExpr(
-        "id", "profile", "norm", "map_from_arrays(entries.term, entries.weight) AS weights"
-    )
-    others = ones.toDF("other_id", "other", "other_norm", "other_weights")
-    by_word = "map_values(map_zip_with(weights, other_weights, (term, x, y) -> nvl(x * y, 0D)))"
+    maps = "map_from_arrays(a.terms, a.weights), map_from_arrays(b.terms, b.weights)"
+    by_word = f"map_values(map_zip_with({maps}, (term, x, y) -> nvl(x * y, 0D)))"
+    # As long as no column of the texts is renamed, their joins can all read one shuffle.
     return (
-        pairs.join(ones, "id")
-        .join(others, "other_id")
+        pairs.join(texts.alias("a"), "id")
+        .join(texts.alias("b"), F.expr("other_id = b.id"))
         .withColumn("product", once(F.expr(f"aggregate({by_word}, 0D, (sum, part) -> sum + part)")))
-        .selectExpr("profile", "other", "product", "product / (norm * other_norm) AS cosine")
+        .selectExpr(
+            "a.profile", "b.profile AS other", "product", "product / (a.norm * b.norm) AS cosine"
+        )
     )
 
 
-def _pairs_by_block(postings: DataFrame, half: float) -> DataFrame:
-    """The pairs that get ``half`` of the threshold from the words whose rests are above that half.
-
-    The shared words that either text leaves out are all left out by one of the two, and so can add
-    no more than the other half. A word goes only to the blocks that hold it.
-    """
-    holders = F.collect_list(F.struct("id", "weight")).alias("holders")
-    kept = stage(postings.groupBy("term", "block").agg(holders))
+def _pairs_by_block(leads: DataFrame, texts: DataFrame, least: float, count: int) -> DataFrame:
+    """The ``count`` best partners that each task of the ``leads``' circles has for a text."""
+    tails = (f"slice({name}, -tail, tail) AS {name}" for name in ("terms", "weights"))
     return (
-        kept.join(kept.toDF("term", "other_block", "other_holders"), "term")
-        .where("block < other_block OR block = other_block AND size(holders) > 1")
-        .groupBy(*_BLOCKS)
-        .applyInArrow(lambda rows: pairs_reaching(rows, half - _SLACK), _PAIRS)
+        _seats(_members(leads))
+        .join(texts, "id")
+        .selectExpr(*_TILE, "hosting", "host", "id", "profile", "norm", "rest", *tails)
+        .groupBy(*_TILE)
+        .applyInArrow(lambda rows: best_partners(rows, least, count, BLOCK_TEXTS), _PRODUCTS)
     )
 
 
-def _products(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Verify pairs by blocks. A text is sent once to each block that has partners for it."""
-    needed = pairs.selectExpr(*_BLOCKS, "explode(array(id, other_id)) AS id").distinct()
-    texts = needed.toDF("one", "two", "id").join(
-        vectors.select("id", "profile", "norm", "entries"), "id"
+def _members(leads: DataFrame) -> DataFrame:
+    """The texts of each circle, each with its longest tail there. The general circle is null."""
+    ordinary = (
+        leads.where("hot AND NOT is_long")
+        .groupBy("id", "circle")
+        .agg(*(F.max(name).alias(name) for name in ("tail", "rest")), F.max("strong").alias("host"))
     )
+    general = leads.where("general").selectExpr("id", "tail", "rest", "is_long AS host")
+    return stage(ordinary.unionByName(general, allowMissingColumns=True))
+
+
+def _stripes(condition: str = "true") -> Column:
+    """The number of stripes that the tails which meet a condition fill."""
+    room = f"zeroifnull(sum(if({condition}, tail + {_TEXT_WORDS}, 0)))"
+    return F.expr(f"ceil({room} / {STRIPE_WORDS})")
+
+
+def _seats(members: DataFrame) -> DataFrame:
+    """Deal each circle out so that every stripe of its hosts meets every stripe of its texts."""
+    stripes = _stripes("host").alias("hosts"), _stripes().alias("guests")
+    per_circle = members.groupBy("circle").agg(*stripes).where("hosts > 0")
     return (
-        pairs.groupBy(*_BLOCKS)
-        .cogroup(texts.groupBy("one", "two"))
-        .applyInArrow(products_of, "profile STRING, other STRING, product DOUBLE, cosine DOUBLE")
+        join_back(members, per_circle, "circle")
+        .selectExpr("*", "explode(if(host, array(true, false), array(false))) AS hosting")
+        .selectExpr("*", "explode(sequence(0, if(hosting, guests, hosts) - 1)) AS met")
+        .withColumn("host_stripe", F.expr("if(hosting, pmod(xxhash64(id), hosts), met)"))
+        .withColumn("guest_stripe", F.expr("if(hosting, met, pmod(xxhash64(id), guests))"))
     )
+
+
+def _products(pairs: DataFrame) -> DataFrame:
+    """Each pair once, with its greatest product: the true one, if the partner is among the best."""
+    return pairs.groupBy("profile", "other").agg(F.max("product").alias("product"))

@@ -1,4 +1,4 @@
-"""Dot products of word weights between the texts of two blocks, added up word by word."""
+"""The best partners among the texts of one task, from dot products taken two blocks at a time."""
 
 from typing import NamedTuple
 
@@ -6,75 +6,115 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Sums taken in different orders agree to this many decimals, which keeps ties ties.
+DECIMALS = 10
+# Bounds are loosened by this much, so that rounding never rules out a pair.
+SLACK = 1e-9
 
-class _Postings(NamedTuple):
-    """Sorted ``ids``, and in the order of ``terms`` each holder's place in them and its weight."""
+# A word that this share of two blocks' pairs have is cheaper in a matrix product than pair by pair.
+_DENSE_SHARE = 1 / 1024
+_WORDS_AT_ONCE = 1024
+_OFFER = np.dtype([("row", np.int64), ("partner", np.int64), ("cosine", np.float64)])
 
-    ids: np.ndarray
+
+class _Block(NamedTuple):
+    """Texts by word: each of ``terms`` has a run of ``places`` in ``rows``, with unit weights."""
+
+    rows: np.ndarray
     terms: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
     places: np.ndarray
     weights: np.ndarray
 
 
-def pairs_reaching(words: pa.Table, least: float) -> pa.Table:
-    """The pairs of the words' ``holders`` and ``other_holders`` whose product reaches ``least``."""
-
-    def side(name: str) -> _Postings:
-        rows, holders = _flatten(words[name])
-        return _postings(holders["id"], rows, holders["weight"])
-
-    one, other = side("holders"), side("other_holders")
-    reached = _dot_products(one, other) >= least
-    if words["block"][0] == words["other_block"][0]:
-        reached = np.triu(reached, 1)
-    rows, columns = np.nonzero(reached)
-    blocks = {name: pa.repeat(words[name][0], len(rows)) for name in ("block", "other_block")}
-    return pa.table({"id": one.ids[rows], "other_id": other.ids[columns]} | blocks)
-
-
-def products_of(pairs: pa.Table, texts: pa.Table) -> pa.Table:
-    """The two profiles of each pair, with the ``product`` and ``cosine`` of their whole texts."""
-    texts = texts.sort_by("id")
+def best_partners(texts: pa.Table, least: float, count: int, block_texts: int) -> pa.Table:
+    """Each text's ``count`` best partners whose cosine reaches ``least``, with their ``product``.
 
-    def side(name: str) -> tuple[pa.Table, _Postings, np.ndarray]:
-        ids, places = np.unique(pairs[name].to_numpy(), return_inverse=True)
-        own = texts.take(np.searchsorted(texts["id"].to_numpy(), ids))
-        rows, entries = _flatten(own["entries"])
-        return own, _postings(ids[rows], entries["term"], entries["weight"]), places
+    The rows that are ``hosting`` are compared with the others. A ``host`` gets its partners only
+    from the rows in which it is hosting, so that none comes twice.
+    """
+    ids, norms, rests, host, hosting = (
+        texts[name].to_numpy() for name in ("id", "norm", "rest", "host", "hosting")
+    )
 
-    (ones, one, rows), (others, other, columns) = side("id"), side("other_id")
-    products = _dot_products(one, other)[rows, columns]
-    norms = ones["norm"].to_numpy()[rows] * others["norm"].to_numpy()[columns]
+    def blocks(chosen: np.ndarray) -> list[_Block]:
+        rows = np.flatnonzero(chosen)[np.argsort(-rests[chosen])]
+        return [_block(texts, rows[n : n + block_texts]) for n in range(0, len(rows), block_texts)]
+
+    def best(parts: list[np.ndarray]) -> np.ndarray:
+        offers = np.concatenate(parts)
+        merits = (offers["cosine"] * norms[offers["row"]]).round(DECIMALS)
+        offers = offers[np.lexsort((ids[offers["partner"]], -merits, offers["row"]))]
+        return offers[np.arange(len(offers)) - offers["row"].searchsorted(offers["row"]) < count]
+
+    kept, guest_blocks = np.empty(0, _OFFER), blocks(~hosting)
+    for hosts in blocks(hosting):
+        found = [kept]
+        for guests in guest_blocks:
+            if rests[hosts.rows[0]] * rests[guests.rows[0]] < least:
+                break
+            cosines = _dot_products(hosts, guests)
+            cosines[ids[hosts.rows, None] == ids[guests.rows]] = -1
+            for_hosts = _offers(cosines, hosts.rows, guests.rows, least, count)
+            for_guests = _offers(cosines.T, guests.rows, hosts.rows, least, count)
+            found.append(best([for_hosts, for_guests[~host[for_guests["row"]]]]))
+        kept = best(found)
+    rows, partners = kept["row"], kept["partner"]
     return pa.table(
         {
-            "profile": ones["profile"].take(rows),
-            "other": others["profile"].take(columns),
-            "product": products,
-            "cosine": products / norms,
+            "profile": texts["profile"].take(rows),
+            "other": texts["profile"].take(partners),
+            "product": kept["cosine"] * norms[rows] * norms[partners],
         }
     )
 
 
-def _flatten(lists: pa.ChunkedArray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """For all structs in the lists, the number of their row, and their fields."""
-    rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
-    fields = pa.Table.from_struct_array(pc.list_flatten(lists))
-    return rows, {name: fields[name].to_numpy() for name in fields.column_names}
-
-
-def _postings(ids: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> _Postings:
-    distinct, places = np.unique(ids, return_inverse=True)
-    order = np.lexsort((places, terms))
-    return _Postings(distinct, terms[order], places[order], weights[order])
+def _block(texts: pa.Table, rows: np.ndarray) -> _Block:
+    own = texts.select(["terms", "weights", "norm"]).take(rows)
+    places = np.repeat(np.arange(len(rows)), pc.list_value_length(own["terms"]).to_numpy())
+    terms = pc.list_flatten(own["terms"]).to_numpy()
+    weights = pc.list_flatten(own["weights"]).to_numpy() / own["norm"].to_numpy()[places]
+    order = np.argsort(terms)
+    runs = np.unique(terms[order], return_index=True, return_counts=True)
+    return _Block(rows, *runs, places[order], weights[order])
+
+
+def _offers(
+    cosines: np.ndarray, rows: np.ndarray, partners: np.ndarray, least: float, count: int
+) -> np.ndarray:
+    """The cells that reach ``least`` and are among their row's ``count`` best or tie with them."""
+    served = np.flatnonzero(cosines.max(axis=1) >= least)
+    cosines, last = cosines[served], max(len(partners) - count, 0)
+    floors = np.maximum(np.partition(cosines, last, axis=1)[:, last] - SLACK, least)
+    x, y = np.nonzero(cosines >= floors[:, None])
+    return np.rec.fromarrays([rows[served[x]], partners[y], cosines[x, y]], dtype=_OFFER)
+
+
+def _dot_products(one: _Block, other: _Block) -> np.ndarray:
+    _, *shared = np.intersect1d(one.terms, other.terms, assume_unique=True, return_indices=True)
+    sums = np.zeros((len(one.rows), len(other.rows)))
+    for start in range(0, len(shared[0]), _WORDS_AT_ONCE):
+        own, others = (words[start : start + _WORDS_AT_ONCE] for words in shared)
+        dense = one.sizes[own] * other.sizes[others] >= _DENSE_SHARE * sums.size
+        sums += _matrix(one, own[dense]) @ _matrix(other, others[dense]).T
+        words, x = _holders(one, own[~dense])
+        holders, y = _holders(other, others[~dense][words])
+        cells = one.places[x[holders]] * len(other.rows) + other.places[y]
+        np.add.at(sums.reshape(-1), cells, one.weights[x[holders]] * other.weights[y])
+    return sums
 
 
-def _dot_products(one: _Postings, other: _Postings) -> np.ndarray:
-    shared = np.intersect1d(one.terms, other.terms)
+def _holders(block: _Block, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For all entries in the runs of ``words``, the number of their word and their position."""
+    sizes = block.sizes[words]
+    numbers = np.repeat(np.arange(len(words)), sizes)
+    shifts = block.starts[words] + sizes - sizes.cumsum()
+    return numbers, np.arange(len(numbers)) + shifts[numbers]
 
-    def runs(terms: np.ndarray) -> map:
-        return map(slice, terms.searchsorted(shared), terms.searchsorted(shared, "right"))
 
-    sums = np.zeros((len(one.ids), len(other.ids)))
-    for x, y in zip(runs(one.terms), runs(other.terms)):
-        sums[one.places[x, None], other.places[y]] += one.weights[x, None] * other.weights[y]
-    return sums
+def _matrix(block: _Block, words: np.ndarray) -> np.ndarray:
+    columns, positions = _holders(block, words)
+    matrix = np.zeros((len(block.rows), len(words)))
+    matrix[block.places[positions], columns] = block.weights[positions]
+    return matrix

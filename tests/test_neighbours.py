@@ -11,6 +11,7 @@ from string import ascii_lowercase
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from gameshelf.operators import neighbours, text_neighbours
@@ -143,6 +144,63 @@ def test_what_counts_as_hot_changes_no_neighbour(spark, sample_dir, monkeypatch,
     assert_same_rows(rows_of(found), _best_five(_all_cosines(sample_dir)))
 
 
+@pytest.mark.parametrize(("stripe_words", "few_circles"), [(200, 1_000), (30_000, 0)])
+def test_how_circles_are_cut_changes_no_neighbour(
+    spark, sample_dir, monkeypatch, stripe_words, few_circles
+):
+    monkeypatch.setattr(text_neighbours, "HOT_TEXTS", 0)
+    monkeypatch.setattr(text_neighbours, "BLOCK_TEXTS", 100)
+    monkeypatch.setattr(text_neighbours, "COMMON_WORDS", 1_000)
+    monkeypatch.setattr(text_neighbours, "STRIPE_WORDS", stripe_words)
+    monkeypatch.setattr(text_neighbours, "FEW_CIRCLES", few_circles)
+    found = nearest_by_description(read_table(spark, sample_dir, "games"))
+    assert_same_rows(rows_of(found), _best_five(_all_cosines(sample_dir)))
+
+
+def test_ties_across_blocks_and_stripes_go_to_the_smaller_id(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_neighbours, "BLOCK_TEXTS", 30)
+    monkeypatch.setattr(text_neighbours, "STRIPE_WORDS", 80_000)
+    blurb, links = _vocabulary("b", 1_100), _vocabulary("l", 200)
+    texts = [[*blurb, links[n - 1], links[n]] for n in range(200)]
+    data_dir = write_tables(tmp_path, games=_among_strangers(texts))
+    found = similar_games_by_description(spark, data_dir)
+    assert_same_rows(rows_of(found), _best_five_of_family(texts))
+
+
+def test_everyday_words_move_data_in_proportion_to_the_catalog(spark, tmp_path, monkeypatch):
+    apply_in_arrow = GroupedData.applyInArrow
+
+    def moved(size):
+        """The bytes that are shuffled to the comparing tasks, and the rows that are stored."""
+        received, stored = spark.sparkContext.accumulator(0), []
+
+        def weighing(groups, compare, schema):
+            def weighed(rows):
+                received.add(rows.nbytes)
+                return compare(rows)
+
+            return apply_in_arrow(groups, weighed, schema)
+
+        def counting(rows):
+            rows = stage(rows)
+            stored.append(rows.count())
+            return rows
+
+        monkeypatch.setattr(GroupedData, "applyInArrow", weighing)
+        monkeypatch.setattr(text_neighbours, "stage", counting)
+        chance, vocabulary = random.Random(size), _vocabulary("w", 24)
+        texts = [chance.sample(vocabulary, 8) for _ in range(size)]
+        (tmp_path / str(size)).mkdir()
+        data_dir = write_tables(tmp_path / str(size), games=_among_strangers(texts))
+        found = similar_games_by_description(spark, data_dir)
+        assert_same_rows(rows_of(found), _best_five_of_family(texts))
+        return np.array([received.value, sum(stored)])
+
+    monkeypatch.setattr(text_neighbours, "BLOCK_TEXTS", 200)
+    small, fourfold = moved(750), moved(3_000)
+    assert max(fourfold / small) < 5
+
+
 @pytest.mark.parametrize("size", [200, 1_200])
 def test_a_shared_blurb_crowds_out_no_partner(spark, tmp_path, size):
     texts = _blurb_family(size)
